@@ -34,7 +34,7 @@ def report_sessions(
     kept = sessions.filter_events(read_accounting_log(spark, input_path), target_type, target, *epoch_range(start, end))
     counters = Counters(start_events=F.sum("starts"), stop_events=F.sum("stops"))
     summaries = counters.watch(sessions.summarize_sessions(kept, FILE_ORDER))
-    report = sessions.as_report(sessions.finished(sessions.resolve_times(summaries)))
+    report = sessions.as_report(sessions.resolve_times(summaries).where(sessions.is_finished()))
     return Outcome(write_csv(report, output_path, null="NA", replace=True), counters.read())
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
@@ -97,13 +97,15 @@ def write_random_comments(
     return Outcome(comments)
 
 
-def _commented_posts(spark: SparkSession, posts_path: str, comments_path: str) -> DataFrame:
-    return forum.with_comments(read_forum(spark, posts_path, "posts"), read_forum(spark, comments_path, "comments"))
-
+def nest_comments(
+    spark: SparkSession, posts_path: str, comments_path: str, output_path: str, page_size: int | None = None
+) -> Outcome:
+    """Write every post with its comments nested inside: as XML to the subfolder xml, as Parquet to table.
 
-def nest_comments(spark: SparkSession, posts_path: str, comments_path: str, output_path: str) -> Outcome:
-    """Write every post with its comments nested inside: as XML to the subfolder xml, as Parquet to table."""
-    nested = write_table(_commented_posts(spark, posts_path, comments_path), f"{output_path}/table")
+    With a page size, a post is repeated for every so many of its comments, so that no document grows without bound.
+    """
+    posts, comments = read_forum(spark, posts_path, "posts"), read_forum(spark, comments_path, "comments")
+    nested = write_table(forum.with_comments(posts, comments, page_size), f"{output_path}/table")
     write_post_documents(nested, f"{output_path}/xml")
     return Outcome(nested)
 

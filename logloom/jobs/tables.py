@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from logloom.jobs import Outcome
+from logloom import schemas, storage
+from logloom.jobs import Outcome, require_apart
+from logloom.operators.skew import lookup_join
 from logloom.plans.catalog import QUERIES
 from logloom.sinks import write_table
 from logloom.sinks.keyed_table import KeyedTable
+from logloom.sources import archive
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> Outcome:
@@ -23,3 +26,24 @@ def compact_table(spark: SparkSession, table_path: str) -> Outcome:
     table = KeyedTable.open(spark, table_path)
     obsolete = table.compact()
     return Outcome(table.read(), {"obsolete_folders": obsolete})
+
+
+def archive_files(
+    spark: SparkSession, input_path: str, feed: str, listing_path: str, lines_path: str, first_id: int = 1
+) -> Outcome:
+    """Store a folder of raw text files as two Parquet tables: the listing of the files, and their lines."""
+    for output_path in (listing_path, lines_path):
+        require_apart(spark, input_path, output_path)
+    listing, lines = archive.archive_files(spark, input_path, feed, first_id)
+    return Outcome(write_table(lines, lines_path), report=write_table(listing, listing_path))
+
+
+def restore_files(spark: SparkSession, listing_path: str, lines_path: str, output_path: str) -> Outcome:
+    """Write archived files to a new folder, with their paths, compression and modification times."""
+    if storage.exists(spark, output_path):
+        raise FileExistsError(f"{output_path} already exists")
+    listing = spark.read.schema(schemas.FILE_LISTING).parquet(listing_path)
+    lines = spark.read.schema(schemas.ARCHIVED_LINES).parquet(lines_path)
+    archive.restore_files(lookup_join(lines, listing, "file_id", "inner"), output_path)
+    archive.restore_times(listing, output_path)
+    return Outcome(listing)

@@ -12,7 +12,7 @@ from logloom.functions.text import unpack_tags
 from logloom.functions.times import forum_time, utc_date, utc_hour
 from logloom.operators import graphs
 from logloom.operators.aggregates import count_by, count_by_vocabulary, distinct_values, with_totals
-from logloom.operators.nesting import nest_children
+from logloom.operators.nesting import nest_children, nest_in_pages
 from logloom.operators.skew import lookup_join
 from logloom.schemas import QUESTION
 
@@ -113,9 +113,11 @@ def bin_by_tags(
     return routed.dropna(subset="bin_name")
 
 
-def with_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """Every post with the list of its ``comments``, ascending by id."""
-    return nest_children(posts, comments, "post_id", "post_id", "comments")
+def with_comments(posts: DataFrame, comments: DataFrame, page_size: int | None = None) -> DataFrame:
+    """Every post with the list of its ``comments``, ascending by id; in one row, or in pages of a given size."""
+    if page_size is None:
+        return nest_children(posts, comments, "post_id", "post_id", "comments")
+    return nest_in_pages(posts, comments, "post_id", "post_id", "comments", page_size)
 
 
 def threads(commented_posts: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from logloom.counters import Counters
 from logloom.operators import skew
 from logloom.storage import Scratch
 
+_ITERATIONS_PER_STEP = 5
+
 
 def _keep_counting(scratch: Scratch, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
     """Store a step and measure it in the same pass."""
@@ -65,39 +67,57 @@ def page_rank(
 ) -> DataFrame:
     """The ``score`` of each ``node`` of a graph with one ``source``, ``target`` and ``weight`` row per linked pair.
 
-    Nodes without outgoing links share their score among all nodes, so the scores add up to 1. The links are
-    partitioned once, those of very busy sources salted, and only scores move in each iteration.
+    Nodes are 64-bit integers and weights are positive. Dead ends, the nodes without outgoing links, share their
+    score among all nodes, so the scores add up to 1. Their total is tracked by one extra node, the *pool*. That makes
+    an iteration a single join and sum, with no global figure to wait for. The links are partitioned once, those of
+    very busy sources salted, and only scores move.
     """
     scratch = Scratch(links.sparkSession)
-    shares, counts = _keep_counting(scratch, _shares(scratch.keep(links)), nodes=F.count_if(F.col("share") == 0))
+    links = scratch.keep(links)
+    ends = links.select("source", "weight").union(links.select("target", F.lit(0)))
+    nodes, counts = _keep_counting(
+        scratch,
+        ends.groupBy("source").agg(F.sum("weight").alias("total")),
+        nodes=F.count("*"),
+        dead_ends=F.count_if(F.col("total") == 0),
+        lowest=F.min("source"),
+        highest=F.max("source"),
+    )
+    pool = F.lit(counts["lowest"] - 1 if counts["lowest"] > -(2**63) else counts["highest"] + 1).cast("bigint")
     node_count = max(counts["nodes"], 1)
-    hot = skew.find_hot_keys(shares, "source", rows_per_task)
+    flows = scratch.keep(_flows(links, nodes, pool, node_count))
+    hot = skew.find_hot_keys(flows, "source", rows_per_task)
     placement = ["source", "_salt"] if hot else ["source"]
-    placed = skew.with_salt(shares, "source", hot, {}, is_left=True).repartition(*placement)
-    placed = placed.sortWithinPartitions(*placement).persist()
-    scores = shares.where(F.col("share") == 0).select("source", F.lit(1 / node_count).alias("score"))
+    salted = skew.with_salt(flows, "source", hot, {}, is_left=True)
+    placed = salted.repartition(*placement).sortWithinPartitions(*placement).persist()
+
+    even_score = F.when(F.col("source") == pool, counts["dead_ends"]).otherwise(1) / node_count
+    inflow = F.sum(F.col("score") * F.col("share")).alias("inflow")
+    next_score = (damping * F.col("inflow") + (1 - damping) * even_score).alias("score")
+    scores = flows.select(F.col("target").alias("source")).distinct().withColumn("score", even_score)
     try:
-        for _ in range(iterations):
-            passed_on = placed.join(skew.with_salt(scores, "source", {}, hot, is_left=False), placement)
-            received = passed_on.groupBy("target").agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
-            received, sums = _keep_counting(scratch, received, inflow=F.sum("inflow"))
-            # Whatever did not travel along a link is shared out evenly.
-            even_share = (1 - damping * sums["inflow"]) / node_count
-            score = damping * F.col("inflow") + even_share
-            scores = received.select(F.col("target").alias("source"), score.alias("score"))
+        for done in range(1, iterations + 1):
+            sent = placed.join(skew.with_salt(scores, "source", {}, hot, is_left=False), placement)
+            scores = sent.groupBy(F.col("target").alias("source")).agg(inflow).select("source", next_score)
+            if done % _ITERATIONS_PER_STEP == 0 or done == iterations:
+                scores = scratch.keep(scores)
     finally:
         placed.unpersist()
-    return scores.withColumnRenamed("source", "node")
+    if iterations:
+        scratch.release(but=scores)
+    return scores.where(F.col("source") != pool).withColumnRenamed("source", "node")
 
 
-def _shares(links: DataFrame) -> DataFrame:
-    """Each link's share of its source's weight. A link of share 0 to itself keeps every node in the sums."""
-    ends = links.select("source", "weight").union(links.select("target", F.lit(0)))
-    totals = ends.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = skew.lookup_join(links, totals, "source", "inner").where(F.col("weight") > 0)
-    return shares.select("source", "target", (F.col("weight") / F.col("total")).alias("share")).union(
-        totals.select("source", F.col("source").alias("target"), F.lit(0.0))
-    )
+def _flows(links: DataFrame, nodes: DataFrame, pool: Column, node_count: int) -> DataFrame:
+    """The ``share`` of its score that a source passes to a target. The pool gets a copy of all that dead ends get."""
+    share, is_dead_end = (F.col("weight") / F.col("total")).alias("share"), F.col("total") == 0
+    along_links = skew.lookup_join(links, nodes, "source", "inner").select("source", "target", share)
+    dead_ends = nodes.where(is_dead_end).select(F.col("source").alias("target"))
+    into_dead_ends = skew.lookup_join(along_links, dead_ends, "target", "left_semi")
+    to_pool = into_dead_ends.groupBy("source").agg(pool, F.sum("share"))
+    from_pool = nodes.select(pool, "source", F.lit(1 / node_count))
+    within_pool = nodes.agg(pool, pool, F.count_if(is_dead_end) / node_count)
+    return along_links.union(to_pool).union(from_pool).union(within_pool)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -122,6 +142,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not counts["unsettled"]:
             return lowest.select("node", F.col("lowest").alias("component"))
         edges = scratch.keep(_small_star(_large_star(edges, lowest)))
+        scratch.release(but=edges)
 
 
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from logloom import storage
 from logloom.functions import with_computed
 from logloom.functions.csv import csv_field
+from logloom.functions.text import full_match
 from logloom.operators.filters import line_size, lookup_lines
 from logloom.operators.skew import broadcast_if_small
 from logloom.sinks import write_table
-from logloom.sources.files import BLOCK, list_files, with_offsets
+from logloom.sources.file_tasks import read_ranges
+from logloom.sources.files import BLOCK, COMPRESSED, list_files, with_offsets
 from logloom.sources.lines import scan_text
 
 _GENERATION = "generation-"
@@ -117,14 +120,14 @@ class FieldIndex:
         return index
 
     def lookup(self, data_path: str, value: str) -> DataFrame:
-        """Each distinct ``line`` whose field is ``value``, reading only the files that hold it.
+        """Each distinct ``line`` whose field is ``value``, reading only the files or byte ranges that hold it.
 
         Empty values are not indexed, so looking one up reads all files.
         """
         if self.is_stale(data_path):
             raise StaleIndexError(f"{data_path} has changed since the index in {self.path} was made; refresh it")
-        only = _names(self.fetch([value])) if value else None
-        return lookup_lines(scan_text(self.spark, data_path, only=only), self.field, value)
+        lines = self._read_locations(data_path, self.fetch([value])) if value else scan_text(self.spark, data_path)
+        return lookup_lines(lines, self.field, value)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that this generation no longer needs. They are left in place for readers of older ones."""
@@ -135,6 +138,18 @@ class FieldIndex:
     def _folder(self, kind: str, generation: int) -> str:
         return f"{self.path}/{kind}/{_GENERATION}{generation}"
 
+    def _read_locations(self, data_path: str, locations: DataFrame) -> DataFrame:
+        """A compressed file cannot be entered in the middle, so it is read whole."""
+        if not self.block_size:
+            return scan_text(self.spark, data_path, only=_names(locations))
+        compressed = full_match("file", COMPRESSED)
+        whole_files = scan_text(self.spark, data_path, only=_names(locations.where(compressed))).select("line")
+        read = partial(read_ranges, root=storage.root_folder(self.spark, data_path), block_size=self.block_size)
+        # A location is a few bytes that stand for a whole range, so Spark must not size these tasks by their input.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ranges = locations.where(~compressed).select("file", "block_no").repartition(tasks, "file", "block_no")
+        return whole_files.union(ranges.sortWithinPartitions("file", "block_no").mapInArrow(read, "line string"))
+
     def _read_entries(self, data_path: str, only: Sequence[str] | None = None) -> DataFrame:
         lines = scan_text(self.spark, data_path, terminator="\n" if self.block_size else None, only=only)
         values = with_computed(lines, "index_value", csv_field(F.rtrim("line", F.lit("\r")), self.field))

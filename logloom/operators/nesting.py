@@ -17,9 +17,9 @@ def _as_entries(children: DataFrame, parent_key: str) -> DataFrame:
 def nest_children(parents: DataFrame, children: DataFrame, key: str, parent_key: str, name: str) -> DataFrame:
     """Give each parent the list ``name`` of its children's other columns, sorted by those columns in order.
 
-    A parent without children gets an empty list. Children without a parent are dropped before any list is built,
-    and each task packs its part of a list before the shuffle. A whole list is still one value in one row; where a
-    parent may have more children than that can hold, use :func:`nest_in_pages`.
+    A parent without children gets an empty list. Children without a parent are dropped before any list is built.
+    A whole list is one value in one row; where a parent may have more children than that can hold, use
+    :func:`nest_in_pages`.
     """
     known = parents.select(F.col(key).alias("_parent"))
     entries = lookup_join(_as_entries(children, parent_key), known, "_parent", "left_semi")

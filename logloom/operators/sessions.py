@@ -81,14 +81,15 @@ def resolve_times(summaries: DataFrame) -> DataFrame:
     )
 
 
-def finished(sessions: DataFrame) -> DataFrame:
-    """The sessions whose start and stop are both known."""
-    return sessions.dropna(subset=["start_epoch", "stop_epoch"])
+def is_finished() -> Column:
+    """Whether a session's start and stop are both known."""
+    return F.col("start_epoch").isNotNull() & F.col("stop_epoch").isNotNull()
 
 
 def pair_sessions(events: DataFrame, arrival_order: Sequence[str] = ("event_id",)) -> DataFrame:
     """One row per finished session, from its earliest START to its latest STOP, with that STOP's details."""
-    return finished(resolve_times(summarize_sessions(events.where(has_status("START", "STOP")), arrival_order)))
+    summaries = summarize_sessions(events.where(has_status("START", "STOP")), arrival_order)
+    return resolve_times(summaries).where(is_finished())
 
 
 def audit_sessions(events: DataFrame) -> DataFrame:

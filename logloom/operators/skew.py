@@ -15,6 +15,9 @@ from collections.abc import Hashable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.counters import Counters
+from logloom.storage import Scratch
+
 MAX_BROADCAST_BYTES = 128 << 20
 ROWS_PER_TASK = 250_000
 
@@ -56,10 +59,21 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Col
     return rows.join(_own_shuffle(table), on, how)
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a join side and mark it for broadcasting if it fits; else it joins as in :func:`lookup_join`."""
-    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+def _total_bytes(table: DataFrame) -> Column:
+    return F.sum(F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES)
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, store: bool = False) -> DataFrame:
+    """Measure a join side and mark it for broadcasting if it fits; else it joins as in :func:`lookup_join`.
+
+    With ``store``, the table is written to scratch space while it is measured, so that it is computed only once.
+    """
+    if store:
+        counters = Counters(size=_total_bytes(table))
+        table = Scratch(table.sparkSession).keep(counters.watch(table))
+        size = counters.read()["size"]
+    else:
+        size = table.agg(_total_bytes(table)).first()[0] or 0
     return F.broadcast(table) if size <= max_bytes else _own_shuffle(table)
 
 

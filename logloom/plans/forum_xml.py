@@ -148,6 +148,24 @@ SELECT * REPLACE (coalesce(comments, []) AS comments) FROM forum_posts LEFT JOIN
 """
 
 
+def post_comment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post with its comments in pages of twenty, so that even the busiest post gives documents of small size."""
+    work = Workspace(spark, data_dir)
+    return jobs.nest_comments(spark, work.input("forum_posts"), work.input("forum_comments"), work.folder(), 20).rows
+
+
+POST_COMMENT_PAGES_SQL = f"""
+WITH numbered AS (
+    SELECT *, (row_number() OVER (PARTITION BY post_id ORDER BY comment_id) - 1) // 20 + 1 AS page FROM forum_comments
+), pages AS (
+    SELECT post_id, page, list({_COMMENT} ORDER BY comment_id) AS comments FROM numbered GROUP BY post_id, page
+)
+SELECT forum_posts.*, coalesce(page, 1) AS page_no, count(*) OVER (PARTITION BY post_id) AS page_count,
+    coalesce(comments, []) AS comments
+FROM forum_posts LEFT JOIN pages USING (post_id)
+"""
+
+
 def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question with its answers and the comment ids of both, as written to one XML thread per question."""
     work = Workspace(spark, data_dir)

@@ -67,16 +67,28 @@ def index_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 INDEX_FETCH_SQL = f"SELECT * FROM {_ENTRIES} WHERE index_value IN {FETCHED_ADDRESSES}"
 
 
+def _look_up_rare_address(work: Workspace, block_size: int | None = None) -> DataFrame:
+    landing, index, _ = _indexed_files(work, block_size)
+    found = jobs.indexed_lookup(work.spark, landing, index, work.folder(), ADDRESS_FIELD, RARE_ADDRESS)
+    return found.rows.toDF("line_text")
+
+
 def indexed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct raw lines of one rare address, read only from the files that the index names."""
-    work = Workspace(spark, data_dir)
-    landing, index, _ = _indexed_files(work)
-    return jobs.indexed_lookup(spark, landing, index, work.folder(), ADDRESS_FIELD, RARE_ADDRESS).rows.toDF("line_text")
+    return _look_up_rare_address(Workspace(spark, data_dir))
 
 
 INDEXED_LOOKUP_SQL = f"SELECT DISTINCT line_text FROM {sql.CSV_LINES} WHERE fields[3] = '{RARE_ADDRESS}'"
 
 
+def block_indexed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lines as :func:`indexed_lookup`, read only from the byte ranges that a block index names."""
+    return _look_up_rare_address(Workspace(spark, data_dir), BLOCK_SIZE)
+
+
+BLOCK_INDEXED_LOOKUP_SQL = INDEXED_LOOKUP_SQL
+
+
 def scan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct raw lines of the fleet account, found without an index."""
     work = Workspace(spark, data_dir)

@@ -36,7 +36,7 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in earlier.items():
+        for name, value in reversed(earlier.items()):
             if value is None:
                 spark.conf.unset(name)
             else:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from logloom import storage
 from logloom.operators.aggregates import last_per_key
@@ -20,7 +20,8 @@ from logloom.operators.skew import lookup_join
 from logloom.sinks import write_table
 
 _SETTINGS = "_table.json"
-_VERSION = "version="
+_VERSION = "version-"
+_REMOVED = "_removed"
 
 
 @dataclass(frozen=True)
@@ -63,29 +64,34 @@ class KeyedTable:
         """Give a new table its first rows. Their keys may be null or repeated."""
         if not self.is_new():
             raise FileExistsError(f"the table at {self.path} already has rows")
-        self._write(rows, "snapshots", 0)
+        self._write_snapshot(rows, 0)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, version: int | None = None, remove: Column | None = None) -> DataFrame:
         """Store rows with distinct, non-null keys and return them as stored.
 
-        A stream passes its batch number as ``version``, so that a repeated batch takes its own earlier place.
+        The rows for which ``remove`` is true take their key out of the table instead. A stream passes its batch
+        number as ``version``, so that a repeated batch takes its own earlier place.
         """
-        return self._write(rows, "changes", self._latest_version() + 1 if version is None else version)
+        marked = rows.select(*self.schema.names, (F.lit(False) if remove is None else remove).alias(_REMOVED))
+        folder = self._folder("changes", self._latest_version() + 1 if version is None else version)
+        return write_table(marked, folder, replace=True).where(~F.col(_REMOVED)).drop(_REMOVED)
 
     def read(self, *file_columns: Column) -> DataFrame:
         """The current rows, with any further columns computed from their files' ``_metadata``."""
-        snapshot = self._versions("snapshots")[-1:]
-        pending = [version for version in self._versions("changes") if [version] > snapshot]
-        stored = self._scan("snapshots", snapshot).select(*self.schema.names, *file_columns)
+        snapshots = self._versions("snapshots")[-1:]
+        pending = [version for version in self._versions("changes") if version > max(snapshots, default=-1)]
+        stored = self._scan("snapshots", snapshots).select(*self.schema.names, *file_columns)
         if not pending:
             return stored
         changes = self._scan("changes", pending)
-        changed = changes.select(*self.schema.names, *file_columns, F.col("_metadata.file_path").alias("_folder"))
-        latest = (last_per_key(changed, self.key, ["_folder"]) if len(pending) > 1 else changed).drop("_folder")
-        if not snapshot:
-            return latest
-        unchanged = lookup_join(stored, changes.select(*self.key), self.key, "left_anti")
-        return latest.unionByName(unchanged)
+        version = F.substring_index(F.substring_index("_metadata.file_path", _VERSION, -1), "/", 1).cast("bigint")
+        latest = changes.select(*self.schema.names, *file_columns, _REMOVED, version.alias("_version"))
+        if len(pending) > 1:
+            latest = last_per_key(latest, self.key, ["_version"])
+        current = latest.where(~F.col(_REMOVED)).select(*stored.columns)
+        if not snapshots:
+            return current
+        return current.unionByName(lookup_join(stored, changes.select(*self.key), self.key, "left_anti"))
 
     def compact(self) -> list[str]:
         """Fold the changes into a new snapshot, which makes reading cheap again.
@@ -94,7 +100,7 @@ class KeyedTable:
         """
         latest = self._latest_version()
         if latest >= 0 and latest not in self._versions("snapshots"):
-            self._write(self.read(), "snapshots", latest)
+            self._write_snapshot(self.read(), latest)
         folders = [self._folder(kind, n) for kind in ("snapshots", "changes") for n in self._versions(kind)]
         return [folder for folder in folders if folder != self._folder("snapshots", latest)]
 
@@ -109,7 +115,8 @@ class KeyedTable:
         return max(self._versions("snapshots") + self._versions("changes"), default=-1)
 
     def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[self._folder(kind, version) for version in versions])
+        schema = StructType([*self.schema, StructField(_REMOVED, BooleanType())])
+        return self.spark.read.schema(schema).parquet(*[self._folder(kind, version) for version in versions])
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
-        return write_table(rows.select(*self.schema.names), self._folder(kind, version), replace=True)
+    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+        write_table(rows.select(*self.schema.names), self._folder("snapshots", version), replace=True)

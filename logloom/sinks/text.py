@@ -9,6 +9,8 @@ from logloom.functions import ColumnOrName, column
 from logloom.sinks import writer
 from logloom.sources.delimited import read_csv_output
 
+_WRITABLES = {"string": "Text", "int": "IntWritable", "double": "DoubleWritable", "boolean": "BooleanWritable"}
+
 
 def joined_line(*values: ColumnOrName, separator: str = "\t") -> Column:
     """Values side by side on one line, unquoted. Null is written as nothing and a line break as a space."""
@@ -43,5 +45,16 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",", null: str = "",
 
 
 def write_sequence_file(rows: DataFrame, key: ColumnOrName, value: ColumnOrName, path: str) -> None:
-    """Write pairs as Hadoop SequenceFiles to a new folder. Spark offers this format through RDDs only."""
-    rows.select(key, value).rdd.map(tuple).saveAsSequenceFile(path)
+    """Write pairs without nulls as Hadoop SequenceFiles to a new folder. Spark offers this format through RDDs only.
+
+    Columns of a type outside ``_WRITABLES`` are written as text. That includes ``bigint``: PySpark picks the class
+    of an integer by its value, and one file cannot mix two classes.
+    """
+    pairs = rows.select(column(key).alias("key"), column(value).alias("value"))
+    kinds = {name: kind if kind in _WRITABLES else "string" for name, kind in pairs.dtypes}
+    pairs.select(*[F.col(name).cast(kind) for name, kind in kinds.items()]).rdd.map(tuple).saveAsNewAPIHadoopFile(
+        path,
+        "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        keyClass=f"org.apache.hadoop.io.{_WRITABLES[kinds['key']]}",
+        valueClass=f"org.apache.hadoop.io.{_WRITABLES[kinds['value']]}",
+    )

@@ -25,20 +25,29 @@ def _attributes(record: Column, feed: str) -> dict[str, ColumnOrName]:
     return {attribute: record[name] for name, attribute in FORUM_ATTRIBUTES[feed].items()}
 
 
-def _post_element(tag: str, post: Column, *more_content: Column) -> Column:
+def _comment_elements(post: Column) -> Column:
     def comment_element(comment: Column) -> Column:
         return element("comments", {**_attributes(comment, "comments"), "PostId": post["post_id"]})
 
-    comments = F.array_join(F.transform(post["comments"], comment_element), "")
-    return element(tag, _attributes(post, "posts"), F.concat(comments, *more_content))
+    return F.array_join(F.transform(post["comments"], comment_element), "")
 
 
 def write_post_documents(posts: DataFrame, path: str) -> None:
-    """Write each post as a ``post`` element with one child named ``comments`` per entry of that column."""
-    write_lines(posts, _post_element("post", F.struct(*posts.columns)), path)
+    """Write each post as a ``post`` element with one child named ``comments`` per entry of that column.
+
+    The pages of a post also get the attributes ``Page`` and ``Pages``.
+    """
+    post = F.struct(*posts.columns)
+    paging = {"Page": "page_no", "Pages": "page_count"} if "page_no" in posts.columns else {}
+    write_lines(posts, element("post", _attributes(post, "posts") | paging, _comment_elements(post)), path)
 
 
 def write_thread_documents(threads: DataFrame, path: str) -> None:
     """As :func:`write_post_documents`, with one more child named ``answers`` per answer, holding its comments."""
-    answers = F.array_join(F.transform("answers", lambda answer: _post_element("answers", answer)), "")
-    write_lines(threads, _post_element("post", F.struct(*threads.columns), answers), path)
+
+    def answer_element(answer: Column) -> Column:
+        return element("answers", _attributes(answer, "posts"), _comment_elements(answer))
+
+    question = F.struct(*threads.columns)
+    content = F.concat(_comment_elements(question), F.array_join(F.transform("answers", answer_element), ""))
+    write_lines(threads, element("post", _attributes(question, "posts"), content), path)

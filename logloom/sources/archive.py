@@ -8,18 +8,36 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import storage
 from logloom.functions import ColumnOrName
 from logloom.functions.times import utc_instant
-from logloom.sources import blocks
+from logloom.operators.ordering import number_in_order
+from logloom.operators.skew import broadcast_if_small
+from logloom.sources import file_tasks
+from logloom.sources.files import list_files, with_row_numbers
+from logloom.sources.lines import scan_text
 
 # Added to a file id, this gives twenty digits that sort as the ids do, negative ones included.
 _ID_BASE = "10000000000000000000BD"
 
 
+def archive_files(spark: SparkSession, root: str, feed: str, first_id: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The listing and the lines of the non-empty files below ``root``, numbered in the order of their paths."""
+    changed = F.timestamp_add("MILLISECOND", "modified", F.lit("1970-01-01").cast("timestamp_ntz"))
+    listing = number_in_order(list_files(spark, root), ["file"], "number").select(
+        (F.col("number") + first_id - 1).alias("file_id"),
+        F.col("file").alias("file_path"),
+        F.lit(feed).alias("feed"),
+        changed.alias("modified_at"),
+    )
+    ids = broadcast_if_small(listing.select("file_id", F.col("file_path").alias("file")))
+    lines = with_row_numbers(scan_text(spark, root), "line_no").join(ids, "file")
+    return listing, lines.select("file_id", "line_no", F.col("line").alias("line_text"))
+
+
 def name_from_id(original_path: ColumnOrName | None = None) -> Column:
     """A unique name for the file with ``file_id``, which keeps the compression of ``original_path``."""
     digits = F.lpad((F.col("file_id") + F.expr(_ID_BASE)).cast("string"), 20, "0")
@@ -33,24 +51,25 @@ def id_from_name(file: ColumnOrName = "file") -> Column:
     return (F.substring(file, 1, 20).cast("decimal(20, 0)") - F.expr(_ID_BASE)).cast("bigint")
 
 
-def restore_files(lines: DataFrame, root: str) -> int:
-    """Write archived lines to their ``file_path`` below ``root`` and return the number of files.
+def restore_files(lines: DataFrame, root: str, lines_per_piece: int = 50_000) -> None:
+    """Write archived lines to their ``file_path`` below ``root``, compressed if it ends in ``.gz`` or ``.bz2``.
 
-    Names that end in ``.gz`` or ``.bz2`` are compressed. The lines are sorted, packed and compressed in ranges of
-    even size, however large one file is; the task that owns a file only appends the finished chunks.
+    Lines are sorted, packed and compressed in pieces of bounded size, however large one file is. The task that owns
+    a file only appends the finished chunks.
     """
     spark = lines.sparkSession
-    order = ["file_path", "file_id", "line_no"]
     storage.make_folder(spark, root)
-    return (
-        lines.select(*order, F.concat("line_text", F.lit("\n")).alias("text"))
-        .orderBy(*order)
-        .mapInArrow(blocks.compressed_chunks, blocks.CHUNKS)
+    piece = F.floor(F.col("line_no") / lines_per_piece).alias("piece")
+    written = (
+        lines.select("file_path", "file_id", piece, "line_no", F.concat("line_text", F.lit("\n")).alias("text"))
+        .repartition(*file_tasks.PIECE)
+        .sortWithinPartitions(*file_tasks.PIECE, "line_no")
+        .mapInArrow(file_tasks.compressed_chunks, file_tasks.CHUNKS)
         .repartition("file_path")
-        .sortWithinPartitions(*order)
-        .mapInArrow(partial(blocks.write_chunks, root=storage.qualified(spark, root)), "file_path string")
-        .count()
+        .sortWithinPartitions(*file_tasks.PIECE, "line_no")
+        .mapInArrow(partial(file_tasks.write_chunks, root=storage.qualified(spark, root)), "file_path string")
     )
+    written.write.format("noop").mode("append").save()
 
 
 def restore_times(listing: DataFrame, root: str) -> None:

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import bz2
-import gzip
 import re
 import sys
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import cloudpickle
 
 # Tasks receive these functions as code, so the package need not be installed on the executors.
@@ -25,7 +20,6 @@ Batches = Iterable[pa.RecordBatch]
 
 INNER_RECORDS = "file string, block bigint, position bigint, text string"
 BLOCK_EDGES = "file string, block bigint, head string, tail string, inner_records bigint, size bigint"
-CHUNKS = "file_path string, file_id bigint, line_no bigint, content binary"
 
 
 def _slices(batches: Batches, key: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -36,20 +30,21 @@ def _slices(batches: Batches, key: Sequence[str]) -> Iterator[tuple[tuple, pa.Re
             yield tuple(batch[name][start].as_py() for name in key), batch[start:end]
 
 
-def _runs(batches: Batches, *key: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+def runs(batches: Batches, *key: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
     """Group neighbouring rows that agree in ``key``, without holding more than one batch."""
     for value, slices in groupby(_slices(batches, key), itemgetter(0)):
         yield value, map(itemgetter(1), slices)
 
 
-def _concatenated(texts: pa.Array) -> bytes:
+def concatenated(texts: pa.Array) -> bytes:
+    """The bytes of all values, one after the other."""
     whole = pa.LargeListArray.from_arrays([0, len(texts)], texts.cast(pa.large_binary()))
     return pc.binary_join(whole, pa.scalar(b"", pa.large_binary()))[0].as_py()
 
 
 def running_totals(batches: Batches, amount: str) -> Batches:
     """Replace ``amount`` by its sum over the earlier rows of the same block."""
-    for _, run in _runs(batches, "file", "block"):
+    for _, run in runs(batches, "file", "block"):
         carried = 0
         for batch in run:
             amounts = batch[amount].to_numpy()
@@ -97,22 +92,23 @@ class _Cutter:
         return [record for record in records if len(record) >= self._min_size]
 
 
-def _as_text(values: Sequence[bytes | None]) -> pa.Array:
+def as_text(values: Sequence[bytes | None]) -> pa.Array:
+    """Bytes as a text column. They are not checked, since logs may hold bytes that are not UTF-8."""
     return pa.array(values, pa.binary()).view(pa.string())
 
 
 def inner_records(batches: Batches, delimiter: bytes, min_size: int) -> Batches:
     """The records of at least ``min_size`` bytes that lie wholly inside a block, numbered from 1 in each."""
-    for (file, block), run in _runs(batches, "file", "block"):
+    for (file, block), run in runs(batches, "file", "block"):
         cutter, found = _Cutter(delimiter, min_size), 0
         for batch in run:
-            if records := cutter.feed(_concatenated(batch["text"])):
+            if records := cutter.feed(concatenated(batch["text"])):
                 yield pa.record_batch(
                     {
                         "file": pa.repeat(file, len(records)),
                         "block": pa.repeat(block, len(records)),
                         "position": found + 1 + np.arange(len(records), dtype=np.int64),
-                        "text": _as_text(records),
+                        "text": as_text(records),
                     }
                 )
                 found += len(records)
@@ -120,10 +116,10 @@ def inner_records(batches: Batches, delimiter: bytes, min_size: int) -> Batches:
 
 def block_edges(batches: Batches, delimiter: bytes, min_size: int) -> Batches:
     """One row per block with the text around its inner records. A block without a cut is all ``head``."""
-    for (file, block), run in _runs(batches, "file", "block"):
+    for (file, block), run in runs(batches, "file", "block"):
         cutter, found, size = _Cutter(delimiter, min_size), 0, 0
         for batch in run:
-            text = _concatenated(batch["text"])
+            text = concatenated(batch["text"])
             found += len(cutter.feed(text))
             size += len(text)
         head, tail = (bytes(cutter.rest), None) if cutter.head is None else (cutter.head, bytes(cutter.rest))
@@ -131,41 +127,14 @@ def block_edges(batches: Batches, delimiter: bytes, min_size: int) -> Batches:
             {
                 "file": [file],
                 "block": [block],
-                "head": _as_text([head]),
-                "tail": _as_text([tail]),
+                "head": as_text([head]),
+                "tail": as_text([tail]),
                 "inner_records": [found],
                 "size": [size],
             }
         )
 
 
-def compressed_chunks(batches: Batches) -> Batches:
-    """Pack neighbouring lines of a file into chunks, compressed as its name asks, that can be appended to it."""
-    for (file_path,), batch in _slices(batches, ["file_path"]):
-        content = _concatenated(batch["text"])
-        if file_path.endswith(".gz"):
-            content = gzip.compress(content, compresslevel=3, mtime=0)
-        elif file_path.endswith(".bz2"):
-            content = bz2.compress(content)
-        yield batch[:1].drop_columns("text").append_column("content", pa.array([content], pa.binary()))
-
-
-def write_chunks(batches: Batches, root: str) -> Batches:
-    """Append each file's chunks under a hidden name and publish it whole, so that a repeated task does no harm."""
-    file_system, folder = fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", root), safe="/:@"))
-    for (file_path,), run in _runs(batches, "file_path"):
-        if {"", ".", ".."} & set(file_path.split("/")):
-            raise ValueError(f"{file_path!r} is not a plain relative path")
-        parent = f"{folder}/{file_path}".rpartition("/")[0]
-        draft = f"{parent}/.{uuid.uuid4().hex}"
-        file_system.create_dir(parent)
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            for batch in run:
-                stream.write(_concatenated(batch["content"]))
-        file_system.move(draft, f"{folder}/{file_path}")
-        yield pa.record_batch({"file_path": [file_path]})
-
-
 def distinct_within_batches(batches: Batches) -> Batches:
     """Each batch without its repeated rows."""
     for batch in batches:

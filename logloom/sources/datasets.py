@@ -37,7 +37,7 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
 def _read_stored(
     spark: SparkSession, path: str, schema: StructType, format_time: Callable[[str], Column], placed: bool
 ) -> DataFrame:
-    """A stored table in the shape of ``schema``: times that a loader has typed are spelled out again."""
+    """A stored table in the shape of ``schema``, without the lines that a loader rejected or the types it gave times."""
     place = []
     if placed:
         position = F.col("_metadata.row_index").alias("position")
@@ -46,6 +46,8 @@ def _read_stored(
         rows = KeyedTable.open(spark, path).read(*place)
     else:
         rows = spark.read.parquet(path).select("*", *place)
+    if "verdict" in rows.columns:
+        rows = rows.where(F.col("verdict") == "accepted")
     timestamps = {name for name, kind in rows.dtypes if kind == "timestamp"}
     values = [format_time(name).alias(name) if name in timestamps else name for name in schema.names]
     return rows.select(*values, *(FILE_ORDER if placed else ()))

@@ -1,0 +1,86 @@
+"""The two kinds of file access that Spark's readers and writers lack: chosen names, and chosen byte ranges.
+
+Spark decides which task gets which file or range. The functions here run inside those tasks.
+"""
+
+from __future__ import annotations
+
+import bz2
+import gzip
+import io
+import re
+import sys
+import uuid
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+
+from logloom.sources.blocks import Batches, as_text, concatenated, runs
+
+# Tasks receive these functions as code, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PIECE = ["file_path", "file_id", "piece"]
+CHUNKS = "file_path string, file_id bigint, piece bigint, line_no bigint, has_mark boolean, content binary"
+
+
+def _file_system(root: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", root), safe="/:@"))
+
+
+def _compressed(content: bytes, file_path: str) -> bytes:
+    if file_path.endswith(".gz"):
+        return gzip.compress(content, compresslevel=3, mtime=0)
+    return bz2.compress(content) if file_path.endswith(".bz2") else content
+
+
+def compressed_chunks(batches: Batches) -> Batches:
+    """Pack the sorted lines of each piece into chunks that can be appended to their file, compressed as it is."""
+    for (file_path, _, _), run in runs(batches, *PIECE):
+        for batch in run:
+            text = concatenated(batch["text"])
+            first = batch[:1].drop_columns("text").append_column("has_mark", pa.array([text.startswith(BOM_UTF8)]))
+            yield first.append_column("content", pa.array([_compressed(text, file_path)], pa.binary()))
+
+
+def write_chunks(batches: Batches, root: str) -> Batches:
+    """Append each file's chunks under a hidden name and publish it whole, so that a repeated task does no harm."""
+    file_system, folder = _file_system(root)
+    for (file_path,), run in runs(batches, "file_path"):
+        if {"", ".", ".."} & set(file_path.split("/")):
+            raise ValueError(f"{file_path!r} is not a plain relative path")
+        parent = f"{folder}/{file_path}".rpartition("/")[0]
+        draft = f"{parent}/.{uuid.uuid4().hex}"
+        file_system.create_dir(parent)
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            for number, batch in enumerate(run):
+                # Readers drop a leading byte order mark, so one that belongs to the first line needs another.
+                if number == 0 and batch["has_mark"][0].as_py():
+                    stream.write(_compressed(BOM_UTF8, file_path))
+                stream.write(concatenated(batch["content"]))
+        file_system.move(draft, f"{folder}/{file_path}")
+        yield pa.record_batch({"file_path": [file_path]})
+
+
+def _lines_starting_in(file: io.BufferedReader, start: int, end: int, text_start: int) -> Iterator[bytes]:
+    file.seek(text_start + max(start - 1, 0))
+    if start:
+        file.readline()
+    while file.tell() < text_start + end and (line := file.readline()):
+        yield line.rstrip(b"\r\n")
+
+
+def read_ranges(batches: Batches, root: str, block_size: int) -> Batches:
+    """For each ``file`` and ``block_no`` of uncompressed files, the lines whose first byte lies in that range."""
+    file_system, folder = _file_system(root)
+    for (name,), run in runs(batches, "file"):
+        with io.BufferedReader(file_system.open_input_file(f"{folder}/{name}")) as file:
+            text_start = len(BOM_UTF8) if file.read(len(BOM_UTF8)) == BOM_UTF8 else 0
+            for batch in run:
+                for number in batch["block_no"].to_pylist():
+                    lines = _lines_starting_in(file, number * block_size, (number + 1) * block_size, text_start)
+                    yield pa.record_batch({"line": as_text(list(lines))})

@@ -23,6 +23,10 @@ from logloom.sources import blocks
 BLOCK = ["file", "block"]
 FILE_ORDER = ["file", "block", "position"]
 
+# Patterns for the paths that Spark decompresses, and for those of them that it always reads as one block.
+COMPRESSED = r".*\.(?:bz2|deflate|gz|lz4|snappy|zst)"
+UNSPLITTABLE = r".*\.(?:deflate|gz|lz4|snappy|zst)"
+
 
 def relative_path(spark: SparkSession, path: str) -> Column:
     """For a scan of ``path``: the path of each row's file, relative to the folder that was scanned."""
@@ -84,7 +88,7 @@ def sum_over_earlier_blocks(amount: str, across_files: bool = False) -> Column:
 
 
 def _per_block(rows: DataFrame, table: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(storage.Scratch(rows.sparkSession).keep(table)), BLOCK)
+    return rows.join(broadcast_if_small(table, store=True), BLOCK)
 
 
 def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom import storage
 from logloom.functions.text import split_at
 from logloom.sources.files import FileChoice, place_columns, relative_path
 
@@ -24,7 +25,10 @@ def scan_text(
     ``only`` names the relative paths to read, which spares listing the others. Without a ``terminator``, lines end
     at LF, CR or CR LF.
     """
-    paths = [path] if only is None else [f"{path}/" + re.sub(r"([*?\[\]{}\\])", r"\\\1", name) for name in only]
+    paths = [path]
+    if only is not None:
+        root = storage.root_folder(spark, path)
+        paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", f"{root}/{name}") for name in only]
     scan = spark.read.text(paths, lineSep=terminator, recursiveFileLookup=True)
     if choice is not None:
         scan = scan.where(choice.condition(relative_path(spark, path)))

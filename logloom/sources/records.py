@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from logloom.functions.text import full_match, split_at
 from logloom.operators.skew import broadcast_if_small
 from logloom.sources import blocks
-from logloom.sources.files import BLOCK, FILE_ORDER, FileChoice, list_files, sum_over_earlier_blocks, with_offsets
+from logloom.sources.files import (
+    BLOCK,
+    FILE_ORDER,
+    UNSPLITTABLE,
+    FileChoice,
+    list_files,
+    sum_over_earlier_blocks,
+    with_offsets,
+)
 from logloom.sources.lines import scan_text
 from logloom.storage import Scratch
 
-_UNSPLITTABLE = r".*\.(?:gz|deflate|lz4|snappy|zst)"
-
 # Lines end at a carriage return too, so none is left in them and one can stand for a header.
 _HEADER = "\r"
 
@@ -98,8 +104,8 @@ def read_delimited_records(spark: SparkSession, path: str, delimiter: str) -> Da
         raise ValueError("the delimiter must not be empty")
     if not blocks.overlap_shifts(delimiter.encode()):
         return _scan_records(spark, path, delimiter, None)
-    whole_files = _scan_records(spark, path, delimiter, FileChoice(_UNSPLITTABLE))
-    return whole_files.unionByName(_sew_records(spark, path, delimiter, FileChoice(rf"(?!{_UNSPLITTABLE}\z).*")))
+    whole_files = _scan_records(spark, path, delimiter, FileChoice(UNSPLITTABLE))
+    return whole_files.unionByName(_sew_records(spark, path, delimiter, FileChoice(rf"(?!{UNSPLITTABLE}\z).*")))
 
 
 def _scan_records(spark: SparkSession, path: str, delimiter: str, choice: FileChoice | None) -> DataFrame:

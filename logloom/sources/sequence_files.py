@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_sequence_file(
     spark: SparkSession, path: str, schema: str = "key_text string, value_text string"
 ) -> DataFrame:
-    """The pairs of the files in ``path`` as two columns. Spark offers this format through RDDs only."""
-    return spark.createDataFrame(spark.sparkContext.sequenceFile(path), schema, verifySchema=False)
+    """The pairs of the files in ``path``, converted to two columns. Spark offers this format through RDDs only."""
+    texts = spark.createDataFrame(spark.sparkContext.sequenceFile(path), "key string, value string", verifySchema=False)
+    fields = StructType.fromDDL(schema).fields
+    return texts.select(*[texts[name].cast(to.dataType).alias(to.name) for name, to in zip(texts.columns, fields)])

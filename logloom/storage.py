@@ -73,12 +73,16 @@ def fixed_prefix(path: str) -> str:
     return "/".join(takewhile(lambda part: not re.search(r"[*?\[{]", part), path.split("/"))) or "."
 
 
-def root_uri(spark: SparkSession, path: str) -> str:
-    """The folder that files found through ``path`` are named relative to, spelled as Spark's scans do."""
+def root_folder(spark: SparkSession, path: str) -> str:
+    """The folder that the files found through ``path``, a folder, a file or a wildcard, are named relative to."""
     file_system, location = _locate(spark, fixed_prefix(path))
-    folder = location.getParent() if file_system.isFile(location) else location
-    respelled = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder.toString())
-    return respelled.toUri().toString().rstrip("/") + "/"
+    return (location.getParent() if file_system.isFile(location) else location).toString()
+
+
+def root_uri(spark: SparkSession, path: str) -> str:
+    """:func:`root_folder` with a final slash, encoded as Spark's scans encode file paths."""
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(root_folder(spark, path))
+    return folder.toUri().toString().rstrip("/") + "/"
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
@@ -156,10 +160,12 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._file_system, self._location = _locate(spark, f"{_scratch_parent(spark)}/logloom-{uuid.uuid4().hex}")
+        name = f"logloom-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, f"{_scratch_parent(spark)}/{name}")
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
         self._numbers = count()
+        self._kept: list[tuple[DataFrame, str]] = []
         self.root = self._location.toString()
 
     def path(self, name: str) -> str:
@@ -170,7 +176,16 @@ class Scratch:
         """Write ``rows`` and read them back, which cuts their lineage and survives the loss of executors."""
         path = self.path("table")
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._kept.append((table, path))
+        return table
+
+    def release(self, but: DataFrame) -> None:
+        """Remove all tables that :meth:`keep` has written so far, except for one."""
+        for table, path in self._kept:
+            if table is not but:
+                self._file_system.delete(_locate(self._spark, path)[1], True)
+        self._kept = [(table, path) for table, path in self._kept if table is but]
 
     def __enter__(self) -> Scratch:
         return self

@@ -31,12 +31,12 @@ def _events(spark: SparkSession, landing_path: str, run: StreamRun) -> DataFrame
 def stream_sessions(spark: SparkSession, landing_path: str, table_path: str, run: StreamRun) -> Outcome:
     """Keep a table of finished sessions current while events arrive late and out of order.
 
-    A session is stored once it has a STOP, and corrected by any later event. A later STOP without a duration can
-    take a rebuilt time away again; the stored row then has a null time and no longer counts as finished.
+    A session is stored once it is finished, and corrected by any later event. It is taken out again if a later STOP
+    lacks the duration that one of its times was rebuilt from.
     """
     events = _events(spark, landing_path, run).where(sessions.has_status("START", "STOP"))
-    stopped = sessions.summarize_sessions(events).where(F.col("last_stop").isNotNull())
-    return Outcome(sessions.finished(run.upsert(sessions.resolve_times(stopped), ["session_id"], table_path)))
+    stopped = sessions.resolve_times(sessions.summarize_sessions(events).where(F.col("last_stop").isNotNull()))
+    return Outcome(run.upsert(stopped, ["session_id"], table_path, remove=~sessions.is_finished()))
 
 
 def alert_open_sessions(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -27,13 +27,15 @@ class StreamRun:
     """How a stream is run.
 
     Without ``every_seconds`` it works off the files that are there and returns, which suits a scheduler. With it,
-    it keeps watching. ``state_partitions`` is fixed by the first run and defaults to the shuffle partitions.
+    it keeps watching. ``state_partitions`` is fixed by the first run and defaults to the shuffle partitions. A keyed
+    table gets a new snapshot after every ``compact_every`` batches.
     """
 
     checkpoint_path: str
     files_per_batch: int = 1000
     every_seconds: int | None = None
     state_partitions: int | None = None
+    compact_every: int = 100
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # Spark would otherwise pass over a file that lands with a time stamp a week older than the newest.
@@ -62,10 +64,18 @@ class StreamRun:
         finally:
             query.stop()
 
-    def upsert(self, aggregates: DataFrame, key: Sequence[str], table_path: str) -> DataFrame:
+    def upsert(
+        self, aggregates: DataFrame, key: Sequence[str], table_path: str, remove: Column | None = None
+    ) -> DataFrame:
         """Run an aggregation, upserting the groups that each batch changes into a keyed table. Return its rows."""
         table = KeyedTable.declare(aggregates.sparkSession, table_path, aggregates.schema, key)
-        self.write(table.spark, aggregates.writeStream.outputMode("update").foreachBatch(table.upsert))
+
+        def store(changed: DataFrame, batch_id: int) -> None:
+            table.upsert(changed, batch_id, remove)
+            if (batch_id + 1) % self.compact_every == 0:
+                table.compact()
+
+        self.write(table.spark, aggregates.writeStream.outputMode("update").foreachBatch(store))
         return table.read()
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from logloom.session import build_session, configured
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The smallest sample tables with the rows of ``tests.awkward`` added."""
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward.write_tables(data_root / "sf0.001", folder)
+    return str(folder)
+
+
 @pytest.fixture
 def tiny_blocks(spark: SparkSession) -> Iterator[None]:
     """Make Spark read files in blocks of 37 bytes, so that nearly every record straddles one."""

@@ -2,15 +2,44 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
+from logloom import schemas
 from logloom.plans.catalog import QUERIES, sql_for
+from logloom.session import configured
 from tests.support import assert_matches_sql
 
 STATED = [name for name, query in QUERIES.items() if sql_for(query)]
 
 
+@pytest.fixture(scope="module")
+def empty_dir(data_root, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in schemas.TABLES:
+        pq.write_table(pq.read_table(data_root / "sf0.001" / f"{name}.parquet")[:0], folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_root, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, str(data_root / "sf0.01")), sql_for(query), data_root / "sf0.01")
+def test_awkward_rows_in_a_zone_with_summer_time(spark, awkward_dir, name):
+    with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_for(QUERIES[name]), awkward_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", STATED)
+def test_larger_tables_in_small_blocks_without_broadcasts(spark, data_root, no_broadcast, name):
+    folder = str(data_root / "sf0.01")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3001", "spark.sql.files.maxPartitionNum": "8"}):
+        assert_matches_sql(QUERIES[name](spark, folder), sql_for(QUERIES[name]), folder)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in STATED:
+        assert_matches_sql(result, sql_for(QUERIES[name]), empty_dir)
+    else:
+        assert result.collect() == []

@@ -2,29 +2,65 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from logloom.functions.draws import draw
 from logloom.operators.skew import spread
 from logloom.sources.files import FILE_ORDER, with_row_numbers
 from logloom.storage import Scratch
 
+_SAMPLES_PER_RANGE = 400
+_MAX_SAMPLES = 1_000_000
+
 
 def total_order(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
-    """Ascending ranges of about equal size, each sorted, nulls first. Equal keys share a partition."""
-    return rows.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+    """Ascending ranges of about equal size, each sorted, nulls first. Equal keys share a partition.
+
+    ``repartitionByRange`` leaves the ranges after a very common key almost empty, or drops them. Here the other
+    rows are spread evenly over the other ranges.
+    """
+    if partitions < 1:
+        raise ValueError("at least one partition is needed")
+    key = F.struct(*keys)
+    fraction = min(1.0, min(_SAMPLES_PER_RANGE * partitions, _MAX_SAMPLES) / max(rows.count(), 1))
+    sample = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    counts = sample.repartition(1).sortWithinPartitions("key").select(F.to_json("key"), "count").collect()
+    ends = F.from_json(F.lit(f"[{','.join(_range_ends(counts, partitions))}]"), ArrayType(sample.schema["key"].dataType))
+
+    # A row's range is the number of range ends below its key, found by binary search.
+    steps = F.lit([1 << power for power in reversed(range(partitions.bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(ends, n + step - 1) < key, n + step).otherwise(n))
+    return rows.repartitionById(partitions, below).sortWithinPartitions(*keys)
+
+
+def _range_ends(counts: Sequence[tuple[str, int]], ranges: int) -> list[str]:
+    """From sorted keys and their counts: the last key of all ranges but the last, making the smallest range largest."""
+
+    def ends(least: int) -> list[str]:
+        found, size = [], 0
+        for key, count in counts:
+            size += count
+            if size >= least:
+                found.append(key)
+                size = 0
+        return found
+
+    sizes = range(1, sum(count for _, count in counts) + 1)
+    return ends(bisect_left(sizes, True, key=lambda least: len(ends(least)) < ranges))[: ranges - 1]
 
 
 def number_in_order(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ascending order of the keys, dividing even equal keys among tasks."""
-    ordered = rows.withColumn("_spread", spread(rows)).orderBy(*keys, "_spread").drop("_spread")
-    place = dict(zip(FILE_ORDER, [F.lit(""), F.spark_partition_id(), F.monotonically_increasing_id()]))
+    ordered = rows.withColumn("_spread", spread(rows)).orderBy(*keys, "_spread")
+    placed = ordered.select(F.struct(*rows.columns), F.lit(""), F.spark_partition_id(), F.monotonically_increasing_id())
     # The ranges come from a sample, so they are stored before they are counted.
-    stored = Scratch(rows.sparkSession).keep(ordered.withColumns(place))
-    return with_row_numbers(stored, name).select(*rows.columns, name)
+    stored = Scratch(rows.sparkSession).keep(placed.toDF("row", *FILE_ORDER))
+    return with_row_numbers(stored, name).select("row.*", name)
 
 
 def shuffle_rows(rows: DataFrame, identity: Sequence[str], seed: int, partitions: int | None = None) -> DataFrame:

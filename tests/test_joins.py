@@ -87,7 +87,7 @@ def test_salt_splits_even_exact_copies_evenly(spark):
 
 def test_lookup_join_lets_spark_split_a_hot_key_after_an_aggregation(spark, no_broadcast):
     rows = spark.range(60_000, numPartitions=6).selectExpr("if(id % 2 = 0, 0, id) AS k", "xxhash64(id) AS payload")
-    table = spark.range(60_000, numPartitions=2).groupBy(F.col("id").alias("k")).agg(F.max("id").alias("highest"))
+    table = spark.range(120_000, numPartitions=2).groupBy((F.col("id") % 60_000).alias("k")).max("id")
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

@@ -13,15 +13,17 @@ from logloom.functions.text import full_match
 # The predefined entities and the character classes of XML 1.0.
 ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
 _ALLOWED_CODE_POINTS = ((0x9, 0xA), (0xD, 0xD), (0x20, 0xD7FF), (0xE000, 0xFFFD), (0x10000, 0x10FFFF))
-_FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
 _NAME_START = (
     r":A-Z_a-z\xC0-\xD6\xD8-\xF6\xF8-\x{2FF}\x{370}-\x{37D}\x{37F}-\x{1FFF}\x{200C}\x{200D}\x{2070}-\x{218F}"
     r"\x{2C00}-\x{2FEF}\x{3001}-\x{D7FF}\x{F900}-\x{FDCF}\x{FDF0}-\x{FFFD}\x{10000}-\x{EFFFF}"
 )
 _NAME_REST = r"\-.0-9\xB7\x{300}-\x{36F}\x{203F}\x{2040}"
-_NAME = f"[{_NAME_START}][{_NAME_START}{_NAME_REST}]*+"
+_NAME = f"(?>[A-Za-z]++(?==)|[{_NAME_START}][{_NAME_START}{_NAME_REST}]*+)"
 _SPACE = r"[ \t\r\n]"
 
+# The characters that XML forbids. Java tests listed control characters with one lookup, but ranges one by one.
+_FORBIDDEN = "".join(rf"\x{code:02X}" for code in range(0x20) if chr(code) not in "\t\n\r") + r"\x{FFFE}-\x{FFFF}"
+
 _ESCAPE = rf"&(?:{'|'.join(ENTITIES)}|#[0-9]++|#x[0-9a-fA-F]++);"
 _VALUE = "|".join(f"{quote}(?:[^{quote}<&{_FORBIDDEN}]++|{_ESCAPE})*+{quote}" for quote in "\"'")
 _STRICT_ATTRIBUTE = f"{_SPACE}++{_NAME}{_SPACE}*+={_SPACE}*+(?:{_VALUE})"
@@ -63,20 +65,24 @@ def element_attributes(line: ColumnOrName, tag: str = "row") -> Column:
     line = column(line)
     names = F.regexp_extract_all(line, F.lit(_ATTRIBUTE), 1)
     values = F.regexp_extract_all(line, F.lit(_ATTRIBUTE), 2)
-    well_formed = (
-        full_match(line, rf"\s*+<\Q{tag}\E(?:{_STRICT_ATTRIBUTE})*+{_SPACE}*+/>\s*+")
-        & (~line.contains("&#") | F.forall(F.regexp_extract_all(line, F.lit(r"&#(\w++);"), 1), _is_allowed))
-        & (F.size(F.array_distinct(names)) == F.size(names))
-    )
-    return F.when(well_formed, F.map_from_arrays(names, F.transform(values, _decode)))
+    well_formed = full_match(line, rf"\s*+<\Q{tag}\E(?:{_STRICT_ATTRIBUTE})*+{_SPACE}*+/>\s*+")
+    well_formed &= ~line.contains("&#") | F.forall(F.regexp_extract_all(line, F.lit(r"&#(\w++);"), 1), _is_allowed)
+
+    def by_name(found: Column) -> Column:
+        unique = F.size(F.array_distinct(found)) == F.size(found)
+        return F.when(unique, F.map_from_arrays(found, F.transform(values, _decode)))
+
+    # Passing the names through a list of one extracts them once for their three uses.
+    return F.when(well_formed, F.transform(F.array(names), by_name)[0])
 
 
 def escape(value: ColumnOrName) -> Column:
     """A value as attribute text that any XML reader decodes back. Characters XML forbids become U+FFFD."""
-    text = F.regexp_replace(column(value).cast("string"), f"[{_FORBIDDEN}]", "\N{REPLACEMENT CHARACTER}")
+    plain = column(value).cast("string")
+    text = F.regexp_replace(plain, f"[{_FORBIDDEN}]", "\N{REPLACEMENT CHARACTER}")
     for character, escaped in _ESCAPED.items():
         text = F.replace(text, F.lit(character), F.lit(escaped))
-    return text
+    return F.when(plain.rlike(f"[{''.join(_ESCAPED)}{_FORBIDDEN}]"), text).otherwise(plain)
 
 
 def element(tag: str, attributes: Mapping[str, ColumnOrName], content: Column | None = None) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
@@ -13,7 +13,7 @@ from logloom.functions.csv import may_hold_field
 from logloom.functions.text import folder_name, null_if_empty
 from logloom.functions.times import epoch_range
 from logloom.jobs import Outcome
-from logloom.operators import access, clustering
+from logloom.operators import access, clustering, sketches
 from logloom.operators.aggregates import last_per_key
 from logloom.operators.filters import sample_percent
 from logloom.operators.joins import with_change_kinds
@@ -23,9 +23,9 @@ from logloom.sinks.bins import write_bins
 from logloom.sinks.keyed_table import KeyedTable
 from logloom.sinks.loads import read_loads, write_load
 from logloom.sinks.text import write_csv, write_sequence_file
-from logloom.sources.datasets import read_access
+from logloom.sources.datasets import read_access, read_subscribers
 from logloom.sources.delimited import parse_access_lines, parse_csv, verdict
-from logloom.sources.files import FILE_ORDER, place_columns, with_row_numbers
+from logloom.sources.files import FILE_ORDER
 from logloom.sources.lines import read_lines, scan_text
 from logloom.sources.sequence_files import read_sequence_file
 
@@ -103,20 +103,12 @@ def bin_by_access_point(spark: SparkSession, input_path: str, output_path: str)
     return Outcome(written, report=counts)
 
 
-def _with_places(written: DataFrame, path: str, position: str) -> DataFrame:
-    """The rows of a written folder, after their position in it and the ``file_no`` of their file."""
-    placed = written.select(*place_columns(written.sparkSession, path), "*")
-    by_number = placed.withColumn("file", F.split_part("file", F.lit("-"), F.lit(2)).cast("int"))
-    return with_row_numbers(by_number, position).select(position, F.col("file").alias("file_no"), *written.columns)
-
-
 def sort_access(spark: SparkSession, input_path: str, output_path: str, files: int = 10) -> Outcome:
     """Sort access records by stop time into Parquet files that read as one ordered whole.
 
     One task writes each file, so ask for as many files as the data needs.
     """
-    written = write_table(total_order(read_access(spark, input_path), ["stop_time"], files), output_path)
-    return Outcome(_with_places(written, output_path, "sort_position"))
+    return Outcome(write_table(total_order(read_access(spark, input_path), ["stop_time"], files), output_path))
 
 
 def anonymize_access(spark: SparkSession, input_path: str, output_path: str, seed: int, files: int = 10) -> Outcome:
@@ -125,8 +117,7 @@ def anonymize_access(spark: SparkSession, input_path: str, output_path: str, see
     One task writes each file, so ask for as many files as the data needs. Keep the seed secret.
     """
     released = read_access(spark, input_path, placed=True).drop(*access.IDENTIFYING_FIELDS)
-    written = write_csv(shuffle_rows(released, FILE_ORDER, seed, files), output_path)
-    return Outcome(_with_places(written, output_path, "output_position"))
+    return Outcome(write_csv(shuffle_rows(released, FILE_ORDER, seed, files), output_path))
 
 
 def sample_access(spark: SparkSession, input_path: str, output_path: str, percent: float, seed: int) -> Outcome:
@@ -135,6 +126,40 @@ def sample_access(spark: SparkSession, input_path: str, output_path: str, percen
     return Outcome(write_table(sample.drop(*FILE_ORDER), output_path))
 
 
+def report_usage(spark: SparkSession, access_path: str, subscribers_path: str, output_path: str) -> Outcome:
+    """Write accesses, subscribers and bytes per month and decade of the subscriber's birth as CSV."""
+    usage = access.usage_by_birth_decade(read_access(spark, access_path), read_subscribers(spark, subscribers_path))
+    return Outcome(write_csv(usage, output_path))
+
+
+def report_heaviest_subscribers(
+    spark: SparkSession, access_path: str, subscribers_path: str, output_path: str, places: int = 10
+) -> Outcome:
+    """Write the subscribers with the most traffic on each access point as CSV."""
+    inputs = read_access(spark, access_path), read_subscribers(spark, subscribers_path)
+    return Outcome(write_csv(access.heaviest_subscribers(*inputs, places), output_path))
+
+
+def report_peak_load(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
+    """Write the most accesses that were open at once on each server, and when that first happened, as CSV."""
+    return Outcome(write_csv(access.peak_load(read_access(spark, input_path)), output_path))
+
+
+def group_by_shared_address(spark: SparkSession, input_path: str, output_path: str, max_sharers: int = 20) -> Outcome:
+    """Store the groups of subscribers who are linked by shared addresses. One with more sharers links nobody."""
+    return Outcome(write_table(access.address_groups(read_access(spark, input_path), max_sharers), output_path))
+
+
+def find_frequent_addresses(
+    spark: SparkSession, input_path: str, min_share: float = 0.005, tolerance: float = 0.001
+) -> Outcome:
+    """Show the addresses that carry at least a share of all accesses, such as shared gateways, from one pass."""
+    addressed = read_access(spark, input_path).where(F.col("client_ip") != "")
+    frequent = sketches.frequent_values(addressed, "client_ip", min_share, tolerance)
+    rows = frequent.toDF("client_ip", "access_estimate", "total_accesses")
+    return Outcome(rows, report=rows)
+
+
 def summarize_days(spark: SparkSession, input_path: str, summaries_path: str, load: str) -> Outcome:
     """Store one small summary per day under the name of a load, and estimate active subscribers from all loads.
 

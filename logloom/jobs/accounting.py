@@ -31,7 +31,8 @@ def report_sessions(
     start from the duration. Missing values are written as NA, and an earlier report is replaced.
     """
     require_apart(spark, input_path, output_path)
-    kept = sessions.filter_events(read_accounting_log(spark, input_path), target_type, target, *epoch_range(start, end))
+    requested = sessions.is_requested(target_type, target, *epoch_range(start, end))
+    kept = read_accounting_log(spark, input_path).where(requested)
     counters = Counters(start_events=F.sum("starts"), stop_events=F.sum("stops"))
     summaries = counters.watch(sessions.summarize_sessions(kept, FILE_ORDER))
     report = sessions.as_report(sessions.resolve_times(summaries).where(sessions.is_finished()))
@@ -48,7 +49,7 @@ def extract_events(
     spark: SparkSession, events_path: str, output_path: str, target_type: int, target: str, start: str, end: str
 ) -> Outcome:
     """Store one target's START and STOP events of a time range, as the evidence behind a session report."""
-    kept = sessions.filter_events(_events(spark, events_path), target_type, target, *epoch_range(start, end))
+    kept = _events(spark, events_path).where(sessions.is_requested(target_type, target, *epoch_range(start, end)))
     counters = Counters(
         start_events=F.count_if(sessions.has_status("START")), stop_events=F.count_if(sessions.has_status("STOP"))
     )
@@ -70,3 +71,9 @@ def attribute_accesses(spark: SparkSession, access_path: str, events_path: str,
     """Store for every access the session and subscriber number that held its address at that moment."""
     paired = sessions.pair_sessions(_events(spark, events_path))
     return Outcome(write_table(access.attribute_to_sessions(read_access(spark, access_path), paired), output_path))
+
+
+def report_online_time(spark: SparkSession, events_path: str, output_path: str) -> Outcome:
+    """Store each subscriber's connected time per day, with sessions split at midnight and overlaps counted once."""
+    paired = sessions.pair_sessions(_events(spark, events_path))
+    return Outcome(write_table(access.daily_online_time(paired), output_path))

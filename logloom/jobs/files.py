@@ -60,7 +60,13 @@ def split_records(spark: SparkSession, input_path: str, output_path: str, header
     """Cut files into numbered multi-line records at the lines that match a pattern, and store them as Parquet."""
     found = records.read_pattern_records(spark, input_path, header_pattern, numbered=True)
     line_count = (F.regexp_count("record", F.lit("\n")) + 1).cast("bigint")
-    return Outcome(write_table(found.select("file", "record_no", line_count.alias("line_count"), "record"), output_path))
+    counted = found.select("file", "record_no", line_count.alias("line_count"), "record")
+    return Outcome(write_table(counted, output_path))
+
+
+def split_at_delimiter(spark: SparkSession, input_path: str, output_path: str, delimiter: str) -> Outcome:
+    """Cut files into records at a literal delimiter, and store them as Parquet with their places in the files."""
+    return Outcome(write_table(records.read_delimited_records(spark, input_path, delimiter), output_path))
 
 
 def first_last_lines(spark: SparkSession, input_path: str) -> Outcome:

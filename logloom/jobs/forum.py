@@ -1,4 +1,4 @@
-"""Jobs that bin and summarize the forum's users and posts."""
+"""Jobs that bin and summarize the forum's users, posts and comments."""
 
 from __future__ import annotations
 
@@ -27,6 +27,68 @@ def _posts_and_users(spark: SparkSession, posts_path: str, users_path: str) -> t
     return read_forum(spark, posts_path, "posts"), read_forum(spark, users_path, "users")
 
 
+def summarize_commenters(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
+    """Write each commenter's first and last comment time and number of comments, tab-separated."""
+    spans = forum.comment_spans(forum.with_valid_date(read_forum(spark, input_path, "comments")))
+    return Outcome(write_csv(spans, output_path, separator="\t"))
+
+
+def list_commenters(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
+    """Write each user id that has written a comment, once."""
+    commenters = aggregates.distinct_values(read_forum(spark, input_path, "comments"), "user_id")
+    return Outcome(write_csv(commenters, output_path))
+
+
+def average_comment_length(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
+    """Write the number of comments and their mean length per hour of the day, tab-separated."""
+    means = forum.mean_comment_length(read_forum(spark, input_path, "comments"))
+    return Outcome(write_csv(means, output_path, separator="\t"))
+
+
+def median_comment_length(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
+    """Write the exact median and the standard deviation of comment length per hour of the day, tab-separated."""
+    lengths = forum.comment_lengths(read_forum(spark, input_path, "comments"))
+    return Outcome(write_csv(aggregates.median_stddev(lengths, *lengths.columns), output_path, separator="\t"))
+
+
+def count_users_by_state(spark: SparkSession, input_path: str) -> Outcome:
+    """Show the number of users per US state named in their location."""
+    counts = forum.count_by_state(read_forum(spark, input_path, "users"))
+    return Outcome(counts, report=counts.orderBy("state"))
+
+
+def top_users(spark: SparkSession, input_path: str, places: int = 10, keep_ties: bool = False) -> Outcome:
+    """Show the users with the highest reputations. Unless ties are kept, only the lowest id of each is shown."""
+    top = top_k(read_forum(spark, input_path, "users"), "reputation", "user_id", places, not keep_ties)
+    return Outcome(top, report=top)
+
+
+def count_posts(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
+    """Write each owner's number of posts, with the totals of posts and owners, tab-separated."""
+    return Outcome(write_csv(forum.post_counts(read_forum(spark, input_path, "posts")), output_path, separator="\t"))
+
+
+def trace_replies(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
+    """Store for every post the question that it leads up to through replies to replies, if there is one."""
+    return Outcome(write_table(forum.question_roots(read_forum(spark, input_path, "posts")), output_path))
+
+
+def summarize_tags(
+    spark: SparkSession, posts_path: str, comments_path: str, users_path: str, output_path: str
+) -> Outcome:
+    """Store the questions, answers, comments and the askers' mean reputation of every tag."""
+    posts, users = _posts_and_users(spark, posts_path, users_path)
+    comments = read_forum(spark, comments_path, "comments")
+    return Outcome(write_table(forum.activity_by_tag(posts, comments, users), output_path))
+
+
+def rank_users(spark: SparkSession, posts_path: str, comments_path: str, users_path: str, output_path: str) -> Outcome:
+    """Store each user's rank by the attention that their posts draw from other well-noticed users."""
+    posts, users = _posts_and_users(spark, posts_path, users_path)
+    comments = read_forum(spark, comments_path, "comments")
+    return Outcome(write_table(forum.rank_users(posts, comments, users), output_path))
+
+
 def average_reputation(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
     """Write the number of users with a reputation and its mean, tab-separated."""
     summary = read_forum(spark, input_path, "users").agg(*forum.reputation_summary())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from logloom.sinks.text import write_csv, write_lines
 from logloom.sources.lines import read_lines
 
 
-def _folder_for(spark: SparkSession, output_path: str, value: str) -> str:
-    return f"{output_path}/{spark.range(1, numPartitions=1).select(folder_name(F.lit(value))).first()[0]}"
+def _folders_for(spark: SparkSession, output_path: str, *values: str) -> list[str]:
+    names = spark.range(1, numPartitions=1).select(*[folder_name(F.lit(value)) for value in values]).first()
+    return [f"{output_path}/{name}" for name in names]
 
 
 def _write_hits(lines: DataFrame, output_path: str, value: str) -> Outcome:
     spark = lines.sparkSession
-    folder = _folder_for(spark, output_path, value)
+    (folder,) = _folders_for(spark, output_path, value)
     write_lines(lines, "line", folder, replace=True)
     return Outcome(read_lines(spark, folder).select("line"), {"folder": folder})
 
@@ -56,9 +58,13 @@ def refresh_index(spark: SparkSession, data_path: str, index_path: str) -> Outco
 
 
 def fetch_locations(spark: SparkSession, index_path: str, output_path: str, values: Sequence[str]) -> Outcome:
-    """Write where the index finds each of the values, without touching the data. Earlier output is replaced."""
+    """Write where the index finds each value to that value's folder, replacing it, without touching the data."""
     require_apart(spark, index_path, output_path)
-    locations = write_csv(FieldIndex.open(spark, index_path).fetch(values), output_path, replace=True)
+    if not (wanted := sorted(set(values))):
+        raise ValueError("at least one value is needed")
+    index, folders = FieldIndex.open(spark, index_path), _folders_for(spark, output_path, *wanted)
+    written = [write_csv(index.fetch([value]), folder, replace=True) for value, folder in zip(wanted, folders)]
+    locations = reduce(DataFrame.union, written)
     return Outcome(locations, report=locations)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logloom.counters import Counters
 from logloom.operators import skew
+from logloom.session import shuffle_partitions
 from logloom.storage import Scratch
 
 _ITERATIONS_PER_STEP = 5
@@ -85,11 +86,12 @@ def page_rank(
     )
     pool = F.lit(counts["lowest"] - 1 if counts["lowest"] > -(2**63) else counts["highest"] + 1).cast("bigint")
     node_count = max(counts["nodes"], 1)
-    flows = scratch.keep(_flows(links, nodes, pool, node_count))
+    flows, size = _keep_counting(scratch, _flows(links, nodes, pool, node_count), flows=F.count("*"))
     hot = skew.find_hot_keys(flows, "source", rows_per_task)
     placement = ["source", "_salt"] if hot else ["source"]
     salted = skew.with_salt(flows, "source", hot, {}, is_left=True)
-    placed = salted.repartition(*placement).sortWithinPartitions(*placement).persist()
+    partitions = min(size["flows"] // rows_per_task + 1, shuffle_partitions(links.sparkSession))
+    placed = salted.repartition(partitions, *placement).sortWithinPartitions(*placement).persist()
 
     even_score = F.when(F.col("source") == pool, counts["dead_ends"]).otherwise(1) / node_count
     inflow = F.sum(F.col("score") * F.col("share")).alias("inflow")

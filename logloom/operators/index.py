@@ -146,7 +146,7 @@ class FieldIndex:
         whole_files = scan_text(self.spark, data_path, only=_names(locations.where(compressed))).select("line")
         read = partial(read_ranges, root=storage.root_folder(self.spark, data_path), block_size=self.block_size)
         # A location is a few bytes that stand for a whole range, so Spark must not size these tasks by their input.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = self.spark.sparkContext.defaultParallelism
         ranges = locations.where(~compressed).select("file", "block_no").repartition(tasks, "file", "block_no")
         return whole_files.union(ranges.sortWithinPartitions("file", "block_no").mapInArrow(read, "line string"))
 

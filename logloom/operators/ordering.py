@@ -12,7 +12,6 @@ from pyspark.sql.types import ArrayType
 from logloom.functions.draws import draw
 from logloom.operators.skew import spread
 from logloom.sources.files import FILE_ORDER, with_row_numbers
-from logloom.storage import Scratch
 
 _SAMPLES_PER_RANGE = 400
 _MAX_SAMPLES = 1_000_000
@@ -30,7 +29,8 @@ def total_order(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFr
     fraction = min(1.0, min(_SAMPLES_PER_RANGE * partitions, _MAX_SAMPLES) / max(rows.count(), 1))
     sample = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
     counts = sample.repartition(1).sortWithinPartitions("key").select(F.to_json("key"), "count").collect()
-    ends = F.from_json(F.lit(f"[{','.join(_range_ends(counts, partitions))}]"), ArrayType(sample.schema["key"].dataType))
+    listed_ends = f"[{','.join(_range_ends(counts, partitions))}]"
+    ends = F.from_json(F.lit(listed_ends), ArrayType(sample.schema["key"].dataType))
 
     # A row's range is the number of range ends below its key, found by binary search.
     steps = F.lit([1 << power for power in reversed(range(partitions.bit_length()))])
@@ -58,9 +58,7 @@ def number_in_order(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
     """Number all rows from 1 in ascending order of the keys, dividing even equal keys among tasks."""
     ordered = rows.withColumn("_spread", spread(rows)).orderBy(*keys, "_spread")
     placed = ordered.select(F.struct(*rows.columns), F.lit(""), F.spark_partition_id(), F.monotonically_increasing_id())
-    # The ranges come from a sample, so they are stored before they are counted.
-    stored = Scratch(rows.sparkSession).keep(placed.toDF("row", *FILE_ORDER))
-    return with_row_numbers(stored, name).select("row.*", name)
+    return with_row_numbers(placed.toDF("row", *FILE_ORDER), name).select("row.*", name)
 
 
 def shuffle_rows(rows: DataFrame, identity: Sequence[str], seed: int, partitions: int | None = None) -> DataFrame:

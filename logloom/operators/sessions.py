@@ -32,15 +32,15 @@ def has_status(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)
 
 
-def filter_events(events: DataFrame, target_type: int, target: str, first_epoch: int, last_epoch: int) -> DataFrame:
-    """The START and STOP events of one subscriber number (type 0), one address (1) or ``all``, in a closed range."""
+def is_requested(target_type: int, target: str, first_epoch: int, last_epoch: int) -> Column:
+    """Whether an event is a START or STOP in a closed range, of one number (type 0), one address (1) or ``all``."""
     if target_type not in TARGET_COLUMNS:
         raise ValueError(f"the target type must be 0 (subscriber number) or 1 (IP address), not {target_type!r}")
     value = "".join(target.split())
     if not value:
         raise ValueError(f"the target must be a value or {EVERYONE!r}")
     kept = has_status("START", "STOP") & has_session() & F.col("event_epoch").between(first_epoch, last_epoch)
-    return events.where(kept if value == EVERYONE else kept & (F.col(TARGET_COLUMNS[target_type]) == value))
+    return kept if value == EVERYONE else kept & (F.col(TARGET_COLUMNS[target_type]) == value)
 
 
 def summarize_sessions(events: DataFrame, arrival_order: Sequence[str] = ("event_id",)) -> DataFrame:

@@ -12,10 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Hashable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.counters import Counters
+from logloom.session import shuffle_partitions
 from logloom.storage import Scratch
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -86,7 +88,7 @@ def find_hot_keys(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK)
     sampled_per_task = fraction * rows_per_task
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
     hottest = counts.where(F.col("_rows") > sampled_per_task).orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS)
-    most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     return {value: min(math.ceil(count / sampled_per_task), most) for value, count in hottest.collect()}
 
 
@@ -100,11 +102,11 @@ def with_salt(rows: DataFrame, key: str, own_hot: HotKeys, other_hot: HotKeys, i
         return rows.withColumns({"_salt": F.lit(0).cast("bigint"), "_repeated": F.lit(False)})
     # Null matches nothing, so it is divided but never repeated.
     parts = [
-        (value, own_hot.get(value, 1), 1 if value is None else other_hot.get(value, 1))
+        {"_hot_key": value, "_parts": own_hot.get(value, 1), "_copies": 1 if value is None else other_hot.get(value, 1)}
         for value in {**own_hot, **other_hot}
     ]
     layout = f"_hot_key {rows.schema[key].dataType.simpleString()}, _parts bigint, _copies bigint"
-    hot = F.broadcast(rows.sparkSession.createDataFrame(parts, layout))
+    hot = F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(parts), layout))
     part = F.when(F.col("_parts") > 1, F.pmod(spread(rows), F.col("_parts"))).otherwise(0)
     copies = F.coalesce("_copies", F.lit(1))
     left_part, right_part = ("_part", "_copy") if is_left else ("_copy", "_part")

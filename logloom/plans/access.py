@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logloom.jobs import access as jobs
-from logloom.operators import access, sketches
+from logloom.operators import access
 from logloom.plans import sql_terms as sql
 from logloom.plans.workspace import Workspace, with_file_id
 from logloom.sources.datasets import read_table, table_path
+from logloom.sources.files import with_written_order
 
 GATEWAY = "198.51.100.7"
 PROFILE_RANGE = ("20240705000000", "20240725235959")
@@ -91,13 +91,15 @@ FROM access_records GROUP BY nullif(access_unit, '')
 def access_total_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accesses sorted by stop time into ten files, each with the place at which it was written."""
     work = Workspace(spark, data_dir)
-    return jobs.sort_access(spark, work.input("access_records"), work.folder()).rows
+    written = jobs.sort_access(spark, work.input("access_records"), work.folder()).rows
+    return with_written_order(written, "sort_position")
 
 
 def access_anonymize(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accesses without address and access point, shuffled into ten files, with the places they were written at."""
     work = Workspace(spark, data_dir)
-    return jobs.anonymize_access(spark, work.input("access_records"), work.folder(), SEED).rows
+    written = jobs.anonymize_access(spark, work.input("access_records"), work.folder(), SEED).rows
+    return with_written_order(written, "output_position")
 
 
 def access_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,9 +188,7 @@ def approx_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that carry half a percent or more of all accesses, such as shared gateways."""
-    addressed = _accesses(spark, data_dir).where(F.col("client_ip") != "")
-    frequent = sketches.frequent_values(addressed, "client_ip", min_share=0.005, tolerance=0.001)
-    return frequent.toDF("client_ip", "access_estimate", "total_accesses")
+    return jobs.find_frequent_addresses(spark, table_path(data_dir, "access_records"), 0.005, 0.001).rows
 
 
 def subscriber_habit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom import schemas
 from logloom.functions import with_computed
-from logloom.functions.text import null_if_empty, typed
+from logloom.functions.text import typed
 from logloom.sources.records import read_pattern_records
 
 # The log format: the line that opens a record, the attribute behind each column, the mark for a missing value,
@@ -40,8 +40,7 @@ def with_standard_status(events: DataFrame) -> DataFrame:
 
 def _last_value(assignments: Column, attribute: str) -> Column:
     """Without the attribute, the search yields all of the text, whose first line is empty."""
-    value = F.substring_index(F.substring_index(assignments, f"\n{attribute}=", -1), "\n", 1)
-    return F.nullif(null_if_empty(value), F.lit(MISSING))
+    return F.substring_index(F.substring_index(assignments, f"\n{attribute}=", -1), "\n", 1)
 
 
 def parse_accounting_records(records: DataFrame) -> DataFrame:
@@ -50,12 +49,13 @@ def parse_accounting_records(records: DataFrame) -> DataFrame:
     Names match whole, the last occurrence of a name wins, and white space is removed from values.
     """
     assignments = F.regexp_replace(F.concat(F.lit("\n\n"), "record"), _BLANKS_AND_OTHER_LINES, "")
-    values = [
-        typed(_last_value(F.col("_assignments"), ATTRIBUTES[field.name]), field.dataType).alias(field.name)
+    texts = F.struct(*[_last_value(F.col("record"), attribute).alias(name) for name, attribute in ATTRIBUTES.items()])
+    values = {
+        field.name: typed(F.when(~F.col(field.name).isin("", MISSING), F.col(field.name)), field.dataType)
         for field in schemas.ACCOUNTING_FIELDS
-    ]
-    others = [name for name in records.columns if name != "record"]
-    return with_standard_status(with_computed(records, "_assignments", assignments).select(*others, *values))
+    }
+    found = with_computed(records.withColumn("record", assignments), "record", texts)
+    return with_standard_status(found.select("*", "record.*").drop("record").withColumns(values))
 
 
 def read_accounting_log(spark: SparkSession, path: str) -> DataFrame:

@@ -18,8 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
-INNER_RECORDS = "file string, block bigint, position bigint, text string"
-BLOCK_EDGES = "file string, block bigint, head string, tail string, inner_records bigint, size bigint"
+CUT_BLOCKS = "file string, block bigint, position bigint, text string, head string, tail string, size bigint"
 
 
 def _slices(batches: Batches, key: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -97,42 +96,43 @@ def as_text(values: Sequence[bytes | None]) -> pa.Array:
     return pa.array(values, pa.binary()).view(pa.string())
 
 
-def inner_records(batches: Batches, delimiter: bytes, min_size: int) -> Batches:
-    """The records of at least ``min_size`` bytes that lie wholly inside a block, numbered from 1 in each."""
-    for (file, block), run in runs(batches, "file", "block"):
-        cutter, found = _Cutter(delimiter, min_size), 0
-        for batch in run:
-            if records := cutter.feed(concatenated(batch["text"])):
-                yield pa.record_batch(
-                    {
-                        "file": pa.repeat(file, len(records)),
-                        "block": pa.repeat(block, len(records)),
-                        "position": found + 1 + np.arange(len(records), dtype=np.int64),
-                        "text": as_text(records),
-                    }
-                )
-                found += len(records)
-
-
-def block_edges(batches: Batches, delimiter: bytes, min_size: int) -> Batches:
-    """One row per block with the text around its inner records. A block without a cut is all ``head``."""
+def cut_blocks(batches: Batches, delimiter: bytes, min_size: int) -> Batches:
+    """Each block's inner records of at least ``min_size`` bytes, numbered from 1, and then one row for its edges.
+
+    That row has the block's ``size``, its ``head`` and its ``tail``. A block without a cut is all head.
+    """
     for (file, block), run in runs(batches, "file", "block"):
-        cutter, found, size = _Cutter(delimiter, min_size), 0, 0
+        cutter, position, size = _Cutter(delimiter, min_size), 1, 0
         for batch in run:
             text = concatenated(batch["text"])
-            found += len(cutter.feed(text))
-            size += len(text)
+            records = cutter.feed(text)
+            yield _cut_rows(file, block, position, records)
+            position, size = position + len(records), size + len(text)
         head, tail = (bytes(cutter.rest), None) if cutter.head is None else (cutter.head, bytes(cutter.rest))
-        yield pa.record_batch(
-            {
-                "file": [file],
-                "block": [block],
-                "head": as_text([head]),
-                "tail": as_text([tail]),
-                "inner_records": [found],
-                "size": [size],
-            }
-        )
+        yield _cut_rows(file, block, position, [None], head, tail, size)
+
+
+def _cut_rows(
+    file: str,
+    block: int,
+    first_position: int,
+    texts: Sequence[bytes | None],
+    head: bytes | None = None,
+    tail: bytes | None = None,
+    size: int = 0,
+) -> pa.RecordBatch:
+    count = len(texts)
+    return pa.record_batch(
+        {
+            "file": pa.repeat(file, count),
+            "block": pa.repeat(block, count),
+            "position": first_position + np.arange(count, dtype=np.int64),
+            "text": as_text(texts),
+            "head": as_text([head] * count),
+            "tail": as_text([tail] * count),
+            "size": pa.repeat(size, count),
+        }
+    )
 
 
 def distinct_within_batches(batches: Batches) -> Batches:

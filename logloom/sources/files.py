@@ -3,6 +3,9 @@
 Spark reads a large file as several *blocks*, each in order within one task. Whatever needs file order is worked
 out per block, and the blocks are then related through a table with one row for each. No file has to pass through
 a single task, and no row is shuffled.
+
+Where blocks begin depends on the number of executors when a scan is planned, so two scans of the same files need
+not agree. Rows are therefore stored with their places before any table of blocks is derived from them.
 """
 
 from __future__ import annotations
@@ -35,13 +38,9 @@ def relative_path(spark: SparkSession, path: str) -> Column:
     return F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(encoded)
 
 
-def place_columns(spark: SparkSession, path: str) -> list[Column]:
-    """The columns of ``FILE_ORDER``. Select them straight from the scan of ``path``, before any filter on rows."""
-    return [
-        relative_path(spark, path).alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-    ]
+def place_in_file() -> list[Column]:
+    """A row's ``block`` and its ``position`` in it. Select them straight from a scan, before any filter on rows."""
+    return [F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("position")]
 
 
 @dataclass(frozen=True)
@@ -74,10 +73,10 @@ class FileChoice:
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``file``, ``size`` and ``modified`` (epoch milliseconds) of each non-empty file below ``path``."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.where(F.col("length") > 0).select(
+    return listing.where(F.col("_metadata.file_size") > 0).select(
         relative_path(spark, path).alias("file"),
-        F.col("length").alias("size"),
-        F.unix_millis("modificationTime").alias("modified"),
+        F.col("_metadata.file_size").alias("size"),
+        F.unix_millis("_metadata.file_modification_time").alias("modified"),
     )
 
 
@@ -92,20 +91,37 @@ def _per_block(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
-    """Number all rows of a scan from 1, taking its files in the order of their paths."""
+    """Number all rows of a scan from 1, taking its files in the order of ``file``."""
+    return _numbered(storage.Scratch(rows.sparkSession).keep(rows), name)
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
     sizes = rows.groupBy(*BLOCK).agg(F.count("*").alias("rows"), F.min("position").alias("first"))
     shift = sum_over_earlier_blocks("rows", across_files=True) - F.col("first") + 1
     shifted = _per_block(rows, sizes.select(*BLOCK, shift.alias("_shift")))
     return shifted.withColumn(name, F.col("position") + F.col("_shift")).drop("_shift")
 
 
+def with_written_order(output: DataFrame, name: str) -> DataFrame:
+    """For a scan of a job's output folder: each row after its number in the whole and its part's ``file_no``."""
+    part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int").alias("file")
+    if "row_index" in output.select("_metadata.*").columns:
+        # Parquet numbers the rows of a file itself, however it is split.
+        place = F.lit(0).alias("block"), F.col("_metadata.row_index").alias("position")
+        numbered = _numbered(output.select(part, *place, "*"), name)
+    else:
+        numbered = with_row_numbers(output.select(part, *place_in_file(), "*"), name)
+    return numbered.select(name, F.col("file").alias("file_no"), *output.columns)
+
+
 def with_offsets(rows: DataFrame) -> DataFrame:
     """Replace ``size`` by ``byte_offset``, the sum of the sizes of the file's earlier rows.
 
     The rows of each block must lie together and in order, as they do in a scan.
     """
-    rows = rows.withColumn("size", F.col("size").cast("bigint"))
-    totals = rows.groupBy(*BLOCK).agg(F.sum("size").alias("total"))
-    within_block = rows.mapInArrow(partial(blocks.running_totals, amount="size"), rows.schema)
-    shifted = _per_block(within_block, totals.select(*BLOCK, sum_over_earlier_blocks("total").alias("_shift")))
-    return shifted.withColumn("byte_offset", F.col("size") + F.col("_shift")).drop("_shift", "size")
+    rows = rows.withColumn("byte_offset", F.col("size").cast("bigint"))
+    within_block = rows.mapInArrow(partial(blocks.running_totals, amount="byte_offset"), rows.schema)
+    stored = storage.Scratch(rows.sparkSession).keep(within_block)
+    totals = stored.groupBy(*BLOCK).agg(F.sum("size").alias("total"))
+    shifted = _per_block(stored, totals.select(*BLOCK, sum_over_earlier_blocks("total").alias("_shift")))
+    return shifted.withColumn("byte_offset", F.col("byte_offset") + F.col("_shift")).drop("_shift", "size")

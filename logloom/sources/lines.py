@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom import storage
 from logloom.functions.text import split_at
-from logloom.sources.files import FileChoice, place_columns, relative_path
+from logloom.sources.files import FileChoice, place_in_file, relative_path
 
 
 def scan_text(
@@ -30,9 +30,10 @@ def scan_text(
         root = storage.root_folder(spark, path)
         paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", f"{root}/{name}") for name in only]
     scan = spark.read.text(paths, lineSep=terminator, recursiveFileLookup=True)
+    file = relative_path(spark, path)
     if choice is not None:
-        scan = scan.where(choice.condition(relative_path(spark, path)))
-    return scan.select(*place_columns(spark, path), F.col("value").alias("line"))
+        scan = scan.where(choice.condition(file))
+    return scan.select(file.alias("file"), *place_in_file(), F.col("value").alias("line"))
 
 
 def read_lines(spark: SparkSession, path: str, choice: FileChoice | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Records that span lines: cut at header lines, or at a literal delimiter.
 
 Nearly every record lies inside one block of its file and is cut out where the block is read. Only the text at the
-two edges of each block is shuffled, to be sewn into the *seams* between blocks. The files are read once for each
-purpose, which costs far less than sorting their lines. The result does not depend on where blocks begin.
+two edges of each block is shuffled, to be sewn into the *seams* between blocks. The files are read once, and the
+cut blocks wait in scratch space. The result does not depend on where blocks begin.
 """
 
 from __future__ import annotations
@@ -42,21 +42,22 @@ def _cut(pieces: DataFrame, delimiter: str, min_size: int) -> tuple[DataFrame, D
 
     A seam runs from the last cut of a block to the next cut. It belongs to that block and comes after its records.
     """
-    arguments = {"delimiter": delimiter.encode(), "min_size": min_size}
-    inner = pieces.mapInArrow(partial(blocks.inner_records, **arguments), blocks.INNER_RECORDS)
-    edges = pieces.mapInArrow(partial(blocks.block_edges, **arguments), blocks.BLOCK_EDGES)
+    cut_blocks = partial(blocks.cut_blocks, delimiter=delimiter.encode(), min_size=min_size)
+    cut = Scratch(pieces.sparkSession).keep(pieces.mapInArrow(cut_blocks, blocks.CUT_BLOCKS))
+    inner = cut.dropna(subset="text").select(*FILE_ORDER, "text")
 
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     last_cut = F.max(F.when(F.col("tail").isNotNull(), F.col("block"))).over(before)
-    head = _fragment(F.coalesce("last_cut", F.lit(_FILE_START)), F.lit(0), F.col("head"), F.col("size"))
-    tail = _fragment(F.col("block"), F.col("inner_records"), F.col("tail"), F.lit(0))
+    head = _fragment(F.coalesce("last_cut", F.lit(_FILE_START)), F.lit(1), F.col("head"), F.col("size"))
+    tail = _fragment(F.col("block"), F.col("position"), F.col("tail"), F.lit(0))
     seams = (
-        edges.withColumn("last_cut", last_cut)
+        cut.dropna(subset="head")
+        .withColumn("last_cut", last_cut)
         .select("file", F.col("block").alias("source"), F.inline(F.array(head, tail)))
         .where(F.col("text").isNotNull())
         .groupBy(*BLOCK)
         .agg(
-            (F.max("after") + 1).alias("position"),
+            F.max("position").alias("position"),
             F.array_join(F.sort_array(F.collect_list(F.struct("source", "text")))["text"], "").alias("text"),
             F.sum("size").alias("size"),
         )
@@ -64,8 +65,8 @@ def _cut(pieces: DataFrame, delimiter: str, min_size: int) -> tuple[DataFrame, D
     return inner, seams
 
 
-def _fragment(block: Column, after: Column, text: Column, size: Column) -> Column:
-    return F.struct(block.alias("block"), after.alias("after"), text.alias("text"), size.alias("size"))
+def _fragment(block: Column, position: Column, text: Column, size: Column) -> Column:
+    return F.struct(block.alias("block"), position.alias("position"), text.alias("text"), size.alias("size"))
 
 
 def read_pattern_records(
@@ -78,8 +79,6 @@ def read_pattern_records(
     """
     piece = F.when(full_match("line", header_pattern), _HEADER).otherwise(F.concat(F.lit("\n"), "line"))
     inner, seams = _cut(scan_text(spark, path).select(*BLOCK, piece.alias("text")), _HEADER, _MIN_RECORD_SIZE)
-    if numbered:
-        seams = Scratch(spark).keep(seams)
     has_text = F.octet_length("text") >= _MIN_RECORD_SIZE
     records = inner.unionByName(seams.where(has_text).drop("size")).select(
         *FILE_ORDER, F.substr("text", F.lit(2)).alias("record")
@@ -89,7 +88,7 @@ def read_pattern_records(
     totals = seams.select(*BLOCK, (F.col("position") - (~has_text).cast("int")).alias("total"))
     earlier = totals.select(*BLOCK, sum_over_earlier_blocks("total").alias("earlier"))
     return (
-        records.join(broadcast_if_small(earlier), BLOCK)
+        records.join(broadcast_if_small(earlier, store=True), BLOCK)
         .withColumn("record_no", F.col("earlier") + F.col("position"))
         .drop("earlier")
     )
@@ -147,6 +146,6 @@ def read_with_offsets(spark: SparkSession, path: str, delimiter: str = "\n") ->
     """``file``, ``byte_offset`` and ``record``: where each record starts in its file's uncompressed text."""
     records = read_delimited_records(spark, path, delimiter)
     if blocks.overlap_shifts(delimiter.encode()):
-        records = Scratch(spark).keep(records).repartition(*BLOCK).sortWithinPartitions(*FILE_ORDER)
+        records = records.repartition(*BLOCK).sortWithinPartitions(*FILE_ORDER)
     sized = records.select(*BLOCK, "record", (F.octet_length("record") + len(delimiter.encode())).alias("size"))
     return with_offsets(sized).select("file", "byte_offset", "record")

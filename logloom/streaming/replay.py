@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom import storage
 from logloom.operators.skew import spread
+from logloom.session import shuffle_partitions
 from logloom.streaming.runner import StreamRun
 
 _INPUT_BYTES_PER_STATE_PARTITION = 2 << 20
@@ -33,5 +34,5 @@ def run_in_batches(spark: SparkSession, landing_path: str, checkpoint_path: str,
     """A run that takes the landed files in so many batches, with no more state partitions than their size needs."""
     files = sum(not name.startswith(("_", ".")) for name in storage.child_names(spark, landing_path))
     needed = storage.total_bytes(spark, landing_path) // _INPUT_BYTES_PER_STATE_PARTITION + 1
-    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = min(needed, shuffle_partitions(spark))
     return StreamRun(checkpoint_path, max(math.ceil(files / batches), 1), state_partitions=partitions)

@@ -14,6 +14,9 @@ from logloom.functions.text import full_match
 HOUR = 3600
 DAY = 24 * HOUR
 
+# The epoch seconds at which the year 1 begins and the year 9999 ends.
+START_OF_CALENDAR, END_OF_CALENDAR = -62_135_596_800, 253_402_300_800
+
 _ACCESS_TIME = r"(?!0000)\d{8}(?:[01]\d|2[0-3])[0-5]\d[0-5]\d"
 _FORUM_TIME = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}"
 
@@ -42,6 +45,11 @@ def utc_instant(clock: ColumnOrName) -> Column:
     return F.concat(column(clock).cast("string"), F.lit("Z")).cast("timestamp")
 
 
+def from_epoch(epoch: ColumnOrName) -> Column:
+    """The instant of an epoch second; null for a corrupt one that lies outside the calendar."""
+    return F.when(column(epoch).between(START_OF_CALENDAR, END_OF_CALENDAR - 1), F.timestamp_seconds(epoch))
+
+
 def period_number(epoch: ColumnOrName, seconds: int) -> Column:
     """Which period of the given length, counted from 1970, an epoch second lies in."""
     return F.floor(column(epoch) / seconds)

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 from logloom.functions import ColumnOrName, column
 from logloom.functions.text import full_match
@@ -76,19 +77,33 @@ def element_attributes(line: ColumnOrName, tag: str = "row") -> Column:
     return F.when(well_formed, F.transform(F.array(names), by_name)[0])
 
 
-def escape(value: ColumnOrName) -> Column:
+def attribute_text(value: ColumnOrName, kind: DataType) -> Column:
     """A value as attribute text that any XML reader decodes back. Characters XML forbids become U+FFFD."""
     plain = column(value).cast("string")
+    if isinstance(kind, NumericType):
+        return plain
     text = F.regexp_replace(plain, f"[{_FORBIDDEN}]", "\N{REPLACEMENT CHARACTER}")
     for character, escaped in _ESCAPED.items():
         text = F.replace(text, F.lit(character), F.lit(escaped))
     return F.when(plain.rlike(f"[{''.join(_ESCAPED)}{_FORBIDDEN}]"), text).otherwise(plain)
 
 
-def element(tag: str, attributes: Mapping[str, ColumnOrName], content: Column | None = None) -> Column:
-    """One element on one line. Null attributes are left out; ``content`` is XML to nest inside."""
-    pairs = [F.concat(F.lit(f'{name}="'), escape(value), F.lit('"')) for name, value in attributes.items()]
-    opening = F.concat_ws(" ", F.lit(f"<{tag}"), *pairs)
-    if content is None:
-        return F.concat(opening, F.lit(" />"))
-    return F.concat(opening, F.lit(">"), content, F.lit(f"</{tag}>"))
+def _tag(name: Column | str, attributes: Mapping[str, Column], ending: str) -> Column:
+    quote = F.lit('"')
+    pairs = [F.concat(F.lit(f' {attribute}="'), text, quote) for attribute, text in attributes.items()]
+    return F.concat_ws("", F.lit("<"), F.lit(name), *pairs, F.lit(ending))
+
+
+def empty_element(name: Column | str, attributes: Mapping[str, Column]) -> Column:
+    """A self-closing element with attributes from :func:`attribute_text`. Null ones are left out."""
+    return _tag(name, attributes, " />")
+
+
+def opening_tag(name: Column | str, attributes: Mapping[str, Column]) -> Column:
+    """As :func:`empty_element`, for an element with children."""
+    return _tag(name, attributes, ">")
+
+
+def closing_tag(name: str) -> Column:
+    """The tag that follows an element's children."""
+    return F.lit(f"</{name}>")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from logloom.functions.times import forum_time, utc_date
 from logloom.jobs import Outcome
 from logloom.operators import aggregates, forum
+from logloom.operators.ordering import top_k
 from logloom.operators.tagging import TagModel
+from logloom.sinks import write_table
 from logloom.sinks.bins import write_bins
 from logloom.sinks.loads import read_loads, write_load
 from logloom.sinks.text import write_csv

@@ -12,8 +12,9 @@ from logloom.jobs import Outcome
 from logloom.operators import forum
 from logloom.operators.aggregates import distinct_values
 from logloom.operators.joins import with_change_kinds
+from logloom.operators.nesting import PAGE_SIZE
 from logloom.operators.ordering import shuffle_rows
-from logloom.sinks import write_table
+from logloom.sinks import require_new, write_table
 from logloom.sinks.keyed_table import KeyedTable
 from logloom.sinks.text import write_csv
 from logloom.sinks.xml_rows import write_post_documents, write_thread_documents, write_xml_rows
@@ -98,26 +99,31 @@ def write_random_comments(
 
 
 def nest_comments(
-    spark: SparkSession, posts_path: str, comments_path: str, output_path: str, page_size: int | None = None
+    spark: SparkSession, posts_path: str, comments_path: str, output_path: str, page_size: int = PAGE_SIZE
 ) -> Outcome:
     """Write every post with its comments nested inside: as XML to the subfolder xml, as Parquet to table.
 
-    With a page size, a post is repeated for every so many of its comments, so that no document grows without bound.
+    The XML has one line per post. The table has one row per post and page of comments, so no row grows without bound.
     """
     posts, comments = read_forum(spark, posts_path, "posts"), read_forum(spark, comments_path, "comments")
-    nested = write_table(forum.with_comments(posts, comments, page_size), f"{output_path}/table")
-    write_post_documents(nested, f"{output_path}/xml")
-    return Outcome(nested)
+    pages = write_table(forum.with_comments(posts, comments, page_size), f"{output_path}/table")
+    write_post_documents(pages, f"{output_path}/xml")
+    return Outcome(pages)
 
 
 def build_threads(
-    spark: SparkSession, posts_path: str, comments_path: str, posts_output: str, threads_output: str
+    spark: SparkSession,
+    posts_path: str,
+    comments_path: str,
+    posts_output: str,
+    threads_output: str,
+    page_size: int = PAGE_SIZE,
 ) -> Outcome:
-    """Write the posts with their comments, and from that output every question with its answers nested inside.
+    """Write the posts with their comments, and from that output one XML line per question with all its answers.
 
-    Both outputs have XML in the subfolder xml and Parquet in table.
+    The rows outline the threads, with only the ids of their comments.
     """
-    commented = nest_comments(spark, posts_path, comments_path, posts_output).rows
-    threads = write_table(forum.threads(commented), f"{threads_output}/table")
-    write_thread_documents(threads, f"{threads_output}/xml")
-    return Outcome(threads)
+    require_new(spark, threads_output)
+    pages = nest_comments(spark, posts_path, comments_path, posts_output, page_size).rows
+    write_thread_documents(pages, threads_output, page_size)
+    return Outcome(forum.thread_outlines(pages))

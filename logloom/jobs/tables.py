@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from logloom import schemas, storage
+from logloom import schemas
 from logloom.jobs import Outcome, require_apart
 from logloom.operators.skew import lookup_join
 from logloom.plans.catalog import QUERIES
-from logloom.sinks import write_table
+from logloom.sinks import require_new, write_table
 from logloom.sinks.keyed_table import KeyedTable
 from logloom.sources import archive
 
@@ -40,8 +40,7 @@ def archive_files(
 
 def restore_files(spark: SparkSession, listing_path: str, lines_path: str, output_path: str) -> Outcome:
     """Write archived files to a new folder, with their paths, compression and modification times."""
-    if storage.exists(spark, output_path):
-        raise FileExistsError(f"{output_path} already exists")
+    require_new(spark, output_path)
     listing = spark.read.schema(schemas.FILE_LISTING).parquet(listing_path)
     lines = spark.read.schema(schemas.ARCHIVED_LINES).parquet(lines_path)
     archive.restore_files(lookup_join(lines, listing, "file_id", "inner"), output_path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions import with_computed
 from logloom.functions.text import null_if_empty
-from logloom.functions.times import DAY, access_time, hour_start, leading_year, utc_date, utc_hour
+from logloom.functions.times import DAY, END_OF_CALENDAR, access_time, hour_start, leading_year, utc_date, utc_hour
 from logloom.operators import graphs, intervals, sketches
 from logloom.operators.aggregates import count_by, distinct_values, last_per_key
 from logloom.operators.ordering import top_k_per_group
@@ -17,9 +17,8 @@ from logloom.storage import Scratch
 # The fields that say where someone was, and that an anonymized release leaves out.
 IDENTIFYING_FIELDS = ("client_ip", "access_unit")
 
-# Sessions that last longer, or end after the year 9999, come from corrupt packets.
+# Sessions that last longer come from corrupt packets.
 MAX_SESSION_SECONDS = 366 * DAY
-END_OF_CALENDAR = 253_402_300_800
 
 
 def _counted_bytes(name: str) -> Column:

@@ -12,7 +12,7 @@ from logloom.functions.text import unpack_tags
 from logloom.functions.times import forum_time, utc_date, utc_hour
 from logloom.operators import graphs
 from logloom.operators.aggregates import count_by, count_by_vocabulary, distinct_values, with_totals
-from logloom.operators.nesting import nest_children, nest_in_pages
+from logloom.operators.nesting import PAGE_SIZE, merge_pages, nest_children, nest_in_pages
 from logloom.operators.skew import lookup_join
 from logloom.schemas import QUESTION
 
@@ -35,6 +35,11 @@ def is_question() -> Column:
     return F.col("post_type_id") == QUESTION
 
 
+def thread_id() -> Column:
+    """The post that heads a post's thread: a question itself, or the post that an answer replies to."""
+    return F.when(is_question(), F.col("post_id")).when(~is_question(), F.col("parent_id"))
+
+
 def with_valid_date(comments: DataFrame) -> DataFrame:
     """The comments with a valid creation date, which is added as the timestamp ``created_at``."""
     return with_computed(comments, "created_at", forum_time("creation_date")).dropna(subset="created_at")
@@ -109,38 +114,21 @@ def bin_by_tags(
     conditions = {f"{tag.lower()}-tag": F.array_contains("_tags", tag.lower()) for tag in tags}
     conditions |= {f"{word.lower()}-post": F.lower("body").contains(word.lower()) for word in keywords}
     bins = F.array(*[F.when(belongs, name) for name, belongs in conditions.items()])
-    routed = with_computed(posts, "_tags", unpack_tags("tags")).select(*posts.columns, F.explode(bins).alias("bin_name"))
-    return routed.dropna(subset="bin_name")
+    tagged = with_computed(posts, "_tags", unpack_tags("tags"))
+    return tagged.select(*posts.columns, F.explode(bins).alias("bin_name")).dropna(subset="bin_name")
 
 
-def with_comments(posts: DataFrame, comments: DataFrame, page_size: int | None = None) -> DataFrame:
-    """Every post with the list of its ``comments``, ascending by id; in one row, or in pages of a given size."""
-    if page_size is None:
-        return nest_children(posts, comments, "post_id", "post_id", "comments")
+def with_comments(posts: DataFrame, comments: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Every post with the list of its ``comments``, ascending by id. A very busy post takes several pages."""
     return nest_in_pages(posts, comments, "post_id", "post_id", "comments", page_size)
 
 
-def threads(commented_posts: DataFrame) -> DataFrame:
-    """From :func:`with_comments`: every question with the list of its whole ``answers``, ascending by id."""
-    answers = commented_posts.where(~is_question()).withColumn("_question", F.col("parent_id"))
-    return nest_children(commented_posts.where(is_question()), answers, "post_id", "_question", "answers")
-
-
-def thread_outlines(full_threads: DataFrame) -> DataFrame:
-    """From :func:`threads`: the same, with only the ids of the comments."""
-
-    def outline(answer: Column) -> Column:
-        fields = [answer[name].alias(name) for name in ("post_id", "owner_user_id", "body")]
-        return F.struct(*fields, answer["comments"]["comment_id"].alias("comment_ids"))
-
-    return full_threads.select(
-        "post_id",
-        "owner_user_id",
-        "body",
-        "tags",
-        F.col("comments.comment_id").alias("comment_ids"),
-        F.transform("answers", outline).alias("answers"),
-    )
+def thread_outlines(pages: DataFrame) -> DataFrame:
+    """From :func:`with_comments`: one row per question with its ``answers``, and the ``comment_ids`` of both."""
+    posts = merge_pages(pages.withColumn("comment_ids", F.col("comments.comment_id")).drop("comments"), "comment_ids")
+    questions = posts.where(is_question()).select("post_id", "owner_user_id", "body", "tags", "comment_ids")
+    answers = posts.where(~is_question()).select("parent_id", "post_id", "owner_user_id", "body", "comment_ids")
+    return nest_children(questions, answers, "post_id", "parent_id", "answers")
 
 
 def question_roots(posts: DataFrame) -> DataFrame:
@@ -156,10 +144,9 @@ def activity_by_tag(posts: DataFrame, comments: DataFrame, users: DataFrame) ->
     Comments are counted per post and posts per thread before any join, so a busy thread is one row in each.
     """
     per_post = count_by(distinct_values(comments, "comment_id", "post_id"), "post_id", "post_id", "comments")
-    thread = F.when(is_question(), F.col("post_id")).when(~is_question(), F.col("parent_id"))
     per_thread = (
         posts.join(per_post, "post_id", "left")
-        .groupBy(thread.alias("post_id"))
+        .groupBy(thread_id().alias("post_id"))
         .agg(F.count_if(~is_question()).alias("answers"), F.sum(F.coalesce("comments", F.lit(0))).alias("comments"))
     )
     questions = posts.where(is_question()).join(per_thread, "post_id")

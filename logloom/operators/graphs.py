@@ -125,9 +125,9 @@ def _flows(links: DataFrame, nodes: DataFrame, pool: Column, node_count: int) ->
 def connected_components(edges: DataFrame) -> DataFrame:
     """For an undirected graph given as two columns: each ``node`` and its ``component``, the lowest node it reaches.
 
-    The lowest node itself has no row. This is the alternating algorithm of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). It needs a logarithmic number of steps even on long chains, never adds edges, and
-    takes only minima over a node's neighbours, so it does not gather them.
+    The lowest node itself has no row. This alternates the large-star and small-star steps of Kiveris et al. (SoCC
+    2014). It needs few steps even on long chains, never adds edges, and takes only minima over a node's neighbours,
+    so it does not gather them.
     """
     scratch = Scratch(edges.sparkSession)
     high, low = F.col("high"), F.col("low")

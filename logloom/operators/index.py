@@ -21,9 +21,9 @@ from logloom.functions.text import full_match
 from logloom.operators.filters import line_size, lookup_lines
 from logloom.operators.skew import broadcast_if_small
 from logloom.sinks import write_table
-from logloom.sources.file_tasks import read_ranges
 from logloom.sources.files import BLOCK, COMPRESSED, list_files, with_offsets
 from logloom.sources.lines import scan_text
+from logloom.tasks.file_access import read_ranges
 
 _GENERATION = "generation-"
 _SETTINGS = "_index.json"

@@ -1,4 +1,8 @@
-"""Parents with their children nested inside."""
+"""Parents with their children nested inside.
+
+A parent's list holds its children's other columns, sorted by those columns in order. A parent without children gets
+an empty list, and children without a parent are dropped. Parents must have distinct keys.
+"""
 
 from __future__ import annotations
 
@@ -6,50 +10,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.ordering import number_in_order
-from logloom.operators.skew import lookup_join
+from logloom.operators.skew import broadcast_if_small, lookup_join
+
+PAGE_SIZE = 10_000
 
 
-def _as_entries(children: DataFrame, parent_key: str) -> DataFrame:
+def _as_entries(children: DataFrame, key: str, parent_key: str) -> DataFrame:
     entry = F.struct(*[name for name in children.columns if name != parent_key])
-    return children.select(F.col(parent_key).alias("_parent"), entry.alias("_child"))
+    return children.dropna(subset=parent_key).select(F.col(parent_key).alias(key), entry.alias("_child"))
+
+
+def _with_lists(parents: DataFrame, entries: DataFrame, key: str, name: str) -> DataFrame:
+    lists = entries.groupBy(key).agg(F.sort_array(F.collect_list("_child")).alias(name))
+    return parents.join(lists, key, "left").select(*parents.columns, F.coalesce(name, F.array()).alias(name))
 
 
 def nest_children(parents: DataFrame, children: DataFrame, key: str, parent_key: str, name: str) -> DataFrame:
-    """Give each parent the list ``name`` of its children's other columns, sorted by those columns in order.
+    """Give each parent the whole list ``name`` of its children, as one value in one row.
 
-    A parent without children gets an empty list. Children without a parent are dropped before any list is built.
-    A whole list is one value in one row; where a parent may have more children than that can hold, use
-    :func:`nest_in_pages`.
+    Where a parent may have more children than a row can hold, use :func:`nest_in_pages`.
     """
-    known = parents.select(F.col(key).alias("_parent"))
-    entries = lookup_join(_as_entries(children, parent_key), known, "_parent", "left_semi")
-    lists = entries.groupBy("_parent").agg(F.sort_array(F.collect_list("_child")).alias(name))
-    nested = parents.join(lists, F.col(key) == F.col("_parent"), "left")
-    return nested.drop("_parent").withColumn(name, F.coalesce(name, F.array()))
+    entries = lookup_join(_as_entries(children, key, parent_key), parents.select(key), key, "left_semi")
+    return _with_lists(parents, entries, key, name)
 
 
 def nest_in_pages(
-    parents: DataFrame, children: DataFrame, key: str, parent_key: str, name: str, page_size: int
+    parents: DataFrame, children: DataFrame, key: str, parent_key: str, name: str, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """As :func:`nest_children`, but with a parent's list cut into pages of ``page_size`` children.
 
     The parent is repeated for each ``page_no`` from 1 to its ``page_count``, and its pages in that order are its
-    whole list. Children are numbered through a range sort, so no row and no task grows with a parent's children.
+    whole list. The children of busy parents are numbered through a range sort, so no row and no task grows with them.
     """
     if page_size < 1:
         raise ValueError("a page must hold at least one child")
-    numbered = number_in_order(_as_entries(children, parent_key).dropna(), ["_parent", "_child"], "_number")
-    spans = numbered.groupBy("_parent").agg(
+    entries = _as_entries(children, key, parent_key)
+    one_page = parents.withColumns(dict.fromkeys(["page_no", "page_count"], F.lit(1).cast("bigint")))
+    busy = entries.groupBy(key).count().where(F.col("count") > page_size).select(key)
+    if busy.isEmpty():
+        return _with_lists(one_page, entries, key, name)
+    busy = broadcast_if_small(busy, store=True)
+    short = _with_lists(one_page.join(busy, key, "left_anti"), entries.join(busy, key, "left_anti"), key, name)
+    pages = _pages(entries.join(busy, key, "left_semi"), key, name, page_size)
+    long = lookup_join(pages, parents.join(busy, key, "left_semi"), key, "inner")
+    return short.unionByName(long).select(*one_page.columns, name)
+
+
+def _pages(entries: DataFrame, key: str, name: str, page_size: int) -> DataFrame:
+    numbered = number_in_order(entries, [key, "_child"], "_number")
+    spans = numbered.groupBy(key).agg(
         F.min("_number").alias("_first"), F.ceil(F.count("*") / page_size).alias("page_count")
     )
     page_no = F.floor((F.col("_number") - F.col("_first")) / page_size) + 1
-    pages = (
-        lookup_join(numbered, spans, "_parent", "inner")
-        .groupBy("_parent", page_no.alias("page_no"), "page_count")
+    return (
+        lookup_join(numbered, spans, key, "inner")
+        .groupBy(key, page_no.alias("page_no"), "page_count")
         .agg(F.sort_array(F.collect_list("_child")).alias(name))
     )
-    same_parent = F.col(key) == F.col("_parent")
-    childless = parents.join(spans, same_parent, "left_anti").withColumns(
-        {"page_no": F.lit(1), "page_count": F.lit(1), name: F.array()}
-    )
-    return childless.unionByName(lookup_join(pages, parents, same_parent, "inner").drop("_parent"))
+
+
+def merge_pages(pages: DataFrame, name: str) -> DataFrame:
+    """One row per parent with its whole list, for a consumer that needs it in one piece. Single pages do not move."""
+    parent = pages.drop("page_no", "page_count", name).columns
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("page_no", name)))[name])
+    merged = pages.where(F.col("page_count") > 1).groupBy(*parent).agg(whole.alias(name))
+    return pages.where(F.col("page_count") == 1).select(*parent, name).union(merged)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom import storage
 from logloom.operators import skew
 from logloom.operators.joins import join_salted, join_type
+from logloom.sinks import require_new
 
 _LAYOUT = "_layout.json"
 
@@ -43,9 +44,7 @@ def prepare_join(
     spark = left.sparkSession
     if left.schema[left_key].dataType != right.schema[right_key].dataType:
         raise ValueError("both keys must have the same type, or equal values would land in different buckets")
-    for path in (left_path, right_path):
-        if storage.exists(spark, path):
-            raise FileExistsError(f"{path} already exists")
+    require_new(spark, left_path, right_path)
     left_hot = skew.find_hot_keys(left, left_key, rows_per_task)
     right_hot = skew.find_hot_keys(right, right_key, rows_per_task)
     pair = uuid.uuid4().hex

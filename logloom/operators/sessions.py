@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.times import format_report_time
+from logloom.functions.times import format_report_time, from_epoch
 
 # What a lookup request's target type refers to, and the target value that stands for everyone.
 TARGET_COLUMNS = {0: "msisdn", 1: "ip"}
@@ -111,7 +111,5 @@ def audit_sessions(events: DataFrame) -> DataFrame:
 
 def as_report(sessions: DataFrame) -> DataFrame:
     """Sessions in the columns of the report, with readable times."""
-    times = [
-        format_report_time(F.timestamp_seconds(f"{end}_epoch")).alias(f"{end}_time") for end in ("start", "stop")
-    ]
+    times = [format_report_time(from_epoch(f"{end}_epoch")).alias(f"{end}_time") for end in ("start", "stop")]
     return sessions.select(*times, *STOP_DETAILS, "session_id")

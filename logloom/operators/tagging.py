@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import storage
+from logloom.counters import Counters
+from logloom.operators.skew import broadcast_if_small
 from logloom.sinks import write_table
 
 FEATURES = 1 << 20
@@ -65,22 +67,18 @@ class TagModel:
             .select(*tagged, F.explode(F.array_append(_features(text), _EVERY_TEXT)).alias("feature"))
             .groupBy("feature")
             .agg(F.count("*").alias("seen"), *[F.count_if(name).alias(name) for name in tagged])
-            .persist()
         )
-        try:
-            is_word = F.col("feature") != _EVERY_TEXT
-            names = ["seen", *tagged]
-            sums = counts.groupBy(is_word).agg(*[F.sum(name).alias(name) for name in names]).collect()
-            totals = {row[0]: row.asDict() for row in sums}
-            of_texts, of_words = (totals.get(kind, dict.fromkeys(names, 0)) for kind in (False, True))
-            weights = [
-                _weight(F.col(name), F.col("seen"), (of_words[name] + 1) / (of_words["seen"] + 2)) for name in tagged
-            ]
-            table = counts.where(is_word).select("feature", F.array(*weights).alias("weights"))
-            write_table(table.hint("rebalance"), path)
-        finally:
-            counts.unpersist()
-        priors = {tag: of_texts[name] / max(of_texts["seen"], 1) for tag, name in zip(tags, tagged)}
+        is_word, names = F.col("feature") != _EVERY_TEXT, ["seen", *tagged]
+        counters = Counters(
+            **{f"words_{name}": F.sum(F.when(is_word, F.col(name))) for name in names},
+            **{f"texts_{name}": F.sum(F.when(~is_word, F.col(name))) for name in names},
+        )
+        with storage.Scratch(spark) as scratch:
+            counts, totals = scratch.keep(counters.watch(counts)), counters.read()
+            shares = {name: (totals[f"words_{name}"] + 1) / (totals["words_seen"] + 2) for name in tagged}
+            weights = F.array(*[_weight(F.col(name), F.col("seen"), share) for name, share in shares.items()])
+            write_table(counts.where(is_word).select("feature", weights.alias("weights")), path)
+        priors = {tag: totals[f"texts_{name}"] / max(totals["texts_seen"], 1) for tag, name in zip(tags, tagged)}
         storage.write_settings(spark, f"{path}/{_SETTINGS}", priors)
         return cls.load(spark, path)
 
@@ -99,7 +97,7 @@ class TagModel:
         ]
         return (
             texts.select(*others, F.explode_outer(_features(text)).alias("feature"))
-            .join(F.broadcast(self.weights), "feature", "left")
+            .join(broadcast_if_small(self.weights), "feature", "left")
             .groupBy(*others)
             .agg(F.array(*answers).alias("_answers"))
             .select(*others, F.inline("_answers"))

@@ -133,7 +133,8 @@ WITH totals AS (
     SELECT access_unit, called_st_id, sum(greatest(input_bytes, 0) + greatest(output_bytes, 0))::BIGINT AS total_bytes
     FROM (SELECT DISTINCT * FROM access_records) WHERE access_unit <> '' AND called_st_id IS NOT NULL GROUP BY ALL
 )
-SELECT access_unit, (row_number() OVER (PARTITION BY access_unit ORDER BY total_bytes DESC, called_st_id))::INT AS place,
+SELECT access_unit,
+    (row_number() OVER (PARTITION BY access_unit ORDER BY total_bytes DESC, called_st_id))::INT AS place,
     called_st_id, full_name, total_bytes
 FROM totals LEFT JOIN {sql.CURRENT_SUBSCRIBERS} ON user_id = called_st_id QUALIFY place <= 10
 """

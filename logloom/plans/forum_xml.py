@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom import schemas
 from logloom.jobs import forum_xml as jobs
-from logloom.operators import forum
+from logloom.operators.nesting import merge_pages
 from logloom.plans import sql_terms as sql
 from logloom.plans.workspace import Workspace, with_file_id
 
@@ -137,7 +137,8 @@ def random_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_with_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post with its comments nested inside, as written to one XML document per post."""
     work = Workspace(spark, data_dir)
-    return jobs.nest_comments(spark, work.input("forum_posts"), work.input("forum_comments"), work.folder()).rows
+    pages = jobs.nest_comments(spark, work.input("forum_posts"), work.input("forum_comments"), work.folder()).rows
+    return merge_pages(pages, "comments")
 
 
 _COMMENT = "struct_pack(comment_id, score, comment_text, creation_date, user_id)"
@@ -149,7 +150,7 @@ SELECT * REPLACE (coalesce(comments, []) AS comments) FROM forum_posts LEFT JOIN
 
 
 def post_comment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post with its comments in pages of twenty, so that even the busiest post gives documents of small size."""
+    """Every post with its comments in pages of twenty, so that even the busiest post gives rows of small size."""
     work = Workspace(spark, data_dir)
     return jobs.nest_comments(spark, work.input("forum_posts"), work.input("forum_comments"), work.folder(), 20).rows
 
@@ -173,8 +174,7 @@ def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _threads(work: Workspace, posts: str, comments: str) -> DataFrame:
-    built = jobs.build_threads(work.spark, posts, comments, work.folder("posts"), work.folder("threads"))
-    return forum.thread_outlines(built.rows)
+    return jobs.build_threads(work.spark, posts, comments, work.folder("posts"), work.folder("threads")).rows
 
 
 def _threads_sql(posts: str, comments: str) -> str:

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from logloom import storage
 
 
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Refuse outputs that exist, before any work is spent on them."""
+    for path in paths:
+        if storage.exists(spark, path):
+            raise FileExistsError(f"{path} already exists")
+
+
 def writer(rows: DataFrame, path: str, replace: bool) -> DataFrameWriter:
     """A writer that refuses an existing ``path``, or with ``replace`` accepts one that holds only earlier output.
 

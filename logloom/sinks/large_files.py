@@ -1,0 +1,37 @@
+"""Text files with given names and ordered content, which may be far larger than one task could sort or hold."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logloom import storage
+from logloom.tasks import file_access
+
+
+def write_pieces(pieces: DataFrame, root: str) -> None:
+    """Write each row's ``text`` to its ``file_path`` below ``root``, in the order of ``place``.
+
+    Each ``piece``, a stretch of a file that no other overlaps, must lie together and in order in one partition. It is
+    packed there, and compressed if the path ends in ``.gz`` or ``.bz2``. The task that owns a file only appends.
+    """
+    spark = pieces.sparkSession
+    storage.make_folder(spark, root)
+    rows = pieces.select("file_path", "piece", "place", "text")
+    chunks = rows.drop("text").withColumns({"has_mark": F.lit(False), "content": F.lit(b"")})
+    written = (
+        rows.mapInArrow(file_access.compressed_chunks, chunks.schema)
+        .repartition("file_path")
+        .sortWithinPartitions("file_path", "place")
+        .mapInArrow(partial(file_access.write_chunks, root=storage.qualified(spark, root)), "file_path string")
+    )
+    written.write.format("noop").mode("append").save()
+
+
+def write_in_order(rows: DataFrame, order: Sequence[str], root: str) -> None:
+    """:func:`write_pieces` for unsorted rows, which ``order`` tells apart. A range sort makes the pieces."""
+    ranges = rows.withColumn("place", F.struct(*order)).orderBy("file_path", "place")
+    write_pieces(ranges.withColumn("piece", F.spark_partition_id()), root)

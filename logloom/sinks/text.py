@@ -52,9 +52,9 @@ def write_sequence_file(rows: DataFrame, key: ColumnOrName, value: ColumnOrName,
     """
     pairs = rows.select(column(key).alias("key"), column(value).alias("value"))
     kinds = {name: kind if kind in _WRITABLES else "string" for name, kind in pairs.dtypes}
-    pairs.select(*[F.col(name).cast(kind) for name, kind in kinds.items()]).rdd.map(tuple).saveAsNewAPIHadoopFile(
+    pairs.select(*[F.col(name).cast(kind) for name, kind in kinds.items()]).rdd.map(tuple).saveAsHadoopFile(
         path,
-        "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        "org.apache.hadoop.mapred.SequenceFileOutputFormat",
         keyClass=f"org.apache.hadoop.io.{_WRITABLES[kinds['key']]}",
         valueClass=f"org.apache.hadoop.io.{_WRITABLES[kinds['value']]}",
     )

@@ -1,53 +1,98 @@
-"""Forum data as XML with one element per line and no declaration."""
+"""Forum data as XML with one element per line and no declaration.
+
+An ordinary document is built as one value. That of a very busy post or thread never is: its fragments are rendered
+by many tasks and appended to a file in order, so its size is not limited by any task's memory.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions import ColumnOrName
-from logloom.functions.xml import element
-from logloom.schemas import FORUM_ATTRIBUTES
+from logloom.functions.xml import attribute_text, closing_tag, empty_element, opening_tag
+from logloom.operators.forum import is_question, thread_id
+from logloom.operators.nesting import PAGE_SIZE
+from logloom.operators.skew import broadcast_if_small
+from logloom.schemas import FORUM_ATTRIBUTES, FORUM_FEEDS
+from logloom.sinks import require_new
+from logloom.sinks.large_files import write_in_order
 from logloom.sinks.text import write_lines
 
+# The sections of a thread's document, in order.
+_QUESTION, _ANSWERS, _END = range(3)
+
 
 def write_xml_rows(
     rows: DataFrame, path: str, attribute_names: Mapping[str, str] | None = None, tag: str = "row"
 ) -> None:
     """Write each column as an attribute, under its own name unless ``attribute_names`` gives another."""
     names = attribute_names or {}
-    write_lines(rows, element(tag, {names.get(name, name): name for name in rows.columns}), path)
+    texts = {names.get(field.name, field.name): attribute_text(field.name, field.dataType) for field in rows.schema}
+    write_lines(rows, empty_element(tag, texts), path)
+
 
+def _attributes(record: Column, feed: str) -> dict[str, Column]:
+    names = FORUM_ATTRIBUTES[feed]
+    return {names[field.name]: attribute_text(record[field.name], field.dataType) for field in FORUM_FEEDS[feed]}
 
-def _attributes(record: Column, feed: str) -> dict[str, ColumnOrName]:
-    return {attribute: record[name] for name, attribute in FORUM_ATTRIBUTES[feed].items()}
 
+def _page_text(tag: Column, close: Column) -> Column:
+    """One page of a post: its comments, after the opening tag if it is the first and before ``close`` if the last."""
 
-def _comment_elements(post: Column) -> Column:
     def comment_element(comment: Column) -> Column:
-        return element("comments", {**_attributes(comment, "comments"), "PostId": post["post_id"]})
+        return empty_element("comments", _attributes(comment.withField("post_id", F.col("post_id")), "comments"))
 
-    return F.array_join(F.transform(post["comments"], comment_element), "")
+    opening = opening_tag(tag, _attributes(F.struct(*FORUM_FEEDS["posts"].names), "posts"))
+    page_no = F.col("page_no")
+    comments = F.transform("comments", comment_element)
+    return F.concat_ws("", F.when(page_no == 1, opening), comments, F.when(page_no == F.col("page_count"), close))
 
 
-def write_post_documents(posts: DataFrame, path: str) -> None:
-    """Write each post as a ``post`` element with one child named ``comments`` per entry of that column.
+def _write_documents(ordinary: DataFrame, fragments: DataFrame | None, order: Sequence[str], path: str) -> None:
+    """``order`` starts with the document. The ordinary ones come last, since that write marks the folder complete."""
+    spark = ordinary.sparkSession
+    require_new(spark, path)
+    if fragments is not None:
+        part = F.pmod(F.xxhash64(order[0]), F.lit(spark.sparkContext.defaultParallelism))
+        write_in_order(fragments.withColumn("file_path", F.format_string("part-large-%05d.txt", part)), order, path)
+    ordinary.select("text").write.mode("append").text(path)
 
-    The pages of a post also get the attributes ``Page`` and ``Pages``.
-    """
-    post = F.struct(*posts.columns)
-    paging = {"Page": "page_no", "Pages": "page_count"} if "page_no" in posts.columns else {}
-    write_lines(posts, element("post", _attributes(post, "posts") | paging, _comment_elements(post)), path)
 
+def write_post_documents(pages: DataFrame, path: str) -> None:
+    """From ``forum.with_comments``: each post as one ``post`` element, with a child named ``comments`` for each."""
+    texts = pages.withColumn("text", _page_text(F.lit("post"), closing_tag("post")))
+    line_end = F.when(F.col("page_no") == F.col("page_count"), "\n")
+    large = texts.where(F.col("page_count") > 1).withColumn("text", F.concat_ws("", "text", line_end))
+    ordinary = texts.where(F.col("page_count") == 1)
+    _write_documents(ordinary, None if large.isEmpty() else large, ["post_id", "page_no"], path)
 
-def write_thread_documents(threads: DataFrame, path: str) -> None:
-    """As :func:`write_post_documents`, with one more child named ``answers`` per answer, holding its comments."""
 
-    def answer_element(answer: Column) -> Column:
-        return element("answers", _attributes(answer, "posts"), _comment_elements(answer))
+def write_thread_documents(pages: DataFrame, path: str, max_elements: int = PAGE_SIZE) -> None:
+    """From the same pages: each question's element, with one more child named ``answers`` for each of its answers.
 
-    question = F.struct(*threads.columns)
-    content = F.concat(_comment_elements(question), F.array_join(F.transform("answers", answer_element), ""))
-    write_lines(threads, element("post", _attributes(question, "posts"), content), path)
+    A thread with more than ``max_elements`` posts and comments is written in fragments.
+    """
+    section = F.when(is_question(), _QUESTION).otherwise(_ANSWERS)
+    members = pages.withColumns({"thread": thread_id(), "section": section}).dropna(subset="thread")
+    has_question = (F.min("section") == _QUESTION).alias("has_question")
+    sizes = members.groupBy("thread").agg(F.sum(F.size("comments") + 1).alias("size"), has_question)
+    large = sizes.where(F.col("size") > max_elements)
+
+    order = ["thread", "section", "post_id", "page_no"]
+    tag = F.when(is_question(), "post").otherwise("answers")
+    text = _page_text(tag, F.when(~is_question(), closing_tag("answers")))
+    fragments, large_fragments = members.select(*order, text.alias("text")), None
+    if not large.isEmpty():
+        large = broadcast_if_small(large, store=True)
+        asked = large.where("has_question").select("thread")
+        ends = asked.withColumns({"section": F.lit(_END), "text": F.concat(closing_tag("post"), F.lit("\n"))})
+        large_fragments = fragments.join(asked, "thread", "left_semi").unionByName(ends, allowMissingColumns=True)
+        fragments = fragments.join(large, "thread", "left_anti")
+
+    in_order = F.sort_array(F.collect_list(F.struct(*order[1:], "text")))["text"]
+    documents = fragments.groupBy("thread").agg(
+        F.concat_ws("", in_order, closing_tag("post")).alias("text"), has_question
+    )
+    _write_documents(documents.where("has_question"), large_fragments, order, path)

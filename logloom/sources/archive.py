@@ -6,8 +6,6 @@ lets a job that reads raw files run again on the days that the landing folder no
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from logloom.functions import ColumnOrName
 from logloom.functions.times import utc_instant
 from logloom.operators.ordering import number_in_order
 from logloom.operators.skew import broadcast_if_small
-from logloom.sources import file_tasks
+from logloom.sinks.large_files import write_pieces
 from logloom.sources.files import list_files, with_row_numbers
 from logloom.sources.lines import scan_text
 
@@ -54,22 +52,15 @@ def id_from_name(file: ColumnOrName = "file") -> Column:
 def restore_files(lines: DataFrame, root: str, lines_per_piece: int = 50_000) -> None:
     """Write archived lines to their ``file_path`` below ``root``, compressed if it ends in ``.gz`` or ``.bz2``.
 
-    Lines are sorted, packed and compressed in pieces of bounded size, however large one file is. The task that owns
-    a file only appends the finished chunks.
+    Lines are sorted, packed and compressed in pieces of bounded size, however large one file is.
     """
-    spark = lines.sparkSession
-    storage.make_folder(spark, root)
-    piece = F.floor(F.col("line_no") / lines_per_piece).alias("piece")
-    written = (
-        lines.select("file_path", "file_id", piece, "line_no", F.concat("line_text", F.lit("\n")).alias("text"))
-        .repartition(*file_tasks.PIECE)
-        .sortWithinPartitions(*file_tasks.PIECE, "line_no")
-        .mapInArrow(file_tasks.compressed_chunks, file_tasks.CHUNKS)
-        .repartition("file_path")
-        .sortWithinPartitions(*file_tasks.PIECE, "line_no")
-        .mapInArrow(partial(file_tasks.write_chunks, root=storage.qualified(spark, root)), "file_path string")
+    pieces = lines.select(
+        "file_path",
+        F.concat_ws(":", "file_id", F.floor(F.col("line_no") / lines_per_piece)).alias("piece"),
+        F.struct("file_id", "line_no").alias("place"),
+        F.concat("line_text", F.lit("\n")).alias("text"),
     )
-    written.write.format("noop").mode("append").save()
+    write_pieces(pieces.repartition("piece").sortWithinPartitions("piece", "file_path", "place.line_no"), root)
 
 
 def restore_times(listing: DataFrame, root: str) -> None:

@@ -37,7 +37,7 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
 def _read_stored(
     spark: SparkSession, path: str, schema: StructType, format_time: Callable[[str], Column], placed: bool
 ) -> DataFrame:
-    """A stored table in the shape of ``schema``, without the lines that a loader rejected or the types it gave times."""
+    """A stored table in the shape of ``schema``. A loader's rejects are left out, and its times spelled as text."""
     place = []
     if placed:
         position = F.col("_metadata.row_index").alias("position")

@@ -21,7 +21,7 @@ from logloom import storage
 from logloom.functions.text import full_match
 from logloom.functions.times import utc_date
 from logloom.operators.skew import broadcast_if_small
-from logloom.sources import blocks
+from logloom.tasks import blocks
 
 BLOCK = ["file", "block"]
 FILE_ORDER = ["file", "block", "position"]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import full_match, split_at
 from logloom.operators.skew import broadcast_if_small
-from logloom.sources import blocks
 from logloom.sources.files import (
     BLOCK,
     FILE_ORDER,
@@ -26,6 +25,7 @@ from logloom.sources.files import (
 )
 from logloom.sources.lines import scan_text
 from logloom.storage import Scratch
+from logloom.tasks import blocks
 
 # Lines end at a carriage return too, so none is left in them and one can stand for a header.
 _HEADER = "\r"

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from logloom.session import configured
 from logloom.sinks.keyed_table import KeyedTable
-from logloom.sources import blocks
+from logloom.tasks import blocks
 
 # No event is ever too late for these jobs, so their state grows with the keys and belongs on disk, not on the heap.
 _STATE_SETTINGS = {

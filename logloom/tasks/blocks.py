@@ -1,4 +1,4 @@
-"""The steps that need the rows of a block in order. They run inside tasks, on Arrow batches."""
+"""Steps that need the rows of a partition in the order in which they were read."""
 
 from __future__ import annotations
 
@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# Tasks receive these functions as code, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]

@@ -19,14 +19,10 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
-from logloom.sources.blocks import Batches, as_text, concatenated, runs
+from logloom.tasks.blocks import Batches, as_text, concatenated, runs
 
-# Tasks receive these functions as code, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PIECE = ["file_path", "file_id", "piece"]
-CHUNKS = "file_path string, file_id bigint, piece bigint, line_no bigint, has_mark boolean, content binary"
-
 
 def _file_system(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", root), safe="/:@"))
@@ -40,7 +36,7 @@ def _compressed(content: bytes, file_path: str) -> bytes:
 
 def compressed_chunks(batches: Batches) -> Batches:
     """Pack the sorted lines of each piece into chunks that can be appended to their file, compressed as it is."""
-    for (file_path, _, _), run in runs(batches, *PIECE):
+    for (file_path, _), run in runs(batches, "file_path", "piece"):
         for batch in run:
             text = concatenated(batch["text"])
             first = batch[:1].drop_columns("text").append_column("has_mark", pa.array([text.startswith(BOM_UTF8)]))

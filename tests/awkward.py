@@ -125,7 +125,9 @@ ROWS = {
     "accounting_lines": [
         *_lines(-1, "", "Acct-Session-Id=before", *_record("Stop", "s 1", JULY, "NAS-Identifier=first"), "", "", ""),
         *_lines(-2, *_record("START", "s1", JULY + 9), *_record("stop", "s1", JULY, 'NAS-Identifier=a,"b"')),
-        *_lines(-3, *_record("Stop", "s2", JULY, "Acct-Session-Time=+060", "Acct- Session-Time=1", "=", "NAS-Identifier")),
+        *_lines(
+            -3, *_record("Stop", "s2", JULY, "Acct-Session-Time=+060", "Acct- Session-Time=1", "=", "NAS-Identifier")
+        ),
         *_lines(-4, *_record("Stop", "s3", JULY, "Acct-Session-Time=5", "Acct-Session-Time =", "acct-session-time=2")),
         *_lines(-5, BOM + "x", "\vFramed-IP-Address=198.51.100.7", "Framed-IP-Address=198.51.100.7" + LINE_SEPARATOR),
         *_lines(-6, ""),

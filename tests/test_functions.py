@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions import text, times, xml
 from logloom.functions.csv import csv_fields
+from logloom.schemas import TEXT
 from logloom.session import configured
 
 
@@ -61,8 +62,11 @@ def test_xml_rows_are_read_as_a_conforming_parser_does(spark):
         value = "".join(draw.choices(pieces, k=draw.randrange(3)))
         return draw.choice([" ", " ", " ", "\t ", ""]) + name + draw.choice(["=", " = "]) + quote + value + quote
 
-    endings = ["/>", " />", "/> ", " />", ">", "/ >", "/>x"]
-    lines = [" <row" + "".join(attribute() for _ in range(draw.randrange(4))) + draw.choice(endings) for _ in range(4000)]
+    def row():
+        ending = draw.choice(["/>", " />", "/> ", " />", ">", "/ >", "/>x"])
+        return " <row" + "".join(attribute() for _ in range(draw.randrange(4))) + ending
+
+    lines = [row() for _ in range(4000)]
     expected = [read_with_expat(line) for line in lines]
     assert sum(bool(found) for found in expected) > 300
     assert evaluate(spark, xml.element_attributes, lines) == expected
@@ -70,7 +74,7 @@ def test_xml_rows_are_read_as_a_conforming_parser_does(spark):
 
 def test_written_xml_reads_back_with_a_conforming_parser(spark):
     values = [None, "", " a\tb\r\n ", "<a href=\"x\">&amp;'", "\U0001f642\x85", "\x00\x1f"]
-    lines = evaluate(spark, lambda value: xml.element("row", {"Text": value}), values)
+    lines = evaluate(spark, lambda value: xml.empty_element("row", {"Text": xml.attribute_text(value, TEXT)}), values)
     replaced = "\N{REPLACEMENT CHARACTER}" * 2
     assert [read_with_expat(line).get("Text") for line in lines] == [*values[:-1], replaced]
     assert not any(re.search("[\r\n]", line) for line in lines)

@@ -12,7 +12,11 @@ from logloom.jobs import index as jobs
 from logloom.operators.index import FieldIndex, StaleIndexError
 from tests.support import rows_of, write_files, written_lines
 
-FILES = {"a [1].csv": '1,x\n2,"x"\n1,x\n3,\n', "sub/b.csv": '4,y\n5,x,more\n6,x"\n7\n', "c.csv.gz": gzip.compress(b"8,z\n")}
+FILES = {
+    "a [1].csv": '1,x\n2,"x"\n1,x\n3,\n',
+    "sub/b.csv": '4,y\n5,x,more\n6,x"\n7\n',
+    "c.csv.gz": gzip.compress(b"8,z\n"),
+}
 
 
 @pytest.fixture
@@ -74,8 +78,8 @@ def test_a_rebuild_replaces_the_earlier_index(spark, folders):
 
 def test_a_block_index_finds_every_line_and_reads_no_other_range(spark, tmp_path, tiny_blocks):
     lines = [f"{'é' * (n % 7)}{n},{'hit' if n % 9 == 0 else 'off'}" for n in range(100)]
-    files = {"lf": "\n".join(lines[:50]), "marked": "\N{BOM}" + "\r\n".join(lines[54:]), "z.gz": gzip.compress(b"z,hit\n")}
-    data = write_files(tmp_path / "data", files)
+    files = {"lf": "\n".join(lines[:50]), "marked": "\N{BOM}" + "\r\n".join(lines[54:])}
+    data = write_files(tmp_path / "data", {**files, "z.gz": gzip.compress(b"z,hit\n")})
     index = FieldIndex.build(spark, data, str(tmp_path / "index"), 1, block_size=8)
 
     # A match that the index does not know of can only be found by reading beyond the named ranges.

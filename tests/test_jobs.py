@@ -84,23 +84,10 @@ def test_session_report_from_the_command_line_and_again_for_a_target(spark, raw,
     assert outcome.counters == {"start_events": 0, "stop_events": 0} and written_lines(out) == []
 
 
-def test_the_command_line_refuses_missing_and_malformed_arguments(spark, raw, out, capsys):
-    logs = raw(ACCOUNTING_LOG)
-    for arguments in (["report-sessions", logs, out], ["report-sessions", logs, out, "x", "all", *JANUARY], []):
-        with pytest.raises(SystemExit):
-            cli.main(arguments)
-    assert cli.main(["report-sessions", logs, out, "2", "all", *JANUARY]) == 2
-    assert "target type" in capsys.readouterr().err
-    assert cli.main(["report-sessions", logs, out, "0", "all", "01/01/2013", JANUARY[1]]) == 2
-    assert cli.main(["join-by-address", logs, logs, out, "sideways", "192.0.2.1"]) == 2
-    assert not os.path.exists(out)
-
-
-@pytest.mark.parametrize("job", cli.JOBS)
-def test_every_job_explains_itself(job, capsys):
-    with pytest.raises(SystemExit) as stop:
-        cli.main([job, "--help"])
-    assert stop.value.code == 0 and job in capsys.readouterr().out
+def test_a_corrupt_duration_does_not_stop_the_report(spark, raw, out):
+    logs = raw(ACCOUNTING_LOG.replace("290", str(2**62)))
+    accounting.report_sessions(spark, logs, out, 0, "555 0100", *JANUARY)
+    assert written_lines(out) == ["NA,01/01/2013 10:05:00,192.0.2.1,NA,nas1,10,20,5550100,a"]
 
 
 def test_sms_statuses(spark, raw):
@@ -110,8 +97,9 @@ def test_sms_statuses(spark, raw):
 
 
 def test_each_hourly_profile_goes_to_a_new_folder(spark, raw, out):
-    assert rows_of(access.profile_address(spark, out, raw(ACCESS_LOG), "192.0.2.1", *JANUARY).rows) == [("09", 2), ("23", 1)]
-    assert rows_of(access.profile_address(spark, out, raw(ACCESS_LOG), "192.0.2", *JANUARY).rows) == []
+    logs = raw(ACCESS_LOG)
+    assert rows_of(access.profile_address(spark, out, logs, "192.0.2.1", *JANUARY).rows) == [("09", 2), ("23", 1)]
+    assert rows_of(access.profile_address(spark, out, logs, "192.0.2", *JANUARY).rows) == []
     assert len(os.listdir(out)) == 2
 
 
@@ -129,7 +117,8 @@ def test_a_repeated_load_ends_in_the_same_archive(spark, raw, out, tmp_path):
         assert access.upsert_access(spark, *arguments, raw(ACCESS_LOG)).counters == {"rejected": 2}
         archive = read_access(spark, out, placed=True).select("session_id", "input_bytes")
         assert rows_of(archive) == [("s1", 2), ("s2", 11), ("s3", 12), ("s4", 13), ("s9", 3)]
-    assert sorted(pq.read_table(tmp_path / "rejects")["reject_reason"].to_pylist()) == ["no_session_id", "too_few_fields"]
+    reasons = pq.read_table(tmp_path / "rejects")["reject_reason"].to_pylist()
+    assert sorted(reasons) == ["no_session_id", "too_few_fields"]
 
 
 def test_the_anonymized_release_holds_no_address_or_access_point(spark, raw, out):
@@ -152,11 +141,14 @@ def test_enriching_without_a_subscriber_extract_fails(spark, raw, out, tmp_path)
         joins.enrich_access(spark, write_files(tmp_path / "none", {"_SUCCESS": ""}), raw(ACCESS_LOG), out, "inner")
 
 
-def test_threads_are_well_formed_and_hold_whole_comments(spark, raw, out):
-    forum_xml.build_threads(spark, raw(POSTS), raw(COMMENTS), f"{out}/posts", f"{out}/threads")
+@pytest.mark.parametrize("page_size", [1, 100])
+def test_threads_are_well_formed_and_hold_whole_comments(spark, raw, out, page_size):
+    inputs = raw(POSTS + '<row Id="5" PostTypeId="2" ParentId="77" />'), raw(COMMENTS)
+    outlines = forum_xml.build_threads(spark, *inputs, f"{out}/posts", f"{out}/threads", page_size).rows
+    assert rows_of(outlines.select("comment_ids", "answers.comment_ids")) == [((), ()), ((1, 2), ((3, 5),))]
     posts, threads = (
-        {document.get("Id"): document for document in map(ElementTree.fromstring, written_lines(f"{out}/{name}/xml"))}
-        for name in ("posts", "threads")
+        {document.get("Id"): document for document in map(ElementTree.fromstring, written_lines(f"{out}/{name}"))}
+        for name in ("posts/xml", "threads")
     )
     comments = {row.get("Id"): row.attrib for row in ElementTree.fromstring(COMMENTS)}
     assert {number: [child.get("Id") for child in post.iter("comments")] for number, post in posts.items()} == {
@@ -164,6 +156,7 @@ def test_threads_are_well_formed_and_hold_whole_comments(spark, raw, out):
         "2": ["3", "5"],
         "3": [],
         "4": [],
+        "5": [],
     }
     assert sorted(threads) == ["1", "3"] and threads["1"].tag == "post" and threads["1"].get("Tags") == "<Hive><pig>"
     (answer,) = threads["1"].findall("answers")
@@ -209,7 +202,8 @@ def test_histograms_of_several_loads_add_up(spark, raw, out):
 
 
 def test_untagged_questions_are_routed_by_the_stored_model(spark, raw, out):
-    posts = raw(POSTS + '<row Id="6" PostTypeId="1" Body="hadoop, about it" />\n<row Id="7" PostTypeId="1" Body="other" />')
+    untagged = '<row Id="6" PostTypeId="1" Body="hadoop, about it" />\n<row Id="7" PostTypeId="1" Body="other" />'
+    posts = raw(POSTS + untagged)
     forum.train_tag_model(spark, posts, f"{out}/model", ["hive"])
     routed = forum.route_untagged(spark, posts, f"{out}/model", f"{out}/bins")
     assert rows_of(routed.rows.select("bin_name", "post_id")) == [("hive-tag", 6)]

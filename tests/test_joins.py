@@ -18,8 +18,10 @@ from logloom.sinks import write_table
 from logloom.sinks.bins import write_modulo_buckets
 from tests.support import assert_same_rows, final_plan, rows_of
 
-LEFT = [(1, "a")] * 2 + [(2, f"b{n % 5}") for n in range(12)] + [(3, "c")] * 9 + [(None, "d")] * 7 + [(4, "e"), (7, None)]
-RIGHT = [(1, n % 4) for n in range(30)] + [(2, n) for n in range(7)] + [(None, 0)] * 8 + [(5, 1)] * 8 + [(6, 2), (7, None)]
+LEFT = [(1, "a")] * 2 + [(2, f"b{n % 5}") for n in range(12)] + [(3, "c")] * 9
+LEFT += [(None, "d")] * 7 + [(4, "e"), (7, None)]
+RIGHT = [(1, n % 4) for n in range(30)] + [(2, n) for n in range(7)]
+RIGHT += [(None, 0)] * 8 + [(5, 1)] * 8 + [(6, 2), (7, None)]
 
 
 def nested_loop(how):
@@ -78,7 +80,7 @@ def test_prepared_inputs_join_without_a_shuffle(spark, sides, tmp_path):
 
 
 def test_salt_splits_even_exact_copies_evenly(spark):
-    rows = spark.range(90_000, numPartitions=60).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(-1).alias("k"))
+    rows = spark.range(90_000, numPartitions=60).selectExpr("if(id % 3 > 0, id, -1) AS k")
     hot = skew.find_hot_keys(rows, "k", rows_per_task=5000)
     assert list(hot) == [-1] and 5 <= hot[-1] <= 8
     sizes = skew.with_salt(rows, "k", hot, {}, is_left=True).where("k = -1").groupBy("_salt").count().collect()

@@ -68,7 +68,8 @@ def test_existing_output_is_replaced_only_on_request(spark, tmp_path):
 
 
 def test_a_folder_that_is_no_job_output_is_never_replaced(spark, tmp_path):
-    logs, other = write_files(tmp_path / "logs", {"part-1": "a\n"}), write_files(tmp_path / "other", {"keep.log": "b\n"})
+    logs = write_files(tmp_path / "logs", {"part-1": "a\n"})
+    other = write_files(tmp_path / "other", {"keep.log": "b\n"})
     for output in (other, f"{other}/keep.log"):
         with pytest.raises(FileExistsError):
             files.count_tokens(spark, logs, output)

@@ -24,7 +24,8 @@ COMPRESSORS = {".gz": gzip.compress, ".bz2": bz2.compress}
 
 
 def as_files(root, texts):
-    return write_files(root, {name: COMPRESSORS.get(Path(name).suffix, bytes)(text.encode()) for name, text in texts.items()})
+    contents = {name: COMPRESSORS.get(Path(name).suffix, bytes)(text.encode()) for name, text in texts.items()}
+    return write_files(root, contents)
 
 
 def random_texts(pieces, count=12):
@@ -51,7 +52,8 @@ def test_delimited_records_and_offsets_do_not_depend_on_blocks(spark, tmp_path,
 
 
 def test_pattern_records_do_not_depend_on_blocks(spark, tmp_path, tiny_blocks, tiny_batches):
-    texts = random_texts(["H1\n", "H22\n", "\n", "\n", "xH1\n", "\xe9 = 1\n", "a line longer than one block " * 2 + "\n"])
+    long_line = "a line longer than one block " * 2 + "\n"
+    texts = random_texts(["H1\n", "H22\n", "\n", "\n", "xH1\n", "\xe9 = 1\n", long_line])
     texts |= {"no header": "line\n" * 30, "only headers": "H1\n" * 30, "cut off": "H1\nlast", "z.gz": "a\nH1\nb\n"}
     expected = []
     for name, text in texts.items():
@@ -67,7 +69,8 @@ def test_line_numbers_and_file_ends_do_not_depend_on_blocks(spark, tmp_path, tin
     root = as_files(tmp_path, texts)
     numbered = with_row_numbers(scan_text(spark, root), "number").select("number", "line")
     assert_same_rows(numbered, enumerate((line for text in texts.values() for line in text.splitlines()), 1))
-    assert rows_of(jobs.first_last_lines(spark, root).rows) == [("a", " ", "1"), ("b", None, ""), ("c/d", "only", "only")]
+    ends = jobs.first_last_lines(spark, root).rows
+    assert rows_of(ends) == [("a", " ", "1"), ("b", None, ""), ("c/d", "only", "only")]
 
 
 def test_files_that_are_not_chosen_are_not_opened(spark, tmp_path):

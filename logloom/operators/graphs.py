@@ -17,6 +17,7 @@ from logloom.session import shuffle_partitions
 from logloom.storage import Scratch
 
 _ITERATIONS_PER_STEP = 5
+_LINKS_PER_PARTITION = 100_000
 
 
 def _keep_counting(scratch: Scratch, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
@@ -64,7 +65,7 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    links: DataFrame, iterations: int = 20, damping: float = 0.85, rows_per_task: int = skew.ROWS_PER_TASK
+    links: DataFrame, iterations: int = 20, damping: float = 0.85, min_hot_rows: int = skew.MIN_HOT_ROWS
 ) -> DataFrame:
     """The ``score`` of each ``node`` of a graph with one ``source``, ``target`` and ``weight`` row per linked pair.
 
@@ -87,10 +88,10 @@ def page_rank(
     pool = F.lit(counts["lowest"] - 1 if counts["lowest"] > -(2**63) else counts["highest"] + 1).cast("bigint")
     node_count = max(counts["nodes"], 1)
     flows, size = _keep_counting(scratch, _flows(links, nodes, pool, node_count), flows=F.count("*"))
-    hot = skew.find_hot_keys(flows, "source", rows_per_task)
+    hot = skew.find_hot_keys(flows, "source", min_hot_rows)
     placement = ["source", "_salt"] if hot else ["source"]
     salted = skew.with_salt(flows, "source", hot, {}, is_left=True)
-    partitions = min(size["flows"] // rows_per_task + 1, shuffle_partitions(links.sparkSession))
+    partitions = min(size["flows"] // _LINKS_PER_PARTITION + 1, shuffle_partitions(links.sparkSession))
     placed = salted.repartition(partitions, *placement).sortWithinPartitions(*placement).persist()
 
     even_score = F.when(F.col("source") == pool, counts["dead_ends"]).otherwise(1) / node_count

@@ -1,7 +1,7 @@
 """Questions about time intervals, in epoch seconds, that stay parallel when one key owns most of them.
 
-Each operator first reduces its input to one row per key and second, and then works on one key's single day at a
-time. A window therefore never holds more than a day's seconds, or one row for each day of a key.
+The rows of such a key are first reduced to one per second, and then worked on one day at a time.
+A window therefore never holds more than a day's seconds, or one row for each day of a key.
 """
 
 from __future__ import annotations
@@ -10,40 +10,54 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.times import DAY, period_number
-from logloom.operators.skew import lookup_join
+from logloom.operators import skew
+from logloom.operators.aggregates import distinct_values
+from logloom.storage import Scratch
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, history: DataFrame, key: str, time: str, value: str, min_hot_rows: int = skew.MIN_HOT_ROWS
+) -> DataFrame:
     """Give each row the ``value`` of the latest ``history`` row with its key that is not after its time.
 
     Both inputs have ``key`` and ``time``. Among history rows of one time the greatest value wins. A row without a
-    key, a time or an earlier history row gets null.
+    key, a time or an earlier history row gets null. An ordinary key takes a single sort; hot ones go day by day.
     """
-    entries = history.select(key, time, F.struct(time, value).alias("_entry"))
-    asked = rows.select(key, time, F.lit(True).alias("_asked"))
-    seconds = (
-        entries.unionByName(asked, allowMissingColumns=True)
-        .dropna(subset=[key, time])
-        .groupBy(key, time)
-        .agg(F.max("_entry").alias("_entry"), F.max("_asked").alias("_asked"))
-        .withColumn("_day", period_number(time, DAY))
-    )
-    days = seconds.groupBy(key, "_day").agg(F.max("_entry").alias("_entry"), F.max("_asked").alias("_asked"))
-    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(*_BEFORE)
-    # What earlier days left behind joins each day as a row without a time, which sorts first.
-    carried = days.withColumn("_entry", F.max("_entry").over(earlier_days))
-    carried = carried.where(F.col("_asked") & F.col("_entry").isNotNull()).drop("_asked")
-    day_so_far = Window.partitionBy(key, "_day").orderBy(time).rowsBetween(*_SO_FAR)
-    answers = (
-        seconds.unionByName(carried, allowMissingColumns=True)
-        .withColumn("_entry", F.max("_entry").over(day_so_far))
-        .where(F.col("_asked") & F.col("_entry").isNotNull())
-        .select(key, time, f"_entry.{value}")
-    )
-    return lookup_join(rows, answers, [key, time]).select(*rows.columns, value)
+    entries = history.dropna(subset=[key, time]).select(key, time, F.struct(time, value).alias("_entry"))
+    hot = skew.find_hot_keys(rows.select(key).union(entries.select(key)), key, min_hot_rows)
+    if hot:
+        is_hot = F.coalesce(F.col(key).isin([found for found in hot if found is not None]), F.lit(False))
+        is_hot |= F.col(key).isNull()
+        ordinary = _latest_entry(rows.where(~is_hot), entries.where(~is_hot), [key], time)
+        answered = ordinary.unionByName(_latest_entry_by_day(rows.where(is_hot), entries.where(is_hot), key, time))
+    else:
+        answered = _latest_entry(rows, entries, [key], time)
+    return answered.select(*rows.columns, f"_entry.{value}")
+
+
+def _latest_entry(rows: DataFrame, entries: DataFrame, group: list[str], time: str) -> DataFrame:
+    """Sort rows and entries into one time line per group, and give each row the greatest ``_entry`` so far."""
+    is_row = F.col("_is_row")
+    time_line = rows.withColumn("_is_row", F.lit(True)).unionByName(entries, allowMissingColumns=True)
+    so_far = Window.partitionBy(*group).orderBy(time, is_row.asc_nulls_first()).rowsBetween(*_SO_FAR)
+    return time_line.withColumn("_entry", F.max("_entry").over(so_far)).where(is_row).drop("_is_row")
+
+
+def _latest_entry_by_day(rows: DataFrame, entries: DataFrame, key: str, time: str) -> DataFrame:
+    """Answer each distinct second that is asked about, and join the answers to the rows."""
+    day, latest = period_number(time, DAY), F.max("_entry").alias("_entry")
+    scratch = Scratch(rows.sparkSession)
+    asked = scratch.keep(distinct_values(rows, key, time)).withColumn("_day", day)
+    entries = scratch.keep(entries.groupBy(key, time).agg(latest)).withColumn("_day", day)
+
+    # What a day leaves behind holds from the next day on. It joins a day as an entry without a time, which sorts first.
+    left_behind = entries.groupBy(key, (F.col("_day") + 1).alias("_day")).agg(latest)
+    carried = _latest_entry(distinct_values(asked, key, "_day"), left_behind, [key], "_day")
+    answers = _latest_entry(asked, entries.unionByName(carried, allowMissingColumns=True), [key, "_day"], time)
+    return skew.lookup_join(rows, answers.drop("_day"), [key, time])
 
 
 def peak_overlap(intervals: DataFrame, key: str, start: str, stop: str) -> DataFrame:

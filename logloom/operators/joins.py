@@ -32,17 +32,17 @@ def join(
     left_key: str,
     right_key: str,
     how: str = "inner",
-    rows_per_task: int = skew.ROWS_PER_TASK,
+    min_hot_rows: int = skew.MIN_HOT_ROWS,
 ) -> DataFrame:
-    """Join two large inputs. A key with more than ``rows_per_task`` rows on either side is split among tasks."""
+    """Join two large inputs. A key that ``skew.find_hot_keys`` finds on either side is split among tasks."""
     how = join_type(how)
     if how == "anti":
         return _unmatched(left, right, left_key, right_key).unionByName(
             _unmatched(right, left, right_key, left_key), allowMissingColumns=True
         )
     # Adaptive execution can split both sides of an inner join, which spares the search for hot keys.
-    left_hot = {} if how == "inner" else skew.find_hot_keys(left, left_key, rows_per_task)
-    right_hot = {} if how == "inner" else skew.find_hot_keys(right, right_key, rows_per_task)
+    left_hot = {} if how == "inner" else skew.find_hot_keys(left, left_key, min_hot_rows)
+    right_hot = {} if how == "inner" else skew.find_hot_keys(right, right_key, min_hot_rows)
     if not left_hot and not right_hot:
         pairs = left.alias("l").join(right.alias("r"), _equal(left_key, right_key), how)
         return pairs.select(*_output(left, right, left_key, right_key))

@@ -38,15 +38,15 @@ def prepare_join(
     left_path: str,
     right_path: str,
     buckets: int = 10,
-    rows_per_task: int = skew.ROWS_PER_TASK,
+    min_hot_rows: int = skew.MIN_HOT_ROWS,
 ) -> None:
     """Store both inputs in new folders. A join runs one task per bucket, so choose ``buckets`` for the data."""
     spark = left.sparkSession
     if left.schema[left_key].dataType != right.schema[right_key].dataType:
         raise ValueError("both keys must have the same type, or equal values would land in different buckets")
     require_new(spark, left_path, right_path)
-    left_hot = skew.find_hot_keys(left, left_key, rows_per_task)
-    right_hot = skew.find_hot_keys(right, right_key, rows_per_task)
+    left_hot = skew.find_hot_keys(left, left_key, min_hot_rows, buckets)
+    right_hot = skew.find_hot_keys(right, right_key, min_hot_rows, buckets)
     pair = uuid.uuid4().hex
     _store(skew.with_salt(left, left_key, left_hot, right_hot, is_left=True), left_key, left_path, buckets, pair)
     _store(skew.with_salt(right, right_key, right_hot, left_hot, is_left=False), right_key, right_path, buckets, pair)

@@ -17,17 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.counters import Counters
+from logloom.operators.aggregates import with_totals
 from logloom.session import shuffle_partitions
 from logloom.storage import Scratch
 
 MAX_BROADCAST_BYTES = 128 << 20
-ROWS_PER_TASK = 250_000
+MIN_HOT_ROWS = 20_000
 
 # Beyond so many, a key holds under a thousandth of the rows and is joined like any other.
 MAX_HOT_KEYS = 1000
 
-_SAMPLES_PER_TASK = 100
-_SALTS_PER_PARTITION = 4
+_SAMPLES_PER_PART = 100
+_PARTS_PER_PARTITION = 4
 _ROW_OVERHEAD_BYTES = 32
 _ANY_NUMBER_OF_PARTITIONS = 1 << 30
 
@@ -79,17 +80,23 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, s
     return F.broadcast(table) if size <= max_bytes else _own_shuffle(table)
 
 
-def find_hot_keys(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> dict[Hashable, int]:
-    """The keys, null included, with more rows than one task should get, and into how many parts to split each.
+def find_hot_keys(
+    rows: DataFrame, key: str, min_hot_rows: int = MIN_HOT_ROWS, partitions: int | None = None
+) -> dict[Hashable, int]:
+    """The keys, null included, that would unbalance a shuffle, and into how many parts to split each.
 
-    The counts are estimated from a sample. They only decide where rows go, never which rows come out.
+    A part is a quarter of an average partition, but at least ``min_hot_rows``. The counts are estimated from a
+    sample. They only decide where rows go, never which rows come out.
     """
-    fraction = min(1.0, _SAMPLES_PER_TASK / rows_per_task)
-    sampled_per_task = fraction * rows_per_task
+    fraction = min(1.0, _SAMPLES_PER_PART / min_hot_rows)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-    hottest = counts.where(F.col("_rows") > sampled_per_task).orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS)
-    most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    return {value: min(math.ceil(count / sampled_per_task), most) for value, count in hottest.collect()}
+    hottest = with_totals(counts, _total=F.sum("_rows")).orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS)
+    all_parts = _PARTS_PER_PARTITION * (partitions or shuffle_partitions(rows.sparkSession))
+    parts = {
+        value: math.ceil(count / max(fraction * min_hot_rows, total / all_parts))
+        for value, count, total in hottest.collect()
+    }
+    return {value: count for value, count in parts.items() if count > 1}
 
 
 def with_salt(rows: DataFrame, key: str, own_hot: HotKeys, other_hot: HotKeys, is_left: bool) -> DataFrame:

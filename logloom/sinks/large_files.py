@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom import storage
@@ -31,7 +31,10 @@ def write_pieces(pieces: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def write_in_order(rows: DataFrame, order: Sequence[str], root: str) -> None:
-    """:func:`write_pieces` for unsorted rows, which ``order`` tells apart. A range sort makes the pieces."""
+def write_in_order(rows: DataFrame, order: Sequence[str], text: Column, root: str) -> None:
+    """:func:`write_pieces` for unsorted rows, which ``order`` tells apart.
+
+    A range sort makes the pieces. It reads its input twice, so ``text`` is computed only after it.
+    """
     ranges = rows.withColumn("place", F.struct(*order)).orderBy("file_path", "place")
-    write_pieces(ranges.withColumn("piece", F.spark_partition_id()), root)
+    write_pieces(ranges.withColumns({"piece": F.spark_partition_id(), "text": text}), root)

@@ -50,23 +50,26 @@ def _page_text(tag: Column, close: Column) -> Column:
     return F.concat_ws("", F.when(page_no == 1, opening), comments, F.when(page_no == F.col("page_count"), close))
 
 
-def _write_documents(ordinary: DataFrame, fragments: DataFrame | None, order: Sequence[str], path: str) -> None:
-    """``order`` starts with the document. The ordinary ones come last, since that write marks the folder complete."""
-    spark = ordinary.sparkSession
-    require_new(spark, path)
-    if fragments is not None:
-        part = F.pmod(F.xxhash64(order[0]), F.lit(spark.sparkContext.defaultParallelism))
-        write_in_order(fragments.withColumn("file_path", F.format_string("part-large-%05d.txt", part)), order, path)
-    ordinary.select("text").write.mode("append").text(path)
+def _write_fragments(rows: DataFrame, order: Sequence[str], text: Column, path: str) -> None:
+    """``order`` starts with the document. Documents are dealt out to files, and a file's fragments are appended."""
+    part = F.pmod(F.xxhash64(order[0]), F.lit(rows.sparkSession.sparkContext.defaultParallelism))
+    write_in_order(rows.withColumn("file_path", F.format_string("part-large-%05d.txt", part)), order, text, path)
+
+
+def _write_ordinary(rows: DataFrame, document: Column, path: str) -> None:
+    """This comes after any fragments, since it marks the folder as complete."""
+    rows.select(document).write.mode("append").text(path)
 
 
 def write_post_documents(pages: DataFrame, path: str) -> None:
     """From ``forum.with_comments``: each post as one ``post`` element, with a child named ``comments`` for each."""
-    texts = pages.withColumn("text", _page_text(F.lit("post"), closing_tag("post")))
-    line_end = F.when(F.col("page_no") == F.col("page_count"), "\n")
-    large = texts.where(F.col("page_count") > 1).withColumn("text", F.concat_ws("", "text", line_end))
-    ordinary = texts.where(F.col("page_count") == 1)
-    _write_documents(ordinary, None if large.isEmpty() else large, ["post_id", "page_no"], path)
+    require_new(pages.sparkSession, path)
+    text = _page_text(F.lit("post"), closing_tag("post"))
+    large = pages.where(F.col("page_count") > 1)
+    if not large.isEmpty():
+        line_end = F.when(F.col("page_no") == F.col("page_count"), "\n")
+        _write_fragments(large, ["post_id", "page_no"], F.concat_ws("", text, line_end), path)
+    _write_ordinary(pages.where(F.col("page_count") == 1), text, path)
 
 
 def write_thread_documents(pages: DataFrame, path: str, max_elements: int = PAGE_SIZE) -> None:
@@ -74,25 +77,25 @@ def write_thread_documents(pages: DataFrame, path: str, max_elements: int = PAGE
 
     A thread with more than ``max_elements`` posts and comments is written in fragments.
     """
+    require_new(pages.sparkSession, path)
     section = F.when(is_question(), _QUESTION).otherwise(_ANSWERS)
     members = pages.withColumns({"thread": thread_id(), "section": section}).dropna(subset="thread")
-    has_question = (F.min("section") == _QUESTION).alias("has_question")
-    sizes = members.groupBy("thread").agg(F.sum(F.size("comments") + 1).alias("size"), has_question)
-    large = sizes.where(F.col("size") > max_elements)
-
     order = ["thread", "section", "post_id", "page_no"]
     tag = F.when(is_question(), "post").otherwise("answers")
     text = _page_text(tag, F.when(~is_question(), closing_tag("answers")))
-    fragments, large_fragments = members.select(*order, text.alias("text")), None
+    has_question = (F.min("section") == _QUESTION).alias("has_question")
+
+    sizes = members.groupBy("thread").agg(F.sum(F.size("comments.comment_id") + 1).alias("size"), has_question)
+    large = sizes.where(F.col("size") > max_elements)
     if not large.isEmpty():
         large = broadcast_if_small(large, store=True)
         asked = large.where("has_question").select("thread")
-        ends = asked.withColumns({"section": F.lit(_END), "text": F.concat(closing_tag("post"), F.lit("\n"))})
-        large_fragments = fragments.join(asked, "thread", "left_semi").unionByName(ends, allowMissingColumns=True)
-        fragments = fragments.join(large, "thread", "left_anti")
-
-    in_order = F.sort_array(F.collect_list(F.struct(*order[1:], "text")))["text"]
-    documents = fragments.groupBy("thread").agg(
-        F.concat_ws("", in_order, closing_tag("post")).alias("text"), has_question
-    )
-    _write_documents(documents.where("has_question"), large_fragments, order, path)
+        ends = asked.withColumn("section", F.lit(_END))
+        fragments = members.join(asked, "thread", "left_semi").unionByName(ends, allowMissingColumns=True)
+        end = F.concat(closing_tag("post"), F.lit("\n"))
+        _write_fragments(fragments, order, F.when(F.col("section") == _END, end).otherwise(text), path)
+        members = members.join(large, "thread", "left_anti")
+
+    rendered = members.select("thread", "section", F.struct(*order[1:], text.alias("text")).alias("fragment"))
+    threads = rendered.groupBy("thread").agg(F.sort_array(F.collect_list("fragment")).alias("fragments"), has_question)
+    _write_ordinary(threads.where("has_question"), F.concat_ws("", "fragments.text", closing_tag("post")), path)

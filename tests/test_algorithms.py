@@ -29,7 +29,8 @@ def random_spans(count=150):
     return [(key, start * STEP, (start + draw.choice([1, 1, 2, 9])) * STEP) for key, start in starts]
 
 
-def test_as_of_join(spark):
+@pytest.mark.parametrize("min_hot_rows", [10, 100, 1000], ids=["all keys hot", "one key hot", "no key hot"])
+def test_as_of_join(spark, min_hot_rows):
     draw = random.Random(1)
     times = [None, *range(-60 * STEP, 60 * STEP, STEP)]
     rows = [(draw.choice(["a", "a", "b", "c", None]), draw.choice(times)) for _ in range(300)]
@@ -40,7 +41,8 @@ def test_as_of_join(spark):
         return max(known, default=(None, None))[1]
 
     inputs = table(spark, rows, "k string, t long"), table(spark, history, "k string, t long, v int")
-    assert_same_rows(intervals.as_of_join(*inputs, "k", "t", "v"), [(*row, latest(*row)) for row in rows])
+    joined = intervals.as_of_join(*inputs, "k", "t", "v", min_hot_rows)
+    assert_same_rows(joined, [(*row, latest(*row)) for row in rows])
 
 
 def test_peak_overlap(spark):
@@ -94,7 +96,7 @@ def test_page_rank_with_dead_ends_and_a_salted_source(spark):
     for _ in range(6):
         scores = {b: 0.15 / len(nodes) + 0.85 * sum(scores[a] * share[a, b] for a in nodes) for b in nodes}
     links = table(spark, [(*pair, weight) for pair, weight in weights.items()], "source long, target long, weight long")
-    assert_same_rows(graphs.page_rank(links, iterations=6, rows_per_task=8), scores.items())
+    assert_same_rows(graphs.page_rank(links, iterations=6, min_hot_rows=8), scores.items())
 
 
 def test_pages_of_one_parent_are_built_by_many_tasks(spark):

@@ -54,7 +54,7 @@ def left_keys(sides, tmp_path_factory):
 
 @pytest.mark.parametrize("how", joins.JOIN_TYPES)
 def test_salted_join(sides, no_broadcast, how):
-    assert_same_rows(joins.join(*sides, how.upper(), rows_per_task=4), nested_loop(how))
+    assert_same_rows(joins.join(*sides, how.upper(), min_hot_rows=4), nested_loop(how))
 
 
 @pytest.mark.parametrize("how", joins.JOIN_TYPES)
@@ -71,7 +71,7 @@ def test_unknown_join_types_and_clashing_names_are_refused(sides):
 
 def test_prepared_inputs_join_without_a_shuffle(spark, sides, tmp_path):
     paths = str(tmp_path / "left's"), str(tmp_path / "right side")
-    prepare_join(*sides, *paths, buckets=3, rows_per_task=4)
+    prepare_join(*sides, *paths, buckets=3, min_hot_rows=4)
     for how in ("inner", "fullouter"):
         joined = join_prepared(spark.newSession(), *paths, how)
         assert_same_rows(joined, nested_loop(how))
@@ -81,7 +81,7 @@ def test_prepared_inputs_join_without_a_shuffle(spark, sides, tmp_path):
 
 def test_salt_splits_even_exact_copies_evenly(spark):
     rows = spark.range(90_000, numPartitions=60).selectExpr("if(id % 3 > 0, id, -1) AS k")
-    hot = skew.find_hot_keys(rows, "k", rows_per_task=5000)
+    hot = skew.find_hot_keys(rows, "k", min_hot_rows=5000)
     assert list(hot) == [-1] and 5 <= hot[-1] <= 8
     sizes = skew.with_salt(rows, "k", hot, {}, is_left=True).where("k = -1").groupBy("_salt").count().collect()
     assert len(sizes) == hot[-1] and max(size for _, size in sizes) <= 10_000

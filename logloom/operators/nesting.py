@@ -22,7 +22,9 @@ def _as_entries(children: DataFrame, key: str, parent_key: str) -> DataFrame:
 
 def _with_lists(parents: DataFrame, entries: DataFrame, key: str, name: str) -> DataFrame:
     lists = entries.groupBy(key).agg(F.sort_array(F.collect_list("_child")).alias(name))
-    return parents.join(lists, key, "left").select(*parents.columns, F.coalesce(name, F.array()).alias(name))
+    # The lists already lie by key, and unpack to many times their shuffled size, so they are never worth broadcasting.
+    nested = parents.join(lists.hint("merge"), key, "left")
+    return nested.select(*parents.columns, F.coalesce(name, F.array()).alias(name))
 
 
 def nest_children(parents: DataFrame, children: DataFrame, key: str, parent_key: str, name: str) -> DataFrame:

@@ -72,7 +72,7 @@ _LOGGED_EVENTS = f"""(
         {sql.integer(_value("Acct-Input-Octets"))} AS input_octets,
         {sql.integer(_value("Acct-Output-Octets"))} AS output_octets,
         {_value("Acct-Session-Id")} AS session_id
-    FROM ({ACCOUNTING_RECORDS_SQL})
+    FROM ({ACCOUNTING_RECORDS_SQL}) WHERE replace(record_text, chr(10), '') <> ''
 )"""
 ACCOUNTING_INGEST_SQL = f"SELECT * EXCLUDE (record_no) FROM {_LOGGED_EVENTS}"
 

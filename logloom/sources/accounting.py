@@ -59,5 +59,6 @@ def parse_accounting_records(records: DataFrame) -> DataFrame:
 
 
 def read_accounting_log(spark: SparkSession, path: str) -> DataFrame:
-    """The events of all logs below ``path``. ``FILE_ORDER`` sorts them as they were written."""
-    return parse_accounting_records(read_pattern_records(spark, path, HEADER_PATTERN))
+    """One event per record with a non-empty line in the logs below ``path``. ``FILE_ORDER`` sorts them."""
+    records = read_pattern_records(spark, path, HEADER_PATTERN)
+    return parse_accounting_records(records.where(F.ltrim("record", F.lit("\n")) != ""))

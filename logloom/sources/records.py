@@ -122,10 +122,11 @@ def _sew_records(spark: SparkSession, path: str, delimiter: str, choice: FileCho
     inner, seams = _cut(pieces, delimiter, 0)
 
     # The scan hides whether a file ends with the glue; its size tells, give or take a byte order mark.
-    # The size of a bzip2 file does not, so that is taken to end as text does, with a line feed.
+    # The size of a bzip2 file does not. That is taken to end as such files do: with a delimiter or a line feed.
     whole_file = Window.partitionBy("file")
     unread = F.col("file_size") - F.sum("size").over(whole_file)
-    ends_with_glue = F.when(F.col("file").endswith(".bz2"), glue == "\n").otherwise(unread.isin(0, 3))
+    presumably = F.lit(glue == "\n") | F.col("text").endswith(glue) | F.col("text").endswith(delimiter[:-1])
+    ends_with_glue = F.when(F.col("file").endswith(".bz2"), presumably).otherwise(unread.isin(0, 3))
     is_last = F.col("block") == F.max("block").over(whole_file)
     text = F.concat(
         F.substr("text", F.when(F.col("block") == _FILE_START, 2).otherwise(1)),

@@ -84,6 +84,12 @@ def test_session_report_from_the_command_line_and_again_for_a_target(spark, raw,
     assert outcome.counters == {"start_events": 0, "stop_events": 0} and written_lines(out) == []
 
 
+def test_a_record_of_only_empty_lines_is_no_event(spark, raw, out):
+    header = ACCOUNTING_LOG.splitlines()[0]
+    outcome = accounting.ingest_accounting(spark, raw(f"\n\n{header}\n\n\n\n{header}\n\n \n{ACCOUNTING_LOG}"), out)
+    assert outcome.counters == {"events": 4, "unknown_status": 1}
+
+
 def test_a_corrupt_duration_does_not_stop_the_report(spark, raw, out):
     logs = raw(ACCOUNTING_LOG.replace("290", str(2**62)))
     accounting.report_sessions(spark, logs, out, 0, "555 0100", *JANUARY)

@@ -43,6 +43,7 @@ def tiny_batches(spark):
 def test_delimited_records_and_offsets_do_not_depend_on_blocks(spark, tmp_path, tiny_blocks, tiny_batches, delimiter):
     texts = random_texts([*delimiter, delimiter, delimiter, "a", "\xe9", "\n", "a long stretch without any cut " * 2])
     texts |= {"run": delimiter[0] * 201, "whole.gz": f"a{delimiter * 2}b", "split.bz2": f"a{delimiter * 2}b\n"}
+    texts |= {"closed.bz2": f"a{delimiter}b{delimiter}"}
     expected = []
     for name, text in texts.items():
         pieces = text.split(delimiter)

@@ -57,7 +57,7 @@ def _latest_entry_by_day(rows: DataFrame, entries: DataFrame, key: str, time: st
     left_behind = entries.groupBy(key, (F.col("_day") + 1).alias("_day")).agg(latest)
     carried = _latest_entry(distinct_values(asked, key, "_day"), left_behind, [key], "_day")
     answers = _latest_entry(asked, entries.unionByName(carried, allowMissingColumns=True), [key, "_day"], time)
-    return skew.lookup_join(rows, answers.drop("_day"), [key, time])
+    return rows.join(skew.broadcast_if_small(answers.drop("_day"), store=True), [key, time], "left")
 
 
 def peak_overlap(intervals: DataFrame, key: str, start: str, stop: str) -> DataFrame:

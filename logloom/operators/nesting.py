@@ -54,7 +54,7 @@ def nest_in_pages(
     busy = broadcast_if_small(busy, store=True)
     short = _with_lists(one_page.join(busy, key, "left_anti"), entries.join(busy, key, "left_anti"), key, name)
     pages = _pages(entries.join(busy, key, "left_semi"), key, name, page_size)
-    long = lookup_join(pages, parents.join(busy, key, "left_semi"), key, "inner")
+    long = pages.join(broadcast_if_small(parents.join(busy, key, "left_semi"), store=True), key)
     return short.unionByName(long).select(*one_page.columns, name)
 
 
@@ -64,11 +64,10 @@ def _pages(entries: DataFrame, key: str, name: str, page_size: int) -> DataFrame
         F.min("_number").alias("_first"), F.ceil(F.count("*") / page_size).alias("page_count")
     )
     page_no = F.floor((F.col("_number") - F.col("_first")) / page_size) + 1
-    return (
-        lookup_join(numbered, spans, key, "inner")
-        .groupBy(key, page_no.alias("page_no"), "page_count")
-        .agg(F.sort_array(F.collect_list("_child")).alias(name))
-    )
+    # Grouping by one struct keeps Spark from reusing the join's partitions, which hold a parent's children together.
+    page = F.struct(key, page_no.alias("page_no"), "page_count").alias("_page")
+    pages = numbered.join(broadcast_if_small(spans), key).groupBy(page)
+    return pages.agg(F.sort_array(F.collect_list("_child")).alias(name)).select("_page.*", name)
 
 
 def merge_pages(pages: DataFrame, name: str) -> DataFrame:

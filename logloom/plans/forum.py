@@ -280,3 +280,11 @@ def question_tag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every question and watched tag, the probability that a model learned from tagged questions gives it."""
     work = Workspace(spark, data_dir)
     return jobs.train_tag_model(spark, work.input("forum_posts"), work.folder("model")).rows
+
+
+def untagged_question_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questions without tags in each tag's folder, after the stored model has routed them by their text."""
+    work = Workspace(spark, data_dir)
+    posts, model = work.input("forum_posts"), work.folder("model")
+    jobs.train_tag_model(spark, posts, model)
+    return jobs.route_untagged(spark, posts, model, work.folder()).rows.select("bin_name", "post_id", "probability")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so streams in several threads must start one by one.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -57,7 +61,7 @@ class StreamRun:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         pace = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
-        with configured(spark, settings):
+        with _STARTING, configured(spark, settings):
             query = writer.option("checkpointLocation", self.checkpoint_path).trigger(**pace).start()
         try:
             query.awaitTermination()

@@ -147,6 +147,14 @@ def test_tag_model_ranks_held_out_questions_well(spark, data_root):
         assert (tagged[:, None] > others).mean() >= 0.85
 
 
+def test_untagged_questions_go_where_the_model_finds_them_likely(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    scored = forum.question_tag_model(spark, folder).collect()
+    likely = [row for row in scored if row.data_split == "untagged" and row.probability >= 0.5]
+    expected = in_order((f"{row.tag}-tag", row.post_id, row.probability) for row in likely)
+    assert expected and rows_of(forum.untagged_question_routes(spark, folder)) == expected
+
+
 def test_random_comments_are_uniform_and_repeatable(spark, sample_dir):
     ((users,),) = select(sample_dir, "SELECT count(*) FROM forum_users")
     words = {word for (word,) in select(sample_dir, "FROM watch_words") if word and " " not in word}

@@ -1,7 +1,12 @@
-"""Each ready-made query against the SQL that states its result."""
+"""Each ready-made query against the SQL that states its result.
+
+On small tables a query mostly waits for planning, so a few are checked side by side, each in a session of its own.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,36 +15,50 @@ from logloom.plans.catalog import QUERIES, sql_for
 from logloom.session import configured
 from tests.support import assert_matches_sql
 
+SETTINGS = {
+    "awkward rows": {"spark.sql.session.timeZone": "America/New_York"},
+    "small blocks": {
+        "spark.sql.files.maxPartitionBytes": "3001",
+        "spark.sql.files.maxPartitionNum": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    },
+    "empty tables": {},
+}
 STATED = [name for name, query in QUERIES.items() if sql_for(query)]
+CASES = [
+    *[pytest.param("awkward rows", name) for name in STATED],
+    *[pytest.param("small blocks", name, marks=pytest.mark.exhaustive) for name in STATED],
+    *[pytest.param("empty tables", name, marks=pytest.mark.exhaustive) for name in QUERIES],
+]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(data_root, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+def folders(data_root, awkward_dir, tmp_path_factory):
+    empty = tmp_path_factory.mktemp("empty")
     for name in schemas.TABLES:
-        pq.write_table(pq.read_table(data_root / "sf0.001" / f"{name}.parquet")[:0], folder / f"{name}.parquet")
-    return str(folder)
+        pq.write_table(pq.read_table(data_root / "sf0.001" / f"{name}.parquet")[:0], empty / f"{name}.parquet")
+    return {"awkward rows": awkward_dir, "small blocks": str(data_root / "sf0.01"), "empty tables": str(empty)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_rows_in_a_zone_with_summer_time(spark, awkward_dir, name):
-    with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_for(QUERIES[name]), awkward_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, folders):
+    """A running check for each selected case."""
 
+    def check(case, name):
+        session, query = spark.newSession(), QUERIES[name]
+        with configured(session, SETTINGS[case]):
+            result = query(session, folders[case])
+            if name in STATED:
+                assert_matches_sql(result, sql_for(query), folders[case])
+            else:
+                assert result.collect() == []
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATED)
-def test_larger_tables_in_small_blocks_without_broadcasts(spark, data_root, no_broadcast, name):
-    folder = str(data_root / "sf0.01")
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3001", "spark.sql.files.maxPartitionNum": "8"}):
-        assert_matches_sql(QUERIES[name](spark, folder), sql_for(QUERIES[name]), folder)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(chosen["case"], chosen["name"]): pool.submit(check, **chosen) for chosen in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, sql_for(QUERIES[name]), empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("case", "name"), CASES)
+def test_query(checks, case, name):
+    checks[case, name].result()

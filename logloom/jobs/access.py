@@ -28,6 +28,7 @@ from logloom.sources.delimited import parse_access_lines, parse_csv, verdict
 from logloom.sources.files import FILE_ORDER
 from logloom.sources.lines import read_lines, scan_text
 from logloom.sources.sequence_files import read_sequence_file
+from logloom.storage import scratch_scope
 
 
 def ingest_access(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
@@ -145,6 +146,7 @@ def report_peak_load(spark: SparkSession, input_path: str, output_path: str) ->
     return Outcome(write_csv(access.peak_load(read_access(spark, input_path)), output_path))
 
 
+@scratch_scope()
 def group_by_shared_address(spark: SparkSession, input_path: str, output_path: str, max_sharers: int = 20) -> Outcome:
     """Store the groups of subscribers who are linked by shared addresses. One with more sharers links nobody."""
     return Outcome(write_table(access.address_groups(read_access(spark, input_path), max_sharers), output_path))

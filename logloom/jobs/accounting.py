@@ -15,12 +15,14 @@ from logloom.sinks.text import write_csv
 from logloom.sources.accounting import read_accounting_log, with_standard_status
 from logloom.sources.datasets import read_access, read_accounting_events
 from logloom.sources.files import FILE_ORDER
+from logloom.storage import scratch_scope
 
 
 def _events(spark: SparkSession, path: str) -> DataFrame:
     return with_standard_status(read_accounting_events(spark, path))
 
 
+@scratch_scope()
 def report_sessions(
     spark: SparkSession, input_path: str, output_path: str, target_type: int, target: str, start: str, end: str
 ) -> Outcome:
@@ -39,6 +41,7 @@ def report_sessions(
     return Outcome(write_csv(report, output_path, null="NA", replace=True), counters.read())
 
 
+@scratch_scope()
 def ingest_accounting(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
     """Load raw accounting logs into a Parquet table of typed events, each with its place in the files."""
     counters = Counters(events=F.count("*"), unknown_status=F.count_if(sessions.has_status("UNKNOWN")))
@@ -67,6 +70,7 @@ def audit_sessions(spark: SparkSession, events_path: str, output_path: str) -> O
     return Outcome(audited, report=count_by(audited, "outcome", "outcome", "sessions"))
 
 
+@scratch_scope()
 def attribute_accesses(spark: SparkSession, access_path: str, events_path: str, output_path: str) -> Outcome:
     """Store for every access the session and subscriber number that held its address at that moment."""
     paired = sessions.pair_sessions(_events(spark, events_path))

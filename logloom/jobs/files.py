@@ -16,6 +16,7 @@ from logloom.sources import records
 from logloom.sources.files import FileChoice
 from logloom.sources.lines import read_lines, scan_text
 from logloom.sources.sequence_files import read_sequence_file
+from logloom.storage import scratch_scope
 
 
 def grep(
@@ -51,11 +52,13 @@ def count_tokens(spark: SparkSession, input_path: str, output_path: str, separat
     return Outcome(read_lines(spark, output_path).select(token, count.cast("bigint")).toDF(*counts.columns))
 
 
+@scratch_scope()
 def list_offsets(spark: SparkSession, input_path: str, output_path: str, delimiter: str = "\n") -> Outcome:
     """Write each record with its file and the byte offset at which it starts, tab-separated and quoted if needed."""
     return Outcome(write_csv(records.read_with_offsets(spark, input_path, delimiter), output_path, separator="\t"))
 
 
+@scratch_scope()
 def split_records(spark: SparkSession, input_path: str, output_path: str, header_pattern: str) -> Outcome:
     """Cut files into numbered multi-line records at the lines that match a pattern, and store them as Parquet."""
     found = records.read_pattern_records(spark, input_path, header_pattern, numbered=True)
@@ -64,6 +67,7 @@ def split_records(spark: SparkSession, input_path: str, output_path: str, header
     return Outcome(write_table(counted, output_path))
 
 
+@scratch_scope()
 def split_at_delimiter(spark: SparkSession, input_path: str, output_path: str, delimiter: str) -> Outcome:
     """Cut files into records at a literal delimiter, and store them as Parquet with their places in the files."""
     return Outcome(write_table(records.read_delimited_records(spark, input_path, delimiter), output_path))

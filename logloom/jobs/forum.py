@@ -17,7 +17,7 @@ from logloom.sinks.bins import write_bins
 from logloom.sinks.loads import read_loads, write_load
 from logloom.sinks.text import write_csv
 from logloom.sources.datasets import read_forum
-from logloom.storage import Scratch
+from logloom.storage import Scratch, scratch_scope
 
 
 def _binned(rows: DataFrame, bin_column: str, output_path: str, tab_separated: bool = False) -> Outcome:
@@ -70,6 +70,7 @@ def count_posts(spark: SparkSession, input_path: str, output_path: str) -> Outco
     return Outcome(write_csv(forum.post_counts(read_forum(spark, input_path, "posts")), output_path, separator="\t"))
 
 
+@scratch_scope()
 def trace_replies(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
     """Store for every post the question that it leads up to through replies to replies, if there is one."""
     return Outcome(write_table(forum.question_roots(read_forum(spark, input_path, "posts")), output_path))
@@ -84,6 +85,7 @@ def summarize_tags(
     return Outcome(write_table(forum.activity_by_tag(posts, comments, users), output_path))
 
 
+@scratch_scope()
 def rank_users(spark: SparkSession, posts_path: str, comments_path: str, users_path: str, output_path: str) -> Outcome:
     """Store each user's rank by the attention that their posts draw from other well-noticed users."""
     posts, users = _posts_and_users(spark, posts_path, users_path)

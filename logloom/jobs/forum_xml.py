@@ -23,7 +23,7 @@ from logloom.sources.files import FILE_ORDER
 from logloom.sources.generator import generate_comments
 from logloom.sources.lines import read_lines
 from logloom.sources.xml_rows import parse_forum_feed, with_attributes
-from logloom.storage import Scratch
+from logloom.storage import Scratch, scratch_scope
 
 _COMMENT_ATTRIBUTES = schemas.FORUM_ATTRIBUTES["comments"]
 _DATE_COLUMNS = ("last_access_date", "creation_date")
@@ -98,6 +98,7 @@ def write_random_comments(
     return Outcome(comments)
 
 
+@scratch_scope()
 def nest_comments(
     spark: SparkSession, posts_path: str, comments_path: str, output_path: str, page_size: int = PAGE_SIZE
 ) -> Outcome:
@@ -111,6 +112,7 @@ def nest_comments(
     return Outcome(pages)
 
 
+@scratch_scope()
 def build_threads(
     spark: SparkSession,
     posts_path: str,

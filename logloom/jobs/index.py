@@ -14,6 +14,7 @@ from logloom.operators.filters import lookup_lines
 from logloom.operators.index import FieldIndex
 from logloom.sinks.text import write_csv, write_lines
 from logloom.sources.lines import read_lines
+from logloom.storage import scratch_scope
 
 
 def _folders_for(spark: SparkSession, output_path: str, *values: str) -> list[str]:
@@ -28,6 +29,7 @@ def _write_hits(lines: DataFrame, output_path: str, value: str) -> Outcome:
     return Outcome(read_lines(spark, folder).select("line"), {"folder": folder})
 
 
+@scratch_scope()
 def rebuild_index(
     spark: SparkSession,
     data_path: str,
@@ -44,6 +46,7 @@ def rebuild_index(
     return Outcome(index.entries(), {"obsolete_folders": index.obsolete_folders()})
 
 
+@scratch_scope()
 def refresh_index(spark: SparkSession, data_path: str, index_path: str) -> Outcome:
     """Bring an index up to date, reading only the files that are new or have changed.
 

@@ -15,8 +15,10 @@ from logloom.sinks import write_table
 from logloom.sinks.bins import write_modulo_buckets
 from logloom.sinks.text import write_csv
 from logloom.sources.datasets import read_access, read_forum, read_subscribers
+from logloom.storage import scratch_scope
 
 
+@scratch_scope()
 def join_by_address(
     spark: SparkSession, subscribers_path: str, access_path: str, output_path: str, join_type: str, address: str
 ) -> Outcome:
@@ -30,6 +32,7 @@ def join_by_address(
     return Outcome(write_csv(joined, output_path))
 
 
+@scratch_scope()
 def join_born_before(
     spark: SparkSession,
     subscribers_path: str,
@@ -53,6 +56,7 @@ def join_born_before(
     return Outcome(write_csv(joined, output_path), {"bit_count": ids.bit_count, "hash_count": ids.hash_count})
 
 
+@scratch_scope()
 def enrich_access(
     spark: SparkSession, subscribers_path: str, access_path: str, output_path: str, join_type: str
 ) -> Outcome:
@@ -65,6 +69,7 @@ def enrich_access(
     return Outcome(write_csv(enriched, output_path))
 
 
+@scratch_scope()
 def co_partition(
     spark: SparkSession,
     subscribers_path: str,

@@ -11,6 +11,7 @@ from logloom.plans.catalog import QUERIES
 from logloom.sinks import require_new, write_table
 from logloom.sinks.keyed_table import KeyedTable
 from logloom.sources import archive
+from logloom.storage import scratch_scope
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> Outcome:
@@ -28,6 +29,7 @@ def compact_table(spark: SparkSession, table_path: str) -> Outcome:
     return Outcome(table.read(), {"obsolete_folders": obsolete})
 
 
+@scratch_scope()
 def archive_files(
     spark: SparkSession, input_path: str, feed: str, listing_path: str, lines_path: str, first_id: int = 1
 ) -> Outcome:

@@ -94,7 +94,7 @@ def find_hot_keys(
     all_parts = _PARTS_PER_PARTITION * (partitions or shuffle_partitions(rows.sparkSession))
     parts = {
         value: math.ceil(count / max(fraction * min_hot_rows, total / all_parts))
-        for value, count, total in hottest.collect()
+        for value, count, total in map(dict.values, hottest.toArrow().to_pylist())
     }
     return {value: count for value, count in parts.items() if count > 1}
 

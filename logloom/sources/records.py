@@ -69,9 +69,7 @@ def _fragment(block: Column, position: Column, text: Column, size: Column) -> Co
     return F.struct(block.alias("block"), position.alias("position"), text.alias("text"), size.alias("size"))
 
 
-def read_pattern_records(
-    spark: SparkSession, path: str, header_pattern: str, numbered: bool = False
-) -> DataFrame:
+def read_pattern_records(spark: SparkSession, path: str, header_pattern: str, numbered: bool = False) -> DataFrame:
     """The lines between header lines, joined by line feeds into a ``record``; ``FILE_ORDER`` sorts them.
 
     A header is a line that wholly matches the pattern. Headers and empty records are dropped; the lines before a

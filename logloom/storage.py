@@ -9,7 +9,9 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from itertools import count, takewhile
 from typing import Any
 
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path in its fully qualified form."""
@@ -155,7 +159,8 @@ def _scratch_parent(spark: SparkSession) -> str:
 class Scratch:
     """A new, private folder under ``spark.checkpoint.dir`` for intermediate data.
 
-    The folder is removed when the application ends, or earlier, at the end of a ``with`` block.
+    The folder is removed when the application ends, or earlier: at the end of its own ``with`` block, or of the
+    :func:`scratch_scope` that it was made in.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -167,6 +172,8 @@ class Scratch:
         self._numbers = count()
         self._kept: list[tuple[DataFrame, str]] = []
         self.root = self._location.toString()
+        if scope := _SCOPE.get():
+            scope.enter_context(self)
 
     def path(self, name: str) -> str:
         """A path inside the folder that has not been handed out before."""
@@ -193,3 +200,14 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all scratch space that is made inside, even after a failure. Also works as a decorator.
+
+    It suits work whose result is written elsewhere, since DataFrames that read the scratch space end with it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield

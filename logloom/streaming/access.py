@@ -23,7 +23,7 @@ def stream_access_files(spark: SparkSession, landing_path: str, table_path: str,
     """
     lines = run.read_lines(spark, landing_path).withColumn("digest", F.unhex(F.sha2("line", 256)))
     judged = parse_access_lines(first_deliveries(lines, "digest").drop("digest")).withColumn("verdict", verdict())
-    run.write(spark, judged.writeStream.format("parquet").partitionBy("verdict").option("path", table_path))
+    run.write(spark, judged.writeStream.format("parquet").partitionBy("verdict").option("path", table_path), table_path)
     return Outcome(spark.read.schema(judged.schema).parquet(table_path).drop("verdict"))
 
 
@@ -47,5 +47,5 @@ def watch_address(
         def append(batch: DataFrame, batch_id: int) -> None:
             write_load(access.with_subscriber(batch, subscribers), table_path, f"batch-{batch_id}")
 
-        run.write(spark, accesses.writeStream.foreachBatch(append))
+        run.write(spark, accesses.writeStream.foreachBatch(append), table_path)
         return Outcome(read_loads(spark, table_path, access.with_subscriber(accesses, subscribers).schema))

@@ -63,7 +63,7 @@ def alert_open_sessions(
         .withColumn("deadline", F.unix_micros("opened_at") + patience_hours * HOUR * 1_000_000)
     )
     raise_alerts = partial(_raise_alerts, table_path=table_path, waiting_path=f"{run.checkpoint_path}/waiting")
-    run.write(spark, progress.writeStream.outputMode("update").foreachBatch(raise_alerts))
+    run.write(spark, progress.writeStream.outputMode("update").foreachBatch(raise_alerts), table_path)
     return Outcome(read_loads(spark, table_path, progress.select(*ALERT_COLUMNS).schema))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from logloom import storage
 from logloom.session import configured
 from logloom.sinks.keyed_table import KeyedTable
 from logloom.tasks import blocks
@@ -55,8 +56,10 @@ class StreamRun:
         """The rows of the Parquet files that land below ``path``."""
         return self._reader(spark).schema(schema).parquet(path)
 
-    def write(self, spark: SparkSession, writer: DataStreamWriter) -> None:
-        """Run a stream, and raise whatever makes it fail."""
+    def write(self, spark: SparkSession, writer: DataStreamWriter, table_path: str) -> None:
+        """Run a stream that writes the table at ``table_path``, and raise whatever makes it fail."""
+        if storage.first_data_file(spark, table_path) and not storage.exists(spark, f"{self.checkpoint_path}/offsets"):
+            raise FileExistsError(f"{table_path} has rows that a stream with a new checkpoint would write again")
         settings = dict(_STATE_SETTINGS)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
@@ -79,7 +82,7 @@ class StreamRun:
             if (batch_id + 1) % self.compact_every == 0:
                 table.compact()
 
-        self.write(table.spark, aggregates.writeStream.outputMode("update").foreachBatch(store))
+        self.write(table.spark, aggregates.writeStream.outputMode("update").foreachBatch(store), table_path)
         return table.read()
 
 

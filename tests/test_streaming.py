@@ -126,6 +126,8 @@ def test_sms_counts_are_published_after_each_batch(spark, site):
     site.land("3;1;a;b;6\n3;1;a;b;6\n4;1;a;b;0\n")
     counts = calls.stream_sms_counts(spark, site.landing, site.table, site.run).rows
     assert rows_of(counts) == [("0", 1, 0.25), ("6", 3, 0.75)]
+    with pytest.raises(FileExistsError, match="new checkpoint"):
+        calls.stream_sms_counts(spark, site.landing, site.table, StreamRun(f"{site.run.checkpoint_path}-new"))
 
 
 def test_a_comment_delivered_again_after_a_restart_counts_once(spark, site):

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from logloom import storage
-from logloom.jobs import files
+from logloom.jobs import files, tables
 from logloom.session import configured
 from logloom.sinks.keyed_table import KeyedTable
 from logloom.sinks.text import write_csv, write_key_value_text, write_sequence_file
@@ -36,7 +36,7 @@ def test_keyed_table_through_upserts_a_crash_and_a_compaction(spark, tmp_path):
     # What a load that died before its end leaves behind.
     write_files(tmp_path, {"changes/version-0000000003/part-0.parquet": "half"})
     assert_same_rows(KeyedTable.open(spark, str(tmp_path)).read(), expected)
-    assert len(table.compact()) == 3
+    assert len(tables.compact_table(spark, str(tmp_path)).counters["obsolete_folders"]) == 3
     table.upsert(pairs(spark, (4, "g")))
     assert_same_rows(table.read(), [*expected, (4, "g")])
     with pytest.raises(ValueError):
@@ -89,6 +89,10 @@ def test_scratch_space_lies_in_the_shared_folder_and_cleans_only_itself(spark, t
         scratch.release(but=kept)
         assert folder.parent == tmp_path and len(os.listdir(folder)) == 1
         assert rows_of(kept) == [(0,), (1,)]
+        with pytest.raises(ZeroDivisionError), storage.scratch_scope():
+            storage.Scratch(spark).keep(kept)
+            raise ZeroDivisionError
+        assert len(os.listdir(tmp_path)) == 2
     assert os.listdir(tmp_path) == ["someone else's"]
 
 

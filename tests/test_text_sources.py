@@ -16,7 +16,7 @@ from logloom.jobs import files as jobs
 from logloom.jobs import tables
 from logloom.session import configured
 from logloom.sources import archive, records
-from logloom.sources.files import FileChoice, with_row_numbers
+from logloom.sources.files import FILE_ORDER, FileChoice, with_row_numbers
 from logloom.sources.lines import read_key_value_text, read_lines, scan_text
 from tests.support import assert_same_rows, rows_of, write_files, written_lines
 
@@ -52,6 +52,14 @@ def test_delimited_records_and_offsets_do_not_depend_on_blocks(spark, tmp_path,
     assert_same_rows(records.read_with_offsets(spark, as_files(tmp_path, texts), delimiter), expected)
 
 
+def test_records_may_span_lines(spark, tmp_path):
+    root = write_files(tmp_path / "in", {"f": "a\nb##c\nd##"})
+    stored = jobs.split_at_delimiter(spark, root, str(tmp_path / "records"), "##").rows
+    assert [row.record for row in stored.orderBy(*FILE_ORDER).collect()] == ["a\nb", "c\nd"]
+    listed = jobs.list_offsets(spark, root, str(tmp_path / "offsets"), "##").rows
+    assert rows_of(listed) == [("f", 0, "a\nb"), ("f", 5, "c\nd")]
+
+
 def test_pattern_records_do_not_depend_on_blocks(spark, tmp_path, tiny_blocks, tiny_batches):
     long_line = "a line longer than one block " * 2 + "\n"
     texts = random_texts(["H1\n", "H22\n", "\n", "\n", "xH1\n", "\xe9 = 1\n", long_line])

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.counters import Counters
-from logloom.operators.aggregates import with_totals
 from logloom.session import shuffle_partitions
 from logloom.storage import Scratch
 
@@ -89,14 +88,15 @@ def find_hot_keys(
     sample. They only decide where rows go, never which rows come out.
     """
     fraction = min(1.0, _SAMPLES_PER_PART / min_hot_rows)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-    hottest = with_totals(counts, _total=F.sum("_rows")).orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS)
+    sample = rows.select(key).sample(fraction, seed=0)
+    counts = sample.rollup(key).agg(F.grouping(key).alias("_is_total"), F.count("*").alias("_rows"))
+    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows"), key).limit(1 + MAX_HOT_KEYS).toArrow().to_pylist()
+    if not largest:
+        return {}
+    total, *candidates = largest
     all_parts = _PARTS_PER_PARTITION * (partitions or shuffle_partitions(rows.sparkSession))
-    parts = {
-        value: math.ceil(count / max(fraction * min_hot_rows, total / all_parts))
-        for value, count, total in map(dict.values, hottest.toArrow().to_pylist())
-    }
-    return {value: count for value, count in parts.items() if count > 1}
+    part = max(fraction * min_hot_rows, total["_rows"] / all_parts)
+    return {found[key]: math.ceil(found["_rows"] / part) for found in candidates if found["_rows"] > part}
 
 
 def with_salt(rows: DataFrame, key: str, own_hot: HotKeys, other_hot: HotKeys, is_left: bool) -> DataFrame:

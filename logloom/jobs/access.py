@@ -91,13 +91,14 @@ def count_by_month(spark: SparkSession, input_path: str) -> Outcome:
     return Outcome(counts, report=counts.orderBy("stop_month"))
 
 
-def bin_by_access_point(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
+def bin_by_access_point(spark: SparkSession, input_path: str, output_path: str, few_files: bool = False) -> Outcome:
     """Write whole access records to one Parquet folder per access point, and count each one's rows and subscribers.
 
-    Records without a name share one folder.
+    Records without a name share one folder. Every task writes a file to every folder; for few files of even size,
+    the records are shuffled first, and a large access point is still divided among tasks.
     """
     binned = read_access(spark, input_path).withColumn("access_point", folder_name("access_unit"))
-    written = write_bins(binned, "access_point", output_path)
+    written = write_bins(binned.hint("rebalance", "access_point") if few_files else binned, "access_point", output_path)
     counts = written.groupBy("access_point", null_if_empty("access_unit").alias("access_unit")).agg(
         F.count("*").alias("record_count"), F.count_distinct("called_st_id").alias("subscriber_count")
     )
@@ -124,7 +125,7 @@ def anonymize_access(spark: SparkSession, input_path: str, output_path: str, see
 def sample_access(spark: SparkSession, input_path: str, output_path: str, percent: float, seed: int) -> Outcome:
     """Store a simple random sample of the access records; 0.5 percent is one record in two hundred."""
     sample = sample_percent(read_access(spark, input_path, placed=True), percent, seed, FILE_ORDER)
-    return Outcome(write_table(sample.drop(*FILE_ORDER), output_path))
+    return Outcome(write_table(sample.drop(*FILE_ORDER).hint("rebalance"), output_path))
 
 
 def report_usage(spark: SparkSession, access_path: str, subscribers_path: str, output_path: str) -> Outcome:

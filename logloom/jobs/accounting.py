@@ -56,7 +56,7 @@ def extract_events(
     counters = Counters(
         start_events=F.count_if(sessions.has_status("START")), stop_events=F.count_if(sessions.has_status("STOP"))
     )
-    return Outcome(write_table(counters.watch(kept), output_path), counters.read())
+    return Outcome(write_table(counters.watch(kept.hint("rebalance")), output_path), counters.read())
 
 
 def pair_sessions(spark: SparkSession, events_path: str, output_path: str) -> Outcome:

@@ -10,7 +10,7 @@ from logloom.counters import Counters
 from logloom.functions.times import format_forum_time, forum_time
 from logloom.jobs import Outcome
 from logloom.operators import forum
-from logloom.operators.aggregates import distinct_values
+from logloom.operators.aggregates import distinct_values, last_per_key
 from logloom.operators.joins import with_change_kinds
 from logloom.operators.nesting import PAGE_SIZE
 from logloom.operators.ordering import shuffle_rows
@@ -63,7 +63,8 @@ def upsert_users(spark: SparkSession, input_path: str, table_path: str, initial_
     if initial_path and table.is_new():
         table.start_from(read_forum(spark, initial_path, "users"))
     before = table.read()
-    changes = table.upsert(read_forum(spark, input_path, "users"))
+    exported = read_forum(spark, input_path, "users", placed=True).dropna(subset=table.key)
+    changes = table.upsert(last_per_key(exported, table.key, FILE_ORDER))
     return Outcome(with_change_kinds(before, changes, "user_id"))
 
 

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.counters import Counters
 from logloom.operators import skew
 from logloom.session import shuffle_partitions
 from logloom.storage import Scratch
@@ -20,12 +19,6 @@ _ITERATIONS_PER_STEP = 5
 _LINKS_PER_PARTITION = 100_000
 
 
-def _keep_counting(scratch: Scratch, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
-    """Store a step and measure it in the same pass."""
-    counters = Counters(**measures)
-    return scratch.keep(counters.watch(rows)), counters.read()
-
-
 def trace_roots(nodes: DataFrame) -> DataFrame:
     """Follow each ``node``'s ``parent`` links up to a node that ``is_root``.
 
@@ -43,7 +36,7 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     )
     settled: list[DataFrame] = []
     while True:
-        state, counts = _keep_counting(scratch, step, open=F.count_if(is_open), settled=F.count("outcome"))
+        state, counts = scratch.keep_measured(step, open=F.count_if(is_open), settled=F.count("outcome"))
         settled.append(state.where(~is_open))
         known = reduce(DataFrame.union, settled[:-1], state)
         if not counts["open"] or (not counts["settled"] and len(settled) > 1):
@@ -75,40 +68,45 @@ def page_rank(
     very busy sources salted, and only scores move.
     """
     scratch = Scratch(links.sparkSession)
-    links = scratch.keep(links)
-    ends = links.select("source", "weight").union(links.select("target", F.lit(0)))
-    nodes, counts = _keep_counting(
-        scratch,
-        ends.groupBy("source").agg(F.sum("weight").alias("total")),
-        nodes=F.count("*"),
-        dead_ends=F.count_if(F.col("total") == 0),
-        lowest=F.min("source"),
-        highest=F.max("source"),
-    )
-    pool = F.lit(counts["lowest"] - 1 if counts["lowest"] > -(2**63) else counts["highest"] + 1).cast("bigint")
-    node_count = max(counts["nodes"], 1)
-    flows, size = _keep_counting(scratch, _flows(links, nodes, pool, node_count), flows=F.count("*"))
+    flows, pool, even_score = _pooled_graph(links, scratch)
+    flows, size = scratch.keep_measured(flows, rows=F.count("*"))
     hot = skew.find_hot_keys(flows, "source", min_hot_rows)
     placement = ["source", "_salt"] if hot else ["source"]
+    partitions = min(size["rows"] // _LINKS_PER_PARTITION + 1, shuffle_partitions(links.sparkSession))
     salted = skew.with_salt(flows, "source", hot, {}, is_left=True)
-    partitions = min(size["flows"] // _LINKS_PER_PARTITION + 1, shuffle_partitions(links.sparkSession))
     placed = salted.repartition(partitions, *placement).sortWithinPartitions(*placement).persist()
 
-    even_score = F.when(F.col("source") == pool, counts["dead_ends"]).otherwise(1) / node_count
     inflow = F.sum(F.col("score") * F.col("share")).alias("inflow")
     next_score = (damping * F.col("inflow") + (1 - damping) * even_score).alias("score")
     scores = flows.select(F.col("target").alias("source")).distinct().withColumn("score", even_score)
     try:
-        for done in range(1, iterations + 1):
+        for done in range(iterations):
+            if done and done % _ITERATIONS_PER_STEP == 0:
+                scores = scratch.keep(scores)
             sent = placed.join(skew.with_salt(scores, "source", {}, hot, is_left=False), placement)
             scores = sent.groupBy(F.col("target").alias("source")).agg(inflow).select("source", next_score)
-            if done % _ITERATIONS_PER_STEP == 0 or done == iterations:
-                scores = scratch.keep(scores)
+        ranks = scratch.keep(scores.where(F.col("source") != pool).withColumnRenamed("source", "node"))
     finally:
         placed.unpersist()
-    if iterations:
-        scratch.release(but=scores)
-    return scores.where(F.col("source") != pool).withColumnRenamed("source", "node")
+    scratch.release(but=ranks)
+    return ranks
+
+
+def _pooled_graph(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, Column, Column]:
+    """The graph's flows, an unused id for its pool, and the score of a ``source`` when all nodes have the same."""
+    links = scratch.keep(links)
+    ends = links.select("source", "weight").union(links.select("target", F.lit(0)))
+    nodes, counts = scratch.keep_measured(
+        ends.groupBy("source").agg(F.sum("weight").alias("total")),
+        nodes=F.count("*"),
+        dead_ends=F.count_if(F.col("total") == 0),
+        lowest=F.min("source"),
+        highest=F.max("source"),
+    )
+    pool = F.lit(counts["lowest"] - 1 if counts["lowest"] > -(2**63) else counts["highest"] + 1).cast("bigint")
+    node_count = max(counts["nodes"], 1)
+    even_score = F.when(F.col("source") == pool, counts["dead_ends"]).otherwise(1) / node_count
+    return _flows(links, nodes, pool, node_count), pool, even_score
 
 
 def _flows(links: DataFrame, nodes: DataFrame, pool: Column, node_count: int) -> DataFrame:
@@ -141,7 +139,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         summary = ends.groupBy(high.alias("node")).agg(
             F.min("low").alias("lowest"), ((F.count("low") > 1) | F.max("is_low")).alias("unsettled")
         )
-        lowest, counts = _keep_counting(scratch, summary.dropna(), unsettled=F.count_if("unsettled"))
+        lowest, counts = scratch.keep_measured(summary.dropna(), unsettled=F.count_if("unsettled"))
         if not counts["unsettled"]:
             return lowest.select("node", F.col("lowest").alias("component"))
         edges = scratch.keep(_small_star(_large_star(edges, lowest)))

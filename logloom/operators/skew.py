@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.counters import Counters
 from logloom.session import shuffle_partitions
 from logloom.storage import Scratch
 
@@ -71,9 +70,8 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, s
     With ``store``, the table is written to scratch space while it is measured, so that it is computed only once.
     """
     if store:
-        counters = Counters(size=_total_bytes(table))
-        table = Scratch(table.sparkSession).keep(counters.watch(table))
-        size = counters.read()["size"]
+        table, measured = Scratch(table.sparkSession).keep_measured(table, size=_total_bytes(table))
+        size = measured["size"]
     else:
         size = table.agg(_total_bytes(table)).first()[0] or 0
     return F.broadcast(table) if size <= max_bytes else _own_shuffle(table)

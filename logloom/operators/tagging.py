@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import storage
-from logloom.counters import Counters
 from logloom.operators.skew import broadcast_if_small
 from logloom.sinks import write_table
 
@@ -69,12 +68,10 @@ class TagModel:
             .agg(F.count("*").alias("seen"), *[F.count_if(name).alias(name) for name in tagged])
         )
         is_word, names = F.col("feature") != _EVERY_TEXT, ["seen", *tagged]
-        counters = Counters(
-            **{f"words_{name}": F.sum(F.when(is_word, F.col(name))) for name in names},
-            **{f"texts_{name}": F.sum(F.when(~is_word, F.col(name))) for name in names},
-        )
+        sums = {f"words_{name}": F.sum(F.when(is_word, F.col(name))) for name in names}
+        sums |= {f"texts_{name}": F.sum(F.when(~is_word, F.col(name))) for name in names}
         with storage.Scratch(spark) as scratch:
-            counts, totals = scratch.keep(counters.watch(counts)), counters.read()
+            counts, totals = scratch.keep_measured(counts, **sums)
             shares = {name: (totals[f"words_{name}"] + 1) / (totals["words_seen"] + 2) for name in tagged}
             weights = F.array(*[_weight(F.col(name), F.col("seen"), share) for name, share in shares.items()])
             write_table(counts.where(is_word).select("feature", weights.alias("weights")), path)

@@ -29,6 +29,8 @@ MISSING = "NA"
 STATUSES = {"start": "START", "stop": "STOP", "interim-update": "UPDATE"}
 
 _BLANK = r"[ \t\x0B\f\r]"
+
+# Removing what this matches leaves a line feed and ``Name=value`` for each line that assigns to one whole name.
 _BLANKS_AND_OTHER_LINES = rf"\n(?!{_BLANK}*+[^=\s]++{_BLANK}*+=)[^\n]*+|{_BLANK}++"
 
 
@@ -48,7 +50,7 @@ def parse_accounting_records(records: DataFrame) -> DataFrame:
 
     Names match whole, the last occurrence of a name wins, and white space is removed from values.
     """
-    assignments = F.regexp_replace(F.concat(F.lit("\n\n"), "record"), _BLANKS_AND_OTHER_LINES, "")
+    assignments = F.regexp_replace(F.concat(F.lit("\n"), "record"), _BLANKS_AND_OTHER_LINES, "")
     texts = F.struct(*[_last_value(F.col("record"), attribute).alias(name) for name, attribute in ATTRIBUTES.items()])
     values = {
         field.name: typed(F.when(~F.col(field.name).isin("", MISSING), F.col(field.name)), field.dataType)

@@ -15,7 +15,9 @@ from contextvars import ContextVar
 from itertools import count, takewhile
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from logloom.counters import Counters
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -187,6 +189,11 @@ class Scratch:
         self._kept.append((table, path))
         return table
 
+    def keep_measured(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
+        """:meth:`keep`, also giving the values of some aggregates over the rows, from the same pass."""
+        counters = Counters(**measures)
+        return self.keep(counters.watch(rows)), counters.read()
+
     def release(self, but: DataFrame) -> None:
         """Remove all tables that :meth:`keep` has written so far, except for one."""
         for table, path in self._kept:

@@ -127,6 +127,21 @@ def test_a_repeated_load_ends_in_the_same_archive(spark, raw, out, tmp_path):
     assert sorted(reasons) == ["no_session_id", "too_few_fields"]
 
 
+def test_each_access_point_can_get_as_few_files_as_its_size_needs(spark, out, tmp_path):
+    logs = write_files(tmp_path / "logs", {"monday": ACCESS_LOG, "tuesday": ACCESS_LOG})
+    outcome = access.bin_by_access_point(spark, logs, out, few_files=True)
+    assert rows_of(outcome.report) == [("u1", "u1", 4, 1), ("u2", "u2", 2, 1), ("u3", "u3", 2, 1)]
+    assert len(list(Path(out).glob("access_point=*/part-*"))) == 3
+    assert rows_of(read_access(spark, out)) == rows_of(read_access(spark, logs))
+
+
+def test_extracted_events_are_counted_by_status(spark, awkward_dir, out):
+    events = f"{awkward_dir}/accounting_events.parquet"
+    outcome = accounting.extract_events(spark, events, out, 1, "198.51.100.7", "20240101000000", "20241231000000")
+    statuses = [status for (status,) in outcome.rows.select("status").collect()]
+    assert statuses and outcome.counters == {f"{s.lower()}_events": statuses.count(s) for s in ("START", "STOP")}
+
+
 def test_the_anonymized_release_holds_no_address_or_access_point(spark, raw, out):
     access.anonymize_access(spark, raw(ACCESS_LOG), out, seed=1, files=2)
     expected = [",".join(fields[:2] + fields[4:]) for fields in (line.split(",") for line in ACCESS_LOG.splitlines())]

@@ -73,6 +73,27 @@ def test_pattern_records_do_not_depend_on_blocks(spark, tmp_path, tiny_blocks, t
     assert_same_rows(outcome.rows, expected)
 
 
+def test_a_bzip2_file_that_is_read_in_several_blocks(spark, tmp_path):
+    draw = random.Random(3)
+    texts = [f"{draw.getrandbits(200):x}\n{number}" for number in range(8000)]
+    content = "".join(f"H\n{text}\n" for text in texts)
+    root = write_files(tmp_path, {"f.bz2": bz2.compress(content.encode(), compresslevel=1)})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        found = records.read_pattern_records(spark, root, "H", numbered=True)
+        offsets = records.read_with_offsets(spark, root).select("byte_offset", "record")
+    assert found.select("block").distinct().count() > 3
+    assert_same_rows(found.select("record_no", "record"), enumerate(texts, 1))
+    lines = content.splitlines()
+    assert_same_rows(offsets, zip(itertools.accumulate((len(line) + 1 for line in lines), initial=0), lines))
+
+
+def test_bytes_that_are_not_utf8_keep_their_records_and_offsets(spark, tmp_path, tiny_blocks):
+    root = write_files(tmp_path, {"f": b"H\ncaf\xe9 au lait\nH\n\xff\xfe\n" * 10})
+    found = records.read_pattern_records(spark, root, "H").selectExpr("hex(record)")
+    assert rows_of(found) == [(b"caf\xe9 au lait".hex().upper(),)] * 10 + [("FFFE",)] * 10
+    assert max(row.byte_offset for row in records.read_with_offsets(spark, root).collect()) == 197
+
+
 def test_line_numbers_and_file_ends_do_not_depend_on_blocks(spark, tmp_path, tiny_blocks):
     texts = {"a": "\n" * 90 + " \n" + "".join(f"{n}\n" for n in range(99, 0, -1)), "b": "\n\n", "c/d": "only", "e": ""}
     root = as_files(tmp_path, texts)

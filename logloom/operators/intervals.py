@@ -1,7 +1,7 @@
 """Questions about time intervals, in epoch seconds, that stay parallel when one key owns most of them.
 
-The rows of such a key are first reduced to one per second, and then worked on one day at a time.
-A window therefore never holds more than a day's seconds, or one row for each day of a key.
+The rows of such a key are first reduced to one per second, and then worked on one day at a time. None of its
+windows holds more than a day's seconds, or one row for each of its days.
 """
 
 from __future__ import annotations

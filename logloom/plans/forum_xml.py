@@ -103,11 +103,10 @@ def comments_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_comments(spark, work.input("forum_comments"), work.folder()).rows
 
 
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 COMMENTS_XML_EXPORT_SQL = f"""
 SELECT * REPLACE (
-    regexp_replace(comment_text, '{_FORBIDDEN_IN_XML}', chr(65533), 'g') AS comment_text,
-    regexp_replace(creation_date, '{_FORBIDDEN_IN_XML}', chr(65533), 'g') AS creation_date
+    regexp_replace(comment_text, '[{sql.FORBIDDEN_IN_XML}]', chr(65533), 'g') AS comment_text,
+    regexp_replace(creation_date, '[{sql.FORBIDDEN_IN_XML}]', chr(65533), 'g') AS creation_date
 ) FROM forum_comments
 """
 

@@ -24,8 +24,9 @@ CSV_LINES = f"""(
 
 # The well-formed row lines of the forum exports, with their attribute `names` and decoded `texts`.
 _XML_ESCAPE = "&(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);"
-_XML_VALUE = f"""(?:"(?:[^"<&]|{_XML_ESCAPE})*"|''(?:[^''<&]|{_XML_ESCAPE})*'')"""
-_XML_ATTRIBUTE = rf"\s+([\pL_:][\pL\d_:.-]*)\s*=\s*({_XML_VALUE})"
+FORBIDDEN_IN_XML = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
+_XML_VALUE = "|".join(f"{quote}(?:[^{quote}<&{FORBIDDEN_IN_XML}]|{_XML_ESCAPE})*{quote}" for quote in ('"', "''"))
+_XML_ATTRIBUTE = rf"[ \t]+([\pL_:][\pL\d_:.-]*)[ \t]*=[ \t]*({_XML_VALUE})"
 XML_ROWS = rf"""(
     SELECT file_id, line_no, regexp_extract_all(line_text, '{_XML_ATTRIBUTE}', 1) AS names, [
         coalesce(array_to_string([
@@ -39,7 +40,7 @@ XML_ROWS = rf"""(
         FOR quoted IN regexp_extract_all(line_text, '{_XML_ATTRIBUTE}', 2)
     ] AS texts
     FROM forum_lines
-    WHERE regexp_full_match(line_text, '[[:space:]]*<row(?:{_XML_ATTRIBUTE})*\s*/>[[:space:]]*')
+    WHERE regexp_full_match(line_text, '[[:space:]]*<row(?:{_XML_ATTRIBUTE})*[ \t]*/>[[:space:]]*')
       AND len(list_distinct(names)) = len(names)
 )"""
 

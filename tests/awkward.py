@@ -156,6 +156,9 @@ ROWS = {
             '<row Id="7"></row>',
             '<row Id="8"/><row Id="9"/>',
             '<rows Id="10"/>',
+            '<row Id="11" Text="form\ffeed"/>',
+            '<row\fId="12"/>',
+            '\f<row Id="13"/>\v',
         ),
     ],
 }

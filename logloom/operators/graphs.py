@@ -88,7 +88,7 @@ def page_rank(
         ranks = scratch.keep(scores.where(F.col("source") != pool).withColumnRenamed("source", "node"))
     finally:
         placed.unpersist()
-    scratch.release(but=ranks)
+    scratch.retain(ranks)
     return ranks
 
 
@@ -143,7 +143,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not counts["unsettled"]:
             return lowest.select("node", F.col("lowest").alias("component"))
         edges = scratch.keep(_small_star(_large_star(edges, lowest)))
-        scratch.release(but=edges)
+        scratch.retain(edges)
 
 
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:

@@ -18,9 +18,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from logloom.counters import Counters
+from logloom.session import configured
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Once a table is written, nothing reads the shuffles behind it again.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -118,6 +122,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that a write has just put in ``folder`` the suffix of the format that they really have."""
+    file_system, location = _locate(spark, folder)
+    for name in child_names(spark, folder):
+        if name.startswith("part-") and name.endswith(old):
+            if not file_system.rename(location.suffix(f"/{name}"), location.suffix(f"/{name.removesuffix(old)}{new}")):
+                raise OSError(f"{folder}/{name} could not be renamed")
+
+
 def set_modified(spark: SparkSession, folder: str, times: Iterable[tuple[str, int]]) -> None:
     """Set modification times, given as relative paths with epoch milliseconds. Missing files are passed over."""
     file_system, location = _locate(spark, folder)
@@ -127,16 +140,21 @@ def set_modified(spark: SparkSession, folder: str, times: Iterable[tuple[str, in
             file_system.setTimes(file, epoch_millis, -1)
 
 
-def write_settings(spark: SparkSession, path: str, settings: dict[str, Any]) -> None:
-    """Store the few parameters that belong to a stored table, as a JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store one small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(json.dumps(settings).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_settings(spark: SparkSession, path: str, settings: dict[str, Any]) -> None:
+    """Store the few parameters that belong to a stored table, as a JSON file."""
+    write_bytes(spark, path, json.dumps(settings).encode())
+
+
 def read_settings(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a file written by :func:`write_settings`."""
     file_system, location = _locate(spark, path)
@@ -162,19 +180,19 @@ class Scratch:
     """A new, private folder under ``spark.checkpoint.dir`` for intermediate data.
 
     The folder is removed when the application ends, or earlier: at the end of its own ``with`` block, or of the
-    :func:`scratch_scope` that it was made in.
+    :func:`scratch_scope` that it was made in, unless it is ``lasting``.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, lasting: bool = False) -> None:
         self._spark = spark
         name = f"logloom-{uuid.uuid4().hex}"
         self._file_system, self._location = _locate(spark, f"{_scratch_parent(spark)}/{name}")
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
         self._numbers = count()
-        self._kept: list[tuple[DataFrame, str]] = []
+        self._kept: dict[str, DataFrame] = {}
         self.root = self._location.toString()
-        if scope := _SCOPE.get():
+        if not lasting and (scope := _SCOPE.get()):
             scope.enter_context(self)
 
     def path(self, name: str) -> str:
@@ -184,9 +202,10 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back, which cuts their lineage and survives the loss of executors."""
         path = self.path("table")
-        rows.write.parquet(path)
+        with configured(self._spark, _DROP_SHUFFLE_FILES):
+            rows.write.parquet(path)
         table = self._spark.read.schema(rows.schema).parquet(path)
-        self._kept.append((table, path))
+        self._kept[path] = table
         return table
 
     def keep_measured(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
@@ -194,12 +213,12 @@ class Scratch:
         counters = Counters(**measures)
         return self.keep(counters.watch(rows)), counters.read()
 
-    def release(self, but: DataFrame) -> None:
-        """Remove all tables that :meth:`keep` has written so far, except for one."""
-        for table, path in self._kept:
-            if table is not but:
+    def retain(self, *needed: DataFrame) -> None:
+        """Remove all tables that :meth:`keep` has written so far, except for those still needed."""
+        for path, table in list(self._kept.items()):
+            if not any(table is other for other in needed):
                 self._file_system.delete(_locate(self._spark, path)[1], True)
-        self._kept = [(table, path) for table, path in self._kept if table is but]
+                del self._kept[path]
 
     def __enter__(self) -> Scratch:
         return self

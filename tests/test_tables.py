@@ -86,7 +86,7 @@ def test_scratch_space_lies_in_the_shared_folder_and_cleans_only_itself(spark, t
         folder = Path(scratch.root.removeprefix("file:"))
         scratch.keep(spark.range(1))
         kept = scratch.keep(spark.range(2))
-        scratch.release(but=kept)
+        scratch.retain(kept)
         assert folder.parent == tmp_path and len(os.listdir(folder)) == 1
         assert rows_of(kept) == [(0,), (1,)]
         with pytest.raises(ZeroDivisionError), storage.scratch_scope():

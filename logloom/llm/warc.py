@@ -99,7 +99,7 @@ def _fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, ""
     while line := stream.readline().decode(errors="replace").rstrip(_LINE_END):
         if line[0] in " \t" and name:
-            fields[name] += " " + line.strip()
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         else:
             name = line.partition(":")[0].lower()
             fields[name] = line.partition(":")[2].strip()

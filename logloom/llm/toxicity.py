@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm import arrays, corpus, tfidf
+from logloom.llm import arrays, corpus, tfidf, words
 from logloom.llm.batches import count_batches, map_batches
 from logloom.llm.block_max import BlockMaxIndex, Vectors
 from logloom.storage import Scratch
 
 _FOLDS = 5
+_FAMILY_SHINGLE_WORDS = 5
 _RIDGE = 1e-3
 _NEWTON_STEPS = 50
 _EXAMPLE = "doc_id bigint, toxic boolean, fold int, terms array<bigint>"
@@ -69,7 +70,7 @@ class ToxicityModel:
 def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> ToxicityModel:
     """Learn from ``labels``, a table of ``doc_id`` and ``toxic`` (0 or 1). All documents enter the frequencies.
 
-    Labels that are null or have no document are ignored. Equal texts are one example, toxic if any of them is.
+    Labels that are null or have no document are ignored. Copies and near copies with one label are one example.
     """
     spark, frequencies = documents.sparkSession, tfidf.count_frequencies(documents, settings.max_vocabulary)
     with Scratch(spark) as scratch:
@@ -116,19 +117,28 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """A sample of the labelled texts: ``doc_id``, ``toxic``, a ``fold``, and the ``counts`` of their ``terms``."""
+    """A sample of the labelled texts: ``doc_id``, ``toxic``, a ``fold``, and the ``counts`` of their ``terms``.
+
+    Texts with the same lowest shingle hash are one family. Otherwise every rare word of a much-copied toxic text would
+    look telling, and its copies in other folds would vouch for it.
+    """
 
     def count(batch: pa.RecordBatch) -> list:
-        terms, counts, offsets = tfidf.term_counts(batch["text"].to_pylist())
+        texts = batch["text"].to_pylist()
+        terms, counts, offsets = tfidf.term_counts(texts)
+        grams, bounds = words.shingle_sets(texts, _FAMILY_SHINGLE_WORDS)
+        families = np.where(np.diff(bounds), np.append(grams, 0)[bounds[:-1]], 0)
         lists = arrays.to_lists(terms, offsets), arrays.to_lists(counts, offsets)
-        return [batch["doc_id"], batch["toxic"], batch["fold"], *lists]
+        return [batch["doc_id"], batch["toxic"], families, *lists]
 
     known = labels.select(corpus.doc_id(), F.col("toxic").cast("boolean")).dropna().distinct()
     sample = known.join(documents.select(corpus.doc_id()), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "toxic")
     labelled = documents.select(corpus.doc_id(), corpus.text_of()).join(F.broadcast(sample.limit(limit)), "doc_id")
-    distinct = labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    folded = distinct.withColumn("fold", F.pmod(F.hash("text"), _FOLDS))
-    return map_batches(folded, count, f"{_EXAMPLE}, counts array<bigint>")
+    layout = "doc_id bigint, toxic boolean, family bigint, terms array<bigint>, counts array<bigint>"
+    first = F.min(F.struct("doc_id", "terms", "counts")).alias("first")
+    distinct = map_batches(labelled, count, layout).groupBy("family", "toxic").agg(first)
+    fold = F.pmod("family", _FOLDS).cast("int").alias("fold")
+    return distinct.select("first.doc_id", "toxic", fold, "first.terms", "first.counts")
 
 
 def _telling_terms(examples: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
@@ -176,9 +186,9 @@ def _vectors(
 
 
 def _votes(toxic: np.ndarray, nearest: np.ndarray, similarities: np.ndarray) -> np.ndarray:
-    """For each text: a constant, and the summed similarities of its toxic and of its clean neighbours."""
+    """For each text: a constant, and the roots of the summed similarities of its toxic and its clean neighbours."""
     is_toxic = np.append(toxic, False)[nearest]
-    sides = [(similarities * side).sum(axis=1) for side in (is_toxic, ~is_toxic)]
+    sides = [np.sqrt((similarities * side).sum(axis=1)) for side in (is_toxic, ~is_toxic)]
     return np.column_stack([np.ones(len(nearest)), *sides])
 
 

@@ -14,7 +14,8 @@ import numpy as np
 from logloom.llm import arrays
 
 BLOCK_EXAMPLES = 64
-_QUERIES_AT_ONCE = 512
+_QUERIES_AT_ONCE = 256
+_MAX_WAVE = 16
 
 # Bounds are summed in another order than scores, so they are widened by more than rounding can make up.
 _ROUNDING_MARGIN = 1 + 1e-9
@@ -69,29 +70,37 @@ class BlockMaxIndex:
         return nearest, scores
 
     def _search_together(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Open each query's blocks in waves that double in size, and merge only the scores that reach its top."""
         terms, columns = np.unique(queries.terms, return_inverse=True)
         dense = np.zeros((queries.count, len(terms)))
         dense[queries.rows, columns] = queries.weights
         bounds = dense @ self._maxima[terms] * _ROUNDING_MARGIN
+        by_bound, everyone, opened = np.argsort(-bounds, axis=1), np.arange(queries.count), 0
         nearest, scores = np.zeros((queries.count, k), np.int64), np.zeros((queries.count, k))
-        for blocks in np.argsort(-bounds, axis=1).T:
-            bound = bounds[np.arange(queries.count), blocks]
-            is_open = (bound > 0) & (bound >= scores[:, -1])
-            if not is_open.any():
-                break
-            found = self._block_scores(queries.only(is_open[queries.rows]), blocks)
-            rows = np.flatnonzero(is_open & (found.max(axis=1) >= scores[:, -1]))
-            examples = np.hstack([nearest[rows], self._examples[blocks[rows]]])
-            merged = np.hstack([scores[rows], found[rows]])
-            best = np.lexsort((examples, -merged), axis=1)[:, :k]
-            nearest[rows], scores[rows] = np.take_along_axis(examples, best, 1), np.take_along_axis(merged, best, 1)
-        return nearest, scores
-
-    def _block_scores(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:
-        """Each query's score for each example of the block chosen for it."""
-        cells, width = queries.terms * len(self._examples) + blocks[queries.rows], self._examples.shape[1]
+        while True:
+            wave = by_bound[:, opened : opened + min(opened + 1, _MAX_WAVE)]
+            bound = np.take_along_axis(bounds, wave, 1)
+            asking, places = np.nonzero((bound > 0) & (bound >= scores[:, -1:]))
+            if not len(asking):
+                return nearest, scores
+            blocks, opened = wave[asking, places], opened + wave.shape[1]
+            found = self._block_scores(queries, asking, blocks)
+            visits, seats = np.nonzero((found > 0) & (found >= scores[asking, -1:]))
+            rows = np.append(everyone.repeat(k), asking[visits])
+            examples = np.append(nearest, self._examples[blocks[visits], seats])
+            merged = np.append(scores, found[visits, seats])
+            order = np.lexsort((examples, -merged, rows))
+            best = order[np.searchsorted(rows[order], everyone)[:, None] + np.arange(k)]
+            nearest, scores = examples[best], merged[best]
+
+    def _block_scores(self, queries: Vectors, asking: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """For pairs of a query and a block: the query's score for each example of the block."""
+        offsets, width = np.searchsorted(queries.rows, np.arange(queries.count + 1)), self._examples.shape[1]
+        sizes = np.diff(offsets)[asking]
+        entries, visits = arrays.ranges(offsets[asking], sizes), np.repeat(np.arange(len(asking)), sizes)
+        cells = queries.terms[entries] * len(self._examples) + blocks[visits]
         lengths = self._offsets[cells + 1] - self._offsets[cells]
         postings = arrays.ranges(self._offsets[cells], lengths)
-        slots = np.repeat(queries.rows, lengths) * width + self._seats[postings]
-        products = np.repeat(queries.weights, lengths) * self._weights[postings]
-        return np.bincount(slots, products, queries.count * width).reshape(-1, width)
+        slots = np.repeat(visits * width, lengths) + self._seats.take(postings)
+        products = np.repeat(queries.weights[entries], lengths) * self._weights.take(postings)
+        return np.bincount(slots, products, len(asking) * width).reshape(-1, width)

@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 Texts are TF-IDF vectors of unit length. Left to themselves, neighbours would be chosen by topic, since insults are
-few among a text's words. So only *telling* terms may match: those that a G-test finds more often in toxic examples.
+few among a text's words. So only *telling* terms may match: those that toxic examples hold clearly more often.
 The cosine over those terms is exact, and so are the nearest examples that a block-max index finds for it. Each
 neighbour votes for its label with its similarity, and a logistic curve turns the two sums into a probability. The
 curve is fitted by cross-validation, in which each fold also has its telling terms chosen without it.
@@ -31,13 +31,18 @@ _EVIDENCE = "array<struct<example_id: bigint, toxic: boolean, similarity: double
 
 @dataclass(frozen=True)
 class Settings:
-    """``neighbours`` examples vote. A term is telling if its G statistic is at least ``min_evidence`` (p = 0.001).
+    """``neighbours`` examples vote.
+
+    A term is telling if toxic examples hold it at least ``min_lift`` times as often as clean ones, with a G statistic
+    of at least ``min_evidence`` (p = 0.001). Significance alone would not do: given enough examples, every common
+    word passes the test as soon as toxic texts are a little longer.
 
     The rest bound the model, which every task holds: a sample of ``max_examples`` labelled rows, the ``max_terms``
     most telling terms, and the document frequencies of ``max_vocabulary`` terms.
     """
 
     neighbours: int = 15
+    min_lift: float = 2.0
     min_evidence: float = 10.83
     max_examples: int = 30_000
     max_terms: int = 4096
@@ -153,8 +158,10 @@ def _telling_terms(examples: DataFrame, settings: Settings) -> tuple[np.ndarray,
 
     def evidence_without(fold: int) -> Column:
         kept = [(F.col("fold") != fold) & (F.col("toxic") == label) for label in (True, False)]
-        totals = [sum(size for own, toxic, size in sizes if own != fold and toxic == label) for label in (True, False)]
-        return _g_statistic(*(F.sum(F.when(rows, F.col("holders")).otherwise(0)) for rows in kept), *totals)
+        in_toxic, in_clean = (F.sum(F.when(rows, F.col("holders")).otherwise(0)) for rows in kept)
+        toxic, clean = (sum(n for own, side, n in sizes if own != fold and side == label) for label in (True, False))
+        leans_toxic = in_toxic * clean >= in_clean * toxic * settings.min_lift
+        return F.when(leans_toxic, _g_statistic(in_toxic, in_clean, toxic, clean)).otherwise(0.0)
 
     holders = count_batches(examples.drop("counts"), count, "term bigint, fold int, toxic boolean, holders bigint")
     tested = holders.groupBy("term").agg(F.array(*map(evidence_without, range(_FOLDS + 1))).alias("evidence"))
@@ -165,7 +172,7 @@ def _telling_terms(examples: DataFrame, settings: Settings) -> tuple[np.ndarray,
 
 
 def _g_statistic(in_toxic: Column, in_clean: Column, toxic: int, clean: int) -> Column:
-    """Dunning's log-likelihood ratio for a term that so many examples of each label hold; 0 unless it leans toxic."""
+    """Dunning's log-likelihood ratio for a term that so many examples of each label hold."""
 
     def x_log_x(*counts: Column) -> Column:
         return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
@@ -173,7 +180,7 @@ def _g_statistic(in_toxic: Column, in_clean: Column, toxic: int, clean: int) ->
     holders = in_toxic + in_clean
     cells = x_log_x(in_toxic, in_clean, toxic - in_toxic, clean - in_clean, F.lit(toxic + clean))
     margins = x_log_x(holders, toxic + clean - holders, F.lit(toxic), F.lit(clean))
-    return F.when(in_toxic * clean > in_clean * toxic, 2 * (cells - margins)).otherwise(0.0)
+    return 2 * (cells - margins)
 
 
 def _vectors(

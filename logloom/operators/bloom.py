@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +16,7 @@ MAX_TASK_BYTES = 32 << 20
 
 _PARAMETERS = "_filter.json"
 _WORD_BITS = 64
+_PAGE_SHIFT = 6
 
 
 def filter_size(expected_members: int, false_positive_rate: float) -> tuple[int, int]:
@@ -95,11 +94,9 @@ class BloomFilter:
         """Add a boolean column that says whether the filter accepts each row's key."""
         if not self.bit_count:
             return rows.withColumn(name, F.lit(False))
-        positions = _positions(key, self.bit_count, self.hash_count)
         if self.fits_in_task:
-            words = self.words.agg(F.sort_array(F.collect_list(F.struct("word_no", "bits")))["bits"]).scalar()
-            tests = [words[_word_no(position).cast("int")].bitwiseAND(_mask(position)) != 0 for position in positions]
-            return rows.withColumn(name, reduce(and_, tests, F.col(key).isNotNull()))
+            return self._with_broadcast_answers(rows, key, name)
+        positions = _positions(key, self.bit_count, self.hash_count)
         probes = rows.select(key).dropna().distinct().withColumn("_position", F.explode(F.array(*positions)))
         words = self.words.toDF("_word_no", "_bits")
         answers = (
@@ -112,3 +109,27 @@ class BloomFilter:
     def accepted(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key the filter accepts."""
         return self.with_answers(rows, key, "_accepted").where("_accepted").drop("_accepted")
+
+    def prefiltered(self, rows: DataFrame, key: str) -> DataFrame:
+        """The :meth:`accepted` rows without a shuffle at any size; from a filter that does not fit, some more too."""
+        answer = self._with_broadcast_answers if self.bit_count else self.with_answers
+        return answer(rows, key, "_accepted").where("_accepted").drop("_accepted")
+
+    def _with_broadcast_answers(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Ask a copy of at most ``max_task_bytes``, in which words that lie that far apart are laid over each other.
+
+        The copy is packed into pages by many tasks and broadcast once, however many hashes look into it.
+        """
+        word_count = max(min(math.ceil(self.bit_count / _WORD_BITS), self.max_task_bytes * 8 // _WORD_BITS), 1)
+        folded = self.words.withColumn("word_no", F.col("word_no") % word_count)
+        by_page = folded.withColumn("page_no", F.shiftright("word_no", _PAGE_SHIFT)).repartition("page_no")
+        words = by_page.groupBy("page_no", "word_no").agg(F.bit_or("bits").alias("bits"))
+        in_order = F.sort_array(F.collect_list(F.struct("word_no", "bits")))["bits"]
+        pages = F.broadcast(words.groupBy("page_no").agg(in_order.alias("page")))
+        asked, answer = rows, F.col(key).isNotNull()
+        for number, position in enumerate(_positions(key, self.bit_count, self.hash_count)):
+            word_no, page_no, page = _word_no(position) % word_count, f"_page_no_{number}", f"_page_{number}"
+            asked = asked.join(pages.toDF(page_no, page), F.shiftright(word_no, _PAGE_SHIFT) == F.col(page_no))
+            answer &= F.col(page)[(word_no % (1 << _PAGE_SHIFT)).cast("int")].bitwiseAND(_mask(position)) != 0
+            asked, answer = asked.select(*rows.columns, answer.alias(name)), F.col(name)
+        return asked

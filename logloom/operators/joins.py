@@ -40,9 +40,9 @@ def join(
         return _unmatched(left, right, left_key, right_key).unionByName(
             _unmatched(right, left, right_key, left_key), allowMissingColumns=True
         )
-    # Adaptive execution can split both sides of an inner join, which spares the search for hot keys.
-    left_hot = {} if how == "inner" else skew.find_hot_keys(left, left_key, min_hot_rows)
-    right_hot = {} if how == "inner" else skew.find_hot_keys(right, right_key, min_hot_rows)
+    # Adaptive execution splits by input bytes, so it would miss a key that is small going in and large coming out.
+    left_hot = skew.find_hot_keys(left, left_key, min_hot_rows)
+    right_hot = skew.find_hot_keys(right, right_key, min_hot_rows)
     if not left_hot and not right_hot:
         pairs = left.alias("l").join(right.alias("r"), _equal(left_key, right_key), how)
         return pairs.select(*_output(left, right, left_key, right_key))
@@ -86,11 +86,11 @@ def bloom_join(
 ) -> DataFrame:
     """:func:`join`, dropping before the shuffle the right rows that a filter of the left keys rules out.
 
-    The rows are always those of the plain join. Nothing is dropped in modes that report unmatched right rows, or if
-    the filter is too large to send to every task, since asking it would then take the shuffle that it should save.
+    The rows are always those of the plain join. Nothing is dropped in modes that report unmatched right rows. A
+    filter that is too large to broadcast is folded, and the join removes the further strangers that it lets through.
     """
-    if join_type(how) in ("inner", "leftouter") and left_keys.fits_in_task:
-        right = left_keys.accepted(right, right_key)
+    if join_type(how) in ("inner", "leftouter"):
+        right = left_keys.prefiltered(right, right_key)
     return join(left, right, left_key, right_key, how)
 
 
@@ -109,7 +109,7 @@ def enrich(
     """
     how = join_type(how, ("inner", "leftouter"))
     big = rows.distinct() if distinct else rows
-    small = skew.broadcast_if_small(details, max_broadcast_bytes)
+    small = skew.broadcast_if_small(details, max_broadcast_bytes, store=True)
     pairs = big.alias("l").join(small.alias("r"), _equal(key, details_key), how)
     return pairs.select(*_output(rows, details, key, details_key))
 

@@ -17,6 +17,8 @@ from logloom.operators import skew
 from logloom.operators.joins import join_salted, join_type
 from logloom.sinks import require_new
 
+ROWS_PER_TASK = 4_000_000
+
 _LAYOUT = "_layout.json"
 
 
@@ -39,12 +41,18 @@ def prepare_join(
     right_path: str,
     buckets: int = 10,
     min_hot_rows: int = skew.MIN_HOT_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> None:
-    """Store both inputs in new folders. A join runs one task per bucket, so choose ``buckets`` for the data."""
+    """Store both inputs in new folders.
+
+    Each bucket is divided into as many matching sub-buckets as the rows need, and a join runs one task for each.
+    Spark's bucket number n, which ends a file's name, belongs to bucket n modulo ``buckets``.
+    """
     spark = left.sparkSession
     if left.schema[left_key].dataType != right.schema[right_key].dataType:
         raise ValueError("both keys must have the same type, or equal values would land in different buckets")
     require_new(spark, left_path, right_path)
+    buckets *= (left.count() + right.count()) // (buckets * rows_per_task) + 1
     left_hot = skew.find_hot_keys(left, left_key, min_hot_rows, buckets)
     right_hot = skew.find_hot_keys(right, right_key, min_hot_rows, buckets)
     pair = uuid.uuid4().hex

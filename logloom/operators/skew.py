@@ -3,8 +3,8 @@
 * :func:`lookup_join` suits a side with few rows per key. Spark's adaptive execution does the work, without an
   extra pass.
 * :func:`broadcast_if_small` measures a side first, so that the other is not shuffled at all if it fits.
-* :func:`find_hot_keys` and :func:`with_salt` cover what adaptive execution cannot split: the inner side of an
-  outer join, and inputs that are partitioned once and joined many times.
+* :func:`find_hot_keys` and :func:`with_salt` cover what adaptive execution cannot split: keys repeated on both
+  sides, the inner side of an outer join, and inputs that are partitioned once and joined many times.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ from logloom.storage import Scratch
 MAX_BROADCAST_BYTES = 128 << 20
 MIN_HOT_ROWS = 20_000
 
-# Beyond so many, a key holds under a thousandth of the rows and is joined like any other.
-MAX_HOT_KEYS = 1000
-
 _SAMPLES_PER_PART = 100
 _PARTS_PER_PARTITION = 4
 _ROW_OVERHEAD_BYTES = 32
@@ -37,10 +34,11 @@ def spread(rows: DataFrame) -> Column:
     """A number that scatters the rows of one key, exact copies included.
 
     It depends on a row's values and on the partition it is in, but not on the order within the partition. So a
-    task that is run again sends each row to the same place, which ``rand`` would not after a shuffle.
+    task that is run again sends each row to the same place, which ``rand`` would not after a shuffle. Copies in
+    successive partitions get successive numbers, so that they are dealt out in turn.
     """
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    return F.xxhash64(F.spark_partition_id(), *hashable)
+    return F.shiftright(F.xxhash64(*hashable), 1) + F.spark_partition_id()
 
 
 def _own_shuffle(rows: DataFrame) -> DataFrame:
@@ -82,17 +80,18 @@ def find_hot_keys(
 ) -> dict[Hashable, int]:
     """The keys, null included, that would unbalance a shuffle, and into how many parts to split each.
 
-    A part is a quarter of an average partition, but at least ``min_hot_rows``. The counts are estimated from a
-    sample. They only decide where rows go, never which rows come out.
+    A part is a quarter of an average partition, but at least ``min_hot_rows``, so there are at most four hot keys
+    per partition. The counts are estimated from a sample. They only decide where rows go, never which rows come out.
     """
     fraction = min(1.0, _SAMPLES_PER_PART / min_hot_rows)
     sample = rows.select(key).sample(fraction, seed=0)
     counts = sample.rollup(key).agg(F.grouping(key).alias("_is_total"), F.count("*").alias("_rows"))
-    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows"), key).limit(1 + MAX_HOT_KEYS).toArrow().to_pylist()
+    all_parts = _PARTS_PER_PARTITION * (partitions or shuffle_partitions(rows.sparkSession))
+    counts = counts.where((F.col("_is_total") == 1) | (F.col("_rows") > fraction * min_hot_rows))
+    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows"), key).limit(1 + all_parts).toArrow().to_pylist()
     if not largest:
         return {}
     total, *candidates = largest
-    all_parts = _PARTS_PER_PARTITION * (partitions or shuffle_partitions(rows.sparkSession))
     part = max(fraction * min_hot_rows, total["_rows"] / all_parts)
     return {found[key]: math.ceil(found["_rows"] / part) for found in candidates if found["_rows"] > part}
 

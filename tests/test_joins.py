@@ -71,11 +71,11 @@ def test_unknown_join_types_and_clashing_names_are_refused(sides):
 
 def test_prepared_inputs_join_without_a_shuffle(spark, sides, tmp_path):
     paths = str(tmp_path / "left's"), str(tmp_path / "right side")
-    prepare_join(*sides, *paths, buckets=3, min_hot_rows=4)
+    prepare_join(*sides, *paths, buckets=3, min_hot_rows=4, rows_per_task=10)
     for how in ("inner", "fullouter"):
         joined = join_prepared(spark.newSession(), *paths, how)
         assert_same_rows(joined, nested_loop(how))
-        assert "Exchange" not in final_plan(joined)
+        assert "Exchange" not in final_plan(joined) and joined.rdd.getNumPartitions() == 9
     assert not spark.catalog.listTables()
 
 
@@ -87,6 +87,20 @@ def test_salt_splits_even_exact_copies_evenly(spark):
     assert len(sizes) == hot[-1] and max(size for _, size in sizes) <= 10_000
 
 
+def test_every_hot_key_is_found_however_many_partitions_there_are(spark):
+    rows = spark.range(15_000).selectExpr("id % 1500 AS k")
+    assert len(skew.find_hot_keys(rows, "k", min_hot_rows=4, partitions=20_000)) == 1500
+
+
+def test_a_filter_beyond_the_broadcast_limit_still_prunes_a_join(spark, tmp_path):
+    members, probes = spark.range(1000), spark.range(20_000).toDF("key")
+    large = replace(BloomFilter.build(members, "id").save(str(tmp_path / "filter")), max_task_bytes=600)
+    passed = {key for (key,) in large.prefiltered(probes, "key").collect()}
+    assert not large.fits_in_task and set(range(1000)) <= passed and len(passed) < 5000
+    joined = joins.bloom_join(members, probes, "id", "key", "inner", large)
+    assert joined.count() == 1000 and final_plan(joined).count("word_no:bigint") == 1
+
+
 def test_lookup_join_lets_spark_split_a_hot_key_after_an_aggregation(spark, no_broadcast):
     rows = spark.range(60_000, numPartitions=6).selectExpr("if(id % 2 = 0, 0, id) AS k", "xxhash64(id) AS payload")
     table = spark.range(120_000, numPartitions=2).groupBy((F.col("id") % 60_000).alias("k")).max("id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import dataclasses
 import inspect
 import json
@@ -13,9 +14,11 @@ from datetime import date
 from types import ModuleType, NoneType
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
+from pyspark.sql import DataFrame
 
 from logloom.jobs import Outcome, access, accounting, files, forum, forum_xml, index, joins, membership, tables
 from logloom.session import build_session
+from logloom.sinks import write_table
 from logloom.streaming import access as access_streams
 from logloom.streaming import accounting as accounting_streams
 from logloom.streaming import calls as call_streams
@@ -70,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="logloom", description="Spark jobs for telecom logs and forum exports.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
-    parser.add_argument("--report-rows", type=int, default=200, help="how many rows of a job's report to show")
+    parser.add_argument("--report-path", help="store the job's report there as Parquet, and show only its beginning")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
@@ -78,17 +81,27 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _publish(report: DataFrame, path: str | None) -> None:
+    """Without a path, every row is printed, tab-separated. Only one partition at a time is held for that."""
+    if path:
+        write_table(report, path).show(truncate=False)
+        return
+    printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    printer.writerow(report.columns)
+    printer.writerows(report.toLocalIterator())
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job, then print its counters as JSON and show its report. Return the exit status."""
+    """Run one job, then print its counters as JSON and its whole report. Return the exit status."""
     given = build_parser().parse_args(argv)
     job = JOBS[given.job]
     try:
         outcome = job(build_session(f"logloom {given.job}", given.master), **_arguments(job, vars(given)))
+        if outcome.counters:
+            print(json.dumps(outcome.counters))
+        if outcome.report is not None:
+            _publish(outcome.report, given.report_path)
     except _REFUSALS as refusal:
         print(f"logloom {given.job}: {refusal}", file=sys.stderr)
         return 2
-    if outcome.counters:
-        print(json.dumps(outcome.counters))
-    if outcome.report is not None:
-        outcome.report.show(given.report_rows, truncate=False)
     return 0

@@ -70,6 +70,14 @@ def test_reports_are_shown(spark, awkward_dir, capsys, job, query):
     assert len(shown) > 10 and sorted(shown) == sorted(capsys.readouterr().out.splitlines())
 
 
+def test_a_long_report_is_printed_or_stored_whole(spark, tmp_path, capsys):
+    logs = write_files(tmp_path / "logs", {f"file-{number}": "line" for number in range(1000)})
+    assert cli.main(["summarize-files", logs]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 1001
+    assert cli.main(["--report-path", str(tmp_path / "report"), "first-last-lines", logs]) == 0
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 1000
+
+
 @pytest.mark.parametrize("job", SAME_WORK)
 def test_a_job_writes_what_its_query_returns(spark, awkward_dir, tmp_path, job):
     tables, separator, query = SAME_WORK[job]

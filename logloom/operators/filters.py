@@ -7,13 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions import ColumnOrName, column
+from logloom.functions import ColumnOrName, column, with_computed
 from logloom.functions.csv import csv_field, may_hold_field
 from logloom.functions.draws import draw_fraction
 from logloom.functions.text import full_match, words
 from logloom.operators.bloom import BloomFilter
 from logloom.operators.skew import broadcast_if_small
 
+_SHORT_LIST, _SHORT_WORD = 5000, 200
+
 
 def grep(rows: DataFrame, text: ColumnOrName, pattern: str) -> DataFrame:
     """The rows whose whole text matches the pattern, repeats included."""
@@ -55,8 +57,17 @@ def sample_percent(rows: DataFrame, percent: float, seed: int, identity: Sequenc
 
 
 def match_words(rows: DataFrame, text: ColumnOrName, word_list: DataFrame, name: str) -> DataFrame:
-    """The rows whose text holds a ``word`` of the list, with those words, sorted, in the column ``name``."""
-    listed = broadcast_if_small(word_list.select(F.col("word").alias("_word")).distinct())
+    """The rows whose text holds a ``word`` of the list, with those words, sorted, in the column ``name``.
+
+    A short list becomes a set in every task, so that no row is shuffled. A longer one is joined to the rows' words.
+    """
+    entries = word_list.select(F.col("word").alias("_word")).dropna()
+    short = entries.select(F.substring("_word", 1, _SHORT_WORD + 1)).limit(_SHORT_LIST + 1).collect()
+    if 0 < len(short) <= _SHORT_LIST and all(len(word) <= _SHORT_WORD for (word,) in short):
+        constants = ", ".join(f"string(X'{word.encode().hex()}')" for (word,) in short)
+        hits = F.sort_array(F.array_distinct(F.expr(f"filter(_words, word -> word IN ({constants}))")))
+        return with_computed(rows.withColumn("_words", words(text)), name, hits).where(F.size(name) > 0).drop("_words")
+    listed = broadcast_if_small(entries.distinct())
     return _rows_with_hits(rows, text, name, lambda candidates: candidates.join(listed, "_word", "left_semi"))
 
 

@@ -48,10 +48,9 @@ def nest_in_pages(
         raise ValueError("a page must hold at least one child")
     entries = _as_entries(children, key, parent_key)
     one_page = parents.withColumns(dict.fromkeys(["page_no", "page_count"], F.lit(1).cast("bigint")))
-    busy = entries.groupBy(key).count().where(F.col("count") > page_size).select(key)
+    busy = broadcast_if_small(entries.groupBy(key).count().where(F.col("count") > page_size).select(key), store=True)
     if busy.isEmpty():
         return _with_lists(one_page, entries, key, name)
-    busy = broadcast_if_small(busy, store=True)
     short = _with_lists(one_page.join(busy, key, "left_anti"), entries.join(busy, key, "left_anti"), key, name)
     pages = _pages(entries.join(busy, key, "left_semi"), key, name, page_size)
     long = pages.join(broadcast_if_small(parents.join(busy, key, "left_semi"), store=True), key)

@@ -86,9 +86,8 @@ def write_thread_documents(pages: DataFrame, path: str, max_elements: int = PAGE
     has_question = (F.min("section") == _QUESTION).alias("has_question")
 
     sizes = members.groupBy("thread").agg(F.sum(F.size("comments.comment_id") + 1).alias("size"), has_question)
-    large = sizes.where(F.col("size") > max_elements)
+    large = broadcast_if_small(sizes.where(F.col("size") > max_elements), store=True)
     if not large.isEmpty():
-        large = broadcast_if_small(large, store=True)
         asked = large.where("has_question").select("thread")
         ends = asked.withColumn("section", F.lit(_END))
         fragments = members.join(asked, "thread", "left_semi").unionByName(ends, allowMissingColumns=True)

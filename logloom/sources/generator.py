@@ -9,37 +9,50 @@ from pyspark.sql import functions as F
 
 from logloom.functions.draws import draw_below
 from logloom.functions.text import full_match
+from logloom.operators.ordering import number_in_order
+from logloom.operators.skew import broadcast_if_small
 
 # Each drawn number lies from 0 up to, but not including, its limit.
 LIMITS = {"comment_id": 1_000_000_000, "post_id": 100_000_000, "score": 15_000, "user_id": 1_000_000}
 MAX_WORDS_PER_COMMENT = 30
 
-MAX_VOCABULARY_BYTES = 16 << 20
+MAX_INLINE_BYTES = 1 << 20
 ROWS_PER_PARTITION = 500_000
 
 
-def _vocabulary(words: DataFrame) -> tuple[Column, int]:
-    """The usable words as a constant array, which every task receives, and their number."""
-    usable = words.where(full_match("word", r"\S+")).select("word")
-    count, size = usable.agg(F.count("*"), F.sum(F.octet_length("word") + 1)).first()
-    if size is not None and size > MAX_VOCABULARY_BYTES:
-        raise ValueError(f"the word list has {size} bytes; at most {MAX_VOCABULARY_BYTES} are supported")
-    return F.split(F.lit(" ".join(sorted(word for (word,) in usable.collect()))), " "), count
+def _spelled_inline(comments: DataFrame, words: DataFrame) -> DataFrame:
+    """A short list travels with every task as one constant."""
+    vocabulary = F.split(F.lit(" ".join(sorted(word for (word,) in words.collect()))), " ")
+    spelled = F.transform("comment_text", lambda number: F.get(vocabulary, number.cast("int")))
+    return comments.withColumn("comment_text", F.array_join(spelled, " "))
+
+
+def _spelled_by_join(comments: DataFrame, words: DataFrame) -> DataFrame:
+    """A list of any length is numbered in a table, to which the drawn numbers are joined."""
+    others = comments.drop("comment_text").columns
+    numbered = number_in_order(words, ["word"], "number").withColumn("number", F.col("number") - 1)
+    draws = comments.select(*others, F.posexplode("comment_text").alias("place", "number"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("comment_text")
+    return draws.join(broadcast_if_small(numbered), "number").groupBy(*others).agg(text).select(*comments.columns)
 
 
 def _year_start_millis(year: int) -> int:
     return int(datetime(year, 1, 1, tzinfo=timezone.utc).timestamp()) * 1000
 
 
-def generate_comments(words: DataFrame, tasks: int, rows_per_task: int, seed: int, year: int = 2024) -> DataFrame:
+def generate_comments(
+    words: DataFrame, tasks: int, rows_per_task: int, seed: int, year: int = 2024, max_inline: int = MAX_INLINE_BYTES
+) -> DataFrame:
     """``tasks`` times ``rows_per_task`` comments from ``year``, made of the entries of ``words`` without spaces.
 
     A row depends only on the seed, the words, its ``task_no`` and its ``row_no``, so any cluster gives the same.
+    A word list of up to ``max_inline`` bytes needs no shuffle.
     """
     if tasks < 1 or rows_per_task < 0:
         raise ValueError("at least one task and no negative number of rows are needed")
     total = tasks * rows_per_task
-    vocabulary, word_count = _vocabulary(words)
+    usable = words.where(full_match("word", r"\S+")).select("word")
+    word_count, size = usable.agg(F.count("*"), F.sum(F.octet_length("word") + 1)).first()
     if total and not word_count:
         raise ValueError("the word list has no usable word")
 
@@ -47,16 +60,16 @@ def generate_comments(words: DataFrame, tasks: int, rows_per_task: int, seed: in
         return draw_below(limit, seed, F.lit(purpose), "task_no", "row_no", *more)
 
     places = F.sequence(F.lit(0), drawn(MAX_WORDS_PER_COMMENT, "length"))
-    text = F.transform(places, lambda place: F.get(vocabulary, drawn(word_count, "word", place).cast("int")))
     start, end = _year_start_millis(year), _year_start_millis(year + 1)
     numbers = words.sparkSession.range(total, numPartitions=max(tasks, total // ROWS_PER_PARTITION))
     task_no = F.call_function("div", F.col("id"), F.lit(rows_per_task)).cast("int")
-    return numbers.select(task_no.alias("task_no"), (F.col("id") % rows_per_task).alias("row_no")).select(
+    comments = numbers.select(task_no.alias("task_no"), (F.col("id") % rows_per_task).alias("row_no")).select(
         "*",
         drawn(LIMITS["comment_id"], "comment_id").alias("comment_id"),
         drawn(LIMITS["post_id"], "post_id").alias("post_id"),
         drawn(LIMITS["score"], "score").cast("int").alias("score"),
-        F.array_join(text, " ").alias("comment_text"),
+        F.transform(places, lambda place: drawn(word_count, "word", place)).alias("comment_text"),
         F.timestamp_millis(drawn(end - start, "created_at") + start).alias("created_at"),
         drawn(LIMITS["user_id"], "user_id").alias("user_id"),
     )
+    return (_spelled_inline if (size or 0) <= max_inline else _spelled_by_join)(comments, usable)

@@ -11,6 +11,8 @@ from pyspark.sql.types import DataType, IntegralType, StringType
 
 from logloom.functions import ColumnOrName, column
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def full_match(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text matches a Java regular expression, in which a dot is any character."""

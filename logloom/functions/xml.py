@@ -77,6 +77,11 @@ def element_attributes(line: ColumnOrName, tag: str = "row") -> Column:
     return F.when(well_formed, F.transform(F.array(names), by_name)[0])
 
 
+def is_beyond_xml(text: ColumnOrName) -> Column:
+    """Whether a text holds a character that XML forbids."""
+    return column(text).rlike(f"[{_FORBIDDEN}]")
+
+
 def attribute_text(value: ColumnOrName, kind: DataType) -> Column:
     """A value as attribute text that any XML reader decodes back. Characters XML forbids become U+FFFD."""
     plain = column(value).cast("string")

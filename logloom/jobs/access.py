@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
@@ -28,7 +28,7 @@ from logloom.sources.delimited import parse_access_lines, parse_csv, verdict
 from logloom.sources.files import FILE_ORDER
 from logloom.sources.lines import read_lines, scan_text
 from logloom.sources.sequence_files import read_sequence_file
-from logloom.storage import scratch_scope
+from logloom.storage import Scratch, scratch_scope
 
 
 def ingest_access(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
@@ -43,6 +43,7 @@ def ingest_access(spark: SparkSession, input_path: str, output_path: str) -> Out
     return Outcome(write_bins(counters.watch(judged), "verdict", output_path).drop("verdict"), counters.read())
 
 
+@scratch_scope()
 def upsert_access(
     spark: SparkSession, input_path: str, archive_path: str, rejects_path: str, initial_path: str | None = None
 ) -> Outcome:
@@ -56,7 +57,8 @@ def upsert_access(
         archive.start_from(read_access(spark, initial_path))
     parsed = parse_csv(scan_text(spark, input_path), schemas.ACCESS, pad_short_lines=False)
     reason = F.coalesce("reject_reason", F.when(F.col("session_id").isNull(), "no_session_id"))
-    parsed = parsed.withColumn("reject_reason", reason)
+    judged = parsed.withColumns({"reject_reason": reason, "line": F.when(reason.isNotNull(), F.col("line"))})
+    parsed = Scratch(spark).keep(judged)
 
     counters = Counters(rejected=F.count("*"))
     rejects = parsed.select("file", "line", "reject_reason").dropna(subset="reject_reason")
@@ -67,20 +69,25 @@ def upsert_access(
     return Outcome(with_change_kinds(before, changes, "session_id"), counters.read())
 
 
+def _as_int32(count: str) -> Column:
+    refusal = F.raise_error("a count does not fit the 32 bits that readers expect; run shorter ranges and add them up")
+    return F.coalesce(F.col(count).try_cast("int"), refusal)
+
+
 def profile_address(
     spark: SparkSession, output_path: str, input_path: str, address: str, start: str, end: str
 ) -> Outcome:
     """Count one IP address's accesses per hour of the day, from raw access files.
 
     Start and end bound the stop time, as yyyyMMddHHmmss in UTC, inclusive. Each run writes a SequenceFile of hour
-    and count to a new subfolder of the output.
+    as text and count as a 32-bit integer to a new subfolder of the output.
     """
     if not address:
         raise ValueError("the address must not be empty")
     candidates = read_lines(spark, input_path).where(may_hold_field("line", address))
     profile = access.hourly_profile(parse_csv(candidates, schemas.ACCESS), address, *epoch_range(start, end))
     folder = f"{output_path}/profile-{uuid.uuid4()}"
-    write_sequence_file(profile, "hour_of_day", "accesses", folder)
+    write_sequence_file(profile, "hour_of_day", _as_int32("accesses"), folder)
     written = read_sequence_file(spark, folder, "hour_of_day string, accesses bigint")
     return Outcome(written, {"folder": folder}, written.orderBy("hour_of_day"))
 
@@ -106,20 +113,21 @@ def bin_by_access_point(spark: SparkSession, input_path: str, output_path: str,
 
 
 def sort_access(spark: SparkSession, input_path: str, output_path: str, files: int = 10) -> Outcome:
-    """Sort access records by stop time into Parquet files that read as one ordered whole.
+    """Sort access records by stop time into numbered files that read as one ordered whole.
 
-    One task writes each file, so ask for as many files as the data needs.
+    Each file is a folder file_no=N of ordered Parquet parts, so that any number of tasks can sort and write it.
     """
-    return Outcome(write_table(total_order(read_access(spark, input_path), ["stop_time"], files), output_path))
+    ordered = total_order(read_access(spark, input_path), "stop_time", files)
+    return Outcome(write_bins(ordered, "file_no", output_path))
 
 
 def anonymize_access(spark: SparkSession, input_path: str, output_path: str, seed: int, files: int = 10) -> Outcome:
     """Release access records as CSV, without address and access point, in an order that the seed decides.
 
-    One task writes each file, so ask for as many files as the data needs. Keep the seed secret.
+    Each file is a folder file_no=N of ordered parts, so that any number of tasks can write it. Keep the seed secret.
     """
     released = read_access(spark, input_path, placed=True).drop(*access.IDENTIFYING_FIELDS)
-    return Outcome(write_csv(shuffle_rows(released, FILE_ORDER, seed, files), output_path))
+    return Outcome(write_csv(shuffle_rows(released, FILE_ORDER, seed, files), output_path, by=["file_no"]))
 
 
 def sample_access(spark: SparkSession, input_path: str, output_path: str, percent: float, seed: int) -> Outcome:
@@ -174,14 +182,17 @@ def summarize_days(spark: SparkSession, input_path: str, summaries_path: str, lo
     return Outcome(estimates, report=estimates.orderBy("grain", "time_period"))
 
 
-def cluster_habits(spark: SparkSession, input_path: str, model_path: str, seed: int, clusters: int = 4) -> Outcome:
+@scratch_scope()
+def cluster_habits(
+    spark: SparkSession, input_path: str, model_path: str, output_path: str, seed: int, clusters: int = 4
+) -> Outcome:
     """Learn typical daily usage patterns and store their mean hourly profiles.
 
-    The rows assign each subscriber with at least ten accesses to a pattern, and say how far they are from it.
+    The output assigns each subscriber with at least ten accesses to a pattern, and says how far they are from it.
     """
     profiles = access.habit_profiles(read_access(spark, input_path))
     assigned = clustering.assign_clusters(profiles, "called_st_id", "profile", clusters, seed)
     means = write_table(clustering.mean_profiles(assigned, "profile", 24), model_path)
     distance = clustering.squared_distance("profile", "mean_profile").alias("squared_distance")
     rows = assigned.join(F.broadcast(means), "cluster_no").select("called_st_id", "accesses", "cluster_no", distance)
-    return Outcome(rows, report=means)
+    return Outcome(write_table(rows, output_path), report=means)

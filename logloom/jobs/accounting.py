@@ -34,7 +34,7 @@ def report_sessions(
     """
     require_apart(spark, input_path, output_path)
     requested = sessions.is_requested(target_type, target, *epoch_range(start, end))
-    kept = read_accounting_log(spark, input_path).where(requested)
+    kept = read_accounting_log(spark, input_path, requested, holding=sessions.target_value(target))
     counters = Counters(start_events=F.sum("starts"), stop_events=F.sum("stops"))
     summaries = counters.watch(sessions.summarize_sessions(kept, FILE_ORDER))
     report = sessions.as_report(sessions.resolve_times(summaries).where(sessions.is_finished()))
@@ -81,3 +81,8 @@ def report_online_time(spark: SparkSession, events_path: str, output_path: str)
     """Store each subscriber's connected time per day, with sessions split at midnight and overlaps counted once."""
     paired = sessions.pair_sessions(_events(spark, events_path))
     return Outcome(write_table(access.daily_online_time(paired), output_path))
+
+
+def report_daily_traffic(spark: SparkSession, events_path: str, output_path: str) -> Outcome:
+    """Store each subscriber's data volume per day, from the running totals of finished and unfinished sessions."""
+    return Outcome(write_table(sessions.daily_traffic(_events(spark, events_path)), output_path))

@@ -8,11 +8,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from logloom.counters import Counters
+from logloom.functions.text import full_match
 from logloom.jobs import Outcome, require_apart
 from logloom.operators import aggregates, calls, filters
 from logloom.sinks import write_table
-from logloom.sinks.text import write_csv, write_key_value_text, write_lines, write_sequence_file
+from logloom.sinks.bins import write_bins
+from logloom.sinks.text import write_csv, write_key_value_text, write_records, write_sequence_file
 from logloom.sources import records
+from logloom.sources.delimited import verdict
 from logloom.sources.files import FileChoice
 from logloom.sources.lines import read_lines, scan_text
 from logloom.sources.sequence_files import read_sequence_file
@@ -29,16 +32,21 @@ def grep(
     path_pattern: str | None = None,
     today: date | None = None,
     keep_repeats: bool = False,
+    delimiter: str = "\n",
 ) -> Outcome:
     """Write the distinct lines that wholly match a pattern, from the files chosen by age and relative path.
 
     Other files are not opened. A limit or pattern that is not given lets everything pass. Earlier output is replaced.
+    With another delimiter than the line feed, whole multi-line records are matched and written, each followed by it.
     """
     require_apart(spark, input_path, output_path)
     choice = FileChoice(path_pattern, older_than_days, newer_than_days, today)
-    matches = filters.grep(read_lines(spark, input_path, choice), "line", pattern).select("line")
-    write_lines(matches if keep_repeats else matches.distinct(), "line", output_path, replace=True)
-    return Outcome(read_lines(spark, output_path).select("line"))
+    if delimiter == "\n":
+        matches = filters.grep(read_lines(spark, input_path, choice), "line", pattern).select("line")
+    else:
+        sieve = records.Sieve(full_match("record", pattern))
+        matches = records.read_delimited_records(spark, input_path, delimiter, choice, sieve=sieve).select("record")
+    return Outcome(write_records(matches if keep_repeats else matches.distinct(), output_path, delimiter))
 
 
 def count_tokens(spark: SparkSession, input_path: str, output_path: str, separator: str = ",") -> Outcome:
@@ -119,6 +127,20 @@ def to_sequence_files(spark: SparkSession, input_path: str, output_path: str, se
     return Outcome(read_sequence_file(spark, output_path))
 
 
+def ingest_calls(spark: SparkSession, cdr_path: str, sms_path: str, output_path: str) -> Outcome:
+    """Load the raw call detail records of both feeds into one typed Parquet table, in one pass.
+
+    The folder verdict=accepted is the table. The folder verdict=rejected keeps the other lines with their reason.
+    """
+    cdr, sms = (
+        calls.parse_call_records(read_lines(spark, path).withColumn("feed", F.lit(feed)), calls.SEPARATORS[feed])
+        for feed, path in (("cdr", cdr_path), ("sms", sms_path))
+    )
+    counters = Counters(accepted=F.count("record_type"), rejected=F.count("reject_reason"))
+    judged = counters.watch(cdr.union(sms).withColumn("verdict", verdict()))
+    return Outcome(write_bins(judged, "verdict", output_path).drop("verdict"), counters.read())
+
+
 def count_record_types(spark: SparkSession, input_path: str) -> Outcome:
     """Show the number of raw call detail records of each record type."""
     counts = calls.count_record_types(read_lines(spark, input_path))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logloom import schemas
 from logloom.counters import Counters
 from logloom.functions.times import format_forum_time, forum_time
+from logloom.functions.xml import is_beyond_xml
 from logloom.jobs import Outcome
 from logloom.operators import forum
 from logloom.operators.aggregates import distinct_values, last_per_key
@@ -22,7 +23,7 @@ from logloom.sources.datasets import read_forum, read_words
 from logloom.sources.files import FILE_ORDER
 from logloom.sources.generator import generate_comments
 from logloom.sources.lines import read_lines
-from logloom.sources.xml_rows import parse_forum_feed, with_attributes
+from logloom.sources.xml_rows import parse_forum_feed, parse_xml_rows, with_attributes
 from logloom.storage import Scratch, scratch_scope
 
 _COMMENT_ATTRIBUTES = schemas.FORUM_ATTRIBUTES["comments"]
@@ -74,18 +75,23 @@ def export_comments(spark: SparkSession, input_path: str, output_path: str) -> O
     return Outcome(read_forum(spark, output_path, "comments"))
 
 
+@scratch_scope()
 def anonymize_comments(spark: SparkSession, input_path: str, output_path: str, seed: int) -> Outcome:
     """From one reading of the comments, write two folders: anonymize and distinct.
 
-    The first has XML rows without Id and UserId, dated to the day, in an order that the seed decides. The second
-    lists each commenter once. Keep the seed secret.
+    The first has XML rows without Id and UserId, dated to the day, in an order that the seed decides. A text with
+    characters that XML forbids is also given exactly, as TextHex. The second lists each commenter once. The working
+    copy, which still links users to texts, is removed even after a failure. Keep the seed secret.
     """
     comments = Scratch(spark).keep(read_forum(spark, input_path, "comments", placed=True).drop("comment_id"))
-    released = forum.anonymized_comments(comments)
-    attributes = {**_COMMENT_ATTRIBUTES, "creation_day": "CreationDate"}
-    write_xml_rows(shuffle_rows(released, FILE_ORDER, seed), f"{output_path}/anonymize", attributes)
+    released = shuffle_rows(forum.anonymized_comments(comments), FILE_ORDER, seed)
+    exact = released.withColumn("text_hex", F.when(is_beyond_xml("comment_text"), F.hex("comment_text")))
+    attributes = {**_COMMENT_ATTRIBUTES, "creation_day": "CreationDate", "text_hex": "TextHex"}
+    write_xml_rows(exact, f"{output_path}/anonymize", attributes)
     commenters = write_csv(distinct_values(comments, "user_id"), f"{output_path}/distinct")
-    first = released.drop(*FILE_ORDER).select(F.lit("anonymize").alias("output_name"), "*")
+    written = parse_xml_rows(read_lines(spark, f"{output_path}/anonymize"), exact.schema, attributes)
+    written = written.withColumn("comment_text", F.coalesce(F.unhex("text_hex").cast("string"), "comment_text"))
+    first = written.select(F.lit("anonymize").alias("output_name"), *released.columns)
     return Outcome(first.unionByName(commenters.withColumn("output_name", F.lit("distinct")), allowMissingColumns=True))
 
 

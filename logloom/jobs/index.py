@@ -3,30 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import folder_name
 from logloom.jobs import Outcome, require_apart
 from logloom.operators.filters import lookup_lines
-from logloom.operators.index import FieldIndex
-from logloom.sinks.text import write_csv, write_lines
+from logloom.operators.index import Attribute, FieldIndex
+from logloom.sinks.bins import replace_bins
+from logloom.sinks.text import write_records
 from logloom.sources.lines import read_lines
 from logloom.storage import scratch_scope
 
 
-def _folders_for(spark: SparkSession, output_path: str, *values: str) -> list[str]:
-    names = spark.range(1, numPartitions=1).select(*[folder_name(F.lit(value)) for value in values]).first()
-    return [f"{output_path}/{name}" for name in names]
+def _folder_names(spark: SparkSession, *values: str) -> list[str]:
+    return spark.range(1, numPartitions=1).select(F.transform(F.lit(list(values)), folder_name)).first()[0]
 
 
-def _write_hits(lines: DataFrame, output_path: str, value: str) -> Outcome:
-    spark = lines.sparkSession
-    (folder,) = _folders_for(spark, output_path, value)
-    write_lines(lines, "line", folder, replace=True)
-    return Outcome(read_lines(spark, folder).select("line"), {"folder": folder})
+def _look_up(index: FieldIndex, field: int | Attribute, data_path: str, output_path: str, value: str) -> Outcome:
+    require_apart(index.spark, data_path, output_path)
+    if index.field != field:
+        raise ValueError(f"the index in {index.path} covers field {index.field}, not field {field}")
+    folder = f"{output_path}/{_folder_names(index.spark, value)[0]}"
+    delimiter = field.delimiter if isinstance(field, Attribute) else "\n"
+    return Outcome(write_records(index.lookup(data_path, value), folder, delimiter), {"folder": folder})
 
 
 @scratch_scope()
@@ -40,7 +41,7 @@ def rebuild_index(
 ) -> Outcome:
     """Index which files hold each value of a field, counted from 0, in place of any earlier index.
 
-    With a block size the index also names the byte ranges, so that lookups skip most of a large file.
+    With a block size the index also names the byte ranges, and lookups skip most parts of a file in parts.
     """
     index = FieldIndex.build(spark, data_path, index_path, field, block_size, partitions)
     return Outcome(index.entries(), {"obsolete_folders": index.obsolete_folders()})
@@ -61,13 +62,12 @@ def refresh_index(spark: SparkSession, data_path: str, index_path: str) -> Outco
 
 
 def fetch_locations(spark: SparkSession, index_path: str, output_path: str, values: Sequence[str]) -> Outcome:
-    """Write where the index finds each value to that value's folder, replacing it, without touching the data."""
+    """Store where the index finds each value in that value's folder, replacing it, without touching the data."""
     require_apart(spark, index_path, output_path)
     if not (wanted := sorted(set(values))):
         raise ValueError("at least one value is needed")
-    index, folders = FieldIndex.open(spark, index_path), _folders_for(spark, output_path, *wanted)
-    written = [write_csv(index.fetch([value]), folder, replace=True) for value, folder in zip(wanted, folders)]
-    locations = reduce(DataFrame.union, written)
+    found = FieldIndex.open(spark, index_path).fetch(wanted)
+    locations = replace_bins(found, folder_name("index_value"), _folder_names(spark, *wanted), output_path)
     return Outcome(locations, report=locations)
 
 
@@ -78,14 +78,28 @@ def indexed_lookup(
 
     An index that is stale, or that covers another field, is refused.
     """
-    require_apart(spark, data_path, output_path)
-    index = FieldIndex.open(spark, index_path)
-    if index.field != field:
-        raise ValueError(f"the index in {index_path} covers field {index.field}, not field {field}")
-    return _write_hits(index.lookup(data_path, value), output_path, value)
+    return _look_up(FieldIndex.open(spark, index_path), field, data_path, output_path, value)
+
+
+@scratch_scope()
+def index_records(spark: SparkSession, data_path: str, index_path: str, delimiter: str, attribute: str) -> Outcome:
+    """Index which files of multi-line records hold each value of an attribute, in place of any earlier index."""
+    index = FieldIndex.build(spark, data_path, index_path, Attribute(attribute, delimiter))
+    return Outcome(index.entries(), {"obsolete_folders": index.obsolete_folders()})
+
+
+def look_up_records(
+    spark: SparkSession, data_path: str, index_path: str, output_path: str, delimiter: str, attribute: str, value: str
+) -> Outcome:
+    """Write the distinct whole records whose attribute has a value to that value's folder, by way of the index.
+
+    Only the files that the index names are read. An index that is stale, or that covers something else, is refused.
+    """
+    return _look_up(FieldIndex.open(spark, index_path), Attribute(attribute, delimiter), data_path, output_path, value)
 
 
 def scan_lookup(spark: SparkSession, data_path: str, output_path: str, field: int, value: str) -> Outcome:
     """Write the distinct lines whose field has a value to that value's folder, reading all files."""
     require_apart(spark, data_path, output_path)
-    return _write_hits(lookup_lines(read_lines(spark, data_path), field, value), output_path, value)
+    folder = f"{output_path}/{_folder_names(spark, value)[0]}"
+    return Outcome(write_records(lookup_lines(read_lines(spark, data_path), field, value), folder), {"folder": folder})

@@ -10,7 +10,7 @@ from logloom.operators.skew import lookup_join
 from logloom.plans.catalog import QUERIES
 from logloom.sinks import require_new, write_table
 from logloom.sinks.keyed_table import KeyedTable
-from logloom.sources import archive
+from logloom.sources import archive, parts
 from logloom.storage import scratch_scope
 
 
@@ -25,8 +25,8 @@ def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None
 def compact_table(spark: SparkSession, table_path: str) -> Outcome:
     """Fold a keyed table's upserts into one snapshot, and name the folders that it no longer needs."""
     table = KeyedTable.open(spark, table_path)
-    obsolete = table.compact()
-    return Outcome(table.read(), {"obsolete_folders": obsolete})
+    table.compact()
+    return Outcome(table.read(), {"obsolete_folders": table.obsolete_folders()})
 
 
 @scratch_scope()
@@ -40,11 +40,20 @@ def archive_files(
     return Outcome(write_table(lines, lines_path), report=write_table(listing, listing_path))
 
 
-def restore_files(spark: SparkSession, listing_path: str, lines_path: str, output_path: str) -> Outcome:
-    """Write archived files to a new folder, with their paths, compression and modification times."""
+def restore_files(
+    spark: SparkSession, listing_path: str, lines_path: str, output_path: str, in_parts: bool = False
+) -> Outcome:
+    """Write archived files to a new folder, with their paths, compression and modification times.
+
+    Whole files suit other tools, but one task appends each. Files in parts are written by the whole cluster, may have
+    any name, and are read by all jobs here as if they were whole.
+    """
     require_new(spark, output_path)
     listing = spark.read.schema(schemas.FILE_LISTING).parquet(listing_path)
     lines = spark.read.schema(schemas.ARCHIVED_LINES).parquet(lines_path)
-    archive.restore_files(lookup_join(lines, listing, "file_id", "inner"), output_path)
+    if in_parts:
+        parts.write_parts(lines, listing, output_path)
+    else:
+        archive.restore_files(lookup_join(lines, listing, "file_id", "inner"), output_path)
     archive.restore_times(listing, output_path)
     return Outcome(listing)

@@ -1,4 +1,4 @@
-"""Counts over raw call detail records: record id, record type, caller, callee and status code."""
+"""Raw call detail records: record id, record type, caller, callee and status code."""
 
 from __future__ import annotations
 
@@ -9,12 +9,31 @@ from logloom.functions import with_computed
 from logloom.functions.text import integer, null_if_empty, split_at
 from logloom.operators.aggregates import count_by, with_totals
 
+# The fields of a record, and what separates them in each feed.
+FIELDS = ("record_id", "record_type", "caller", "callee", "status")
+SEPARATORS = {"cdr": ",", "sms": ";"}
+
 # Positions in a record, counted from 0, and the record type of a text message.
 TYPE_FIELD = 1
 STATUS_FIELD = 4
 SMS = 1
 
 
+def parse_call_records(lines: DataFrame, separator: str) -> DataFrame:
+    """Replace each non-empty ``line`` by its five fields, or by a ``reject_reason`` and the ``raw_line``.
+
+    Quotes mean nothing, nothing is trimmed, further fields are ignored and empty ones are null.
+    """
+    record_type, accepted = integer(F.get("_fields", TYPE_FIELD), "int"), F.col("reject_reason").isNull()
+    reason = F.when(F.size("_fields") < len(FIELDS), "too_few_fields").when(record_type.isNull(), "bad_type")
+    values = {name: null_if_empty(F.get("_fields", number)) for number, name in enumerate(FIELDS)}
+    typed = [F.when(accepted, value).alias(name) for name, value in {**values, "record_type": record_type}.items()]
+    split = with_computed(lines.where(F.col("line") != ""), "_fields", split_at("line", separator))
+    return split.withColumn("reject_reason", reason).select(
+        *lines.drop("line").columns, *typed, "reject_reason", F.when(~accepted, F.col("line")).alias("raw_line")
+    )
+
+
 def count_record_types(lines: DataFrame) -> DataFrame:
     """Comma-separated lines per ``record_type``, without leading zeros. Unreadable lines count as ``UNKNOWN``."""
     digits = F.regexp_extract("line", r"\A[^,]++,(?=\d++,)0*(\d+),", 1)

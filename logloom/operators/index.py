@@ -1,4 +1,4 @@
-"""An index that says which raw CSV files, or which byte ranges of them, hold each value of one field.
+"""An index that says which raw files, or which byte ranges of them, hold each value of one field or attribute.
 
 Every build or refresh writes a *generation*: the entries of the files that it read, sorted by value so that a
 search skips nearly all of them, and then the list of all files that the index now covers. A generation counts once
@@ -8,26 +8,25 @@ that list is complete. An interrupted run therefore leaves the index as it was,
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import storage
 from logloom.functions import with_computed
 from logloom.functions.csv import csv_field
-from logloom.functions.text import full_match
 from logloom.operators.filters import line_size, lookup_lines
 from logloom.operators.skew import broadcast_if_small
 from logloom.sinks import write_table
-from logloom.sources.files import BLOCK, COMPRESSED, list_files, with_offsets
+from logloom.sources.accounting import attribute_value
+from logloom.sources.files import BLOCK, list_parts, with_offsets
 from logloom.sources.lines import scan_text
-from logloom.tasks.file_access import read_ranges
+from logloom.sources.records import Sieve, read_delimited_records
 
 _GENERATION = "generation-"
 _SETTINGS = "_index.json"
-_FINGERPRINT = ["file", "size", "modified"]
+_FINGERPRINT = ["file", "source", "size", "modified", "parts"]
 
 
 class StaleIndexError(ValueError):
@@ -35,12 +34,25 @@ class StaleIndexError(ValueError):
 
 
 def _generations(spark: SparkSession, path: str) -> list[int]:
-    return storage.complete_versions(spark, f"{path}/files", _GENERATION)
+    numbers = storage.versions(spark, f"{path}/files", _GENERATION)
+    return [number for number in numbers if storage.is_complete(spark, f"{path}/files/{_GENERATION}{number}")]
 
 
-def _names(files: DataFrame) -> list[str]:
-    """File names for a reader. Spark holds such a list for every scan; no line of the files comes with it."""
-    return [name for (name,) in files.select("file").distinct().collect()]
+def _paths(locations: DataFrame, name: str) -> list[str]:
+    """Paths for a reader. Spark holds such a list for every scan; no line of the files comes with it."""
+    return [path for (path,) in locations.select(name).distinct().collect()]
+
+
+@dataclass(frozen=True)
+class Attribute:
+    """The ``name = value`` line of multi-line records that end at a ``delimiter``."""
+
+    name: str
+    delimiter: str
+
+    def value(self) -> Column:
+        """Its value in a ``record``."""
+        return attribute_value("record", self.name)
 
 
 @dataclass(frozen=True)
@@ -51,7 +63,7 @@ class FieldIndex:
     path: str
     generation: int
     first_generation: int
-    field: int
+    field: int | Attribute
     block_size: int | None
 
     @classmethod
@@ -60,21 +72,23 @@ class FieldIndex:
         spark: SparkSession,
         data_path: str,
         path: str,
-        field: int,
+        field: int | Attribute,
         block_size: int | None = None,
         partitions: int | None = None,
     ) -> FieldIndex:
-        """Index the non-empty values of a field, counted from 0, in place of any earlier index.
+        """Index the non-empty values of a CSV field, counted from 0, or of an attribute, in place of any earlier index.
 
-        With ``block_size``, entries also name the range of so many bytes in which the line starts.
+        With ``block_size``, the entries of a field also name the range of so many bytes in which the line starts.
         """
-        if field < 0 or any(number is not None and number < 1 for number in (block_size, partitions)):
-            raise ValueError("the field must not be negative, and block size and partitions must be positive")
+        if any(number is not None and number < 1 for number in (block_size, partitions)):
+            raise ValueError("block size and partitions must be positive")
+        if (block_size or not field.name) if isinstance(field, Attribute) else field < 0:
+            raise ValueError("a field must not be negative, and an attribute needs a name and takes no block size")
         if storage.is_inside(spark, path, data_path):
             raise ValueError("the index must not lie in the data folder")
         generation = max(_generations(spark, path), default=-1) + 1
         index = cls(spark, path, generation, generation, field, block_size)
-        files = list_files(spark, data_path).withColumn("generation", F.lit(generation))
+        files = index._present(data_path).withColumn("generation", F.lit(generation))
         index._store(index._read_entries(data_path), files, partitions)
         return index
 
@@ -84,22 +98,18 @@ class FieldIndex:
         if not (generations := _generations(spark, path)):
             raise FileNotFoundError(f"there is no index in {path}")
         settings = storage.read_settings(spark, f"{path}/entries/{_GENERATION}{generations[-1]}/{_SETTINGS}")
+        if isinstance(settings["field"], dict):
+            settings["field"] = Attribute(**settings["field"])
         return cls(spark, path, generations[-1], **settings)
 
     def files(self) -> DataFrame:
-        """Each covered ``file`` with its ``size`` and ``modified`` time, and the ``generation`` that read it."""
-        schema = "file string, size bigint, modified bigint, generation int"
+        """Each covered ``file`` with what it is recognized by, and the ``generation`` that read it."""
+        schema = "file string, source string, size bigint, modified bigint, parts bigint, generation int"
         return self.spark.read.schema(schema).parquet(self._folder("files", self.generation))
 
     def entries(self) -> DataFrame:
         """The distinct pairs of ``index_value`` and ``file``, with ``block_no`` if the index has a block size."""
-        schema = "index_value string, file string, generation int" + (", block_no bigint" if self.block_size else "")
-        folders = [self._folder("entries", n) for n in range(self.first_generation, self.generation + 1)]
-        entries = self.spark.read.schema(schema).parquet(*folders)
-        if len(folders) > 1:
-            current = broadcast_if_small(self.files().select("file", "generation"))
-            entries = entries.join(current, current.columns, "left_semi").select(*entries.columns)
-        return entries.drop("generation")
+        return self._locations().drop("parts")
 
     def fetch(self, values: Sequence[str]) -> DataFrame:
         """The entries of the given values."""
@@ -107,27 +117,34 @@ class FieldIndex:
 
     def is_stale(self, data_path: str) -> bool:
         """Whether any file has arrived, changed or vanished since it was indexed."""
-        present = list_files(self.spark, data_path).withColumn("present", F.lit(True))
+        present = self._present(data_path).withColumn("present", F.lit(True))
         compared = self.files().join(present, _FINGERPRINT, "full")
         return not compared.where(F.col("present").isNull() | F.col("generation").isNull()).isEmpty()
 
     def refresh(self, data_path: str) -> FieldIndex:
         """The next generation: it reads only new and changed files, and forgets those that are gone."""
-        files = list_files(self.spark, data_path).join(self.files(), _FINGERPRINT, "left")
-        unread = _names(files.where(F.col("generation").isNull()))
+        files = self._present(data_path).join(self.files(), _FINGERPRINT, "left")
+        unread = _paths(files.where(F.col("generation").isNull()), "source")
         index = replace(self, generation=self.generation + 1)
         index._store(index._read_entries(data_path, unread), files.fillna({"generation": index.generation}))
         return index
 
     def lookup(self, data_path: str, value: str) -> DataFrame:
-        """Each distinct ``line`` whose field is ``value``, reading only the files or byte ranges that hold it.
+        """Each distinct ``line`` or ``record`` with the value, reading only the files that hold it.
 
-        Empty values are not indexed, so looking one up reads all files.
+        Of a file that is stored in parts, a block index reads only those parts. Empty values are not indexed, so
+        looking one up in a field reads all files.
         """
         if self.is_stale(data_path):
             raise StaleIndexError(f"{data_path} has changed since the index in {self.path} was made; refresh it")
-        lines = self._read_locations(data_path, self.fetch([value])) if value else scan_text(self.spark, data_path)
-        return lookup_lines(lines, self.field, value)
+        hits = self._locations().where(F.col("index_value") == value)
+        if self.block_size:
+            only = _paths(hits.select(F.explode("parts").alias("part")), "part")
+        else:
+            only = _paths(self.files().join(hits, "file", "left_semi"), "source")
+        if isinstance(self.field, Attribute):
+            return self._read_records(data_path, only, Sieve(self.field.value() == value)).select("record").distinct()
+        return lookup_lines(scan_text(self.spark, data_path, only=only if value else None), self.field, value)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that this generation no longer needs. They are left in place for readers of older ones."""
@@ -138,33 +155,45 @@ class FieldIndex:
     def _folder(self, kind: str, generation: int) -> str:
         return f"{self.path}/{kind}/{_GENERATION}{generation}"
 
-    def _read_locations(self, data_path: str, locations: DataFrame) -> DataFrame:
-        """A compressed file cannot be entered in the middle, so it is read whole."""
-        if not self.block_size:
-            return scan_text(self.spark, data_path, only=_names(locations))
-        compressed = full_match("file", COMPRESSED)
-        whole_files = scan_text(self.spark, data_path, only=_names(locations.where(compressed))).select("line")
-        read = partial(read_ranges, root=storage.root_folder(self.spark, data_path), block_size=self.block_size)
-        # A location is a few bytes that stand for a whole range, so Spark must not size these tasks by their input.
-        tasks = self.spark.sparkContext.defaultParallelism
-        ranges = locations.where(~compressed).select("file", "block_no").repartition(tasks, "file", "block_no")
-        return whole_files.union(ranges.sortWithinPartitions("file", "block_no").mapInArrow(read, "line string"))
+    def _present(self, data_path: str) -> DataFrame:
+        """The files that are there now. A block index names parts, so to it a file in other parts is another file."""
+        parts = F.bit_xor(F.xxhash64("part")) if self.block_size else F.lit(0).cast("bigint")
+        by_file = list_parts(self.spark, data_path).groupBy("file", "source")
+        return by_file.agg(F.sum("size").alias("size"), F.max("modified").alias("modified"), parts.alias("parts"))
+
+    def _locations(self) -> DataFrame:
+        blocks = ", block_no bigint, parts array<string>" if self.block_size else ""
+        folders = [self._folder("entries", n) for n in range(self.first_generation, self.generation + 1)]
+        entries = self.spark.read.schema(f"index_value string, file string, generation int{blocks}").parquet(*folders)
+        if len(folders) > 1:
+            current = broadcast_if_small(self.files().select("file", "generation"))
+            entries = entries.join(current, current.columns, "left_semi").select(*entries.columns)
+        return entries.drop("generation")
+
+    def _read_records(self, data_path: str, only: Sequence[str] | None, sieve: Sieve) -> DataFrame:
+        return read_delimited_records(self.spark, data_path, self.field.delimiter, only=only, sieve=sieve)
 
     def _read_entries(self, data_path: str, only: Sequence[str] | None = None) -> DataFrame:
-        lines = scan_text(self.spark, data_path, terminator="\n" if self.block_size else None, only=only)
+        if isinstance(self.field, Attribute):
+            values_only = Sieve(parse=lambda rows: rows.withColumn("index_value", self.field.value()).drop("record"))
+            return self._read_records(data_path, only, values_only).select("index_value", "file").dropna().distinct()
+        terminator = "\n" if self.block_size else None
+        lines = scan_text(self.spark, data_path, terminator=terminator, only=only, with_part=True)
         values = with_computed(lines, "index_value", csv_field(F.rtrim("line", F.lit("\r")), self.field))
-        place = [F.col("file")]
-        if self.block_size:
-            values = with_offsets(values.select(*BLOCK, "index_value", line_size("line").alias("size")))
-            place.append(F.floor(F.col("byte_offset") / self.block_size).alias("block_no"))
-        return values.where(F.col("index_value") != "").select("index_value", *place).distinct()
+        if not self.block_size:
+            return values.where(F.col("index_value") != "").select("index_value", "file").distinct()
+        placed = with_offsets(values.select(*BLOCK, "part", "index_value", line_size("line").alias("size")))
+        block_no = F.floor(F.col("byte_offset") / self.block_size).alias("block_no")
+        by_block = placed.where(F.col("index_value") != "").groupBy("index_value", "file", block_no)
+        return by_block.agg(F.collect_set("part").alias("parts"))
 
     def _store(self, entries: DataFrame, files: DataFrame, partitions: int | None = None) -> None:
-        order = entries.columns
+        order = entries.drop("parts").columns
         ranges = entries.repartitionByRange(partitions, *order) if partitions else entries.repartitionByRange(*order)
         folder = self._folder("entries", self.generation)
         stamped = ranges.sortWithinPartitions(*order).withColumn("generation", F.lit(self.generation))
         write_table(stamped, folder, replace=True)
-        settings = {"first_generation": self.first_generation, "field": self.field, "block_size": self.block_size}
+        field = asdict(self.field) if isinstance(self.field, Attribute) else self.field
+        settings = {"first_generation": self.first_generation, "field": field, "block_size": self.block_size}
         storage.write_settings(self.spark, f"{folder}/{_SETTINGS}", settings)
         write_table(files.hint("rebalance"), self._folder("files", self.generation), replace=True)

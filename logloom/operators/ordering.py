@@ -2,56 +2,73 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from logloom.functions.draws import draw
 from logloom.operators.skew import spread
+from logloom.session import shuffle_partitions
 from logloom.sources.files import FILE_ORDER, with_row_numbers
 
-_SAMPLES_PER_RANGE = 400
-_MAX_SAMPLES = 1_000_000
+_SAMPLES_PER_FILE = 2000
+_BALANCING_PASSES = 20
 
 
-def total_order(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
-    """Ascending ranges of about equal size, each sorted, nulls first. Equal keys share a partition.
+def total_order(rows: DataFrame, key: str, files: int) -> DataFrame:
+    """Sort the rows by a key, nulls first, and give them a ``file_no`` that cuts the order into about equal files.
 
-    ``repartitionByRange`` leaves the ranges after a very common key almost empty, or drops them. Here the other
-    rows are spread evenly over the other ranges.
+    Equal keys share a file. The files say nothing about tasks: Spark's range sort runs at full width, and divides
+    even the rows of one key. Write the result by ``file_no`` to get each file as a folder of ordered parts.
     """
-    if partitions < 1:
-        raise ValueError("at least one partition is needed")
-    key = F.struct(*keys)
-    fraction = min(1.0, min(_SAMPLES_PER_RANGE * partitions, _MAX_SAMPLES) / max(rows.count(), 1))
-    sample = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    counts = sample.repartition(1).sortWithinPartitions("key").select(F.to_json("key"), "count").collect()
-    listed_ends = f"[{','.join(_range_ends(counts, partitions))}]"
-    ends = F.from_json(F.lit(listed_ends), ArrayType(sample.schema["key"].dataType))
-
-    # A row's range is the number of range ends below its key, found by binary search.
-    steps = F.lit([1 << power for power in reversed(range(partitions.bit_length()))])
-    below = F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(ends, n + step - 1) < key, n + step).otherwise(n))
-    return rows.repartitionById(partitions, below).sortWithinPartitions(*keys)
-
-
-def _range_ends(counts: Sequence[tuple[str, int]], ranges: int) -> list[str]:
-    """From sorted keys and their counts: the last key of all ranges but the last, making the smallest range largest."""
-
-    def ends(least: int) -> list[str]:
-        found, size = [], 0
-        for key, count in counts:
-            size += count
-            if size >= least:
-                found.append(key)
-                size = 0
-        return found
-
-    sizes = range(1, sum(count for _, count in counts) + 1)
-    return ends(bisect_left(sizes, True, key=lambda least: len(ends(least)) < ranges))[: ranges - 1]
+    if files < 1:
+        raise ValueError("at least one file is needed")
+    keys = rows.select(key)
+    sample = keys.sample(min(1.0, _SAMPLES_PER_FILE * files / max(rows.count(), 1)), seed=0)
+    counts = sample.groupBy(key).count().coalesce(1).sortWithinPartitions(key).collect()
+    if len(counts) < files:
+        counts = sample.union(keys.distinct().limit(files)).groupBy(key).count().orderBy(key).collect()
+    starts = [counts[place][0] for place in _even_cuts([count for _, count in counts], files)]
+    ranges = rows.withColumn("_spread", spread(rows)).repartitionByRange(key, "_spread").drop("_spread")
+    return ranges.withColumn("file_no", _file_of(key, starts)).sortWithinPartitions("file_no", key)
+
+
+def _even_cuts(counts: Sequence[int], files: int) -> list[int]:
+    """At which of some keys with these counts each further file starts. No key weighs more than one even file."""
+    if len(counts) <= files:
+        return list(range(1, len(counts)))
+    largest = sorted(counts, reverse=True)
+    even = min(sum(largest[heavy:]) / (files - heavy) for heavy in range(files))
+    weights = [min(count, even) for count in counts]
+    cuts, size, remaining = [], 0.0, sum(weights)
+    for place, weight in enumerate(weights):
+        to_come = files - 1 - len(cuts)
+        if size and to_come and (size + weight / 2 > remaining / (to_come + 1) or len(weights) - place == to_come):
+            cuts, size, remaining = [*cuts, place], 0.0, remaining - size
+        size += weight
+    return _balanced([0, *cuts, len(weights)], [0.0, *accumulate(weights)])[1:-1]
+
+
+def _balanced(cuts: list[int], totals: Sequence[float]) -> list[int]:
+    """Move each inner cut towards the middle between its neighbours, which fills up a file before a heavy key."""
+    for _, number in product(range(_BALANCING_PASSES), range(1, len(cuts) - 1)):
+        before, after = cuts[number - 1], cuts[number + 1]
+        middle = (totals[before] + totals[after]) / 2
+        above = bisect_left(totals, middle, before + 1, after - 1)
+        cuts[number] = min(max(above - 1, before + 1), above, key=lambda place: abs(totals[place] - middle))
+    return cuts
+
+
+def _file_of(key: str, starts: Sequence[object], first: int = 0) -> Column:
+    if not starts:
+        return F.lit(first)
+    middle = len(starts) // 2
+    lower, upper = _file_of(key, starts[:middle], first), _file_of(key, starts[middle + 1 :], first + middle + 1)
+    return F.when(F.col(key) >= starts[middle], upper).otherwise(lower)
 
 
 def number_in_order(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -61,14 +78,21 @@ def number_in_order(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return with_row_numbers(placed.toDF("row", *FILE_ORDER), name).select("row.*", name)
 
 
-def shuffle_rows(rows: DataFrame, identity: Sequence[str], seed: int, partitions: int | None = None) -> DataFrame:
+def shuffle_rows(rows: DataFrame, identity: Sequence[str], seed: int, files: int | None = None) -> DataFrame:
     """The rows in a random order that is fixed by the seed and by ``identity``, columns that tell all rows apart.
 
-    The identity columns are dropped, since they would give the original order away.
+    With ``files``, a ``file_no`` cuts the order into so many, as in :func:`total_order`. Draws are uniform, so the
+    ranges to sort need no sample. The identity columns are dropped, since they would give the original order away.
     """
+    parts_per_file = math.ceil(shuffle_partitions(rows.sparkSession) / (files or 1))
+    partitions = parts_per_file * (files or 1)
     drawn = rows.withColumn("_draw", draw(seed, *identity)).drop(*identity)
-    dealt = drawn.repartition("_draw") if partitions is None else drawn.repartition(partitions, "_draw")
-    return dealt.sortWithinPartitions("_draw").drop("_draw")
+    partition = F.shiftright((F.shiftright("_draw", 32) + 2**31) * partitions, 32).cast("int")
+    dealt = drawn.repartitionById(partitions, partition)
+    if files is None:
+        return dealt.sortWithinPartitions("_draw").drop("_draw")
+    numbered = dealt.withColumn("file_no", (partition / parts_per_file).cast("int"))
+    return numbered.sortWithinPartitions("file_no", "_draw").drop("_draw")
 
 
 def top_k(rows: DataFrame, score: str, tie_break: str, k: int = 10, distinct_scores: bool = True) -> DataFrame:

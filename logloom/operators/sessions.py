@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.times import format_report_time, from_epoch
+from logloom.functions.times import END_OF_CALENDAR, format_report_time, from_epoch, utc_date
 
 # What a lookup request's target type refers to, and the target value that stands for everyone.
 TARGET_COLUMNS = {0: "msisdn", 1: "ip"}
@@ -32,15 +32,20 @@ def has_status(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)
 
 
+def target_value(target: str) -> str | None:
+    """The target as events spell it, without white space; none if it stands for everyone."""
+    if not (value := "".join(target.split())):
+        raise ValueError(f"the target must be a value or {EVERYONE!r}")
+    return None if value == EVERYONE else value
+
+
 def is_requested(target_type: int, target: str, first_epoch: int, last_epoch: int) -> Column:
     """Whether an event is a START or STOP in a closed range, of one number (type 0), one address (1) or ``all``."""
     if target_type not in TARGET_COLUMNS:
         raise ValueError(f"the target type must be 0 (subscriber number) or 1 (IP address), not {target_type!r}")
-    value = "".join(target.split())
-    if not value:
-        raise ValueError(f"the target must be a value or {EVERYONE!r}")
+    value = target_value(target)
     kept = has_status("START", "STOP") & has_session() & F.col("event_epoch").between(first_epoch, last_epoch)
-    return kept if value == EVERYONE else kept & (F.col(TARGET_COLUMNS[target_type]) == value)
+    return kept if value is None else kept & (F.col(TARGET_COLUMNS[target_type]) == value)
 
 
 def summarize_sessions(events: DataFrame, arrival_order: Sequence[str] = ("event_id",)) -> DataFrame:
@@ -109,6 +114,23 @@ def audit_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_traffic(events: DataFrame) -> DataFrame:
+    """Per subscriber number and day: the sessions that reported, and the octets by which their running totals grew.
+
+    A total never falls, so packets that are re-sent or overtaken change nothing. Events are reduced to one row per
+    session and day first, so no window sees more than the days of one session.
+    """
+    timed = F.col("event_epoch").between(1, END_OF_CALENDAR - 1)
+    reports = events.where(has_status("UPDATE", "STOP") & has_session() & F.col("msisdn").isNotNull() & timed)
+    directions, day = ("input", "output"), utc_date(from_epoch("event_epoch")).alias("usage_day")
+    highest = [F.max(F.greatest(f"{way}_octets", F.lit(0))).alias(way) for way in directions]
+    earlier = Window.partitionBy("msisdn", "session_id").orderBy("usage_day").rowsBetween(Window.unboundedPreceding, -1)
+    growth = {way: F.col(way) - F.least(way, F.coalesce(F.max(way).over(earlier), F.lit(0))) for way in directions}
+    days = reports.groupBy("msisdn", "session_id", day).agg(*highest).withColumns(growth)
+    used = [F.try_sum(way).alias(f"{way}_used") for way in directions]
+    return days.groupBy("msisdn", "usage_day").agg(F.count("*").alias("session_count"), *used)
+
+
 def as_report(sessions: DataFrame) -> DataFrame:
     """Sessions in the columns of the report, with readable times."""
     times = [format_report_time(from_epoch(f"{end}_epoch")).alias(f"{end}_time") for end in ("start", "stop")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.jobs import access as jobs
 from logloom.operators import access
@@ -13,6 +14,7 @@ from logloom.sources.files import with_written_order
 
 GATEWAY = "198.51.100.7"
 PROFILE_RANGE = ("20240705000000", "20240725235959")
+HALVES_OF_JULY = (("20240701000000", "20240715235959"), ("20240716000000", "20240731235959"))
 SEED = 42
 
 
@@ -35,7 +37,8 @@ FROM {sql.TYPED_ACCESS_LINES}
 def access_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The access archive after the newly landed files are merged in, each row as updated, inserted or kept."""
     work = Workspace(spark, data_dir)
-    landing, archive, rejects = work.restore("access_lines"), work.folder("archive"), work.folder("rejects")
+    landing = work.restore("access_lines", in_order=True)
+    archive, rejects = work.folder("archive"), work.folder("rejects")
     return jobs.upsert_access(spark, landing, archive, rejects, work.input("access_records")).rows
 
 
@@ -64,6 +67,23 @@ WHERE client_ip = '{GATEWAY}' AND stop_time BETWEEN '2024-07-05' AND '2024-07-25
 """
 
 
+def hourly_counts_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gateway's accesses per hour of the day, added up from the SequenceFiles of one run per half of July 2024."""
+    work = Workspace(spark, data_dir)
+    output, landing = work.folder(), work.restore("access_lines")
+    first, second = (jobs.profile_address(spark, output, landing, GATEWAY, *half).rows for half in HALVES_OF_JULY)
+    totals = F.sum("accesses").alias("accesses"), F.count("*").cast("int").alias("run_count")
+    return first.union(second).groupBy("hour_of_day").agg(*totals)
+
+
+HOURLY_COUNTS_EXCHANGE_SQL = f"""
+SELECT strftime(stop_time, '%H') AS hour_of_day, count(*) AS accesses,
+    count(DISTINCT day(stop_time) <= 15)::INT AS run_count
+FROM {sql.TYPED_ACCESS_LINES}
+WHERE client_ip = '{GATEWAY}' AND stop_time BETWEEN '2024-07-01' AND '2024-07-31 23:59:59' GROUP BY hour_of_day
+"""
+
+
 def access_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of accesses that stopped in each month."""
     return jobs.count_by_month(spark, table_path(data_dir, "access_records")).rows
@@ -195,4 +215,4 @@ def frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_habit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regular subscriber's place among four typical daily usage patterns."""
     work = Workspace(spark, data_dir)
-    return jobs.cluster_habits(spark, work.input("access_records"), work.folder("patterns"), SEED).rows
+    return jobs.cluster_habits(spark, work.input("access_records"), work.folder("patterns"), work.folder(), SEED).rows

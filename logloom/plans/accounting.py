@@ -24,10 +24,14 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_standard_status(read_table(spark, data_dir, "accounting_events"))
 
 
+def _logs(work: Workspace) -> str:
+    return work.restore("accounting_lines", in_order=True)
+
+
 def accounting_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The multi-line records of the raw accounting logs, numbered within each file."""
     work = Workspace(spark, data_dir)
-    records = file_jobs.split_records(spark, work.restore("accounting_lines"), work.folder(), HEADER_PATTERN).rows
+    records = file_jobs.split_records(spark, _logs(work), work.folder(), HEADER_PATTERN).rows
     return with_file_id(records).withColumnRenamed("record", "record_text")
 
 
@@ -49,7 +53,7 @@ FROM records WHERE record_text <> ''
 def accounting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw accounting logs as typed events, one per record."""
     work = Workspace(spark, data_dir)
-    events = jobs.ingest_accounting(spark, work.restore("accounting_lines"), work.folder()).rows
+    events = jobs.ingest_accounting(spark, _logs(work), work.folder()).rows
     return with_file_id(events).drop("block", "position")
 
 
@@ -80,7 +84,7 @@ ACCOUNTING_INGEST_SQL = f"SELECT * EXCLUDE (record_no) FROM {_LOGGED_EVENTS}"
 def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw accounting logs to the written report of every session that finished from 2 to 13 July 2024."""
     work = Workspace(spark, data_dir)
-    logs = work.restore("accounting_lines")
+    logs = _logs(work)
     return jobs.report_sessions(spark, logs, work.folder(), 0, sessions.EVERYONE, *REPORT_RANGE).rows
 
 
@@ -111,7 +115,7 @@ SESSION_REPORT_SQL = _report_sql("true")
 def session_report_for_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session reports that answer two lookup requests: one for a subscriber number, one for an address."""
     work = Workspace(spark, data_dir)
-    logs = work.restore("accounting_lines")
+    logs = _logs(work)
     by_number, by_address = (
         jobs.report_sessions(spark, logs, work.folder(), target_type, target, *REPORT_RANGE).rows.select(
             F.lit(target_type).alias("target_type"), "*"
@@ -231,3 +235,28 @@ SELECT msisdn, DATE '1970-01-01' + day::INT AS usage_day, count(*) FILTER (chang
     sum(open * seconds)::BIGINT AS session_seconds, (sum(seconds) FILTER (open > 0))::BIGINT AS online_seconds
 FROM stretches GROUP BY msisdn, day
 """
+
+
+def subscriber_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's data volume per day, from the running totals that updates and stops report."""
+    return sessions.daily_traffic(_events(spark, data_dir))
+
+
+SUBSCRIBER_DAILY_TRAFFIC_SQL = """
+WITH used AS (
+    SELECT *, DATE '1970-01-01' + (event_epoch // 86400)::INT AS usage_day FROM accounting_events
+    WHERE lower(status) IN ('interim-update', 'stop') AND session_id NOT IN ('', 'NA') AND msisdn IS NOT NULL
+      AND event_epoch BETWEEN 1 AND 253402300799
+), totals AS (
+    SELECT DISTINCT msisdn, session_id, usage_day,
+        max(greatest(input_octets, 0)) OVER so_far AS received, max(greatest(output_octets, 0)) OVER so_far AS sent
+    FROM used WINDOW so_far AS (PARTITION BY msisdn, session_id ORDER BY usage_day)
+), steps AS (
+    SELECT msisdn, usage_day, received - lag(received, 1, 0) OVER own AS input_step,
+        sent - lag(sent, 1, 0) OVER own AS output_step
+    FROM totals WINDOW own AS (PARTITION BY msisdn, session_id ORDER BY usage_day)
+)
+SELECT msisdn, usage_day, count(*) AS session_count, try_cast(sum(input_step) AS BIGINT) AS input_used,
+    try_cast(sum(output_step) AS BIGINT) AS output_used
+FROM steps GROUP BY msisdn, usage_day
+"""

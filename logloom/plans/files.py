@@ -20,9 +20,11 @@ from logloom.sources.records import read_delimited_records
 LINE_TABLES = ("access_lines", "accounting_lines", "call_lines", "forum_lines")
 GATEWAY_ASSIGNMENT = r"\s*Framed-IP-Address\s*=\s*198\.51\.100\.7"
 GATEWAY_NETWORK_ACCESS = r"[^,]*,[^,]*,198\.51\.100\.[0-9]+,.*"
+GATEWAY_STOP = r".*(= Stop\n.*= 198\.51\.100\.7|= 198\.51\.100\.7\n.*= Stop)(\n.*)?"
 SOUTHERN_ACCESS_FILES = r"access/south/.*\.csv(\.gz|\.bz2)?"
 SEARCH_DAY = date(2024, 8, 1)
 MAX_LINE_BYTES = 1024
+EMPTY_LINE = "\n\n"
 
 
 def grep_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ JOIN log_files USING (file_id) GROUP BY file_path
 def line_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the forum exports with the byte offset at which it starts in its file."""
     work = Workspace(spark, data_dir)
-    listed = jobs.list_offsets(spark, work.restore("forum_lines"), work.folder()).rows
+    listed = jobs.list_offsets(spark, work.restore("forum_lines", in_order=True), work.folder()).rows
     return with_file_id(listed).withColumnRenamed("record", "line_text")
 
 
@@ -103,7 +105,8 @@ FROM forum_lines
 
 def file_first_last_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first non-empty line and the last line of each access file."""
-    return with_file_id(jobs.first_last_lines(spark, Workspace(spark, data_dir).restore("access_lines")).rows)
+    landing = Workspace(spark, data_dir).restore("access_lines", in_order=True)
+    return with_file_id(jobs.first_last_lines(spark, landing).rows)
 
 
 FILE_FIRST_LAST_LINE_SQL = """
@@ -115,7 +118,8 @@ FROM access_lines GROUP BY file_id
 
 def delimited_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounting logs cut into records at each empty line."""
-    records = read_delimited_records(spark, Workspace(spark, data_dir).restore("accounting_lines"), "\n\n")
+    logs = Workspace(spark, data_dir).restore("accounting_lines", in_order=True)
+    records = read_delimited_records(spark, logs, EMPTY_LINE)
     return with_file_id(records).select("file_id", F.col("record").alias("record_text"))
 
 
@@ -128,6 +132,18 @@ SELECT file_id, unnest(CASE WHEN pieces[-1] = '' THEN pieces[:-2] ELSE pieces EN
 """
 
 
+def grep_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct whole Stop records of the shared gateway, found in the raw logs by a pattern."""
+    work = Workspace(spark, data_dir)
+    logs = work.restore("accounting_lines", in_order=True)
+    return jobs.grep(spark, logs, work.folder(), GATEWAY_STOP, delimiter=EMPTY_LINE).rows.toDF("record_text")
+
+
+GREP_RECORDS_SQL = f"""
+SELECT DISTINCT record_text FROM ({DELIMITED_RECORDS_SQL}) WHERE regexp_full_match(record_text, '(?s){GATEWAY_STOP}')
+"""
+
+
 def drop_oversized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The access lines that, with their terminator, stay below 1024 bytes."""
     work = Workspace(spark, data_dir)
@@ -179,6 +195,27 @@ SELECT split_part(line_text, ',', 1) AS key_text, line_text AS value_text FROM a
 """
 
 
+def call_records_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call detail records of both feeds as one typed table, together with the lines that were set aside and why."""
+    work = Workspace(spark, data_dir)
+    return with_file_id(jobs.ingest_calls(spark, *work.restore_feeds("call_lines", "cdr", "sms"), work.folder()).rows)
+
+
+CALL_RECORDS_INGEST_SQL = f"""
+WITH judged AS (
+    SELECT file_id, feed, line_text, string_split(line_text, CASE feed WHEN 'cdr' THEN ',' ELSE ';' END) AS fields,
+        CASE WHEN len(fields) < 5 THEN 'too_few_fields'
+             WHEN ({sql.integer("fields[2]", "INT")}) IS NULL THEN 'bad_type' END AS reject_reason,
+        CASE WHEN reject_reason IS NULL THEN fields END AS kept
+    FROM call_lines JOIN log_files USING (file_id) WHERE feed IN ('cdr', 'sms') AND line_text <> ''
+)
+SELECT file_id, feed, nullif(kept[1], '') AS record_id, try_cast(kept[2] AS INT) AS record_type,
+    nullif(kept[3], '') AS caller, nullif(kept[4], '') AS callee, nullif(kept[5], '') AS status, reject_reason,
+    CASE WHEN reject_reason IS NOT NULL THEN line_text END AS raw_line
+FROM judged
+"""
+
+
 def cdr_record_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of raw call detail records per record type, with unreadable lines as UNKNOWN."""
     (landing,) = Workspace(spark, data_dir).restore_feeds("call_lines", "cdr")

@@ -85,7 +85,7 @@ GROUP BY file_id, attribute_name
 def forum_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table after the newer XML exports are applied, each user as inserted, updated or kept."""
     work = Workspace(spark, data_dir)
-    (exports,) = work.restore_feeds("forum_lines", "users")
+    (exports,) = work.restore_feeds("forum_lines", "users", in_order=True)
     return jobs.upsert_users(spark, exports, work.folder("users"), work.input("forum_users")).rows
 
 
@@ -198,7 +198,7 @@ QUESTION_THREADS_SQL = _threads_sql("forum_posts", "forum_comments")
 def threads_from_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question threads built straight from the raw XML exports of posts and comments."""
     work = Workspace(spark, data_dir)
-    return _threads(work, *work.restore_feeds("forum_lines", "posts", "comments"))
+    return _threads(work, *work.restore_feeds("forum_lines", "posts", "comments", in_order=True))
 
 
 THREADS_FROM_XML_EXPORT_SQL = _threads_sql(

@@ -1,12 +1,15 @@
-"""Queries that index the raw access files and look values up in them."""
+"""Queries that index raw files and look values up in them."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.jobs import index as jobs
 from logloom.plans import sql_terms as sql
+from logloom.plans.files import DELIMITED_RECORDS_SQL, EMPTY_LINE
 from logloom.plans.workspace import Workspace, with_file_id
 from logloom.sources.archive import name_from_id, restore_times
 
@@ -16,6 +19,8 @@ BLOCK_SIZE = 4096
 RARE_ADDRESS = "203.0.113.77"
 FETCHED_ADDRESSES = (RARE_ADDRESS, "198.51.100.7", "203.0.113.250")
 FLEET_ACCOUNT = "5000000000"
+NUMBER_ATTRIBUTE = "Calling-Station-Id"
+REQUESTED_NUMBERS = ("999000000028", "999000000000", "999999999999")
 
 # When the index was built, and how far back files are kept when it is refreshed.
 INDEXED_AT = "2024-07-20 00:00:00"
@@ -26,7 +31,7 @@ _ENTRIES = f"(SELECT DISTINCT fields[3] AS index_value, file_id FROM {sql.CSV_LI
 
 def _indexed_files(work: Workspace, block_size: int | None = None) -> tuple[str, str, DataFrame]:
     """Restore the access files and index their addresses: the data folder, the index folder and its entries."""
-    landing, index = work.restore("access_lines"), work.folder("index")
+    landing, index = work.restore("access_lines", in_order=bool(block_size)), work.folder("index")
     return landing, index, with_file_id(jobs.rebuild_index(work.spark, landing, index, ADDRESS_FIELD, block_size).rows)
 
 
@@ -82,13 +87,37 @@ INDEXED_LOOKUP_SQL = f"SELECT DISTINCT line_text FROM {sql.CSV_LINES} WHERE fiel
 
 
 def block_indexed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same lines as :func:`indexed_lookup`, read only from the byte ranges that a block index names."""
+    """The same lines as :func:`indexed_lookup`, read only from the parts of files that a block index names."""
     return _look_up_rare_address(Workspace(spark, data_dir), BLOCK_SIZE)
 
 
 BLOCK_INDEXED_LOOKUP_SQL = INDEXED_LOOKUP_SQL
 
 
+def indexed_record_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole raw accounting records of three subscriber numbers, read only from the files that an index names."""
+    work = Workspace(spark, data_dir)
+    logs, index, output = work.restore("accounting_lines", in_order=True), work.folder("index"), work.folder()
+    jobs.index_records(spark, logs, index, EMPTY_LINE, NUMBER_ATTRIBUTE)
+
+    def records_of(number: str) -> DataFrame:
+        found = jobs.look_up_records(spark, logs, index, output, EMPTY_LINE, NUMBER_ATTRIBUTE, number)
+        return found.rows.select(F.lit(number).alias("index_value"), F.col("record").alias("record_text"))
+
+    return reduce(DataFrame.union, map(records_of, REQUESTED_NUMBERS))
+
+
+INDEXED_RECORD_LOOKUP_SQL = rf"""
+SELECT DISTINCT * FROM (
+    SELECT regexp_replace(
+        regexp_extract_all(record_text, '(?m)^[ \t\v\f]*Calling-Station-Id[ \t\v\f]*=(.*)$', 1)[-1],
+        '[[:space:]]', '', 'g'
+    ) AS index_value, record_text
+    FROM ({DELIMITED_RECORDS_SQL})
+) WHERE index_value IN {REQUESTED_NUMBERS}
+"""
+
+
 def scan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct raw lines of the fleet account, found without an index."""
     work = Workspace(spark, data_dir)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.jobs import joins as jobs
 from logloom.plans import sql_terms as sql
 from logloom.plans.access import GATEWAY
 from logloom.plans.workspace import Workspace
 
+OUTER_JOIN_TYPES = ("leftouter", "rightouter", "fullouter", "anti")
+
 
 def _gateway_join(spark: SparkSession, data_dir: str, join_type: str) -> DataFrame:
     work = Workspace(spark, data_dir)
@@ -62,11 +67,15 @@ def subscriber_access_unmatched(spark: SparkSession, data_dir: str) -> DataFrame
 SUBSCRIBER_ACCESS_UNMATCHED_SQL = _gateway_join_sql("FULL") + "WHERE row_no IS NULL OR client_ip IS NULL"
 
 
-def older_subscriber_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subscribers born before 1980 with their accesses, joined behind a Bloom filter of their ids."""
+def _older_subscribers(spark: SparkSession, data_dir: str, join_type: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     inputs = work.input("subscribers"), work.input("access_records")
-    return jobs.join_born_before(spark, *inputs, work.folder("filter"), work.folder(), 1980, "inner").rows
+    return jobs.join_born_before(spark, *inputs, work.folder("filter"), work.folder(), 1980, join_type).rows
+
+
+def older_subscriber_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribers born before 1980 with their accesses, joined behind a Bloom filter of their ids."""
+    return _older_subscribers(spark, data_dir, "inner")
 
 
 OLDER_SUBSCRIBER_ACCESS_SQL = r"""
@@ -75,6 +84,27 @@ WHERE regexp_matches(birth_date, '^\d{4}-') AND birth_date[:4] < '1980'
 """
 
 
+def older_subscriber_access_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same subscribers against all accesses in the left, right, full and anti join, told apart by ``join_type``."""
+    runs = (_older_subscribers(spark, data_dir, how) for how in OUTER_JOIN_TYPES)
+    labelled = (rows.select(F.lit(how).alias("join_type"), "*") for how, rows in zip(OUTER_JOIN_TYPES, runs))
+    return reduce(DataFrame.union, labelled)
+
+
+OLDER_SUBSCRIBER_ACCESS_OUTER_SQL = r"""
+WITH both_sides AS (
+    FROM (FROM subscribers WHERE regexp_matches(birth_date, '^\d{4}-') AND birth_date[:4] < '1980')
+    FULL JOIN (SELECT *, true AS is_access FROM access_records) ON user_id = called_st_id
+)
+SELECT * EXCLUDE (is_access) FROM (
+    SELECT 'leftouter' AS join_type, * FROM both_sides WHERE row_no IS NOT NULL
+    UNION ALL SELECT 'rightouter', * FROM both_sides WHERE is_access
+    UNION ALL SELECT 'fullouter', * FROM both_sides
+    UNION ALL SELECT 'anti', * FROM both_sides WHERE row_no IS NULL OR is_access IS NULL
+)
+"""
+
+
 def _enriched(spark: SparkSession, data_dir: str, join_type: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     inputs = work.input("subscribers"), work.input("access_records")

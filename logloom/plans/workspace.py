@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom import storage
 from logloom.operators.skew import lookup_join
-from logloom.sources import archive
+from logloom.sources import archive, parts
 from logloom.sources.datasets import read_table, table_path
 
 
@@ -33,31 +33,29 @@ class Workspace:
         """A new path in scratch space."""
         return self._scratch.path(name)
 
-    def restore(self, table: str) -> str:
-        """Restore every file of a line table under its ``archive.name_from_id``, and return the folder."""
+    def restore(self, table: str, in_order: bool = False) -> str:
+        """Restore every file of a line table in parts, under its ``archive.name_from_id``, and return the folder.
+
+        The lines of a file keep their order only with ``in_order``, which costs a shuffle.
+        """
         root = self.folder("landing")
-        archive.restore_files(self.table(table).withColumn("file_path", archive.name_from_id()), root)
+        parts.write_named_parts(self.table(table), [archive.name_from_id()], root, in_order)
         return root
 
-    def restore_listed(self, listing: DataFrame, *tables: str, root: str | None = None) -> str:
-        """Restore the files of a listing at their ``file_path``, and return the folder."""
-        root = root or self.folder("landing")
-        lines = reduce(DataFrame.union, map(self.table, tables))
-        archive.restore_files(lookup_join(lines, listing.select("file_id", "file_path"), "file_id", "inner"), root)
+    def restore_listed(self, listing: DataFrame, *tables: str, in_order: bool = False) -> str:
+        """As :meth:`restore`, for the files of a listing and at their ``file_path``."""
+        root = self.folder("landing")
+        parts.write_parts(reduce(DataFrame.union, map(self.table, tables)), listing, root, in_order)
         return root
 
     def listing_by_id(self) -> DataFrame:
         """The listing with names that give a file's id away and sort as ids do. Compression stays as it was."""
         return self.table("log_files").withColumn("file_path", archive.name_from_id("file_path"))
 
-    def restore_feeds(self, table: str, *feeds: str) -> list[str]:
+    def restore_feeds(self, table: str, *feeds: str, in_order: bool = False) -> list[str]:
         """Restore the files of some feeds, and return the folder of each."""
-        listing = self.listing_by_id().where(F.col("feed").isin(*feeds))
-        root = self.restore_listed(listing.withColumn("file_path", F.concat_ws("/", "feed", "file_path")), table)
-        folders = [f"{root}/{feed}" for feed in feeds]
-        for folder in folders:
-            storage.make_folder(self.spark, folder)
-        return folders
+        listing = self.listing_by_id()
+        return [self.restore_listed(listing.where(F.col("feed") == feed), table, in_order=in_order) for feed in feeds]
 
 
 def with_file_id(rows: DataFrame) -> DataFrame:

@@ -6,11 +6,15 @@ is written by the whole cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from logloom import storage
 from logloom.operators.skew import spread
+from logloom.sinks import write_table
 
 
 def write_bins(rows: DataFrame, bin_column: str, path: str, tab_separated: bool = False) -> DataFrame:
@@ -23,6 +27,22 @@ def write_bins(rows: DataFrame, bin_column: str, path: str, tab_separated: bool
     return rows.sparkSession.read.load(path, schema=rows.schema, **layout).select(*rows.columns)
 
 
+def replace_bins(rows: DataFrame, bin_name: Column, names: Sequence[str], path: str) -> DataFrame:
+    """Replace the Parquet folders ``bin=<name>`` by the rows of each in one write, and return those rows.
+
+    Other bins stay as they are. A named bin that gets no row is left empty.
+    """
+    spark = rows.sparkSession
+    folders = [f"{path}/bin={name}" for name in names]
+    earlier = {folder: storage.child_names(spark, folder) for folder in folders}
+    replacing = rows.withColumn("bin", bin_name).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    replacing.partitionBy("bin").parquet(path)
+    for folder, parts in earlier.items():
+        if parts and parts == storage.child_names(spark, folder):
+            write_table(rows.limit(0), folder, replace=True)
+    return spark.read.schema(rows.schema).parquet(*[folder for folder in folders if storage.exists(spark, folder)])
+
+
 def modulo_bucket(key: str, buckets: int) -> Column:
     """The bucket of a numeric key, from 0 to ``buckets - 1`` even if the key is negative."""
     return F.pmod(F.col(key), F.lit(buckets)).cast("int")

@@ -7,8 +7,9 @@ that dies half-way leaves the table as it was, and readers are never disturbed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +79,7 @@ class KeyedTable:
 
     def read(self, *file_columns: Column) -> DataFrame:
         """The current rows, with any further columns computed from their files' ``_metadata``."""
-        snapshots = self._versions("snapshots")[-1:]
-        pending = [version for version in self._versions("changes") if version > max(snapshots, default=-1)]
+        snapshots, pending = self._current_versions()
         stored = self._scan("snapshots", snapshots).select(*self.schema.names, *file_columns)
         if not pending:
             return stored
@@ -93,26 +93,36 @@ class KeyedTable:
             return current
         return current.unionByName(lookup_join(stored, changes.select(*self.key), self.key, "left_anti"))
 
-    def compact(self) -> list[str]:
-        """Fold the changes into a new snapshot, which makes reading cheap again.
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, which makes reading cheap again."""
+        if pending := self._current_versions()[1]:
+            self._write_snapshot(self.read(), pending[-1])
 
-        Returns the folders that are no longer needed. They are left in place for readers that still use them.
-        """
-        latest = self._latest_version()
-        if latest >= 0 and latest not in self._versions("snapshots"):
-            self._write_snapshot(self.read(), latest)
-        folders = [self._folder(kind, n) for kind in ("snapshots", "changes") for n in self._versions(kind)]
-        return [folder for folder in folders if folder != self._folder("snapshots", latest)]
+    def obsolete_folders(self) -> list[str]:
+        """The folders that the latest snapshot has replaced. They are left in place for readers that still use them."""
+        latest = max(self._current_versions()[0], default=-1)
+        snapshots = [self._folder("snapshots", n) for n in self._versions("snapshots") if n < latest]
+        return snapshots + [self._folder("changes", n) for n in self._versions("changes") if n <= latest]
 
     def _folder(self, kind: str, version: int) -> str:
         """Versions are padded, so that paths sort as versions do."""
         return f"{self.path}/{kind}/{_VERSION}{version:010d}"
 
     def _versions(self, kind: str) -> list[int]:
-        return storage.complete_versions(self.spark, f"{self.path}/{kind}", _VERSION)
+        return storage.versions(self.spark, f"{self.path}/{kind}", _VERSION)
+
+    def _current_versions(self) -> tuple[list[int], list[int]]:
+        """The latest complete snapshot, if any, and the complete changes after it. Older folders are not opened."""
+
+        def complete(kind: str, numbers: Iterable[int]) -> Iterator[int]:
+            return (number for number in numbers if storage.is_complete(self.spark, self._folder(kind, number)))
+
+        snapshots = list(islice(complete("snapshots", reversed(self._versions("snapshots"))), 1))
+        later = [number for number in self._versions("changes") if number > max(snapshots, default=-1)]
+        return snapshots, list(complete("changes", later))
 
     def _latest_version(self) -> int:
-        return max(self._versions("snapshots") + self._versions("changes"), default=-1)
+        return max(chain(*self._current_versions()), default=-1)
 
     def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_REMOVED, BooleanType())])

@@ -18,7 +18,7 @@ def write_load(rows: DataFrame, path: str, load: str) -> None:
     write_table(rows, f"{path}/{load}", replace=True)
 
 
-def read_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of all loads; none before the first."""
-    paths = [path] if storage.exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+def read_loads(spark: SparkSession, path: str, schema: StructType, without: str | None = None) -> DataFrame:
+    """The rows of all loads, or of all but one; none before the first."""
+    loads = [name for name in storage.child_names(spark, path) if name != without and name[0].isalnum()]
+    return spark.read.schema(schema).parquet(*[f"{path}/{name}" for name in loads], recursiveFileLookup=True)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import ColumnOrName, column
+from logloom.functions.text import BYTE_ORDER_MARK
 from logloom.sinks import writer
 from logloom.sources.delimited import read_csv_output
+from logloom.storage import Scratch
 
+_IDS_PER_PARTITION = 1 << 33
 _WRITABLES = {"string": "Text", "int": "IntWritable", "double": "DoubleWritable", "boolean": "BooleanWritable"}
 
 
@@ -18,11 +24,35 @@ def joined_line(*values: ColumnOrName, separator: str = "\t") -> Column:
     return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
+def _keeping_mark(text: Column, is_bare: Column | bool = True) -> Column:
+    """Readers drop a byte order mark at the start of a file, so text that starts a file with one needs another."""
+    starts_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    is_at_risk = starts_file & text.startswith(BYTE_ORDER_MARK) & is_bare
+    return F.when(is_at_risk, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
+
+
 def write_lines(
-    rows: DataFrame, line: ColumnOrName, path: str, replace: bool = False, compression: str | None = None
+    rows: DataFrame,
+    line: ColumnOrName,
+    path: str,
+    replace: bool = False,
+    compression: str | None = None,
+    terminator: str = "\n",
 ) -> None:
-    """Write one text expression per row, as it is."""
-    writer(rows.select(line), path, replace).text(path, compression=compression)
+    """Write one text expression per row, so that it reads back as it is."""
+    lines = rows.select(column(line).alias("line")).select(_keeping_mark(F.col("line")))
+    writer(lines, path, replace).option("maxRecordsPerFile", 0).text(path, compression=compression, lineSep=terminator)
+
+
+def write_records(records: DataFrame, path: str, delimiter: str = "\n") -> DataFrame:
+    """Write a column of texts, each followed by the delimiter, in place of earlier output. Return the written ones.
+
+    Lines are read back. Other records may end in a part of their delimiter, so they are kept in scratch space too.
+    """
+    if delimiter != "\n":
+        records = Scratch(records.sparkSession).keep(records)
+    write_lines(records, records.columns[0], path, replace=True, terminator=delimiter)
+    return records if delimiter != "\n" else records.sparkSession.read.text(path).toDF(*records.columns)
 
 
 def write_key_value_text(rows: DataFrame, path: str, separator: str = "\t", replace: bool = False) -> None:
@@ -30,9 +60,18 @@ def write_key_value_text(rows: DataFrame, path: str, separator: str = "\t", repl
     write_lines(rows, joined_line(*rows.columns, separator=separator), path, replace)
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = ",", null: str = "", replace: bool = False) -> DataFrame:
-    """Write CSV without a header, quoting where needed and trimming nothing. Return the written rows."""
-    writer(rows, path, replace).csv(
+def write_csv(
+    rows: DataFrame, path: str, separator: str = ",", null: str = "", replace: bool = False, by: Sequence[str] = ()
+) -> DataFrame:
+    """Write CSV without a header, quoting where needed and trimming nothing. Return the written rows.
+
+    The columns named in ``by`` become folders.
+    """
+    first, kind = rows.drop(*by).dtypes[0]
+    if kind == "string":
+        is_bare = ~F.col(first).rlike(f'["\r\n]|{re.escape(separator)}')
+        rows = rows.withColumn(first, _keeping_mark(F.col(first), is_bare))
+    writer(rows, path, replace).option("maxRecordsPerFile", 0).partitionBy(*by).csv(
         path,
         sep=separator,
         escape='"',

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
 from logloom.functions import with_computed
-from logloom.functions.text import typed
-from logloom.sources.records import read_pattern_records
+from logloom.functions.text import null_if_empty, typed
+from logloom.sources.records import Sieve, read_pattern_records
 
 # The log format: the line that opens a record, the attribute behind each column, the mark for a missing value,
 # and the statuses that matter.
@@ -60,7 +62,22 @@ def parse_accounting_records(records: DataFrame) -> DataFrame:
     return with_standard_status(found.select("*", "record.*").drop("record").withColumns(values))
 
 
-def read_accounting_log(spark: SparkSession, path: str) -> DataFrame:
-    """One event per record with a non-empty line in the logs below ``path``. ``FILE_ORDER`` sorts them."""
-    records = read_pattern_records(spark, path, HEADER_PATTERN)
-    return parse_accounting_records(records.where(F.ltrim("record", F.lit("\n")) != ""))
+def attribute_value(record: str, attribute: str) -> Column:
+    """The value on a record's last line with this name, without white space; null if absent, empty or missing."""
+    line = rf"(?:\A|\n){_BLANK}*+{re.escape(attribute)}{_BLANK}*+=([^\n]*+)"
+    value = F.regexp_replace(F.try_element_at(F.regexp_extract_all(record, F.lit(line)), F.lit(-1)), _BLANK, "")
+    return null_if_empty(F.regexp_replace(value, rf"\A{MISSING}\z", ""))
+
+
+def read_accounting_log(
+    spark: SparkSession, path: str, wanted: Column | None = None, holding: str | None = None
+) -> DataFrame:
+    """One event per record with a non-empty line in the logs below ``path``. ``FILE_ORDER`` sorts them.
+
+    Only the events that are ``wanted`` leave the task that reads them. If all of those have some value, naming it as
+    ``holding`` spares parsing the records without it.
+    """
+    rough = F.ltrim("record", F.lit("\n")) != ""
+    if holding:
+        rough = F.col("record").rlike(f"{_BLANK}*+".join(map(re.escape, holding)))
+    return read_pattern_records(spark, path, HEADER_PATTERN, sieve=Sieve(rough, parse_accounting_records, wanted))

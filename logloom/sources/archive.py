@@ -15,7 +15,7 @@ from logloom.functions.times import utc_instant
 from logloom.operators.ordering import number_in_order
 from logloom.operators.skew import broadcast_if_small
 from logloom.sinks.large_files import write_pieces
-from logloom.sources.files import list_files, with_row_numbers
+from logloom.sources.files import list_files, list_parts, with_row_numbers
 from logloom.sources.lines import scan_text
 
 # Added to a file id, this gives twenty digits that sort as the ids do, negative ones included.
@@ -52,7 +52,8 @@ def id_from_name(file: ColumnOrName = "file") -> Column:
 def restore_files(lines: DataFrame, root: str, lines_per_piece: int = 50_000) -> None:
     """Write archived lines to their ``file_path`` below ``root``, compressed if it ends in ``.gz`` or ``.bz2``.
 
-    Lines are sorted, packed and compressed in pieces of bounded size, however large one file is.
+    This is for tools that need each file in one piece. Lines are sorted, packed and compressed by many tasks, but
+    one task appends each file. For the library's own jobs, ``sources.parts`` has no such limit.
     """
     pieces = lines.select(
         "file_path",
@@ -66,5 +67,6 @@ def restore_files(lines: DataFrame, root: str, lines_per_piece: int = 50_000) ->
 def restore_times(listing: DataFrame, root: str) -> None:
     """Give each restored file of the listing its ``modified_at``."""
     spark = listing.sparkSession
-    times = listing.select("file_path", F.unix_millis(utc_instant("modified_at")))
+    restored = list_parts(spark, root).join(listing, F.col("file") == F.col("file_path"))
+    times = restored.select("part", F.unix_millis(utc_instant("modified_at")))
     storage.set_modified(spark, root, times.toLocalIterator())

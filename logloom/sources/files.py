@@ -10,7 +10,7 @@ not agree. Rows are therefore stored with their places before any table of block
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 from functools import partial
 
@@ -21,14 +21,14 @@ from logloom import storage
 from logloom.functions.text import full_match
 from logloom.functions.times import utc_date
 from logloom.operators.skew import broadcast_if_small
+from logloom.sources import parts
 from logloom.tasks import blocks
 
 BLOCK = ["file", "block"]
 FILE_ORDER = ["file", "block", "position"]
 
-# Patterns for the paths that Spark decompresses, and for those of them that it always reads as one block.
+# The paths that Spark decompresses.
 COMPRESSED = r".*\.(?:bz2|deflate|gz|lz4|snappy|zst)"
-UNSPLITTABLE = r".*\.(?:deflate|gz|lz4|snappy|zst)"
 
 
 def relative_path(spark: SparkSession, path: str) -> Column:
@@ -56,6 +56,11 @@ class FileChoice:
     newer_than_days: int | None = None
     today: date | None = None
 
+    def narrowed(self, path_pattern: str) -> FileChoice:
+        """Those of the chosen files that match a further pattern."""
+        own_pattern = ".*" if self.path_pattern is None else self.path_pattern
+        return replace(self, path_pattern=rf"(?=(?:{path_pattern})\z)(?:{own_pattern})")
+
     def condition(self, file: Column) -> Column:
         """A test on file metadata alone, which Spark applies to the listing and not to the rows."""
         today = self.today or datetime.now(timezone.utc).date()
@@ -70,16 +75,30 @@ class FileChoice:
         return chosen
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file``, ``size`` and ``modified`` (epoch milliseconds) of each non-empty file below ``path``."""
+def list_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Each non-empty ``part`` below ``path``: its ``file``, ``size`` and ``modified`` (epoch milliseconds).
+
+    ``source`` is the path to read for the whole file. An ordinary file is its own only part.
+    """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    part, depth = relative_path(spark, path), parts.depth_of(spark, path)
     return listing.where(F.col("_metadata.file_size") > 0).select(
-        relative_path(spark, path).alias("file"),
+        part.alias("part"),
+        (parts.file_of(part, depth) if depth else part).alias("file"),
+        (parts.folder_of(part) if depth else part).alias("source"),
         F.col("_metadata.file_size").alias("size"),
         F.unix_millis("_metadata.file_modification_time").alias("modified"),
     )
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``source``, ``size`` and ``modified`` of each non-empty file below ``path``."""
+    listed = list_parts(spark, path)
+    if not parts.depth_of(spark, path):
+        return listed.drop("part")
+    return listed.groupBy("file", "source").agg(F.sum("size").alias("size"), F.max("modified").alias("modified"))
+
+
 def sum_over_earlier_blocks(amount: str, across_files: bool = False) -> Column:
     """In a table with one row per block: the sum of ``amount`` over the blocks that come before."""
     in_order = Window.orderBy(*BLOCK) if across_files else Window.partitionBy("file").orderBy("block")
@@ -103,15 +122,15 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
 
 
 def with_written_order(output: DataFrame, name: str) -> DataFrame:
-    """For a scan of a job's output folder: each row after its number in the whole and its part's ``file_no``."""
-    part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int").alias("file")
+    """For a scan of the folders of parts that ``file_no`` names: each row after its number in the whole."""
+    part = F.struct("file_no", parts.part_number().alias("part")).alias("file")
     if "row_index" in output.select("_metadata.*").columns:
-        # Parquet numbers the rows of a file itself, however it is split.
+        # Parquet numbers the rows of a part itself, however it is split.
         place = F.lit(0).alias("block"), F.col("_metadata.row_index").alias("position")
         numbered = _numbered(output.select(part, *place, "*"), name)
     else:
         numbered = with_row_numbers(output.select(part, *place_in_file(), "*"), name)
-    return numbered.select(name, F.col("file").alias("file_no"), *output.columns)
+    return numbered.select(name, "file_no", *output.drop("file_no").columns)
 
 
 def with_offsets(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom import storage
 from logloom.functions.text import split_at
+from logloom.sources import parts
 from logloom.sources.files import FileChoice, place_in_file, relative_path
 
 
@@ -19,21 +20,27 @@ def scan_text(
     choice: FileChoice | None = None,
     terminator: str | None = None,
     only: Sequence[str] | None = None,
+    with_part: bool = False,
 ) -> DataFrame:
     """Each ``line`` of the chosen files at or below ``path``, with the columns of ``FILE_ORDER``.
 
-    ``only`` names the relative paths to read, which spares listing the others. Without a ``terminator``, lines end
-    at LF, CR or CR LF.
+    ``only`` names the sources or parts to read, as ``files.list_parts`` gives them, which spares listing the others.
+    Without a ``terminator``, lines end at LF, CR or CR LF. ``with_part`` adds the ``part`` that a line is stored in.
     """
-    paths = [path]
+    paths, depth = [path], parts.depth_of(spark, path)
+    if depth and terminator not in (None, "\n"):
+        raise ValueError("files in parts are cut at line feeds; use sources.records for other delimiters")
     if only is not None:
         root = storage.root_folder(spark, path)
         paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", f"{root}/{name}") for name in only]
-    scan = spark.read.text(paths, lineSep=terminator, recursiveFileLookup=True)
-    file = relative_path(spark, path)
+    scan = spark.read.text(paths, lineSep="\n" if depth else terminator, recursiveFileLookup=True)
+    file = part = relative_path(spark, path)
+    (block, position), line = place_in_file(), F.col("value")
+    if depth:
+        file, block, line = parts.file_of(part, depth), parts.block_of().alias("block"), parts.line_of("value")
     if choice is not None:
         scan = scan.where(choice.condition(file))
-    return scan.select(file.alias("file"), *place_in_file(), F.col("value").alias("line"))
+    return scan.select(file.alias("file"), block, position, line.alias("line"), *[part.alias("part")] * with_part)
 
 
 def read_lines(spark: SparkSession, path: str, choice: FileChoice | None = None) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Nearly every record lies inside one block of its file and is cut out where the block is read. Only the text at the
 two edges of each block is shuffled, to be sewn into the *seams* between blocks. The files are read once, and the
-cut blocks wait in scratch space. The result does not depend on where blocks begin.
+wanted records wait in scratch space. The result does not depend on where blocks begin.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,10 +16,11 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import full_match, split_at
 from logloom.operators.skew import broadcast_if_small
+from logloom.sources import parts
 from logloom.sources.files import (
     BLOCK,
+    COMPRESSED,
     FILE_ORDER,
-    UNSPLITTABLE,
     FileChoice,
     list_files,
     sum_over_earlier_blocks,
@@ -36,15 +39,42 @@ _MIN_RECORD_SIZE = 2
 # The text before a file's first cut sorts ahead of its first block.
 _FILE_START = -1
 
+_SPLIT_BZIP2 = (
+    "%s cannot be cut at this delimiter while it is read in several blocks; unpack it, or set "
+    "spark.sql.files.maxPartitionBytes and spark.sql.files.openCostInBytes above its size"
+)
+
+
+def _unchanged(records: DataFrame) -> DataFrame:
+    return records
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """Which records are wanted. It is applied where a block is read, so that no other record is stored.
+
+    ``rough`` is a test on the raw ``record``. What passes goes through ``parse``, and then through the test ``fine``.
+    """
 
-def _cut(pieces: DataFrame, delimiter: str, min_size: int) -> tuple[DataFrame, DataFrame]:
-    """Cut files, given as ordered pieces of ``text``, into the records inside blocks and the seams between them.
+    rough: Column | None = None
+    parse: Callable[[DataFrame], DataFrame] = _unchanged
+    fine: Column | None = None
+
+    def apply(self, rows: DataFrame, exempt: Column | bool = False) -> DataFrame:
+        """The wanted rows, parsed, and those that are ``exempt`` from both tests."""
+        parsed = self.parse(rows if self.rough is None else rows.where(self.rough | exempt))
+        return parsed if self.fine is None else parsed.where(self.fine | exempt)
+
+
+def _cut(pieces: DataFrame, delimiter: str, min_size: int, record: Column, sieve: Sieve) -> tuple[DataFrame, DataFrame]:
+    """Cut files, given as ordered pieces of ``text``, into the wanted records inside blocks and the raw seams between.
 
     A seam runs from the last cut of a block to the next cut. It belongs to that block and comes after its records.
     """
     cut_blocks = partial(blocks.cut_blocks, delimiter=delimiter.encode(), min_size=min_size)
-    cut = Scratch(pieces.sparkSession).keep(pieces.mapInArrow(cut_blocks, blocks.CUT_BLOCKS))
-    inner = cut.dropna(subset="text").select(*FILE_ORDER, "text")
+    found = pieces.mapInArrow(cut_blocks, blocks.CUT_BLOCKS).withColumn("record", record).drop("text")
+    cut = Scratch(pieces.sparkSession).keep(sieve.apply(found, exempt=F.col("head").isNotNull()))
+    inner = cut.where(F.col("head").isNull()).drop("head", "tail", "size")
 
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     last_cut = F.max(F.when(F.col("tail").isNotNull(), F.col("block"))).over(before)
@@ -69,18 +99,19 @@ def _fragment(block: Column, position: Column, text: Column, size: Column) -> Co
     return F.struct(block.alias("block"), position.alias("position"), text.alias("text"), size.alias("size"))
 
 
-def read_pattern_records(spark: SparkSession, path: str, header_pattern: str, numbered: bool = False) -> DataFrame:
+def read_pattern_records(
+    spark: SparkSession, path: str, header_pattern: str, numbered: bool = False, sieve: Sieve = Sieve()
+) -> DataFrame:
     """The lines between header lines, joined by line feeds into a ``record``; ``FILE_ORDER`` sorts them.
 
     A header is a line that wholly matches the pattern. Headers and empty records are dropped; the lines before a
     file's first header are a record too. ``numbered`` adds ``record_no``, which counts from 1 in each file.
     """
     piece = F.when(full_match("line", header_pattern), _HEADER).otherwise(F.concat(F.lit("\n"), "line"))
-    inner, seams = _cut(scan_text(spark, path).select(*BLOCK, piece.alias("text")), _HEADER, _MIN_RECORD_SIZE)
+    pieces, record = scan_text(spark, path).select(*BLOCK, piece.alias("text")), F.substr("text", F.lit(2))
+    inner, seams = _cut(pieces, _HEADER, _MIN_RECORD_SIZE, record, sieve)
     has_text = F.octet_length("text") >= _MIN_RECORD_SIZE
-    records = inner.unionByName(seams.where(has_text).drop("size")).select(
-        *FILE_ORDER, F.substr("text", F.lit(2)).alias("record")
-    )
+    records = inner.unionByName(sieve.apply(seams.where(has_text).select(*FILE_ORDER, record.alias("record"))))
     if not numbered:
         return records
     totals = seams.select(*BLOCK, (F.col("position") - (~has_text).cast("int")).alias("total"))
@@ -92,59 +123,73 @@ def read_pattern_records(spark: SparkSession, path: str, header_pattern: str, nu
     )
 
 
-def read_delimited_records(spark: SparkSession, path: str, delimiter: str) -> DataFrame:
+def read_delimited_records(
+    spark: SparkSession,
+    path: str,
+    delimiter: str,
+    choice: FileChoice = FileChoice(),
+    only: Sequence[str] | None = None,
+    sieve: Sieve = Sieve(),
+) -> DataFrame:
     """The pieces between the occurrences of a literal delimiter, each a ``record``; ``FILE_ORDER`` sorts them.
 
     Occurrences are found from left to right. Empty pieces are records, save for one at the very end of a file.
+
+    One case is refused, because Spark's reader hides where the file ends: a delimiter that can overlap itself, such
+    as two line feeds, in a single bzip2 file that is read in several blocks.
     """
     if not delimiter:
         raise ValueError("the delimiter must not be empty")
-    if not blocks.overlap_shifts(delimiter.encode()):
-        return _scan_records(spark, path, delimiter, None)
-    whole_files = _scan_records(spark, path, delimiter, FileChoice(UNSPLITTABLE))
-    return whole_files.unionByName(_sew_records(spark, path, delimiter, FileChoice(rf"(?!{UNSPLITTABLE}\z).*")))
-
-
-def _scan_records(spark: SparkSession, path: str, delimiter: str, choice: FileChoice | None) -> DataFrame:
-    return scan_text(spark, path, choice, delimiter).select(*FILE_ORDER, F.col("line").alias("record"))
-
-
-def _sew_records(spark: SparkSession, path: str, delimiter: str, choice: FileChoice) -> DataFrame:
-    """Records for a delimiter that can overlap itself, such as two line feeds.
-
-    Spark's reader cuts in the wrong place when a block begins inside a run of such delimiters. So it only cuts
-    at the delimiter's last character, which is put back before each piece, and the records are found from those.
-    """
+    scan = partial(scan_text, spark, path, only=only)
+    if _spark_can_cut(spark, path, delimiter):
+        return sieve.apply(scan(choice, delimiter).withColumnRenamed("line", "record"))
+    if parts.depth_of(spark, path):
+        lines = scan(choice).select(*BLOCK, F.concat("line", F.lit("\n")).alias("text"))
+        inner, seams = _cut(lines, delimiter, 0, F.col("text"), sieve)
+        return inner.unionByName(sieve.apply(_seam_records(seams, F.col("text"), delimiter)))
+
+    # Spark cuts in the wrong place when a block begins inside a run of such delimiters. So it only cuts at the
+    # delimiter's last character, which is put back before each piece, and the records are found from those.
     glue = delimiter[-1]
-    pieces = scan_text(spark, path, choice, glue).select(*BLOCK, F.concat(F.lit(glue), "line").alias("text"))
-    inner, seams = _cut(pieces, delimiter, 0)
+    pieces = scan(choice.narrowed(rf"(?!{COMPRESSED}\z).*"), glue)
+    pieces = pieces.select(*BLOCK, F.concat(F.lit(glue), "line").alias("text"))
+    inner, seams = _cut(pieces, delimiter, 0, F.col("text"), sieve)
 
     # The scan hides whether a file ends with the glue; its size tells, give or take a byte order mark.
-    # The size of a bzip2 file does not. That is taken to end as such files do: with a delimiter or a line feed.
-    whole_file = Window.partitionBy("file")
-    unread = F.col("file_size") - F.sum("size").over(whole_file)
-    presumably = F.lit(glue == "\n") | F.col("text").endswith(glue) | F.col("text").endswith(delimiter[:-1])
-    ends_with_glue = F.when(F.col("file").endswith(".bz2"), presumably).otherwise(unread.isin(0, 3))
-    is_last = F.col("block") == F.max("block").over(whole_file)
+    sized = seams.join(list_files(spark, path).select("file", F.col("size").alias("file_size")), "file")
+    ends_with_glue = (F.col("file_size") - F.sum("size").over(Window.partitionBy("file"))).isin(0, 3)
     text = F.concat(
         F.substr("text", F.when(F.col("block") == _FILE_START, 2).otherwise(1)),
-        F.when(is_last & ends_with_glue, glue).otherwise(""),
+        F.when(_is_last_seam() & ends_with_glue, glue).otherwise(""),
     )
-    sizes = list_files(spark, path).select("file", F.col("size").alias("file_size"))
-    sewn = (
-        seams.join(sizes, "file")
-        .select(*FILE_ORDER, is_last.alias("is_last"), split_at(text, delimiter).alias("pieces"))
-        .select(*FILE_ORDER, "is_last", F.size("pieces").alias("count"), F.posexplode("pieces").alias("n", "text"))
-        .where(~(F.col("is_last") & (F.col("n") == F.col("count") - 1) & (F.col("text") == "")))
-        .select(*BLOCK, (F.col("position") + F.col("n")).alias("position"), "text")
+    refusal = F.raise_error(F.format_string(_SPLIT_BZIP2, "file"))
+    checked = F.when(F.col("block") == 0, F.col("line")).otherwise(refusal).alias("record")
+    compressed = scan(choice.narrowed(COMPRESSED), delimiter).select(*FILE_ORDER, checked)
+    return inner.unionByName(sieve.apply(_seam_records(sized, text, delimiter).unionByName(compressed)))
+
+
+def _spark_can_cut(spark: SparkSession, path: str, delimiter: str) -> bool:
+    return delimiter == "\n" or not (blocks.overlap_shifts(delimiter.encode()) or parts.depth_of(spark, path))
+
+
+def _is_last_seam() -> Column:
+    return F.col("block") == F.max("block").over(Window.partitionBy("file"))
+
+
+def _seam_records(seams: DataFrame, text: Column, delimiter: str) -> DataFrame:
+    """A seam may hold delimiters that neither of its blocks could be sure of."""
+    return (
+        seams.select(*FILE_ORDER, _is_last_seam().alias("is_last"), split_at(text, delimiter).alias("pieces"))
+        .select(*FILE_ORDER, "is_last", F.size("pieces").alias("count"), F.posexplode("pieces").alias("n", "record"))
+        .where(~(F.col("is_last") & (F.col("n") == F.col("count") - 1) & (F.col("record") == "")))
+        .select(*BLOCK, (F.col("position") + F.col("n")).alias("position"), "record")
     )
-    return inner.unionByName(sewn).withColumnRenamed("text", "record")
 
 
 def read_with_offsets(spark: SparkSession, path: str, delimiter: str = "\n") -> DataFrame:
     """``file``, ``byte_offset`` and ``record``: where each record starts in its file's uncompressed text."""
     records = read_delimited_records(spark, path, delimiter)
-    if blocks.overlap_shifts(delimiter.encode()):
+    if not _spark_can_cut(spark, path, delimiter):
         records = records.repartition(*BLOCK).sortWithinPartitions(*FILE_ORDER)
     sized = records.select(*BLOCK, "record", (F.octet_length("record") + len(delimiter.encode())).alias("size"))
     return with_offsets(sized).select("file", "byte_offset", "record")

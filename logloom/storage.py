@@ -72,10 +72,10 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def complete_versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """The ascending numbers ``n`` of the completely written subfolders named ``<prefix><n>``."""
+def versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The ascending numbers ``n`` of the subfolders named ``<prefix><n>``, from one listing."""
     names = [name for name in child_names(spark, folder) if re.fullmatch(re.escape(prefix) + r"\d+", name)]
-    return sorted(int(name.removeprefix(prefix)) for name in names if is_complete(spark, f"{folder}/{name}"))
+    return sorted(int(name.removeprefix(prefix)) for name in names)
 
 
 def fixed_prefix(path: str) -> str:

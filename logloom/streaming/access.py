@@ -30,7 +30,7 @@ def stream_access_files(spark: SparkSession, landing_path: str, table_path: str,
 def stream_traffic(spark: SparkSession, landing_path: str, table_path: str, run: StreamRun) -> Outcome:
     """Keep accesses and bytes per hour and access point current. A late record corrects the hour it belongs to."""
     hours = access.hourly_traffic(run.read_rows(spark, landing_path, schemas.ACCESS))
-    return Outcome(run.upsert(hours, ["hour_start", "access_unit"], table_path))
+    return run.upsert(hours, ["hour_start", "access_unit"], table_path)
 
 
 def watch_address(

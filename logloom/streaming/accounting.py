@@ -36,7 +36,7 @@ def stream_sessions(spark: SparkSession, landing_path: str, table_path: str, run
     """
     events = _events(spark, landing_path, run).where(sessions.has_status("START", "STOP"))
     stopped = sessions.resolve_times(sessions.summarize_sessions(events).where(F.col("last_stop").isNotNull()))
-    return Outcome(run.upsert(stopped, ["session_id"], table_path, remove=~sessions.is_finished()))
+    return run.upsert(stopped, ["session_id"], table_path, remove=~sessions.is_finished())
 
 
 def alert_open_sessions(
@@ -44,8 +44,8 @@ def alert_open_sessions(
 ) -> Outcome:
     """Append one alert for each session whose STOP has not arrived in time after its first START did.
 
-    Files must land in the order of received_at, which is the stream's only clock. So a replay of history raises the
-    same alerts as the live stream did.
+    The stream's only clock is received_at, so a replay of history raises the same alerts as the live stream did. A
+    START whose file lands after its deadline is alerted at once.
     """
     received = F.col("received_at")
     opening = F.struct(received.alias("opened_at"), "event_id", "hostname", "msisdn")
@@ -68,7 +68,7 @@ def alert_open_sessions(
 
 
 def _raise_alerts(changed: DataFrame, batch_id: int, table_path: str, waiting_path: str) -> None:
-    """Alert the unstopped sessions whose deadline this batch moved the clock past.
+    """Alert the unstopped sessions whose deadline is behind the clock, unless an earlier batch has.
 
     A session that hears nothing more never shows up among the changed ones. So those still waiting, about one
     period's worth, are handed from batch to batch with the clock. Two folders take turns, and a batch that runs
@@ -79,15 +79,17 @@ def _raise_alerts(changed: DataFrame, batch_id: int, table_path: str, waiting_pa
     known, clock_before = changed, _BEGINNING_OF_TIME
     if batch_id > 0:
         clock_before = storage.read_settings(spark, f"{previous}/{_CLOCK}")["micros"]
-        waiting = spark.read.schema(changed.schema).parquet(previous)
+        waiting = spark.read.schema(changed.schema).parquet(previous).where(F.col("deadline") >= clock_before)
         both = waiting.withColumn("is_news", F.lit(False)).union(changed.withColumn("is_news", F.lit(True)))
         known = last_per_key(both, ["session_id"], ["is_news"]).drop("is_news")
 
     deadline = F.col("deadline")
     unstopped = F.col("session_id").isNotNull() & F.coalesce(F.col("first_stop") > deadline, F.lit(True))
     heard = Counters(sessions=F.count("*"), latest=F.max("last_heard"))
-    waiting = write_table(heard.watch(known).where(unstopped & (deadline >= clock_before)), current, replace=True)
+    waiting = write_table(heard.watch(known).where(unstopped & deadline.isNotNull()), current, replace=True)
     news = heard.read()
     clock = max(clock_before, news["latest"]) if news["sessions"] else clock_before
     storage.write_settings(spark, f"{current}/{_CLOCK}", {"micros": clock})
-    write_load(waiting.where(deadline < clock).select(*ALERT_COLUMNS), table_path, f"batch-{batch_id}")
+    due, load = waiting.where(deadline < clock).select(*ALERT_COLUMNS), f"batch-{batch_id}"
+    alerted = read_loads(spark, table_path, due.schema, without=load)
+    write_load(due.join(alerted, "session_id", "left_anti"), table_path, load)

@@ -13,7 +13,7 @@ from logloom.streaming.runner import StreamRun
 
 def stream_sms_counts(spark: SparkSession, landing_path: str, table_path: str, run: StreamRun) -> Outcome:
     """Publish running SMS counts per delivery status after each batch of landing files, and give their shares."""
-    counts = run.upsert(count_sms(run.read_lines(spark, landing_path)), ["status"], table_path)
+    stored = run.upsert(count_sms(run.read_lines(spark, landing_path)), ["status"], table_path)
     share = (F.col("sms_count") / F.col("total")).alias("sms_share")
-    shares = with_totals(counts, total=F.sum("sms_count")).select(*counts.columns, share)
-    return Outcome(shares, report=shares)
+    shares = with_totals(stored.rows, total=F.sum("sms_count")).select(*stored.rows.columns, share)
+    return Outcome(shares, stored.counters, shares)

@@ -14,4 +14,4 @@ def stream_comment_spans(spark: SparkSession, landing_path: str, table_path: str
     """Keep each commenter's first time, last time and count current. A comment delivered twice counts once."""
     comments = forum.with_valid_date(run.read_rows(spark, landing_path, schemas.COMMENTS))
     once = first_deliveries(comments.select("comment_id", "user_id", "created_at").dropna(), "comment_id")
-    return Outcome(run.upsert(forum.comment_spans(once), ["user_id"], table_path))
+    return run.upsert(forum.comment_spans(once), ["user_id"], table_path)

@@ -32,7 +32,7 @@ def land_in_order(table: DataFrame, order: str, path: str, batches: int) -> None
 
 def run_in_batches(spark: SparkSession, landing_path: str, checkpoint_path: str, batches: int) -> StreamRun:
     """A run that takes the landed files in so many batches, with no more state partitions than their size needs."""
-    files = sum(not name.startswith(("_", ".")) for name in storage.child_names(spark, landing_path))
+    files = len(spark.read.format("binaryFile").load(landing_path, recursiveFileLookup=True).inputFiles())
     needed = storage.total_bytes(spark, landing_path) // _INPUT_BYTES_PER_STATE_PARTITION + 1
     partitions = min(needed, shuffle_partitions(spark))
     return StreamRun(checkpoint_path, max(math.ceil(files / batches), 1), state_partitions=partitions)

@@ -11,8 +11,10 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from logloom import storage
+from logloom.jobs import Outcome
 from logloom.session import configured
 from logloom.sinks.keyed_table import KeyedTable
+from logloom.sources import parts
 from logloom.tasks import blocks
 
 # No event is ever too late for these jobs, so their state grows with the keys and belongs on disk, not on the heap.
@@ -50,6 +52,8 @@ class StreamRun:
 
     def read_lines(self, spark: SparkSession, path: str) -> DataFrame:
         """Each ``line`` of the text files that land below ``path``."""
+        if parts.depth_of(spark, path):
+            return self._reader(spark).text(path, lineSep="\n").select(parts.line_of("value").alias("line"))
         return self._reader(spark).text(path).toDF("line")
 
     def read_rows(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -73,8 +77,11 @@ class StreamRun:
 
     def upsert(
         self, aggregates: DataFrame, key: Sequence[str], table_path: str, remove: Column | None = None
-    ) -> DataFrame:
-        """Run an aggregation, upserting the groups that each batch changes into a keyed table. Return its rows."""
+    ) -> Outcome:
+        """Run an aggregation, upserting the groups that each batch changes into a keyed table.
+
+        The outcome has the table's rows, and names the folders that its snapshots have made obsolete.
+        """
         table = KeyedTable.declare(aggregates.sparkSession, table_path, aggregates.schema, key)
 
         def store(changed: DataFrame, batch_id: int) -> None:
@@ -83,7 +90,7 @@ class StreamRun:
                 table.compact()
 
         self.write(table.spark, aggregates.writeStream.outputMode("update").foreachBatch(store), table_path)
-        return table.read()
+        return Outcome(table.read(), {"obsolete_folders": table.obsolete_folders()})
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:

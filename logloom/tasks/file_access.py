@@ -1,25 +1,23 @@
-"""The two kinds of file access that Spark's readers and writers lack: chosen names, and chosen byte ranges.
+"""Writing one file under a chosen name from the work of many tasks, which Spark's writers cannot do.
 
-Spark decides which task gets which file or range. The functions here run inside those tasks.
+Spark decides which task gets which file. The functions here run inside those tasks.
 """
 
 from __future__ import annotations
 
 import bz2
 import gzip
-import io
 import re
 import sys
 import uuid
 from codecs import BOM_UTF8
-from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
-from logloom.tasks.blocks import Batches, as_text, concatenated, runs
+from logloom.tasks.blocks import Batches, concatenated, runs
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -60,23 +58,3 @@ def write_chunks(batches: Batches, root: str) -> Batches:
                 stream.write(concatenated(batch["content"]))
         file_system.move(draft, f"{folder}/{file_path}")
         yield pa.record_batch({"file_path": [file_path]})
-
-
-def _lines_starting_in(file: io.BufferedReader, start: int, end: int, text_start: int) -> Iterator[bytes]:
-    file.seek(text_start + max(start - 1, 0))
-    if start:
-        file.readline()
-    while file.tell() < text_start + end and (line := file.readline()):
-        yield line.rstrip(b"\r\n")
-
-
-def read_ranges(batches: Batches, root: str, block_size: int) -> Batches:
-    """For each ``file`` and ``block_no`` of uncompressed files, the lines whose first byte lies in that range."""
-    file_system, folder = _file_system(root)
-    for (name,), run in runs(batches, "file"):
-        with io.BufferedReader(file_system.open_input_file(f"{folder}/{name}")) as file:
-            text_start = len(BOM_UTF8) if file.read(len(BOM_UTF8)) == BOM_UTF8 else 0
-            for batch in run:
-                for number in batch["block_no"].to_pylist():
-                    lines = _lines_starting_in(file, number * block_size, (number + 1) * block_size, text_start)
-                    yield pa.record_batch({"line": as_text(list(lines))})

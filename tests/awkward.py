@@ -111,6 +111,8 @@ ROWS = {
     "log_files": [
         (-1, "access/south/a+b %20[x]{y}=z.csv.bz2", "access", datetime(2024, 7, 24, 23, 59, 59, 999_999)),
         (2**62, "access/south/z.csv.gz", "access", datetime(2024, 7, 26)),
+        (-2, "access/south/.b/_late.csv", "access", datetime(2024, 7, 30)),
+        (-10, "access/south/10:00.csv", "access", datetime(2024, 7, 2)),
         (-3, "more/calls.gz", "cdr", datetime(2024, 7, 5)),
         (-4, "more/sms.bz2", "sms", datetime(2024, 7, 20)),
         *[(-5 - n, f"more/{feed}", feed, datetime(2024, 7, 1)) for n, feed in enumerate(schemas.FORUM_FEEDS)],

@@ -7,10 +7,14 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from logloom import schemas
+from logloom.session import configured
+from logloom.sources.parts import write_parts
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -63,9 +67,19 @@ def write_files(root: Path, files: dict[str, str | bytes]) -> str:
     return str(root)
 
 
+def write_in_parts(spark: SparkSession, root: Path, files: dict[str, list[str]], in_order: bool = True) -> str:
+    """Store files, given as their lines, in as many parts as a large input would get. Return the path of ``root``."""
+    rows = [(key, 3 * n - 20, line) for key, lines in enumerate(files.values()) for n, line in enumerate(lines)]
+    table = spark.createDataFrame(pd.DataFrame(rows[::-1]), schemas.ARCHIVED_LINES)
+    listing = spark.createDataFrame(pd.DataFrame(enumerate(files)), "file_id bigint, file_path string").coalesce(1)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_parts(table, F.broadcast(listing), str(root), in_order)
+    return str(root)
+
+
 def written_lines(folder: str | Path) -> list[str]:
     """The lines of a text output, taking its files in order."""
-    text = "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
+    text = "".join(part.read_bytes().decode() for part in sorted(Path(folder).rglob("part-*")))
     return text.split("\n")[:-1]
 
 

@@ -111,12 +111,20 @@ def test_pages_of_one_parent_are_built_by_many_tasks(spark):
 @pytest.mark.parametrize("common", ["NULL", "1500", "9999"])
 def test_sorted_ranges_stay_even_around_a_key_with_a_third_of_the_rows(spark, common):
     rows = spark.range(3000, numPartitions=2).selectExpr(f"if(id % 3 = 0, {common}, id) AS k")
-    placed = ordering.total_order(rows, ["k"], 10).select(F.spark_partition_id(), F.coalesce("k", F.lit(-1))).collect()
+    placed = ordering.total_order(rows, "k", 10).select("file_no", F.coalesce("k", F.lit(-1))).collect()
     assert [key for _, key in placed] == sorted(key for _, key in placed) and len(placed) == 3000
     *others, largest = sorted(Counter(number for number, _ in placed).values())
     assert len(others) == 9 and 190 <= min(others) and max(others) <= 400 and largest <= 1230
 
 
+@pytest.mark.parametrize("key", ["id % 19", "id % 11", "least(id, 9)", "id % 3", "if(id % 2 = 0, id % 8, id)"])
+def test_few_and_heavy_keys_still_fill_all_sorted_files(spark, key):
+    ordered = ordering.total_order(spark.range(200_000).selectExpr(f"{key} AS k"), "k", 10)
+    files = ordered.groupBy("file_no", "k").count().groupBy("file_no").agg(F.sum("count") - F.max("count")).collect()
+    assert sorted(dict(files)) == list(range(3 if key == "id % 3" else 10))
+    assert max(dict(files).values()) <= 0.15 * 200_000
+
+
 def test_top_k_with_and_without_distinct_scores(spark):
     users = table(spark, [(3, 5000), (1, 5000), (2, 4999), (4, None)], "id long, score int")
     assert rows_of(ordering.top_k(users, "score", "id", 2)) == [(1, 1, 5000), (2, 2, 4999)]

@@ -10,7 +10,7 @@ import pytest
 
 from logloom.jobs import index as jobs
 from logloom.operators.index import FieldIndex, StaleIndexError
-from tests.support import rows_of, write_files, written_lines
+from tests.support import rows_of, write_files, write_in_parts, written_lines
 
 FILES = {
     "a [1].csv": '1,x\n2,"x"\n1,x\n3,\n',
@@ -76,20 +76,48 @@ def test_a_rebuild_replaces_the_earlier_index(spark, folders):
     assert len(outcome.counters["obsolete_folders"]) == 2
 
 
-def test_a_block_index_finds_every_line_and_reads_no_other_range(spark, tmp_path, tiny_blocks):
+def test_a_block_index_finds_every_line_of_whole_files(spark, tmp_path, tiny_blocks):
     lines = [f"{'é' * (n % 7)}{n},{'hit' if n % 9 == 0 else 'off'}" for n in range(100)]
     files = {"lf": "\n".join(lines[:50]), "marked": "\N{BOM}" + "\r\n".join(lines[54:])}
     data = write_files(tmp_path / "data", {**files, "z.gz": gzip.compress(b"z,hit\n")})
     index = FieldIndex.build(spark, data, str(tmp_path / "index"), 1, block_size=8)
-
-    # A match that the index does not know of can only be found by reading beyond the named ranges.
-    before = os.stat(f"{data}/lf")
-    write_files(Path(data), {"lf": files["lf"].replace("13,off", "13,hit")})
-    os.utime(f"{data}/lf", ns=(before.st_atime_ns, before.st_mtime_ns))
     found = {line for (line,) in index.lookup(data, "hit").collect()}
     assert found == {line for line in lines if line.endswith("hit")} | {"z,hit"}
 
 
+def test_a_block_index_opens_only_the_parts_that_hold_the_value(spark, tmp_path):
+    data = write_in_parts(spark, tmp_path / "data", {"big.gz": [f"{n},{n // 3}" for n in range(900)]})
+    index = FieldIndex.build(spark, data, str(tmp_path / "index"), 1, block_size=64)
+    others = [part for part in Path(data).rglob("part-*") if b",100\n" not in gzip.decompress(part.read_bytes())]
+    assert len(others) >= 6
+    for part in others:
+        spoil_unnoticed(part)
+    assert rows_of(index.lookup(data, "100")) == [("300,100",), ("301,100",), ("302,100",)]
+
+
+def test_whole_records_are_fetched_from_only_the_indexed_files(spark, tmp_path):
+    logs = {"a": "h\n Id = 1\n Id = 2 0\n\nId=1\n\nOld-Id=20\n\nId=NA\n\nId=20\n", "b.gz": gzip.compress(b"Id=3\n")}
+    data, index, output = write_files(tmp_path / "data", logs), str(tmp_path / "index"), str(tmp_path / "out")
+    entries = jobs.index_records(spark, data, index, "\n\n", "Id").rows
+    assert rows_of(entries) == [("1", "a"), ("20", "a"), ("3", "b.gz")]
+    spoil_unnoticed(f"{data}/b.gz")
+    found = jobs.look_up_records(spark, data, index, output, "\n\n", "Id", "20").rows
+    assert rows_of(found) == [("Id=20\n",), ("h\n Id = 1\n Id = 2 0",)]
+
+
+def test_running_a_fetch_or_a_scan_again_replaces_its_earlier_answer(spark, folders):
+    data, index, output = folders
+    jobs.rebuild_index(spark, data, index, 1)
+    assert jobs.fetch_locations(spark, index, output, ["x", "y", "z", "none"]).rows.count() == 4
+    jobs.scan_lookup(spark, data, f"{output}-lines", 1, "x")
+    write_files(Path(data), {"a [1].csv": "9,w\n", "sub/b.csv": "10,x\n"})
+    jobs.rebuild_index(spark, data, index, 1)
+    assert rows_of(jobs.fetch_locations(spark, index, output, ["x", "y"]).rows) == [("x", "sub/b.csv")]
+    assert rows_of(spark.read.parquet(output)) == [("x", "sub/b.csv", "x"), ("z", "c.csv.gz", "z")]
+    jobs.scan_lookup(spark, data, f"{output}-lines", 1, "x")
+    assert written_lines(f"{output}-lines/x") == ["10,x"]
+
+
 def test_malformed_arguments_are_refused(spark, folders):
     data, index, _ = folders
     for arguments in [(data, index, -1), (data, index, 1, 0), (data, f"{data}/index", 1), ("", index, 1)]:

@@ -9,10 +9,15 @@ from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from logloom import cli
 from logloom.jobs import access, accounting, files, forum, forum_xml, joins, membership
+from logloom.sources.accounting import read_accounting_log
 from logloom.sources.datasets import read_access
+from logloom.sources.generator import generate_comments
+from logloom.storage import Scratch
 from tests.support import rows_of, write_files, written_lines
 
 ACCOUNTING_LOG = """Tue, 01 Jan 2013 10:00:00
@@ -233,3 +238,59 @@ def test_untagged_questions_are_routed_by_the_stored_model(spark, raw, out):
 def test_word_lists_may_be_plain_text(spark, raw, out):
     matches = membership.match_comments(spark, raw(COMMENTS), raw("a&b\nB\n"), out)
     assert rows_of(matches.rows.select("comment_id", "matched_words")) == [(3, ("a&b",))]
+
+
+def test_a_search_for_one_target_stores_only_its_events_and_the_block_edges(spark, raw):
+    logs = raw("".join(ACCOUNTING_LOG.replace("5550100", f"555 01{number:02}") for number in range(50)))
+    events = read_accounting_log(spark, logs, F.col("msisdn") == "5550107", holding="5550107")
+    assert rows_of(events.select("status", "duration")) == [("STOP", 290)]
+    assert spark.read.parquet(*events.inputFiles()).count() == 2
+
+
+def test_the_anonymizer_leaves_no_working_copy_after_success_or_failure(spark, raw, out):
+    shared = Path(Scratch(spark).root.removeprefix("file:")).parent
+    before = set(shared.iterdir())
+    released = forum_xml.anonymize_comments(spark, raw(COMMENTS), out, seed=1).rows
+    with pytest.raises(AnalysisException, match="already exists"):
+        forum_xml.anonymize_comments(spark, raw(COMMENTS), out, seed=1)
+    assert set(shared.iterdir()) == before and released.count() == 8
+
+
+def test_a_word_list_of_any_size_gives_the_same_comments(spark):
+    words = spark.range(600_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    assert all(len(row.comment_text) % 33 == 32 for row in generate_comments(words, 2, 5, seed=1).collect())
+    few = words.where("word < '001'")
+    assert rows_of(generate_comments(few, 2, 5, seed=1)) == rows_of(generate_comments(few, 2, 5, seed=1, max_inline=0))
+
+
+def test_call_records_of_both_feeds_are_typed_or_set_aside(spark, raw, out):
+    outcome = files.ingest_calls(spark, raw("a,001,,y,06,more\n\na,1,x\n"), raw("b;+2;x;y,z;6\nc; 1;x;y;6\n"), out)
+    assert outcome.counters == {"accepted": 2, "rejected": 2}
+    assert rows_of(outcome.rows.drop("file")) == [
+        ("cdr", "a", 1, None, "y", "06", None, None),
+        ("cdr", *[None] * 5, "too_few_fields", "a,1,x"),
+        ("sms", "b", 2, "x", "y,z", "6", None, None),
+        ("sms", *[None] * 5, "bad_type", "c; 1;x;y;6"),
+    ]
+
+
+def test_users_are_upserted_again_and_again(spark, raw, out):
+    forum_xml.upsert_users(spark, raw('<row Id="1" Reputation="5"/>\n<row Id="2" Reputation="6"/>'), out)
+    for _ in range(2):
+        users = forum_xml.upsert_users(spark, raw('<row Id="2" Reputation="7"/>'), out).rows
+        assert rows_of(users.select("user_id", "reputation", "change_kind")) == [(1, 5, "kept"), (2, 7, "updated")]
+
+
+def test_bins_are_folders_named_after_their_tag_reputation_or_year(spark, raw, out):
+    posts = raw('<row Id="1" OwnerUserId="1" Tags="&lt;Hive>&lt;pig>"/>\n<row Id="2" OwnerUserId="2" Body="Hadoop"/>')
+    dated = '<row Id="1" Reputation="4999" LastAccessDate="2019-12-31T23:59:59.999"/>'
+    users = raw(dated + '\n<row Id="2" Reputation="5000"/>')
+    forum.bin_by_tags(spark, posts, f"{out}/tags")
+    forum.bin_by_reputation(spark, posts, users, f"{out}/reputation")
+    forum.partition_users(spark, users, f"{out}/years")
+    folders = {name: sorted(path.name for path in Path(out, name).glob("*=*")) for name in os.listdir(out)}
+    assert folders == {
+        "tags": ["bin_name=hadoop-post", "bin_name=hive-tag", "bin_name=pig-tag"],
+        "reputation": ["bin_name=above5000", "bin_name=below5000"],
+        "years": ["access_year=2019"],
+    }

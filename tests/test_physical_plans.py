@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from logloom.operators import intervals, joins, nesting
+from logloom.operators import intervals, joins, nesting, ordering
 from logloom.operators.index import FieldIndex
 from logloom.plans.catalog import QUERIES
 from logloom.session import configured
@@ -24,6 +24,8 @@ SHUFFLES = {
     "access_attribution": 2,
     "comment_length_median_stddev": 2,
     "frequent_addresses": 2,
+    "subscriber_daily_traffic": 3,
+    "watch_word_matches": 0,
 }
 
 
@@ -78,6 +80,17 @@ def test_no_task_of_an_outer_join_gets_the_hot_key(spark, skewed):
     assert largest_share(joins.join(keys, skewed, "key", "k", "fullouter")) < 0.25
 
 
+def test_no_task_of_an_inner_join_gets_a_key_that_repeats_on_both_sides(spark, skewed):
+    keys = spark.range(1020).selectExpr("if(id < 20, 0, id * 3 + 1) AS key")
+    assert largest_share(keys.join(skewed, F.col("key") == F.col("k"))) > 0.9
+    assert largest_share(joins.join(keys, skewed, "key", "k", "inner", min_hot_rows=5000)) < 0.33
+
+
+def test_sorting_into_ten_files_uses_every_task_even_for_one_key(skewed):
+    for files in (ordering.total_order(skewed, "k", 10), ordering.shuffle_rows(skewed.distinct(), ["k"], 1, 10)):
+        assert files.select(F.spark_partition_id()).distinct().count() > 10 and largest_share(files) < 0.1
+
+
 def test_no_task_builds_all_pages_of_the_hot_parent(spark, skewed):
     pages = nesting.nest_in_pages(spark.range(1), skewed, "id", "k", "children", page_size=500)
     assert largest_share(pages, F.size("children")) < 0.25

@@ -25,10 +25,17 @@ SETTINGS = {
     "empty tables": {},
 }
 STATED = [name for name, query in QUERIES.items() if sql_for(query)]
+
+# Where blocks begin, and whether a side is empty, matters most to these, so all their cases always run.
+DELICATE = {
+    *("accounting_records", "delimited_records", "line_offsets", "index_by_block", "block_indexed_lookup"),
+    *("subscriber_access_full", "older_subscriber_access", "user_comments_prepared_outer"),
+}
+MARKS = {name: () if name in DELICATE else pytest.mark.exhaustive for name in QUERIES}
 CASES = [
     *[pytest.param("awkward rows", name) for name in STATED],
-    *[pytest.param("small blocks", name, marks=pytest.mark.exhaustive) for name in STATED],
-    *[pytest.param("empty tables", name, marks=pytest.mark.exhaustive) for name in QUERIES],
+    *[pytest.param("small blocks", name, marks=MARKS[name]) for name in STATED],
+    *[pytest.param("empty tables", name, marks=MARKS[name]) for name in QUERIES],
 ]
 
 

@@ -87,6 +87,11 @@ def test_each_alert_is_raised_once_when_the_clock_passes_its_deadline(spark, sit
     site.crash_before_last_commit()
     assert run(event(9, 26, "Start", "lost"), event(10, 27, "Stop", "lost"), event(11, 99, "Start", "new")) == alert
 
+    both = [("landed late", NOON, "h12"), *alert]
+    assert run(event(12, 0, "Start", "landed late")) == both
+    site.crash_before_last_commit()
+    assert run(event(13, -1, "Start", "landed late")) == both
+
 
 def test_a_line_is_loaded_once_however_late_it_comes_again(spark, site):
     site.land('20240101000000,,a\n20240101000000,,a\n\nbroken"\n')

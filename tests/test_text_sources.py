@@ -43,7 +43,7 @@ def tiny_batches(spark):
 def test_delimited_records_and_offsets_do_not_depend_on_blocks(spark, tmp_path, tiny_blocks, tiny_batches, delimiter):
     texts = random_texts([*delimiter, delimiter, delimiter, "a", "\xe9", "\n", "a long stretch without any cut " * 2])
     texts |= {"run": delimiter[0] * 201, "whole.gz": f"a{delimiter * 2}b", "split.bz2": f"a{delimiter * 2}b\n"}
-    texts |= {"closed.bz2": f"a{delimiter}b{delimiter}"}
+    texts |= {"closed.bz2": f"a{delimiter}b{delimiter}", "open.bz2": f"a{delimiter}b"}
     expected = []
     for name, text in texts.items():
         pieces = text.split(delimiter)
@@ -81,6 +81,8 @@ def test_a_bzip2_file_that_is_read_in_several_blocks(spark, tmp_path):
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
         found = records.read_pattern_records(spark, root, "H", numbered=True)
         offsets = records.read_with_offsets(spark, root).select("byte_offset", "record")
+        with pytest.raises(Exception, match="f.bz2 cannot be cut at this delimiter"):
+            records.read_delimited_records(spark, root, "\nH\n").collect()
     assert found.select("block").distinct().count() > 3
     assert_same_rows(found.select("record_no", "record"), enumerate(texts, 1))
     lines = content.splitlines()
@@ -126,6 +128,12 @@ def test_grep_matches_whole_lines_and_replaces_its_output(spark, tmp_path):
     assert written_lines(output) == ["ab", "ab"]
 
 
+def test_grep_matches_and_writes_whole_records(spark, tmp_path):
+    root = write_files(tmp_path / "in", {"a": "x\nStop\n\nx\nStart\n\nx\nStop\n\n", "b": "y\nStop"})
+    found = jobs.grep(spark, root, str(tmp_path / "out"), ".*Stop", path_pattern="a", delimiter="\n\n")
+    assert rows_of(found.rows) == [("x\nStop",)] and written_lines(tmp_path / "out") == ["x", "Stop", ""]
+
+
 def test_oversized_lines_are_reported_with_their_sizes(spark, tmp_path):
     root = write_files(tmp_path / "in", {"a": "abc\nabcd\n\xe9\xe9\xe9\n"})
     outcome = jobs.drop_oversized(spark, root, str(tmp_path / "out"), 5)

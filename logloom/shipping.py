@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from pathlib import Path
@@ -24,7 +25,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{storage.Scratch(spark, lasting=True).root}/{package.name}-sources.zip"
+    path = f"{storage.Scratch(spark, lasting=True).root}/{package.name}-{uuid.uuid4().hex}.zip"
     storage.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _SUPPLIED.add(spark.sparkContext)

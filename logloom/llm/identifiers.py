@@ -18,17 +18,24 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT_GROUPS = r"\+?\(?[0-9][0-9 ().-]{4,36}[0-9](?![\w@])"
 _CODE = r"(?=[A-Za-z._%+-]{0,64}[0-9@])\w[\w@.%+-]{4,126}\w(?!\w)"
 _CANDIDATE = re.compile(rf"(?<![\w@.%+-])(?:{_DIGIT_GROUPS}|{_CODE})", re.ASCII)
+_UNBROKEN_NUMBER = re.compile(r"[0-9][0-9.]{5,}[0-9]")
 _DIGIT_OR_AT = re.compile("[0-9@]")
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 
+_Span = tuple[str | None, int, int]
+
 
 class Mention(NamedTuple):
-    """A place in a text, what stands there, the ``kind`` that a rule has proven, if any, and the contexts around it."""
+    """A place in a text, what stands there, the ``kind`` that a rule has proven, if any, and the contexts around it.
+
+    It ``is_plain`` if the rule finds it in the text as it stands.
+    """
 
     start: int
     end: int
     entity: str
     kind: str | None
+    is_plain: bool
     patterns: list[str]
 
 
@@ -64,15 +71,41 @@ RULES: dict[str, tuple[Callable[[str], Iterator[re.Match]], Callable[[str], bool
 
 
 def mentions(text: str) -> list[Mention]:
-    """What the :data:`RULES` find, and the candidates that overlap none of that."""
+    """What the :data:`RULES` find, then what they find once its neighbours are out of the way, then candidates.
+
+    A card number right after another number is swallowed by a match that fails. So the rules are also applied to each
+    unbroken number on its own, and then to whatever is left.
+    """
     if not _DIGIT_OR_AT.search(text):
         return []
-    found = [(match, kind) for kind, (search, check) in RULES.items() for match in search(text) if check(match[0])]
-    taken = bytearray(len(text))
-    for match, _ in found:
-        taken[match.start() : match.end()] = b"\1" * len(match[0])
-    found += [(match, None) for match in _CANDIDATE.finditer(text) if taken.find(1, *match.span()) < 0]
-    return [Mention(*match.span(), match[0], kind, _patterns(text, *match.span())) for match, kind in found]
+    found, rest = [], text
+    for search in (_by_rules, _by_rules_in_numbers, _by_rules, _candidates):
+        spans = list(search(rest))
+        is_plain = search is _by_rules and rest is text
+        found += [Mention(a, b, text[a:b], kind, is_plain, _patterns(text, a, b)) for kind, a, b in spans]
+        rest = _blanked(rest, spans) if spans else rest
+    return found
+
+
+def _by_rules(text: str) -> Iterator[_Span]:
+    return ((kind, *hit.span()) for kind, (search, check) in RULES.items() for hit in search(text) if check(hit[0]))
+
+
+def _by_rules_in_numbers(text: str) -> Iterator[_Span]:
+    for number in _UNBROKEN_NUMBER.finditer(text):
+        whole = (kind for kind, start, end in _by_rules(number[0]) if end - start == len(number[0]))
+        yield from ((kind, *number.span()) for kind in whole)
+
+
+def _candidates(text: str) -> Iterator[_Span]:
+    return ((None, *match.span()) for match in _CANDIDATE.finditer(text))
+
+
+def _blanked(text: str, spans: list[_Span]) -> str:
+    characters = list(text)
+    for _, start, end in spans:
+        characters[start:end] = "\n" * (end - start)
+    return "".join(characters)
 
 
 def _shape(entity: str) -> str:

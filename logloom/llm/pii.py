@@ -21,7 +21,7 @@ from logloom.storage import Scratch
 
 BASE_KINDS = tuple(identifiers.RULES)
 
-_MENTIONS = "array<struct<start: int, end: int, entity: string, kind: string, patterns: array<string>>>"
+_MENTION = "struct<start: int, end: int, entity: string, kind: string, is_plain: boolean, patterns: array<string>>"
 _SPANS = "array<struct<kind: string, start: int, end: int, learned: boolean, confidence: double>>"
 
 
@@ -74,14 +74,14 @@ def _findings(documents: DataFrame, seeds: DataFrame | None, settings: Settings)
         return [batch["key"], [identifiers.mentions(text) for text in batch["text"].to_pylist()]]
 
     texts = documents.select(corpus.row_key(), corpus.text_of())
-    searched = map_batches(texts, search, f"key bigint, mentions {_MENTIONS}")
+    searched = map_batches(texts, search, f"key bigint, mentions array<{_MENTION}>")
     with Scratch(documents.sparkSession) as private:
         mentions = private.keep(searched.select("key", F.inline("mentions")))
         proven = mentions.select("entity", "kind")
         all_seeds = proven if seeds is None else proven.union(seeds.select("entity", "kind"))
         known = bootstrap(mentions, all_seeds, settings, private)
-        by_rule = mentions.dropna(subset="kind").withColumns({"learned": F.lit(False), "confidence": F.lit(1.0)})
-        learned = lookup_join(mentions.where("kind IS NULL").drop("kind"), known, "entity", "inner")
+        by_rule = mentions.where("is_plain").withColumns({"learned": F.lit(False), "confidence": F.lit(1.0)})
+        learned = lookup_join(mentions.where("NOT is_plain").drop("kind"), known, "entity", "inner")
         span = F.struct("kind", "start", "end", "learned", "confidence").alias("span")
         ranked = F.struct("learned", F.array_position(F.lit(list(BASE_KINDS)), F.col("kind")), span)
         every = by_rule.unionByName(learned.withColumn("learned", F.lit(True)))

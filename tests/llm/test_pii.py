@@ -42,7 +42,17 @@ def test_the_rules_find_what_plain_expressions_find(text):
         for match in re.finditer(pattern, text)
         if check(match[0])
     ]
-    assert [(found.kind, found.start, found.end) for found in identifiers.mentions(text) if found.kind] == expected
+    assert [(found.kind, *found[:2]) for found in identifiers.mentions(text) if found.is_plain] == expected
+
+
+def test_numbers_that_hide_each_other_from_the_rules_become_seeds():
+    found = identifiers.mentions("+1 (202) 555-0100 4111111111111111 and 192.0.2.17 4111111111111111")
+    assert [(mention.kind, mention.start, mention.is_plain) for mention in sorted(found)] == [
+        ("phone", 0, False),
+        ("card", 18, False),
+        ("ip", 39, True),
+        ("card", 50, False),
+    ]
 
 
 def test_long_runs_take_linear_time():

@@ -7,6 +7,7 @@ import hashlib
 import uuid
 
 from logloom.llm import arc, arc_conversion, warc
+from logloom.llm.__main__ import main
 from tests.llm.support import corpus
 from tests.support import assert_same_rows, write_files
 
@@ -84,3 +85,10 @@ def test_no_archives_and_a_cut_warc_file(spark, tmp_path):
     found = warc.read(spark, write_files(tmp_path / "cut", {"a.warc": whole + whole[:-3]}))
     expected = [("resource", b"hi", None), (None, None, "wrong length")]
     assert_same_rows(found.select("record_type", "payload", "problem"), expected)
+
+
+def test_a_folder_is_converted_from_the_command_line(spark, tmp_path, capsys):
+    content = description(1) + b"junk\n" + record("http://a.example/", "19990101000000", HEAD + b"body")
+    main(["convert-arc", write_files(tmp_path / "in", {"old/a.arc.gz": gzip.compress(content)}), str(tmp_path / "out")])
+    assert capsys.readouterr().out.endswith(f"a.arc.gz\t{len(description(1))}\tnot a header line\n")
+    assert warc.read(spark, str(tmp_path / "out")).where("record_type = 'response'").first().payload == b"body"

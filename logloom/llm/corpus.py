@@ -35,6 +35,11 @@ def held_out(folds: int = 5) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds == 0).alias("held_out")
 
 
+def is_drawn(draw: Column, share: float) -> Column:
+    """Whether a 64-bit hash lies in the lowest ``share`` of all. Each task can tell that without the others."""
+    return draw <= min(int(share * 2**64), 2**64 - 1) - 2**63
+
+
 def small_side(table: DataFrame, store: bool = False) -> DataFrame:
     """A table without hot keys, ready to be joined to a large and skewed one."""
     return skew.broadcast_if_small(table, MAX_BROADCAST_BYTES, store)

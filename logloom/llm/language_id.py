@@ -20,7 +20,7 @@ from logloom.llm.batches import count_batches, map_batches, map_texts
 UNDETERMINED = "und"
 
 _FINAL, _TRIAL = "final:", "trial:"
-_CALIBRATION_FOLDS = 10
+_MAX_WITHHELD_SHARE = 0.1
 _TEMPERATURES = 2.0 ** np.arange(12)
 
 # A text of this many characters may stray twice as far from the typical cross-entropy as a very long one.
@@ -75,12 +75,13 @@ class LanguageModels:
 def train(documents: DataFrame, settings: Settings = Settings()) -> LanguageModels:
     """Learn from the whole ``text`` of every row whose ``lang`` is not null.
 
-    One pass counts the n-grams for two sets of models: the final ones, and trial ones that have not seen a tenth of
-    the texts. How the trial models do on that tenth calibrates scores and rejection. Copies of a text fall on the
-    same side. A language with too few texts to be calibrated rejects nothing.
+    One pass counts the n-grams for two sets of models: the final ones, and trial ones that have not seen a sample
+    of the texts. How the trial models do on that sample calibrates scores and rejection. Copies of a text fall on
+    the same side. A language with too few texts to be calibrated rejects nothing.
     """
     labelled = documents.select(F.col("lang").cast("string"), corpus.text_of()).dropna()
-    labelled = labelled.withColumn("withheld", F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0)
+    share = min(_MAX_WITHHELD_SHARE, settings.calibration_texts / max(labelled.count(), 1))
+    labelled = labelled.withColumn("withheld", corpus.is_drawn(F.xxhash64("text"), share))
 
     def count(batch: pa.RecordBatch) -> list:
         parts = []
@@ -147,12 +148,11 @@ def _calibrate(
 
     texts = withheld.withColumn("draw", F.xxhash64("text", "lang"))
     measured = map_batches(texts, measure, "draw bigint, label int, length bigint, bits array<double>")
-    usable = measured.where("label IS NOT NULL AND length > 0")
+    usable = measured.where("label IS NOT NULL AND length > 0").dropDuplicates(["draw"])
     sample = usable.orderBy("draw").limit(settings.calibration_texts).toArrow()
     if not len(sample):
         return {}, settings.min_excess_bits, 1.0
-    distinct = np.unique(sample["draw"], return_index=True)[1]
-    labels, lengths, bits = (np.array(sample[name].take(distinct).to_pylist()) for name in ("label", "length", "bits"))
+    labels, lengths, bits = (np.array(sample[name].to_pylist()) for name in ("label", "length", "bits"))
     rows = np.arange(len(labels))
     losses = [-np.log(_posteriors(bits, lengths, heat)[rows, labels] + 1e-4).mean() for heat in _TEMPERATURES]
 

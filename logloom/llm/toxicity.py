@@ -137,7 +137,8 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         return [batch["doc_id"], batch["toxic"], families, *lists]
 
     known = labels.select(corpus.doc_id(), F.col("toxic").cast("boolean")).dropna().distinct()
-    sample = known.join(documents.select(corpus.doc_id()), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "toxic")
+    known, draw = known.join(documents.select(corpus.doc_id()), "doc_id", "left_semi"), F.xxhash64("doc_id")
+    sample = known.where(corpus.is_drawn(draw, 2 * limit / max(known.count(), 1))).orderBy(draw, "toxic")
     labelled = documents.select(corpus.doc_id(), corpus.text_of()).join(F.broadcast(sample.limit(limit)), "doc_id")
     layout = "doc_id bigint, toxic boolean, family bigint, terms array<bigint>, counts array<bigint>"
     first = F.min(F.struct("doc_id", "terms", "counts")).alias("first")

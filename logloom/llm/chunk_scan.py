@@ -8,6 +8,7 @@ boundary in logarithmically many steps. No chunk waits for the one before it, ev
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -16,6 +17,8 @@ from logloom.llm.transducer import EMITTED, ENDS_WORD, SPACE, START, STATE_SHIFT
 
 CHUNK_LENGTH = 128
 
+_LOAD_CHARS = 1 << 20
+
 # An entry of a state map is named by one number: its chunk times this, plus its state.
 _CHUNK = 1 << 32
 
@@ -75,19 +78,42 @@ def _scan(machine: Transducer, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return names[path[: len(chunks)]] % _CHUNK, emitted[: len(chunks) + 1]
 
 
+def _loads(texts: Sequence[str]) -> tuple[list[list[str]], np.ndarray]:
+    """The texts as pieces in loads of bounded size, and the offsets of each text's pieces.
+
+    A long text is cut before spaces, where the machine starts afresh, so the cuts change no token.
+    """
+    pieces, counts = [], []
+    for text in texts:
+        cuts = [0]
+        while (cut := text.find(" ", cuts[-1] + _LOAD_CHARS)) > 0:
+            cuts.append(cut)
+        pieces += [text[start:end] for start, end in pairwise([*cuts, len(text)])]
+        counts.append(len(cuts))
+    weights = np.cumsum([len(piece) + CHUNK_LENGTH for piece in pieces])
+    firsts = np.flatnonzero(np.diff(weights // (2 * _LOAD_CHARS), prepend=-1))
+    return [pieces[start:end] for start, end in pairwise([*firsts, len(pieces)])], arrays.offsets_of(counts)
+
+
 def count(machine: Transducer, texts: Sequence[str], chunk_length: int = CHUNK_LENGTH) -> np.ndarray:
     """The number of tokens of each text. No token is ever spelled out."""
-    chunks, offsets = machine.chunks(texts, chunk_length)
-    return np.diff(_scan(machine, chunks)[1][offsets])
+    loads, of_texts = _loads(texts)
+    chunked = (machine.chunks(load, chunk_length) for load in loads)
+    counts = [np.diff(_scan(machine, chunks)[1][offsets]) for chunks, offsets in chunked]
+    return arrays.sums(np.concatenate(counts), of_texts)
 
 
 def encode(
     machine: Transducer, texts: Sequence[str], chunk_length: int = CHUNK_LENGTH
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of the texts, and the offsets of each text's ids.
+    """The token ids of the texts, and the offsets of each text's ids."""
+    loads, of_texts = _loads(texts)
+    ids, counts = map(np.concatenate, zip(*(_encode_load(machine, load, chunk_length) for load in loads)))
+    return ids, arrays.offsets_of(counts)[of_texts]
 
-    A state names the token that ends in it, so each word is read off backwards from its end.
-    """
+
+def _encode_load(machine: Transducer, texts: Sequence[str], chunk_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and how many each text has. A state names the token that ends in it, so words are read off backwards."""
     chunks, offsets = machine.chunks(texts, chunk_length)
     transitions = np.array(list(_transitions(machine, chunks, _scan(machine, chunks)[0]))).T.ravel()
     inner_id, inner_length, final_id, final_length = np.ascontiguousarray(machine.endings().T)
@@ -102,4 +128,4 @@ def encode(
         places -= length_of.take(here)
         places, id_of, length_of = places[inside_word.take(places)], inner_id, inner_length
     places = np.flatnonzero(ids >= 0)
-    return ids.take(places), np.searchsorted(places, offsets * chunk_length)
+    return ids.take(places), np.diff(np.searchsorted(places, offsets * chunk_length))

@@ -19,7 +19,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, chunk_length: int =
     inside a text is one token. The file must be BPE with word ends (see ``vocabulary.is_compilable``).
 
     A null or empty text has no bytes and no tokens. Null ids and repeated rows are counted like any other row, and
-    an empty corpus gives no rows. A text is never cut short; a task needs about 50 bytes per byte of its longest.
+    an empty corpus gives no rows. A very long text is counted whole, a megabyte or two at a time.
     """
     if chunk_length < 1:
         raise ValueError("a chunk must hold at least one symbol")

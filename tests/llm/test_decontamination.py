@@ -45,7 +45,8 @@ def every_window(text, items):
 def test_overlaps_are_exactly_those_of_a_full_comparison(spark):
     draw = random.Random(5)
     items = [(key, prose(draw, length)) for key, length in zip([1, 2, 3, 4, None], [30, 13, 9, 5, 15])]
-    texts = [*BLANK_TEXTS, " ".join(items[1][1][:7]), " ".join(items[1][1][7:]), "É, " + "!  ".join(items[0][1]).upper()]
+    halves = " ".join(items[1][1][:7]), " ".join(items[1][1][7:])
+    texts = [*BLANK_TEXTS, *halves, "É, " + "!  ".join(items[0][1]).upper()]
     for _ in range(80):
         altered = [word if draw.random() < 0.8 else "other" for word in draw.choice(items)[1]]
         texts.append(" ".join(prose(draw, draw.randrange(9)) + altered + prose(draw, draw.randrange(9))))

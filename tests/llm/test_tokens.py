@@ -63,6 +63,14 @@ def test_every_row_is_counted_without_a_shuffle(spark, library):
     assert_same_rows(counts, [(key, len((text or "").encode()), len(ids_of(library, text))) for key, text in rows])
 
 
+def test_a_text_of_several_loads_has_the_tokens_of_its_sentences(machine, library):
+    sentence = "It's 1 more sentence, \u0301\xe9! "
+    texts, ids = ["", sentence * 200_000, sentence], ids_of(library, sentence)
+    assert chunk_scan.count(machine, texts).tolist() == [0, len(ids) * 200_000, len(ids)]
+    encoded, offsets = chunk_scan.encode(machine, texts)
+    assert encoded.tolist() == ids * 200_001 and np.diff(offsets).tolist() == [0, len(ids) * 200_000, len(ids)]
+
+
 def test_a_tokenizer_of_another_kind_is_not_compiled():
     with pytest.raises(ValueError, match="word ends"):
         Transducer(read_definition("byte_bpe_50k.json"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import storage
-from logloom.operators.skew import lookup_join
 from logloom.sources import archive, parts
 from logloom.sources.datasets import read_table, table_path
 

@@ -54,9 +54,8 @@ def write_parts(lines: DataFrame, listing: DataFrame, root: str, in_order: bool
 def write_named_parts(lines: DataFrame, names: list[Column], root: str, in_order: bool, codec: str = "none") -> None:
     """As :func:`write_parts`, for lines that spell their file's path themselves, in pieces that need no escaping."""
     folders = {f"in{level}": F.concat(F.lit("-"), name) for level, name in enumerate(names)}
-    placed = lines.withColumns(folders)
+    placed = (lines.repartitionByRange("file_id", "line_no") if in_order else lines).withColumns(folders)
     if in_order:
-        placed = lines.repartitionByRange("file_id", "line_no").withColumns(folders)
         placed = placed.sortWithinPartitions(*folders, "file_id", "line_no")
     text = F.col("line_text")
     shielded = F.when(text.startswith(BYTE_ORDER_MARK), F.concat(F.lit(_SHIELD), text)).otherwise(text)

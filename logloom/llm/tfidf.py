@@ -1,4 +1,8 @@
-"""TF-IDF vectors of unit length, with document frequencies counted over a whole corpus."""
+"""TF-IDF vectors of unit length, with exact document frequencies over a whole corpus.
+
+Every task holds the frequencies of the commonest terms, and weighs any other as if one document held it. That can
+only misjudge a vector's length, which a join with the table of the remaining terms then puts right.
+"""
 
 from __future__ import annotations
 
@@ -13,8 +17,12 @@ from pyspark.sql import functions as F
 
 from logloom.llm import arrays, corpus, words
 from logloom.llm.batches import count_batches
+from logloom.operators.skew import lookup_join
 from logloom.storage import Scratch
 
+# The terms of a vector that were weighed without their frequency, each with its share of the squared length.
+UNLISTED = "unlisted array<struct<term: bigint, share: double>>"
+
 
 def term_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of each text's distinct words in ascending order, how often each occurs, and the texts' offsets."""
@@ -24,33 +32,61 @@ def term_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 @dataclass(frozen=True)
 class Frequencies:
-    """How many of a corpus's ``documents`` hold each of its ``terms``. Any other term counts as held by ``floor``."""
+    """How many of a corpus's ``documents`` hold each of the listed ``terms``."""
 
     documents: int
     terms: np.ndarray
     holders: np.ndarray
-    floor: int
 
-    def weights(self, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For the output of :func:`term_counts`: (1 + ln tf) (1 + ln((1 + N) / (1 + df))), scaled to unit length."""
+    def weights(self, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """For the output of :func:`term_counts`: (1 + ln tf) (1 + ln((1 + N) / (1 + df))), scaled to unit length.
+
+        Also gives each text's :data:`UNLISTED` terms, for which df was taken to be 1.
+        """
         distinct, of_term = arrays.factorize(terms)
-        holders = np.full(len(distinct), self.floor)
-        found, places = arrays.find(self.terms, distinct)
-        holders[found] = self.holders[places]
+        holders = np.ones(len(distinct))
+        is_listed, places = arrays.find(self.terms, distinct)
+        holders[is_listed] = self.holders[places]
         weights = (1 + np.log(counts)) * (1 + np.log((1 + self.documents) / (1 + holders)))[of_term]
-        return weights / np.repeat(np.sqrt(arrays.sums(weights**2, offsets)), np.diff(offsets))
+        weights /= np.repeat(np.sqrt(arrays.sums(weights**2, offsets)), np.diff(offsets))
+        guessed = np.flatnonzero(~is_listed[of_term])
+        unlisted = pa.record_batch({"term": terms[guessed], "share": weights[guessed] ** 2}).to_struct_array()
+        return weights, arrays.to_lists(unlisted, np.searchsorted(guessed, offsets))
 
 
-def count_frequencies(documents: DataFrame, max_terms: int) -> Frequencies:
-    """Count over all documents. To bound the table, the rarest terms beyond ``max_terms`` share one frequency."""
+def count_frequencies(
+    documents: DataFrame, max_listed: int, wanted: np.ndarray
+) -> tuple[Frequencies, DataFrame | None]:
+    """Count over all documents, and list the ``wanted`` terms and at most ``max_listed`` of the commonest.
+
+    The *rare* terms that did not fit, if any, stay in a table for :func:`with_scale`. Terms that only one document
+    holds, which is most of them, need to be in neither.
+    """
 
     def count(batch: pa.RecordBatch) -> list:
         return pc.value_counts(term_counts(batch["text"].to_pylist())[0]).flatten()
 
-    with Scratch(documents.sparkSession) as scratch:
-        table = scratch.keep(count_batches(documents.select(corpus.text_of()), count, "term bigint, holders bigint"))
-        histogram = table.groupBy("holders").count().toArrow().sort_by([("holders", "descending")])
-        beyond = histogram["holders"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > max_terms]
-        floor = int(beyond.max(initial=0))
-        listed = table.where(F.col("holders") > floor).toArrow().sort_by("term")
-    return Frequencies(documents.count(), listed["term"].to_numpy(), listed["holders"].to_numpy(), floor)
+    spark, total = documents.sparkSession, documents.count()
+    counted = count_batches(documents.select(corpus.text_of()), count, "term bigint, holders bigint")
+    table = Scratch(spark).keep(counted.where("holders > 1"))
+    histogram = table.groupBy("holders").count().toArrow().sort_by([("holders", "descending")])
+    beyond = histogram["holders"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > max_listed]
+    is_rare = F.col("holders") <= int(beyond.max(initial=0))
+    named = F.broadcast(spark.createDataFrame(pa.table({"term": wanted})))
+    listed = table.where(~is_rare).union(table.where(is_rare).join(named, "term")).toArrow().sort_by("term")
+    frequencies = Frequencies(total, listed["term"].to_numpy(), listed["holders"].to_numpy())
+    real, assumed = (1 + F.log((1 + total) / (1 + holders)) for holders in (F.col("holders"), F.lit(1)))
+    rare = table.where(is_rare).select("term", (1 - (real / assumed) ** 2).alias("excess"))
+    return frequencies, rare if len(beyond) else None
+
+
+def with_scale(vectors: DataFrame, rare: DataFrame | None) -> DataFrame:
+    """Replace each row's :data:`UNLISTED` terms by the ``scale`` that makes the weights of its listed terms exact."""
+    if rare is None:
+        return vectors.drop("unlisted").withColumn("scale", F.lit(1.0))
+    stored = Scratch(vectors.sparkSession).keep(vectors.withColumn("row", F.monotonically_increasing_id()))
+    misjudged = lookup_join(stored.select("row", F.inline("unlisted")), rare, "term", "inner")
+    # A sum of decimals does not depend on the order of the rows.
+    excess = F.sum((F.col("share") * F.col("excess")).cast("decimal(18, 17)")).cast("double")
+    scales = misjudged.groupBy("row").agg(((1 - excess) ** -0.5).alias("scale"))
+    return stored.join(scales, "row", "left").drop("row", "unlisted").fillna({"scale": 1.0})

@@ -37,8 +37,9 @@ class Settings:
     of at least ``min_evidence`` (p = 0.001). Significance alone would not do: given enough examples, every common
     word passes the test as soon as toxic texts are a little longer.
 
-    The rest bound the model, which every task holds: a sample of ``max_examples`` labelled rows, the ``max_terms``
-    most telling terms, and the document frequencies of ``max_vocabulary`` terms.
+    The model is fitted on a sample of ``max_examples`` labelled rows, and on their ``max_terms`` most telling terms.
+    Every task holds it, and the document frequencies of ``max_listed`` terms. That bound only divides the work: the
+    other frequencies are joined.
     """
 
     neighbours: int = 15
@@ -46,12 +47,12 @@ class Settings:
     min_evidence: float = 10.83
     max_examples: int = 30_000
     max_terms: int = 4096
-    max_vocabulary: int = 500_000
+    max_listed: int = 500_000
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The examples' ids, labels and index over the telling ``terms``, and the ``curve`` from votes to scores."""
+class Jury:
+    """What tasks hold: the examples' ids, labels and index over the telling ``terms``, and the ``curve`` of votes."""
 
     frequencies: tfidf.Frequencies
     terms: np.ndarray
@@ -62,14 +63,22 @@ class ToxicityModel:
     curve: np.ndarray
 
     def judge(self, texts: list[str]) -> list:
-        """The columns of :func:`score`, after the id."""
-        vectors = _vectors(self.frequencies, self.terms, *tfidf.term_counts(texts))
+        """For each text: what its votes add to the log odds, the voters, and its unlisted terms."""
+        vectors, unlisted = _vectors(self.frequencies, self.terms, *tfidf.term_counts(texts))
         nearest, similarities = self.index.search(vectors, self.neighbours)
         real = similarities > 0
         voters = nearest[real]
         fields = {"example_id": self.ids[voters], "toxic": self.toxic[voters], "similarity": similarities[real]}
         evidence = arrays.to_lists(pa.record_batch(fields).to_struct_array(), arrays.offsets_of(real.sum(axis=1)))
-        return [_logistic((_votes(self.toxic, nearest, similarities) * self.curve).sum(axis=1)), evidence]
+        return [(_votes(self.toxic, nearest, similarities) * self.curve)[:, 1:].sum(axis=1), evidence, unlisted]
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The ``jury`` of labelled examples, and the stored table of the ``rare_terms`` that it does not list, if any."""
+
+    jury: Jury
+    rare_terms: DataFrame | None
 
 
 def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> ToxicityModel:
@@ -77,24 +86,27 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
 
     Labels that are null or have no document are ignored. Copies and near copies with one label are one example.
     """
-    spark, frequencies = documents.sparkSession, tfidf.count_frequencies(documents, settings.max_vocabulary)
+    spark = documents.sparkSession
     with Scratch(spark) as scratch:
         examples = scratch.keep(_examples(documents, labels, settings.max_examples))
         terms, is_telling = _telling_terms(examples, settings)
+        frequencies, rare_terms = tfidf.count_frequencies(documents, settings.max_listed, terms)
         shared = spark.sparkContext.broadcast(frequencies)
 
         def weigh(batch: pa.RecordBatch) -> list:
             counts, offsets = arrays.from_lists(batch["counts"])
-            vectors = _vectors(shared.value, terms, batch["terms"].flatten().to_numpy(), counts, offsets)
+            vectors, unlisted = _vectors(shared.value, terms, batch["terms"].flatten().to_numpy(), counts, offsets)
             offsets = np.searchsorted(vectors.rows, np.arange(len(batch) + 1))
-            return [*batch.columns[:3], *(arrays.to_lists(own, offsets) for own in (vectors.terms, vectors.weights))]
+            entries = [arrays.to_lists(own, offsets) for own in (vectors.terms, vectors.weights)]
+            return [*batch.columns[:3], *entries, unlisted]
 
-        table = map_batches(examples, weigh, f"{_EXAMPLE}, weights array<double>").toArrow().sort_by("doc_id")
+        weighed = map_batches(examples, weigh, f"{_EXAMPLE}, weights array<double>, {tfidf.UNLISTED}")
+        table = tfidf.with_scale(weighed, rare_terms).toArrow().sort_by("doc_id")
 
-    ids, toxic, folds = (table[name].to_numpy() for name in ("doc_id", "toxic", "fold"))
+    ids, toxic, folds, scales = (table[name].to_numpy() for name in ("doc_id", "toxic", "fold", "scale"))
     numbers, offsets = arrays.from_lists(table["terms"].combine_chunks())
     weights, _ = arrays.from_lists(table["weights"].combine_chunks())
-    vectors = Vectors(len(ids), arrays.owners(offsets), numbers, weights)
+    vectors = Vectors(len(ids), arrays.owners(offsets), numbers, weights * scales.repeat(np.diff(offsets)))
     votes = np.zeros((len(ids), 3))
     for fold in range(_FOLDS):
         is_tested, is_usable = folds[vectors.rows] == fold, is_telling[vectors.terms, fold]
@@ -102,23 +114,30 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
         found = others.search(vectors.only(is_usable & is_tested), settings.neighbours)
         votes[folds == fold] = _votes(toxic, *found)[folds == fold]
     index = BlockMaxIndex(vectors.only(is_telling[vectors.terms, _FOLDS]), len(terms))
-    return ToxicityModel(frequencies, terms, ids, toxic, index, settings.neighbours, _fit_curve(votes, toxic))
+    jury = Jury(frequencies, terms, ids, toxic, index, settings.neighbours, _fit_curve(votes, toxic))
+    return ToxicityModel(jury, rare_terms)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id``, its ``score`` from 0 to 1, and its nearest examples as ``evidence``. Nothing is shuffled.
+    """Each row's ``doc_id``, its ``score`` from 0 to 1, and its nearest examples as ``evidence``. No text is shuffled.
 
     Only the text counts, all of it. Equally near examples are taken by their ids. A text without telling terms, such
     as a null or empty one, has no evidence and scores what such examples did. Without toxic examples, every score
     is 0. Null ids and repeated rows are scored like any other row.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(model.jury)
 
     def judge(batch: pa.RecordBatch) -> list:
         return [batch["doc_id"], *shared.value.judge(batch["text"].to_pylist())]
 
     texts = documents.select(corpus.doc_id(), corpus.text_of())
-    return map_batches(texts, judge, f"doc_id bigint, score double, evidence {_EVIDENCE}")
+    judged = map_batches(texts, judge, f"doc_id bigint, lean double, evidence {_EVIDENCE}, {tfidf.UNLISTED}")
+    # A vector's length scales all its similarities alike, so it cannot change who votes, and matters only if any do.
+    judged = judged.withColumn("unlisted", F.when(F.size("evidence") > 0, F.col("unlisted")))
+    log_odds = float(model.jury.curve[0]) + F.col("lean") * F.sqrt("scale")
+    evidence = F.transform("evidence", lambda vote: vote.withField("similarity", vote["similarity"] * F.col("scale")))
+    scaled = tfidf.with_scale(judged, model.rare_terms)
+    return scaled.select("doc_id", (0.5 + 0.5 * F.tanh(log_odds / 2)).alias("score"), evidence.alias("evidence"))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -186,11 +205,11 @@ def _g_statistic(in_toxic: Column, in_clean: Column, toxic: int, clean: int) ->
 
 def _vectors(
     frequencies: tfidf.Frequencies, telling: np.ndarray, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray
-) -> Vectors:
-    """The entries of some texts' unit vectors that belong to telling terms, which are numbered by their place."""
+) -> tuple[Vectors, pa.ListArray]:
+    """The telling terms of some texts' unit vectors, numbered by their place, and the texts' unlisted terms."""
     found, numbers = arrays.find(telling, terms)
-    weights = frequencies.weights(terms, counts, offsets)
-    return Vectors(len(offsets) - 1, arrays.owners(offsets)[found], numbers, weights[found])
+    weights, unlisted = frequencies.weights(terms, counts, offsets)
+    return Vectors(len(offsets) - 1, arrays.owners(offsets)[found], numbers, weights[found]), unlisted
 
 
 def _votes(toxic: np.ndarray, nearest: np.ndarray, similarities: np.ndarray) -> np.ndarray:

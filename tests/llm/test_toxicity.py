@@ -42,14 +42,17 @@ def unit_vector(text, texts):
     return {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
 
 
-def test_unseen_texts_are_scored_by_their_nearest_examples(spark):
+@pytest.mark.parametrize("max_listed", [500_000, 20])
+def test_unseen_texts_are_scored_by_their_nearest_examples(spark, max_listed):
     draw = random.Random(11)
     texts = [" ".join(prose(draw, 40) + draw.choices(INSULTS, k=3 * (n % 5 == 0))) for n in range(400)]
     texts += [*BLANK_TEXTS, "ba ke " * 200_000 + "ZORK GRUE SNARK"]
     rows = [*enumerate(texts), (None, texts[395]), (395, texts[395])]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 1), (301, None), (None, 1), (9999, 1), (400, 0)]
     documents = corpus(spark, rows)
-    model = toxicity.train(documents, corpus(spark, labels, LABELS), toxicity.Settings(min_evidence=25))
+    settings = toxicity.Settings(min_evidence=25, max_listed=max_listed)
+    model = toxicity.train(documents, corpus(spark, labels, LABELS), settings)
+    assert (model.rare_terms is None) == (max_listed > 20)
     scored = toxicity.score(documents, model).collect()
     found = {row.doc_id: row for row in scored}
     assert len(scored) == len(rows) and found[None][1:] == found[395][1:]
@@ -64,9 +67,10 @@ def test_unseen_texts_are_scored_by_their_nearest_examples(spark):
     assert [tuple(vote) for vote in found[395].evidence] == [(n, True, pytest.approx(cosines[n])) for n in nearest]
 
 
-def test_rare_terms_share_one_frequency_beyond_the_bound(spark):
-    frequencies = tfidf.count_frequencies(corpus(spark, enumerate(["a b c d", "a b c", "a a", None])), max_terms=2)
-    assert (frequencies.documents, frequencies.holders.tolist(), frequencies.floor) == (4, [3], 2)
+def test_terms_beyond_the_bound_stay_in_a_table_unless_they_are_wanted(spark):
+    documents, (wanted, *_) = corpus(spark, enumerate(["a b c d", "a b c", "a a", None])), tfidf.term_counts(["c"])
+    frequencies, rare = tfidf.count_frequencies(documents, 2, wanted)
+    assert (frequencies.documents, sorted(frequencies.holders), rare.count()) == (4, [2, 3], 2)
 
 
 def test_without_examples_every_score_is_zero(spark):

@@ -26,8 +26,8 @@ def doc_id() -> Column:
 
 
 def row_key() -> Column:
-    """The id, or a hash of the text for a row without one. It suits findings that depend on the text alone."""
-    return F.coalesce(doc_id(), F.xxhash64("text")).alias("key")
+    """The id and a hash of the text, so that a row with no id, or with another's, gets only its own findings."""
+    return F.concat_ws(":", doc_id(), F.xxhash64("text")).alias("key")
 
 
 def held_out(folds: int = 5) -> Column:

@@ -74,7 +74,7 @@ def flag_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
     Case and punctuation are ignored. Spans count code points and end exclusively.
 
     Null and empty texts, in either table, overlap with nothing. Items without id count but are not named. Rows
-    without id and repeated rows are judged like any other. With an empty benchmark, every document is clean.
+    with a null or repeated id are judged like any other. With an empty benchmark, every document is clean.
     """
     findings = _findings(documents, benchmark, overlap)
     found = corpus.attach(documents.select("doc_id", "text"), findings, corpus.row_key())
@@ -113,7 +113,7 @@ def _findings(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> D
     def merge(batch: pa.RecordBatch) -> list:
         return [batch["key"], batch["item_ids"], [corpus.merged_spans(own) for own in batch["spans"].to_pylist()]]
 
-    return scratch.keep(map_batches(gathered, merge, f"key bigint, item_ids array<bigint>, spans {_SPANS}"))
+    return scratch.keep(map_batches(gathered, merge, f"key string, item_ids array<bigint>, spans {_SPANS}"))
 
 
 def _benchmark_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
@@ -188,4 +188,4 @@ def _hits(documents: DataFrame, overlap: Overlap, widths: list[int], seed_filter
         return [pa.concat_arrays(column) for column in zip(*parts)]
 
     texts = documents.select(corpus.row_key(), corpus.text_of())
-    return map_batches(texts, probe, "key bigint, start int, end int, words array<bigint>, seeds array<bigint>")
+    return map_batches(texts, probe, "key string, start int, end int, words array<bigint>, seeds array<bigint>")

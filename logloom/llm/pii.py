@@ -48,7 +48,7 @@ def find_personal_data(
     by start, and learning never removes one. ``seeds`` may name further known identifiers as ``entity`` and ``kind``,
     such as a few customer numbers, to learn more of. Between equally likely kinds, the name that sorts last wins.
 
-    A null or empty text has no spans. Rows without id and repeated rows are searched like any other; repeats add no
+    A null or empty text has no spans. Rows with a null or repeated id are searched like any other; repeats add no
     evidence, since the graph has each link once. An empty corpus gives no rows.
     """
     found = corpus.attach(documents.select("doc_id", "text"), _findings(documents, seeds, settings), corpus.row_key())
@@ -74,7 +74,7 @@ def _findings(documents: DataFrame, seeds: DataFrame | None, settings: Settings)
         return [batch["key"], [identifiers.mentions(text) for text in batch["text"].to_pylist()]]
 
     texts = documents.select(corpus.row_key(), corpus.text_of())
-    searched = map_batches(texts, search, f"key bigint, mentions array<{_MENTION}>")
+    searched = map_batches(texts, search, f"key string, mentions array<{_MENTION}>")
     with Scratch(documents.sparkSession) as private:
         mentions = private.keep(searched.select("key", F.inline("mentions")))
         proven = mentions.select("entity", "kind")

@@ -50,7 +50,7 @@ def test_overlaps_are_exactly_those_of_a_full_comparison(spark):
     for _ in range(80):
         altered = [word if draw.random() < 0.8 else "other" for word in draw.choice(items)[1]]
         texts.append(" ".join(prose(draw, draw.randrange(9)) + altered + prose(draw, draw.randrange(9))))
-    rows = [*enumerate(texts), (None, texts[5]), (None, "clean"), (5, texts[5])]
+    rows = [*enumerate(texts), (None, texts[5]), (None, "clean"), (5, texts[5]), (5, "clean, with a used id")]
     benchmark = corpus(spark, [(key, " ".join(item)) for key, item in items * 2] + [(9, None), (10, "")], ITEMS)
     expected = [(key, *every_window(text, items)) for key, text in rows]
     assert 20 < sum(contaminated for _, contaminated, *_ in expected) < 70

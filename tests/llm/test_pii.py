@@ -83,9 +83,10 @@ def test_contexts_lead_from_seeds_to_unseen_identifiers(spark):
 
 
 def test_redaction_replaces_overlapping_spans_once_and_keeps_the_rest(spark):
-    documents = corpus(spark, [(1, "🙂 kim@192.0.2.1, card 4111 1111 1111 1111."), (2, None), (3, ""), (4, "in 2024")])
+    clean = [(1, "another text under the same id"), (2, None), (3, ""), (4, "in 2024")]
+    documents = corpus(spark, [(1, "🙂 kim@192.0.2.1, card 4111 1111 1111 1111."), *clean])
     redacted = pii.redact(documents)
     assert redacted.columns == documents.columns
-    expected = [(1, "🙂 <EMAIL>, card <CARD>."), (2, None), (3, ""), (4, "in 2024")]
+    expected = [(1, "🙂 <EMAIL>, card <CARD>."), *clean]
     assert_same_rows(redacted.select("doc_id", "text"), expected)
     assert pii.find_personal_data(corpus(spark, [])).collect() == []

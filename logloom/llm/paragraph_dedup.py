@@ -6,7 +6,8 @@ with the lowest id and is cut from all others.
 
 A passage pasted into the middle of a longer paragraph does not make that paragraph similar to any other. So each
 text is also cut into overlapping *windows* that start where its own words say, whatever surrounds them (winnowing,
-Schleimer et al., 2003). Equal windows are clustered and removed just as equal paragraphs are.
+Schleimer et al., 2003). Equal windows are clustered and removed just as equal paragraphs are. Last, each cut is
+widened for as long as the text agrees with the document that keeps the passage.
 """
 
 from __future__ import annotations
@@ -20,12 +21,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm import arrays, components, corpus, minhash, tiles, words
+from logloom.llm import arrays, components, corpus, margins, minhash, tiles, words
 from logloom.llm.batches import map_batches
 from logloom.storage import Scratch
 
 _UNITS = "doc_id bigint, start int, end int, item bigint, size bigint, keys array<bigint>"
 _SPANS = "array<struct<start: int, end: int>>"
+_MERGED = (
+    f"doc_id bigint, repeated_chars bigint, removed_spans {_SPANS}, "
+    "ends array<struct<component: bigint, forward: boolean, place: int>>, "
+    "originals array<struct<component: bigint, start: int, end: int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -52,27 +58,29 @@ class Settings:
 def remove_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Each row's ``doc_id`` and its ``text`` without the passages that a document with a lower id holds too.
 
-    ``repeated_chars`` counts the code points that it shares with any other document, ``removed_chars`` those that
-    were cut, and ``removed_spans`` says where they lay. A passage inside a paragraph is cut in whole windows, so a
-    few words may stay at either end. Words lie between ASCII white space, with A to Z lower-cased.
+    ``removed_chars`` counts the code points that were cut, and ``removed_spans`` says where they lay. A passage is
+    cut from its first word to its last. ``repeated_chars`` is how many the row shares at least with other documents,
+    later ones too. Words lie between ASCII white space, with A to Z lower-cased.
 
     Null, empty and short texts come back as they are, and so does what repeats only within one document. A row
     without id takes no part. A repeated row is one document, returned once per row. An empty corpus gives no rows.
     """
     found = corpus.attach(documents.select("doc_id", "text"), find_repeats(documents, settings), corpus.doc_id())
-    spans = F.coalesce("removed_spans", F.array().cast(_SPANS))
+    cuts = F.coalesce("removed_spans", F.array().cast(_SPANS))
+    found = found.withColumn("spans", margins.widened("document.text", cuts, F.col("margins"), settings.shingle_words))
+    spans = F.col("spans")
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return found.select(
         F.col("key").alias("doc_id"),
         corpus.replace_spans("document.text", spans).alias("text"),
-        F.coalesce("repeated_chars", F.lit(0)).alias("repeated_chars"),
+        F.greatest("repeated_chars", removed).alias("repeated_chars"),
         removed.alias("removed_chars"),
         spans.alias("removed_spans"),
     )
 
 
 def find_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """For each document that shares a passage: its id as ``key``, ``repeated_chars`` and ``removed_spans``."""
+    """For each document that shares a passage: ``key``, ``repeated_chars``, ``removed_spans`` and their ``margins``."""
     scratch, banding = Scratch(documents.sparkSession), minhash.tune(settings.threshold, settings.recall)
     texts = documents.select(corpus.doc_id(), corpus.text_of()).dropna(subset="doc_id")
     units = scratch.keep(map_batches(texts, lambda batch: _cut_units(batch, settings, banding), _UNITS))
@@ -85,10 +93,14 @@ def find_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataF
     clustered = components.with_component(units, corpus.small_side(clusters), "item")
     holders = clustered.groupBy("component").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
     repeated = clustered.join(corpus.small_side(holders.where("keeper < last").drop("last"), store=True), "component")
-    place = F.struct("start", "end", (F.col("doc_id") > F.col("keeper")).alias("removed"))
+    place = F.struct("component", "start", "end", (F.col("doc_id") > F.col("keeper")).alias("removed"))
     places = repeated.groupBy("doc_id").agg(F.collect_set(place).alias("places"))
-    layout = f"key bigint, repeated_chars bigint, removed_spans {_SPANS}"
-    repeats = scratch.keep(map_batches(places, _merge_places, layout))
+    merged = scratch.keep(map_batches(places, _merge_places, _MERGED))
+    scratch.retain(merged)
+
+    ends, originals = (merged.select("doc_id", F.inline(name)) for name in ("ends", "originals"))
+    repeats = merged.join(margins.look_up(ends, originals, texts, settings.min_words), "doc_id", "left")
+    repeats = scratch.keep(repeats.drop("ends", "originals").withColumnRenamed("doc_id", "key"))
     scratch.retain(repeats)
     return repeats
 
@@ -157,10 +169,15 @@ def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, width: int) -> DataFr
 
 
 def _merge_places(batch: pa.RecordBatch) -> list:
-    repeated_chars, removed_spans = [], []
+    repeated_chars, removed_spans, ends, originals = [], [], [], []
     for places in batch["places"].to_pylist():
         repeated = corpus.merged_spans((place["start"], place["end"]) for place in places)
         repeated_chars.append(sum(end - start for start, end in repeated))
-        removed = [(place["start"], place["end"]) for place in places if place["removed"]]
-        removed_spans.append(corpus.merged_spans(removed))
-    return [batch["doc_id"], repeated_chars, removed_spans]
+        removed = sorted((place["component"], place["start"], place["end"]) for place in places if place["removed"])
+        spans = corpus.merged_spans(place[1:] for place in removed)
+        opening = {start: (component, False, start) for component, start, _ in removed}
+        closing = {end: (component, True, end) for component, _, end in removed}
+        removed_spans.append(spans)
+        ends.append([edge for start, end in spans for edge in (opening[start], closing[end])])
+        originals.append([place for place in places if not place["removed"]])
+    return [batch["doc_id"], repeated_chars, removed_spans, ends, originals]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
-from logloom.llm import minhash, paragraph_dedup
+from logloom.llm import margins, minhash, paragraph_dedup
 from tests.llm.support import BLANK_TEXTS, corpus, edited, prose, shingle_set
 
 
@@ -47,9 +48,29 @@ def test_repeats_go_and_everything_else_stays(spark):
     for text, passage, row in zip(pasted, passages, results):
         ((start, end),) = row.removed_spans
         assert row.text == text[:start] + text[end:] and row.removed_chars == end - start
-        assert len(text[start:end].split()) >= 26 and " ".join(text[start:end].split()[1:-1]) in passage
+        assert passage in text[start:end] and " ".join(text[start:end].split()[1:-1]) in passage
     assert next(results).text.strip() == "" and by_id[None].text == firsts[0]
 
 
+@pytest.mark.parametrize(
+    ("original", "copy", "agreeing"),
+    [
+        (" a b c", "  A\tb other", "  A\tb"),
+        (" é b", " É b", ""),
+        (" ab", " a", ""),
+        ("", " a", ""),
+        (" a\nthe cat", " a\nthe dog", " a"),
+        ("\nshort line\r\nx", "\nshort line\r\ny", "\nshort line"),
+        ("\na b c d", "\na b c other", "\na b c"),
+    ],
+)
+def test_a_margin_is_followed_alike_in_both_directions(original, copy, agreeing):
+    after = margins.Reader(f"end{original}").margin(3, True, 26)
+    assert margins.Reader(f"🙂{copy}").agreement(1, True, after, 3) == (1, 1 + len(agreeing))
+    before = margins.Reader(f"{original[::-1]}start").margin(len(original), False, 26)
+    start, end = margins.Reader(f"{copy[::-1]}🙂").agreement(len(copy), False, before, 3)
+    assert (end - start, end) == (len(agreeing), len(copy))
+
+
 def test_an_empty_corpus_has_no_repeats(spark):
     assert paragraph_dedup.remove_repeats(corpus(spark, [])).collect() == []

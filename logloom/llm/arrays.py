@@ -61,6 +61,15 @@ def tally(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return values[firsts[:-1]], np.diff(firsts), np.searchsorted(firsts, offsets)
 
 
+def run_edges(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of a row's 32-bit spans that overlap or touch, in order: which span opens and which closes it."""
+    starts, ends = (rows << 32) + starts, (rows << 32) + ends
+    by_start, by_end = np.argsort(starts, kind="stable"), np.argsort(ends, kind="stable")
+    is_gap = np.ones(len(rows) + 1, bool)
+    is_gap[1:-1] = starts[by_start[1:]] > ends[by_end[:-1]]
+    return by_start[is_gap[:-1]], by_end[is_gap[1:]]
+
+
 def find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the wanted values a sorted array holds, as a mask, and at which places it holds them."""
     places = np.searchsorted(table, wanted)

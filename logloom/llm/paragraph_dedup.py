@@ -169,15 +169,27 @@ def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, width: int) -> DataFr
 
 
 def _merge_places(batch: pa.RecordBatch) -> list:
-    repeated_chars, removed_spans, ends, originals = [], [], [], []
-    for places in batch["places"].to_pylist():
-        repeated = corpus.merged_spans((place["start"], place["end"]) for place in places)
-        repeated_chars.append(sum(end - start for start, end in repeated))
-        removed = sorted((place["component"], place["start"], place["end"]) for place in places if place["removed"])
-        spans = corpus.merged_spans(place[1:] for place in removed)
-        opening = {start: (component, False, start) for component, start, _ in removed}
-        closing = {end: (component, True, end) for component, _, end in removed}
-        removed_spans.append(spans)
-        ends.append([edge for start, end in spans for edge in (opening[start], closing[end])])
-        originals.append([place for place in places if not place["removed"]])
-    return [batch["doc_id"], repeated_chars, removed_spans, ends, originals]
+    """Join the places of each document that overlap or touch, and note which repeat opens and closes each cut."""
+    component, start, end, removed = (np.asarray(field) for field in batch["places"].flatten().flatten())
+    rows = batch["places"].value_parent_indices().to_numpy()
+
+    def runs(places: np.ndarray) -> list[np.ndarray]:
+        places = places[np.argsort(component[places])]
+        return [places[edge] for edge in arrays.run_edges(rows[places], start[places], end[places])]
+
+    def offsets(places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(rows[places], np.arange(len(batch) + 1))
+
+    def lists(places: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+        return arrays.to_lists(pa.record_batch(fields).to_struct_array(), offsets(places))
+
+    first, last = runs(np.arange(len(rows)))
+    (opening, closing), kept = runs(np.flatnonzero(removed)), np.flatnonzero(~removed)
+    edges, forward = np.column_stack([opening, closing]).ravel(), np.tile([False, True], len(opening))
+    return [
+        batch["doc_id"],
+        arrays.sums(end[last] - start[first], offsets(first)),
+        lists(opening, start=start[opening], end=end[closing]),
+        lists(edges, component=component[edges], forward=forward, place=np.where(forward, end[edges], start[edges])),
+        lists(kept, component=component[kept], start=start[kept], end=end[kept]),
+    ]

@@ -1,0 +1,93 @@
+"""Exact top-k dot products of unit vectors over all their terms.
+
+Whole texts share common words with nearly every example, so the maxima of blocks rule out next to nothing. Instead,
+every example is scored in single precision: common terms by a matrix product, the others from their postings. Those
+that rounding could place in the top are then scored again exactly. Weights must not be negative.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+import numpy as np
+
+from logloom.llm import arrays
+from logloom.llm.block_max import Vectors
+
+_QUERIES_AT_ONCE = 256
+
+# A term that more than this share of the examples holds is cheaper as a row of the matrix. No result depends on it.
+_COMMON_SHARE = 0.06
+
+
+class _Screen:
+    """Examples by term and in single precision: a ``matrix`` of the ``common`` terms, and postings of the others."""
+
+    def __init__(self, starts: np.ndarray, terms: np.ndarray, weights: np.ndarray, width: int) -> None:
+        count, holders, rough = len(starts) - 1, np.bincount(terms, minlength=width), weights.astype(np.float32)
+        rows = np.arange(count, dtype=np.min_scalar_type(count)).repeat(np.diff(starts))
+        is_common = holders > _COMMON_SHARE * count
+        self.common, entries = np.flatnonzero(is_common), is_common[terms]
+        self.matrix = np.zeros((len(self.common), count), np.float32)
+        self.matrix[np.searchsorted(self.common, terms[entries]), rows[entries]] = rough[entries]
+        by_term = np.argsort(terms[~entries])
+        self._offsets = arrays.offsets_of(holders * ~is_common)
+        self._holders, self._weights = rows[~entries][by_term], rough[~entries][by_term]
+
+    def candidates(self, rough: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        """Add the postings to a query's scores over common terms, and name every example that may be in its top."""
+        sizes, (holders, products) = _gathered(self._offsets, terms, self._holders, self._weights)
+        products *= weights.astype(np.float32).repeat(sizes)
+        np.add.at(rough, holders.astype(np.intp), products)
+        place = max(len(rough) - k, 0)
+        lowest = np.partition(rough, place)[place] * (1 - 2 * (len(terms) + 3) * np.finfo(np.float32).eps)
+        return np.flatnonzero(rough > max(lowest, 0))
+
+
+class FullIndex:
+    """Examples with terms numbered below ``terms``. They travel as vectors, and the first search inverts them."""
+
+    def __init__(self, examples: Vectors, terms: int) -> None:
+        self._starts, self._width = np.searchsorted(examples.rows, np.arange(examples.count + 1)), terms
+        self._terms, self._weights = examples.terms.astype(np.int32, copy=False), examples.weights
+
+    @cached_property
+    def _screen(self) -> _Screen:
+        return _Screen(self._starts, self._terms, self._weights, self._width)
+
+    def examples(self, numbers: np.ndarray) -> Vectors:
+        """The vectors of some examples."""
+        sizes = self._starts[numbers + 1] - self._starts[numbers]
+        entries, rows = arrays.ranges(self._starts[numbers], sizes), np.arange(len(numbers)).repeat(sizes)
+        return Vectors(len(numbers), rows, self._terms.take(entries), self._weights.take(entries))
+
+    def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, the ``k`` examples with the highest scores and those scores, ties to the earlier example.
+
+        Where fewer examples share a term with the query, the remaining scores are 0.
+        """
+        nearest, scores = np.zeros((queries.count, k), np.int64), np.zeros((queries.count, k))
+        offsets = np.searchsorted(queries.rows, np.arange(queries.count + 1))
+        asking, by_term = np.flatnonzero(np.diff(offsets)), np.zeros(self._width)
+        is_common, columns = arrays.find(self._screen.common, queries.terms)
+        common = np.zeros((queries.count, len(self._screen.common)), np.float32)
+        common[queries.rows[is_common], columns] = queries.weights[is_common]
+        for first in range(0, len(asking), _QUERIES_AT_ONCE):
+            rows = asking[first : first + _QUERIES_AT_ONCE]
+            for row, rough in zip(rows, common[rows] @ self._screen.matrix):
+                terms, weights = (own[offsets[row] : offsets[row + 1]] for own in (queries.terms, queries.weights))
+                candidates = self._screen.candidates(rough, terms, weights, k)
+                sizes, (held, products) = _gathered(self._starts, candidates, self._terms, self._weights)
+                by_term[terms] = weights
+                exact = arrays.sums(products * by_term.take(held), arrays.offsets_of(sizes))
+                by_term[terms] = 0
+                best = np.argsort(-exact, kind="stable")[:k]
+                nearest[row, : len(best)], scores[row, : len(best)] = candidates[best], exact[best]
+        return nearest, scores
+
+
+def _gathered(offsets: np.ndarray, lists: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sizes of some ragged lists, and their values from each column."""
+    starts, ends = offsets[lists], offsets[lists + 1]
+    parts = [slice(0), *map(slice, starts[starts < ends].tolist(), ends[starts < ends].tolist())]
+    return ends - starts, [np.concatenate([column[part] for part in parts]) for column in columns]

@@ -1,10 +1,13 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 Texts are TF-IDF vectors of unit length. Left to themselves, neighbours would be chosen by topic, since insults are
-few among a text's words. So only *telling* terms may match: those that toxic examples hold clearly more often.
+few among a text's words. So *telling* terms match first: those that toxic examples hold clearly more often.
 The cosine over those terms is exact, and so are the nearest examples that a block-max index finds for it. Each
 neighbour votes for its label with its similarity, and a logistic curve turns the two sums into a probability. The
 curve is fitted by cross-validation, in which each fold also has its telling terms chosen without it.
+
+An insult that few examples hold cannot prove itself telling. So a text without telling terms is compared with every
+example by the cosine over all terms. Those votes have their own curve, fitted by leaving out one example at a time.
 """
 
 from __future__ import annotations
@@ -13,19 +16,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm import arrays, corpus, tfidf, words
 from logloom.llm.batches import count_batches, map_batches
 from logloom.llm.block_max import BlockMaxIndex, Vectors
+from logloom.llm.full_search import FullIndex
 from logloom.storage import Scratch
 
 _FOLDS = 5
 _FAMILY_SHINGLE_WORDS = 5
 _RIDGE = 1e-3
 _NEWTON_STEPS = 50
-_EXAMPLE = "doc_id bigint, toxic boolean, fold int, terms array<bigint>"
+_EXAMPLE = "doc_id bigint, toxic boolean, fold int, terms array<int>"
 _EVIDENCE = "array<struct<example_id: bigint, toxic: boolean, similarity: double>>"
 
 
@@ -37,40 +41,51 @@ class Settings:
     of at least ``min_evidence`` (p = 0.001). Significance alone would not do: given enough examples, every common
     word passes the test as soon as toxic texts are a little longer.
 
-    The model is fitted on a sample of ``max_examples`` labelled rows, and on their ``max_terms`` most telling terms.
-    Every task holds it, and the document frequencies of ``max_listed`` terms. That bound only divides the work: the
-    other frequencies are joined.
+    The model is fitted on a sample of ``max_examples`` labelled rows, with all their terms. Every task holds it, and
+    the document frequencies of ``max_listed`` further terms. That bound only divides the work: the other frequencies
+    are joined.
     """
 
     neighbours: int = 15
     min_lift: float = 2.0
     min_evidence: float = 10.83
     max_examples: int = 30_000
-    max_terms: int = 4096
     max_listed: int = 500_000
 
 
 @dataclass(frozen=True)
 class Jury:
-    """What tasks hold: the examples' ids, labels and index over the telling ``terms``, and the ``curve`` of votes."""
+    """What tasks hold: the examples' ``terms``, ids and labels, and an index and a curve of votes for each search.
+
+    An example is ``subtle`` if it is toxic without a telling term.
+    """
 
     frequencies: tfidf.Frequencies
     terms: np.ndarray
+    is_telling: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
+    subtle: np.ndarray
     index: BlockMaxIndex
+    full_index: FullIndex
     neighbours: int
     curve: np.ndarray
+    full_curve: np.ndarray
 
     def judge(self, texts: list[str]) -> list:
-        """For each text: what its votes add to the log odds, the voters, and its unlisted terms."""
+        """For each text: base log odds, what votes add, its likeness to a subtle voter, the voters, unlisted terms."""
         vectors, unlisted = _vectors(self.frequencies, self.terms, *tfidf.term_counts(texts))
-        nearest, similarities = self.index.search(vectors, self.neighbours)
+        nearest, similarities = self.index.search(_narrowed(vectors, self.is_telling), self.neighbours)
+        others, cosines = self.full_index.search(vectors.only(similarities[vectors.rows, 0] == 0), self.neighbours)
+        in_full = cosines[:, :1] > 0
+        nearest, similarities = np.where(in_full, others, nearest), np.where(in_full, cosines, similarities)
         real = similarities > 0
         voters = nearest[real]
         fields = {"example_id": self.ids[voters], "toxic": self.toxic[voters], "similarity": similarities[real]}
         evidence = arrays.to_lists(pa.record_batch(fields).to_struct_array(), arrays.offsets_of(real.sum(axis=1)))
-        return [(_votes(self.toxic, nearest, similarities) * self.curve)[:, 1:].sum(axis=1), evidence, unlisted]
+        odds = _votes(self.toxic, nearest, similarities) * np.where(in_full, self.full_curve, self.curve)
+        likeness = (cosines * np.append(self.subtle, False)[others]).max(axis=1)
+        return [odds[:, 0], odds[:, 1:].sum(axis=1), likeness, evidence, unlisted]
 
 
 @dataclass(frozen=True)
@@ -89,7 +104,7 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
     spark = documents.sparkSession
     with Scratch(spark) as scratch:
         examples = scratch.keep(_examples(documents, labels, settings.max_examples))
-        terms, is_telling = _telling_terms(examples, settings)
+        terms, is_telling = _example_terms(examples, settings)
         frequencies, rare_terms = tfidf.count_frequencies(documents, settings.max_listed, terms)
         shared = spark.sparkContext.broadcast(frequencies)
 
@@ -97,7 +112,7 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
             counts, offsets = arrays.from_lists(batch["counts"])
             vectors, unlisted = _vectors(shared.value, terms, batch["terms"].flatten().to_numpy(), counts, offsets)
             offsets = np.searchsorted(vectors.rows, np.arange(len(batch) + 1))
-            entries = [arrays.to_lists(own, offsets) for own in (vectors.terms, vectors.weights)]
+            entries = [arrays.to_lists(own, offsets) for own in (vectors.terms.astype(np.int32), vectors.weights)]
             return [*batch.columns[:3], *entries, unlisted]
 
         weighed = map_batches(examples, weigh, f"{_EXAMPLE}, weights array<double>, {tfidf.UNLISTED}")
@@ -109,21 +124,30 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
     vectors = Vectors(len(ids), arrays.owners(offsets), numbers, weights * scales.repeat(np.diff(offsets)))
     votes = np.zeros((len(ids), 3))
     for fold in range(_FOLDS):
-        is_tested, is_usable = folds[vectors.rows] == fold, is_telling[vectors.terms, fold]
-        others = BlockMaxIndex(vectors.only(is_usable & ~is_tested), len(terms))
-        found = others.search(vectors.only(is_usable & is_tested), settings.neighbours)
+        usable = _narrowed(vectors, is_telling[:, fold])
+        is_tested = folds[usable.rows] == fold
+        others = BlockMaxIndex(usable.only(~is_tested), is_telling[:, fold].sum())
+        found = others.search(usable.only(is_tested), settings.neighbours)
         votes[folds == fold] = _votes(toxic, *found)[folds == fold]
-    index = BlockMaxIndex(vectors.only(is_telling[vectors.terms, _FOLDS]), len(terms))
-    jury = Jury(frequencies, terms, ids, toxic, index, settings.neighbours, _fit_curve(votes, toxic))
+    final = is_telling[:, _FOLDS]
+    telling = _narrowed(vectors, final)
+    indexes = BlockMaxIndex(telling, final.sum()), FullIndex(vectors, len(terms))
+    unheard = np.flatnonzero(~votes[:, 1:].any(axis=1))
+    curves = _fit_curve(votes, toxic), _fit_full_curve(spark, indexes[1], toxic, unheard, settings.neighbours)
+    subtle = toxic & (np.bincount(telling.rows, minlength=len(ids)) == 0)
+    jury = Jury(frequencies, terms, final, ids, toxic, subtle, *indexes, settings.neighbours, *curves)
     return ToxicityModel(jury, rare_terms)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and its nearest examples as ``evidence``. No text is shuffled.
 
-    Only the text counts, all of it. Equally near examples are taken by their ids. A text without telling terms, such
-    as a null or empty one, has no evidence and scores what such examples did. Without toxic examples, every score
-    is 0. Null ids and repeated rows are scored like any other row.
+    Only the text counts, all of it. Equally near examples are taken by their ids. A text that shares no term with
+    any example, such as a null or empty one, has no evidence and scores what examples without votes did. Without
+    toxic examples, every score is 0. Null ids and repeated rows are scored like any other row.
+
+    No curve has seen a copy of an example. So where neither a text nor a toxic voter has a telling term, the score
+    moves towards 1 by their squared cosine, the share of the text's vector that the example accounts for.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.jury)
 
@@ -131,13 +155,15 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         return [batch["doc_id"], *shared.value.judge(batch["text"].to_pylist())]
 
     texts = documents.select(corpus.doc_id(), corpus.text_of())
-    judged = map_batches(texts, judge, f"doc_id bigint, lean double, evidence {_EVIDENCE}, {tfidf.UNLISTED}")
+    layout = f"doc_id bigint, base double, lean double, likeness double, evidence {_EVIDENCE}, {tfidf.UNLISTED}"
+    judged = map_batches(texts, judge, layout)
     # A vector's length scales all its similarities alike, so it cannot change who votes, and matters only if any do.
     judged = judged.withColumn("unlisted", F.when(F.size("evidence") > 0, F.col("unlisted")))
-    log_odds = float(model.jury.curve[0]) + F.col("lean") * F.sqrt("scale")
+    voted = 0.5 + 0.5 * F.tanh((F.col("base") + F.col("lean") * F.sqrt("scale")) / 2)
+    copied = F.least((F.col("likeness") * F.col("scale")) ** 2, F.lit(1.0))
     evidence = F.transform("evidence", lambda vote: vote.withField("similarity", vote["similarity"] * F.col("scale")))
     scaled = tfidf.with_scale(judged, model.rare_terms)
-    return scaled.select("doc_id", (0.5 + 0.5 * F.tanh(log_odds / 2)).alias("score"), evidence.alias("evidence"))
+    return scaled.select("doc_id", (voted + (1 - voted) * copied).alias("score"), evidence.alias("evidence"))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -166,8 +192,8 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return distinct.select("first.doc_id", "toxic", fold, "first.terms", "first.counts")
 
 
-def _telling_terms(examples: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Terms in ascending order, and for each whether it is telling without each fold and, last, with all folds."""
+def _example_terms(examples: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """All terms in ascending order, and for each whether it is telling without each fold and, last, with all folds."""
 
     def count(batch: pa.RecordBatch) -> list:
         terms, offsets = arrays.from_lists(batch["terms"])
@@ -184,11 +210,9 @@ def _telling_terms(examples: DataFrame, settings: Settings) -> tuple[np.ndarray,
         return F.when(leans_toxic, _g_statistic(in_toxic, in_clean, toxic, clean)).otherwise(0.0)
 
     holders = count_batches(examples.drop("counts"), count, "term bigint, fold int, toxic boolean, holders bigint")
-    tested = holders.groupBy("term").agg(F.array(*map(evidence_without, range(_FOLDS + 1))).alias("evidence"))
-    telling = tested.where(F.array_max("evidence") >= settings.min_evidence)
-    chosen = sorted(telling.orderBy(F.col("evidence")[_FOLDS].desc(), "term").limit(settings.max_terms).collect())
-    evidence = np.array([row["evidence"] for row in chosen]).reshape(-1, _FOLDS + 1)
-    return np.array([row["term"] for row in chosen], np.int64), evidence >= settings.min_evidence
+    tests = [(evidence_without(fold) >= settings.min_evidence).alias(f"without_{fold}") for fold in range(_FOLDS + 1)]
+    terms, *verdicts = holders.groupBy("term").agg(*tests).toArrow().sort_by("term").columns
+    return terms.to_numpy(), np.column_stack([verdict.to_numpy() for verdict in verdicts])
 
 
 def _g_statistic(in_toxic: Column, in_clean: Column, toxic: int, clean: int) -> Column:
@@ -204,14 +228,23 @@ def _g_statistic(in_toxic: Column, in_clean: Column, toxic: int, clean: int) ->
 
 
 def _vectors(
-    frequencies: tfidf.Frequencies, telling: np.ndarray, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray
+    frequencies: tfidf.Frequencies, known: np.ndarray, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray
 ) -> tuple[Vectors, pa.ListArray]:
-    """The telling terms of some texts' unit vectors, numbered by their place, and the texts' unlisted terms."""
-    found, numbers = arrays.find(telling, terms)
+    """The known terms of some texts' unit vectors, numbered by their place, and the texts' unlisted terms."""
+    distinct, of_term = arrays.factorize(terms)
+    is_known, places = arrays.find(known, distinct)
+    found = is_known[of_term]
+    numbers = places[(np.cumsum(is_known) - 1)[of_term[found]]]
     weights, unlisted = frequencies.weights(terms, counts, offsets)
     return Vectors(len(offsets) - 1, arrays.owners(offsets)[found], numbers, weights[found]), unlisted
 
 
+def _narrowed(vectors: Vectors, is_kept: np.ndarray) -> Vectors:
+    """The vectors with only the terms of a mask, numbered by their place among those."""
+    kept = vectors.only(is_kept[vectors.terms])
+    return Vectors(kept.count, kept.rows, np.searchsorted(np.flatnonzero(is_kept), kept.terms), kept.weights)
+
+
 def _votes(toxic: np.ndarray, nearest: np.ndarray, similarities: np.ndarray) -> np.ndarray:
     """For each text: a constant, and the roots of the summed similarities of its toxic and its clean neighbours."""
     is_toxic = np.append(toxic, False)[nearest]
@@ -219,6 +252,24 @@ def _votes(toxic: np.ndarray, nearest: np.ndarray, similarities: np.ndarray) ->
     return np.column_stack([np.ones(len(nearest)), *sides])
 
 
+def _fit_full_curve(spark: SparkSession, index: FullIndex, toxic: np.ndarray, tested: np.ndarray, k: int) -> np.ndarray:
+    """The curve for the cosine over all terms, from how the other examples vote on each of the ``tested`` ones."""
+    if not toxic[tested].any():
+        return np.array([-np.log(1 + len(toxic)) if toxic.any() else -np.inf, 0.0, 0.0])
+    shared = spark.sparkContext.broadcast(index)
+
+    def vote(batch: pa.RecordBatch) -> list:
+        own = tested[batch["id"].to_numpy()]
+        nearest, cosines = shared.value.search(shared.value.examples(own), k + 1)
+        is_other = nearest != own[:, None]
+        votes = _votes(toxic, nearest, cosines * (is_other & (is_other.cumsum(axis=1) <= k)))
+        return [batch["id"], arrays.rows_to_lists(votes)]
+
+    table = map_batches(spark.range(len(tested)), vote, "id bigint, votes array<double>").toArrow().sort_by("id")
+    shared.destroy()
+    return _fit_curve(np.array(table["votes"].to_pylist()), toxic[tested])
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 

@@ -48,6 +48,14 @@ def test_held_out_toxicity_is_right_and_never_cited(spark, sample_dir):
     assert not {vote.example_id for row in rows for vote in row.evidence} & set(held_out)
 
 
+def test_toxic_documents_are_found_in_every_language(spark, sample_dir):
+    truth, languages = column_by_id(sample_dir, "labels", "toxic"), column_by_id(sample_dir, "documents", "lang")
+    toxic = [row for row in queries.toxicity_scores(spark, sample_dir).collect() if truth.get(row.doc_id)]
+    assert all(row.evidence for row in toxic)
+    for language in {languages[row.doc_id] for row in toxic}:
+        assert np.mean([row.predicted for row in toxic if languages[row.doc_id] == language]) > 0.5
+
+
 def write_tables(spark, folder, documents, items):
     corpus(spark, documents, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     corpus(spark, enumerate(items), "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")

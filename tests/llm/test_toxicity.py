@@ -11,6 +11,7 @@ import pytest
 
 from logloom.llm import tfidf, toxicity
 from logloom.llm.block_max import BlockMaxIndex, Vectors
+from logloom.llm.full_search import FullIndex
 from tests.llm.support import BLANK_TEXTS, corpus, prose
 from tests.support import assert_same_rows
 
@@ -33,6 +34,16 @@ def test_the_index_finds_the_exact_top_with_ties_to_the_earlier_example():
     assert np.array_equal(nearest[scores > 0], expected[scores > 0])
 
 
+def test_the_full_index_finds_the_exact_top_over_common_and_rare_terms():
+    draw, shares = np.random.default_rng(10), np.geomspace(0.3, 0.002, 60)
+    examples, queries = (draw.integers(1, 4, (n, 60)) * (draw.random((n, 60)) < shares) / 4 for n in (500, 700))
+    nearest, scores = FullIndex(sparse(examples), 60).search(sparse(queries), 5)
+    products = queries @ examples.T
+    expected = np.argsort(-products, axis=1, kind="stable")[:, :5]
+    assert np.array_equal(scores, np.take_along_axis(products, expected, 1))
+    assert np.array_equal(nearest[scores > 0], expected[scores > 0])
+
+
 def unit_vector(text, texts):
     holders = Counter(word for other in texts for word in set((other or "").lower().split()))
     weights = {
@@ -67,6 +78,24 @@ def test_unseen_texts_are_scored_by_their_nearest_examples(spark, max_listed):
     assert [tuple(vote) for vote in found[395].evidence] == [(n, True, pytest.approx(cosines[n])) for n in nearest]
 
 
+@pytest.mark.parametrize("max_listed", [500_000, 20])
+def test_texts_without_telling_terms_are_searched_by_all_their_terms(spark, max_listed):
+    draw = random.Random(13)
+    texts = [" ".join(prose(draw, 40) + INSULTS * (n % 5 == 0) + ["wumpus"] * (n == 1)) for n in range(120)]
+    texts += [texts[1], " ".join(texts[0].split()[:40])]
+    documents = corpus(spark, enumerate(texts))
+    labels = corpus(spark, [(n, int(n % 5 == 0 or n == 1)) for n in range(100)], LABELS)
+    model = toxicity.train(documents, labels, toxicity.Settings(min_evidence=25, max_listed=max_listed))
+    found = {row.doc_id: row for row in toxicity.score(documents, model).collect()}
+    assert found[1].score > 0.5 and found[120].score > 0.5 > found[121].score
+    examples = [unit_vector(text, texts) for text in texts[:100]]
+    for key in (111, 120):
+        query = unit_vector(texts[key], texts)
+        cosines = [sum(weight * own.get(word, 0) for word, weight in query.items()) for own in examples]
+        expected = [(n, pytest.approx(cosines[n])) for n in sorted(range(100), key=lambda n: -cosines[n])[:15]]
+        assert [(vote.example_id, vote.similarity) for vote in found[key].evidence] == expected
+
+
 def test_terms_beyond_the_bound_stay_in_a_table_unless_they_are_wanted(spark):
     documents, (wanted, *_) = corpus(spark, enumerate(["a b c d", "a b c", "a a", None])), tfidf.term_counts(["c"])
     frequencies, rare = tfidf.count_frequencies(documents, 2, wanted)

@@ -32,7 +32,8 @@ class Settings:
     """``order`` is the length of the n-grams, and ``max_grams`` bounds all languages' models together.
 
     The rejection limit is set so that at most the share ``false_rejections`` of unseen texts in the learned languages
-    exceeds it, and to at least ``min_excess_bits`` per character. At most ``calibration_texts`` texts decide that.
+    exceeds it, and to at least ``min_excess_bits`` per character. About ``calibration_texts`` texts decide that,
+    or fewer; each language may give an equal part of them.
     """
 
     order: int = 4
@@ -65,7 +66,8 @@ class LanguageModels:
             return [[UNDETERMINED] * len(texts), [None] * len(texts), np.zeros(len(texts)), blank]
         bits = kneser_ney.cross_entropies(list(self.models.values()), grams, offsets)
         best, lowest = bits.argmin(axis=1), bits.min(axis=1)
-        typical = np.array([self.typical.get(language, np.inf) for language in self.models])
+        pooled = np.median(list(self.typical.values()) or np.inf)
+        typical = np.array([self.typical.get(language, pooled) for language in self.models])
         strain = np.maximum(_excess(lowest, typical[best], lengths), 0) / self.max_excess
         scores = _posteriors(bits, lengths, self.temperature).max(axis=1) * 0.5 ** (strain**2)
         languages = np.where(blank, UNDETERMINED, np.array(list(self.models), object)[best])
@@ -76,12 +78,12 @@ def train(documents: DataFrame, settings: Settings = Settings()) -> LanguageMode
     """Learn from the whole ``text`` of every row whose ``lang`` is not null.
 
     One pass counts the n-grams for two sets of models: the final ones, and trial ones that have not seen a sample
-    of the texts. How the trial models do on that sample calibrates scores and rejection. Copies of a text fall on
-    the same side. A language with too few texts to be calibrated rejects nothing.
+    of each language's texts. How the trial models do on that sample calibrates scores and rejection. Copies of a text
+    in one language fall on the same side. A language with too few texts to be calibrated is held to what is typical
+    of the others. Only if no language can be calibrated is no text with letters rejected.
     """
     labelled = documents.select(F.col("lang").cast("string"), corpus.text_of()).dropna()
-    share = min(_MAX_WITHHELD_SHARE, settings.calibration_texts / max(labelled.count(), 1))
-    labelled = labelled.withColumn("withheld", corpus.is_drawn(F.xxhash64("text"), share))
+    labelled = _with_withheld(labelled, settings.calibration_texts)
 
     def count(batch: pa.RecordBatch) -> list:
         parts = []
@@ -120,6 +122,19 @@ def drop_rejected(documents: DataFrame, models: LanguageModels) -> DataFrame:
     return documents.where(~_verdict(documents, models)["rejected"])
 
 
+def _with_withheld(labelled: DataFrame, texts: int) -> DataFrame:
+    """Mark a share of each language as ``withheld``: at least one of its different texts, but never the last."""
+    draw = F.xxhash64("text")
+    sizes = labelled.groupBy("lang").agg(F.count("*"), F.min(draw), F.max(draw)).collect()
+    bounds = []
+    for _, count, lowest, highest in sizes:
+        share = min(_MAX_WITHHELD_SHARE, texts / len(sizes) / count)
+        bounds.append(min(max(int(share * 2**64) - 2**63, lowest + 1), highest))
+    table = pa.table({"lang": pa.array([row.lang for row in sizes], pa.string()), "bound": pa.array(bounds, "int64")})
+    bounded = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(table)), "lang")
+    return bounded.select("lang", "text", (draw < F.col("bound")).alias("withheld"))
+
+
 def _verdict(documents: DataFrame, models: LanguageModels) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(models)
     layout = "language string, bits double, score double, rejected boolean"
@@ -149,7 +164,7 @@ def _calibrate(
     texts = withheld.withColumn("draw", F.xxhash64("text", "lang"))
     measured = map_batches(texts, measure, "draw bigint, label int, length bigint, bits array<double>")
     usable = measured.where("label IS NOT NULL AND length > 0").dropDuplicates(["draw"])
-    sample = usable.orderBy("draw").limit(settings.calibration_texts).toArrow()
+    sample = usable.toArrow().sort_by("draw")
     if not len(sample):
         return {}, settings.min_excess_bits, 1.0
     labels, lengths, bits = (np.array(sample[name].to_pylist()) for name in ("label", "length", "bits"))

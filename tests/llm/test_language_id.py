@@ -74,6 +74,18 @@ def test_unseen_texts_are_identified_and_strangers_rejected(spark, max_grams):
     assert kept.columns == documents.columns and kept.count() == len(known) + 2
 
 
+@pytest.mark.parametrize("rare_texts", [1, 8])
+def test_a_rare_language_in_a_large_corpus_still_rejects_strangers(spark, rare_texts):
+    draw = random.Random(9)
+    names = ["ba"] * 2000 + ["ру"] * rare_texts
+    training = [(key, " ".join(prose(draw, 60, LANGUAGES[name])), name) for key, name in enumerate(names)]
+    models = language_id.train(corpus(spark, training, LABELLED), language_id.Settings(calibration_texts=20))
+    documents = corpus(spark, enumerate([training[-1][1], "ζωή και φως да " * 20]))
+    own, stranger = language_id.identify(documents, models).orderBy("doc_id").collect()
+    assert (own.language, own.rejected, stranger.language, stranger.rejected) == ("ру", False, "ру", True)
+    assert stranger.score < 0.5 and ("ру" in models.typical) == (rare_texts > 1)
+
+
 def test_without_labels_nothing_is_identified_and_only_blanks_go(spark):
     models = language_id.train(corpus(spark, [], LABELLED))
     found = language_id.identify(corpus(spark, [(1, "text"), (2, None)]), models)

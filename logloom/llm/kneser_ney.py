@@ -7,7 +7,7 @@ different character that has preceded it (Chen and Goodman, 1998).
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -92,8 +92,9 @@ Model = Sequence[Level]
 def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Model]:
     """One model for each ``model`` name of a table of ``gram`` and ``count``, in which a pair may repeat.
 
-    All counts enter the estimates. If more than ``max_grams`` n-grams result, each model and order keeps an equal
-    share of its most frequent ones, so what reaches the application's memory is bounded.
+    All counts enter the estimates. Models whose names agree up to the first colon have ``max_grams`` n-grams between
+    them, so what reaches the application's memory is bounded. Only if more result do the largest orders of the largest
+    models lose their rarest ones.
     """
 
     def suffix(length: int) -> Column:
@@ -115,7 +116,7 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Model]:
             bands[name, length][band] = grams
         if not bands:
             return {}
-        lowest = [(*key, _lowest_band(sizes, max_grams // len(bands))) for key, sizes in bands.items()]
+        lowest = _lowest_bands(bands, max_grams)
         if any(band for *_, band in lowest):
             limits = counts.sparkSession.createDataFrame(lowest, "model string, order int, lowest int")
             table = table.join(F.broadcast(limits), ["model", "order"]).where("band >= lowest")
@@ -129,6 +130,18 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Model]:
     return models
 
 
+def _lowest_bands(bands: dict[tuple[str, int], dict[int, int]], max_grams: int) -> list[tuple[str, int, int]]:
+    """Each model and order with the lowest band that it keeps. The smaller ones pass on what they do not need."""
+    waiting, used, lowest = Counter(name.partition(":")[0] for name, _ in bands), Counter(), []
+    for (name, length), sizes in sorted(bands.items(), key=lambda level: (sum(level[1].values()), level[0])):
+        family = name.partition(":")[0]
+        low = _lowest_band(sizes, (max_grams - used[family]) // waiting[family])
+        used[family] += sum(size for band, size in sizes.items() if band >= low)
+        waiting[family] -= 1
+        lowest.append((name, length, low))
+    return lowest
+
+
 def _lowest_band(sizes: dict[int, int], budget: int) -> int:
     """From which power of two upwards the n-grams of one order fit the budget."""
     return next(low for low in range(65) if sum(size for band, size in sizes.items() if band >= low) <= budget)

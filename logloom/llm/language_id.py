@@ -97,7 +97,7 @@ def train(documents: DataFrame, settings: Settings = Settings()) -> LanguageMode
     counts = count_batches(labelled, count, "lang string, withheld boolean, gram bigint, count bigint")
     uses = F.when(F.col("withheld"), F.lit([_FINAL])).otherwise(F.lit([_FINAL, _TRIAL]))
     by_model = counts.withColumn("use", F.explode(uses)).withColumn("model", F.concat("use", "lang"))
-    both = kneser_ney.estimate(by_model, settings.order, 2 * settings.max_grams)
+    both = kneser_ney.estimate(by_model, settings.order, settings.max_grams)
     final, trial = (
         {name.removeprefix(use): model for name, model in both.items() if name.startswith(use)}
         for use in (_FINAL, _TRIAL)

@@ -86,6 +86,14 @@ def test_a_rare_language_in_a_large_corpus_still_rejects_strangers(spark, rare_t
     assert stranger.score < 0.5 and ("ру" in models.typical) == (rare_texts > 1)
 
 
+def test_models_that_fit_the_bound_together_lose_no_gram(spark):
+    draw = random.Random(10)
+    training = [(1, " ".join(prose(draw, 500, own)), name) for name, own in LANGUAGES.items()]
+    grams = sum(len(set(kneser_ney.ngrams([text], order)[0])) for _, text, _ in training for order in range(1, 5))
+    models = language_id.train(corpus(spark, training, LABELLED), language_id.Settings(max_grams=grams)).models
+    assert sum(len(level.shares.hashes) for model in models.values() for level in model) == grams
+
+
 def test_without_labels_nothing_is_identified_and_only_blanks_go(spark):
     models = language_id.train(corpus(spark, [], LABELLED))
     found = language_id.identify(corpus(spark, [(1, "text"), (2, None)]), models)

@@ -38,10 +38,10 @@ _MERGED = (
 class Settings:
     """What counts as a repeat.
 
-    A paragraph is a line of at least ``min_words`` words. Two are near copies if their sets of ``shingle_words``-word
-    shingles have a Jaccard similarity of ``threshold`` or more; the bands find such a pair with a chance of at least
-    ``recall``. A window has ``min_words`` words. A verbatim passage of ``2 * min_words - 2`` words is always found,
-    wherever it lies, and one of fewer than ``min_words`` never.
+    A paragraph is a line of at least ``min_words`` words, a run of shorter lines that has as many together, or a whole
+    text that has fewer. Two are near copies if their sets of ``shingle_words``-word shingles have a Jaccard similarity
+    of ``threshold`` or more; the bands find such a pair with a chance of at least ``recall``. A window has
+    ``min_words`` words. A verbatim passage of ``2 * min_words - 2`` words is always found, wherever it lies.
     """
 
     min_words: int = 26
@@ -62,8 +62,8 @@ def remove_repeats(documents: DataFrame, settings: Settings = Settings()) -> Dat
     cut from its first word to its last. ``repeated_chars`` is how many the row shares at least with other documents,
     later ones too. Words lie between ASCII white space, with A to Z lower-cased.
 
-    Null, empty and short texts come back as they are, and so does what repeats only within one document. A row
-    without id takes no part. A repeated row is one document, returned once per row. An empty corpus gives no rows.
+    Null and blank texts come back as they are, and so does what repeats only within one document. A row without id
+    takes no part. A repeated row is one document, returned once per row. An empty corpus gives no rows.
     """
     found = corpus.attach(documents.select("doc_id", "text"), find_repeats(documents, settings), corpus.doc_id())
     cuts = F.coalesce("removed_spans", F.array().cast(_SPANS))
@@ -116,7 +116,7 @@ def _cut_units(batch: pa.RecordBatch, settings: Settings, banding: minhash.Bandi
     firsts = np.concatenate([line_firsts, window_firsts])
     lengths = np.concatenate([line_lengths, np.full(len(window_firsts), settings.min_words)])
     rows = np.searchsorted(found.offsets, firsts, "right") - 1
-    sizes, lines = lengths - settings.shingle_words + 1, slice(len(line_firsts))
+    sizes, lines = np.maximum(lengths - settings.shingle_words + 1, 1), slice(len(line_firsts))
     line_grams = grams[arrays.ranges(line_firsts + (gram_offsets - found.offsets)[rows[lines]], sizes[lines])]
     line_offsets = arrays.offsets_of(sizes[lines])
     digests = np.concatenate([arrays.sums(line_grams, line_offsets), window_digests])
@@ -126,12 +126,15 @@ def _cut_units(batch: pa.RecordBatch, settings: Settings, banding: minhash.Bandi
 
 
 def _paragraphs(texts: Sequence[str], found: words.Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the number of words of each line that is long enough."""
+    """The first word and the number of words of each paragraph. Neighbouring short lines are joined."""
     points, offsets = words.code_points(texts)
     word_starts = found.starts + np.repeat(offsets[:-1], np.diff(found.offsets))
     bounds = np.union1d(found.offsets, np.searchsorted(word_starts, np.flatnonzero(points == ord("\n"))))
-    lengths = np.diff(bounds)
-    return bounds[:-1][lengths >= min_words], lengths[lengths >= min_words]
+    is_long = np.diff(bounds) >= min_words
+    bounds = np.union1d(found.offsets, np.append(bounds[:-1][is_long], bounds[1:][is_long]))
+    lengths, is_edge = np.diff(bounds), np.isin(bounds, found.offsets)
+    kept = (lengths >= min_words) | (is_edge[:-1] & is_edge[1:])
+    return bounds[:-1][kept], lengths[kept]
 
 
 def _windows(found: words.Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -30,7 +30,7 @@ def test_repeats_go_and_everything_else_stays(spark):
     sets = shingle_set(distant, 5), shingle_set(" ".join(paragraph), 5)
     assert 0.4 < len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.8
     firsts = [" ".join(paragraph), *(f"{own(40)} {passage} {own(9)}" for passage in passages)]
-    clean = [*BLANK_TEXTS, "short line", "short line", distant, f"{inner}\n{inner}", own(200_000)]
+    clean = [*BLANK_TEXTS, "short line", "short line\nand another", distant, f"{inner}\n{inner}", own(200_000)]
     around = [(f"é🙂 {own(30)}\n", f"\n{own(30)}") for _ in range(40)]
     near = [before + " ".join(edited(draw, paragraph, 2)).upper() + after for before, after in around]
     pasted = [f"{own(70)} {passage} {own(70)}" for passage in passages]
@@ -52,6 +52,17 @@ def test_repeats_go_and_everything_else_stays(spark):
     assert next(results).text.strip() == "" and by_id[None].text == firsts[0]
 
 
+def test_copies_of_short_texts_and_near_copies_in_short_lines_go(spark):
+    draw = random.Random(14)
+    short, verses = " ".join(prose(draw, 25)), [" ".join(prose(draw, 24)) for _ in range(2)]
+    # With the lines swapped, no run of 26 words is left in common, but 40 of 48 shingles are.
+    originals = ["short line", short, "\n".join(verses)]
+    copies = ["short line", short.upper(), "\n".join(reversed(verses))]
+    found = paragraph_dedup.remove_repeats(corpus(spark, enumerate(originals + copies))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [*originals, "", "", ""]
+    assert [row.repeated_chars for row in found] == [len(text) for text in originals + copies]
+
+
 @pytest.mark.parametrize(
     ("original", "copy", "agreeing"),
     [

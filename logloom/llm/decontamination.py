@@ -10,6 +10,7 @@ Most seeds of the corpus never leave their task: a bit filter of bounded size ho
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -22,6 +23,8 @@ from logloom.llm import arrays, corpus, words
 from logloom.llm.batches import map_batches
 from logloom.storage import Scratch
 
+_LOG = logging.getLogger(__name__)
+
 _SEED_FACTORS = 16
 _FILTER_BITS_PER_SEED, _MAX_FILTER_BITS = 256, 28
 _FILTER_FACTORS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
@@ -33,7 +36,8 @@ class Overlap:
     """What counts as an overlap: ``window`` words in a row, of which at most ``substitutions`` differ.
 
     A shorter benchmark item must occur whole, with proportionally fewer substitutions. Items of fewer than
-    ``min_words`` words are common phrases rather than evidence, and are ignored.
+    ``min_words`` words are common phrases, so they count only where they are a document's whole text; a warning says
+    how many there are. In a script without spaces, each character is a word.
     """
 
     window: int = 13
@@ -93,10 +97,15 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
 
 
 def _findings(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    scratch = Scratch(documents.sparkSession)
+    scratch, is_short = Scratch(documents.sparkSession), F.size("wanted") < overlap.min_words
     windows, measured = scratch.keep_measured(
-        _benchmark_windows(benchmark, overlap), seeds=F.sum(F.size("seeds")), widths=F.collect_set(F.size("wanted"))
+        _benchmark_windows(benchmark, overlap),
+        seeds=F.sum(F.size("seeds")),
+        widths=F.collect_set(F.when(~is_short, F.size("wanted"))),
+        short=F.sum(F.when(is_short, F.col("occurrences"))),
     )
+    if measured["short"]:
+        _LOG.warning("benchmark items too short to match less than a whole document: %d", measured["short"])
     wanted = windows.select(F.explode("seeds").alias("seed"), "wanted", "item_id")
     widths = sorted(measured["widths"] or [overlap.window])
     hits = _hits(documents, overlap, widths, _SeedFilter(wanted, measured["seeds"]))
@@ -120,8 +129,10 @@ def _benchmark_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """Each distinct window of the benchmark as ``wanted``, with its ``seeds`` and the first ``item_id`` that has it."""
 
     def cut(batch: pa.RecordBatch) -> list:
-        found = words.split_words(batch["text"].to_pylist(), words.alphanumeric)
-        lengths, parts = np.diff(found.offsets), []
+        found = words.split_words(batch["text"].to_pylist(), words.alphanumeric_or_single)
+        rows, short_words, seeds = _short_texts(found, overlap.min_words)
+        lengths = np.diff(found.offsets)
+        parts = [[batch["item_id"].take(rows), short_words, arrays.rows_to_lists(seeds[:, None])]]
         for width in range(overlap.min_words, overlap.window + 1):
             rows = np.flatnonzero(np.minimum(lengths, overlap.window) == width)
             counts = lengths[rows] - width + 1
@@ -132,7 +143,15 @@ def _benchmark_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
     items = benchmark.select(F.col("item_id").cast("bigint"), corpus.text_of())
     windows = map_batches(items, cut, "item_id bigint, wanted array<bigint>, seeds array<bigint>")
-    return windows.groupBy("wanted", "seeds").agg(F.min("item_id").alias("item_id"))
+    return windows.groupBy("wanted", "seeds").agg(F.min("item_id").alias("item_id"), F.count("*").alias("occurrences"))
+
+
+def _short_texts(found: words.Words, min_words: int) -> tuple[np.ndarray, pa.ListArray, np.ndarray]:
+    """The texts that have words, but too few for a window: their rows, their words, and one seed for each."""
+    lengths = np.diff(found.offsets)
+    rows = np.flatnonzero((lengths > 0) & (lengths < min_words))
+    hashes, offsets = found.hashes[arrays.ranges(found.offsets[rows], lengths[rows])], arrays.offsets_of(lengths[rows])
+    return rows, arrays.to_lists(hashes, offsets), words.shingles(hashes, offsets, min_words)[0]
 
 
 class _SeedFilter:
@@ -170,8 +189,12 @@ def _hits(documents: DataFrame, overlap: Overlap, widths: list[int], seed_filter
     shared = documents.sparkSession.sparkContext.broadcast(seed_filter)
 
     def probe(batch: pa.RecordBatch) -> list:
-        found = words.split_words(batch["text"].to_pylist(), words.alphanumeric)
-        parts = []
+        found = words.split_words(batch["text"].to_pylist(), words.alphanumeric_or_single)
+        rows, short_words, seeds = _short_texts(found, overlap.min_words)
+        passed = shared.value.passing(seeds)
+        firsts, lasts = found.offsets[rows[passed]], found.offsets[rows[passed] + 1] - 1
+        places = [batch["key"].take(rows[passed]), pa.array(found.starts[firsts]), pa.array(found.ends[lasts])]
+        parts = [[*places, short_words.take(passed), arrays.rows_to_lists(seeds[passed, None])]]
         for width in widths:
             seeds = overlap.seeds(found.hashes, width)
             passed = np.zeros(seeds.shape, bool)

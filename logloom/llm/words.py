@@ -15,7 +15,14 @@ from logloom.llm import arrays
 
 _WORD_FACTORS, _SHINGLE_FACTORS = 1, 2
 
+# How the Unicode names of letters begin in scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = (
+    *("CJK ", "IDEOGRAPHIC ", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "YI "),
+    *("THAI ", "LAO ", "KHMER ", "MYANMAR ", "TAI ", "NEW TAI LUE ", "JAVANESE ", "BALINESE "),
+)
+
 # Maps a character to the number that stands for it inside a word, or to 0 if it separates words.
+# A character with a negative number is a word by itself.
 Folding = Callable[[str], int]
 
 
@@ -31,6 +38,11 @@ def alphanumeric(character: str) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LMN" else 0
 
 
+def alphanumeric_or_single(character: str) -> int:
+    """As :func:`alphanumeric`, but each character of a script without spaces is a word."""
+    return alphanumeric(character) * (-1 if unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS) else 1)
+
+
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the texts, each text followed by one space, and the offsets of the texts."""
     joined = " ".join([*texts, ""]).encode("utf-32-le", "surrogatepass")
@@ -59,8 +71,10 @@ def split_words(texts: Sequence[str], folding: Folding) -> Words:
     """Find and hash the words of the texts. Places count code points, and ends are exclusive."""
     points, text_offsets = code_points(texts)
     folded = translate(points, folding)
-    edges = np.flatnonzero(np.diff(folded != 0, prepend=False))
+    edges = np.flatnonzero(np.diff(folded > 0, prepend=False))
     starts, ends = edges[::2], edges[1::2]
+    if len(singles := np.flatnonzero(folded < 0)):
+        starts, ends = np.sort(np.append(starts, singles)), np.sort(np.append(ends, singles + 1))
     offsets = np.searchsorted(starts, text_offsets)
     if not len(starts):
         return Words(starts, starts, ends, offsets)

@@ -62,6 +62,16 @@ def test_overlaps_are_exactly_those_of_a_full_comparison(spark):
     assert_same_rows(kept.select("doc_id", "text"), [row for row, found in zip(rows, expected) if not found[1]])
 
 
+def test_items_without_spaces_are_found_and_short_ones_match_whole_documents(spark, caplog):
+    # The question is made up for the test.
+    question = "一列火车每小时行驶六十公里，三小时后走了多远"
+    benchmark = corpus(spark, [(1, question), (2, "Name the zork."), (3, "name the zork"), (4, "")], ITEMS)
+    texts = [f"请问{question.replace('六', '八')}呢", "NAME the zork?", "do name the zork", "一列火车", None]
+    expected = [(0, True, [1], [(2, 24)]), (1, True, [2], [(0, 13)]), *((key, False, [], []) for key in (2, 3, 4))]
+    assert_same_rows(decontamination.flag_overlaps(corpus(spark, enumerate(texts)), benchmark), expected)
+    assert "too short to match less than a whole document: 2" in caplog.text
+
+
 def test_the_end_of_a_very_long_text_and_empty_tables(spark):
     item = " ".join(prose(random.Random(6), 20))
     documents, benchmark = corpus(spark, [(1, "filler " * 300_000 + item)]), corpus(spark, [(7, item)], ITEMS)

@@ -52,7 +52,8 @@ def _add_arguments(parser: argparse.ArgumentParser, target: Callable) -> None:
             _add_arguments(parser, kind)
             continue
         item = next((inner for inner in typing.get_args(kind) if inner is not NoneType), kind)
-        how: dict = {"action": "store_true"} if item is bool else {"type": date.fromisoformat if item is date else item}
+        switch = argparse.BooleanOptionalAction if parameter.default is True else "store_true"
+        how: dict = {"action": switch} if item is bool else {"type": date.fromisoformat if item is date else item}
         if typing.get_origin(kind) is Sequence:
             how["nargs"] = "+"
         if parameter.default is parameter.empty:

@@ -41,12 +41,12 @@ def archive_files(
 
 
 def restore_files(
-    spark: SparkSession, listing_path: str, lines_path: str, output_path: str, in_parts: bool = False
+    spark: SparkSession, listing_path: str, lines_path: str, output_path: str, in_parts: bool = True
 ) -> Outcome:
     """Write archived files to a new folder, with their paths, compression and modification times.
 
-    Whole files suit other tools, but one task appends each. Files in parts are written by the whole cluster, may have
-    any name, and are read by all jobs here as if they were whole.
+    Files in parts are written by the whole cluster, may have any name, and are read by all jobs here as if they were
+    whole. Whole files (--no-in-parts) suit other tools, but one task appends each.
     """
     require_new(spark, output_path)
     listing = spark.read.schema(schemas.FILE_LISTING).parquet(listing_path)

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import pytest
 
+from logloom.cli import build_parser
 from logloom.jobs import files as jobs
 from logloom.jobs import tables
 from logloom.session import configured
@@ -164,6 +165,15 @@ def test_archived_files_come_back_with_their_content_and_times(spark, tmp_path):
     root, listing, lines = as_files(tmp_path / "in", texts), str(tmp_path / "listing"), str(tmp_path / "lines")
     os.utime(f"{root}/a.log", (0, 1_700_000_000))
     tables.archive_files(spark, root, "access", listing, lines)
-    tables.restore_files(spark, listing, lines, str(tmp_path / "out"))
+    tables.restore_files(spark, listing, lines, str(tmp_path / "out"), in_parts=False)
     assert {name: (tmp_path / "out" / name).read_text("utf-8") for name in texts} == texts
     assert (tmp_path / "out" / "a.log").stat().st_mtime == 1_700_000_000
+
+
+def test_archived_files_come_back_in_parts_unless_whole_ones_are_asked_for(spark, tmp_path):
+    root, listing, lines = as_files(tmp_path / "in", {"a.log": "one\ntwo\n"}), str(tmp_path / "l"), str(tmp_path / "t")
+    tables.archive_files(spark, root, "access", listing, lines)
+    tables.restore_files(spark, listing, lines, str(tmp_path / "out"))
+    assert "".join(part.read_text() for part in sorted(tmp_path.glob("out/*a.log/part-*"))) == "one\ntwo\n"
+    command, switches = ["restore-files", listing, lines, "out"], ([], ["--in-parts"], ["--no-in-parts"])
+    assert [build_parser().parse_args(command + own).in_parts for own in switches] == [True, True, False]

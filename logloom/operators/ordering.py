@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import accumulate, product
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logloom.functions.draws import draw
 from logloom.operators.skew import spread
 from logloom.session import shuffle_partitions
 from logloom.sources.files import FILE_ORDER, with_row_numbers
+from logloom.storage import Scratch
 
-_SAMPLES_PER_FILE = 2000
-_BALANCING_PASSES = 20
+# Its most frequent key aside, a file holds at most so many times an even share of the rows.
+_MAX_STRETCH = 1.5
 
 
 def total_order(rows: DataFrame, key: str, files: int) -> DataFrame:
@@ -27,40 +28,48 @@ def total_order(rows: DataFrame, key: str, files: int) -> DataFrame:
     """
     if files < 1:
         raise ValueError("at least one file is needed")
-    keys = rows.select(key)
-    sample = keys.sample(min(1.0, _SAMPLES_PER_FILE * files / max(rows.count(), 1)), seed=0)
-    counts = sample.groupBy(key).count().coalesce(1).sortWithinPartitions(key).collect()
-    if len(counts) < files:
-        counts = sample.union(keys.distinct().limit(files)).groupBy(key).count().orderBy(key).collect()
-    starts = [counts[place][0] for place in _even_cuts([count for _, count in counts], files)]
+    with Scratch(rows.sparkSession) as scratch:
+        counts = rows.groupBy(F.col(key).alias("key")).count().repartitionByRange("key")
+        starts = _file_starts(scratch.keep(counts.withColumn("range", F.spark_partition_id())), files)
     ranges = rows.withColumn("_spread", spread(rows)).repartitionByRange(key, "_spread").drop("_spread")
     return ranges.withColumn("file_no", _file_of(key, starts)).sortWithinPartitions("file_no", key)
 
 
-def _even_cuts(counts: Sequence[int], files: int) -> list[int]:
-    """At which of some keys with these counts each further file starts. No key weighs more than one even file."""
-    if len(counts) <= files:
-        return list(range(1, len(counts)))
-    largest = sorted(counts, reverse=True)
-    even = min(sum(largest[heavy:]) / (files - heavy) for heavy in range(files))
-    weights = [min(count, even) for count in counts]
-    cuts, size, remaining = [], 0.0, sum(weights)
-    for place, weight in enumerate(weights):
-        to_come = files - 1 - len(cuts)
-        if size and to_come and (size + weight / 2 > remaining / (to_come + 1) or len(weights) - place == to_come):
-            cuts, size, remaining = [*cuts, place], 0.0, remaining - size
-        size += weight
-    return _balanced([0, *cuts, len(weights)], [0.0, *accumulate(weights)])[1:-1]
-
-
-def _balanced(cuts: list[int], totals: Sequence[float]) -> list[int]:
-    """Move each inner cut towards the middle between its neighbours, which fills up a file before a heavy key."""
-    for _, number in product(range(_BALANCING_PASSES), range(1, len(cuts) - 1)):
-        before, after = cuts[number - 1], cuts[number + 1]
-        middle = (totals[before] + totals[after]) / 2
-        above = bisect_left(totals, middle, before + 1, after - 1)
-        cuts[number] = min(max(above - 1, before + 1), above, key=lambda place: abs(totals[place] - middle))
-    return cuts
+def _file_starts(counts: DataFrame, files: int) -> list[object]:
+    """The keys at which further files start, from running totals of each ``key``'s ``count``, ``range`` by range.
+
+    No key weighs more than one even file, which is the unit of the totals.
+    """
+    largest = [row["count"] for row in counts.orderBy(F.desc("count")).take(files + 1)]
+    if len(largest) <= files or files == 1:
+        return [row["key"] for row in counts.orderBy("key").take(files)[1:]]
+    total = counts.agg(F.sum("count")).first()[0]
+    even = min((total - sum(largest[:heavy])) / (files - heavy) for heavy in range(files))
+    weight = F.least(F.col("count") / even, F.lit(1.0))
+
+    def running(order: WindowSpec, **amounts: Column) -> dict[str, Column]:
+        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: F.coalesce(F.sum(amount).over(earlier), F.lit(0)) for name, amount in amounts.items()}
+
+    sizes = counts.groupBy("range").agg(F.count("*").alias("keys"), F.sum(weight).alias("weight"))
+    shifts = sizes.withColumns(running(Window.orderBy("range"), keys=F.col("keys"), weight=F.col("weight")))
+    inside = counts.withColumns(running(Window.partitionBy("range").orderBy("key"), place=F.lit(1), before=weight))
+    placed = inside.join(F.broadcast(shifts), "range").selectExpr(
+        "key", "count", "place + keys AS place", "before + weight AS before"
+    )
+    heavy = [row["before"] for row in placed.where(weight == 1).collect()] if largest[0] >= even else []
+    passed = [F.count_if(F.col("before") + weight / 2 < cut) for cut in _cuts(sorted(heavy), files)]
+    keys, *places = placed.agg(F.count("*"), *passed).first()
+    rising = accumulate(places, lambda last, place: max(last + 1, place), initial=0)
+    places = [min(place, keys - files + number) for number, place in enumerate(rising)][1:]
+    return [key for _, key in sorted(placed.where(F.col("place").isin(places)).select("place", "key").collect())]
+
+
+def _cuts(heavy: Sequence[float], files: int) -> list[float]:
+    """The totals at which further files start: around the ``heavy`` keys that fill one each, and evenly in between."""
+    fixed = {round(before) + side: before + side for before in heavy for side in (0, 1)} | {0: 0, files: files}
+    cuts = np.interp(range(files), *zip(*sorted(fixed.items()))).tolist()
+    return list(accumulate(cuts, lambda last, cut: min(last + _MAX_STRETCH, cut)))[1:]
 
 
 def _file_of(key: str, starts: Sequence[object], first: int = 0) -> Column:

@@ -125,6 +125,11 @@ def test_few_and_heavy_keys_still_fill_all_sorted_files(spark, key):
     assert max(dict(files).values()) <= 0.15 * 200_000
 
 
+def test_distinct_keys_are_cut_into_exactly_equal_files(spark):
+    ordered = ordering.total_order(spark.range(100_000).selectExpr("xxhash64(id) AS k"), "k", 10)
+    assert dict(ordered.groupBy("file_no").count().collect()) == dict.fromkeys(range(10), 10_000)
+
+
 def test_top_k_with_and_without_distinct_scores(spark):
     users = table(spark, [(3, 5000), (1, 5000), (2, 4999), (4, None)], "id long, score int")
     assert rows_of(ordering.top_k(users, "score", "id", 2)) == [(1, 1, 5000), (2, 2, 4999)]

@@ -24,14 +24,14 @@ Batches = Iterable[pa.RecordBatch]
 Step = Callable[[pa.RecordBatch], Sequence[Any]]
 
 
-def _slices(batches: Batches) -> Batches:
-    """Cut batches into slices of about ``SLICE_BYTES``, plus at most one row."""
+def _slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Batches:
+    """Cut batches into slices of about ``slice_bytes``, plus at most one row."""
     for batch in filter(len, batches):
-        if "text" in batch.schema.names:
-            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        if bulky := [field.name for field in batch.schema if field.name == "text" or field.type == pa.binary()]:
+            sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in bulky)
         else:
             sizes = np.full(len(batch), batch.nbytes // len(batch))
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -42,12 +42,12 @@ def map_tasks(rows: DataFrame, task: Callable[[Batches], Batches], schema: str)
     return rows.mapInArrow(task, schema)
 
 
-def map_batches(rows: DataFrame, step: Step, schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, step: Step, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply ``step`` to slices of the rows. It returns the columns of ``schema``, with any number of rows."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Batches) -> Batches:
-        for batch in _slices(batches):
+        for batch in _slices(batches, slice_bytes):
             yield pa.record_batch(list(step(batch)), schema=layout)
 
     return map_tasks(rows, apply, schema)

@@ -43,10 +43,14 @@ _NEVER = 1 << 30
 _SINGLE_BYTE_TOKENS = 2 * 256
 
 
+def locate(path: str) -> Path:
+    """A tokenizer's file. A bare file name is looked for in the folder ``$TOKENIZER_DIR``."""
+    return Path("" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", ""), path)
+
+
 def read_definition(path: str) -> str:
-    """The JSON of a ``tokenizers`` file. A bare file name is looked for in the folder ``$TOKENIZER_DIR``."""
-    folder = "" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", "")
-    return Path(folder, path).read_text(encoding="utf-8")
+    """The JSON of a ``tokenizers`` file."""
+    return locate(path).read_text(encoding="utf-8")
 
 
 def is_compilable(definition: str) -> bool:

@@ -18,6 +18,9 @@ QUERIES = {
     "find-personal-data": queries.personal_data,
     "group-near-copies": queries.jaccard_components,
     "score-toxicity": queries.toxicity_scores,
+    "scan-licenses": queries.document_licenses,
+    "align-tokenizers": queries.tokenizer_alignment,
+    "resample": queries.importance_sample,
 }
 CONVERT = "convert-arc"
 

@@ -51,7 +51,7 @@ class Forest:
         """Descend to the longest prefix that any tree matches, then ascend in all trees together, a bit at a time.
 
         The ascent ends once a vector nearer than the k-th found would have been met with a chance of ``recall``
-        (Aumüller et al., "PUFFINN", 2019). So it adapts to the data, and at worst ends at the root, having seen all.
+        (Aum\xfcller et al., "PUFFINN", 2019). So it adapts to the data, and at worst ends at the root, having seen all.
         """
         dropped = np.arange(DEPTH + 1)[:, None]
         starts = np.searchsorted(self.keys, keys >> dropped << dropped)

@@ -14,10 +14,13 @@ from logloom.llm import (
     decontamination,
     jaccard_join,
     language_id,
+    licenses,
     neighbours,
     packing,
     paragraph_dedup,
     pii,
+    resampling,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -25,6 +28,8 @@ from logloom.llm import (
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 CONTEXT_TOKENS = 2048
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+BASE_LICENSE_NAMES = ("mit license", "apache license", "general public license")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -133,3 +138,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score(documents, toxicity.train(documents, labels.where(~corpus.held_out())))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", corpus.held_out(), "score", predicted, "evidence")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where it uses one of the three commonest names."""
+    found = licenses.scan(read_table(spark, data_dir, "documents"))
+    base = F.filter("mentions", lambda mention: mention["name"].isin(*BASE_LICENSE_NAMES))
+    return found.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start_word").alias("first_word"),
+        F.array_max("base.start_word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, how usual its links are, and a digest of its groups."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    aligned = token_alignment.align(read_table(spark, data_dir, "documents"), *ALIGNED_TOKENIZERS)
+    return aligned.summarize(aligned.count_links(), digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark by its words, and its rank in a weighted draw of a tenth."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    weights = resampling.weigh(documents, benchmark, resampling.Features(max_words=1))
+    return resampling.draw(weights, percent=10, seed=2024).select("doc_id", "n_features", "weight", "score", "rank")

@@ -53,3 +53,8 @@ def lowest_reachable(nodes: Iterable[int], links: Sequence[tuple[int, int]]) ->
         for a, b in uneven:
             label[a] = label[b] = min(label[a], label[b])
     return label
+
+
+def ascii_words(text: str | None) -> list[str]:
+    """The runs of a text without ASCII punctuation, controls and white space, with A to Z lower-cased."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())

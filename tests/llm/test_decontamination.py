@@ -46,7 +46,7 @@ def test_overlaps_are_exactly_those_of_a_full_comparison(spark):
     draw = random.Random(5)
     items = [(key, prose(draw, length)) for key, length in zip([1, 2, 3, 4, None], [30, 13, 9, 5, 15])]
     halves = " ".join(items[1][1][:7]), " ".join(items[1][1][7:])
-    texts = [*BLANK_TEXTS, *halves, "É, " + "!  ".join(items[0][1]).upper()]
+    texts = [*BLANK_TEXTS, *halves, "\xc9, " + "!  ".join(items[0][1]).upper()]
     for _ in range(80):
         altered = [word if draw.random() < 0.8 else "other" for word in draw.choice(items)[1]]
         texts.append(" ".join(prose(draw, draw.randrange(9)) + altered + prose(draw, draw.randrange(9))))
@@ -64,9 +64,9 @@ def test_overlaps_are_exactly_those_of_a_full_comparison(spark):
 
 def test_items_without_spaces_are_found_and_short_ones_match_whole_documents(spark, caplog):
     # The question is made up for the test.
-    question = "一列火车每小时行驶六十公里，三小时后走了多远"
+    question = "\u4e00\u5217\u706b\u8f66\u6bcf\u5c0f\u65f6\u884c\u9a76\u516d\u5341\u516c\u91cc\uff0c\u4e09\u5c0f\u65f6\u540e\u8d70\u4e86\u591a\u8fdc"
     benchmark = corpus(spark, [(1, question), (2, "Name the zork."), (3, "name the zork"), (4, "")], ITEMS)
-    texts = [f"请问{question.replace('六', '八')}呢", "NAME the zork?", "do name the zork", "一列火车", None]
+    texts = [f"\u8bf7\u95ee{question.replace('\u516d', '\u516b')}\u5462", "NAME the zork?", "do name the zork", "\u4e00\u5217\u706b\u8f66", None]
     expected = [(0, True, [1], [(2, 24)]), (1, True, [2], [(0, 13)]), *((key, False, [], []) for key in (2, 3, 4))]
     assert_same_rows(decontamination.flag_overlaps(corpus(spark, enumerate(texts)), benchmark), expected)
     assert "too short to match less than a whole document: 2" in caplog.text

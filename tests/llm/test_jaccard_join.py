@@ -25,7 +25,7 @@ def hard_rows():
     texts += [template + [f"own{n}-{k}" for k in range(n % 4 * 4 + 1)] for n in range(60)]
     texts += [long, edited(draw, long, 50), numbered, numbered[:12], numbered[:11], numbered[:10]]
     texts += [prose(draw, draw.randint(1, 60)) for _ in range(40)]
-    texts = [*map(" ".join, texts), *BLANK_TEXTS * 2, "A b", "a\vB ", "a b a", "É x", "é x", "a\xa0b"]
+    texts = [*map(" ".join, texts), *BLANK_TEXTS * 2, "A b", "a\vB ", "a b a", "\xc9 x", "\xe9 x", "a\xa0b"]
     draw.shuffle(texts)
     rows = list(enumerate(texts, -20))
     return [*rows, (2**63 - 1, " ".join(base)), (None, " ".join(base)), *rows[:3]]

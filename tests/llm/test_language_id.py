@@ -13,7 +13,7 @@ from tests.llm.support import BLANK_TEXTS, SYLLABLES, corpus, prose
 from tests.support import assert_same_rows
 
 LABELLED = "doc_id bigint, text string, lang string"
-LANGUAGES = {"ba": SYLLABLES, "ke": [*SYLLABLES[:6], "schö", "ung", "ei"], "ру": "да не ро ки ст ов 𐐨".split()}
+LANGUAGES = {"ba": SYLLABLES, "ke": [*SYLLABLES[:6], "sch\xf6", "ung", "ei"], "\u0440\u0443": "\u0434\u0430 \u043d\u0435 \u0440\u043e \u043a\u0438 \u0441\u0442 \u043e\u0432 \U00010428".split()}
 
 
 def textbook_bits(training, text, order):
@@ -41,10 +41,10 @@ def textbook_bits(training, text, order):
 @pytest.mark.parametrize("order", [2, 4])
 def test_cross_entropy_follows_the_interpolated_formula(spark, order):
     draw = random.Random(7)
-    training = [" ".join(prose(draw, 12, [*SYLLABLES, "語"])) for _ in range(20)]
+    training = [" ".join(prose(draw, 12, [*SYLLABLES, "\u8a9e"])) for _ in range(20)]
     documents = corpus(spark, [(1, text, "x") for text in training], LABELLED)
     models = language_id.train(documents, language_id.Settings(order=order)).models
-    texts = [training[0], "b", "bake ran語 zzz"]
+    texts = [training[0], "b", "bake ran\u8a9e zzz"]
     bits = kneser_ney.cross_entropies([models["x"]], *kneser_ney.ngrams(texts, order))
     assert bits[:, 0].tolist() == pytest.approx([textbook_bits(training, text, order) for text in texts])
 
@@ -61,7 +61,7 @@ def test_unseen_texts_are_identified_and_strangers_rejected(spark, max_grams):
     assert sum(len(level.shares.hashes) for model in models.models.values() for level in model) <= max_grams
 
     known = [*texts(20), (" ".join(prose(draw, 200_000)).upper(), "ba")]
-    strangers = ["the quick brown fox jumps over the lazy dog " * 5, "ζωή και φως " * 20]
+    strangers = ["the quick brown fox jumps over the lazy dog " * 5, "\u03b6\u03c9\u03ae \u03ba\u03b1\u03b9 \u03c6\u03c9\u03c2 " * 20]
     unseen = [text for text, _ in known] + strangers + [*BLANK_TEXTS, "12 ?!"]
     documents = corpus(spark, [*enumerate(unseen), (None, unseen[0]), (0, unseen[0])])
     found = {row.doc_id: row for row in language_id.identify(documents, models).collect()}
@@ -77,13 +77,13 @@ def test_unseen_texts_are_identified_and_strangers_rejected(spark, max_grams):
 @pytest.mark.parametrize("rare_texts", [1, 8])
 def test_a_rare_language_in_a_large_corpus_still_rejects_strangers(spark, rare_texts):
     draw = random.Random(9)
-    names = ["ba"] * 2000 + ["ру"] * rare_texts
+    names = ["ba"] * 2000 + ["\u0440\u0443"] * rare_texts
     training = [(key, " ".join(prose(draw, 60, LANGUAGES[name])), name) for key, name in enumerate(names)]
     models = language_id.train(corpus(spark, training, LABELLED), language_id.Settings(calibration_texts=20))
-    documents = corpus(spark, enumerate([training[-1][1], "ζωή και φως да " * 20]))
+    documents = corpus(spark, enumerate([training[-1][1], "\u03b6\u03c9\u03ae \u03ba\u03b1\u03b9 \u03c6\u03c9\u03c2 \u0434\u0430 " * 20]))
     own, stranger = language_id.identify(documents, models).orderBy("doc_id").collect()
-    assert (own.language, own.rejected, stranger.language, stranger.rejected) == ("ру", False, "ру", True)
-    assert stranger.score < 0.5 and ("ру" in models.typical) == (rare_texts > 1)
+    assert (own.language, own.rejected, stranger.language, stranger.rejected) == ("\u0440\u0443", False, "\u0440\u0443", True)
+    assert stranger.score < 0.5 and ("\u0440\u0443" in models.typical) == (rare_texts > 1)
 
 
 def test_models_that_fit_the_bound_together_lose_no_gram(spark):

@@ -31,7 +31,7 @@ def test_repeats_go_and_everything_else_stays(spark):
     assert 0.4 < len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.8
     firsts = [" ".join(paragraph), *(f"{own(40)} {passage} {own(9)}" for passage in passages)]
     clean = [*BLANK_TEXTS, "short line", "short line\nand another", distant, f"{inner}\n{inner}", own(200_000)]
-    around = [(f"é🙂 {own(30)}\n", f"\n{own(30)}") for _ in range(40)]
+    around = [(f"\xe9\U0001f642 {own(30)}\n", f"\n{own(30)}") for _ in range(40)]
     near = [before + " ".join(edited(draw, paragraph, 2)).upper() + after for before, after in around]
     pasted = [f"{own(70)} {passage} {own(70)}" for passage in passages]
     rows = [*enumerate([*firsts, *clean, *near, *pasted, firsts[1]]), (None, firsts[0]), (0, firsts[0])]
@@ -67,7 +67,7 @@ def test_copies_of_short_texts_and_near_copies_in_short_lines_go(spark):
     ("original", "copy", "agreeing"),
     [
         (" a b c", "  A\tb other", "  A\tb"),
-        (" é b", " É b", ""),
+        (" \xe9 b", " \xc9 b", ""),
         (" ab", " a", ""),
         ("", " a", ""),
         (" a\nthe cat", " a\nthe dog", " a"),
@@ -77,9 +77,9 @@ def test_copies_of_short_texts_and_near_copies_in_short_lines_go(spark):
 )
 def test_a_margin_is_followed_alike_in_both_directions(original, copy, agreeing):
     after = margins.Reader(f"end{original}").margin(3, True, 26)
-    assert margins.Reader(f"🙂{copy}").agreement(1, True, after, 3) == (1, 1 + len(agreeing))
+    assert margins.Reader(f"\U0001f642{copy}").agreement(1, True, after, 3) == (1, 1 + len(agreeing))
     before = margins.Reader(f"{original[::-1]}start").margin(len(original), False, 26)
-    start, end = margins.Reader(f"{copy[::-1]}🙂").agreement(len(copy), False, before, 3)
+    start, end = margins.Reader(f"{copy[::-1]}\U0001f642").agreement(len(copy), False, before, 3)
     assert (end - start, end) == (len(agreeing), len(copy))
 
 

@@ -14,7 +14,7 @@ from logloom.llm import identifiers, pii
 from tests.llm.support import BLANK_TEXTS, corpus
 from tests.support import assert_same_rows
 
-PIECES = ["a", "x.y", "@", "@b.c", ".", "-", "+", " ", "(", ")", "%", "é", "0", "1", "25", "256", "1.2.3", "4111 1111 "]
+PIECES = ["a", "x.y", "@", "@b.c", ".", "-", "+", " ", "(", ")", "%", "\xe9", "0", "1", "25", "256", "1.2.3", "4111 1111 "]
 
 
 def digits(text):
@@ -64,7 +64,7 @@ def test_contexts_lead_from_seeds_to_unseen_identifiers(spark):
     texts = [f"please call me at +1 202 555 01{n:02}" for n in range(30)]
     texts += [f"call me at 555-01{n:02}" for n in range(6)] + [f"pager 555-01{n:02}" for n in (0, 1, 2, 3, 4, 5, 77)]
     texts += [f"customer no. CU-0000{n}" for n in range(6)] + [f"we sold 100020{n} units" for n in range(9)]
-    rows = [*enumerate(texts + BLANK_TEXTS), (None, "é🙂 192.0.2.1 kim@example.org"), (None, "none"), (0, texts[0])]
+    rows = [*enumerate(texts + BLANK_TEXTS), (None, "\xe9\U0001f642 192.0.2.1 kim@example.org"), (None, "none"), (0, texts[0])]
     seeds = corpus(spark, [(f"CU-0000{n}", "customer") for n in range(5)], "entity string, kind string")
     found = pii.find_personal_data(corpus(spark, rows), seeds).collect()
     assert len(found) == len(rows)
@@ -84,9 +84,9 @@ def test_contexts_lead_from_seeds_to_unseen_identifiers(spark):
 
 def test_redaction_replaces_overlapping_spans_once_and_keeps_the_rest(spark):
     clean = [(1, "another text under the same id"), (2, None), (3, ""), (4, "in 2024")]
-    documents = corpus(spark, [(1, "🙂 kim@192.0.2.1, card 4111 1111 1111 1111."), *clean])
+    documents = corpus(spark, [(1, "\U0001f642 kim@192.0.2.1, card 4111 1111 1111 1111."), *clean])
     redacted = pii.redact(documents)
     assert redacted.columns == documents.columns
-    expected = [(1, "🙂 <EMAIL>, card <CARD>."), *clean]
+    expected = [(1, "\U0001f642 <EMAIL>, card <CARD>."), *clean]
     assert_same_rows(redacted.select("doc_id", "text"), expected)
     assert pii.find_personal_data(corpus(spark, [])).collect() == []

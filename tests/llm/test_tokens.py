@@ -18,10 +18,10 @@ from logloom.llm.vocabulary import read_definition
 from tests.llm.support import BLANK_TEXTS, corpus
 from tests.support import assert_same_rows, final_plan
 
-TRICKY = ["'", "'s", "'RE", "'l", "l", "<|endoftext|>", "<|", "́", "e", "İ", "Σ", "中", "🙂", "7", " ", "-", "ing"]
+TRICKY = ["'", "'s", "'RE", "'l", "l", "<|endoftext|>", "<|", "\u0301", "e", "\u0130", "\u03a3", "\u4e2d", "\U0001f642", "7", " ", "-", "ing"]
 TEXTS = [
     *BLANK_TEXTS,
-    "It's we'Re ''ll x'lL 1's İstanbul ΣΑΣ é 한 ½ \x1c\x85\0",
+    "It's we'Re ''ll x'lL 1's \u0130stanbul \u03a3\u0391\u03a3 e\u0301 \u1112\u1161\u11ab \xbd \x1c\x85\0",
     "a<|endoftext|>b <|startoftext|><|ENDOFTEXT|>",
     "x " + "a" * 30_001,
     "abc" * 3000 + "-" * 999,

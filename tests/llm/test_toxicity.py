@@ -16,7 +16,7 @@ from tests.llm.support import BLANK_TEXTS, corpus, prose
 from tests.support import assert_same_rows
 
 LABELS = "doc_id bigint, toxic int"
-INSULTS = ["zork", "grue", "snark", "gnöll"]
+INSULTS = ["zork", "grue", "snark", "gn\xf6ll"]
 
 
 def sparse(matrix):

@@ -77,7 +77,7 @@ def test_a_rebuild_replaces_the_earlier_index(spark, folders):
 
 
 def test_a_block_index_finds_every_line_of_whole_files(spark, tmp_path, tiny_blocks):
-    lines = [f"{'é' * (n % 7)}{n},{'hit' if n % 9 == 0 else 'off'}" for n in range(100)]
+    lines = [f"{'\xe9' * (n % 7)}{n},{'hit' if n % 9 == 0 else 'off'}" for n in range(100)]
     files = {"lf": "\n".join(lines[:50]), "marked": "\N{BOM}" + "\r\n".join(lines[54:])}
     data = write_files(tmp_path / "data", {**files, "z.gz": gzip.compress(b"z,hit\n")})
     index = FieldIndex.build(spark, data, str(tmp_path / "index"), 1, block_size=8)

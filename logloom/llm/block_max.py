@@ -1,106 +1,165 @@
 """Exact top-k dot products of sparse vectors by a block-max inverted index (Mallia, Suel and Tonellotto, 2024).
 
-The examples are cut into blocks, and the index knows each term's greatest weight in each block. Those maxima bound
-what any example of a block can score. Blocks are opened in the order of their bounds, until none is left that could
-change the result. Weights must not be negative.
+The examples are cut into blocks. Each block holds the postings of its own terms, and each term's greatest weight.
+Those maxima bound what any example of the block can score. A query opens its most promising block first, and then only
+those whose bound reaches the scores that it has found so far. Weights must not be negative.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from logloom.llm import arrays
 
-BLOCK_EXAMPLES = 64
-_QUERIES_AT_ONCE = 256
-_MAX_WAVE = 16
+BLOCK_EXAMPLES = 512
+_QUERIES_AT_ONCE = 1024
 
-# Bounds are summed in another order than scores, so they are widened by more than rounding can make up.
-_ROUNDING_MARGIN = 1 + 1e-9
+# A multiplication costs about so many times less inside a matrix product than in a walk along postings.
+_MATRIX_SPEEDUP = 300
+_MAX_MATRIX_CELLS = _MAX_PRODUCTS = 1 << 21
+
+# The order of a sum varies with the block. Scores are compared to so many digits, so that equal examples tie.
+_DIGITS = 12
 
 
 @dataclass(frozen=True)
 class Vectors:
-    """Sparse vectors as entries of ``row``, ``term`` and ``weight``, sorted by row and term."""
+    """Sparse vectors as ragged lists of numbered ``terms`` and their ``weights``."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    offsets: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def take(self, rows: np.ndarray) -> Vectors:
+        """Some of the vectors."""
+        sizes = np.diff(self.offsets)[rows]
+        entries = arrays.ranges(self.offsets[rows], sizes)
+        return Vectors(self.terms.take(entries), self.weights.take(entries), arrays.offsets_of(sizes))
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some numbered ``examples``, inverted: for each of their ``terms``, a ragged list of ``seats`` and ``weights``.
+
+    A seat is an example's place in the block.
+    """
 
-    count: int
-    rows: np.ndarray
+    examples: np.ndarray
     terms: np.ndarray
+    offsets: np.ndarray
+    seats: np.ndarray
     weights: np.ndarray
 
-    def only(self, entries: np.ndarray) -> Vectors:
-        """The same vectors with only the entries of a mask."""
-        return Vectors(self.count, self.rows[entries], self.terms[entries], self.weights[entries])
+    @classmethod
+    def invert(cls, examples: np.ndarray, vectors: Vectors) -> Block:
+        """The block of at most 65,536 examples with these vectors."""
+        order = np.argsort(vectors.terms, kind="stable")
+        terms, sizes = np.unique(vectors.terms, return_counts=True)
+        offsets, seats = arrays.offsets_of(sizes).astype(np.int32), arrays.owners(vectors.offsets).astype(np.uint16)
+        return cls(examples, terms.astype(np.int32), offsets, seats[order], vectors.weights[order])
+
+    @cached_property
+    def maxima(self) -> np.ndarray:
+        """Each term's greatest weight."""
+        return np.maximum.reduceat(self.weights, self.offsets[:-1])
+
+    def scores(self, queries: Vectors) -> np.ndarray:
+        """Each query's score for each seat. The queries name terms by their place here, or by -1 if they have none.
+
+        Terms that many queries and examples share are multiplied as matrices, and the others posting by posting.
+        """
+        held = np.flatnonzero(queries.terms >= 0)
+        rows, places, weights = arrays.owners(queries.offsets)[held], queries.terms[held], queries.weights[held]
+        scores, sizes = np.zeros((len(queries), len(self.examples))), np.diff(self.offsets)
+        is_shared = np.bincount(places, minlength=len(sizes)) * sizes * _MATRIX_SPEEDUP > scores.size
+        shared = np.flatnonzero(is_shared)[: _MAX_MATRIX_CELLS // max(scores.shape)]
+        columns = np.full(len(sizes), len(shared))
+        columns[shared] = np.arange(len(shared))
+        columns = columns.take(places)
+
+        asked, offered = np.zeros((len(queries), len(shared) + 1)), np.zeros((len(shared) + 1, len(self.examples)))
+        asked[rows, columns] = weights
+        postings = arrays.ranges(self.offsets[shared], sizes[shared])
+        offered[np.arange(len(shared)).repeat(sizes[shared]), self.seats.take(postings)] = self.weights.take(postings)
+        np.matmul(asked, offered, out=scores)
+
+        others = np.flatnonzero(columns == len(shared))
+        for own in np.array_split(others, 1 + sizes[places[others]].sum() // _MAX_PRODUCTS):
+            lengths = sizes[places[own]]
+            postings = arrays.ranges(self.offsets[places[own]], lengths)
+            cells = (rows[own] * len(self.examples)).repeat(lengths) + self.seats.take(postings)
+            np.add.at(scores.ravel(), cells, weights[own].repeat(lengths) * self.weights.take(postings))
+        return scores
+
+
+class _Top:
+    """The best ``k`` examples that each query has found so far, and their scores."""
+
+    def __init__(self, queries: int, k: int) -> None:
+        self.examples, self.scores = np.zeros((queries, k), np.int64), np.zeros((queries, k))
+
+    def floor(self) -> np.ndarray:
+        """What an example must score at least to enter, with room for rounding."""
+        return np.maximum(self.scores[:, -1] - 10.0**-_DIGITS, 10.0**-_DIGITS)
+
+    def offer(self, asking: np.ndarray, examples: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the scores of some queries for some examples."""
+        k, floor = self.scores.shape[1], self.floor()[asking]
+        if len(examples) > k:
+            has_room = self.scores[asking, -1] == 0
+            floor[has_room] = np.maximum(floor[has_room], np.partition(scores[has_room], -k)[:, -k] - 10.0**-_DIGITS)
+        visits, seats = np.divmod(np.flatnonzero(scores >= floor[:, None]), len(examples))
+        changed = np.unique(asking[visits])
+        rows = np.append(changed.repeat(k), asking[visits])
+        rivals = np.append(self.examples[changed], examples[seats])
+        merged = np.append(self.scores[changed], scores[visits, seats].round(_DIGITS))
+        order = np.lexsort((rivals, -merged, rows))
+        best = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(k)]
+        self.examples[changed], self.scores[changed] = rivals[best], merged[best]
 
 
+@dataclass(frozen=True)
 class BlockMaxIndex:
-    """The postings of terms numbered below ``terms``, by term and block."""
-
-    def __init__(self, examples: Vectors, terms: int, block_examples: int = BLOCK_EXAMPLES) -> None:
-        # Examples with the same heaviest term lie together, heaviest first, which keeps the bounds tight.
-        by_weight = np.lexsort((-examples.weights, examples.rows))
-        heaviest = by_weight[np.unique(examples.rows[by_weight], return_index=True)[1]]
-        layout = examples.rows[heaviest[np.lexsort((-examples.weights[heaviest], examples.terms[heaviest]))]]
-        self._examples = np.pad(layout, (0, block_examples - len(layout) % block_examples)).reshape(-1, block_examples)
-        places = np.zeros(examples.count, np.int64)
-        places[layout] = np.arange(len(layout))
-
-        blocks, seats = np.divmod(places[examples.rows], block_examples)
-        self._maxima = np.zeros((terms, len(self._examples)))
-        np.maximum.at(self._maxima, (examples.terms, blocks), examples.weights)
-        cells = examples.terms * len(self._examples) + blocks
-        order = np.argsort(cells, kind="stable")
-        self._offsets = arrays.offsets_of(np.bincount(cells, minlength=self._maxima.size))
-        self._seats, self._weights = seats[order], examples.weights[order]
+    """``blocks`` over terms numbered below ``terms``. The more alike a block's examples, the fewer are opened."""
+
+    blocks: Sequence[Block]
+    terms: int
 
     def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, the ``k`` examples with the highest scores and those scores, ties to the earlier example.
+        """For each query, the ``k`` examples with the highest scores and those scores, ties to the lower number.
 
         Where fewer examples share a term with the query, the remaining scores are 0.
         """
-        nearest, scores = np.zeros((queries.count, k), np.int64), np.zeros((queries.count, k))
-        asking, numbers = np.unique(queries.rows, return_inverse=True)
-        for first in range(0, len(asking), _QUERIES_AT_ONCE):
-            rows = asking[first : first + _QUERIES_AT_ONCE]
-            entries = slice(*np.searchsorted(numbers, [first, first + _QUERIES_AT_ONCE]))
-            some = Vectors(len(rows), numbers[entries] - first, queries.terms[entries], queries.weights[entries])
-            nearest[rows], scores[rows] = self._search_together(some, k)
-        return nearest, scores
-
-    def _search_together(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Open each query's blocks in waves that double in size, and merge only the scores that reach its top."""
-        terms, columns = np.unique(queries.terms, return_inverse=True)
-        dense = np.zeros((queries.count, len(terms)))
-        dense[queries.rows, columns] = queries.weights
-        bounds = dense @ self._maxima[terms] * _ROUNDING_MARGIN
-        by_bound, everyone, opened = np.argsort(-bounds, axis=1), np.arange(queries.count), 0
-        nearest, scores = np.zeros((queries.count, k), np.int64), np.zeros((queries.count, k))
-        while True:
-            wave = by_bound[:, opened : opened + min(opened + 1, _MAX_WAVE)]
-            bound = np.take_along_axis(bounds, wave, 1)
-            asking, places = np.nonzero((bound > 0) & (bound >= scores[:, -1:]))
-            if not len(asking):
-                return nearest, scores
-            blocks, opened = wave[asking, places], opened + wave.shape[1]
-            found = self._block_scores(queries, asking, blocks)
-            visits, seats = np.nonzero((found > 0) & (found >= scores[asking, -1:]))
-            rows = np.append(everyone.repeat(k), asking[visits])
-            examples = np.append(nearest, self._examples[blocks[visits], seats])
-            merged = np.append(scores, found[visits, seats])
-            order = np.lexsort((examples, -merged, rows))
-            best = order[np.searchsorted(rows[order], everyone)[:, None] + np.arange(k)]
-            nearest, scores = examples[best], merged[best]
-
-    def _block_scores(self, queries: Vectors, asking: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """For pairs of a query and a block: the query's score for each example of the block."""
-        offsets, width = np.searchsorted(queries.rows, np.arange(queries.count + 1)), self._examples.shape[1]
-        sizes = np.diff(offsets)[asking]
-        entries, visits = arrays.ranges(offsets[asking], sizes), np.repeat(np.arange(len(asking)), sizes)
-        cells = queries.terms[entries] * len(self._examples) + blocks[visits]
-        lengths = self._offsets[cells + 1] - self._offsets[cells]
-        postings = arrays.ranges(self._offsets[cells], lengths)
-        slots = np.repeat(visits * width, lengths) + self._seats.take(postings)
-        products = np.repeat(queries.weights[entries], lengths) * self._weights.take(postings)
-        return np.bincount(slots, products, len(asking) * width).reshape(-1, width)
+        loads = np.array_split(np.arange(len(queries)), 1 + len(queries) // _QUERIES_AT_ONCE)
+        tops = [self._search_together(queries.take(rows), k) for rows in loads]
+        return np.vstack([top.examples for top in tops]), np.vstack([top.scores for top in tops])
+
+    def _search_together(self, queries: Vectors, k: int) -> _Top:
+        distinct, slots = arrays.factorize(queries.terms)
+        slot_of = np.full(self.terms, len(distinct), np.int32)
+        slot_of[distinct] = np.arange(len(distinct))
+        queries, top = Vectors(slots, queries.weights, queries.offsets), _Top(len(queries), k)
+
+        def by_slot(block: Block, values: np.ndarray, otherwise: float) -> np.ndarray:
+            table = np.full(len(distinct) + 1, otherwise, values.dtype)
+            table[slot_of.take(block.terms)] = values
+            return table
+
+        bounds = np.zeros((len(self.blocks), len(queries)))
+        for bound, block in zip(bounds, self.blocks):
+            bound += arrays.sums(by_slot(block, block.maxima, 0).take(slots) * queries.weights, queries.offsets)
+        is_first = bounds == bounds.max(axis=0, initial=0)
+        for turn in (is_first, ~is_first):
+            for block, bound, is_due in zip(self.blocks, bounds, turn):
+                if len(asking := np.flatnonzero(is_due & (bound >= top.floor()))):
+                    own, places = queries.take(asking), by_slot(block, np.arange(len(block.terms)), -1)
+                    scores = block.scores(Vectors(places.take(own.terms), own.weights, own.offsets))
+                    top.offer(asking, block.examples, scores)
+        return top

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm import arrays, corpus, words
 from logloom.llm.batches import count_batches
+from logloom.llm.block_max import Vectors
 from logloom.operators.skew import lookup_join
 from logloom.storage import Scratch
 
@@ -30,34 +31,44 @@ def term_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return arrays.tally(found.hashes, found.offsets)
 
 
+def damped(counts: np.ndarray) -> np.ndarray:
+    """How much a term counts that a text holds so many times: 1 + ln tf."""
+    return 1 + np.log(counts, dtype=float)
+
+
 @dataclass(frozen=True)
 class Frequencies:
-    """How many of a corpus's ``documents`` hold each of the listed ``terms``."""
+    """How many of a corpus's ``documents`` hold each of the listed ``terms``. A term's place is its number."""
 
     documents: int
     terms: np.ndarray
     holders: np.ndarray
 
-    def weights(self, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-        """For the output of :func:`term_counts`: (1 + ln tf) (1 + ln((1 + N) / (1 + df))), scaled to unit length.
-
-        Also gives each text's :data:`UNLISTED` terms, for which df was taken to be 1.
-        """
-        distinct, of_term = arrays.factorize(terms)
-        holders = np.ones(len(distinct))
+    def factors(self, stressed: np.ndarray, emphases: np.ndarray) -> np.ndarray:
+        """For each listed term, and last for any other: 1 + ln((1 + N) / (1 + df)), times any emphasis."""
+        factors = 1 + np.log((1 + self.documents) / (1 + np.append(self.holders, 1)))
+        factors[np.searchsorted(self.terms, stressed)] *= emphases
+        return factors
+
+    def vectors(
+        self, factors: np.ndarray, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray
+    ) -> tuple[Vectors, pa.ListArray]:
+        """For the output of :func:`term_counts`: the listed part of each text's unit vector, and :data:`UNLISTED`."""
+        distinct, of_term = np.unique(terms, return_inverse=True)
+        numbers = np.full(len(distinct), -1)
         is_listed, places = arrays.find(self.terms, distinct)
-        holders[is_listed] = self.holders[places]
-        weights = (1 + np.log(counts)) * (1 + np.log((1 + self.documents) / (1 + holders)))[of_term]
+        numbers[is_listed] = places
+        numbers = numbers[of_term]
+        weights = damped(counts) * factors[numbers]
         weights /= np.repeat(np.sqrt(arrays.sums(weights**2, offsets)), np.diff(offsets))
-        guessed = np.flatnonzero(~is_listed[of_term])
+        listed, guessed = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
         unlisted = pa.record_batch({"term": terms[guessed], "share": weights[guessed] ** 2}).to_struct_array()
-        return weights, arrays.to_lists(unlisted, np.searchsorted(guessed, offsets))
+        vectors = Vectors(numbers[listed], weights[listed], np.searchsorted(listed, offsets))
+        return vectors, arrays.to_lists(unlisted, np.searchsorted(guessed, offsets))
 
 
-def count_frequencies(
-    documents: DataFrame, max_listed: int, wanted: np.ndarray
-) -> tuple[Frequencies, DataFrame | None]:
-    """Count over all documents, and list the ``wanted`` terms and at most ``max_listed`` of the commonest.
+def count_frequencies(documents: DataFrame, max_listed: int, wanted: DataFrame) -> tuple[Frequencies, DataFrame | None]:
+    """Count over all documents, and list each ``wanted`` ``term`` and at most ``max_listed`` of the commonest.
 
     The *rare* terms that did not fit, if any, stay in a table for :func:`with_scale`. Terms that only one document
     holds, which is most of them, need to be in neither.
@@ -72,8 +83,8 @@ def count_frequencies(
     histogram = table.groupBy("holders").count().toArrow().sort_by([("holders", "descending")])
     beyond = histogram["holders"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > max_listed]
     is_rare = F.col("holders") <= int(beyond.max(initial=0))
-    named = F.broadcast(spark.createDataFrame(pa.table({"term": wanted})))
-    listed = table.where(~is_rare).union(table.where(is_rare).join(named, "term")).toArrow().sort_by("term")
+    both = table.join(wanted.distinct().withColumn("is_wanted", F.lit(True)), "term", "full")
+    listed = both.where(F.col("is_wanted") | ~is_rare).select("term", "holders").fillna(1).toArrow().sort_by("term")
     frequencies = Frequencies(total, listed["term"].to_numpy(), listed["holders"].to_numpy())
     real, assumed = (1 + F.log((1 + total) / (1 + holders)) for holders in (F.col("holders"), F.lit(1)))
     rare = table.where(is_rare).select("term", (1 - (real / assumed) ** 2).alias("excess"))

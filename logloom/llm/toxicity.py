@@ -1,13 +1,12 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
-Texts are TF-IDF vectors of unit length. Left to themselves, neighbours would be chosen by topic, since insults are
-few among a text's words. So *telling* terms match first: those that toxic examples hold clearly more often.
-The cosine over those terms is exact, and so are the nearest examples that a block-max index finds for it. Each
-neighbour votes for its label with its similarity, and a logistic curve turns the two sums into a probability. The
-curve is fitted by cross-validation, in which each fold also has its telling terms chosen without it.
-
-An insult that few examples hold cannot prove itself telling. So a text without telling terms is compared with every
-example by the cosine over all terms. Those votes have their own curve, fitted by leaving out one example at a time.
+Texts are TF-IDF vectors over all their terms. Left to themselves, neighbours would be chosen by topic, since insults
+are few among a text's words. So the terms that toxic examples favour are emphasized, before the vectors are scaled to
+unit length. Similarities are therefore true cosines, and one block-max index finds every text's nearest examples
+exactly. Each votes for its label by the inverse square of its distance, and a logistic curve turns the odds of the
+vote into a probability. The curve is fitted by cross-validation, with emphases that have not seen the fold.
+
+Tasks build the index and run the folds. The application only passes on the compressed blocks and fits the curve.
 """
 
 from __future__ import annotations
@@ -16,258 +15,155 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm import arrays, corpus, tfidf, words
-from logloom.llm.batches import count_batches, map_batches
-from logloom.llm.block_max import BlockMaxIndex, Vectors
-from logloom.llm.full_search import FullIndex
+from logloom.llm import arrays, corpus, labelled_examples, tfidf
+from logloom.llm.batches import map_batches
+from logloom.llm.block_max import BlockMaxIndex
+from logloom.llm.labelled_examples import FOLDS
 from logloom.storage import Scratch
 
-_FOLDS = 5
-_FAMILY_SHINGLE_WORDS = 5
 _RIDGE = 1e-3
 _NEWTON_STEPS = 50
-_EXAMPLE = "doc_id bigint, toxic boolean, fold int, terms array<int>"
-_EVIDENCE = "array<struct<example_id: bigint, toxic: boolean, similarity: double>>"
+_SEARCHED_AT_ONCE = 3 << 20
+_EVIDENCE = "evidence array<struct<example_id: bigint, toxic: boolean, similarity: double>>"
+
+# What each side has before any neighbour votes, and the vote of a text's exact copy.
+_TOXIC_PRIOR, _CLEAN_PRIOR, _MAX_VOTE = 0.1, 1.0, 1000.0
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``neighbours`` examples vote.
+    """``neighbours`` examples vote. For ``boost`` and ``caution``, see ``labelled_examples.emphases``.
 
-    A term is telling if toxic examples hold it at least ``min_lift`` times as often as clean ones, with a G statistic
-    of at least ``min_evidence`` (p = 0.001). Significance alone would not do: given enough examples, every common
-    word passes the test as soon as toxic texts are a little longer.
-
-    The model is fitted on a sample of ``max_examples`` labelled rows, with all their terms. Every task holds it, and
-    the document frequencies of ``max_listed`` further terms. That bound only divides the work: the other frequencies
-    are joined.
+    The model is fitted on a random sample of whole labelled rows: at most ``max_examples``, with at most
+    ``max_postings`` distinct terms if each row's are added up. Every task holds their index, and the document
+    frequencies of their terms and of ``max_listed`` further ones. That last bound only divides the work, since the
+    other frequencies are joined.
     """
 
     neighbours: int = 15
-    min_lift: float = 2.0
-    min_evidence: float = 10.83
+    boost: float = 10.0
+    caution: float = 2.0
     max_examples: int = 30_000
+    max_postings: int = 10_000_000
     max_listed: int = 500_000
 
 
-@dataclass(frozen=True)
 class Jury:
-    """What tasks hold: the examples' ``terms``, ids and labels, and an index and a curve of votes for each search.
-
-    An example is ``subtle`` if it is toxic without a telling term.
-    """
-
-    frequencies: tfidf.Frequencies
-    terms: np.ndarray
-    is_telling: np.ndarray
-    ids: np.ndarray
-    toxic: np.ndarray
-    subtle: np.ndarray
-    index: BlockMaxIndex
-    full_index: FullIndex
-    neighbours: int
-    curve: np.ndarray
-    full_curve: np.ndarray
-
-    def judge(self, texts: list[str]) -> list:
-        """For each text: base log odds, what votes add, its likeness to a subtle voter, the voters, unlisted terms."""
-        vectors, unlisted = _vectors(self.frequencies, self.terms, *tfidf.term_counts(texts))
-        nearest, similarities = self.index.search(_narrowed(vectors, self.is_telling), self.neighbours)
-        others, cosines = self.full_index.search(vectors.only(similarities[vectors.rows, 0] == 0), self.neighbours)
-        in_full = cosines[:, :1] > 0
-        nearest, similarities = np.where(in_full, others, nearest), np.where(in_full, cosines, similarities)
+    """The packed ``blocks`` of the examples, and the ``emphases`` of the ``stressed`` terms without each fold."""
+
+    def __init__(self, blocks: list[bytes], stressed: np.ndarray, emphases: np.ndarray, neighbours: int) -> None:
+        self.blocks, self.stressed, self.emphases, self.neighbours = blocks, stressed, emphases, neighbours
+        by_block = [np.zeros((0, 3), np.int64), *map(labelled_examples.labels_of, blocks)]
+        self.labels, numbers = np.unique(np.vstack(by_block), axis=0, return_inverse=True)
+        self._numbers = np.split(numbers.ravel(), np.cumsum([len(own) for own in by_block[1:]]))
+        self._weighed: dict[int, tuple[np.ndarray, BlockMaxIndex]] = {}
+
+    def hear(self, frequencies: tfidf.Frequencies, texts: tuple[np.ndarray, ...], without_fold: int = FOLDS) -> list:
+        """For the ``tfidf.term_counts`` of some texts: each one's nearest examples, and its unlisted terms."""
+        factors, index = self._index(frequencies, without_fold)
+        vectors, unlisted = frequencies.vectors(factors, *texts)
+        nearest, similarities = index.search(vectors, self.neighbours)
         real = similarities > 0
-        voters = nearest[real]
-        fields = {"example_id": self.ids[voters], "toxic": self.toxic[voters], "similarity": similarities[real]}
-        evidence = arrays.to_lists(pa.record_batch(fields).to_struct_array(), arrays.offsets_of(real.sum(axis=1)))
-        odds = _votes(self.toxic, nearest, similarities) * np.where(in_full, self.full_curve, self.curve)
-        likeness = (cosines * np.append(self.subtle, False)[others]).max(axis=1)
-        return [odds[:, 0], odds[:, 1:].sum(axis=1), likeness, evidence, unlisted]
+        ids, toxic, _ = self.labels[nearest[real]].T
+        votes = pa.record_batch({"example_id": ids, "toxic": toxic == 1, "similarity": similarities[real]})
+        return [arrays.to_lists(votes.to_struct_array(), arrays.offsets_of(real.sum(axis=1))), unlisted]
+
+    def _index(self, frequencies: tfidf.Frequencies, without_fold: int) -> tuple[np.ndarray, BlockMaxIndex]:
+        """The terms' factors and the index. A process keeps the one that it has weighed last."""
+        if without_fold not in self._weighed:
+            self._weighed.clear()
+            factors = frequencies.factors(self.stressed, self.emphases[:, without_fold])
+            numbered = zip(self.blocks, self._numbers)
+            blocks = [labelled_examples.weighed_block(*own, factors, without_fold) for own in numbered]
+            self._weighed[without_fold] = factors, BlockMaxIndex(blocks, len(frequencies.terms))
+        return self._weighed[without_fold]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``jury`` of labelled examples, and the stored table of the ``rare_terms`` that it does not list, if any."""
+    """What tasks hold, the stored ``rare_terms`` that they do not, and the ``curve`` from log votes to log odds."""
 
-    jury: Jury
+    jury: Broadcast[Jury]
+    frequencies: Broadcast[tfidf.Frequencies]
     rare_terms: DataFrame | None
+    curve: np.ndarray
 
 
 def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> ToxicityModel:
     """Learn from ``labels``, a table of ``doc_id`` and ``toxic`` (0 or 1). All documents enter the frequencies.
 
-    Labels that are null or have no document are ignored. Copies and near copies with one label are one example.
+    Labels that are null or have no document are ignored. An id is one example per label, with the first of its texts in
+    their sort order. Copies under different ids are all examples.
     """
-    spark = documents.sparkSession
-    with Scratch(spark) as scratch:
-        examples = scratch.keep(_examples(documents, labels, settings.max_examples))
-        terms, is_telling = _example_terms(examples, settings)
-        frequencies, rare_terms = tfidf.count_frequencies(documents, settings.max_listed, terms)
-        shared = spark.sparkContext.broadcast(frequencies)
-
-        def weigh(batch: pa.RecordBatch) -> list:
-            counts, offsets = arrays.from_lists(batch["counts"])
-            vectors, unlisted = _vectors(shared.value, terms, batch["terms"].flatten().to_numpy(), counts, offsets)
-            offsets = np.searchsorted(vectors.rows, np.arange(len(batch) + 1))
-            entries = [arrays.to_lists(own, offsets) for own in (vectors.terms.astype(np.int32), vectors.weights)]
-            return [*batch.columns[:3], *entries, unlisted]
-
-        weighed = map_batches(examples, weigh, f"{_EXAMPLE}, weights array<double>, {tfidf.UNLISTED}")
-        table = tfidf.with_scale(weighed, rare_terms).toArrow().sort_by("doc_id")
-
-    ids, toxic, folds, scales = (table[name].to_numpy() for name in ("doc_id", "toxic", "fold", "scale"))
-    numbers, offsets = arrays.from_lists(table["terms"].combine_chunks())
-    weights, _ = arrays.from_lists(table["weights"].combine_chunks())
-    vectors = Vectors(len(ids), arrays.owners(offsets), numbers, weights * scales.repeat(np.diff(offsets)))
-    votes = np.zeros((len(ids), 3))
-    for fold in range(_FOLDS):
-        usable = _narrowed(vectors, is_telling[:, fold])
-        is_tested = folds[usable.rows] == fold
-        others = BlockMaxIndex(usable.only(~is_tested), is_telling[:, fold].sum())
-        found = others.search(usable.only(is_tested), settings.neighbours)
-        votes[folds == fold] = _votes(toxic, *found)[folds == fold]
-    final = is_telling[:, _FOLDS]
-    telling = _narrowed(vectors, final)
-    indexes = BlockMaxIndex(telling, final.sum()), FullIndex(vectors, len(terms))
-    unheard = np.flatnonzero(~votes[:, 1:].any(axis=1))
-    curves = _fit_curve(votes, toxic), _fit_full_curve(spark, indexes[1], toxic, unheard, settings.neighbours)
-    subtle = toxic & (np.bincount(telling.rows, minlength=len(ids)) == 0)
-    jury = Jury(frequencies, terms, final, ids, toxic, subtle, *indexes, settings.neighbours, *curves)
-    return ToxicityModel(jury, rare_terms)
+    context = documents.sparkSession.sparkContext
+    with Scratch(documents.sparkSession) as scratch:
+        examples = labelled_examples.sample(documents, labels, settings.max_examples, settings.max_postings, scratch)
+        terms = examples.select(F.explode("terms").alias("term"))
+        listed, rare_terms = tfidf.count_frequencies(documents, settings.max_listed, terms)
+        frequencies = context.broadcast(listed)
+        emphases = labelled_examples.emphases(examples, settings.boost, settings.caution)
+        blocks = labelled_examples.pack_blocks(examples, frequencies)
+        jury = context.broadcast(Jury(blocks, *emphases, settings.neighbours))
+        return ToxicityModel(jury, frequencies, rare_terms, _calibrate(examples, jury, frequencies))
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and its nearest examples as ``evidence``. No text is shuffled.
 
-    Only the text counts, all of it. Equally near examples are taken by their ids. A text that shares no term with
-    any example, such as a null or empty one, has no evidence and scores what examples without votes did. Without
-    toxic examples, every score is 0. Null ids and repeated rows are scored like any other row.
-
-    No curve has seen a copy of an example. So where neither a text nor a toxic voter has a telling term, the score
-    moves towards 1 by their squared cosine, the share of the text's vector that the example accounts for.
+    Only the text counts, all of it, however long it is. Equally near examples are taken by their ids. A text that
+    shares no term with any example, such as a null or empty one, has no evidence and scores what the priors do. Without
+    toxic examples, every score is 0. Null ids and repeated rows are scored like any other row, further columns are
+    ignored, and an empty corpus gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model.jury)
+    jury, frequencies, (base, slope) = model.jury, model.frequencies, model.curve.tolist()
 
     def judge(batch: pa.RecordBatch) -> list:
-        return [batch["doc_id"], *shared.value.judge(batch["text"].to_pylist())]
+        return [batch["doc_id"], *jury.value.hear(frequencies.value, tfidf.term_counts(batch["text"].to_pylist()))]
 
     texts = documents.select(corpus.doc_id(), corpus.text_of())
-    layout = f"doc_id bigint, base double, lean double, likeness double, evidence {_EVIDENCE}, {tfidf.UNLISTED}"
-    judged = map_batches(texts, judge, layout)
-    # A vector's length scales all its similarities alike, so it cannot change who votes, and matters only if any do.
-    judged = judged.withColumn("unlisted", F.when(F.size("evidence") > 0, F.col("unlisted")))
-    voted = 0.5 + 0.5 * F.tanh((F.col("base") + F.col("lean") * F.sqrt("scale")) / 2)
-    copied = F.least((F.col("likeness") * F.col("scale")) ** 2, F.lit(1.0))
-    evidence = F.transform("evidence", lambda vote: vote.withField("similarity", vote["similarity"] * F.col("scale")))
-    scaled = tfidf.with_scale(judged, model.rare_terms)
-    return scaled.select("doc_id", (voted + (1 - voted) * copied).alias("score"), evidence.alias("evidence"))
-
-
-def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """A sample of the labelled texts: ``doc_id``, ``toxic``, a ``fold``, and the ``counts`` of their ``terms``.
-
-    Texts with the same lowest shingle hash are one family. Otherwise every rare word of a much-copied toxic text would
-    look telling, and its copies in other folds would vouch for it.
-    """
-
-    def count(batch: pa.RecordBatch) -> list:
-        texts = batch["text"].to_pylist()
-        terms, counts, offsets = tfidf.term_counts(texts)
-        grams, bounds = words.shingle_sets(texts, _FAMILY_SHINGLE_WORDS)
-        families = np.where(np.diff(bounds), np.append(grams, 0)[bounds[:-1]], 0)
-        lists = arrays.to_lists(terms, offsets), arrays.to_lists(counts, offsets)
-        return [batch["doc_id"], batch["toxic"], families, *lists]
-
-    known = labels.select(corpus.doc_id(), F.col("toxic").cast("boolean")).dropna().distinct()
-    known, draw = known.join(documents.select(corpus.doc_id()), "doc_id", "left_semi"), F.xxhash64("doc_id")
-    sample = known.where(corpus.is_drawn(draw, 2 * limit / max(known.count(), 1))).orderBy(draw, "toxic")
-    labelled = documents.select(corpus.doc_id(), corpus.text_of()).join(F.broadcast(sample.limit(limit)), "doc_id")
-    layout = "doc_id bigint, toxic boolean, family bigint, terms array<bigint>, counts array<bigint>"
-    first = F.min(F.struct("doc_id", "terms", "counts")).alias("first")
-    distinct = map_batches(labelled, count, layout).groupBy("family", "toxic").agg(first)
-    fold = F.pmod("family", _FOLDS).cast("int").alias("fold")
-    return distinct.select("first.doc_id", "toxic", fold, "first.terms", "first.counts")
+    judged = map_batches(texts, judge, f"doc_id bigint, {_EVIDENCE}, {tfidf.UNLISTED}", _SEARCHED_AT_ONCE)
+    # A vector's length scales all its similarities alike, so putting it right cannot change who votes.
+    evidence = F.transform(
+        "evidence", lambda vote: vote.withField("similarity", F.least(vote["similarity"] * F.col("scale"), F.lit(1.0)))
+    )
+    chance = 0.5 + 0.5 * F.tanh((base + slope * _log_votes()) / 2)
+    scaled = tfidf.with_scale(judged, model.rare_terms).withColumn("evidence", evidence)
+    return scaled.select("doc_id", chance.alias("score"), "evidence")
 
 
-def _example_terms(examples: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """All terms in ascending order, and for each whether it is telling without each fold and, last, with all folds."""
+def _log_votes() -> Column:
+    """The log of the toxic over the clean votes of a row's ``evidence``.
 
-    def count(batch: pa.RecordBatch) -> list:
-        terms, offsets = arrays.from_lists(batch["terms"])
-        rows = arrays.owners(offsets)
-        return [terms, batch["fold"].take(rows), batch["toxic"].take(rows), np.ones_like(terms)]
-
-    sizes = examples.groupBy("fold", "toxic").count().collect()
-
-    def evidence_without(fold: int) -> Column:
-        kept = [(F.col("fold") != fold) & (F.col("toxic") == label) for label in (True, False)]
-        in_toxic, in_clean = (F.sum(F.when(rows, F.col("holders")).otherwise(0)) for rows in kept)
-        toxic, clean = (sum(n for own, side, n in sizes if own != fold and side == label) for label in (True, False))
-        leans_toxic = in_toxic * clean >= in_clean * toxic * settings.min_lift
-        return F.when(leans_toxic, _g_statistic(in_toxic, in_clean, toxic, clean)).otherwise(0.0)
-
-    holders = count_batches(examples.drop("counts"), count, "term bigint, fold int, toxic boolean, holders bigint")
-    tests = [(evidence_without(fold) >= settings.min_evidence).alias(f"without_{fold}") for fold in range(_FOLDS + 1)]
-    terms, *verdicts = holders.groupBy("term").agg(*tests).toArrow().sort_by("term").columns
-    return terms.to_numpy(), np.column_stack([verdict.to_numpy() for verdict in verdicts])
-
-
-def _g_statistic(in_toxic: Column, in_clean: Column, toxic: int, clean: int) -> Column:
-    """Dunning's log-likelihood ratio for a term that so many examples of each label hold."""
-
-    def x_log_x(*counts: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
-
-    holders = in_toxic + in_clean
-    cells = x_log_x(in_toxic, in_clean, toxic - in_toxic, clean - in_clean, F.lit(toxic + clean))
-    margins = x_log_x(holders, toxic + clean - holders, F.lit(toxic), F.lit(clean))
-    return 2 * (cells - margins)
-
-
-def _vectors(
-    frequencies: tfidf.Frequencies, known: np.ndarray, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray
-) -> tuple[Vectors, pa.ListArray]:
-    """The known terms of some texts' unit vectors, numbered by their place, and the texts' unlisted terms."""
-    distinct, of_term = arrays.factorize(terms)
-    is_known, places = arrays.find(known, distinct)
-    found = is_known[of_term]
-    numbers = places[(np.cumsum(is_known) - 1)[of_term[found]]]
-    weights, unlisted = frequencies.weights(terms, counts, offsets)
-    return Vectors(len(offsets) - 1, arrays.owners(offsets)[found], numbers, weights[found]), unlisted
-
-
-def _narrowed(vectors: Vectors, is_kept: np.ndarray) -> Vectors:
-    """The vectors with only the terms of a mask, numbered by their place among those."""
-    kept = vectors.only(is_kept[vectors.terms])
-    return Vectors(kept.count, kept.rows, np.searchsorted(np.flatnonzero(is_kept), kept.terms), kept.weights)
+    Unit vectors lie apart by the root of 2 - 2 cos. A vote is the inverse square of that, less what a stranger's is.
+    """
 
+    def total(label: bool, prior: float) -> Column:
+        cosines = F.filter("evidence", lambda vote: vote["toxic"] == label)["similarity"]
+        return F.aggregate(cosines, F.lit(prior), lambda votes, cosine: votes + cosine / (1 + 1 / _MAX_VOTE - cosine))
 
-def _votes(toxic: np.ndarray, nearest: np.ndarray, similarities: np.ndarray) -> np.ndarray:
-    """For each text: a constant, and the roots of the summed similarities of its toxic and its clean neighbours."""
-    is_toxic = np.append(toxic, False)[nearest]
-    sides = [np.sqrt((similarities * side).sum(axis=1)) for side in (is_toxic, ~is_toxic)]
-    return np.column_stack([np.ones(len(nearest)), *sides])
+    return F.log(total(True, _TOXIC_PRIOR) / total(False, _CLEAN_PRIOR))
 
 
-def _fit_full_curve(spark: SparkSession, index: FullIndex, toxic: np.ndarray, tested: np.ndarray, k: int) -> np.ndarray:
-    """The curve for the cosine over all terms, from how the other examples vote on each of the ``tested`` ones."""
-    if not toxic[tested].any():
-        return np.array([-np.log(1 + len(toxic)) if toxic.any() else -np.inf, 0.0, 0.0])
-    shared = spark.sparkContext.broadcast(index)
+def _calibrate(examples: DataFrame, jury: Broadcast[Jury], frequencies: Broadcast[tfidf.Frequencies]) -> np.ndarray:
+    """The curve that fits how the other folds vote on each example. One number per example leaves the tasks."""
 
-    def vote(batch: pa.RecordBatch) -> list:
-        own = tested[batch["id"].to_numpy()]
-        nearest, cosines = shared.value.search(shared.value.examples(own), k + 1)
-        is_other = nearest != own[:, None]
-        votes = _votes(toxic, nearest, cosines * (is_other & (is_other.cumsum(axis=1) <= k)))
-        return [batch["id"], arrays.rows_to_lists(votes)]
+    def judge(batch: pa.RecordBatch) -> list:
+        parts = []
+        for fold in batch["fold"].unique().to_pylist():
+            own = batch.filter(pc.equal(batch["fold"], fold))
+            texts = own["terms"].flatten().to_numpy(), *arrays.from_lists(own["counts"])
+            parts.append((own["toxic"], jury.value.hear(frequencies.value, texts, fold)[0]))
+        return [pa.concat_arrays(column) for column in zip(*parts)]
 
-    table = map_batches(spark.range(len(tested)), vote, "id bigint, votes array<double>").toArrow().sort_by("id")
-    shared.destroy()
-    return _fit_curve(np.array(table["votes"].to_pylist()), toxic[tested])
+    by_fold = examples.repartitionByRange(2 * FOLDS, "fold", "doc_id").sortWithinPartitions("fold")
+    judged = map_batches(by_fold, judge, f"toxic boolean, {_EVIDENCE}", _SEARCHED_AT_ONCE)
+    votes, toxic = judged.select(_log_votes().alias("votes"), "toxic").toArrow().sort_by("votes").columns
+    return _fit_curve(np.column_stack([np.ones(len(votes)), votes.to_numpy()]), toxic.to_numpy())
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -277,7 +173,7 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 def _fit_curve(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Platt scaling: logistic regression on softened labels, by Newton steps that are shortened until they help."""
     if not toxic.any():
-        return np.array([-np.inf, 0.0, 0.0])
+        return np.array([-np.inf, 0.0])
     targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
 
     def loss(curve: np.ndarray) -> float:

@@ -10,8 +10,7 @@ import numpy as np
 import pytest
 
 from logloom.llm import tfidf, toxicity
-from logloom.llm.block_max import BlockMaxIndex, Vectors
-from logloom.llm.full_search import FullIndex
+from logloom.llm.block_max import Block, BlockMaxIndex, Vectors
 from tests.llm.support import BLANK_TEXTS, corpus, prose
 from tests.support import assert_same_rows
 
@@ -21,36 +20,48 @@ INSULTS = ["zork", "grue", "snark", "gnöll"]
 
 def sparse(matrix):
     rows, terms = np.nonzero(matrix)
-    return Vectors(len(matrix), rows, terms, matrix[rows, terms])
+    return Vectors(terms, matrix[rows, terms], np.searchsorted(rows, np.arange(len(matrix) + 1)))
 
 
-def test_the_index_finds_the_exact_top_with_ties_to_the_earlier_example():
-    draw = np.random.default_rng(10)
-    examples, queries = (draw.integers(1, 4, (n, 40)) * (draw.random((n, 40)) < 0.06) / 4 for n in (500, 700))
-    nearest, scores = BlockMaxIndex(sparse(examples), 40, block_examples=16).search(sparse(queries), 5)
-    products = queries @ examples.T
-    expected = np.argsort(-products, axis=1, kind="stable")[:, :5]
-    assert np.array_equal(scores, np.take_along_axis(products, expected, 1))
-    assert np.array_equal(nearest[scores > 0], expected[scores > 0])
+def index_of(examples, blocks):
+    return BlockMaxIndex([Block.invert(own, sparse(examples[own])) for own in blocks], examples.shape[1])
 
 
-def test_the_full_index_finds_the_exact_top_over_common_and_rare_terms():
-    draw, shares = np.random.default_rng(10), np.geomspace(0.3, 0.002, 60)
-    examples, queries = (draw.integers(1, 4, (n, 60)) * (draw.random((n, 60)) < shares) / 4 for n in (500, 700))
-    nearest, scores = FullIndex(sparse(examples), 60).search(sparse(queries), 5)
+@pytest.mark.parametrize("shares", [np.full(40, 0.06), np.geomspace(0.3, 0.002, 60)], ids=["even", "common and rare"])
+@pytest.mark.parametrize("blocks", [1, 31, 125])
+def test_the_index_finds_the_exact_top_with_ties_to_the_earlier_example(shares, blocks):
+    draw, width = np.random.default_rng(10), len(shares)
+    examples, queries = (draw.integers(1, 4, (n, width)) * (draw.random((n, width)) < shares) / 4 for n in (500, 1500))
+    nearest, scores = index_of(examples, np.array_split(draw.permutation(500), blocks)).search(sparse(queries), 5)
     products = queries @ examples.T
     expected = np.argsort(-products, axis=1, kind="stable")[:, :5]
     assert np.array_equal(scores, np.take_along_axis(products, expected, 1))
     assert np.array_equal(nearest[scores > 0], expected[scores > 0])
 
 
-def unit_vector(text, texts):
-    holders = Counter(word for other in texts for word in set((other or "").lower().split()))
-    weights = {
-        word: (1 + math.log(count)) * (1 + math.log((1 + len(texts)) / (1 + holders[word])))
-        for word, count in Counter(text.lower().split()).items()
-    }
-    return {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
+def test_blocks_that_cannot_reach_the_top_stay_closed(monkeypatch):
+    examples, opened, scores = np.column_stack([np.full(80, 0.1), np.eye(10).repeat(8, axis=0)]), [], Block.scores
+    monkeypatch.setattr(Block, "scores", lambda block, queries: opened.append(block) or scores(block, queries))
+    nearest, _ = index_of(examples, np.split(np.arange(80), 10)).search(sparse(examples[[30]]), 5)
+    assert nearest.tolist() == [[24, 25, 26, 27, 28]] and len(opened) == 1
+
+
+def assert_evidence_is_the_top_cosines(model, rows, examples, scored):
+    """Compare with the cosines over all terms of every text with every example."""
+    counts = [Counter((text or "").lower().split()) for _, text in rows]
+    holders = Counter(word for own in counts for word in own)
+    emphases = dict(zip(model.jury.value.stressed.tolist(), model.jury.value.emphases[:, -1]))
+    columns = {word: (place, term) for place, (word, term) in enumerate(zip(holders, tfidf.term_counts([*holders])[0]))}
+    vectors = np.zeros((len(rows), len(holders)))
+    for vector, own in zip(vectors, counts):
+        for word, count in own.items():
+            (place, term), rarity = columns[word], 1 + math.log((1 + len(rows)) / (1 + holders[word]))
+            vector[place] = (1 + math.log(count)) * rarity * emphases.get(term, 1)
+        vector /= np.linalg.norm(vector) or 1
+    for (key, _), cosines in zip(rows, vectors @ vectors[examples].T):
+        best = [place for place in np.argsort(-cosines.round(12), kind="stable")[:15] if cosines[place]]
+        expected = [(examples[place], pytest.approx(cosines[place])) for place in best]
+        assert [(vote.example_id, vote.similarity) for vote in scored[key].evidence] == expected
 
 
 @pytest.mark.parametrize("max_listed", [500_000, 20])
@@ -61,45 +72,43 @@ def test_unseen_texts_are_scored_by_their_nearest_examples(spark, max_listed):
     rows = [*enumerate(texts), (None, texts[395]), (395, texts[395])]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 1), (301, None), (None, 1), (9999, 1), (400, 0)]
     documents = corpus(spark, rows)
-    settings = toxicity.Settings(min_evidence=25, max_listed=max_listed)
-    model = toxicity.train(documents, corpus(spark, labels, LABELS), settings)
+    model = toxicity.train(documents, corpus(spark, labels, LABELS), toxicity.Settings(max_listed=max_listed))
     assert (model.rare_terms is None) == (max_listed > 20)
     scored = toxicity.score(documents, model).collect()
     found = {row.doc_id: row for row in scored}
     assert len(scored) == len(rows) and found[None][1:] == found[395][1:]
     assert all(found[n].score > 0.5 if n % 5 == 0 else found[n].score < 0.05 for n in range(300, 400))
     assert all(0 < found[n].score < 0.05 and not found[n].evidence for n in (400, 401, 402)) and found[403].score > 0.5
-
-    every_text = [text for _, text in rows]
-    query = unit_vector(texts[395], every_text)
-    examples = {n: unit_vector(texts[n], every_text) for n in range(0, 300, 5)}
-    cosines = {n: sum(query.get(word, 0) * own.get(word, 0) for word in INSULTS) for n, own in examples.items()}
-    nearest = sorted(cosines, key=cosines.get, reverse=True)[:15]
-    assert [tuple(vote) for vote in found[395].evidence] == [(n, True, pytest.approx(cosines[n])) for n in nearest]
+    assert all(vote.toxic for vote in found[395].evidence)
+    assert_evidence_is_the_top_cosines(model, rows, range(300), found)
 
 
-@pytest.mark.parametrize("max_listed", [500_000, 20])
-def test_texts_without_telling_terms_are_searched_by_all_their_terms(spark, max_listed):
+@pytest.mark.parametrize("boost", [10, 0])
+def test_a_copy_of_an_example_is_judged_by_it_without_any_telling_term(spark, boost):
     draw = random.Random(13)
     texts = [" ".join(prose(draw, 40) + INSULTS * (n % 5 == 0) + ["wumpus"] * (n == 1)) for n in range(120)]
-    texts += [texts[1], " ".join(texts[0].split()[:40])]
-    documents = corpus(spark, enumerate(texts))
+    texts[98:100] = texts[2], texts[2] + " ba"
+    rows = list(enumerate([*texts, texts[1], " ".join(texts[0].split()[:40])]))
     labels = corpus(spark, [(n, int(n % 5 == 0 or n == 1)) for n in range(100)], LABELS)
-    model = toxicity.train(documents, labels, toxicity.Settings(min_evidence=25, max_listed=max_listed))
-    found = {row.doc_id: row for row in toxicity.score(documents, model).collect()}
-    assert found[1].score > 0.5 and found[120].score > 0.5 > found[121].score
-    examples = [unit_vector(text, texts) for text in texts[:100]]
-    for key in (111, 120):
-        query = unit_vector(texts[key], texts)
-        cosines = [sum(weight * own.get(word, 0) for word, weight in query.items()) for own in examples]
-        expected = [(n, pytest.approx(cosines[n])) for n in sorted(range(100), key=lambda n: -cosines[n])[:15]]
-        assert [(vote.example_id, vote.similarity) for vote in found[key].evidence] == expected
+    model = toxicity.train(corpus(spark, rows), labels, toxicity.Settings(boost=boost))
+    found = {row.doc_id: row for row in toxicity.score(corpus(spark, rows), model).collect()}
+    assert found[1].score > 0.5 and found[120].score > 0.5 and (found[121].score < 0.5) == (boost > 0)
+    assert [vote.example_id for vote in found[98].evidence[:3]] == [2, 98, 99]
+    assert set(tfidf.term_counts(INSULTS)[0]) <= set(model.jury.value.stressed) or not boost
+    assert_evidence_is_the_top_cosines(model, rows, range(100), found)
+
+
+@pytest.mark.parametrize(("bounds", "examples"), [({"max_examples": 7}, 7), ({"max_postings": 38}, 12)])
+def test_the_sample_is_whole_rows_within_both_bounds(spark, bounds, examples):
+    documents = corpus(spark, [(n, f"ba ke own{n}") for n in range(40)] * 2)
+    labels = corpus(spark, [(n, n % 2) for n in range(40)], LABELS)
+    assert len(toxicity.train(documents, labels, toxicity.Settings(**bounds)).jury.value.labels) == examples
 
 
 def test_terms_beyond_the_bound_stay_in_a_table_unless_they_are_wanted(spark):
-    documents, (wanted, *_) = corpus(spark, enumerate(["a b c d", "a b c", "a a", None])), tfidf.term_counts(["c"])
-    frequencies, rare = tfidf.count_frequencies(documents, 2, wanted)
-    assert (frequencies.documents, sorted(frequencies.holders), rare.count()) == (4, [2, 3], 2)
+    documents, (terms, *_) = corpus(spark, enumerate(["a b c d", "a b c", "a a", None])), tfidf.term_counts(["c d"])
+    frequencies, rare = tfidf.count_frequencies(documents, 2, spark.createDataFrame(zip(terms.tolist()), "term bigint"))
+    assert (frequencies.documents, sorted(frequencies.holders), rare.count()) == (4, [1, 2, 3], 2)
 
 
 def test_without_examples_every_score_is_zero(spark):

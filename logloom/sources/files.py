@@ -27,8 +27,8 @@ from logloom.tasks import blocks
 BLOCK = ["file", "block"]
 FILE_ORDER = ["file", "block", "position"]
 
-# The paths that Spark decompresses.
-COMPRESSED = r".*\.(?:bz2|deflate|gz|lz4|snappy|zst)"
+# The compressed files that Spark always reads in one block. Of the compressed ones, it divides only bzip2.
+UNSPLITTABLE = r".*\.(?:deflate|gz|lz4|snappy|zst)"
 
 
 def relative_path(spark: SparkSession, path: str) -> Column:
@@ -122,7 +122,7 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
 
 
 def with_written_order(output: DataFrame, name: str) -> DataFrame:
-    """For a scan of the folders of parts that ``file_no`` names: each row after its number in the whole."""
+    """For a scan of numbered files, whole or in parts, with their ``file_no``: each row after its number in all."""
     part = F.struct("file_no", parts.part_number().alias("part")).alias("file")
     if "row_index" in output.select("_metadata.*").columns:
         # Parquet numbers the rows of a part itself, however it is split.

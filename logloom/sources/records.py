@@ -7,6 +7,7 @@ wanted records wait in scratch space. The result does not depend on where blocks
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,8 +20,8 @@ from logloom.operators.skew import broadcast_if_small
 from logloom.sources import parts
 from logloom.sources.files import (
     BLOCK,
-    COMPRESSED,
     FILE_ORDER,
+    UNSPLITTABLE,
     FileChoice,
     list_files,
     sum_over_earlier_blocks,
@@ -39,11 +40,6 @@ _MIN_RECORD_SIZE = 2
 # The text before a file's first cut sorts ahead of its first block.
 _FILE_START = -1
 
-_SPLIT_BZIP2 = (
-    "%s cannot be cut at this delimiter while it is read in several blocks; unpack it, or set "
-    "spark.sql.files.maxPartitionBytes and spark.sql.files.openCostInBytes above its size"
-)
-
 
 def _unchanged(records: DataFrame) -> DataFrame:
     return records
@@ -134,9 +130,7 @@ def read_delimited_records(
     """The pieces between the occurrences of a literal delimiter, each a ``record``; ``FILE_ORDER`` sorts them.
 
     Occurrences are found from left to right. Empty pieces are records, save for one at the very end of a file.
-
-    One case is refused, because Spark's reader hides where the file ends: a delimiter that can overlap itself, such
-    as two line feeds, in a single bzip2 file that is read in several blocks.
+    Neither a file's compression nor its size changes a record.
     """
     if not delimiter:
         raise ValueError("the delimiter must not be empty")
@@ -151,21 +145,49 @@ def read_delimited_records(
     # Spark cuts in the wrong place when a block begins inside a run of such delimiters. So it only cuts at the
     # delimiter's last character, which is put back before each piece, and the records are found from those.
     glue = delimiter[-1]
-    pieces = scan(choice.narrowed(rf"(?!{COMPRESSED}\z).*"), glue)
+    pieces = scan(choice.narrowed(rf"(?!{UNSPLITTABLE}\z).*"), glue)
     pieces = pieces.select(*BLOCK, F.concat(F.lit(glue), "line").alias("text"))
     inner, seams = _cut(pieces, delimiter, 0, F.col("text"), sieve)
 
-    # The scan hides whether a file ends with the glue; its size tells, give or take a byte order mark.
-    sized = seams.join(list_files(spark, path).select("file", F.col("size").alias("file_size")), "file")
-    ends_with_glue = (F.col("file_size") - F.sum("size").over(Window.partitionBy("file"))).isin(0, 3)
-    text = F.concat(
-        F.substr("text", F.when(F.col("block") == _FILE_START, 2).otherwise(1)),
-        F.when(_is_last_seam() & ends_with_glue, glue).otherwise(""),
+    is_closed = F.col("is_closed") & _is_last_seam()
+    text = F.concat_ws(
+        "", F.substr("text", F.when(F.col("block") == _FILE_START, 2).otherwise(1)), F.when(is_closed, glue)
     )
-    refusal = F.raise_error(F.format_string(_SPLIT_BZIP2, "file"))
-    checked = F.when(F.col("block") == 0, F.col("line")).otherwise(refusal).alias("record")
-    compressed = scan(choice.narrowed(COMPRESSED), delimiter).select(*FILE_ORDER, checked)
-    return inner.unionByName(sieve.apply(_seam_records(sized, text, delimiter).unionByName(compressed)))
+    sewn = _seam_records(seams.join(_endings(spark, path, seams, delimiter), "file", "left"), text, delimiter)
+    unsplit = scan(choice.narrowed(UNSPLITTABLE), delimiter).withColumnRenamed("line", "record")
+    return inner.unionByName(sieve.apply(sewn.unionByName(unsplit)))
+
+
+def _endings(spark: SparkSession, path: str, seams: DataFrame, delimiter: str) -> DataFrame:
+    """Whether each ``file`` that has seams ``is_closed`` by the delimiter's last character, which the scan hides.
+
+    If it is, the pieces add up to its size, give or take a byte order mark. A bzip2 file does not tell its size. It is
+    surely closed if its last piece is empty, as in a log that ends with an empty line; any other is scanned again.
+    """
+    last_seam = F.max_by("text", "block")
+    ends_empty = (last_seam == "") | last_seam.endswith(delimiter[-1])
+    scanned = seams.groupBy("file").agg(F.sum("size").alias("scanned"), ends_empty.alias("is_closed"))
+    is_bzip2 = F.col("file").endswith(".bz2")
+    plain = scanned.where(~is_bzip2).join(list_files(spark, path), "file")
+    endings = plain.select("file", (F.col("size") - F.col("scanned")).isin(0, len(BOM_UTF8)).alias("is_closed"))
+    endings = endings.union(scanned.where(is_bzip2 & F.col("is_closed")).select("file", "is_closed"))
+    unsure = scanned.where(is_bzip2 & ~F.col("is_closed")).select("file", "scanned")
+    names = [name for name, _ in unsure.collect()]
+    return endings.union(_rescanned(spark, path, names, unsure, delimiter)) if names else endings
+
+
+def _rescanned(spark: SparkSession, path: str, names: Sequence[str], files: DataFrame, delimiter: str) -> DataFrame:
+    """:func:`_endings` of files whose last piece is not empty, by a scan that is reduced to one row per file.
+
+    Cut at another character of the delimiter, a closed file's pieces are longer by that character than those first
+    ``scanned``. A delimiter that only repeats one character leaves a single one at the end of the last record.
+    """
+    other = delimiter.rstrip(delimiter[-1])[-1:]
+    pieces = scan_text(spark, path, terminator=other or delimiter, only=names).groupBy("file")
+    if not other:
+        return pieces.agg(F.max_by(F.col("line").endswith(delimiter[-1]), F.struct("block", "position")))
+    sizes = pieces.agg(F.sum(F.octet_length("line") + len(other.encode())).alias("size"))
+    return sizes.join(files, "file").select("file", F.col("size") - F.col("scanned") == len(other.encode()))
 
 
 def _spark_can_cut(spark: SparkSession, path: str, delimiter: str) -> bool:

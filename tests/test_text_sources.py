@@ -82,14 +82,28 @@ def test_a_bzip2_file_that_is_read_in_several_blocks(spark, tmp_path):
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
         found = records.read_pattern_records(spark, root, "H", numbered=True)
         offsets = records.read_with_offsets(spark, root).select("byte_offset", "record")
-        with pytest.raises(Exception, match="f.bz2 cannot be cut at this delimiter"):
-            records.read_delimited_records(spark, root, "\nH\n").collect()
     assert found.select("block").distinct().count() > 3
     assert_same_rows(found.select("record_no", "record"), enumerate(texts, 1))
     lines = content.splitlines()
     assert_same_rows(offsets, zip(itertools.accumulate((len(line) + 1 for line in lines), initial=0), lines))
 
 
+@pytest.mark.parametrize("delimiter", ["\n\n", "###", "#\xe9#", "<>"])
+def test_bzip2_files_of_several_blocks_give_the_records_of_their_plain_text(spark, tmp_path, delimiter):
+    draw, texts = random.Random(4), {}
+    endings = ["x", delimiter, delimiter[-1], delimiter[:-1], delimiter + delimiter[1:], delimiter + delimiter[1:-1]]
+    for number, ending in enumerate(endings):
+        pieces = draw.choices([*delimiter, delimiter, "a", "bc", "def"], k=200_000)
+        texts[f"{number}.bz2"] = "".join(pieces) + "x" + ending
+    root = write_files(tmp_path, {name: bz2.compress(text.encode(), compresslevel=1) for name, text in texts.items()})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "15000", "spark.sql.files.maxPartitionNum": "8"}):
+        found = records.read_delimited_records(spark, root, delimiter).toPandas().sort_values(FILE_ORDER)
+    for name, text in texts.items():
+        own, pieces = found[found["file"] == name], text.split(delimiter)
+        assert own["block"].nunique() > 2
+        assert own["record"].tolist() == (pieces if pieces[-1] else pieces[:-1]), name
+
+
 def test_bytes_that_are_not_utf8_keep_their_records_and_offsets(spark, tmp_path, tiny_blocks):
     root = write_files(tmp_path, {"f": b"H\ncaf\xe9 au lait\nH\n\xff\xfe\n" * 10})
     found = records.read_pattern_records(spark, root, "H").selectExpr("hex(record)")

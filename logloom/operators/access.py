@@ -56,6 +56,25 @@ def count_by_month(accesses: DataFrame) -> DataFrame:
     return count_by(with_valid_stop(accesses), F.substring("stop_time", 1, 6), "stop_month", "accesses")
 
 
+def visits(accesses: DataFrame, idle_seconds: int = 1800) -> DataFrame:
+    """Each subscriber's visits, numbered in the order of time, with their span, accesses and bytes.
+
+    A visit ends once none of the subscriber's accesses has been open for more than ``idle_seconds``. Repeated records
+    count once. Those without a subscriber or valid times, or that start after they stop, are left out.
+    """
+    known = accesses.dropna(subset="called_st_id").distinct()
+    epochs = F.struct(*[F.unix_seconds(access_time(f"{end}_time")).alias(end) for end in ("start", "stop")])
+    spans = with_computed(known, "_epochs", epochs).select(
+        "called_st_id",
+        "_epochs.*",
+        F.lit(1).alias("accesses"),
+        *[_counted_bytes(f"{way}_bytes").alias(f"{way}_total") for way in ("input", "output")],
+    )
+    runs = intervals.merge_close(spans.where("start <= stop"), "called_st_id", "start", "stop", idle_seconds)
+    timed = runs.withColumns({end: F.timestamp_seconds(end) for end in ("start", "stop")})
+    return timed.withColumnsRenamed({"run_no": "visit_no", "start": "visit_start", "stop": "visit_stop"})
+
+
 def hourly_traffic(accesses: DataFrame) -> DataFrame:
     """Accesses and bytes per clock hour and access point, for a batch or a stream. No name counts as the empty one."""
     unit = F.coalesce("access_unit", F.lit("")).alias("access_unit")

@@ -111,3 +111,26 @@ def daily_coverage(intervals: DataFrame, key: str, start: str, stop: str) -> Dat
         )
         .withColumn("day", F.date_from_unix_date(F.col("day").cast("int")))
     )
+
+
+def merge_close(intervals: DataFrame, key: str, start: str, stop: str, gap: int) -> DataFrame:
+    """Join a key's intervals into runs, which end where more than ``gap`` seconds pass with none of them open.
+
+    Each run has its ``run_no`` from 1, its first start, its last stop, and the sums of all other columns. No start may
+    be after its stop. Intervals that start within one slot of ``gap`` seconds are surely in one run, so they are summed
+    up inside each task, and a key's window holds one row per slot however many intervals it has.
+    """
+    if gap < 0:
+        raise ValueError("the gap must not be negative")
+    amounts = intervals.drop(key, start, stop).columns
+    merged = [F.min(start).alias(start), F.max(stop).alias(stop), *[F.sum(name).alias(name) for name in amounts]]
+    in_order = Window.partitionBy(key).orderBy(start)
+    opens_run = F.coalesce(F.col(start) - F.max(stop).over(in_order.rowsBetween(*_BEFORE)) > gap, F.lit(True))
+    return (
+        intervals.groupBy(key, period_number(start, gap + 1))
+        .agg(*merged)
+        .withColumn("_opens_run", opens_run)
+        .withColumn("run_no", F.count_if("_opens_run").over(in_order.rowsBetween(*_SO_FAR)))
+        .groupBy(key, "run_no")
+        .agg(*merged)
+    )

@@ -58,7 +58,8 @@ SELECT *, 'kept' FROM access_records ANTI JOIN changes USING (session_id)
 def ip_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw access files: at which hours of the day the shared gateway was used from 5 to 25 July 2024."""
     work = Workspace(spark, data_dir)
-    return jobs.profile_address(spark, work.folder(), work.restore("access_lines"), GATEWAY, *PROFILE_RANGE).rows
+    output, landing = work.folder(), work.restore_pooled("access_lines")
+    return jobs.profile_address(spark, output, landing, GATEWAY, *PROFILE_RANGE).rows
 
 
 IP_HOURLY_PROFILE_SQL = f"""
@@ -70,7 +71,7 @@ WHERE client_ip = '{GATEWAY}' AND stop_time BETWEEN '2024-07-05' AND '2024-07-25
 def hourly_counts_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway's accesses per hour of the day, added up from the SequenceFiles of one run per half of July 2024."""
     work = Workspace(spark, data_dir)
-    output, landing = work.folder(), work.restore("access_lines")
+    output, landing = work.folder(), work.restore_pooled("access_lines")
     first, second = (jobs.profile_address(spark, output, landing, GATEWAY, *half).rows for half in HALVES_OF_JULY)
     totals = F.sum("accesses").alias("accesses"), F.count("*").cast("int").alias("run_count")
     return first.union(second).groupBy("hour_of_day").agg(*totals)
@@ -216,3 +217,27 @@ def subscriber_habit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regular subscriber's place among four typical daily usage patterns."""
     work = Workspace(spark, data_dir)
     return jobs.cluster_habits(spark, work.input("access_records"), work.folder("patterns"), work.folder(), SEED).rows
+
+
+def subscriber_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's accesses grouped into visits, which end after more than thirty idle minutes."""
+    return access.visits(_accesses(spark, data_dir))
+
+
+SUBSCRIBER_VISITS_SQL = f"""
+WITH spans AS (
+    SELECT *, {sql.access_time("start_time")} AS began, {sql.access_time("stop_time")} AS ended
+    FROM (SELECT DISTINCT * FROM access_records) WHERE called_st_id IS NOT NULL AND began <= ended
+), marked AS (
+    SELECT *, began - INTERVAL 1800 SECONDS <= max(ended) OVER (
+        PARTITION BY called_st_id ORDER BY began ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS goes_on
+    FROM spans
+), numbered AS (
+    SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY called_st_id ORDER BY began) AS visit_no
+    FROM marked
+)
+SELECT called_st_id, visit_no, min(began) AS visit_start, max(ended) AS visit_stop, count(*) AS accesses,
+    sum(greatest(input_bytes, 0))::BIGINT AS input_total, sum(greatest(output_bytes, 0))::BIGINT AS output_total
+FROM numbered GROUP BY called_st_id, visit_no
+"""

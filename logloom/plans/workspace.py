@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import storage
+from logloom.sinks.text import write_lines
 from logloom.sources import archive, parts
 from logloom.sources.datasets import read_table, table_path
 
@@ -35,12 +36,28 @@ class Workspace:
     def restore(self, table: str, in_order: bool = False) -> str:
         """Restore every file of a line table in parts, under its ``archive.name_from_id``, and return the folder.
 
-        The lines of a file keep their order only with ``in_order``, which costs a shuffle.
+        The lines of a file keep their order only with ``in_order``, which costs a sample and a sort.
         """
         root = self.folder("landing")
         parts.write_named_parts(self.table(table), [archive.name_from_id()], root, in_order)
         return root
 
+    def restore_pooled(self, table: str) -> str:
+        """Write the lines of a line table as ordinary text files, one per task, and return the folder.
+
+        This suits a job that asks neither for a line's file nor for its place. Nothing is shuffled.
+        """
+        root = self.folder("landing")
+        write_lines(self.table(table), "line_text", root)
+        return root
+
+    def restore_compressed(self, table: str) -> str:
+        """As :meth:`restore` in order, as the collectors send the files: gzip if the id is even, else bzip2."""
+        root, lines, is_even = self.folder("landing"), self.table(table), F.col("file_id") % 2 == 0
+        for codec, own in (("gzip", is_even), ("bzip2", ~is_even)):
+            parts.write_named_parts(lines.where(own), [archive.name_from_id()], root, True, codec)
+        return root
+
     def restore_listed(self, listing: DataFrame, *tables: str, in_order: bool = False) -> str:
         """As :meth:`restore`, for the files of a listing and at their ``file_path``."""
         root = self.folder("landing")

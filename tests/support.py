@@ -55,7 +55,10 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path)
     """Compare names, types and rows with what DuckDB gives for the statement."""
     expected = connect(data_dir).sql(statement).to_arrow_table()
     assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(actual, expected.to_pylist())
+    # PySpark cannot collect an instant on the first day of the year 1, but it can its time in UTC.
+    instants, epoch = [name for name, kind in actual.dtypes if kind == "timestamp"], F.expr("TIMESTAMP_NTZ '1970'")
+    in_utc = {name: F.timestamp_add("MICROSECOND", F.unix_micros(name), epoch) for name in instants}
+    assert_same_rows(actual.withColumns(in_utc), expected.to_pylist())
 
 
 def write_files(root: Path, files: dict[str, str | bytes]) -> str:
@@ -72,7 +75,8 @@ def write_in_parts(spark: SparkSession, root: Path, files: dict[str, list[str]],
     rows = [(key, 3 * n - 20, line) for key, lines in enumerate(files.values()) for n, line in enumerate(lines)]
     table = spark.createDataFrame(pd.DataFrame(rows[::-1]), schemas.ARCHIVED_LINES)
     listing = spark.createDataFrame(pd.DataFrame(enumerate(files)), "file_id bigint, file_path string").coalesce(1)
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    small_tasks = {"coalescePartitions.enabled": "false", "advisoryPartitionSizeInBytes": "100"}
+    with configured(spark, {f"spark.sql.adaptive.{name}": value for name, value in small_tasks.items()}):
         write_parts(table, F.broadcast(listing), str(root), in_order)
     return str(root)
 

@@ -18,7 +18,7 @@ from logloom.operators.aggregates import last_per_key
 from logloom.operators.filters import sample_percent
 from logloom.operators.joins import with_change_kinds
 from logloom.operators.ordering import shuffle_rows, total_order
-from logloom.sinks import write_table
+from logloom.sinks import numbered_files, require_new, write_table
 from logloom.sinks.bins import write_bins
 from logloom.sinks.keyed_table import KeyedTable
 from logloom.sinks.loads import read_loads, write_load
@@ -112,22 +112,35 @@ def bin_by_access_point(spark: SparkSession, input_path: str, output_path: str,
     return Outcome(written, report=counts)
 
 
-def sort_access(spark: SparkSession, input_path: str, output_path: str, files: int = 10) -> Outcome:
-    """Sort access records by stop time into numbered files that read as one ordered whole.
+def sort_access(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    files: int = 10,
+    as_csv: bool = False,
+    in_parts: bool = False,
+) -> Outcome:
+    """Sort access records by stop time into numbered Parquet or CSV files that read as one ordered whole.
 
-    Each file is a folder file_no=N of ordered Parquet parts, so that any number of tasks can sort and write it.
+    Equal stop times share a file. Its most frequent one aside, no file has over one and a half even shares. The whole
+    cluster sorts, and one task writes each file. In parts, each is a folder file_no=N that many tasks write.
     """
-    ordered = total_order(read_access(spark, input_path), "stop_time", files)
-    return Outcome(write_bins(ordered, "file_no", output_path))
+    require_new(spark, output_path)
+    ordered = total_order(read_access(spark, input_path), "stop_time", files, whole_files=not in_parts)
+    return Outcome(numbered_files.write_rows(ordered, output_path, as_csv, in_parts))
 
 
-def anonymize_access(spark: SparkSession, input_path: str, output_path: str, seed: int, files: int = 10) -> Outcome:
-    """Release access records as CSV, without address and access point, in an order that the seed decides.
+def anonymize_access(
+    spark: SparkSession, input_path: str, output_path: str, seed: int, files: int = 10, in_parts: bool = False
+) -> Outcome:
+    """Release access records as numbered CSV files, without address and access point, in an order that the seed fixes.
 
-    Each file is a folder file_no=N of ordered parts, so that any number of tasks can write it. Keep the seed secret.
+    One task writes each file. In parts, each is a folder file_no=N that many tasks write, with the same rows in the
+    same order. Keep the seed secret.
     """
     released = read_access(spark, input_path, placed=True).drop(*access.IDENTIFYING_FIELDS)
-    return Outcome(write_csv(shuffle_rows(released, FILE_ORDER, seed, files), output_path, by=["file_no"]))
+    shuffled = shuffle_rows(released, FILE_ORDER, seed, files, whole_files=not in_parts)
+    return Outcome(numbered_files.write_rows(shuffled, output_path, as_csv=True, in_parts=in_parts))
 
 
 def sample_access(spark: SparkSession, input_path: str, output_path: str, percent: float, seed: int) -> Outcome:
@@ -150,6 +163,11 @@ def report_heaviest_subscribers(
     return Outcome(write_csv(access.heaviest_subscribers(*inputs, places), output_path))
 
 
+def list_visits(spark: SparkSession, input_path: str, output_path: str, idle_seconds: int = 1800) -> Outcome:
+    """Store each subscriber's visits with their time span and traffic. A visit ends after more idle seconds."""
+    return Outcome(write_table(access.visits(read_access(spark, input_path), idle_seconds), output_path))
+
+
 def report_peak_load(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
     """Write the most accesses that were open at once on each server, and when that first happened, as CSV."""
     return Outcome(write_csv(access.peak_load(read_access(spark, input_path)), output_path))

@@ -4,72 +4,33 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.draws import draw
+from logloom.operators.file_cuts import file_starts
 from logloom.operators.skew import spread
 from logloom.session import shuffle_partitions
 from logloom.sources.files import FILE_ORDER, with_row_numbers
-from logloom.storage import Scratch
 
-# Its most frequent key aside, a file holds at most so many times an even share of the rows.
-_MAX_STRETCH = 1.5
 
-
-def total_order(rows: DataFrame, key: str, files: int) -> DataFrame:
+def total_order(
+    rows: DataFrame, key: str, files: int, ties: Sequence[str] = (), whole_files: bool = False
+) -> DataFrame:
     """Sort the rows by a key, nulls first, and give them a ``file_no`` that cuts the order into about equal files.
 
-    Equal keys share a file. The files say nothing about tasks: Spark's range sort runs at full width, and divides
-    even the rows of one key. Write the result by ``file_no`` to get each file as a folder of ordered parts.
+    Equal keys share a file, where the columns in ``ties`` order them; ``file_cuts`` says how even the files are.
+    Spark's range sort runs at full width and divides even the rows of one key, so a file lies in many partitions.
+    For ``whole_files``, partition N then gathers file N. It goes by the rows' places, and compares no keys.
     """
-    if files < 1:
-        raise ValueError("at least one file is needed")
-    with Scratch(rows.sparkSession) as scratch:
-        counts = rows.groupBy(F.col(key).alias("key")).count().repartitionByRange("key")
-        starts = _file_starts(scratch.keep(counts.withColumn("range", F.spark_partition_id())), files)
-    ranges = rows.withColumn("_spread", spread(rows)).repartitionByRange(key, "_spread").drop("_spread")
-    return ranges.withColumn("file_no", _file_of(key, starts)).sortWithinPartitions("file_no", key)
-
-
-def _file_starts(counts: DataFrame, files: int) -> list[object]:
-    """The keys at which further files start, from running totals of each ``key``'s ``count``, ``range`` by range.
-
-    No key weighs more than one even file, which is the unit of the totals.
-    """
-    largest = [row["count"] for row in counts.orderBy(F.desc("count")).take(files + 1)]
-    if len(largest) <= files or files == 1:
-        return [row["key"] for row in counts.orderBy("key").take(files)[1:]]
-    total = counts.agg(F.sum("count")).first()[0]
-    even = min((total - sum(largest[:heavy])) / (files - heavy) for heavy in range(files))
-    weight = F.least(F.col("count") / even, F.lit(1.0))
-
-    def running(order: WindowSpec, **amounts: Column) -> dict[str, Column]:
-        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: F.coalesce(F.sum(amount).over(earlier), F.lit(0)) for name, amount in amounts.items()}
-
-    sizes = counts.groupBy("range").agg(F.count("*").alias("keys"), F.sum(weight).alias("weight"))
-    shifts = sizes.withColumns(running(Window.orderBy("range"), keys=F.col("keys"), weight=F.col("weight")))
-    inside = counts.withColumns(running(Window.partitionBy("range").orderBy("key"), place=F.lit(1), before=weight))
-    placed = inside.join(F.broadcast(shifts), "range").selectExpr(
-        "key", "count", "place + keys AS place", "before + weight AS before"
-    )
-    heavy = [row["before"] for row in placed.where(weight == 1).collect()] if largest[0] >= even else []
-    passed = [F.count_if(F.col("before") + weight / 2 < cut) for cut in _cuts(sorted(heavy), files)]
-    keys, *places = placed.agg(F.count("*"), *passed).first()
-    rising = accumulate(places, lambda last, place: max(last + 1, place), initial=0)
-    places = [min(place, keys - files + number) for number, place in enumerate(rising)][1:]
-    return [key for _, key in sorted(placed.where(F.col("place").isin(places)).select("place", "key").collect())]
-
-
-def _cuts(heavy: Sequence[float], files: int) -> list[float]:
-    """The totals at which further files start: around the ``heavy`` keys that fill one each, and evenly in between."""
-    fixed = {round(before) + side: before + side for before in heavy for side in (0, 1)} | {0: 0, files: files}
-    cuts = np.interp(range(files), *zip(*sorted(fixed.items()))).tolist()
-    return list(accumulate(cuts, lambda last, cut: min(last + _MAX_STRETCH, cut)))[1:]
+    file_no = _file_of(key, file_starts(rows, key, files))
+    ranges = rows.withColumn("_spread", spread(rows)).repartitionByRange(key, *ties, "_spread").drop("_spread")
+    if not whole_files:
+        return ranges.withColumn("file_no", file_no).sortWithinPartitions("file_no", key, *ties)
+    ordered = ranges.sortWithinPartitions(key, *ties)
+    placed = ordered.withColumns({"file_no": file_no, "_place": F.monotonically_increasing_id()})
+    return placed.repartitionById(files, "file_no").sortWithinPartitions("_place").drop("_place")
 
 
 def _file_of(key: str, starts: Sequence[object], first: int = 0) -> Column:
@@ -87,13 +48,18 @@ def number_in_order(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return with_row_numbers(placed.toDF("row", *FILE_ORDER), name).select("row.*", name)
 
 
-def shuffle_rows(rows: DataFrame, identity: Sequence[str], seed: int, files: int | None = None) -> DataFrame:
+def shuffle_rows(
+    rows: DataFrame, identity: Sequence[str], seed: int, files: int | None = None, whole_files: bool = False
+) -> DataFrame:
     """The rows in a random order that is fixed by the seed and by ``identity``, columns that tell all rows apart.
 
-    With ``files``, a ``file_no`` cuts the order into so many, as in :func:`total_order`. Draws are uniform, so the
-    ranges to sort need no sample. The identity columns are dropped, since they would give the original order away.
+    With ``files``, a ``file_no`` cuts the order into so many, as in :func:`total_order`. The order is the same with
+    and without ``whole_files``. Either takes one shuffle: draws are uniform, so their ranges need no sample, and a
+    row's draw is its place. The identity columns are dropped, since they would give the original order away.
     """
-    parts_per_file = math.ceil(shuffle_partitions(rows.sparkSession) / (files or 1))
+    if files is not None and files < 1:
+        raise ValueError("at least one file is needed")
+    parts_per_file = 1 if whole_files else math.ceil(shuffle_partitions(rows.sparkSession) / (files or 1))
     partitions = parts_per_file * (files or 1)
     drawn = rows.withColumn("_draw", draw(seed, *identity)).drop(*identity)
     partition = F.shiftright((F.shiftright("_draw", 32) + 2**31) * partitions, 32).cast("int")
@@ -101,7 +67,7 @@ def shuffle_rows(rows: DataFrame, identity: Sequence[str], seed: int, files: int
     if files is None:
         return dealt.sortWithinPartitions("_draw").drop("_draw")
     numbered = dealt.withColumn("file_no", (partition / parts_per_file).cast("int"))
-    return numbered.sortWithinPartitions("file_no", "_draw").drop("_draw")
+    return numbered.sortWithinPartitions(["_draw"] if whole_files else ["file_no", "_draw"]).drop("_draw")
 
 
 def top_k(rows: DataFrame, score: str, tie_break: str, k: int = 10, distinct_scores: bool = True) -> DataFrame:

@@ -38,8 +38,8 @@ def depth_of(spark: SparkSession, path: str) -> int:
 def write_parts(lines: DataFrame, listing: DataFrame, root: str, in_order: bool = True) -> None:
     """Write archived lines as the files that a listing names by ``file_id`` and ``file_path``.
 
-    Paths that end in ``.gz`` or ``.bz2`` are compressed. Without ``in_order``, the lines of a file come in any
-    order and nothing is shuffled. With it they are sorted by range, which divides a large file among tasks.
+    Paths that end in ``.gz`` or ``.bz2`` are compressed. With ``in_order`` the lines are sorted by range. Without it
+    they are only rebalanced by file, in any order. Either way a small file takes few parts and a large one many tasks.
     """
     escaped = F.replace(F.replace(F.url_encode("file_path"), F.lit("*"), F.lit("%2A")), F.lit("%"), F.lit("~"))
     suffix = F.regexp_extract("file_path", r"\.(?:gz|bz2)\z", 0).alias("suffix")
@@ -54,9 +54,11 @@ def write_parts(lines: DataFrame, listing: DataFrame, root: str, in_order: bool
 def write_named_parts(lines: DataFrame, names: list[Column], root: str, in_order: bool, codec: str = "none") -> None:
     """As :func:`write_parts`, for lines that spell their file's path themselves, in pieces that need no escaping."""
     folders = {f"in{level}": F.concat(F.lit("-"), name) for level, name in enumerate(names)}
-    placed = (lines.repartitionByRange("file_id", "line_no") if in_order else lines).withColumns(folders)
     if in_order:
-        placed = placed.sortWithinPartitions(*folders, "file_id", "line_no")
+        ranges = lines.repartitionByRange("file_id", "line_no").withColumns(folders)
+        placed = ranges.sortWithinPartitions(*folders, "file_id", "line_no")
+    else:
+        placed = lines.hint("rebalance", "file_id").withColumns(folders)
     text = F.col("line_text")
     shielded = F.when(text.startswith(BYTE_ORDER_MARK), F.concat(F.lit(_SHIELD), text)).otherwise(text)
     writer = placed.select(*folders, shielded).write.mode("append").option("maxRecordsPerFile", 0)
@@ -77,9 +79,9 @@ def file_of(part_path: Column, depth: int) -> Column:
     return F.when(part_path.contains("~") | part_path.contains("+"), unescaped).otherwise(escaped)
 
 
-def part_number() -> Column:
-    """For a scan of what Spark wrote: the number of the part that a row comes from."""
-    return F.substring_index(F.substr("_metadata.file_name", F.lit(len("part-") + 1)), "-", 1).cast("bigint")
+def part_number(name: str = "_metadata.file_name") -> Column:
+    """The number in the name of a part that Spark wrote; by default of the part that a scanned row comes from."""
+    return F.substring_index(F.substr(name, F.lit(len("part-") + 1)), "-", 1).cast("bigint")
 
 
 def block_of() -> Column:

@@ -150,6 +150,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file begins with some bytes."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readNBytes(len(prefix)) == prefix
+    finally:
+        stream.close()
+
+
 def write_settings(spark: SparkSession, path: str, settings: dict[str, Any]) -> None:
     """Store the few parameters that belong to a stored table, as a JSON file."""
     write_bytes(spark, path, json.dumps(settings).encode())

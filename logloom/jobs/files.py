@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.counters import Counters
 from logloom.functions.text import full_match
 from logloom.jobs import Outcome, require_apart
-from logloom.operators import aggregates, calls, filters
-from logloom.sinks import write_table
+from logloom.operators import aggregates, calls, filters, log_merge
+from logloom.sinks import numbered_files, require_new, write_table
 from logloom.sinks.bins import write_bins
 from logloom.sinks.text import write_csv, write_key_value_text, write_records, write_sequence_file
 from logloom.sources import records
@@ -81,6 +81,24 @@ def split_at_delimiter(spark: SparkSession, input_path: str, output_path: str, d
     return Outcome(write_table(records.read_delimited_records(spark, input_path, delimiter), output_path))
 
 
+@scratch_scope()
+def merge_logs(
+    spark: SparkSession, input_path: str, output_path: str, feed: str, delimiter: str | None = None, files: int = 10
+) -> Outcome:
+    """Merge the raw logs of a feed (access or accounting) into numbered plain files in the order of time.
+
+    The logs may be plain, gzip or bzip2 files of any size. Records are written whole, each followed by the delimiter:
+    by default a line feed for accesses and an empty line for accounting. Equal times share a file.
+    """
+    key, delimiter = log_merge.sort_key(feed), log_merge.DELIMITERS[feed] if delimiter is None else delimiter
+    require_apart(spark, input_path, output_path)
+    require_new(spark, output_path)
+    ordered = log_merge.in_time_order(records.read_delimited_records(spark, input_path, delimiter), key, files)
+    counters = Counters(records=F.count("*"), without_time=F.count_if(F.col("sort_key").isNull()))
+    numbered_files.write_records(counters.watch(ordered), output_path, delimiter)
+    return Outcome(counters=counters.read())
+
+
 def first_last_lines(spark: SparkSession, input_path: str) -> Outcome:
     """Show each file's first non-empty line and its last line, to check headers and spot files that were cut off."""
     place = F.struct("block", "position")
@@ -127,20 +145,33 @@ def to_sequence_files(spark: SparkSession, input_path: str, output_path: str, se
     return Outcome(read_sequence_file(spark, output_path))
 
 
+def _call_records(spark: SparkSession, cdr_path: str, sms_path: str) -> DataFrame:
+    cdr, sms = (
+        calls.parse_call_records(read_lines(spark, path).withColumn("feed", F.lit(feed)), calls.SEPARATORS[feed])
+        for feed, path in (("cdr", cdr_path), ("sms", sms_path))
+    )
+    return cdr.union(sms)
+
+
 def ingest_calls(spark: SparkSession, cdr_path: str, sms_path: str, output_path: str) -> Outcome:
     """Load the raw call detail records of both feeds into one typed Parquet table, in one pass.
 
     The folder verdict=accepted is the table. The folder verdict=rejected keeps the other lines with their reason.
     """
-    cdr, sms = (
-        calls.parse_call_records(read_lines(spark, path).withColumn("feed", F.lit(feed)), calls.SEPARATORS[feed])
-        for feed, path in (("cdr", cdr_path), ("sms", sms_path))
-    )
     counters = Counters(accepted=F.count("record_type"), rejected=F.count("reject_reason"))
-    judged = counters.watch(cdr.union(sms).withColumn("verdict", verdict()))
+    judged = counters.watch(_call_records(spark, cdr_path, sms_path).withColumn("verdict", verdict()))
     return Outcome(write_bins(judged, "verdict", output_path).drop("verdict"), counters.read())
 
 
+@scratch_scope()
+def describe_contacts(spark: SparkSession, cdr_path: str, sms_path: str, output_path: str) -> Outcome:
+    """Store how many contacts each phone number has, how many call back, and how many know each other.
+
+    Bulk senders stand out in it: they have many contacts, of whom few do either.
+    """
+    return Outcome(write_table(calls.contact_network(_call_records(spark, cdr_path, sms_path)), output_path))
+
+
 def count_record_types(spark: SparkSession, input_path: str) -> Outcome:
     """Show the number of raw call detail records of each record type."""
     counts = calls.count_record_types(read_lines(spark, input_path))

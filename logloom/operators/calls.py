@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from logloom.functions import with_computed
 from logloom.functions.text import integer, null_if_empty, split_at
+from logloom.operators import graphs
 from logloom.operators.aggregates import count_by, with_totals
+from logloom.storage import Scratch
 
 # The fields of a record, and what separates them in each feed.
 FIELDS = ("record_id", "record_type", "caller", "callee", "status")
@@ -60,3 +62,34 @@ def count_sms_and_others(lines: DataFrame) -> DataFrame:
     with_others = with_totals(counts, non_sms_count=others)
     # Testing the count too keeps the filter above the aggregation, which both uses of it can then share.
     return with_others.where(F.when(F.col("status").isNotNull(), F.col("sms_count")) > 0).drop("is_sms")
+
+
+def contact_network(records: DataFrame) -> DataFrame:
+    """Each ``phone_number`` that called, or was called by, another one, with the shape of its circle of contacts.
+
+    Of its ``contact_count``, it has called ``called_count``, and ``mutual_count`` of those have called it too.
+    ``linked_pairs`` of its contacts are contacts themselves, which is the ``linked_share`` of all pairs; null with a
+    single contact. Repeated records change nothing, and every number counts in full, however many contacts it has.
+    """
+    scratch, is_upward = Scratch(records.sparkSession), F.col("caller") < F.col("callee")
+    contacts = scratch.keep(
+        records.where(F.col("caller") != F.col("callee"))
+        .groupBy(F.least("caller", "callee").alias("low"), F.greatest("caller", "callee").alias("high"))
+        .agg(F.bool_or(is_upward).alias("low_called"), F.bool_or(~is_upward).alias("high_called"))
+    )
+    ends = [F.struct(F.col(end).alias("node"), F.col(f"{end}_called").alias("called")) for end in ("low", "high")]
+    numbers = scratch.keep(
+        contacts.select(F.inline(F.array(*ends)), (F.col("low_called") & F.col("high_called")).alias("mutual"))
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), *[F.count_if(name).alias(f"{name}_count") for name in ("called", "mutual")])
+    )
+    triangles = graphs.count_triangles(contacts.select("low", "high"), numbers.select("node", "degree"))
+    linked, degree = F.coalesce("triangles", F.lit(0)), F.col("degree").cast("double")
+    return numbers.join(triangles, "node", "left").select(
+        F.col("node").alias("phone_number"),
+        F.col("degree").alias("contact_count"),
+        "called_count",
+        "mutual_count",
+        linked.alias("linked_pairs"),
+        F.try_divide(linked, degree * (degree - 1) / 2).alias("linked_share"),
+    )

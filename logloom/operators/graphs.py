@@ -1,4 +1,4 @@
-"""Iterative algorithms on graphs held as tables.
+"""Algorithms on graphs held as tables.
 
 After each step the state is written to scratch space. That keeps the plans short, and a lost executor costs at most
 the step that was running.
@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions import with_computed
 from logloom.operators import skew
 from logloom.session import shuffle_partitions
 from logloom.storage import Scratch
@@ -158,3 +159,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
     higher_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     relinked = skew.lookup_join(edges, lowest, "high", "inner")
     return relinked.select(higher_end.alias("high"), F.col("lowest").alias("low")).distinct()
+
+
+def count_triangles(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The ``triangles`` of each ``node`` that is in any, from each edge once and every node's ``degree``.
+
+    Edges point from the lower degree to the higher (Chiba and Nishizeki, 1985). No node then points to more than the
+    root of twice the number of edges, and a hub to hardly any, so the pairs of a hub's neighbours are never formed.
+    Each triangle is found once: on its lowest edge, as a node that both ends point to.
+    """
+    ranks = degrees.select("node", F.struct("degree", "node").alias("rank"))
+    ranked = edges.toDF("a", "b")
+    for end in ranked.columns:
+        ranked = skew.lookup_join(ranked, ranks.toDF(end, f"{end}_rank"), end, "inner")
+    ahead = F.sort_array(F.collect_list(F.greatest("a_rank", "b_rank")))["node"].alias("ahead")
+    low = F.least("a_rank", "b_rank")["node"].alias("low")
+    lists = Scratch(edges.sparkSession).keep(ranked.groupBy(low).agg(ahead))
+
+    later = F.slice("ahead", F.col("place") + 2, F.size("ahead")).alias("later")
+    corners = lists.select("low", "ahead", F.posexplode("ahead").alias("place", "middle"))
+    corners = corners.where(F.col("place") + 1 < F.size("ahead")).select("low", "middle", later)
+    met = skew.lookup_join(corners, lists.toDF("middle", "ahead"), "middle", "inner")
+    closed = with_computed(met, "tops", F.array_intersect("later", "ahead")).where(F.size("tops") > 0)
+    members = closed.select(F.size("tops").alias("found"), F.posexplode(F.concat(F.array("low", "middle"), "tops")))
+    own = F.when(F.col("pos") < 2, F.col("found")).otherwise(1)
+    return members.groupBy(F.col("col").alias("node")).agg(F.sum(own).alias("triangles"))

@@ -57,25 +57,20 @@ def accounting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_file_id(events).drop("block", "position")
 
 
-def _value(name: str) -> str:
-    assignments = rf"regexp_extract_all(record_text, '(?m)^[ \t\v\f]*{name}[ \t\v\f]*=(.*)$', 1)"
-    return f"nullif(nullif(regexp_replace({assignments}[-1], '[[:space:]]', '', 'g'), ''), 'NA')"
-
-
 _LOGGED_EVENTS = f"""(
     SELECT file_id, record_no,
-        CASE lower({_value("Acct-Status-Type")})
+        CASE lower({sql.logged_value("Acct-Status-Type")})
             WHEN 'start' THEN 'START' WHEN 'stop' THEN 'STOP' WHEN 'interim-update' THEN 'UPDATE' ELSE 'UNKNOWN'
         END AS status,
-        {sql.integer(_value("Event-Timestamp"))} AS event_epoch,
-        {sql.integer(_value("Acct-Session-Time"))} AS duration,
-        {_value("NAS-Identifier")} AS hostname,
-        {_value("Calling-Station-Id")} AS msisdn,
-        {_value("Called-Station-Id")} AS unit,
-        {_value("Framed-IP-Address")} AS ip,
-        {sql.integer(_value("Acct-Input-Octets"))} AS input_octets,
-        {sql.integer(_value("Acct-Output-Octets"))} AS output_octets,
-        {_value("Acct-Session-Id")} AS session_id
+        {sql.integer(sql.logged_value("Event-Timestamp"))} AS event_epoch,
+        {sql.integer(sql.logged_value("Acct-Session-Time"))} AS duration,
+        {sql.logged_value("NAS-Identifier")} AS hostname,
+        {sql.logged_value("Calling-Station-Id")} AS msisdn,
+        {sql.logged_value("Called-Station-Id")} AS unit,
+        {sql.logged_value("Framed-IP-Address")} AS ip,
+        {sql.integer(sql.logged_value("Acct-Input-Octets"))} AS input_octets,
+        {sql.integer(sql.logged_value("Acct-Output-Octets"))} AS output_octets,
+        {sql.logged_value("Acct-Session-Id")} AS session_id
     FROM ({ACCOUNTING_RECORDS_SQL}) WHERE replace(record_text, chr(10), '') <> ''
 )"""
 ACCOUNTING_INGEST_SQL = f"SELECT * EXCLUDE (record_no) FROM {_LOGGED_EVENTS}"

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.jobs import files as jobs
+from logloom.operators import log_merge
 from logloom.operators.filters import grep
 from logloom.plans import sql_terms as sql
 from logloom.plans.workspace import Workspace, with_file_id
+from logloom.sinks import numbered_files
 from logloom.sinks.text import write_key_value_text
 from logloom.sources.archive import restore_times
 from logloom.sources.files import FileChoice
@@ -132,6 +134,35 @@ SELECT file_id, unnest(CASE WHEN pieces[-1] = '' THEN pieces[:-2] ELSE pieces EN
 """
 
 
+def raw_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compressed access and accounting logs merged into ten plain files per feed, as the records were written."""
+    work = Workspace(spark, data_dir)
+
+    def merged(feed: str, delimiter: str) -> DataFrame:
+        output = work.folder()
+        jobs.merge_logs(spark, work.restore_compressed(f"{feed}_lines"), output, feed, delimiter)
+        written = numbered_files.read_records(spark, output, delimiter, "sort_position")
+        record = F.col("record").alias("record_text")
+        return written.select(F.lit(feed).alias("feed"), "sort_position", "file_no", log_merge.sort_key(feed), record)
+
+    return merged("access", "\n").union(merged("accounting", EMPTY_LINE))
+
+
+# Where the files are cut is open within limits, so this states all but ``file_no``.
+MERGED_RECORDS_SQL = f"""
+WITH records AS (
+    SELECT 'access' AS feed, replace(split_part(line_text, ',', 1), '"', '') AS sort_key, line_text AS record_text
+    FROM access_lines
+    UNION ALL
+    SELECT 'accounting', {sql.logged_value("Event-Timestamp")}, regexp_replace(record_text, chr(10) || '$', '')
+    FROM ({DELIMITED_RECORDS_SQL})
+)
+SELECT feed, row_number() OVER (PARTITION BY feed ORDER BY sort_key NULLS FIRST, record_text) AS sort_position,
+    sort_key, record_text
+FROM records
+"""
+
+
 def grep_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct whole Stop records of the shared gateway, found in the raw logs by a pattern."""
     work = Workspace(spark, data_dir)
@@ -157,7 +188,7 @@ DROP_OVERSIZED_LINES_SQL = "SELECT file_id, line_text FROM access_lines WHERE st
 def token_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each comma-separated token occurs in the raw access files."""
     work = Workspace(spark, data_dir)
-    return jobs.count_tokens(spark, work.restore("access_lines"), work.folder()).rows
+    return jobs.count_tokens(spark, work.restore_pooled("access_lines"), work.folder()).rows
 
 
 TOKEN_COUNT_SQL = """
@@ -187,7 +218,7 @@ FROM subscribers
 def sequence_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw access lines converted to SequenceFiles keyed by stop time, and read back."""
     work = Workspace(spark, data_dir)
-    return jobs.to_sequence_files(spark, work.restore("access_lines"), work.folder()).rows
+    return jobs.to_sequence_files(spark, work.restore_pooled("access_lines"), work.folder()).rows
 
 
 SEQUENCE_FILE_EXCHANGE_SQL = """
@@ -216,6 +247,32 @@ FROM judged
 """
 
 
+def call_contact_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw call records: each phone number's contacts, those who call back, and those who know each other."""
+    work = Workspace(spark, data_dir)
+    return jobs.describe_contacts(spark, *work.restore_feeds("call_lines", "cdr", "sms"), work.folder()).rows
+
+
+CALL_CONTACT_NETWORK_SQL = f"""
+WITH calls AS (
+    SELECT DISTINCT caller, callee FROM ({CALL_RECORDS_INGEST_SQL}) WHERE caller <> callee
+), contacts AS (
+    SELECT here, there, bool_or(called) AS called, count(*) = 2 AS mutual FROM (
+        SELECT caller AS here, callee AS there, true AS called FROM calls
+        UNION ALL SELECT callee, caller, false FROM calls
+    ) GROUP BY here, there
+), linked AS (
+    SELECT a.here, count(*) AS pairs
+    FROM contacts a JOIN contacts b ON a.there = b.here AND b.here < b.there
+    JOIN contacts c ON c.here = a.here AND c.there = b.there GROUP BY a.here
+)
+SELECT here AS phone_number, count(*) AS contact_count, count(*) FILTER (called) AS called_count,
+    count(*) FILTER (mutual) AS mutual_count, coalesce(any_value(pairs), 0) AS linked_pairs,
+    linked_pairs / nullif(contact_count * (contact_count - 1) / 2, 0) AS linked_share
+FROM contacts LEFT JOIN linked USING (here) GROUP BY here
+"""
+
+
 def cdr_record_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of raw call detail records per record type, with unreadable lines as UNKNOWN."""
     (landing,) = Workspace(spark, data_dir).restore_feeds("call_lines", "cdr")

@@ -50,6 +50,12 @@ def attribute(name: str) -> str:
     return f"texts[list_position(names, '{name}')]"
 
 
+def logged_value(name: str) -> str:
+    """The value on the last line of an accounting ``record_text`` that assigns to a name."""
+    assignments = rf"regexp_extract_all(record_text, '(?m)^[ \t\v\f]*{name}[ \t\v\f]*=(.*)$', 1)"
+    return f"nullif(nullif(regexp_replace({assignments}[-1], '[[:space:]]', '', 'g'), ''), 'NA')"
+
+
 def integer(text: str, kind: str = "BIGINT") -> str:
     """Text as a number, if it is an optional sign and digits that fit."""
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {kind}) END"

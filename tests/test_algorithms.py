@@ -6,11 +6,12 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from logloom.operators import aggregates, clustering, filters, graphs, intervals, nesting, ordering, sketches
+from logloom.operators import aggregates, calls, clustering, filters, graphs, intervals, nesting, ordering, sketches
 from logloom.operators.tagging import TagModel
 from logloom.session import configured
 from tests.support import assert_same_rows, rows_of
@@ -99,6 +100,41 @@ def test_page_rank_with_dead_ends_and_a_salted_source(spark):
     assert_same_rows(graphs.page_rank(links, iterations=6, min_hot_rows=8), scores.items())
 
 
+@pytest.mark.parametrize("gap", [0, 3, 10])
+def test_close_intervals_merge_as_in_one_pass_over_each_key(spark, gap):
+    draw, runs = random.Random(gap), defaultdict(list)
+    starts = sorted((draw.choice("aaab"), draw.randrange(-400, 400)) for _ in range(200))
+    spans = [(key, start, start + draw.choice([0, 0, 1, 2, 30]), draw.randrange(9)) for key, start in starts]
+    for key, start, stop, amount in spans:
+        if not runs[key] or start - runs[key][-1][3] > gap:
+            runs[key].append([key, len(runs[key]) + 1, start, stop, 0])
+        runs[key][-1][3:] = max(runs[key][-1][3], stop), runs[key][-1][4] + amount
+    merged = intervals.merge_close(table(spark, spans[::-1], "k string, a long, b long, n long"), "k", "a", "b", gap)
+    assert_same_rows(merged, sum(runs.values(), []))
+
+
+def test_contacts_and_their_links_equal_a_count_of_all_pairs(spark, no_broadcast):
+    draw, numbers = random.Random(6), [*map(str, range(40)), " 1", None]
+    records = [tuple(draw.choices(numbers, k=2)) for _ in range(500)] + [("bulk", str(n)) for n in range(300)]
+    called = {(a, b) for a, b in records if a and b and a != b}
+    contacts, expected = defaultdict(set), []
+    for a, b in called:
+        contacts[a].add(b)
+        contacts[b].add(a)
+    for number, own in contacts.items():
+        pairs, out = [b in contacts[a] for a, b in combinations(own, 2)], [b for b in own if (number, b) in called]
+        mutual, share = sum((b, number) in called for b in out), sum(pairs) / len(pairs) if pairs else None
+        expected.append((number, len(own), len(out), mutual, sum(pairs), share))
+    assert_same_rows(calls.contact_network(table(spark, records, "caller string, callee string")), expected)
+
+
+def test_a_hub_with_very_many_contacts_counts_in_full(spark):
+    spokes = spark.range(200_000).selectExpr("'hub' AS caller", "string(id) AS callee")
+    rim = spark.range(100_000).selectExpr("string(id)", "string(id + 1)")
+    hub = calls.contact_network(spokes.union(rim)).where("phone_number = 'hub'")
+    assert rows_of(hub.drop("linked_share")) == [("hub", 200_000, 200_000, 0, 100_000)]
+
+
 def test_pages_of_one_parent_are_built_by_many_tasks(spark):
     children = [(1, n // 3) for n in range(100)] + [(2, 0), (9, 0), (None, 0)]
     inputs = table(spark, [(1,), (2,), (3,)], "id long"), table(spark, children[::-1], "parent long, n int")

@@ -17,8 +17,8 @@ from logloom.operators.nesting import PAGE_SIZE
 from logloom.operators.ordering import shuffle_rows
 from logloom.sinks import require_new, write_table
 from logloom.sinks.keyed_table import KeyedTable
-from logloom.sinks.text import write_csv
-from logloom.sinks.xml_rows import write_post_documents, write_thread_documents, write_xml_rows
+from logloom.sinks.text import write_csv, write_lines
+from logloom.sinks.xml_rows import post_documents, thread_documents, write_xml_rows
 from logloom.sources.datasets import read_forum, read_words
 from logloom.sources.files import FILE_ORDER
 from logloom.sources.generator import generate_comments
@@ -107,15 +107,22 @@ def write_random_comments(
 
 @scratch_scope()
 def nest_comments(
-    spark: SparkSession, posts_path: str, comments_path: str, output_path: str, page_size: int = PAGE_SIZE
+    spark: SparkSession,
+    posts_path: str,
+    comments_path: str,
+    output_path: str,
+    page_size: int = PAGE_SIZE,
+    paged: bool = False,
 ) -> Outcome:
     """Write every post with its comments nested inside: as XML to the subfolder xml, as Parquet to table.
 
-    The XML has one line per post. The table has one row per post and page of comments, so no row grows without bound.
+    The table has one row per post and page of comments, so no row grows without bound. The XML has one line per post,
+    which must fit into a task. Paged XML has one line per page instead, and takes posts of any size.
     """
+    require_new(spark, f"{output_path}/table", f"{output_path}/xml")
     posts, comments = read_forum(spark, posts_path, "posts"), read_forum(spark, comments_path, "comments")
     pages = write_table(forum.with_comments(posts, comments, page_size), f"{output_path}/table")
-    write_post_documents(pages, f"{output_path}/xml")
+    write_lines(post_documents(pages, paged), "text", f"{output_path}/xml")
     return Outcome(pages)
 
 
@@ -127,12 +134,14 @@ def build_threads(
     posts_output: str,
     threads_output: str,
     page_size: int = PAGE_SIZE,
+    paged: bool = False,
 ) -> Outcome:
     """Write the posts with their comments, and from that output one XML line per question with all its answers.
 
-    The rows outline the threads, with only the ids of their comments.
+    A line must fit into a task. In paged XML, a thread that is larger than a page takes one line per page of its posts.
+    The rows outline the threads, with only the ids of their comments; they are gathered only if they are asked for.
     """
     require_new(spark, threads_output)
-    pages = nest_comments(spark, posts_path, comments_path, posts_output, page_size).rows
-    write_thread_documents(pages, threads_output, page_size)
+    pages = nest_comments(spark, posts_path, comments_path, posts_output, page_size, paged).rows
+    write_lines(thread_documents(pages, paged, page_size), "text", threads_output)
     return Outcome(forum.thread_outlines(pages))

@@ -149,9 +149,10 @@ SELECT * REPLACE (coalesce(comments, []) AS comments) FROM forum_posts LEFT JOIN
 
 
 def post_comment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post with its comments in pages of twenty, so that even the busiest post gives rows of small size."""
+    """Every post with its comments in pages of twenty, so that no row, XML line or task grows with a post."""
     work = Workspace(spark, data_dir)
-    return jobs.nest_comments(spark, work.input("forum_posts"), work.input("forum_comments"), work.folder(), 20).rows
+    inputs = work.input("forum_posts"), work.input("forum_comments")
+    return jobs.nest_comments(spark, *inputs, work.folder(), page_size=20, paged=True).rows
 
 
 POST_COMMENT_PAGES_SQL = f"""

@@ -1,12 +1,13 @@
 """Forum data as XML with one element per line and no declaration.
 
-An ordinary document is built as one value. That of a very busy post or thread never is: its fragments are rendered
-by many tasks and appended to a file in order, so its size is not limited by any task's memory.
+Comments are sorted and rendered page by page, by many tasks. A line is one value to Spark's text writer, so one task
+then joins the pages of a busy post or thread, and its memory limits their size. Where that will not do, ``paged``
+documents give each page a line of its own, and no task grows with any post.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,8 @@ from logloom.operators.forum import is_question, thread_id
 from logloom.operators.nesting import PAGE_SIZE
 from logloom.operators.skew import broadcast_if_small
 from logloom.schemas import FORUM_ATTRIBUTES, FORUM_FEEDS
-from logloom.sinks import require_new
-from logloom.sinks.large_files import write_in_order
 from logloom.sinks.text import write_lines
 
-# The sections of a thread's document, in order.
-_QUESTION, _ANSWERS, _END = range(3)
-
 
 def write_xml_rows(
     rows: DataFrame, path: str, attribute_names: Mapping[str, str] | None = None, tag: str = "row"
@@ -38,63 +34,65 @@ def _attributes(record: Column, feed: str) -> dict[str, Column]:
     return {names[field.name]: attribute_text(record[field.name], field.dataType) for field in FORUM_FEEDS[feed]}
 
 
-def _page_text(tag: Column, close: Column) -> Column:
-    """One page of a post: its comments, after the opening tag if it is the first and before ``close`` if the last."""
+def _opening(tag: Column, paged: bool = False) -> Column:
+    paging = {"Page": F.col("page_no"), "Pages": F.col("page_count")} if paged else {}
+    own = _attributes(F.struct(*FORUM_FEEDS["posts"].names), "posts")
+    return opening_tag(tag, own | {name: number.cast("string") for name, number in paging.items()})
+
 
-    def comment_element(comment: Column) -> Column:
+def _comments() -> Column:
+    def element(comment: Column) -> Column:
         return empty_element("comments", _attributes(comment.withField("post_id", F.col("post_id")), "comments"))
 
-    opening = opening_tag(tag, _attributes(F.struct(*FORUM_FEEDS["posts"].names), "posts"))
-    page_no = F.col("page_no")
-    comments = F.transform("comments", comment_element)
-    return F.concat_ws("", F.when(page_no == 1, opening), comments, F.when(page_no == F.col("page_count"), close))
+    return F.transform("comments", element)
 
 
-def _write_fragments(rows: DataFrame, order: Sequence[str], text: Column, path: str) -> None:
-    """``order`` starts with the document. Documents are dealt out to files, and a file's fragments are appended."""
-    part = F.pmod(F.xxhash64(order[0]), F.lit(rows.sparkSession.sparkContext.defaultParallelism))
-    write_in_order(rows.withColumn("file_path", F.format_string("part-large-%05d.txt", part)), order, text, path)
+def _page_text(tag: Column, close: Column) -> Column:
+    """One page of a post: its comments, after the opening tag if it is the first and before ``close`` if the last."""
+    is_first, is_last = F.col("page_no") == 1, F.col("page_no") == F.col("page_count")
+    return F.concat_ws("", F.when(is_first, _opening(tag)), _comments(), F.when(is_last, close)).alias("text")
 
 
-def _write_ordinary(rows: DataFrame, document: Column, path: str) -> None:
-    """This comes after any fragments, since it marks the folder as complete."""
-    rows.select(document).write.mode("append").text(path)
+def _joined(*order: str) -> Column:
+    return F.concat_ws("", F.sort_array(F.collect_list(F.struct(*order, "text")))["text"])
 
 
-def write_post_documents(pages: DataFrame, path: str) -> None:
-    """From ``forum.with_comments``: each post as one ``post`` element, with a child named ``comments`` for each."""
-    require_new(pages.sparkSession, path)
-    text = _page_text(F.lit("post"), closing_tag("post"))
-    large = pages.where(F.col("page_count") > 1)
-    if not large.isEmpty():
-        line_end = F.when(F.col("page_no") == F.col("page_count"), "\n")
-        _write_fragments(large, ["post_id", "page_no"], F.concat_ws("", text, line_end), path)
-    _write_ordinary(pages.where(F.col("page_count") == 1), text, path)
+def post_documents(pages: DataFrame, paged: bool = False) -> DataFrame:
+    """From ``forum.with_comments``: each post as the ``text`` of a ``post`` element, with children named ``comments``.
+
+    With ``paged``, each page is an element with the further attributes ``Page`` and ``Pages``, and nothing is shuffled.
+    Otherwise only the pages of posts that have several are.
+    """
+    tag, close = F.lit("post"), closing_tag("post")
+    if paged:
+        return pages.select(F.concat_ws("", _opening(tag, paged), _comments(), close).alias("text"))
+    rendered = pages.select("post_id", "page_no", "page_count", _page_text(tag, close))
+    long = rendered.where(F.col("page_count") > 1).groupBy("post_id").agg(_joined("page_no").alias("text"))
+    return rendered.where(F.col("page_count") == 1).select("text").union(long.select("text"))
 
 
-def write_thread_documents(pages: DataFrame, path: str, max_elements: int = PAGE_SIZE) -> None:
+def thread_documents(pages: DataFrame, paged: bool = False, max_elements: int = PAGE_SIZE) -> DataFrame:
     """From the same pages: each question's element, with one more child named ``answers`` for each of its answers.
 
-    A thread with more than ``max_elements`` posts and comments is written in fragments.
+    With ``paged``, a thread of more than ``max_elements`` posts and comments is not gathered. Each page of its question
+    is an element as in :func:`post_documents`, and that of an answer lies in a ``post`` with the question's ``Id``.
     """
-    require_new(pages.sparkSession, path)
-    section = F.when(is_question(), _QUESTION).otherwise(_ANSWERS)
-    members = pages.withColumns({"thread": thread_id(), "section": section}).dropna(subset="thread")
-    order = ["thread", "section", "post_id", "page_no"]
-    tag = F.when(is_question(), "post").otherwise("answers")
-    text = _page_text(tag, F.when(~is_question(), closing_tag("answers")))
-    has_question = (F.min("section") == _QUESTION).alias("has_question")
-
-    sizes = members.groupBy("thread").agg(F.sum(F.size("comments.comment_id") + 1).alias("size"), has_question)
+    members = pages.withColumns({"thread": thread_id(), "is_answer": ~is_question()}).dropna(subset="thread")
+    tag = F.when(F.col("is_answer"), "answers").otherwise("post")
+    close, is_asked = F.when(F.col("is_answer"), closing_tag("answers")), ~F.bool_and("is_answer")
+
+    def whole(own: DataFrame) -> DataFrame:
+        order = "is_answer", "post_id", "page_no"
+        by_thread = own.select("thread", *order, _page_text(tag, close)).groupBy("thread")
+        threads = by_thread.agg(_joined(*order).alias("text"), is_asked.alias("is_asked")).where("is_asked")
+        return threads.select(F.concat("text", closing_tag("post")).alias("text"))
+
+    if not paged:
+        return whole(members)
+    size = F.sum(F.size("comments.comment_id") + 1).alias("size")
+    sizes = members.groupBy("thread").agg(size, is_asked.alias("is_asked"))
     large = broadcast_if_small(sizes.where(F.col("size") > max_elements), store=True)
-    if not large.isEmpty():
-        asked = large.where("has_question").select("thread")
-        ends = asked.withColumn("section", F.lit(_END))
-        fragments = members.join(asked, "thread", "left_semi").unionByName(ends, allowMissingColumns=True)
-        end = F.concat(closing_tag("post"), F.lit("\n"))
-        _write_fragments(fragments, order, F.when(F.col("section") == _END, end).otherwise(text), path)
-        members = members.join(large, "thread", "left_anti")
-
-    rendered = members.select("thread", "section", F.struct(*order[1:], text.alias("text")).alias("fragment"))
-    threads = rendered.groupBy("thread").agg(F.sort_array(F.collect_list("fragment")).alias("fragments"), has_question)
-    _write_ordinary(threads.where("has_question"), F.concat_ws("", "fragments.text", closing_tag("post")), path)
+    frame = F.when(F.col("is_answer"), opening_tag("post", {"Id": F.col("thread").cast("string")}))
+    page = F.concat_ws("", frame, _opening(tag, paged), _comments(), close, closing_tag("post"))
+    apart = members.join(large, "thread").where("is_asked").select(page)
+    return whole(members.join(large, "thread", "left_anti")).union(apart)

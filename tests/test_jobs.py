@@ -190,6 +190,20 @@ def test_threads_are_well_formed_and_hold_whole_comments(spark, raw, out, page_s
     assert [child.attrib for child in answer] == [comments["3"], comments["5"]]
 
 
+def test_paged_documents_hold_the_same_comments_in_lines_of_one_page(spark, raw, out):
+    orphans = '<row Id="5" PostTypeId="2" ParentId="77" />\n<row Id="6" PostTypeId="2" ParentId="77" />'
+    forum_xml.build_threads(spark, raw(POSTS + orphans), raw(COMMENTS), f"{out}/posts", f"{out}/threads", 1, paged=True)
+
+    def described(element):
+        children = [child.get("Id") if child.tag == "comments" else described(child) for child in element]
+        return " ".join(filter(None, [*map(element.get, ("Id", "Page", "Pages")), f"({','.join(children)})"]))
+
+    posts, threads = (map(ElementTree.fromstring, written_lines(f"{out}/{name}")) for name in ("posts/xml", "threads"))
+    pages = ["1 1 2 (1)", "1 2 2 (2)", "2 1 2 (3)", "2 2 2 (5)"]
+    assert sorted(map(described, posts)) == [*pages, *(f"{number} 1 1 ()" for number in "3456")]
+    assert sorted(map(described, threads)) == [f"1 ({pages[2]})", f"1 ({pages[3]})", *pages[:2], "3 ()"]
+
+
 def test_anonymized_comments_name_nobody(spark, raw, out):
     forum_xml.anonymize_comments(spark, raw(COMMENTS), out, seed=1)
     released = [ElementTree.fromstring(line).attrib for line in written_lines(f"{out}/anonymize")]

@@ -7,10 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from logloom import schemas
+from logloom.jobs import forum_xml
 from logloom.operators import intervals, joins, nesting, ordering
 from logloom.operators.index import FieldIndex
 from logloom.plans.catalog import QUERIES
 from logloom.session import configured
+from logloom.sinks import xml_rows
 from tests.support import final_plan, write_files
 
 SHUFFLES = {
@@ -25,6 +28,7 @@ SHUFFLES = {
     "comment_length_median_stddev": 2,
     "frequent_addresses": 2,
     "subscriber_daily_traffic": 3,
+    "subscriber_visits": 3,
     "watch_word_matches": 0,
 }
 
@@ -96,6 +100,32 @@ def test_no_task_builds_all_pages_of_the_hot_parent(spark, skewed):
     assert largest_share(pages, F.size("children")) < 0.25
 
 
+@pytest.fixture
+def hot_post_pages(spark, skewed, tmp_path):
+    """The stored pages of a forum in which one question has a third of the comments."""
+    details = "0 AS score", "'text' AS comment_text", "'' AS creation_date", "k AS user_id"
+    comments = skewed.limit(60_000).selectExpr("k AS comment_id", "k % 999 AS post_id", *details)
+    posts = spark.createDataFrame([(key, 1, None, None, "", "") for key in range(999)], schemas.FORUM_FEEDS["posts"])
+    paths = [str(tmp_path / name) for name in ("posts", "comments", "nested")]
+    posts.write.parquet(paths[0])
+    comments.write.parquet(paths[1])
+    return forum_xml.nest_comments(spark, *paths, page_size=20, paged=True).rows
+
+
+def test_no_task_stores_or_writes_a_whole_hot_post_in_paged_documents(hot_post_pages, tmp_path):
+    by_task = [path.read_text().count('PostId="0"') for path in tmp_path.glob("nested/xml/part-*")]
+    assert sum(by_task) == 20_000 and max(by_task) < 8000
+    stored = hot_post_pages.where("post_id = 0").groupBy("_metadata.file_name").count().collect()
+    assert max(pages for _, pages in stored) < 200
+    threads = xml_rows.thread_documents(hot_post_pages, paged=True, max_elements=1000)
+    assert largest_share(threads, F.regexp_count("text", F.lit('PostId="0"'))) < 0.4
+
+    assert "Exchange" not in final_plan(xml_rows.post_documents(hot_post_pages, paged=True))
+    for whole in (xml_rows.post_documents(hot_post_pages), xml_rows.thread_documents(hot_post_pages)):
+        plan = final_plan(whole)
+        assert plan.count("Exchange ") == 1 and not re.search("Python|Arrow", plan)
+
+
 def test_no_task_of_an_as_of_join_gets_the_hot_key(spark, skewed):
     history = spark.range(1000).selectExpr("id AS k", "0L AS t", "id AS v")
     assert largest_share(intervals.as_of_join(skewed, history, "k", "t", "v")) < 0.25

@@ -16,7 +16,7 @@ from types import ModuleType, NoneType
 from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame
 
-from logloom.jobs import Outcome, access, accounting, files, forum, forum_xml, index, joins, membership, tables
+from logloom.jobs import Outcome, access, accounting, files, forum, forum_xml, index, joins, membership, search, tables
 from logloom.session import build_session
 from logloom.sinks import write_table
 from logloom.streaming import access as access_streams
@@ -26,7 +26,7 @@ from logloom.streaming import forum as forum_streams
 
 Job = Callable[..., Outcome]
 
-_BATCH_MODULES = (accounting, access, joins, index, files, forum, forum_xml, membership, tables)
+_BATCH_MODULES = (accounting, access, joins, index, files, forum, forum_xml, membership, search, tables)
 _STREAM_MODULES = (accounting_streams, access_streams, call_streams, forum_streams)
 _REFUSALS = (ValueError, FileExistsError, FileNotFoundError, AnalysisException, IllegalArgumentException)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.jobs import forum as jobs
+from logloom.jobs import search
 from logloom.operators import aggregates, forum, ordering, sketches
 from logloom.plans import sql_terms as sql
 from logloom.plans.workspace import Workspace
@@ -288,3 +289,33 @@ def untagged_question_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, model = work.input("forum_posts"), work.folder("model")
     jobs.train_tag_model(spark, posts, model)
     return jobs.route_untagged(spark, posts, model, work.folder()).rows.select("bin_name", "post_id", "probability")
+
+
+def post_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most relevant posts for each entry of the watch list, from a stored index of all words."""
+    work = Workspace(spark, data_dir)
+    index = work.folder("index")
+    search.index_posts(spark, work.input("forum_posts"), index)
+    return search.search_posts(spark, index, work.input("watch_words"), work.folder()).rows
+
+
+POST_SEARCH_SQL = r"""
+WITH posts AS (
+    SELECT post_id, regexp_extract_all(body, '[\pL\pM\pN]+') AS words FROM forum_posts WHERE len(words) > 0
+), postings AS (
+    SELECT post_id, size, lower(word) AS word, count(*) AS f, count(*) OVER (PARTITION BY lower(word)) AS n
+    FROM (SELECT post_id, len(words) AS size, unnest(words) AS word FROM posts) GROUP BY post_id, size, lower(word)
+), asked AS (
+    SELECT DISTINCT word AS search_text, lower(unnest(regexp_extract_all(word, '[\pL\pM\pN]+'))) AS word
+    FROM watch_words
+), finds AS (
+    SELECT search_text, post_id, sum(
+        ln(1 + ((SELECT count(*) FROM posts) - n + 0.5) / (n + 0.5))
+        * 2.2 * f / (f + 0.3 + 0.9 * size / (SELECT avg(len(words)) FROM posts))
+    ) AS relevance
+    FROM asked JOIN postings USING (word) GROUP BY search_text, post_id
+)
+SELECT search_text, row_number() OVER (own ORDER BY round(relevance, 9) DESC, post_id)::INT AS place, post_id,
+    relevance, count(*) OVER own AS hit_count
+FROM finds WINDOW own AS (PARTITION BY search_text) QUALIFY place <= 10
+"""

@@ -12,7 +12,6 @@ from logloom.counters import Counters
 from logloom.functions.times import HOUR, utc_instant
 from logloom.jobs import Outcome
 from logloom.operators import sessions
-from logloom.operators.aggregates import last_per_key
 from logloom.sinks import write_table
 from logloom.sinks.loads import read_loads, write_load
 from logloom.sources.accounting import with_standard_status
@@ -48,18 +47,23 @@ def alert_open_sessions(
     START whose file lands after its deadline is alerted at once.
     """
     received = F.col("received_at")
-    opening = F.struct(received.alias("opened_at"), "event_id", "hostname", "msisdn")
+    # A batch's time stamp is logged with it, so it tells batches apart even if one runs again.
+    batch, is_start = F.current_timestamp(), sessions.has_status("START")
+    opening = F.struct(received.alias("opened_at"), "event_id", "hostname", "msisdn", "batch")
     # Events without a session form one more group, because they move the clock too.
     progress = (
         _events(spark, landing_path, run)
-        .withColumn("received_at", utc_instant("received_at"))
+        .withColumns({"received_at": utc_instant("received_at"), "batch": batch})
         .groupBy(F.when(sessions.has_session(), F.col("session_id")).alias("session_id"))
         .agg(
-            F.min(F.when(sessions.has_status("START"), opening)).alias("opening"),
+            F.min(F.when(is_start, opening)).alias("opening"),
+            F.min(F.when(is_start, F.col("batch"))).alias("first_batch"),
             F.min(F.when(sessions.has_status("STOP"), F.unix_micros(received))).alias("first_stop"),
             F.max(F.unix_micros(received)).alias("last_heard"),
         )
-        .select("session_id", "opening.*", "first_stop", "last_heard")
+        .select("session_id", "opening.*", "first_batch", "first_stop", "last_heard")
+        .withColumn("was_alerted", F.when(F.col("first_batch") == batch, False).when(F.col("batch") != batch, True))
+        .drop("batch", "first_batch")
         .withColumn("deadline", F.unix_micros("opened_at") + patience_hours * HOUR * 1_000_000)
     )
     raise_alerts = partial(_raise_alerts, table_path=table_path, waiting_path=f"{run.checkpoint_path}/waiting")
@@ -73,6 +77,10 @@ def _raise_alerts(changed: DataFrame, batch_id: int, table_path: str, waiting_pa
     A session that hears nothing more never shows up among the changed ones. So those still waiting, about one
     period's worth, are handed from batch to batch with the clock. Two folders take turns, and a batch that runs
     again finds its predecessor's folder untouched.
+
+    The state tells whether a due session ``was_alerted``: not if it opened in this batch or was waiting, and otherwise
+    in the batch that it stopped waiting in. Stored alerts are read only if a START lands after a later one of a session
+    that no longer waits, since the earlier deadline may then have made a timely STOP late.
     """
     spark = changed.sparkSession
     previous, current = (f"{waiting_path}/{number % 2}" for number in (batch_id - 1, batch_id))
@@ -80,16 +88,27 @@ def _raise_alerts(changed: DataFrame, batch_id: int, table_path: str, waiting_pa
     if batch_id > 0:
         clock_before = storage.read_settings(spark, f"{previous}/{_CLOCK}")["micros"]
         waiting = spark.read.schema(changed.schema).parquet(previous).where(F.col("deadline") >= clock_before)
-        both = waiting.withColumn("is_news", F.lit(False)).union(changed.withColumn("is_news", F.lit(True)))
-        known = last_per_key(both, ["session_id"], ["is_news"]).drop("is_news")
+        known = _with_news(waiting, changed)
 
     deadline = F.col("deadline")
     unstopped = F.col("session_id").isNotNull() & F.coalesce(F.col("first_stop") > deadline, F.lit(True))
-    heard = Counters(sessions=F.count("*"), latest=F.max("last_heard"))
+    in_doubt = F.count_if(unstopped & deadline.isNotNull() & F.col("was_alerted").isNull())
+    heard = Counters(sessions=F.count("*"), latest=F.max("last_heard"), in_doubt=in_doubt)
     waiting = write_table(heard.watch(known).where(unstopped & deadline.isNotNull()), current, replace=True)
     news = heard.read()
     clock = max(clock_before, news["latest"]) if news["sessions"] else clock_before
     storage.write_settings(spark, f"{current}/{_CLOCK}", {"micros": clock})
-    due, load = waiting.where(deadline < clock).select(*ALERT_COLUMNS), f"batch-{batch_id}"
-    alerted = read_loads(spark, table_path, due.schema, without=load)
-    write_load(due.join(alerted, "session_id", "left_anti"), table_path, load)
+    load = f"batch-{batch_id}"
+    due = waiting.where(deadline < clock).where("was_alerted IS NOT TRUE").select(*ALERT_COLUMNS)
+    if news["in_doubt"]:
+        due = due.join(read_loads(spark, table_path, due.schema, without=load), "session_id", "left_anti")
+    write_load(due, table_path, load)
+
+
+def _with_news(waiting: DataFrame, changed: DataFrame) -> DataFrame:
+    """The latest row of each session that is waiting or has changed. One that is waiting has not been alerted."""
+    both = waiting.withColumn("is_news", F.lit(False)).union(changed.withColumn("is_news", F.lit(True)))
+    latest = F.max_by(F.struct(*changed.columns), "is_news").alias("latest")
+    known = both.groupBy("session_id").agg(latest, F.bool_and("is_news").alias("is_only_news"))
+    was_alerted = F.col("was_alerted") & F.col("is_only_news")
+    return known.select("latest.*", "is_only_news").withColumn("was_alerted", was_alerted).drop("is_only_news")

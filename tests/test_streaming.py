@@ -93,6 +93,26 @@ def test_each_alert_is_raised_once_when_the_clock_passes_its_deadline(spark, sit
     assert run(event(13, -1, "Start", "landed late")) == both
 
 
+def test_alerts_are_read_again_only_if_a_start_lands_out_of_order(spark, site, monkeypatch):
+    readers, read_loads = [], accounting.read_loads
+
+    def watched(*arguments, without=None):
+        readers.append(without)
+        return read_loads(*arguments, without=without)
+
+    monkeypatch.setattr(accounting, "read_loads", watched)
+    for events in (
+        [event(1, 0, "Start", "lost"), event(2, 0, "Start", "stopped"), event(3, 20, "Stop", "stopped")],
+        [event(4, -1, "Start", "lost"), event(5, 30, "Start", "late"), event(6, 31, "Stop", "never started")],
+        [event(7, 40, "Start", "lost"), event(4, -1, "Start", "lost"), event(8, 60, "Interim-Update", "late")],
+        [event(9, -5, "Start", "stopped"), event(10, -5, "Start", "lost")],
+    ):
+        site.land(events, schemas.ACCOUNTING_EVENTS)
+    alerts = accounting.alert_open_sessions(spark, site.landing, site.table, site.run).rows
+    assert rows_of(alerts.select("session_id", "hostname")) == [("late", "h5"), ("lost", "h4"), ("stopped", "h9")]
+    assert readers == ["batch-3", None]
+
+
 def test_a_line_is_loaded_once_however_late_it_comes_again(spark, site):
     site.land('20240101000000,,a\n20240101000000,,a\n\nbroken"\n')
     access.stream_access_files(spark, site.landing, site.table, site.run)

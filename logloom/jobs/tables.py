@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 from logloom import schemas
 from logloom.jobs import Outcome, require_apart
-from logloom.operators.skew import lookup_join
 from logloom.plans.catalog import QUERIES
 from logloom.sinks import require_new, write_table
 from logloom.sinks.keyed_table import KeyedTable
@@ -46,7 +45,7 @@ def restore_files(
     """Write archived files to a new folder, with their paths, compression and modification times.
 
     Files in parts are written by the whole cluster, may have any name, and are read by all jobs here as if they were
-    whole. Whole files (--no-in-parts) suit other tools, but one task appends each.
+    whole. Whole files (--no-in-parts) suit other tools, but one task writes each.
     """
     require_new(spark, output_path)
     listing = spark.read.schema(schemas.FILE_LISTING).parquet(listing_path)
@@ -54,6 +53,6 @@ def restore_files(
     if in_parts:
         parts.write_parts(lines, listing, output_path)
     else:
-        archive.restore_files(lookup_join(lines, listing, "file_id", "inner"), output_path)
+        archive.restore_files(lines, listing, output_path)
     archive.restore_times(listing, output_path)
     return Outcome(listing)

@@ -24,13 +24,16 @@ def joined_line(*values: ColumnOrName, separator: str = "\t") -> Column:
     return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
-def _keeping_mark(text: Column, is_bare: Column | bool = True) -> Column:
+def keeping_mark(text: Column, starts_file: Column) -> Column:
     """Readers drop a byte order mark at the start of a file, so text that starts a file with one needs another."""
-    starts_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    is_at_risk = starts_file & text.startswith(BYTE_ORDER_MARK) & is_bare
+    is_at_risk = starts_file & text.startswith(BYTE_ORDER_MARK)
     return F.when(is_at_risk, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
 
 
+def _starts_partition() -> Column:
+    return F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+
+
 def write_lines(
     rows: DataFrame,
     line: ColumnOrName,
@@ -40,7 +43,7 @@ def write_lines(
     terminator: str = "\n",
 ) -> None:
     """Write one text expression per row, so that it reads back as it is."""
-    lines = rows.select(column(line).alias("line")).select(_keeping_mark(F.col("line")))
+    lines = rows.select(column(line).alias("line")).select(keeping_mark(F.col("line"), _starts_partition()))
     writer(lines, path, replace).option("maxRecordsPerFile", 0).text(path, compression=compression, lineSep=terminator)
 
 
@@ -70,7 +73,7 @@ def write_csv(
     first, kind = rows.drop(*by).dtypes[0]
     if kind == "string":
         is_bare = ~F.col(first).rlike(f'["\r\n]|{re.escape(separator)}')
-        rows = rows.withColumn(first, _keeping_mark(F.col(first), is_bare))
+        rows = rows.withColumn(first, keeping_mark(F.col(first), _starts_partition() & is_bare))
     writer(rows, path, replace).option("maxRecordsPerFile", 0).partitionBy(*by).csv(
         path,
         sep=separator,

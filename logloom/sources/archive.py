@@ -6,15 +6,16 @@ lets a job that reads raw files run again on the days that the landing folder no
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom import storage
 from logloom.functions import ColumnOrName
 from logloom.functions.times import utc_instant
 from logloom.operators.ordering import number_in_order
-from logloom.operators.skew import broadcast_if_small
-from logloom.sinks.large_files import write_pieces
+from logloom.operators.skew import broadcast_if_small, lookup_join
+from logloom.sinks.text import keeping_mark
+from logloom.sources import parts
 from logloom.sources.files import list_files, list_parts, with_row_numbers
 from logloom.sources.lines import scan_text
 
@@ -41,7 +42,7 @@ def name_from_id(original_path: ColumnOrName | None = None) -> Column:
     digits = F.lpad((F.col("file_id") + F.expr(_ID_BASE)).cast("string"), 20, "0")
     if original_path is None:
         return F.concat(digits, F.lit(".log"))
-    return F.concat(digits, F.lit(".log"), F.regexp_extract(original_path, r"\.(?:gz|bz2)\z", 0))
+    return F.concat(digits, F.lit(".log"), parts.suffix_of(original_path))
 
 
 def id_from_name(file: ColumnOrName = "file") -> Column:
@@ -49,19 +50,28 @@ def id_from_name(file: ColumnOrName = "file") -> Column:
     return (F.substring(file, 1, 20).cast("decimal(20, 0)") - F.expr(_ID_BASE)).cast("bigint")
 
 
-def restore_files(lines: DataFrame, root: str, lines_per_piece: int = 50_000) -> None:
-    """Write archived lines to their ``file_path`` below ``root``, compressed if it ends in ``.gz`` or ``.bz2``.
+def restore_files(lines: DataFrame, listing: DataFrame, root: str) -> None:
+    """Write archived lines to the ``file_path`` of their ``file_id``, compressed if it ends in ``.gz`` or ``.bz2``.
 
-    This is for tools that need each file in one piece. Lines are sorted, packed and compressed by many tasks, but
-    one task appends each file. For the library's own jobs, ``sources.parts`` has no such limit.
+    This is for tools that need each file in one piece, so one task writes each, and it is then given its name. For the
+    library's own jobs, ``sources.parts`` has no such limit.
     """
-    pieces = lines.select(
-        "file_path",
-        F.concat_ws(":", "file_id", F.floor(F.col("line_no") / lines_per_piece)).alias("piece"),
-        F.struct("file_id", "line_no").alias("place"),
-        F.concat("line_text", F.lit("\n")).alias("text"),
-    )
-    write_pieces(pieces.repartition("piece").sortWithinPartitions("piece", "file_path", "place.line_no"), root)
+    spark, path = lines.sparkSession, F.col("file_path")
+    if unsafe := listing.where(path.rlike(r"(\A|/)\.{0,2}(/|\z)")).first():
+        raise ValueError(f"{unsafe.file_path!r} is not a plain relative path")
+    named = listing.select("file_id", path, F.sha2(path, 256).alias("file"), parts.suffix_of(path).alias("suffix"))
+    starts_file = F.row_number().over(Window.partitionBy("file").orderBy("file_id", "line_no")) == 1
+    text = keeping_mark(F.col("line_text"), starts_file)
+    for (suffix,) in named.select("suffix").distinct().collect():
+        own = named.where(F.col("suffix") == suffix)
+        writer = lookup_join(lines, own, "file_id", "inner").select("file", text).write.option("maxRecordsPerFile", 0)
+        with storage.Scratch(spark, parent=root) as scratch:
+            drafts = scratch.path("files")
+            writer.partitionBy("file").text(drafts, compression=parts.CODECS[suffix])
+            for folder, name in own.select(F.concat(F.lit(f"{drafts}/file="), "file"), path).toLocalIterator():
+                for part in storage.child_names(spark, folder):
+                    storage.rename(spark, f"{folder}/{part}", f"{root}/{name}")
+    storage.make_folder(spark, root)
 
 
 def restore_times(listing: DataFrame, root: str) -> None:

@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import storage
+from logloom.functions import ColumnOrName
 from logloom.functions.text import BYTE_ORDER_MARK
 from logloom.operators.skew import lookup_join
 
+CODECS = {"": "none", ".gz": "gzip", ".bz2": "bzip2"}
+
 _MARKER = "_parts.json"
-_CODECS = {"": "none", ".gz": "gzip", ".bz2": "bzip2"}
 _FOLDER_NAME = r".{1,197}?(?:~2F|\z)|.{200}"
 _PART_BYTES = 1 << 40
 
@@ -35,6 +37,11 @@ def depth_of(spark: SparkSession, path: str) -> int:
     return storage.read_settings(spark, marker)["depth"] if storage.exists(spark, marker) else 0
 
 
+def suffix_of(path: ColumnOrName) -> Column:
+    """The ending of a path that names its compression in ``CODECS``."""
+    return F.regexp_extract(path, r"\.(?:gz|bz2)\z", 0)
+
+
 def write_parts(lines: DataFrame, listing: DataFrame, root: str, in_order: bool = True) -> None:
     """Write archived lines as the files that a listing names by ``file_id`` and ``file_path``.
 
@@ -42,13 +49,13 @@ def write_parts(lines: DataFrame, listing: DataFrame, root: str, in_order: bool
     they are only rebalanced by file, in any order. Either way a small file takes few parts and a large one many tasks.
     """
     escaped = F.replace(F.replace(F.url_encode("file_path"), F.lit("*"), F.lit("%2A")), F.lit("%"), F.lit("~"))
-    suffix = F.regexp_extract("file_path", r"\.(?:gz|bz2)\z", 0).alias("suffix")
+    suffix = suffix_of("file_path").alias("suffix")
     named = listing.select("file_id", suffix, F.regexp_extract_all(escaped, F.lit(_FOLDER_NAME), 0).alias("names"))
     depths = dict(named.groupBy("suffix").agg(F.max(F.size("names"))).collect())
     names = [F.coalesce(F.get("names", level), F.lit("")) for level in range(max([1, *depths.values()]))]
     for ending in depths or [""]:
         own_lines = lookup_join(lines, named.where(F.col("suffix") == ending), "file_id", "inner")
-        write_named_parts(own_lines, names, root, in_order, _CODECS[ending])
+        write_named_parts(own_lines, names, root, in_order, CODECS[ending])
 
 
 def write_named_parts(lines: DataFrame, names: list[Column], root: str, in_order: bool, codec: str = "none") -> None:

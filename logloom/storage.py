@@ -122,13 +122,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that a write has just made its final path, where nothing may lie yet."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that a write has just put in ``folder`` the suffix of the format that they really have."""
-    file_system, location = _locate(spark, folder)
     for name in child_names(spark, folder):
         if name.startswith("part-") and name.endswith(old):
-            if not file_system.rename(location.suffix(f"/{name}"), location.suffix(f"/{name.removesuffix(old)}{new}")):
-                raise OSError(f"{folder}/{name} could not be renamed")
+            rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
 
 
 def set_modified(spark: SparkSession, folder: str, times: Iterable[tuple[str, int]]) -> None:
@@ -187,16 +193,16 @@ def _scratch_parent(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new, private folder under ``spark.checkpoint.dir`` for intermediate data.
+    """A new, private folder for intermediate data, under ``spark.checkpoint.dir`` or another ``parent``.
 
     The folder is removed when the application ends, or earlier: at the end of its own ``with`` block, or of the
     :func:`scratch_scope` that it was made in, unless it is ``lasting``.
     """
 
-    def __init__(self, spark: SparkSession, lasting: bool = False) -> None:
+    def __init__(self, spark: SparkSession, lasting: bool = False, parent: str | None = None) -> None:
         self._spark = spark
         name = f"logloom-{uuid.uuid4().hex}"
-        self._file_system, self._location = _locate(spark, f"{_scratch_parent(spark)}/{name}")
+        self._file_system, self._location = _locate(spark, f"{parent or _scratch_parent(spark)}/{name}")
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
         self._numbers = count()

@@ -162,16 +162,18 @@ def test_a_line_without_a_tab_is_all_key(spark, tmp_path):
     assert rows_of(pairs) == [("", "v\tw"), ("key", "")]
 
 
-def test_a_file_restored_in_many_pieces_reads_as_one(spark, tmp_path):
-    names, lines = ["a.log", "b/c.gz", "b/d.bz2"], [f"line {number}" for number in range(50)]
-    rows = [(name, 1, 3 * number - 20, line) for name in names for number, line in enumerate(lines)]
-    table = spark.createDataFrame(rows[::-1], "file_path string, file_id long, line_no long, line_text string")
-    archive.restore_files(table, str(tmp_path), lines_per_piece=16)
+def test_whole_files_are_restored_under_their_names_with_their_compression(spark, tmp_path):
+    names, lines = ["a.log", "b/c.gz", "b/d.bz2"], [f"\ufeffline {number}" for number in range(50)]
+    rows = [(key, 3 * number - 20, line) for key in range(4) for number, line in enumerate(lines)]
+    table = spark.createDataFrame(rows[::-1], "file_id long, line_no long, line_text string")
+    listing = spark.createDataFrame([*enumerate(names), (9, "no lines")], "file_id long, file_path string")
+    archive.restore_files(table, listing, str(tmp_path))
     for name, decompress in zip(names, [bytes, gzip.decompress, bz2.decompress]):
-        assert decompress((tmp_path / name).read_bytes()).decode().splitlines() == lines
+        assert decompress((tmp_path / name).read_bytes()).decode("utf-8-sig").splitlines() == lines
     assert_same_rows(read_lines(spark, str(tmp_path)), itertools.product(names, lines))
-    with pytest.raises(Exception, match="not a plain relative path"):
-        archive.restore_files(table.replace("a.log", "../a.log"), str(tmp_path / "inner"))
+    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["a.log", "b"]
+    with pytest.raises(ValueError, match="not a plain relative path"):
+        archive.restore_files(table, listing.replace("a.log", "../a.log"), str(tmp_path / "inner"))
 
 
 def test_archived_files_come_back_with_their_content_and_times(spark, tmp_path):

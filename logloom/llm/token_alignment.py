@@ -9,7 +9,7 @@ The corpus is tokenized once and its ids are stored. No text and no token is shu
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -22,15 +22,23 @@ from pyspark.sql import functions as F
 
 from logloom.llm import arrays, corpus
 from logloom.llm.batches import count_batches, map_batches
-from logloom.llm.tokenizer_pair import TokenizerPair, Tokens
+from logloom.llm.tokenizer_pair import TokenizerPair, Tokens, TokenSizes
 from logloom.operators.skew import lookup_join
+from logloom.session import configured
 from logloom.storage import Scratch
 
 # Tasks hold the counts of so many pairs of ids, at 17 bytes each.
 MAX_HELD_PAIRS = 1_000_000
 
-# The more text is encoded at once, the more of its words are repeats.
-_ENCODED_AT_ONCE = 6 << 20
+# The remembered words are searched once for so much text.
+_ENCODED_AT_ONCE = 4 << 20
+
+# Tasks hold a whole Arrow batch and a whole row group several times over. Packed ids gain nothing from a dictionary.
+_SMALL_BUFFERS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(_ENCODED_AT_ONCE * 9 // 10),
+    "parquet.block.size": str(8 << 20),
+    "parquet.enable.dictionary": "false",
+}
 
 _ID_BITS = 32
 _LINK = "doc_id bigint, group_no int, a_index int, b_index int, a_id int, b_id int, n_bytes int"
@@ -51,10 +59,12 @@ class Alignment:
 
     @classmethod
     def of(cls, a: Tokens, b: Tokens) -> Alignment:
-        """Intersect the ends. Both sides end where a text does, so no group reaches into the next."""
-        in_b = pc.index_in(pa.array(a.ends), value_set=pa.array(b.ends)).fill_null(-1).to_numpy()
+        """Intersect the ends text by text, which keeps the dictionaries small. Both sides end where a text does."""
+        a_ends, b_ends = arrays.to_lists(a.ends, a.offsets), arrays.to_lists(b.ends, b.offsets)
+        found = [pc.index_in(own.values, value_set=other.values) for own, other in zip(a_ends, b_ends)]
+        in_b = pa.concat_arrays(found).fill_null(-1).to_numpy()
         a_last = np.flatnonzero(in_b >= 0)
-        return cls(a, b, a_last, in_b[a_last])
+        return cls(a, b, a_last, in_b[a_last] + b.offsets[:-1].repeat(np.diff(np.searchsorted(a_last, a.offsets))))
 
     def group_offsets(self) -> np.ndarray:
         """Where the groups of each text start."""
@@ -104,8 +114,8 @@ def _numerals(bits: int) -> pa.Array:
     return pa.array([f"{number}{mark}" for mark in (",", "|", ";", "") for number in range(1 << bits)])
 
 
-def _align(tokenizers: TokenizerPair, batch: pa.RecordBatch) -> Alignment:
-    return Alignment.of(tokenizers.a.unpack(batch["a"].to_pylist()), tokenizers.b.unpack(batch["b"].to_pylist()))
+def _align(vocabularies: Sequence[TokenSizes], batch: pa.RecordBatch) -> Alignment:
+    return Alignment.of(*(sizes.unpack(batch[side].to_pylist()) for sizes, side in zip(vocabularies, "ab")))
 
 
 def _pair() -> Column:
@@ -117,14 +127,14 @@ class AlignedCorpus:
     """A stored table of ``tokens``: a number for each ``row``, its ``doc_id`` and its packed ids ``a`` and ``b``."""
 
     tokens: DataFrame
-    tokenizers: Broadcast[TokenizerPair]
+    vocabularies: Broadcast[Sequence[TokenSizes]]
 
     def links(self) -> DataFrame:
         """One row per link: its document and group, its tokens' places from 0 and ids, and the bytes they share."""
-        tokenizers = self.tokenizers
+        vocabularies = self.vocabularies
 
         def expand(batch: pa.RecordBatch) -> list:
-            aligned = _align(tokenizers.value, batch)
+            aligned = _align(vocabularies.value, batch)
             a, b, rows = aligned.a, aligned.b, arrays.owners(aligned.link_offsets())
             a_index, b_index = aligned.links()
             group_no = np.searchsorted(aligned.a_last, a_index) - aligned.group_offsets()[rows]
@@ -140,10 +150,10 @@ class AlignedCorpus:
         Ties are all best. This is the table by which one vocabulary is mapped to the other. Links are counted inside
         each task first, and the pairs of one ``b_id`` are no more than the other vocabulary.
         """
-        tokenizers = self.tokenizers
+        vocabularies = self.vocabularies
 
         def count(batch: pa.RecordBatch) -> list:
-            return pc.value_counts(_align(tokenizers.value, batch).pairs()).flatten()
+            return pc.value_counts(_align(vocabularies.value, batch).pairs()).flatten()
 
         counts = count_batches(self.tokens.select("a", "b"), count, "pair bigint, count bigint").select(
             F.shiftright("pair", _ID_BITS).cast("int").alias("a_id"),
@@ -172,11 +182,11 @@ class AlignedCorpus:
         beyond = top["count"].to_numpy()[np.cumsum(top["pairs"].to_numpy()) > max_held_pairs]
         counts, is_rare = counts.select(_pair(), "count", "is_best"), F.col("count") <= int(beyond.max(initial=0))
         common = counts.where(~is_rare).toArrow().sort_by("pair")
-        tokenizers = self.tokenizers
+        vocabularies = self.vocabularies
         held = counts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns])
 
         def add_up(batch: pa.RecordBatch) -> list:
-            aligned, (pairs, count, is_best) = _align(tokenizers.value, batch), held.value
+            aligned, (pairs, count, is_best) = _align(vocabularies.value, batch), held.value
             (distinct, of_link), offsets = arrays.factorize(aligned.pairs()), aligned.link_offsets()
             values = np.zeros((2, len(distinct)), np.int64)
             is_held, places = arrays.find(pairs, distinct)
@@ -197,10 +207,10 @@ class AlignedCorpus:
 
     def _rare_sums(self, rare: DataFrame, held: Broadcast[list[np.ndarray]]) -> DataFrame:
         """What the links whose pairs no task holds add to each row."""
-        tokenizers = self.tokenizers
+        vocabularies = self.vocabularies
 
         def list_rare(batch: pa.RecordBatch) -> list:
-            aligned = _align(tokenizers.value, batch)
+            aligned = _align(vocabularies.value, batch)
             pairs, links, offsets = arrays.tally(aligned.pairs(), aligned.link_offsets())
             is_rare = ~arrays.find(held.value[0], pairs)[0]
             return [batch["row"].take(arrays.owners(offsets)[is_rare]), pairs[is_rare], links[is_rare]]
@@ -218,12 +228,14 @@ def align(documents: DataFrame, a_path: str, b_path: str) -> AlignedCorpus:
     bytes. A very long text is aligned whole, in memory that grows in step with it. Null ids and repeated rows are
     aligned and counted like any other row, further columns are ignored, and an empty corpus gives no rows.
     """
-    tokenizers = documents.sparkSession.sparkContext.broadcast(TokenizerPair.read(a_path, b_path))
+    spark, pair = documents.sparkSession, TokenizerPair.read(a_path, b_path)
+    tokenizers = spark.sparkContext.broadcast(pair)
 
     def encode(batch: pa.RecordBatch) -> list:
         return [batch["doc_id"], *tokenizers.value.encode(batch["text"].to_pylist())]
 
     texts = documents.select(corpus.doc_id(), corpus.text_of())
     tokens = map_batches(texts, encode, "doc_id bigint, a binary, b binary", _ENCODED_AT_ONCE)
-    numbered = tokens.withColumn("row", F.monotonically_increasing_id())
-    return AlignedCorpus(Scratch(documents.sparkSession).keep(numbered), tokenizers)
+    with configured(spark, _SMALL_BUFFERS):
+        stored = Scratch(spark).keep(tokens.withColumn("row", F.monotonically_increasing_id()))
+    return AlignedCorpus(stored, spark.sparkContext.broadcast([pair.a.token_sizes, pair.b.token_sizes]))

@@ -26,7 +26,8 @@ _PIECE_SPACE = "\u2581"
 # For each byte, whether some white-space character ends with it.
 _MAY_END_BLANK = np.isin(range(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
 _WORDS_PER_CALL = 64
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 32
+_REMEMBERED_BYTES = 24 << 20
 
 
 class Tokens(NamedTuple):
@@ -40,6 +41,22 @@ class Tokens(NamedTuple):
     ends: np.ndarray
 
 
+class TokenSizes(NamedTuple):
+    """How many bytes each id of a vocabulary stands for, which is all that aligning stored ids needs."""
+
+    sizes: np.ndarray
+
+    def id_type(self) -> np.dtype:
+        """How ids are packed: little-endian, in 16 bits if the vocabulary allows it and else in 32."""
+        return np.dtype("<u2" if len(self.sizes) <= 1 << 16 else "<u4")
+
+    def unpack(self, packed: Sequence[bytes]) -> Tokens:
+        """The tokens of texts whose ids are packed."""
+        ids = np.frombuffer(b"".join(packed), self.id_type())
+        offsets = arrays.offsets_of([len(own) for own in packed]) // ids.itemsize
+        return Tokens(ids, offsets, np.cumsum(self.sizes.take(ids)))
+
+
 class Encoder(ABC):
     """A tokenizer, given by the content of its file. It is built anew wherever it is sent."""
 
@@ -66,44 +83,28 @@ class Encoder(ABC):
         return pa.array(self._spell(), pa.large_binary())
 
     @cached_property
-    def _id_type(self) -> np.dtype:
-        return np.dtype("<u2" if len(self._spellings) <= 1 << 16 else "<u4")
+    def token_sizes(self) -> TokenSizes:
+        """The lengths of all spellings."""
+        return TokenSizes(pc.binary_length(self._spellings).to_numpy())
 
-    def encode(self, texts: pa.Array) -> Tokens:
-        """The tokens of texts that start with a space."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of texts that start with a space; none for a text that its tokens do not spell."""
         loads = (texts[first : first + _TEXTS_AT_ONCE].to_pylist() for first in range(0, len(texts), _TEXTS_AT_ONCE))
-        layout = pa.list_(pa.from_numpy_dtype(self._id_type))
-        lists = pa.chunked_array([pa.array(self._ids(load), layout) for load in loads], layout)
-        return self._tokens(*arrays.from_lists(lists.combine_chunks()))
-
-    def encode_words(self, words: pa.DictionaryArray, offsets: np.ndarray) -> Tokens:
-        """The tokens of texts that are given as their words, with each distinct word encoded once.
-
-        A call costs more than a word, so they are encoded in runs and the tokens are dealt back by their ends.
-        """
-        bounds, content = _buffers(words.dictionary)
+        layout = pa.list_(pa.from_numpy_dtype(self.token_sizes.id_type()))
+        lists = pa.chunked_array([pa.array(self._ids(load), layout) for load in loads], layout).combine_chunks()
+        spelled = arrays.to_lists(self._spellings.take(lists.flatten()), arrays.from_lists(lists)[1])
+        is_exact = pc.equal(pc.binary_join(spelled, pa.scalar(b"", pa.large_binary())), texts)
+        return pc.if_else(is_exact, lists, pa.scalar([], layout))
+
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """As :meth:`encode`. A call costs more than a word, so runs are encoded and their ids dealt back."""
+        bounds, content = _buffers(words)
         after_blanks = bounds[1:][_MAY_END_BLANK[content[bounds[1:] - 1]]]
         runs = _texts(np.unique(np.concatenate([bounds[::_WORDS_PER_CALL], after_blanks, bounds[-1:]])), content)
-        known = self.encode(runs)
-        if self.restores(known, runs).all():
-            known = known._replace(offsets=np.searchsorted(known.ends, bounds, "right"))
-        else:
-            known = self.encode(words.dictionary)
-        ids, word_offsets = arrays.from_lists(arrays.to_lists(known.ids, known.offsets).take(words.indices))
-        return self._tokens(ids, word_offsets[offsets])
-
-    def restores(self, tokens: Tokens, texts: pa.Array) -> np.ndarray:
-        """For each text, whether its tokens spell it."""
-        spelled = arrays.to_lists(self._spellings.take(tokens.ids), tokens.offsets)
-        return np.asarray(pc.equal(pc.binary_join(spelled, pa.scalar(b"", pa.large_binary())), texts), bool)
-
-    def unpack(self, packed: Sequence[bytes]) -> Tokens:
-        """The tokens of texts whose ids are packed: little-endian, in 16 bits if the vocabulary allows, else in 32."""
-        offsets = arrays.offsets_of([len(own) for own in packed]) // self._id_type.itemsize
-        return self._tokens(np.frombuffer(b"".join(packed), self._id_type), offsets)
-
-    def _tokens(self, ids: np.ndarray, offsets: np.ndarray) -> Tokens:
-        return Tokens(ids, offsets, np.cumsum(pc.binary_length(self._spellings).to_numpy().take(ids)))
+        ids, offsets = arrays.from_lists(self.encode(runs))
+        if not np.diff(offsets).all():
+            return self.encode(words)
+        return arrays.to_lists(ids, np.searchsorted(np.cumsum(self.token_sizes.sizes.take(ids)), bounds, "right"))
 
 
 class ByteLevelEncoder(Encoder):
@@ -158,11 +159,16 @@ class PieceEncoder(Encoder):
 
 
 class TokenizerPair:
-    """The tokenizers ``a`` and ``b``. If both keep words apart, each distinct word of a batch is encoded only once."""
+    """The tokenizers ``a`` and ``b``.
+
+    If both keep words apart, each distinct word is encoded once, and a process remembers the words that it has used
+    last, up to a bounded size. Otherwise texts are encoded whole. The ids are the same either way.
+    """
 
     def __init__(self, a: Encoder, b: Encoder) -> None:
         self.a, self.b = a, b
         self.by_word = a.keeps_words_apart() and b.keeps_words_apart()
+        self._remembered = self._encoded(pa.array([], pa.large_string()))
 
     @classmethod
     def read(cls, a_path: str, b_path: str) -> TokenizerPair:
@@ -179,18 +185,30 @@ class TokenizerPair:
         A text that is empty, or that the tokens of either side do not spell, has none on both.
         """
         spaced = pa.array([text and " " + text for text in texts], pa.large_string())
-        parts, encode = _cut(spaced, self.by_word), Encoder.encode_words if self.by_word else _encode_whole
-        sides = encode(self.a, *parts), encode(self.b, *parts)
-        is_exact = self.a.restores(sides[0], spaced) & self.b.restores(sides[1], spaced)
+        words, offsets = _cut(spaced, self.by_word)
+        known = self._look_up(words.dictionary)
+        sides = [arrays.from_lists(known[side].take(words.indices)) for side in "ab"]
+        is_lost = (np.diff(sides[0][1]) == 0) | (np.diff(sides[1][1]) == 0)
+        lost = arrays.sums(is_lost, offsets)
         return [
-            [own.tobytes() if exact else b"" for own, exact in zip(np.split(side.ids, side.offsets[1:-1]), is_exact)]
-            for side in sides
+            [b"" if count else own.tobytes() for own, count in zip(np.split(ids, bounds[offsets[1:-1]]), lost)]
+            for ids, bounds in sides
         ]
 
-
-def _encode_whole(encoder: Encoder, texts: pa.DictionaryArray, offsets: np.ndarray) -> Tokens:
-    tokens = encoder.encode(texts)
-    return tokens._replace(offsets=tokens.offsets[offsets])
+    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
+        encode = Encoder.encode_words if self.by_word else Encoder.encode
+        return pa.record_batch({"word": words, "a": encode(self.a, words), "b": encode(self.b, words)})
+
+    def _look_up(self, words: pa.Array) -> pa.RecordBatch:
+        """The ids of some distinct words on either side. They move to the front of what is remembered."""
+        places = pc.index_in(self._remembered["word"], words)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), found)
+        used = pa.concat_batches([self._remembered.filter(places.is_valid()), self._encoded(words.take(new))])
+        self._remembered = self._remembered.filter(places.is_null())
+        both = pa.concat_batches([used, self._remembered])
+        self._remembered = both[: len(both) * _REMEMBERED_BYTES // max(both.nbytes, _REMEMBERED_BYTES)]
+        return used.take(np.argsort(np.append(found, new)))
 
 
 def _cut(texts: pa.Array, into_words: bool) -> tuple[pa.DictionaryArray, np.ndarray]:

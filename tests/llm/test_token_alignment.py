@@ -72,11 +72,12 @@ def random_texts(count, pieces=PIECES):
 
 
 @pytest.mark.parametrize(("by_word", "more"), [(True, []), (True, ["\u2581"]), (False, ["\u2581"])])
-def test_encoding_distinct_words_gives_the_ids_of_whole_texts(by_word, more):
+def test_encoding_distinct_words_gives_the_ids_of_whole_texts(monkeypatch, by_word, more):
+    monkeypatch.setattr("logloom.llm.tokenizer_pair._REMEMBERED_BYTES", 20_000)
     pair, texts = TokenizerPair.read(*queries.ALIGNED_TOKENIZERS), random_texts(4000, PIECES + more)
     assert pair.by_word
     pair.by_word = by_word
-    for batch in (texts, [""], [" "], ["a"], ["a ", "", "  "]):
+    for batch in (texts, [""], [" "], ["a"], ["a ", "", "  "], texts[::-3]):
         for text, *packed in zip(batch, *pair.encode(batch), strict=True):
             assert tuple(memoryview(side).cast("H").tolist() for side in packed) == plain_alignment(text)[:2], text
 

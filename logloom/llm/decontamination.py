@@ -10,7 +10,6 @@ Most seeds of the corpus never leave their task: a bit filter of bounded size ho
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -21,14 +20,14 @@ from pyspark.sql import functions as F
 
 from logloom.llm import arrays, corpus, words
 from logloom.llm.batches import map_batches
+from logloom.operators.skew import lookup_join
 from logloom.storage import Scratch
 
-_LOG = logging.getLogger(__name__)
-
 _SEED_FACTORS = 16
 _FILTER_BITS_PER_SEED, _MAX_FILTER_BITS = 256, 28
 _FILTER_FACTORS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 _SPANS = "array<struct<start: int, end: int>>"
+_ITEM_LISTS = ("item_ids", "quoted_item_ids")
 
 
 @dataclass(frozen=True)
@@ -36,8 +35,8 @@ class Overlap:
     """What counts as an overlap: ``window`` words in a row, of which at most ``substitutions`` differ.
 
     A shorter benchmark item must occur whole, with proportionally fewer substitutions. Items of fewer than
-    ``min_words`` words are common phrases, so they count only where they are a document's whole text; a warning says
-    how many there are. In a script without spaces, each character is a word.
+    ``min_words`` words must occur exactly. They may be common phrases, so they contaminate only a document that
+    consists of them, and are reported apart where one quotes them. In a script without spaces, a character is a word.
     """
 
     window: int = 13
@@ -50,7 +49,7 @@ class Overlap:
 
     def allowed(self, width: int) -> int:
         """How many words of a window of this width may differ."""
-        return self.substitutions * width // self.window
+        return self.substitutions * width // self.window if width >= self.min_words else 0
 
     def masks(self, width: int) -> list[list[int]]:
         """The positions that each mask keeps.
@@ -74,66 +73,70 @@ class Overlap:
 def flag_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, by which ``item_ids``, and in which ``spans``.
 
-    The benchmark has an ``item_id`` and a ``text``. Where several items hold the same window, the lowest id is named.
-    Case and punctuation are ignored. Spans count code points and end exclusively.
+    The benchmark has an ``item_id`` and a ``text``. Every item that holds a matching window is named, and
+    ``quoted_item_ids`` names the short ones that the text holds among other words. Case and punctuation are ignored.
+    Spans count code points and end exclusively.
 
-    Null and empty texts, in either table, overlap with nothing. Items without id count but are not named. Rows
-    with a null or repeated id are judged like any other. With an empty benchmark, every document is clean.
+    Null and empty texts, in either table, overlap with nothing. A very long text is searched whole, in memory that
+    grows in step with it. Items without id count but are not named. Rows with a null or repeated id are judged like any
+    other. With an empty benchmark, every document is clean.
     """
-    findings = _findings(documents, benchmark, overlap)
+    findings = _findings(documents, benchmark, overlap, with_quotes=True)
     found = corpus.attach(documents.select("doc_id", "text"), findings, corpus.row_key())
-    return found.select(
-        F.col("document.doc_id").cast("bigint").alias("doc_id"),
-        F.col("spans").isNotNull().alias("contaminated"),
-        F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"),
-        F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
-    )
+    spans = F.coalesce("spans", F.array().cast(_SPANS))
+    named, quoted = (F.coalesce(name, F.array().cast("array<bigint>")).alias(name) for name in _ITEM_LISTS)
+    doc_id = F.col("document.doc_id").cast("bigint").alias("doc_id")
+    return found.select(doc_id, (F.size(spans) > 0).alias("contaminated"), named, spans.alias("spans"), quoted)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The documents that :func:`flag_overlaps` finds clean, with all their columns."""
-    found = corpus.attach(documents, _findings(documents, benchmark, overlap).drop("spans"), corpus.row_key())
-    return found.where("item_ids IS NULL").select("document.*")
+    findings = _findings(documents, benchmark, overlap, with_quotes=False).select("key", F.lit(True).alias("is_hit"))
+    return corpus.attach(documents, findings, corpus.row_key()).where("is_hit IS NULL").select("document.*")
 
 
-def _findings(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    scratch, is_short = Scratch(documents.sparkSession), F.size("wanted") < overlap.min_words
+def _findings(documents: DataFrame, benchmark: DataFrame, overlap: Overlap, with_quotes: bool) -> DataFrame:
+    """The items and merged spans of each document with a hit. Hits carry a digest of their window's ``holders``."""
+    scratch, width = Scratch(documents.sparkSession), F.size("wanted")
     windows, measured = scratch.keep_measured(
-        _benchmark_windows(benchmark, overlap),
-        seeds=F.sum(F.size("seeds")),
-        widths=F.collect_set(F.when(~is_short, F.size("wanted"))),
-        short=F.sum(F.when(is_short, F.col("occurrences"))),
+        _benchmark_windows(benchmark, overlap), seeds=F.sum(F.size("seeds")), widths=F.collect_set(width)
     )
-    if measured["short"]:
-        _LOG.warning("benchmark items too short to match less than a whole document: %d", measured["short"])
-    wanted = windows.select(F.explode("seeds").alias("seed"), "wanted", "item_id")
+    wanted = windows.select(F.explode("seeds").alias("seed"), "wanted", "holders")
     widths = sorted(measured["widths"] or [overlap.window])
-    hits = _hits(documents, overlap, widths, _SeedFilter(wanted, measured["seeds"]))
+    hits = _hits(documents, overlap, widths, _SeedFilter(wanted, measured["seeds"]), with_quotes)
     differing = F.size(F.filter(F.zip_with("words", "wanted", lambda a, b: ~a.eqNullSafe(b)), lambda differs: differs))
+    tolerance = F.when(width >= overlap.min_words, width * overlap.substitutions).otherwise(0)
     verified = (
-        hits.select("key", "start", "end", "words", F.explode("seeds").alias("seed"))
+        hits.select("key", "start", "end", "is_quote", "words", F.explode("seeds").alias("seed"))
         .join(corpus.small_side(wanted), "seed")
-        .where(differing * overlap.window <= F.size("wanted") * overlap.substitutions)
+        .where(differing * overlap.window <= tolerance)
     )
     gathered = verified.groupBy("key").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.collect_set(F.array("start", "end")).alias("spans")
+        F.collect_set(F.struct("holders", "is_quote")).alias("met"),
+        F.collect_set(F.when(~F.col("is_quote"), F.array("start", "end"))).alias("spans"),
     )
 
     def merge(batch: pa.RecordBatch) -> list:
-        return [batch["key"], batch["item_ids"], [corpus.merged_spans(own) for own in batch["spans"].to_pylist()]]
+        return [batch["key"], batch["met"], [corpus.merged_spans(own) for own in batch["spans"].to_pylist()]]
+
+    def items(is_quote: bool) -> Column:
+        lists = F.collect_list(F.when(F.col("is_quote") == is_quote, F.col("item_ids")))
+        return F.sort_array(F.array_distinct(F.flatten(lists))).alias(_ITEM_LISTS[is_quote])
 
-    return scratch.keep(map_batches(gathered, merge, f"key string, item_ids array<bigint>, spans {_SPANS}"))
+    layout = f"key string, met array<struct<holders: bigint, is_quote: boolean>>, spans {_SPANS}"
+    merged = scratch.keep(map_batches(gathered, merge, layout))
+    holders = windows.select("holders", "item_ids").distinct()
+    named = lookup_join(merged.select("key", F.inline("met")), holders, "holders", "inner")
+    return merged.drop("met").join(named.groupBy("key").agg(items(False), items(True)), "key", "left")
 
 
 def _benchmark_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each distinct window of the benchmark as ``wanted``, with its ``seeds`` and the first ``item_id`` that has it."""
+    """Each distinct window of the benchmark as ``wanted``, with its ``seeds``, ``item_ids`` and their digest."""
 
     def cut(batch: pa.RecordBatch) -> list:
         found = words.split_words(batch["text"].to_pylist(), words.alphanumeric_or_single)
-        rows, short_words, seeds = _short_texts(found, overlap.min_words)
-        lengths = np.diff(found.offsets)
-        parts = [[batch["item_id"].take(rows), short_words, arrays.rows_to_lists(seeds[:, None])]]
-        for width in range(overlap.min_words, overlap.window + 1):
+        lengths, parts = np.diff(found.offsets), []
+        for width in range(1, overlap.window + 1):
             rows = np.flatnonzero(np.minimum(lengths, overlap.window) == width)
             counts = lengths[rows] - width + 1
             firsts = arrays.ranges(found.offsets[rows], counts)
@@ -143,15 +146,8 @@ def _benchmark_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
     items = benchmark.select(F.col("item_id").cast("bigint"), corpus.text_of())
     windows = map_batches(items, cut, "item_id bigint, wanted array<bigint>, seeds array<bigint>")
-    return windows.groupBy("wanted", "seeds").agg(F.min("item_id").alias("item_id"), F.count("*").alias("occurrences"))
-
-
-def _short_texts(found: words.Words, min_words: int) -> tuple[np.ndarray, pa.ListArray, np.ndarray]:
-    """The texts that have words, but too few for a window: their rows, their words, and one seed for each."""
-    lengths = np.diff(found.offsets)
-    rows = np.flatnonzero((lengths > 0) & (lengths < min_words))
-    hashes, offsets = found.hashes[arrays.ranges(found.offsets[rows], lengths[rows])], arrays.offsets_of(lengths[rows])
-    return rows, arrays.to_lists(hashes, offsets), words.shingles(hashes, offsets, min_words)[0]
+    distinct = windows.groupBy("wanted", "seeds").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return distinct.withColumn("holders", F.xxhash64("item_ids"))
 
 
 class _SeedFilter:
@@ -184,17 +180,14 @@ def _slots(seeds: np.ndarray, factor: int, bits: int) -> np.ndarray:
     return ((seeds * factor).view(np.uint64) >> np.uint64(64 - bits)).view(np.int64)
 
 
-def _hits(documents: DataFrame, overlap: Overlap, widths: list[int], seed_filter: _SeedFilter) -> DataFrame:
+def _hits(
+    documents: DataFrame, overlap: Overlap, widths: list[int], seed_filter: _SeedFilter, with_quotes: bool
+) -> DataFrame:
     """The windows of the corpus with ``seeds`` that pass the filter: their ``words`` and where they lie."""
     shared = documents.sparkSession.sparkContext.broadcast(seed_filter)
 
     def probe(batch: pa.RecordBatch) -> list:
-        found = words.split_words(batch["text"].to_pylist(), words.alphanumeric_or_single)
-        rows, short_words, seeds = _short_texts(found, overlap.min_words)
-        passed = shared.value.passing(seeds)
-        firsts, lasts = found.offsets[rows[passed]], found.offsets[rows[passed] + 1] - 1
-        places = [batch["key"].take(rows[passed]), pa.array(found.starts[firsts]), pa.array(found.ends[lasts])]
-        parts = [[*places, short_words.take(passed), arrays.rows_to_lists(seeds[passed, None])]]
+        found, parts = words.split_words(batch["text"].to_pylist(), words.alphanumeric_or_single), []
         for width in widths:
             seeds = overlap.seeds(found.hashes, width)
             passed = np.zeros(seeds.shape, bool)
@@ -202,13 +195,15 @@ def _hits(documents: DataFrame, overlap: Overlap, widths: list[int], seed_filter
                 marks[shared.value.passing(own)] = True
             firsts = np.flatnonzero(passed.any(axis=0))
             rows = np.searchsorted(found.offsets, firsts, "right") - 1
-            inside = firsts + width <= found.offsets[rows + 1]
+            is_quote = (width < overlap.min_words) & (np.diff(found.offsets)[rows] > width)
+            inside = (firsts + width <= found.offsets[rows + 1]) & (with_quotes | ~is_quote)
             firsts, passed = firsts[inside], passed.T[firsts[inside]]
             places = [batch["key"].take(rows[inside]), found.starts[firsts], found.ends[firsts + width - 1]]
             window_words = arrays.rows_to_lists(found.hashes[firsts[:, None] + np.arange(width)])
             window_seeds = arrays.to_lists(seeds.T[firsts][passed], arrays.offsets_of(passed.sum(axis=1)))
-            parts.append([*map(pa.array, places), window_words, window_seeds])
+            parts.append([*map(pa.array, places), pa.array(is_quote[inside]), window_words, window_seeds])
         return [pa.concat_arrays(column) for column in zip(*parts)]
 
     texts = documents.select(corpus.row_key(), corpus.text_of())
-    return map_batches(texts, probe, "key string, start int, end int, words array<bigint>, seeds array<bigint>")
+    layout = "key string, start int, end int, is_quote boolean, words array<bigint>, seeds array<bigint>"
+    return map_batches(texts, probe, layout)

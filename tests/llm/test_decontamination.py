@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -30,21 +30,25 @@ def test_some_seed_survives_any_allowed_substitutions(overlap):
 
 
 def every_window(text, items):
-    found, spans, words = set(), [], list(re.finditer(r"[^\W_]+", (text or "").lower()))
+    found, quoted, spans, words = set(), set(), [], list(re.finditer(r"[^\W_]+", (text or "").lower()))
     for item_id, item in items:
         width = min(len(item), 13)
-        for start in range(len(words) - width + 1 if width >= 8 else 0):
+        for start, first in product(range(len(words) - width + 1), range(len(item) - width + 1)):
             window = words[start : start + width]
-            for first in range(len(item) - width + 1):
-                if sum(a[0] != b for a, b in zip(window, item[first:])) <= 2 * width // 13:
-                    found.add(item_id)
-                    spans.append((window[0].start(), window[-1].end()))
-    return bool(spans), sorted(found - {None}), merged_spans(spans)
+            if sum(a[0] != b for a, b in zip(window, item[first:])) > (2 * width // 13 if width >= 8 else 0):
+                continue
+            if width < min(8, len(words)):
+                quoted.add(item_id)
+            else:
+                found.add(item_id)
+                spans.append((window[0].start(), window[-1].end()))
+    return bool(spans), sorted(found - {None}), merged_spans(spans), sorted(quoted)
 
 
 def test_overlaps_are_exactly_those_of_a_full_comparison(spark):
     draw = random.Random(5)
     items = [(key, prose(draw, length)) for key, length in zip([1, 2, 3, 4, None], [30, 13, 9, 5, 15])]
+    items += [(5, items[0][1][:14]), (6, items[0][1][3:10]), (7, ["ba"]), (8, items[2][1])]
     halves = " ".join(items[1][1][:7]), " ".join(items[1][1][7:])
     texts = [*BLANK_TEXTS, *halves, "É, " + "!  ".join(items[0][1]).upper()]
     for _ in range(80):
@@ -62,19 +66,19 @@ def test_overlaps_are_exactly_those_of_a_full_comparison(spark):
     assert_same_rows(kept.select("doc_id", "text"), [row for row, found in zip(rows, expected) if not found[1]])
 
 
-def test_items_without_spaces_are_found_and_short_ones_match_whole_documents(spark, caplog):
+def test_items_without_spaces_are_found_and_short_ones_are_reported_apart(spark):
     # The question is made up for the test.
     question = "一列火车每小时行驶六十公里，三小时后走了多远"
     benchmark = corpus(spark, [(1, question), (2, "Name the zork."), (3, "name the zork"), (4, "")], ITEMS)
     texts = [f"请问{question.replace('六', '八')}呢", "NAME the zork?", "do name the zork", "一列火车", None]
-    expected = [(0, True, [1], [(2, 24)]), (1, True, [2], [(0, 13)]), *((key, False, [], []) for key in (2, 3, 4))]
+    expected = [(0, True, [1], [(2, 24)], []), (1, True, [2, 3], [(0, 13)], []), (2, False, [], [], [2, 3])]
+    expected += [(key, False, [], [], []) for key in (3, 4)]
     assert_same_rows(decontamination.flag_overlaps(corpus(spark, enumerate(texts)), benchmark), expected)
-    assert "too short to match less than a whole document: 2" in caplog.text
 
 
 def test_the_end_of_a_very_long_text_and_empty_tables(spark):
     item = " ".join(prose(random.Random(6), 20))
     documents, benchmark = corpus(spark, [(1, "filler " * 300_000 + item)]), corpus(spark, [(7, item)], ITEMS)
     assert decontamination.flag_overlaps(documents, benchmark).first().item_ids == [7]
-    assert_same_rows(decontamination.flag_overlaps(documents, corpus(spark, [], ITEMS)), [(1, False, [], [])])
+    assert_same_rows(decontamination.flag_overlaps(documents, corpus(spark, [], ITEMS)), [(1, False, [], [], [])])
     assert decontamination.flag_overlaps(corpus(spark, []), benchmark).collect() == []

@@ -7,17 +7,27 @@ there. Its *margin* is the words that the original of that repeat has beyond the
 from __future__ import annotations
 
 import re
-from itertools import islice
+from functools import cache
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm import corpus
+from logloom.llm import corpus, words
 from logloom.llm.batches import map_batches
 from logloom.operators.skew import lookup_join
 
-_WORD = re.compile(r"[^ \t-\r]+")
+# No script is encoded beyond the first four planes of Unicode.
+_END_OF_SCRIPTS = 0x40000
+
+
+@cache
+def _word() -> re.Pattern:
+    """The words of ``words.between_spaces_or_single``."""
+    runs = [list(run) for unspaced, run in groupby(map(chr, range(_END_OF_SCRIPTS)), words.is_unspaced) if unspaced]
+    singles = "".join(f"{run[0]}-{run[-1]}" for run in runs)
+    return re.compile(rf"[^ \t-\r{singles}]+|[{singles}]")
 
 
 class Reader:
@@ -28,7 +38,7 @@ class Reader:
 
     def margin(self, place: int, forward: bool, count: int) -> str:
         """The next ``count`` words, in the form that :meth:`agreement` takes."""
-        return " ".join(map(_folded, islice(_WORD.finditer(*self._facing(place, forward)), count)))
+        return " ".join(map(_folded, islice(_word().finditer(*self._facing(place, forward)), count)))
 
     def agreement(self, place: int, forward: bool, margin: str, min_run: int) -> tuple[int, int]:
         """The span next to ``place`` that has the words of a margin.
@@ -37,7 +47,7 @@ class Reader:
         """
         text, origin = self._facing(place, forward)
         reached, done, run = origin, origin, min_run
-        for word, wanted in zip(_WORD.finditer(text, origin), margin.split(" ")):
+        for word, wanted in zip(_word().finditer(text, origin), margin.split(" ")):
             if _folded(word) != wanted:
                 break
             run, done = 1 if "\n" in text[done : word.start()] else run + 1, word.end()

@@ -25,10 +25,11 @@ from logloom.llm import arrays, components, corpus, margins, minhash, tiles, wor
 from logloom.llm.batches import map_batches
 from logloom.storage import Scratch
 
-_UNITS = "doc_id bigint, start int, end int, item bigint, size bigint, keys array<bigint>"
+_FOLDING = words.between_spaces_or_single
+_UNITS = "doc_id bigint, start int, end int, is_brief boolean, item bigint, size bigint, keys array<bigint>"
 _SPANS = "array<struct<start: int, end: int>>"
 _MERGED = (
-    f"doc_id bigint, repeated_chars bigint, removed_spans {_SPANS}, "
+    f"doc_id bigint, repeated_chars bigint, boilerplate_chars bigint, removed_spans {_SPANS}, "
     "ends array<struct<component: bigint, forward: boolean, place: int>>, "
     "originals array<struct<component: bigint, start: int, end: int>>"
 )
@@ -42,17 +43,21 @@ class Settings:
     text that has fewer. Two are near copies if their sets of ``shingle_words``-word shingles have a Jaccard similarity
     of ``threshold`` or more; the bands find such a pair with a chance of at least ``recall``. A window has
     ``min_words`` words. A verbatim passage of ``2 * min_words - 2`` words is always found, wherever it lies.
+
+    A shorter line is also a paragraph by itself, a *brief* one, if it has ``min_line_words``. Below that, lines are
+    headings, list items and brackets, whose repeats are no sign of copying.
     """
 
     min_words: int = 26
+    min_line_words: int = 10
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.99
     block_sets: int = tiles.BLOCK_SETS
 
     def __post_init__(self) -> None:
-        if not 1 <= self.shingle_words < self.min_words:
-            raise ValueError("a shingle needs at least one word, and a paragraph more than a shingle")
+        if not 1 <= self.shingle_words <= self.min_line_words < self.min_words:
+            raise ValueError("a shingle needs a word, a brief paragraph a shingle, and a window more than that")
 
 
 def remove_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -60,10 +65,12 @@ def remove_repeats(documents: DataFrame, settings: Settings = Settings()) -> Dat
 
     ``removed_chars`` counts the code points that were cut, and ``removed_spans`` says where they lay. A passage is
     cut from its first word to its last. ``repeated_chars`` is how many the row shares at least with other documents,
-    later ones too. Words lie between ASCII white space, with A to Z lower-cased.
+    later ones too, and ``boilerplate_chars`` how many more in brief paragraphs alone. Words lie between ASCII white
+    space, with A to Z lower-cased; in a script without spaces, each character is a word.
 
-    Null and blank texts come back as they are, and so does what repeats only within one document. A row without id
-    takes no part. A repeated row is one document, returned once per row. An empty corpus gives no rows.
+    Null and blank texts come back as they are, and so does what repeats only within one document. A very long text is
+    searched whole, in memory that grows in step with it. A row without id takes no part. A repeated row is one
+    document, returned once per row. An empty corpus gives no rows.
     """
     found = corpus.attach(documents.select("doc_id", "text"), find_repeats(documents, settings), corpus.doc_id())
     cuts = F.coalesce("removed_spans", F.array().cast(_SPANS))
@@ -73,14 +80,14 @@ def remove_repeats(documents: DataFrame, settings: Settings = Settings()) -> Dat
     return found.select(
         F.col("key").alias("doc_id"),
         corpus.replace_spans("document.text", spans).alias("text"),
-        F.greatest("repeated_chars", removed).alias("repeated_chars"),
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("repeated_chars", "boilerplate_chars")],
         removed.alias("removed_chars"),
         spans.alias("removed_spans"),
     )
 
 
 def find_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """For each document that shares a passage: ``key``, ``repeated_chars``, ``removed_spans`` and their ``margins``."""
+    """For each document that shares a passage: ``key``, the counts, ``removed_spans`` and their ``margins``."""
     scratch, banding = Scratch(documents.sparkSession), minhash.tune(settings.threshold, settings.recall)
     texts = documents.select(corpus.doc_id(), corpus.text_of()).dropna(subset="doc_id")
     units = scratch.keep(map_batches(texts, lambda batch: _cut_units(batch, settings, banding), _UNITS))
@@ -93,7 +100,7 @@ def find_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataF
     clustered = components.with_component(units, corpus.small_side(clusters), "item")
     holders = clustered.groupBy("component").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
     repeated = clustered.join(corpus.small_side(holders.where("keeper < last").drop("last"), store=True), "component")
-    place = F.struct("component", "start", "end", (F.col("doc_id") > F.col("keeper")).alias("removed"))
+    place = F.struct("component", "start", "end", "is_brief", (F.col("doc_id") > F.col("keeper")).alias("removed"))
     places = repeated.groupBy("doc_id").agg(F.collect_set(place).alias("places"))
     merged = scratch.keep(map_batches(places, _merge_places, _MERGED))
     scratch.retain(merged)
@@ -108,9 +115,9 @@ def find_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataF
 def _cut_units(batch: pa.RecordBatch, settings: Settings, banding: minhash.Banding) -> list:
     """The paragraphs of some texts, with their band keys, and then their windows, which have none."""
     texts = batch["text"].to_pylist()
-    found = words.split_words(texts, words.between_spaces)
+    found = words.split_words(texts, _FOLDING)
     grams, gram_offsets = words.shingles(found.hashes, found.offsets, settings.shingle_words)
-    line_firsts, line_lengths = _paragraphs(texts, found, settings.min_words)
+    line_firsts, line_lengths = _paragraphs(texts, found, settings)
     window_firsts, window_digests = _windows(found, settings.min_words)
 
     firsts = np.concatenate([line_firsts, window_firsts])
@@ -122,19 +129,22 @@ def _cut_units(batch: pa.RecordBatch, settings: Settings, banding: minhash.Bandi
     digests = np.concatenate([arrays.sums(line_grams, line_offsets), window_digests])
     key_offsets = np.minimum(np.arange(len(firsts) + 1), len(line_firsts)) * banding.bands
     keys = arrays.to_lists(banding.keys(line_grams, line_offsets).ravel(), key_offsets)
-    return [batch["doc_id"].take(rows), found.starts[firsts], found.ends[firsts + lengths - 1], digests, sizes, keys]
+    places = found.starts[firsts], found.ends[firsts + lengths - 1]
+    is_brief = lengths < np.minimum(np.diff(found.offsets)[rows], settings.min_words)
+    return [batch["doc_id"].take(rows), *places, is_brief, digests, sizes, keys]
 
 
-def _paragraphs(texts: Sequence[str], found: words.Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the number of words of each paragraph. Neighbouring short lines are joined."""
+def _paragraphs(texts: Sequence[str], found: words.Words, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the number of words of each paragraph. Neighbouring short lines are also joined."""
     points, offsets = words.code_points(texts)
     word_starts = found.starts + np.repeat(offsets[:-1], np.diff(found.offsets))
-    bounds = np.union1d(found.offsets, np.searchsorted(word_starts, np.flatnonzero(points == ord("\n"))))
-    is_long = np.diff(bounds) >= min_words
-    bounds = np.union1d(found.offsets, np.append(bounds[:-1][is_long], bounds[1:][is_long]))
-    lengths, is_edge = np.diff(bounds), np.isin(bounds, found.offsets)
-    kept = (lengths >= min_words) | (is_edge[:-1] & is_edge[1:])
-    return bounds[:-1][kept], lengths[kept]
+    lines = np.union1d(found.offsets, np.searchsorted(word_starts, np.flatnonzero(points == ord("\n"))))
+    is_long, is_own = np.diff(lines) >= settings.min_words, np.diff(lines) >= settings.min_line_words
+    runs = np.union1d(found.offsets, np.append(lines[:-1][is_long], lines[1:][is_long]))
+    is_edge, first_lines = np.isin(runs, found.offsets), np.searchsorted(lines, runs)
+    is_own_line = (np.diff(first_lines) == 1) & is_own[first_lines[:-1]]
+    kept = ((np.diff(runs) >= settings.min_words) | (is_edge[:-1] & is_edge[1:])) & ~is_own_line
+    return np.append(lines[:-1][is_own], runs[:-1][kept]), np.append(np.diff(lines)[is_own], np.diff(runs)[kept])
 
 
 def _windows(found: words.Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +169,8 @@ def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, width: int) -> DataFr
 
     def shingle(batch: pa.RecordBatch) -> list:
         wanted = zip(batch["text"].to_pylist(), batch["places"].to_pylist())
-        grams, offsets = words.shingle_sets([text[p["start"] : p["end"]] for text, own in wanted for p in own], width)
+        contents = [text[place["start"] : place["end"]] for text, own in wanted for place in own]
+        grams, offsets = words.shingle_sets(contents, width, _FOLDING)
         sizes = np.diff(offsets)
         return [batch["places"].flatten().field("item"), sizes, np.ones_like(sizes), arrays.to_lists(grams, offsets)]
 
@@ -173,7 +184,7 @@ def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, width: int) -> DataFr
 
 def _merge_places(batch: pa.RecordBatch) -> list:
     """Join the places of each document that overlap or touch, and note which repeat opens and closes each cut."""
-    component, start, end, removed = (np.asarray(field) for field in batch["places"].flatten().flatten())
+    component, start, end, is_brief, removed = (np.asarray(field) for field in batch["places"].flatten().flatten())
     rows = batch["places"].value_parent_indices().to_numpy()
 
     def runs(places: np.ndarray) -> list[np.ndarray]:
@@ -186,12 +197,17 @@ def _merge_places(batch: pa.RecordBatch) -> list:
     def lists(places: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
         return arrays.to_lists(pa.record_batch(fields).to_struct_array(), offsets(places))
 
-    first, last = runs(np.arange(len(rows)))
+    def covered(places: np.ndarray) -> np.ndarray:
+        first, last = runs(places)
+        return arrays.sums(end[last] - start[first], offsets(first))
+
+    in_passages = covered(np.flatnonzero(~is_brief))
     (opening, closing), kept = runs(np.flatnonzero(removed)), np.flatnonzero(~removed)
     edges, forward = np.column_stack([opening, closing]).ravel(), np.tile([False, True], len(opening))
     return [
         batch["doc_id"],
-        arrays.sums(end[last] - start[first], offsets(first)),
+        in_passages,
+        covered(np.arange(len(rows))) - in_passages,
         lists(opening, start=start[opening], end=end[closing]),
         lists(edges, component=component[edges], forward=forward, place=np.where(forward, end[edges], start[edges])),
         lists(kept, component=component[kept], start=start[kept], end=end[kept]),

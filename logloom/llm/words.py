@@ -38,9 +38,19 @@ def alphanumeric(character: str) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LMN" else 0
 
 
+def is_unspaced(character: str) -> bool:
+    """Whether a character belongs to a script that puts no spaces between words."""
+    return unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS)
+
+
+def between_spaces_or_single(character: str) -> int:
+    """As :func:`between_spaces`, but each character of a script without spaces is a word."""
+    return between_spaces(character) * (-1 if is_unspaced(character) else 1)
+
+
 def alphanumeric_or_single(character: str) -> int:
     """As :func:`alphanumeric`, but each character of a script without spaces is a word."""
-    return alphanumeric(character) * (-1 if unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS) else 1)
+    return alphanumeric(character) * (-1 if is_unspaced(character) else 1)
 
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +108,8 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
     return arrays.mix(combined[arrays.ranges(starts, counts)]), arrays.offsets_of(counts)
 
 
-def shingle_sets(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text in ascending order, over words :func:`between_spaces`."""
-    words = split_words(texts, between_spaces)
+def shingle_sets(texts: Sequence[str], width: int, folding: Folding = between_spaces) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text in ascending order."""
+    words = split_words(texts, folding)
     grams, _, offsets = arrays.tally(*shingles(words.hashes, words.offsets, width))
     return grams, offsets

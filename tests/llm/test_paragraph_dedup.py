@@ -1,14 +1,15 @@
-"""Removal of repeated passages, on planted copies."""
+"""Removal of repeated passages, on planted copies and against comparing all paragraphs."""
 
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from logloom.llm import margins, minhash, paragraph_dedup
-from tests.llm.support import BLANK_TEXTS, corpus, edited, prose, shingle_set
+from tests.llm.support import BLANK_TEXTS, corpus, edited, lowest_reachable, prose, shingle_set
 
 
 def test_tuned_bands_reach_their_recall_on_the_threshold():
@@ -63,6 +64,45 @@ def test_copies_of_short_texts_and_near_copies_in_short_lines_go(spark):
     assert [row.repeated_chars for row in found] == [len(text) for text in originals + copies]
 
 
+def test_brief_and_unspaced_paragraphs_go_from_between_long_ones(spark):
+    draw = random.Random(15)
+
+    def own(count):
+        return " ".join(prose(draw, count))
+
+    def unspaced(count):
+        return "".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(count))
+
+    brief, heading, paragraph, passage = own(20), own(9), unspaced(600), unspaced(60)
+    original = "\n".join([own(40), brief, own(40), heading, own(40), paragraph, unspaced(90) + passage + unspaced(90)])
+    near = paragraph[:300] + paragraph[303:]
+    copies = [(f"{own(40)}\n", shared, f"\n{own(40)}") for shared in (brief, paragraph, near)]
+    copies += [(unspaced(90), passage, unspaced(90)), (f"{own(40)}\n{heading}\n", "", own(40))]
+    texts = [original, *map("".join, copies)]
+    first, *later = paragraph_dedup.remove_repeats(corpus(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in later] == [before + after for before, _, after in copies] and first.text == original
+    assert (later[0].repeated_chars, later[0].boilerplate_chars, later[1].boilerplate_chars) == (0, len(brief), 0)
+
+
+def test_removals_equal_those_of_comparing_all_paragraphs(spark):
+    """Lines this brief hold no window, and the lines between them are each a document's own."""
+    draw = random.Random(16)
+    sources = [prose(draw, draw.randint(12, 22)) for _ in range(60)]
+    briefs = [" ".join(edited(draw, draw.choice(sources), draw.choice([0, 1, 1, 2]))) for _ in range(600)]
+    sets = [shingle_set(line, 5) for line in briefs]
+    links = [(a, b) for a, b in combinations(range(600), 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    expected = {number for number, first in lowest_reachable(range(600), links).items() if first // 3 < number // 3}
+    assert len({number for number in expected if briefs[number] not in briefs[:number]}) > 30
+
+    lines = [[line, " ".join(f"own{number}.{n}" for n in range(26))] for number, line in enumerate(briefs)]
+    texts = ["\n".join(sum(lines[first : first + 3], [])) for first in range(0, 600, 3)]
+    found = paragraph_dedup.remove_repeats(corpus(spark, enumerate(texts))).orderBy("doc_id").collect()
+    left = [line for row in found for line in row.text.split("\n")]
+    removed = {number for number, line in enumerate(left[::2]) if line != briefs[number]}
+    assert removed <= expected and len(removed) >= 0.99 * len(expected)
+    assert left[1::2] == [long for _, long in lines] and not any(left[2 * number] for number in removed)
+
+
 @pytest.mark.parametrize(
     ("original", "copy", "agreeing"),
     [

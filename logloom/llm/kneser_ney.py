@@ -89,12 +89,12 @@ class Level:
 Model = Sequence[Level]
 
 
-def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Model]:
+def estimate(counts: DataFrame, order: int, max_grams: int, prune: bool) -> dict[str, Model] | None:
     """One model for each ``model`` name of a table of ``gram`` and ``count``, in which a pair may repeat.
 
     All counts enter the estimates. Models whose names agree up to the first colon have ``max_grams`` n-grams between
-    them, so what reaches the application's memory is bounded. Only if more result do the largest orders of the largest
-    models lose their rarest ones.
+    them, so what reaches the application's memory is bounded. If more result there are no models, unless they are to be
+    pruned: then the largest orders of the largest models lose their rarest ones.
     """
 
     def suffix(length: int) -> Column:
@@ -118,6 +118,8 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Model]:
             return {}
         lowest = _lowest_bands(bands, max_grams)
         if any(band for *_, band in lowest):
+            if not prune:
+                return None
             limits = counts.sparkSession.createDataFrame(lowest, "model string, order int, lowest int")
             table = table.join(F.broadcast(limits), ["model", "order"]).where("band >= lowest")
         kept = table.select("model", "order", "gram", "count", "total").toArrow().to_pandas()

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from logloom.functions import with_computed
 from logloom.llm import arrays, corpus, kneser_ney
 from logloom.llm.batches import count_batches, map_batches, map_texts
 
@@ -31,6 +32,10 @@ _NOISY_LENGTH = 100
 class Settings:
     """``order`` is the length of the n-grams, and ``max_grams`` bounds all languages' models together.
 
+    A language is learned from a random sample of about ``max_texts`` whole texts, or from all if it has fewer, and
+    its model holds every n-gram of them. That number is halved until the models fit. Whoever would rather keep the
+    texts and lose the rarest n-grams can ask to ``prune``.
+
     The rejection limit is set so that at most the share ``false_rejections`` of unseen texts in the learned languages
     exceeds it, and to at least ``min_excess_bits`` per character. About ``calibration_texts`` texts decide that,
     or fewer; each language may give an equal part of them.
@@ -38,6 +43,8 @@ class Settings:
 
     order: int = 4
     max_grams: int = 1_000_000
+    max_texts: int = 1_000_000
+    prune: bool = False
     false_rejections: float = 0.001
     min_excess_bits: float = 1.0
     calibration_texts: int = 20_000
@@ -75,7 +82,7 @@ class LanguageModels:
 
 
 def train(documents: DataFrame, settings: Settings = Settings()) -> LanguageModels:
-    """Learn from the whole ``text`` of every row whose ``lang`` is not null.
+    """Learn from the whole ``text`` of the rows whose ``lang`` is not null, within the bounds of the settings.
 
     One pass counts the n-grams for two sets of models: the final ones, and trial ones that have not seen a sample
     of each language's texts. How the trial models do on that sample calibrates scores and rejection. Copies of a text
@@ -83,7 +90,21 @@ def train(documents: DataFrame, settings: Settings = Settings()) -> LanguageMode
     of the others. Only if no language can be calibrated is no text with letters rejected.
     """
     labelled = documents.select(F.col("lang").cast("string"), corpus.text_of()).dropna()
-    labelled = _with_withheld(labelled, settings.calibration_texts)
+    draw = F.xxhash64("text")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"), F.min(draw), F.max(draw)).collect()
+    texts = min(settings.max_texts, max((size.texts for size in sizes), default=1))
+    while (both := _estimate(sample := _sample(labelled, sizes, texts, settings), settings)) is None:
+        if not (texts := texts // 2):
+            raise ValueError(f"even one text of each language has more than {settings.max_grams} n-grams")
+    final, trial = (
+        {name.removeprefix(use): model for name, model in both.items() if name.startswith(use)}
+        for use in (_FINAL, _TRIAL)
+    )
+    return LanguageModels(settings.order, final, *_calibrate(sample.where("withheld"), trial, settings))
+
+
+def _estimate(sample: DataFrame, settings: Settings) -> dict[str, kneser_ney.Model] | None:
+    """The final and the trial models, if they fit."""
 
     def count(batch: pa.RecordBatch) -> list:
         parts = []
@@ -94,15 +115,10 @@ def train(documents: DataFrame, settings: Settings = Settings()) -> LanguageMode
             parts.append([pa.repeat(language, len(grams)), pa.repeat(withheld, len(grams)), grams, counts])
         return [pa.concat_arrays(column) for column in zip(*parts)]
 
-    counts = count_batches(labelled, count, "lang string, withheld boolean, gram bigint, count bigint")
+    counts = count_batches(sample, count, "lang string, withheld boolean, gram bigint, count bigint")
     uses = F.when(F.col("withheld"), F.lit([_FINAL])).otherwise(F.lit([_FINAL, _TRIAL]))
     by_model = counts.withColumn("use", F.explode(uses)).withColumn("model", F.concat("use", "lang"))
-    both = kneser_ney.estimate(by_model, settings.order, settings.max_grams)
-    final, trial = (
-        {name.removeprefix(use): model for name, model in both.items() if name.startswith(use)}
-        for use in (_FINAL, _TRIAL)
-    )
-    return LanguageModels(settings.order, final, *_calibrate(labelled.where("withheld"), trial, settings))
+    return kneser_ney.estimate(by_model, settings.order, settings.max_grams, settings.prune)
 
 
 def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
@@ -117,22 +133,33 @@ def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
     return documents.select(corpus.doc_id(), _verdict(documents, models).alias("verdict")).select("doc_id", "verdict.*")
 
 
-def drop_rejected(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """The documents that :func:`identify` does not reject, with all their columns. Nothing is shuffled."""
-    return documents.where(~_verdict(documents, models)["rejected"])
+def drop_rejected(documents: DataFrame, models: LanguageModels, label: str | None = None) -> DataFrame:
+    """The documents that :func:`identify` does not reject, with all their columns. Nothing is shuffled.
+
+    The column ``label``, if one is named, is set to the language that was found.
+    """
+    packed = documents.select(F.struct("*").alias("document"), "text")
+    kept = with_computed(packed, "verdict", _verdict(documents, models)).where(~F.col("verdict.rejected"))
+    if label:
+        kept = kept.withColumn("document", F.col("document").withField(label, F.col("verdict.language")))
+    return kept.select("document.*")
 
 
-def _with_withheld(labelled: DataFrame, texts: int) -> DataFrame:
-    """Mark a share of each language as ``withheld``: at least one of its different texts, but never the last."""
-    draw = F.xxhash64("text")
-    sizes = labelled.groupBy("lang").agg(F.count("*"), F.min(draw), F.max(draw)).collect()
+def _sample(labelled: DataFrame, sizes: list[Row], texts: int, settings: Settings) -> DataFrame:
+    """About so many ``texts`` of each language and at least one, given each one's count and range of draws.
+
+    A share is marked as ``withheld``: at least one of a language's different texts, but never its last.
+    """
     bounds = []
-    for _, count, lowest, highest in sizes:
-        share = min(_MAX_WITHHELD_SHARE, texts / len(sizes) / count)
-        bounds.append(min(max(int(share * 2**64) - 2**63, lowest + 1), highest))
-    table = pa.table({"lang": pa.array([row.lang for row in sizes], pa.string()), "bound": pa.array(bounds, "int64")})
-    bounded = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(table)), "lang")
-    return bounded.select("lang", "text", (draw < F.col("bound")).alias("withheld"))
+    for language, count, lowest, highest in sizes:
+        share = min(texts / count, 1)
+        withheld = min(_MAX_WITHHELD_SHARE * share, settings.calibration_texts / len(sizes) / count)
+        last = min(max(int(share * 2**64) - 2**63, lowest), highest)
+        first = min(max(int(withheld * 2**64) - 2**63, lowest + 1), last)
+        bounds.append({"lang": language, "first": first, "last": last})
+    table = pa.Table.from_pylist(bounds, pa.schema({"lang": pa.string(), "first": pa.int64(), "last": pa.int64()}))
+    draw, bounded = F.xxhash64("text"), labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(table)), "lang")
+    return bounded.where(draw <= F.col("last")).select("lang", "text", (draw < F.col("first")).alias("withheld"))
 
 
 def _verdict(documents: DataFrame, models: LanguageModels) -> Column:

@@ -6,9 +6,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from logloom.llm import kneser_ney, language_id
+from logloom.llm import arrays, kneser_ney, language_id
 from tests.llm.support import BLANK_TEXTS, SYLLABLES, corpus, prose
 from tests.support import assert_same_rows
 
@@ -57,7 +58,8 @@ def test_unseen_texts_are_identified_and_strangers_rejected(spark, max_grams):
         return [(" ".join(prose(draw, draw.randint(15, 80), own)), name) for name, own in [*LANGUAGES.items()] * count]
 
     training = [(number, *row) for number, row in enumerate([*texts(80), (None, "ba"), ("qqq", None), ("12", "ke")])]
-    models = language_id.train(corpus(spark, training, LABELLED), language_id.Settings(max_grams=max_grams))
+    settings = language_id.Settings(max_grams=max_grams, prune=max_grams < 10_000)
+    models = language_id.train(corpus(spark, training, LABELLED), settings)
     assert sum(len(level.shares.hashes) for model in models.models.values() for level in model) <= max_grams
 
     known = [*texts(20), (" ".join(prose(draw, 200_000)).upper(), "ba")]
@@ -94,6 +96,25 @@ def test_models_that_fit_the_bound_together_lose_no_gram(spark):
     assert sum(len(level.shares.hashes) for model in models.values() for level in model) == grams
 
 
+@pytest.mark.parametrize("bound", [{"max_grams": 6000}, {"max_texts": 25}])
+def test_a_bounded_model_holds_every_gram_of_fewer_texts_and_all_of_a_rare_language(spark, bound):
+    draw = random.Random(11)
+    texts = ["".join(chr(0x4E00 + draw.randrange(5000)) for _ in range(40)) for _ in range(203)]
+    training = corpus(spark, [(key, text, "ba" if key < 200 else "ke") for key, text in enumerate(texts)], LABELLED)
+    models = language_id.train(training, language_id.Settings(**bound)).models
+    hashes = [arrays.mix(kneser_ney.ngrams([text], 4)[0][3:]) for text in texts]
+    held = [np.isin(own, models["ba" if key < 200 else "ke"][3].shares.hashes).mean() for key, own in enumerate(hashes)]
+    assert set(held) == {0, 1} and 10 < sum(held) < 45 and held[200:] == [1, 1, 1]
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first_and_is_passed_on(spark):
+    text = " ".join(prose(random.Random(3), 200))
+    documents = corpus(spark, [(1, text, "ke"), (2, text, "ba"), (3, text, None), (4, None, "ke")], LABELLED)
+    kept = language_id.drop_rejected(documents, language_id.train(documents), label="lang")
+    assert kept.dtypes == documents.dtypes
+    assert_same_rows(kept.select("doc_id", "lang"), [(1, "ba"), (2, "ba"), (3, "ba")])
+
+
 def test_without_labels_nothing_is_identified_and_only_blanks_go(spark):
     models = language_id.train(corpus(spark, [], LABELLED))
     found = language_id.identify(corpus(spark, [(1, "text"), (2, None)]), models)

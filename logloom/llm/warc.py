@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logloom import storage
 from logloom.llm import arc
 from logloom.llm.batches import expand_rows, map_batches
+from logloom.operators.skew import lookup_join
 
 _LINE_END = "\r\n"
 _RECORD_END = b"\r\n\r\n"
@@ -78,6 +79,34 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return expand_rows(files, _records, f"archive string, problem string, {fields}, http_head binary, payload binary")
 
 
+def describe_captures(records: DataFrame, capture_id: Column) -> DataFrame:
+    """How each capture among the records of :func:`read` is stored. ``capture_id`` is an expression that names it.
+
+    A row has the ``capture_id``, the ``payload_bytes`` and hexadecimal SHA-256 ``payload_digest`` of the full payload,
+    and the ``record_type``. A revisit takes size and digest from the capture that it ``refers_to``. A damaged file, or
+    a revisit whose original is missing, is an error, since captures would be lost unnoticed. No payload is shuffled.
+    """
+    damage = F.raise_error(F.concat_ws(" ", "archive", F.lit("is damaged:"), "problem"))
+    described = records.select(
+        capture_id.alias("capture_id"),
+        F.expr("struct(bigint(length(payload)) AS bytes, sha2(payload, 256) AS digest) AS own"),
+        F.when(F.col("problem").isNull(), F.col("record_type")).otherwise(damage).alias("record_type"),
+        "record_id",
+        "refers_to",
+    )
+    stored = storage.Scratch(records.sparkSession).keep(described)
+    originals = stored.where("record_type IN ('response', 'resource')")
+    original = F.min(F.struct("capture_id", "own")).alias("original")
+    by_record = originals.groupBy(F.col("record_id").alias("refers_to")).agg(original)
+    referred = lookup_join(stored.where("record_type = 'revisit'"), by_record, "refers_to")
+    found = F.coalesce("original", F.raise_error(F.concat_ws(" ", F.lit("no original is stored for"), "record_id")))
+    both = originals.selectExpr("capture_id", "own", "record_type", "NULL AS refers_to").union(
+        referred.select("capture_id", found["own"], "record_type", found["capture_id"])
+    )
+    payload = "own.bytes AS payload_bytes", "own.digest AS payload_digest"
+    return both.selectExpr("capture_id", *payload, "record_type", "refers_to")
+
+
 def _records(path: str, content: bytes) -> Iterator[tuple]:
     stream = arc.unpacked(content)
     try:

@@ -6,6 +6,9 @@ import gzip
 import hashlib
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from logloom.llm import arc, arc_conversion, warc
 from logloom.llm.__main__ import main
 from tests.llm.support import corpus
@@ -87,6 +90,25 @@ def test_no_archives_and_a_cut_warc_file(spark, tmp_path):
     assert_same_rows(found.select("record_type", "payload", "problem"), expected)
 
 
+def test_stored_captures_equal_a_plain_grouping_of_their_payloads(spark, tmp_path):
+    payloads = [b"", b"x" * 99, b"x" * 100, TRAP, b"y" * 3_000_000] * 3 + [b"z" * 100]
+    captures = [record(f"http://a/{n:02}", f"199901010000{n:02}", HEAD + own) for n, own in enumerate(payloads)]
+    files = [(f"{n}.arc", description(1) + b"".join(captures[n::4][::-1])) for n in range(4)]
+    arc_conversion.convert(corpus(spark, [*files, files[3], ("null", None)], FILES), str(tmp_path / "out"))
+    expected = []
+    for number, payload in enumerate(payloads):
+        first, digest = payloads.index(payload), hashlib.sha256(payload).hexdigest()
+        storage = ("revisit", f"http://a/{first:02}") if first < number and len(payload) >= 100 else ("response", None)
+        expected += [(f"http://a/{number:02}", len(payload), digest, *storage)] * (2 if number % 4 == 3 else 1)
+    records = warc.read(spark, str(tmp_path / "out"))
+    assert_same_rows(warc.describe_captures(records, F.col("url")), expected)
+    assert warc.describe_captures(records.limit(0), F.col("url")).collect() == []
+    with pytest.raises(Exception, match="no original is stored for <urn:uuid:"):
+        warc.describe_captures(records.where("url != 'http://a/02'"), F.col("url")).collect()
+    with pytest.raises(Exception, match="a.warc is damaged: not the start of a record"):
+        warc.describe_captures(warc.read(spark, write_files(tmp_path / "bad", {"a.warc": "junk"})), F.col("url"))
+
+
 def test_a_folder_is_converted_from_the_command_line(spark, tmp_path, capsys):
     content = description(1) + b"junk\n" + record("http://a.example/", "19990101000000", HEAD + b"body")
     main(["convert-arc", write_files(tmp_path / "in", {"old/a.arc.gz": gzip.compress(content)}), str(tmp_path / "out")])

@@ -50,6 +50,7 @@ def jaccard_groups(
     Words lie between ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle is one
     shingle. A null or blank text has none and links with nothing. A pair exactly on the threshold links. A repeated
     row links with its copies. A row without id takes no part and has no component. An empty corpus gives no rows.
+    A very long text is compared whole, in memory that grows in step with it.
     """
     if shingle_words < 1 or not pivots:
         raise ValueError("a shingle needs at least one word, and the order at least one pivot")

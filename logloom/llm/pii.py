@@ -8,6 +8,7 @@ may make further patterns trusted. So "call me at" leads from +1 555 010 0199 to
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from logloom.llm.batches import map_batches
 from logloom.operators.skew import lookup_join
 from logloom.storage import Scratch
 
+_LOG = logging.getLogger(__name__)
+
 BASE_KINDS = tuple(identifiers.RULES)
 
 _MENTION = "struct<start: int, end: int, entity: string, kind: string, is_plain: boolean, patterns: array<string>>"
@@ -49,7 +52,7 @@ def find_personal_data(
     such as a few customer numbers, to learn more of. Between equally likely kinds, the name that sorts last wins.
 
     A null or empty text has no spans. Rows with a null or repeated id are searched like any other; repeats add no
-    evidence, since the graph has each link once. An empty corpus gives no rows.
+    evidence, since the graph has each link once. An empty corpus gives no rows. A very long text is searched whole.
     """
     found = corpus.attach(documents.select("doc_id", "text"), _findings(documents, seeds, settings), corpus.row_key())
     spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
@@ -100,6 +103,8 @@ def bootstrap(mentions: DataFrame, seeds: DataFrame, settings: Settings, scratch
         if after == before:
             break
         before = after
+    else:
+        _LOG.warning("stopped after %d rounds while still learning identifiers; allow more to go on", settings.rounds)
     return known
 
 

@@ -5,12 +5,14 @@ Every address, number and person here is made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logloom.llm import identifiers, pii
+from logloom.llm import identifiers, pii, queries
 from tests.llm.support import BLANK_TEXTS, corpus
 from tests.support import assert_same_rows
 
@@ -33,16 +35,31 @@ PLAIN_RULES = {
 }
 
 
-@settings(deadline=None, max_examples=600, database=None)
-@given(st.lists(st.sampled_from([*PIECES, "4111-1111-1111-1111", "+1 555 0100"]), max_size=25).map("".join))
-def test_the_rules_find_what_plain_expressions_find(text):
-    expected = [
+def plain_spans(text):
+    return [
         (kind, *match.span())
         for kind, (pattern, check) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text)
         if check(match[0])
     ]
-    assert [(found.kind, *found[:2]) for found in identifiers.mentions(text) if found.is_plain] == expected
+
+
+@settings(deadline=None, max_examples=600, database=None)
+@given(st.lists(st.sampled_from([*PIECES, "4111-1111-1111-1111", "+1 555 0100"]), max_size=25).map("".join))
+def test_the_rules_find_what_plain_expressions_find(text):
+    assert [(found.kind, *found[:2]) for found in identifiers.mentions(text) if found.is_plain] == plain_spans(text)
+
+
+def test_the_query_counts_and_digests_the_spans_of_the_rules(spark, data_root):
+    texts = {row["doc_id"]: row["text"] for row in pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist()}
+    rows = queries.personal_data(spark, str(data_root / "sf0.01")).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts) and any(row.spans for row in rows)
+    for row in rows:
+        spans = plain_spans(texts[row.doc_id] or "")
+        written = [":".join(map(str, span)) for span in spans]
+        assert all(row[f"n_{kind}"] == [span[0] for span in spans].count(kind) for kind in PLAIN_RULES)
+        assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
+        assert set(written) <= set(row.spans.split(","))
 
 
 def test_numbers_that_hide_each_other_from_the_rules_become_seeds():

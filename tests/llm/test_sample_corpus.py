@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import zlib
+from collections import defaultdict
 
 import duckdb
 import numpy as np
@@ -35,6 +37,61 @@ def test_jaccard_components_equal_their_sql(spark, data_root):
     assert_same_rows(queries.jaccard_components(spark, folder), expected)
 
 
+def test_counts_and_packed_pieces_are_those_of_the_tokenizer_library(spark, sample_dir):
+    texts = column_by_id(sample_dir, "documents", "text")
+    tokenizer = Tokenizer.from_str(read_definition(queries.TOKENIZER))
+    ids = {key: tokenizer.encode(text or "", add_special_tokens=False).ids for key, text in texts.items()}
+    counts = [(key, len((texts[key] or "").encode()), len(own), len(own) > 2048) for key, own in ids.items()]
+    assert_same_rows(queries.document_token_counts(spark, sample_dir), counts)
+
+    pieces, packed = sorted(queries.packed_sequences(spark, sample_dir).collect()), defaultdict(int)
+    for piece in pieces:
+        own = np.array([*ids[piece.doc_id], queries.END_OF_DOCUMENT], "<u4")
+        assert (piece.start, piece.doc_tokens, piece.offset) == (packed[piece.doc_id], len(own), 0)
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start :][: piece.length]) and 2048 % piece.length == 0
+        packed[piece.doc_id] += piece.length
+    assert packed == {key: len(own) + 1 for key, own in ids.items()}
+    assert len({piece.sequence_id for piece in pieces}) == len(pieces)
+
+
+def test_nearest_embeddings_reach_their_recall_with_exact_distances(spark, data_root):
+    table = pq.read_table(data_root / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
+    ids, vectors, expected = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist(), float), {}
+    for query in np.flatnonzero(ids % 100 == 0):
+        distances = np.linalg.norm(vectors - vectors[query], axis=1)
+        nearest = [other for other in np.argsort(distances, kind="stable") if other != query][:10]
+        expected |= {(ids[query], ids[other]): distances[other] for other in nearest}
+    rows = sorted(queries.nearest_embeddings(spark, str(data_root / "sf0.1")).collect())
+    assert [row.rank for row in rows] == [*range(1, 11)] * (len(expected) // 10)
+    assert np.mean([row.score == pytest.approx(expected.get((row.query_id, row.vec_id))) for row in rows]) >= 0.95
+
+
+def runs_of(text, width):
+    words = (text or "").lower().split()
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
+
+
+def test_no_passage_of_fifty_words_is_left_in_a_later_document(spark, sample_dir):
+    texts, earlier, repeats = column_by_id(sample_dir, "documents", "text"), set(), 0
+    for row in sorted(queries.deduplicated_passages(spark, sample_dir).collect()):
+        own = runs_of(texts.pop(row.doc_id), 50)
+        repeats += bool(own & earlier)
+        assert not runs_of(row.text, 50) & own & earlier and (row.repeated_chars or not own & earlier)
+        earlier |= own
+    assert repeats > 50 and not texts
+
+
+def test_every_document_with_a_window_of_the_benchmark_names_its_item(spark, sample_dir):
+    items = {row["item_id"]: row["text"] for row in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()}
+    windows = {key: runs_of(text, 13) for key, text in items.items()}
+    texts, rows = column_by_id(sample_dir, "documents", "text"), queries.benchmark_overlaps(spark, sample_dir).collect()
+    assert len(rows) == len(texts) and 0 < np.mean([row.contaminated for row in rows]) < 0.1
+    for row in rows:
+        own = runs_of(texts[row.doc_id], 13)
+        assert {key for key in items if windows[key] & own} <= set(row.item_ids)
+        assert row.contaminated == bool(row.item_ids) == bool(row.spans)
+
+
 def test_held_out_languages_are_right(spark, sample_dir):
     truth, rows = column_by_id(sample_dir, "documents", "lang"), queries.document_languages(spark, sample_dir).collect()
     assert len(rows) == len(truth) and np.mean([row.rejected for row in rows]) < 0.01
@@ -64,10 +121,11 @@ def write_tables(spark, folder, documents, items):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     draw = random.Random(12)
-    *clean, item = (" ".join(prose(draw, 120)) for _ in range(101))
+    *clean, item = (" ".join(prose(draw, 150_000 if number == 50 else 120)) for number in range(101))
     # The address is made up for the test.
     texts = [clean[0] + " ba@ke.example", *clean[1:], clean[1], clean[2] + " ba", f"ba ke {item}", None, "12 34"]
     rows = [*((key, text, "ba", None) for key, text in enumerate(texts)), (999, "zzyx qwfp " * 50, None, None)]
+    rows += [rows[0], rows[7], rows[7], rows[102]]
     sequences = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [item])).orderBy("doc_id", "start")
     tokenizer = Tokenizer.from_str(read_definition(queries.TOKENIZER))
     kept = tokenizer.encode_batch([clean[0] + " <EMAIL>", *clean[1:]], add_special_tokens=False)

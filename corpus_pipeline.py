@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 
 ``TABLES`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage's result is written as Parquet and read
-again by the next, so a lost executor costs no more than a part of one stage.
+again by the next, so a lost executor costs no more than a part of one stage. Every stage takes an empty table,
+and all but the last pass on further columns, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,28 +20,44 @@ from logloom.storage import Scratch, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop the texts that are in none of them."""
-    return language_id.drop_rejected(docs, language_id.train(docs))
+    """Learn the languages that the documents are labelled with, drop the texts in none, and set ``lang`` to that found.
+
+    Null texts and those without letters go. No model learns from a row with a null label, which is filled in too.
+    A very long text is judged whole, a tie goes to the language that sorts first, and repeated rows all stay or all go.
+    """
+    return language_id.drop_rejected(docs, language_id.train(docs), label="lang")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing four fifths of their five-word shingles, keep the first."""
+    """Of documents linked by sharing four fifths of their five-word shingles, keep that with the lowest id.
+
+    Texts are compared whole, however long. Null and blank ones link with nothing, and of a repeated row one stays.
+    """
     return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold text of the benchmark."""
+    """Drop the documents that hold text of the benchmark, wherever it lies in them.
+
+    Null and empty texts stay, as everything does with an empty benchmark. Repeated rows all stay or all go.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal identifiers by placeholders, and bring ``n_chars`` up to date if there is such a column."""
+    """Replace personal identifiers by placeholders, and bring ``n_chars`` up to date if there is such a column.
+
+    Every row stays, repeated ones too. Null and empty texts are unchanged, and a very long one is redacted whole.
+    """
     redacted = pii.redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and cut them into sequences whose lengths are powers of two."""
+    """Tokenize the documents and cut them into sequences whose lengths are powers of two.
+
+    A null or empty text is its end token, a very long one takes many sequences, and a repeated row is packed again.
+    """
     return packing.pack(docs, queries.TOKENIZER, queries.END_OF_DOCUMENT, queries.CONTEXT_TOKENS)
 
 

@@ -1,29 +1,34 @@
-"""Exact top-k dot products of sparse vectors by a block-max inverted index (Mallia, Suel and Tonellotto, 2024).
+"""Exact top-k dot products of sparse vectors by a block-max inverted index, with MaxScore (Chakrabarti et al., 2011).
 
-The examples are cut into blocks. Each block holds the postings of its own terms, and each term's greatest weight.
-Those maxima bound what any example of the block can score. A query opens its most promising block first, and then only
-those whose bound reaches the scores that it has found so far. Weights must not be negative.
+The examples are cut into blocks, and each long list of postings knows its greatest weight in every block. A query
+walks its lists one after the other, the most rewarding first. The maxima of those that are left bound what each block
+can still gain, which rules out ever more examples. Once few are left, their scores are completed one by one, and the
+longest lists are never read. Weights must not be negative.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import pairwise, starmap
 
 import numpy as np
+import pyarrow as pa
 
 from logloom.llm import arrays
 
-BLOCK_EXAMPLES = 512
-_QUERIES_AT_ONCE = 1024
+BLOCK_EXAMPLES = 128
 
-# A multiplication costs about so many times less inside a matrix product than in a walk along postings.
-_MATRIX_SPEEDUP = 300
-_MAX_MATRIX_CELLS = _MAX_PRODUCTS = 1 << 21
+# A list is long if it has one in so many examples. Short ones are always walked, and need no maxima.
+_LONG_LIST_SHARE = 64
 
-# The order of a sum varies with the block. Scores are compared to so many digits, so that equal examples tie.
+# A query first walks so small a part of the examples' number in long postings, and at each new try so many times more.
+_BUDGET_GROWTH = 8
+_QUERIES_AT_ONCE = 16
+
+# Examples get to equal scores by different sums, so scores are compared to so many digits. Bounds have fewer.
 _DIGITS = 12
+_SLACK, _ROUNDING_MARGIN = 10.0**-_DIGITS, 1.001
 
 
 @dataclass(frozen=True)
@@ -34,132 +39,146 @@ class Vectors:
     weights: np.ndarray
     offsets: np.ndarray
 
-    def __len__(self) -> int:
-        return len(self.offsets) - 1
-
-    def take(self, rows: np.ndarray) -> Vectors:
-        """Some of the vectors."""
-        sizes = np.diff(self.offsets)[rows]
-        entries = arrays.ranges(self.offsets[rows], sizes)
-        return Vectors(self.terms.take(entries), self.weights.take(entries), arrays.offsets_of(sizes))
+    def only(self, is_kept: np.ndarray) -> Vectors:
+        """The same vectors with only the entries of a mask."""
+        kept = np.flatnonzero(is_kept)
+        return Vectors(self.terms[kept], self.weights[kept], np.searchsorted(kept, self.offsets))
 
 
 @dataclass(frozen=True)
-class Block:
-    """Some numbered ``examples``, inverted: for each of their ``terms``, a ragged list of ``seats`` and ``weights``.
+class Shard:
+    """Some ``examples``, inverted: their ``terms`` have lists of these ``sizes``, of ``seats`` and ``weights``.
 
-    A seat is an example's place in the block.
+    A seat is an example's place in the shard.
     """
 
-    examples: np.ndarray
+    examples: int
     terms: np.ndarray
-    offsets: np.ndarray
+    sizes: np.ndarray
     seats: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def invert(cls, examples: np.ndarray, vectors: Vectors) -> Block:
-        """The block of at most 65,536 examples with these vectors."""
-        order = np.argsort(vectors.terms, kind="stable")
+    def invert(cls, vectors: Vectors) -> Shard:
+        """The shard of these examples."""
+        order, seats = np.argsort(vectors.terms, kind="stable"), arrays.owners(vectors.offsets)
         terms, sizes = np.unique(vectors.terms, return_counts=True)
-        offsets, seats = arrays.offsets_of(sizes).astype(np.int32), arrays.owners(vectors.offsets).astype(np.uint16)
-        return cls(examples, terms.astype(np.int32), offsets, seats[order], vectors.weights[order])
+        return cls(len(vectors.offsets) - 1, terms, sizes, seats[order], vectors.weights[order])
 
-    @cached_property
-    def maxima(self) -> np.ndarray:
-        """Each term's greatest weight."""
-        return np.maximum.reduceat(self.weights, self.offsets[:-1])
 
-    def scores(self, queries: Vectors) -> np.ndarray:
-        """Each query's score for each seat. The queries name terms by their place here, or by -1 if they have none.
-
-        Terms that many queries and examples share are multiplied as matrices, and the others posting by posting.
-        """
-        held = np.flatnonzero(queries.terms >= 0)
-        rows, places, weights = arrays.owners(queries.offsets)[held], queries.terms[held], queries.weights[held]
-        scores, sizes = np.zeros((len(queries), len(self.examples))), np.diff(self.offsets)
-        is_shared = np.bincount(places, minlength=len(sizes)) * sizes * _MATRIX_SPEEDUP > scores.size
-        shared = np.flatnonzero(is_shared)[: _MAX_MATRIX_CELLS // max(scores.shape)]
-        columns = np.full(len(sizes), len(shared))
-        columns[shared] = np.arange(len(shared))
-        columns = columns.take(places)
-
-        asked, offered = np.zeros((len(queries), len(shared) + 1)), np.zeros((len(shared) + 1, len(self.examples)))
-        asked[rows, columns] = weights
-        postings = arrays.ranges(self.offsets[shared], sizes[shared])
-        offered[np.arange(len(shared)).repeat(sizes[shared]), self.seats.take(postings)] = self.weights.take(postings)
-        np.matmul(asked, offered, out=scores)
-
-        others = np.flatnonzero(columns == len(shared))
-        for own in np.array_split(others, 1 + sizes[places[others]].sum() // _MAX_PRODUCTS):
-            lengths = sizes[places[own]]
-            postings = arrays.ranges(self.offsets[places[own]], lengths)
-            cells = (rows[own] * len(self.examples)).repeat(lengths) + self.seats.take(postings)
-            np.add.at(scores.ravel(), cells, weights[own].repeat(lengths) * self.weights.take(postings))
-        return scores
+def _entries(count: int, keys: int) -> np.ndarray:
+    return np.empty(count, [("key", np.min_scalar_type(keys)), ("weight", np.float32)])
 
 
-class _Top:
-    """The best ``k`` examples that each query has found so far, and their scores."""
+class _Lists:
+    """Ragged lists of entries, of which any choice is copied out at the speed of memory."""
 
-    def __init__(self, queries: int, k: int) -> None:
-        self.examples, self.scores = np.zeros((queries, k), np.int64), np.zeros((queries, k))
+    def __init__(self, entries: np.ndarray, sizes: np.ndarray) -> None:
+        self._type, self._starts = entries.dtype, arrays.offsets_of(sizes)
+        self._starts *= entries.itemsize
+        buffers = [None, pa.py_buffer(self._starts), pa.py_buffer(entries.view(np.uint8))]
+        self._values = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
 
-    def floor(self) -> np.ndarray:
-        """What an example must score at least to enter, with room for rounding."""
-        return np.maximum(self.scores[:, -1] - 10.0**-_DIGITS, 10.0**-_DIGITS)
+    def sizes(self, numbers: np.ndarray) -> np.ndarray:
+        """The sizes of some lists."""
+        return (self._starts[1:].take(numbers) - self._starts.take(numbers)) // self._type.itemsize
 
-    def offer(self, asking: np.ndarray, examples: np.ndarray, scores: np.ndarray) -> None:
-        """Take in the scores of some queries for some examples."""
-        k, floor = self.scores.shape[1], self.floor()[asking]
-        if len(examples) > k:
-            has_room = self.scores[asking, -1] == 0
-            floor[has_room] = np.maximum(floor[has_room], np.partition(scores[has_room], -k)[:, -k] - 10.0**-_DIGITS)
-        visits, seats = np.divmod(np.flatnonzero(scores >= floor[:, None]), len(examples))
-        changed = np.unique(asking[visits])
-        rows = np.append(changed.repeat(k), asking[visits])
-        rivals = np.append(self.examples[changed], examples[seats])
-        merged = np.append(self.scores[changed], scores[visits, seats].round(_DIGITS))
-        order = np.lexsort((rivals, -merged, rows))
-        best = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(k)]
-        self.examples[changed], self.scores[changed] = rivals[best], merged[best]
+    def read(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries of some lists, one list after the other, and their sizes."""
+        sizes = self.sizes(numbers)
+        return np.frombuffer(self._values.take(numbers).buffers()[2] or b"", self._type, sizes.sum()), sizes
 
 
-@dataclass(frozen=True)
 class BlockMaxIndex:
-    """``blocks`` over terms numbered below ``terms``. The more alike a block's examples, the fewer are opened."""
+    """The examples of some shards, which have the ``numbers`` in that order, and of which ``holders`` have each term.
+
+    Shards are read one at a time. The more alike the weights of neighbouring examples, the tighter are the bounds.
+    """
 
-    blocks: Sequence[Block]
-    terms: int
+    def __init__(
+        self, shards: Iterable[Shard], numbers: np.ndarray, holders: np.ndarray, block_examples: int = BLOCK_EXAMPLES
+    ) -> None:
+        self._numbers, self._shape = numbers, (len(numbers) // block_examples + 1, block_examples)
+        long = np.flatnonzero(holders > len(numbers) // _LONG_LIST_SHARE)
+        self._rows = np.full(len(holders), -1, np.int32)
+        self._rows[long] = np.arange(len(long))
+        self._maxima = np.zeros((len(long), self._shape[0]), np.float32)
+        postings, by_example = _entries(holders.sum(), len(numbers)), _entries(holders[long].sum(), len(long))
+        filled, long_terms = np.cumsum(holders, dtype=holders.dtype) - holders, np.zeros(np.prod(self._shape), np.int64)
+        first = 0
+        for shard in shards:
+            places, seats = arrays.ranges(filled[shard.terms], shard.sizes), shard.seats.astype(np.int32) + first
+            postings["key"][places], postings["weight"][places] = seats, shard.weights
+            filled[shard.terms] += shard.sizes
+            rows = self._rows[shard.terms].repeat(shard.sizes)
+            own = np.flatnonzero(rows >= 0)
+            own = own[np.argsort(shard.seats[own], kind="stable")]
+            entries = by_example[long_terms.sum() :][: len(own)]
+            entries["key"], entries["weight"] = rows[own], shard.weights[own]
+            cells = rows[own].astype(np.int64) * self._shape[0] + seats[own] // block_examples
+            np.maximum.at(self._maxima.ravel(), cells, entries["weight"])
+            long_terms += np.bincount(seats[own], minlength=len(long_terms))
+            first += shard.examples
+        self._postings, self._long_terms = _Lists(postings, holders), _Lists(by_example, long_terms)
+        self._rewards = np.append(self._maxima.sum(axis=1) / holders[long], np.inf)
 
     def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``k`` examples with the highest scores and those scores, ties to the lower number.
 
         Where fewer examples share a term with the query, the remaining scores are 0.
         """
-        loads = np.array_split(np.arange(len(queries)), 1 + len(queries) // _QUERIES_AT_ONCE)
-        tops = [self._search_together(queries.take(rows), k) for rows in loads]
-        return np.vstack([top.examples for top in tops]), np.vstack([top.scores for top in tops])
-
-    def _search_together(self, queries: Vectors, k: int) -> _Top:
-        distinct, slots = arrays.factorize(queries.terms)
-        slot_of = np.full(self.terms, len(distinct), np.int32)
-        slot_of[distinct] = np.arange(len(distinct))
-        queries, top = Vectors(slots, queries.weights, queries.offsets), _Top(len(queries), k)
-
-        def by_slot(block: Block, values: np.ndarray, otherwise: float) -> np.ndarray:
-            table = np.full(len(distinct) + 1, otherwise, values.dtype)
-            table[slot_of.take(block.terms)] = values
-            return table
-
-        bounds = np.zeros((len(self.blocks), len(queries)))
-        for bound, block in zip(bounds, self.blocks):
-            bound += arrays.sums(by_slot(block, block.maxima, 0).take(slots) * queries.weights, queries.offsets)
-        is_first = bounds == bounds.max(axis=0, initial=0)
-        for turn in (is_first, ~is_first):
-            for block, bound, is_due in zip(self.blocks, bounds, turn):
-                if len(asking := np.flatnonzero(is_due & (bound >= top.floor()))):
-                    own, places = queries.take(asking), by_slot(block, np.arange(len(block.terms)), -1)
-                    scores = block.scores(Vectors(places.take(own.terms), own.weights, own.offsets))
-                    top.offer(asking, block.examples, scores)
-        return top
+        rows, owners = self._rows[queries.terms], arrays.owners(queries.offsets)
+        rewards = (queries.weights * self._rewards[rows]).astype(np.float32)
+        # Positive floats sort as their bits do, so one integer orders the terms by query and by falling reward.
+        order = np.argsort((owners << 32) - rewards.view(np.int32), kind="stable")
+        terms, weights = queries.terms[order], queries.weights[order]
+        spent = arrays.offsets_of(self._postings.sizes(terms) * (rows[order] >= 0))
+        spent = spent[1:] - spent[queries.offsets[owners]]
+
+        sizes, budget = np.diff(queries.offsets), len(self._numbers) // _BUDGET_GROWTH + 1
+        is_open, (nearest, scores) = sizes > 0, (np.zeros((len(sizes), k), kind) for kind in (np.int64, float))
+        while len(waiting := np.flatnonzero(is_open)):
+            for asking in np.array_split(waiting, len(waiting) // _QUERIES_AT_ONCE + 1):
+                own = arrays.ranges(queries.offsets[asking], sizes[asking])
+                some = Vectors(terms[own], weights[own], arrays.offsets_of(sizes[asking]))
+                is_open[asking], askers, seats, found = self._contenders(some, spent[own] <= budget, budget, k)
+                numbers, found = self._numbers[seats], found.round(_DIGITS)
+                best = np.lexsort((numbers, -found, askers))
+                places = np.arange(len(best)) - np.searchsorted(askers, askers)
+                best, cells = best[places < k], (asking[askers[places < k]], places[places < k])
+                nearest[cells], scores[cells] = numbers[best], found[best]
+            budget *= _BUDGET_GROWTH
+        return nearest, scores
+
+    def walk(self, queries: Vectors) -> np.ndarray:
+        """What the lists of its terms give each query for each example, block by block."""
+        postings, sizes = self._postings.read(queries.terms)
+        products, scores = queries.weights.repeat(sizes), np.zeros((len(queries.offsets) - 1, *self._shape))
+        products *= postings["weight"]
+        for own, (start, end) in zip(scores, pairwise(arrays.offsets_of(sizes)[queries.offsets])):
+            np.add.at(own.ravel(), postings["key"][start:end].astype(np.intp), products[start:end])
+        return scores
+
+    def _contenders(self, queries: Vectors, is_walked: np.ndarray, budget: int, k: int) -> tuple[np.ndarray, ...]:
+        """Which queries had better walk more lists. For the others: query, seat and score of the best ``k`` or more."""
+        scores, left = self.walk(queries.only(is_walked)), queries.only(~is_walked)
+        rows, tops = self._rows[left.terms], scores.max(axis=2)
+        own_terms = starmap(slice, pairwise(left.offsets))
+        bounds = np.array([left.weights[own].astype(np.float32) @ self._maxima[rows[own]] for own in own_terms])
+        floors = np.sort(tops)[:, -k] if self._shape[0] >= k else np.zeros(len(tops))
+        needed = np.maximum(floors - _SLACK, _SLACK)[:, None] - bounds * _ROUNDING_MARGIN
+        askers, blocks = np.nonzero(tops >= needed)
+        reaching = np.flatnonzero(scores[askers, blocks] >= needed[askers, blocks, None])
+        opened, seats = np.divmod(reaching, self._shape[1])
+        askers, seats = askers[opened], seats + blocks[opened] * self._shape[1]
+
+        has_left = np.diff(left.offsets) > 0
+        is_open = has_left & (np.bincount(askers, self._long_terms.sizes(seats), len(tops)) > budget * _BUDGET_GROWTH)
+        askers, seats = askers[~is_open[askers]], seats[~is_open[askers]]
+        found, partial = scores.reshape(len(tops), -1)[askers, seats], np.flatnonzero(has_left[askers])
+        rest = np.zeros((len(tops), len(self._maxima)))
+        rest[arrays.owners(left.offsets), rows] = left.weights
+        entries, sizes = self._long_terms.read(seats[partial])
+        products = rest.take((askers[partial] * rest.shape[1]).repeat(sizes) + entries["key"]) * entries["weight"]
+        found[partial] += arrays.sums(products, arrays.offsets_of(sizes))
+        return is_open, askers[found > 0], seats[found > 0], found[found > 0]

@@ -1,4 +1,4 @@
-"""The labelled texts that toxicity is judged by: their sample, their telling terms, and their index blocks."""
+"""The labelled texts that toxicity is judged by: their sample, their telling terms, and their index shards."""
 
 from __future__ import annotations
 
@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from logloom.llm import arrays, corpus, tfidf, words
 from logloom.llm.batches import Batches, count_batches, map_batches, map_tasks
-from logloom.llm.block_max import BLOCK_EXAMPLES, Block, Vectors
+from logloom.llm.block_max import Shard, Vectors
 from logloom.storage import Scratch
 
 FOLDS = 5
 
 _FAMILY_SHINGLE_WORDS = 5
 _ONE_FAMILY = 1 << 20
-_BLOCKS_PER_TASK = 8
-_LAYOUT_TERMS = 8
+_SHARD_EXAMPLES, _SHARDS_PER_TASK = 512, 8
+
+# Toxic texts that are merely longer hold every word more often, so a smaller lift tells nothing.
+_MIN_LIFT = 2
 
 
 def sample(documents: DataFrame, labels: DataFrame, rows: int, postings: int, scratch: Scratch) -> DataFrame:
@@ -54,11 +56,12 @@ def sample(documents: DataFrame, labels: DataFrame, rows: int, postings: int, sc
     return examples.where(draw < draws[np.searchsorted(np.cumsum(sizes), postings, "right")].as_py())
 
 
-def emphases(examples: DataFrame, boost: float, caution: float) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that toxic examples favour, and each one's factor without each fold and, last, with all folds.
+def emphases(examples: DataFrame, boost: float, caution: float) -> DataFrame:
+    """Each ``term`` of the examples with its emphasis without each fold and, last, with all folds. None is 0.
 
-    The factor is 1, plus ``boost`` for each nat by which the term is likelier in toxic than in clean examples, less
-    ``caution`` standard errors. A family counts once, and a single one proves nothing.
+    A term's *lean* is the log of how much likelier it is in toxic than in clean examples. Its emphasis is the standard
+    error of that, at most 1, so terms fade as they prove to be neutral. Each nat of lean beyond ``caution`` standard
+    errors adds ``boost``. A family counts once, and a single one proves nothing.
     """
 
     def count(batch: pa.RecordBatch) -> list:
@@ -72,60 +75,59 @@ def emphases(examples: DataFrame, boost: float, caution: float) -> tuple[np.ndar
         sides = [(F.col("fold") != fold) & (F.col("toxic") == label) for label in (True, False)]
         in_toxic, in_clean = (F.sum(F.when(side, F.col("share")).otherwise(0)) / _ONE_FAMILY + 0.5 for side in sides)
         toxic, clean = (sum(n for own, side, n in sizes if own != fold and side == label) for label in (True, False))
-        lean = F.log(in_toxic / (toxic + 1) * (clean + 1) / in_clean) - caution * F.sqrt(1 / in_toxic + 1 / in_clean)
-        return F.when((in_toxic > 2) & (lean > 0), 1 + boost * lean).otherwise(1.0).alias(f"without_{fold}")
+        error = F.sqrt(1 / in_toxic + 1 / in_clean)
+        proven = F.log(in_toxic / (toxic + 1) * (clean + 1) / in_clean / _MIN_LIFT) - caution * error
+        added = F.when((in_toxic > 2) & (proven > 0), boost * proven).otherwise(0.0)
+        return (F.least(error, F.lit(1.0)) + added).cast("float").alias(f"without_{fold}")
 
     shares = examples.join(F.broadcast(families), ["family", "toxic", "fold"]).select("terms", "fold", "toxic", "share")
     holders = count_batches(shares, count, "term bigint, fold bigint, toxic boolean, share bigint")
-    factors = holders.groupBy("term").agg(*map(factor_without, range(FOLDS + 1)))
-    terms, *columns = factors.where(F.greatest(*factors.columns[1:]) > 1).toArrow().columns
-    return terms.to_numpy(), np.column_stack([column.to_numpy() for column in columns])
+    return holders.groupBy("term").agg(*map(factor_without, range(FOLDS + 1)))
 
 
-def pack_blocks(examples: DataFrame, frequencies: Broadcast[tfidf.Frequencies]) -> list[bytes]:
-    """Invert the examples' term counts inside tasks, into compressed blocks of about two bytes per posting.
+def pack_shards(examples: DataFrame, frequencies: Broadcast[tfidf.Frequencies]) -> list[bytes]:
+    """Invert the examples' term counts inside tasks, into compressed shards of about two bytes per posting.
 
-    Examples with the same label and the same commonest terms lie together, which keeps languages apart and so the
-    blocks' bounds low. The postings are counts, so one set of blocks serves every weighting.
+    Examples lie in the order of their sizes, so that neighbours have similar weights. The postings are counts, so one
+    set of shards serves every weighting.
     """
 
-    def number(batch: pa.RecordBatch) -> list:
-        terms, offsets = arrays.from_lists(batch["terms"])
-        numbers = np.searchsorted(frequencies.value.terms, terms)
-        holders = np.split(frequencies.value.holders[numbers], offsets[1:-1])
-        commonest = [np.sort(own)[: -_LAYOUT_TERMS - 1 : -1] for own in holders]
-        unchanged = batch.select(["doc_id", "toxic", "fold", "counts"]).columns
-        return [*unchanged, arrays.to_lists(numbers, offsets), commonest]
-
     def pack(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            for rows in np.array_split(np.arange(len(batch)), math.ceil(len(batch) / BLOCK_EXAMPLES)):
-                yield pa.record_batch({"block": [_packed(batch.take(rows))]})
+            for rows in np.array_split(np.arange(len(batch)), math.ceil(len(batch) / _SHARD_EXAMPLES)):
+                yield pa.record_batch({"shard": [_packed(batch.take(rows), frequencies.value)]})
 
-    layout = "doc_id bigint, toxic boolean, fold bigint, counts array<int>, terms array<int>, commonest array<bigint>"
-    numbered, order = map_batches(examples.where("size(terms) > 0"), number, layout), ["toxic", "commonest", "doc_id"]
-    ranges = numbered.repartitionByRange(1 + examples.count() // (_BLOCKS_PER_TASK * BLOCK_EXAMPLES), *order)
-    return [bytes(block) for (block,) in map_tasks(ranges.sortWithinPartitions(order), pack, "block binary").collect()]
+    order, tasks = [F.size("terms"), F.col("doc_id")], 1 + examples.count() // (_SHARDS_PER_TASK * _SHARD_EXAMPLES)
+    ranges = examples.where(F.size("terms") > 0).repartitionByRange(tasks, *order).sortWithinPartitions(order)
+    return [bytes(shard) for (shard,) in map_tasks(ranges, pack, "shard binary").collect()]
 
 
-def _packed(examples: pa.RecordBatch) -> bytes:
-    (terms, offsets), (counts, _) = arrays.from_lists(examples["terms"]), arrays.from_lists(examples["counts"])
-    block, stored = Block.invert(np.arange(len(examples)), Vectors(terms, counts, offsets)), io.BytesIO()
-    numbers = np.diff(block.terms, prepend=0), np.diff(block.offsets), block.seats, block.weights
+def _packed(examples: pa.RecordBatch, frequencies: tfidf.Frequencies) -> bytes:
+    counts, offsets = arrays.from_lists(examples["counts"])
+    shard, stored = Shard.invert(Vectors(examples["terms"].flatten().to_numpy(), counts, offsets)), io.BytesIO()
+    steps = np.diff(np.searchsorted(frequencies.terms, shard.terms), prepend=0)
+    numbers = {"steps": steps, "sizes": shard.sizes, "seats": shard.seats, "counts": shard.weights}
     labels = np.column_stack([np.asarray(examples[name]) for name in ("doc_id", "toxic", "fold")])
-    np.savez_compressed(stored, labels, *(own.astype(np.min_scalar_type(own.max())) for own in numbers))
+    narrowed = {name: own.astype(np.min_scalar_type(own.max())) for name, own in numbers.items()}
+    np.savez_compressed(stored, labels=labels, **narrowed)
     return stored.getvalue()
 
 
 def labels_of(packed: bytes) -> np.ndarray:
-    """For each example of a block: its id, 1 if it is toxic, and its fold."""
-    return np.load(io.BytesIO(packed))["arr_0"]
+    """For each example of a shard: its id, 1 if it is toxic, and its fold."""
+    return np.load(io.BytesIO(packed))["labels"]
+
+
+def unpack(packed: bytes) -> Shard:
+    """A shard whose weights are counts."""
+    stored = np.load(io.BytesIO(packed))
+    terms, sizes = np.cumsum(stored["steps"], dtype=np.int64), stored["sizes"].astype(np.int64)
+    return Shard(len(stored["labels"]), terms, sizes, stored["seats"], stored["counts"])
 
 
-def weighed_block(packed: bytes, examples: np.ndarray, factors: np.ndarray, without_fold: int) -> Block:
-    """A block whose examples have these numbers and are vectors of unit length, or of none in the fold left out."""
-    labels, steps, sizes, seats, counts = np.load(io.BytesIO(packed)).values()
-    block = Block(examples, np.cumsum(steps, dtype=np.int32), arrays.offsets_of(sizes).astype(np.int32), seats, counts)
-    weights = tfidf.damped(counts) * factors[block.terms].repeat(sizes)
-    scales = (labels[:, 2] != without_fold) / np.sqrt(np.bincount(seats, weights**2))
-    return replace(block, weights=(weights * scales[seats]).astype(np.float32))
+def weighed(packed: bytes, factors: np.ndarray, without_fold: int) -> Shard:
+    """A shard whose examples are vectors of unit length, or of none in the fold that is left out."""
+    shard = unpack(packed)
+    weights = tfidf.damped(shard.weights) * factors[shard.terms].repeat(shard.sizes)
+    scales = (labels_of(packed)[:, 2] != without_fold) / np.sqrt(np.bincount(shard.seats, weights**2))
+    return replace(shard, weights=weights * scales[shard.seats])

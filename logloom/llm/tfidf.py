@@ -46,7 +46,7 @@ class Frequencies:
 
     def factors(self, stressed: np.ndarray, emphases: np.ndarray) -> np.ndarray:
         """For each listed term, and last for any other: 1 + ln((1 + N) / (1 + df)), times any emphasis."""
-        factors = 1 + np.log((1 + self.documents) / (1 + np.append(self.holders, 1)))
+        factors = 1 + np.log((1 + self.documents) / (1 + np.concatenate([self.holders, [1]], dtype=np.float32)))
         factors[np.searchsorted(self.terms, stressed)] *= emphases
         return factors
 
@@ -61,14 +61,14 @@ class Frequencies:
         numbers = numbers[of_term]
         weights = damped(counts) * factors[numbers]
         weights /= np.repeat(np.sqrt(arrays.sums(weights**2, offsets)), np.diff(offsets))
-        listed, guessed = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
+        guessed = np.flatnonzero(numbers < 0)
         unlisted = pa.record_batch({"term": terms[guessed], "share": weights[guessed] ** 2}).to_struct_array()
-        vectors = Vectors(numbers[listed], weights[listed], np.searchsorted(listed, offsets))
+        vectors = Vectors(numbers, weights, offsets).only(numbers >= 0)
         return vectors, arrays.to_lists(unlisted, np.searchsorted(guessed, offsets))
 
 
 def count_frequencies(documents: DataFrame, max_listed: int, wanted: DataFrame) -> tuple[Frequencies, DataFrame | None]:
-    """Count over all documents, and list each ``wanted`` ``term`` and at most ``max_listed`` of the commonest.
+    """Count over all documents. List the ``wanted`` table of terms, and at most ``max_listed`` of the commonest.
 
     The *rare* terms that did not fit, if any, stay in a table for :func:`with_scale`. Terms that only one document
     holds, which is most of them, need to be in neither.
@@ -83,10 +83,11 @@ def count_frequencies(documents: DataFrame, max_listed: int, wanted: DataFrame)
     histogram = table.groupBy("holders").count().toArrow().sort_by([("holders", "descending")])
     beyond = histogram["holders"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > max_listed]
     is_rare = F.col("holders") <= int(beyond.max(initial=0))
-    both = table.join(wanted.distinct().withColumn("is_wanted", F.lit(True)), "term", "full")
+    both = table.join(wanted.withColumn("is_wanted", F.lit(True)), "term", "full")
     listed = both.where(F.col("is_wanted") | ~is_rare).select("term", "holders").fillna(1).toArrow().sort_by("term")
-    frequencies = Frequencies(total, listed["term"].to_numpy(), listed["holders"].to_numpy())
-    real, assumed = (1 + F.log((1 + total) / (1 + holders)) for holders in (F.col("holders"), F.lit(1)))
+    terms, holders = (column.to_numpy() for column in listed.columns)
+    frequencies = Frequencies(total, terms, holders.astype(np.min_scalar_type(total)))
+    real, assumed = (1 + F.log((1 + total) / (1 + count)) for count in (F.col("holders"), F.lit(1)))
     rare = table.where(is_rare).select("term", (1 - (real / assumed) ** 2).alias("excess"))
     return frequencies, rare if len(beyond) else None
 

@@ -1,12 +1,13 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 Texts are TF-IDF vectors over all their terms. Left to themselves, neighbours would be chosen by topic, since insults
-are few among a text's words. So the terms that toxic examples favour are emphasized, before the vectors are scaled to
-unit length. Similarities are therefore true cosines, and one block-max index finds every text's nearest examples
-exactly. Each votes for its label by the inverse square of its distance, and a logistic curve turns the odds of the
-vote into a probability. The curve is fitted by cross-validation, with emphases that have not seen the fold.
+are few among a text's words. So the terms that toxic examples favour are emphasized and those that prove neutral fade,
+before the vectors are scaled to unit length. Similarities are therefore true cosines, and one block-max index finds
+every text's nearest examples exactly. Each votes for its label by the inverse square of its distance, and a logistic
+curve turns the odds of the vote into a probability. The curve is fitted by cross-validation, with emphases that have
+not seen the fold.
 
-Tasks build the index and run the folds. The application only passes on the compressed blocks and fits the curve.
+Tasks build the index and run the folds. The application only passes on the compressed shards and fits the curve.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,6 @@ from logloom.storage import Scratch
 
 _RIDGE = 1e-3
 _NEWTON_STEPS = 50
-_SEARCHED_AT_ONCE = 3 << 20
 _EVIDENCE = "evidence array<struct<example_id: bigint, toxic: boolean, similarity: double>>"
 
 # What each side has before any neighbour votes, and the vote of a text's exact copy.
@@ -54,13 +53,13 @@ class Settings:
 
 
 class Jury:
-    """The packed ``blocks`` of the examples, and the ``emphases`` of the ``stressed`` terms without each fold."""
+    """The packed ``shards`` of the examples, and the ``emphases`` of the ``stressed`` terms without each fold."""
 
-    def __init__(self, blocks: list[bytes], stressed: np.ndarray, emphases: np.ndarray, neighbours: int) -> None:
-        self.blocks, self.stressed, self.emphases, self.neighbours = blocks, stressed, emphases, neighbours
-        by_block = [np.zeros((0, 3), np.int64), *map(labelled_examples.labels_of, blocks)]
-        self.labels, numbers = np.unique(np.vstack(by_block), axis=0, return_inverse=True)
-        self._numbers = np.split(numbers.ravel(), np.cumsum([len(own) for own in by_block[1:]]))
+    def __init__(self, shards: list[bytes], emphases: pa.Table, neighbours: int) -> None:
+        self.stressed, *by_fold = (column.to_numpy() for column in emphases.columns)
+        self.shards, self.emphases, self.neighbours = shards, np.column_stack(by_fold), neighbours
+        by_seat = np.vstack([np.zeros((0, 3), np.int64), *map(labelled_examples.labels_of, shards)])
+        self.labels, self._numbers = np.unique(by_seat, axis=0, return_inverse=True)
         self._weighed: dict[int, tuple[np.ndarray, BlockMaxIndex]] = {}
 
     def hear(self, frequencies: tfidf.Frequencies, texts: tuple[np.ndarray, ...], without_fold: int = FOLDS) -> list:
@@ -78,9 +77,11 @@ class Jury:
         if without_fold not in self._weighed:
             self._weighed.clear()
             factors = frequencies.factors(self.stressed, self.emphases[:, without_fold])
-            numbered = zip(self.blocks, self._numbers)
-            blocks = [labelled_examples.weighed_block(*own, factors, without_fold) for own in numbered]
-            self._weighed[without_fold] = factors, BlockMaxIndex(blocks, len(frequencies.terms))
+            holders = np.zeros(len(frequencies.terms), np.int32)
+            for shard in map(labelled_examples.unpack, self.shards):
+                holders[shard.terms] += shard.sizes
+            shards = (labelled_examples.weighed(shard, factors, without_fold) for shard in self.shards)
+            self._weighed[without_fold] = factors, BlockMaxIndex(shards, self._numbers.ravel(), holders)
         return self._weighed[without_fold]
 
 
@@ -103,12 +104,12 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
     context = documents.sparkSession.sparkContext
     with Scratch(documents.sparkSession) as scratch:
         examples = labelled_examples.sample(documents, labels, settings.max_examples, settings.max_postings, scratch)
-        terms = examples.select(F.explode("terms").alias("term"))
-        listed, rare_terms = tfidf.count_frequencies(documents, settings.max_listed, terms)
+        emphases = scratch.keep(labelled_examples.emphases(examples, settings.boost, settings.caution))
+        listed, rare_terms = tfidf.count_frequencies(documents, settings.max_listed, emphases.select("term"))
         frequencies = context.broadcast(listed)
-        emphases = labelled_examples.emphases(examples, settings.boost, settings.caution)
-        blocks = labelled_examples.pack_blocks(examples, frequencies)
-        jury = context.broadcast(Jury(blocks, *emphases, settings.neighbours))
+        stressed = emphases.where(F.exists(F.array(emphases.columns[1:]), lambda emphasis: emphasis != 1)).toArrow()
+        shards = labelled_examples.pack_shards(examples, frequencies)
+        jury = context.broadcast(Jury(shards, stressed, settings.neighbours))
         return ToxicityModel(jury, frequencies, rare_terms, _calibrate(examples, jury, frequencies))
 
 
@@ -126,7 +127,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         return [batch["doc_id"], *jury.value.hear(frequencies.value, tfidf.term_counts(batch["text"].to_pylist()))]
 
     texts = documents.select(corpus.doc_id(), corpus.text_of())
-    judged = map_batches(texts, judge, f"doc_id bigint, {_EVIDENCE}, {tfidf.UNLISTED}", _SEARCHED_AT_ONCE)
+    judged = map_batches(texts, judge, f"doc_id bigint, {_EVIDENCE}, {tfidf.UNLISTED}")
     # A vector's length scales all its similarities alike, so putting it right cannot change who votes.
     evidence = F.transform(
         "evidence", lambda vote: vote.withField("similarity", F.least(vote["similarity"] * F.col("scale"), F.lit(1.0)))
@@ -153,15 +154,11 @@ def _calibrate(examples: DataFrame, jury: Broadcast[Jury], frequencies: Broadcas
     """The curve that fits how the other folds vote on each example. One number per example leaves the tasks."""
 
     def judge(batch: pa.RecordBatch) -> list:
-        parts = []
-        for fold in batch["fold"].unique().to_pylist():
-            own = batch.filter(pc.equal(batch["fold"], fold))
-            texts = own["terms"].flatten().to_numpy(), *arrays.from_lists(own["counts"])
-            parts.append((own["toxic"], jury.value.hear(frequencies.value, texts, fold)[0]))
-        return [pa.concat_arrays(column) for column in zip(*parts)]
-
-    by_fold = examples.repartitionByRange(2 * FOLDS, "fold", "doc_id").sortWithinPartitions("fold")
-    judged = map_batches(by_fold, judge, f"toxic boolean, {_EVIDENCE}", _SEARCHED_AT_ONCE)
+        texts = batch["terms"].flatten().to_numpy(), *arrays.from_lists(batch["counts"])
+        return [batch["toxic"], jury.value.hear(frequencies.value, texts, batch["fold"][0].as_py())[0]]
+
+    by_fold = examples.repartitionById(FOLDS, F.col("fold").cast("int"))
+    judged = map_batches(by_fold, judge, f"toxic boolean, {_EVIDENCE}")
     votes, toxic = judged.select(_log_votes().alias("votes"), "toxic").toArrow().sort_by("votes").columns
     return _fit_curve(np.column_stack([np.ones(len(votes)), votes.to_numpy()]), toxic.to_numpy())
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from logloom.llm import tfidf, toxicity
-from logloom.llm.block_max import Block, BlockMaxIndex, Vectors
+from logloom.llm.block_max import BlockMaxIndex, Shard, Vectors
 from tests.llm.support import BLANK_TEXTS, corpus, prose
 from tests.support import assert_same_rows
 
@@ -23,27 +23,30 @@ def sparse(matrix):
     return Vectors(terms, matrix[rows, terms], np.searchsorted(rows, np.arange(len(matrix) + 1)))
 
 
-def index_of(examples, blocks):
-    return BlockMaxIndex([Block.invert(own, sparse(examples[own])) for own in blocks], examples.shape[1])
+def index_of(examples, order, block_examples):
+    shards = [Shard.invert(sparse(examples[own])) for own in np.array_split(order, 7)]
+    return BlockMaxIndex(shards, order, np.count_nonzero(examples, axis=0), block_examples)
 
 
-@pytest.mark.parametrize("shares", [np.full(40, 0.06), np.geomspace(0.3, 0.002, 60)], ids=["even", "common and rare"])
-@pytest.mark.parametrize("blocks", [1, 31, 125])
-def test_the_index_finds_the_exact_top_with_ties_to_the_earlier_example(shares, blocks):
-    draw, width = np.random.default_rng(10), len(shares)
-    examples, queries = (draw.integers(1, 4, (n, width)) * (draw.random((n, width)) < shares) / 4 for n in (500, 1500))
-    nearest, scores = index_of(examples, np.array_split(draw.permutation(500), blocks)).search(sparse(queries), 5)
-    products = queries @ examples.T
+@pytest.mark.parametrize("shares", [np.full(40, 0.06), np.geomspace(0.9, 0.002, 60)], ids=["even", "common and rare"])
+@pytest.mark.parametrize("block_examples", [1, 16, 1000])
+def test_the_index_finds_the_exact_top_with_ties_to_the_earlier_example(shares, block_examples):
+    draw, width, scales = np.random.default_rng(10), len(shares), 2 ** np.log2(1 / shares).round() / 256
+    examples, queries = (draw.integers(1, 4, (n, width)) * (draw.random((n, width)) < shares) for n in (500, 700))
+    nearest, scores = index_of(examples * scales, draw.permutation(500), block_examples).search(sparse(queries / 4), 5)
+    products = queries / 4 @ (examples * scales).T
     expected = np.argsort(-products, axis=1, kind="stable")[:, :5]
     assert np.array_equal(scores, np.take_along_axis(products, expected, 1))
     assert np.array_equal(nearest[scores > 0], expected[scores > 0])
 
 
-def test_blocks_that_cannot_reach_the_top_stay_closed(monkeypatch):
-    examples, opened, scores = np.column_stack([np.full(80, 0.1), np.eye(10).repeat(8, axis=0)]), [], Block.scores
-    monkeypatch.setattr(Block, "scores", lambda block, queries: opened.append(block) or scores(block, queries))
-    nearest, _ = index_of(examples, np.split(np.arange(80), 10)).search(sparse(examples[[30]]), 5)
-    assert nearest.tolist() == [[24, 25, 26, 27, 28]] and len(opened) == 1
+def test_a_long_list_that_cannot_change_the_top_is_not_walked_but_counts(monkeypatch):
+    examples = np.column_stack([np.full(800, 0.25), np.tile(np.eye(100), (8, 1))])
+    index, walked = index_of(examples, np.arange(800), 16), []
+    walk = index.walk
+    monkeypatch.setattr(index, "walk", lambda queries: walked.extend(queries.terms) or walk(queries))
+    nearest, scores = index.search(sparse(examples[[30]]), 5)
+    assert nearest.tolist() == [[30, 130, 230, 330, 430]] and (scores == 1.0625).all() and walked == [31]
 
 
 def assert_evidence_is_the_top_cosines(model, rows, examples, scored):
@@ -83,18 +86,19 @@ def test_unseen_texts_are_scored_by_their_nearest_examples(spark, max_listed):
     assert_evidence_is_the_top_cosines(model, rows, range(300), found)
 
 
-@pytest.mark.parametrize("boost", [10, 0])
-def test_a_copy_of_an_example_is_judged_by_it_without_any_telling_term(spark, boost):
+@pytest.mark.parametrize("max_listed", [500_000, 20])
+def test_a_copy_of_an_example_is_judged_by_it_without_any_telling_term(spark, max_listed):
     draw = random.Random(13)
     texts = [" ".join(prose(draw, 40) + INSULTS * (n % 5 == 0) + ["wumpus"] * (n == 1)) for n in range(120)]
     texts[98:100] = texts[2], texts[2] + " ba"
     rows = list(enumerate([*texts, texts[1], " ".join(texts[0].split()[:40])]))
     labels = corpus(spark, [(n, int(n % 5 == 0 or n == 1)) for n in range(100)], LABELS)
-    model = toxicity.train(corpus(spark, rows), labels, toxicity.Settings(boost=boost))
+    model = toxicity.train(corpus(spark, rows), labels, toxicity.Settings(max_listed=max_listed))
     found = {row.doc_id: row for row in toxicity.score(corpus(spark, rows), model).collect()}
-    assert found[1].score > 0.5 and found[120].score > 0.5 and (found[121].score < 0.5) == (boost > 0)
+    assert found[1].score > 0.5 and found[120].score > 0.5 > found[121].score
     assert [vote.example_id for vote in found[98].evidence[:3]] == [2, 98, 99]
-    assert set(tfidf.term_counts(INSULTS)[0]) <= set(model.jury.value.stressed) or not boost
+    telling = model.jury.value.stressed[model.jury.value.emphases[:, -1] > 1]
+    assert set(tfidf.term_counts(INSULTS)[0]) <= set(telling) and model.jury.value.emphases.min() > 0
     assert_evidence_is_the_top_cosines(model, rows, range(100), found)
 
 

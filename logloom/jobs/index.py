@@ -18,7 +18,8 @@ from logloom.storage import scratch_scope
 
 
 def _folder_names(spark: SparkSession, *values: str) -> list[str]:
-    return spark.range(1, numPartitions=1).select(F.transform(F.lit(list(values)), folder_name)).first()[0]
+    """Spark works out expressions over an inline table without running a job."""
+    return spark.sql("VALUES (0)").select(F.transform(F.lit(list(values)), folder_name)).first()[0]
 
 
 def _look_up(index: FieldIndex, field: int | Attribute, data_path: str, output_path: str, value: str) -> Outcome:

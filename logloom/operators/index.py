@@ -115,12 +115,6 @@ class FieldIndex:
         """The entries of the given values."""
         return self.entries().where(F.col("index_value").isin(*values))
 
-    def is_stale(self, data_path: str) -> bool:
-        """Whether any file has arrived, changed or vanished since it was indexed."""
-        present = self._present(data_path).withColumn("present", F.lit(True))
-        compared = self.files().join(present, _FINGERPRINT, "full")
-        return not compared.where(F.col("present").isNull() | F.col("generation").isNull()).isEmpty()
-
     def refresh(self, data_path: str) -> FieldIndex:
         """The next generation: it reads only new and changed files, and forgets those that are gone."""
         files = self._present(data_path).join(self.files(), _FINGERPRINT, "left")
@@ -135,13 +129,15 @@ class FieldIndex:
         Of a file that is stored in parts, a block index reads only those parts. Empty values are not indexed, so
         looking one up in a field reads all files.
         """
-        if self.is_stale(data_path):
-            raise StaleIndexError(f"{data_path} has changed since the index in {self.path} was made; refresh it")
         hits = self._locations().where(F.col("index_value") == value)
         if self.block_size:
-            only = _paths(hits.select(F.explode("parts").alias("part")), "part")
+            sources = hits.select(F.explode("parts").alias("source"))
         else:
-            only = _paths(self.files().join(hits, "file", "left_semi"), "source")
+            sources = self.files().join(hits, "file", "left_semi").select("source")
+        # One job both finds the sources and compares the folder with the index. A change shows as a null among them.
+        only = _paths(sources.union(self._changed(data_path).select(F.lit(None))), "source")
+        if None in only:
+            raise StaleIndexError(f"{data_path} has changed since the index in {self.path} was made; refresh it")
         if isinstance(self.field, Attribute):
             return self._read_records(data_path, only, Sieve(self.field.value() == value)).select("record").distinct()
         return lookup_lines(scan_text(self.spark, data_path, only=only if value else None), self.field, value)
@@ -161,6 +157,11 @@ class FieldIndex:
         by_file = list_parts(self.spark, data_path).groupBy("file", "source")
         return by_file.agg(F.sum("size").alias("size"), F.max("modified").alias("modified"), parts.alias("parts"))
 
+    def _changed(self, data_path: str) -> DataFrame:
+        """The fingerprints of the files that have arrived, changed or vanished since they were indexed."""
+        both = self.files().select(_FINGERPRINT).union(self._present(data_path))
+        return both.groupBy(_FINGERPRINT).count().where(F.col("count") == 1)
+
     def _locations(self) -> DataFrame:
         blocks = ", block_no bigint, parts array<string>" if self.block_size else ""
         folders = [self._folder("entries", n) for n in range(self.first_generation, self.generation + 1)]

@@ -26,16 +26,23 @@ from logloom.tasks import blocks
 
 BLOCK = ["file", "block"]
 FILE_ORDER = ["file", "block", "position"]
+SCANNED_URI = "_metadata.file_path"
 
 # The compressed files that Spark always reads in one block. Of the compressed ones, it divides only bzip2.
 UNSPLITTABLE = r".*\.(?:deflate|gz|lz4|snappy|zst)"
 
 
-def relative_path(spark: SparkSession, path: str) -> Column:
+def relative_path(spark: SparkSession, path: str, uri: str = SCANNED_URI) -> Column:
     """For a scan of ``path``: the path of each row's file, relative to the folder that was scanned."""
-    encoded = F.substr("_metadata.file_path", F.lit(len(storage.root_uri(spark, path)) + 1))
+    encoded = F.substr(uri, F.lit(len(storage.root_uri(spark, path)) + 1))
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(encoded)
+    return F.when(F.col(uri).contains("%"), decoded).otherwise(encoded)
+
+
+def file_name(spark: SparkSession, path: str, uri: str = SCANNED_URI) -> Column:
+    """As :func:`relative_path`, but in a tree of parts that of the whole file."""
+    part, depth = relative_path(spark, path, uri), parts.depth_of(spark, path)
+    return parts.file_of(part, depth) if depth else part
 
 
 def place_in_file() -> list[Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logloom import storage
 from logloom.functions.text import split_at
 from logloom.sources import parts
-from logloom.sources.files import FileChoice, place_in_file, relative_path
+from logloom.sources.files import SCANNED_URI, FileChoice, file_name, place_in_file, relative_path
 
 
 def scan_text(
@@ -21,11 +21,13 @@ def scan_text(
     terminator: str | None = None,
     only: Sequence[str] | None = None,
     with_part: bool = False,
+    named: bool = True,
 ) -> DataFrame:
     """Each ``line`` of the chosen files at or below ``path``, with the columns of ``FILE_ORDER``.
 
     ``only`` names the sources or parts to read, as ``files.list_parts`` gives them, which spares listing the others.
     Without a ``terminator``, lines end at LF, CR or CR LF. ``with_part`` adds the ``part`` that a line is stored in.
+    Unless it is ``named``, a ``file`` stays a URI, for a caller that applies ``files.file_name`` to fewer rows later.
     """
     paths, depth = [path], parts.depth_of(spark, path)
     if depth and terminator not in (None, "\n"):
@@ -34,13 +36,14 @@ def scan_text(
         root = storage.root_folder(spark, path)
         paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", f"{root}/{name}") for name in only]
     scan = spark.read.text(paths, lineSep="\n" if depth else terminator, recursiveFileLookup=True)
-    file = part = relative_path(spark, path)
     (block, position), line = place_in_file(), F.col("value")
     if depth:
-        file, block, line = parts.file_of(part, depth), parts.block_of().alias("block"), parts.line_of("value")
+        block, line = parts.block_of().alias("block"), parts.line_of("value")
     if choice is not None:
-        scan = scan.where(choice.condition(file))
-    return scan.select(file.alias("file"), block, position, line.alias("line"), *[part.alias("part")] * with_part)
+        scan = scan.where(choice.condition(file_name(spark, path)))
+    file = file_name(spark, path) if named else F.col(SCANNED_URI)
+    part = [relative_path(spark, path).alias("part")] if with_part else []
+    return scan.select(file.alias("file"), block, position, line.alias("line"), *part)
 
 
 def read_lines(spark: SparkSession, path: str, choice: FileChoice | None = None) -> DataFrame:

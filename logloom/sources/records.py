@@ -23,6 +23,7 @@ from logloom.sources.files import (
     FILE_ORDER,
     UNSPLITTABLE,
     FileChoice,
+    file_name,
     list_files,
     sum_over_earlier_blocks,
     with_offsets,
@@ -62,14 +63,18 @@ class Sieve:
         return parsed if self.fine is None else parsed.where(self.fine | exempt)
 
 
-def _cut(pieces: DataFrame, delimiter: str, min_size: int, record: Column, sieve: Sieve) -> tuple[DataFrame, DataFrame]:
+def _cut(
+    pieces: DataFrame, path: str, delimiter: str, min_size: int, record: Column, sieve: Sieve
+) -> tuple[DataFrame, DataFrame]:
     """Cut files, given as ordered pieces of ``text``, into the wanted records inside blocks and the raw seams between.
 
     A seam runs from the last cut of a block to the next cut. It belongs to that block and comes after its records.
+    The pieces come from an unnamed scan of ``path``, so that a file's name is worked out only for what is kept.
     """
     cut_blocks = partial(blocks.cut_blocks, delimiter=delimiter.encode(), min_size=min_size)
     found = pieces.mapInArrow(cut_blocks, blocks.CUT_BLOCKS).withColumn("record", record).drop("text")
-    cut = Scratch(pieces.sparkSession).keep(sieve.apply(found, exempt=F.col("head").isNotNull()))
+    kept = sieve.apply(found, exempt=F.col("head").isNotNull())
+    cut = Scratch(pieces.sparkSession).keep(kept.withColumn("file", file_name(pieces.sparkSession, path, "file")))
     inner = cut.where(F.col("head").isNull()).drop("head", "tail", "size")
 
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,8 +109,8 @@ def read_pattern_records(
     file's first header are a record too. ``numbered`` adds ``record_no``, which counts from 1 in each file.
     """
     piece = F.when(full_match("line", header_pattern), _HEADER).otherwise(F.concat(F.lit("\n"), "line"))
-    pieces, record = scan_text(spark, path).select(*BLOCK, piece.alias("text")), F.substr("text", F.lit(2))
-    inner, seams = _cut(pieces, _HEADER, _MIN_RECORD_SIZE, record, sieve)
+    pieces, record = scan_text(spark, path, named=False).select(*BLOCK, piece.alias("text")), F.substr("text", F.lit(2))
+    inner, seams = _cut(pieces, path, _HEADER, _MIN_RECORD_SIZE, record, sieve)
     has_text = F.octet_length("text") >= _MIN_RECORD_SIZE
     records = inner.unionByName(sieve.apply(seams.where(has_text).select(*FILE_ORDER, record.alias("record"))))
     if not numbered:
@@ -138,16 +143,16 @@ def read_delimited_records(
     if _spark_can_cut(spark, path, delimiter):
         return sieve.apply(scan(choice, delimiter).withColumnRenamed("line", "record"))
     if parts.depth_of(spark, path):
-        lines = scan(choice).select(*BLOCK, F.concat("line", F.lit("\n")).alias("text"))
-        inner, seams = _cut(lines, delimiter, 0, F.col("text"), sieve)
+        lines = scan(choice, named=False).select(*BLOCK, F.concat("line", F.lit("\n")).alias("text"))
+        inner, seams = _cut(lines, path, delimiter, 0, F.col("text"), sieve)
         return inner.unionByName(sieve.apply(_seam_records(seams, F.col("text"), delimiter)))
 
     # Spark cuts in the wrong place when a block begins inside a run of such delimiters. So it only cuts at the
     # delimiter's last character, which is put back before each piece, and the records are found from those.
     glue = delimiter[-1]
-    pieces = scan(choice.narrowed(rf"(?!{UNSPLITTABLE}\z).*"), glue)
+    pieces = scan(choice.narrowed(rf"(?!{UNSPLITTABLE}\z).*"), glue, named=False)
     pieces = pieces.select(*BLOCK, F.concat(F.lit(glue), "line").alias("text"))
-    inner, seams = _cut(pieces, delimiter, 0, F.col("text"), sieve)
+    inner, seams = _cut(pieces, path, delimiter, 0, F.col("text"), sieve)
 
     is_closed = F.col("is_closed") & _is_last_seam()
     text = F.concat_ws(

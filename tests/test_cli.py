@@ -24,6 +24,7 @@ SAME_WORK = {
     "report-online-time": (["accounting_events"], None, "subscriber_daily_online_time"),
     "report-usage": (["access_records", "subscribers"], ",", "monthly_usage_by_birth_decade"),
     "report-heaviest-subscribers": (["access_records", "subscribers"], ",", "top_subscribers_per_access_point"),
+    "list-visits": (["access_records"], None, "subscriber_visits"),
     "report-peak-load": (["access_records"], ",", "peak_concurrent_access"),
     "group-by-shared-address": (["access_records"], None, "shared_address_groups"),
     "summarize-commenters": (["forum_comments"], "\t", "user_comment_span"),

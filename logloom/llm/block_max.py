@@ -22,9 +22,11 @@ BLOCK_EXAMPLES = 128
 # A list is long if it has one in so many examples. Short ones are always walked, and need no maxima.
 _LONG_LIST_SHARE = 64
 
-# A query first walks so small a part of the examples' number in long postings, and at each new try so many times more.
+# Of its long lists, a query first walks one posting per so many examples, and at each new try so many times more.
 _BUDGET_GROWTH = 8
-_QUERIES_AT_ONCE = 16
+
+# Queries are searched together, but fewer at once as they may read more entries.
+_QUERIES_AT_ONCE, _ENTRIES_AT_ONCE = 16, 1 << 21
 
 # Examples get to equal scores by different sums, so scores are compared to so many digits. Bounds have fewer.
 _DIGITS = 12
@@ -138,7 +140,8 @@ class BlockMaxIndex:
         sizes, budget = np.diff(queries.offsets), len(self._numbers) // _BUDGET_GROWTH + 1
         is_open, (nearest, scores) = sizes > 0, (np.zeros((len(sizes), k), kind) for kind in (np.int64, float))
         while len(waiting := np.flatnonzero(is_open)):
-            for asking in np.array_split(waiting, len(waiting) // _QUERIES_AT_ONCE + 1):
+            together = np.clip(_ENTRIES_AT_ONCE // (budget * _BUDGET_GROWTH), 1, _QUERIES_AT_ONCE)
+            for asking in np.split(waiting, range(together, len(waiting), together)):
                 own = arrays.ranges(queries.offsets[asking], sizes[asking])
                 some = Vectors(terms[own], weights[own], arrays.offsets_of(sizes[asking]))
                 is_open[asking], askers, seats, found = self._contenders(some, spent[own] <= budget, budget, k)

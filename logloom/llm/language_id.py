@@ -138,8 +138,8 @@ def drop_rejected(documents: DataFrame, models: LanguageModels, label: str | Non
 
     The column ``label``, if one is named, is set to the language that was found.
     """
-    packed = documents.select(F.struct("*").alias("document"), "text")
-    kept = with_computed(packed, "verdict", _verdict(documents, models)).where(~F.col("verdict.rejected"))
+    packed = documents.select(F.struct("*").alias("document"))
+    kept = with_computed(packed, "verdict", _verdict(packed, models, "document.text")).where(~F.col("verdict.rejected"))
     if label:
         kept = kept.withColumn("document", F.col("document").withField(label, F.col("verdict.language")))
     return kept.select("document.*")
@@ -162,10 +162,10 @@ def _sample(labelled: DataFrame, sizes: list[Row], texts: int, settings: Setting
     return bounded.where(draw <= F.col("last")).select("lang", "text", (draw < F.col("first")).alias("withheld"))
 
 
-def _verdict(documents: DataFrame, models: LanguageModels) -> Column:
+def _verdict(documents: DataFrame, models: LanguageModels, text: str = "text") -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(models)
     layout = "language string, bits double, score double, rejected boolean"
-    return map_texts(corpus.text_of(), lambda batch: shared.value.judge(batch["text"].to_pylist()), layout)
+    return map_texts(corpus.text_of(text), lambda batch: shared.value.judge(batch["text"].to_pylist()), layout)
 
 
 def _excess(bits: np.ndarray, typical: np.ndarray, lengths: np.ndarray) -> np.ndarray:

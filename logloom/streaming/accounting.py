@@ -63,7 +63,8 @@ def alert_open_sessions(
         )
         .select("session_id", "opening.*", "first_batch", "first_stop", "last_heard")
         .withColumn("was_alerted", F.when(F.col("first_batch") == batch, False).when(F.col("batch") != batch, True))
-        .drop("batch", "first_batch")
+        .withColumn("batch", F.unix_micros(batch))
+        .drop("first_batch")
         .withColumn("deadline", F.unix_micros("opened_at") + patience_hours * HOUR * 1_000_000)
     )
     raise_alerts = partial(_raise_alerts, table_path=table_path, waiting_path=f"{run.checkpoint_path}/waiting")
@@ -80,29 +81,32 @@ def _raise_alerts(changed: DataFrame, batch_id: int, table_path: str, waiting_pa
 
     The state tells whether a due session ``was_alerted``: not if it opened in this batch or was waiting, and otherwise
     in the batch that it stopped waiting in. Stored alerts are read only if a START lands after a later one of a session
-    that no longer waits, since the earlier deadline may then have made a timely STOP late.
+    that no longer waits, since the earlier deadline may then have made a timely STOP late, or if the machine's time has
+    been set back, so that the batches' stamps no longer rise.
     """
     spark = changed.sparkSession
     previous, current = (f"{waiting_path}/{number % 2}" for number in (batch_id - 1, batch_id))
-    known, clock_before = changed, _BEGINNING_OF_TIME
+    known, before = changed, dict.fromkeys(["micros", "batch"], _BEGINNING_OF_TIME)
     if batch_id > 0:
-        clock_before = storage.read_settings(spark, f"{previous}/{_CLOCK}")["micros"]
-        waiting = spark.read.schema(changed.schema).parquet(previous).where(F.col("deadline") >= clock_before)
+        before = storage.read_settings(spark, f"{previous}/{_CLOCK}")
+        waiting = spark.read.schema(changed.schema).parquet(previous).where(F.col("deadline") >= before["micros"])
         known = _with_news(waiting, changed)
 
     deadline = F.col("deadline")
     unstopped = F.col("session_id").isNotNull() & F.coalesce(F.col("first_stop") > deadline, F.lit(True))
     in_doubt = F.count_if(unstopped & deadline.isNotNull() & F.col("was_alerted").isNull())
-    heard = Counters(sessions=F.count("*"), latest=F.max("last_heard"), in_doubt=in_doubt)
+    heard = Counters(sessions=F.count("*"), micros=F.max("last_heard"), batch=F.max("batch"), in_doubt=in_doubt)
     waiting = write_table(heard.watch(known).where(unstopped & deadline.isNotNull()), current, replace=True)
     news = heard.read()
-    clock = max(clock_before, news["latest"]) if news["sessions"] else clock_before
-    storage.write_settings(spark, f"{current}/{_CLOCK}", {"micros": clock})
-    load = f"batch-{batch_id}"
-    due = waiting.where(deadline < clock).where("was_alerted IS NOT TRUE").select(*ALERT_COLUMNS)
-    if news["in_doubt"]:
-        due = due.join(read_loads(spark, table_path, due.schema, without=load), "session_id", "left_anti")
-    write_load(due, table_path, load)
+    clock = {name: max(time, news[name]) for name, time in before.items()} if news["sessions"] else before
+    storage.write_settings(spark, f"{current}/{_CLOCK}", clock)
+    due, load = waiting.where(deadline < clock["micros"]), f"batch-{batch_id}"
+    if news["in_doubt"] or (news["sessions"] and news["batch"] <= before["batch"]):
+        alerted = read_loads(spark, table_path, due.select(*ALERT_COLUMNS).schema, without=load)
+        new = due.join(alerted, "session_id", "left_anti")
+    else:
+        new = due.where(~F.col("was_alerted"))
+    write_load(new.select(*ALERT_COLUMNS), table_path, load)
 
 
 def _with_news(waiting: DataFrame, changed: DataFrame) -> DataFrame:

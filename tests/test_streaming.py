@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from logloom import schemas
+from logloom import schemas, storage
 from logloom.sinks.keyed_table import KeyedTable
 from logloom.sources.datasets import read_access
 from logloom.streaming import access, accounting, calls, forum
@@ -93,7 +93,7 @@ def test_each_alert_is_raised_once_when_the_clock_passes_its_deadline(spark, sit
     assert run(event(13, -1, "Start", "landed late")) == both
 
 
-def test_alerts_are_read_again_only_if_a_start_lands_out_of_order(spark, site, monkeypatch):
+def test_alerts_are_read_again_only_if_starts_or_batches_come_out_of_order(spark, site, monkeypatch):
     readers, read_loads = [], accounting.read_loads
 
     def watched(*arguments, without=None):
@@ -112,6 +112,13 @@ def test_alerts_are_read_again_only_if_a_start_lands_out_of_order(spark, site, m
     assert rows_of(alerts.select("session_id", "hostname")) == [("late", "h5"), ("lost", "h4"), ("stopped", "h9")]
     assert readers == ["batch-3", None]
 
+    # A last batch from the far future stands for a machine whose time has since been set back.
+    clock = f"{site.run.checkpoint_path}/waiting/1/_clock.json"
+    storage.write_settings(spark, clock, storage.read_settings(spark, clock) | {"batch": 2**62})
+    site.land([event(11, 61, "Start", "lost"), event(12, 0, "Start", "new")], schemas.ACCOUNTING_EVENTS)
+    assert accounting.alert_open_sessions(spark, site.landing, site.table, site.run).rows.count() == 4
+    assert readers[2:] == ["batch-4", None]
+
 
 def test_a_line_is_loaded_once_however_late_it_comes_again(spark, site):
     site.land('20240101000000,,a\n20240101000000,,a\n\nbroken"\n')

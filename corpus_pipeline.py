@@ -10,15 +10,31 @@ and all but the last pass on further columns, whatever their names.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm import decontamination, jaccard_join, language_id, packing, pii, queries
-from logloom.session import build_session
+from logloom.session import build_session, configured
 from logloom.storage import Scratch, scratch_scope
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """No step needs large Arrow batches, and a task holds each one several times over."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}):
+            return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, drop the texts in none, and set ``lang`` to that found.
 
@@ -28,6 +44,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return language_id.drop_rejected(docs, language_id.train(docs), label="lang")
 
 
+@_in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing four fifths of their five-word shingles, keep that with the lowest id.
 
@@ -36,6 +53,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold text of the benchmark, wherever it lies in them.
 
@@ -44,6 +62,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal identifiers by placeholders, and bring ``n_chars`` up to date if there is such a column.
 
@@ -53,6 +72,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and cut them into sequences whose lengths are powers of two.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm import arrays, components, corpus, margins, minhash, tiles, words
 from logloom.llm.batches import map_batches
+from logloom.operators.skew import lookup_join
 from logloom.storage import Scratch
 
 _FOLDING = words.between_spaces_or_single
@@ -72,14 +73,14 @@ def remove_repeats(documents: DataFrame, settings: Settings = Settings()) -> Dat
     searched whole, in memory that grows in step with it. A row without id takes no part. A repeated row is one
     document, returned once per row. An empty corpus gives no rows.
     """
-    found = corpus.attach(documents.select("doc_id", "text"), find_repeats(documents, settings), corpus.doc_id())
+    found = lookup_join(documents.select(corpus.doc_id(), "text"), find_repeats(documents, settings), "doc_id")
     cuts = F.coalesce("removed_spans", F.array().cast(_SPANS))
-    found = found.withColumn("spans", margins.widened("document.text", cuts, F.col("margins"), settings.shingle_words))
+    found = found.withColumn("spans", margins.widened("text", cuts, F.col("margins"), settings.shingle_words))
     spans = F.col("spans")
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return found.select(
-        F.col("key").alias("doc_id"),
-        corpus.replace_spans("document.text", spans).alias("text"),
+        "doc_id",
+        corpus.replace_spans("text", spans).alias("text"),
         *[F.coalesce(name, F.lit(0)).alias(name) for name in ("repeated_chars", "boilerplate_chars")],
         removed.alias("removed_chars"),
         spans.alias("removed_spans"),
@@ -87,7 +88,10 @@ def remove_repeats(documents: DataFrame, settings: Settings = Settings()) -> Dat
 
 
 def find_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """For each document that shares a passage: ``key``, the counts, ``removed_spans`` and their ``margins``."""
+    """For each document that shares a passage: ``doc_id``, the counts, ``removed_spans`` and their ``margins``.
+
+    A fixed share of any web corpus repeats, so neither this table nor that of the repeats is meant for broadcasting.
+    """
     scratch, banding = Scratch(documents.sparkSession), minhash.tune(settings.threshold, settings.recall)
     texts = documents.select(corpus.doc_id(), corpus.text_of()).dropna(subset="doc_id")
     units = scratch.keep(map_batches(texts, lambda batch: _cut_units(batch, settings, banding), _UNITS))
@@ -99,7 +103,7 @@ def find_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataF
 
     clustered = components.with_component(units, corpus.small_side(clusters), "item")
     holders = clustered.groupBy("component").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-    repeated = clustered.join(corpus.small_side(holders.where("keeper < last").drop("last"), store=True), "component")
+    repeated = lookup_join(clustered, scratch.keep(holders.where("keeper < last").drop("last")), "component", "inner")
     place = F.struct("component", "start", "end", "is_brief", (F.col("doc_id") > F.col("keeper")).alias("removed"))
     places = repeated.groupBy("doc_id").agg(F.collect_set(place).alias("places"))
     merged = scratch.keep(map_batches(places, _merge_places, _MERGED))
@@ -107,7 +111,7 @@ def find_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataF
 
     ends, originals = (merged.select("doc_id", F.inline(name)) for name in ("ends", "originals"))
     repeats = merged.join(margins.look_up(ends, originals, texts, settings.min_words), "doc_id", "left")
-    repeats = scratch.keep(repeats.drop("ends", "originals").withColumnRenamed("doc_id", "key"))
+    repeats = scratch.keep(repeats.drop("ends", "originals"))
     scratch.retain(repeats)
     return repeats
 
@@ -183,7 +187,10 @@ def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, width: int) -> DataFr
 
 
 def _merge_places(batch: pa.RecordBatch) -> list:
-    """Join the places of each document that overlap or touch, and note which repeat opens and closes each cut."""
+    """Join the places of each document that overlap or touch, and note which repeat opens and closes each cut.
+
+    A brief paragraph is a whole line, so only the ends of longer passages need to be followed further.
+    """
     component, start, end, is_brief, removed = (np.asarray(field) for field in batch["places"].flatten().flatten())
     rows = batch["places"].value_parent_indices().to_numpy()
 
@@ -203,7 +210,8 @@ def _merge_places(batch: pa.RecordBatch) -> list:
 
     in_passages = covered(np.flatnonzero(~is_brief))
     (opening, closing), kept = runs(np.flatnonzero(removed)), np.flatnonzero(~removed)
-    edges, forward = np.column_stack([opening, closing]).ravel(), np.tile([False, True], len(opening))
+    edges = np.column_stack(runs(np.flatnonzero(removed & ~is_brief))).ravel()
+    forward = np.arange(len(edges)) % 2 == 1
     return [
         batch["doc_id"],
         in_passages,

@@ -31,6 +31,9 @@ SCANNED_URI = "_metadata.file_path"
 # The compressed files that Spark always reads in one block. Of the compressed ones, it divides only bzip2.
 UNSPLITTABLE = r".*\.(?:deflate|gz|lz4|snappy|zst)"
 
+# A table with a row for each of so many blocks is broadcast without being measured.
+_FEW_BLOCKS = 10_000
+
 
 def relative_path(spark: SparkSession, path: str, uri: str = SCANNED_URI) -> Column:
     """For a scan of ``path``: the path of each row's file, relative to the folder that was scanned."""
@@ -121,10 +124,11 @@ def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
     return _numbered(storage.Scratch(rows.sparkSession).keep(rows), name)
 
 
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
+def _numbered(rows: DataFrame, name: str, has_few_blocks: bool = False) -> DataFrame:
     sizes = rows.groupBy(*BLOCK).agg(F.count("*").alias("rows"), F.min("position").alias("first"))
     shift = sum_over_earlier_blocks("rows", across_files=True) - F.col("first") + 1
-    shifted = _per_block(rows, sizes.select(*BLOCK, shift.alias("_shift")))
+    shifts = sizes.select(*BLOCK, shift.alias("_shift"))
+    shifted = rows.join(F.broadcast(shifts), BLOCK) if has_few_blocks else _per_block(rows, shifts)
     return shifted.withColumn(name, F.col("position") + F.col("_shift")).drop("_shift")
 
 
@@ -132,9 +136,9 @@ def with_written_order(output: DataFrame, name: str) -> DataFrame:
     """For a scan of numbered files, whole or in parts, with their ``file_no``: each row after its number in all."""
     part = F.struct("file_no", parts.part_number().alias("part")).alias("file")
     if "row_index" in output.select("_metadata.*").columns:
-        # Parquet numbers the rows of a part itself, however it is split.
+        # Parquet numbers the rows of a part itself, however it is split, so each part is one block.
         place = F.lit(0).alias("block"), F.col("_metadata.row_index").alias("position")
-        numbered = _numbered(output.select(part, *place, "*"), name)
+        numbered = _numbered(output.select(part, *place, "*"), name, len(output.inputFiles()) <= _FEW_BLOCKS)
     else:
         numbered = with_row_numbers(output.select(part, *place_in_file(), "*"), name)
     return numbered.select(name, "file_no", *output.drop("file_no").columns)

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,11 @@ from logloom.storage import Scratch
 _FOLDING = words.between_spaces_or_single
 _UNITS = "doc_id bigint, start int, end int, is_brief boolean, item bigint, size bigint, keys array<bigint>"
 _SPANS = "array<struct<start: int, end: int>>"
+_COUNTS = ["repeated_chars", "boilerplate_chars"]
+_CUT = (
+    "doc_id bigint, text string, repeated_chars bigint, boilerplate_chars bigint, removed_chars bigint, "
+    f"removed_spans {_SPANS}"
+)
 _MERGED = (
     f"doc_id bigint, repeated_chars bigint, boilerplate_chars bigint, removed_spans {_SPANS}, "
     "ends array<struct<component: bigint, forward: boolean, place: int>>, "
@@ -74,17 +81,25 @@ def remove_repeats(documents: DataFrame, settings: Settings = Settings()) -> Dat
     document, returned once per row. An empty corpus gives no rows.
     """
     found = lookup_join(documents.select(corpus.doc_id(), "text"), find_repeats(documents, settings), "doc_id")
-    cuts = F.coalesce("removed_spans", F.array().cast(_SPANS))
-    found = found.withColumn("spans", margins.widened("text", cuts, F.col("margins"), settings.shingle_words))
-    spans = F.col("spans")
-    removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-    return found.select(
-        "doc_id",
-        corpus.replace_spans("text", spans).alias("text"),
-        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("repeated_chars", "boilerplate_chars")],
-        removed.alias("removed_chars"),
-        spans.alias("removed_spans"),
-    )
+    text = F.when(F.size("removed_spans") > 0, corpus.text_of()).otherwise(F.col("text").cast("string"))
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in _COUNTS]
+    marked = found.select("doc_id", text.alias("text"), *counts, "removed_spans", "margins")
+    return map_batches(marked, lambda batch: _cut_out(batch, settings.shingle_words), _CUT)
+
+
+def _cut_out(batch: pa.RecordBatch, min_run: int) -> list:
+    """Widen each text's spans by all that agrees with their margins, and remove them. Other texts are not decoded."""
+    is_cut = batch["removed_spans"].value_lengths().fill_null(0).to_numpy() > 0
+    texts, removed = [], [[] for _ in is_cut]
+    for place, row in zip(np.flatnonzero(is_cut), batch.filter(is_cut).to_pylist()):
+        reader = margins.Reader(row["text"])
+        agreeing = [reader.agreement(**end, min_run=min_run) for end in row["margins"] or ()]
+        removed[place] = corpus.merged_spans(agreeing + [(span["start"], span["end"]) for span in row["removed_spans"]])
+        edges = [0, *chain.from_iterable(removed[place]), None]
+        texts.append("".join(row["text"][start:end] for start, end in zip(edges[::2], edges[1::2])))
+    text = pc.replace_with_mask(batch["text"], is_cut, pa.array(texts, batch["text"].type))
+    sizes = [sum(end - start for start, end in spans) for spans in removed]
+    return [batch["doc_id"], text, *batch.select(_COUNTS).columns, sizes, removed]
 
 
 def find_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -118,6 +118,6 @@ def with_change_kinds(stored: DataFrame, changes: DataFrame, key: str) -> DataFr
     """The rows after ``changes`` replace the ``stored`` rows with their key, as inserted, updated or kept."""
     changed_keys = changes.select(key)
     kept = skew.lookup_join(stored, changed_keys, key, "left_anti").withColumn("change_kind", F.lit("kept"))
-    replaced = stored.select(key).distinct().join(changed_keys, key, "left_semi")
+    replaced = skew.matched_keys(stored, changed_keys, key)
     judged = changes.join(replaced.withColumn("change_kind", F.lit("updated")), key, "left")
     return kept.unionByName(judged.fillna({"change_kind": "inserted"})).select(*stored.columns, "change_kind")

@@ -58,6 +58,16 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Col
     return rows.join(_own_shuffle(table), on, how)
 
 
+def matched_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of skewed ``rows`` that also occur in a ``table`` without hot keys.
+
+    Spark sizes tasks by compressed bytes, so one task gets millions of bare keys. They are therefore matched in a
+    stage of their own, and only the matches are held in a hash table and passed on.
+    """
+    matches = lookup_join(rows.select(key), table.select(key), key, "left_semi")
+    return _own_shuffle(matches).distinct()
+
+
 def _total_bytes(table: DataFrame) -> Column:
     return F.sum(F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES)
 

@@ -91,3 +91,17 @@ def final_plan(table: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution has had its say."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def most_groups(table: DataFrame) -> int:
+    """The most groups that any aggregation of the plan that ran has formed, over all its tasks."""
+    table.collect()
+    most, steps = 0, [table._jdf.queryExecution().executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName().endswith("Aggregate"):
+            most = max(most, step.metrics().apply("numOutputRows").value())
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps.extend(step.children().apply(number) for number in range(step.children().size()))
+    return most

@@ -16,7 +16,7 @@ from logloom.operators.prepared_join import join_prepared, prepare_join
 from logloom.session import configured
 from logloom.sinks import write_table
 from logloom.sinks.bins import write_modulo_buckets
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import assert_same_rows, final_plan, most_groups, rows_of
 
 LEFT = [(1, "a")] * 2 + [(2, f"b{n % 5}") for n in range(12)] + [(3, "c")] * 9
 LEFT += [(None, "d")] * 7 + [(4, "e"), (7, None)]
@@ -113,6 +113,29 @@ def test_lookup_join_lets_spark_split_a_hot_key_after_an_aggregation(spark, no_b
         assert "skew=true" not in final_plan(rows.join(table, "k", "left"))
 
 
+def test_change_kinds_group_only_the_stored_keys_that_are_replaced(spark, no_broadcast):
+    untouched = [(None, "a"), (None, "a"), (2, "b"), (2, "b"), *((key, "c") for key in range(10, 3000))]
+    stored = spark.createDataFrame([(1, "d"), (3, "e"), *untouched, (1, "f")], "k long, v string")
+    changes = spark.createDataFrame([(1, "g"), (3, "e"), (4, None)], stored.schema)
+    merged = joins.with_change_kinds(stored, changes, "k")
+    changed = [(1, "g", "updated"), (3, "e", "updated"), (4, None, "inserted")]
+    assert 2 <= most_groups(merged) <= 3
+    assert_same_rows(merged, [*changed, *((*row, "kept") for row in untouched)])
+
+
+def test_matched_keys_let_spark_split_a_hot_key_and_name_it_once(spark, no_broadcast):
+    rows = spark.range(300_000, numPartitions=6).selectExpr("if(id % 100 = 0, id, 7) AS k")
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with configured(spark, settings):
+        matched = skew.matched_keys(rows, spark.range(150).toDF("k"), "k")
+        assert "skew=true" in final_plan(matched)
+        assert_same_rows(matched, [(0,), (7,), (100,)])
+
+
 @pytest.mark.parametrize(("limit", "strategy"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_enrich_broadcasts_only_what_measures_small(sides, no_broadcast, limit, strategy):
     details = sides[0].where("id IN (1, 4)").distinct()
